@@ -1,0 +1,61 @@
+"""Markers, listings and small JSON documents on any file system that Spark can read."""
+
+import json
+import re
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds a location."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def absolute(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The paths below `folder` that match a glob. The folder's own name is taken literally."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+        found = self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
+        return [status.getPath().toString() for status in found]
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def touch(self, path: str) -> None:
+        self._system.create(self._path(path), False).close()
+
+    def write_json(self, path: str, document: dict) -> None:
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(json.dumps(document, indent=1).encode())
+        finally:
+            stream.close()
+
+    def read_json(self, path: str) -> dict:
+        stream = self._system.open(self._path(path))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def rename(self, source: str, target: str) -> None:
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot rename {source} to {target}")
+
+    def remove_staged(self, folder: str, at_exit: bool) -> None:
+        """Remove a folder that this process created for an intermediate table, now or when Spark stops."""
+        if at_exit:
+            self._system.deleteOnExit(self._path(folder))
+        else:
+            self._system.delete(self._path(folder), True)
