@@ -93,7 +93,7 @@ def with_verdict(rows: DataFrame, policies: DataFrame, url: str = "url") -> Data
         return target.startswith(rule["prefix"]) & end.isNotNull()
 
     joined = rows.join(policies.select("host", "delay_s", "rules"), "host", "left")
-    targeted = evaluate_once(joined, "_target", request_target(F.col(url)))
+    targeted = evaluate_once(joined, "_target", F.concat(request_target(F.col(url)), F.lit(_END)))
     allowed = target.isNotNull() & ~F.col("_rule.deny").eqNullSafe(True)
     return (
         evaluate_once(targeted, "_rule", F.get(F.filter("rules", matches), 0))

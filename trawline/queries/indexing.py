@@ -11,7 +11,9 @@ from trawline.streaming.indexer import run_indexer
 
 
 def word_runs_sql(text: str) -> str:
-    return rf"regexp_extract_all(lower({text}), '[\p{{L}}\p{{N}}]+')"
+    """DuckDB lower-cases letter by letter, so the two rules beyond that come first: final sigma and dotted I."""
+    prepared = rf"replace(regexp_replace({text}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'), 'İ', 'i' || chr(775))"
+    return rf"regexp_extract_all(lower({prepared}), '[\pL\pN]+')"
 
 
 def terms_sql(text: str) -> str:

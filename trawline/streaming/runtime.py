@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,7 +33,12 @@ class Pace:
 
 
 def start(
-    stream: DataFrame, handle: BatchHandler, progress: str, pace: Pace, quarantine: str | None = None, **measures: Column
+    stream: DataFrame,
+    handle: BatchHandler,
+    progress: str,
+    pace: Pace,
+    quarantine: str | None = None,
+    **measures: Column,
 ) -> StreamingQuery:
     """Run `handle` on each micro-batch that has rows. Spark records progress only after it has returned.
 
@@ -61,6 +66,11 @@ def start(
     return writer.start(checkpointLocation=progress)
 
 
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The messages that a stream set aside, with their bytes and the `reason`."""
+    return TableFolder(spark, quarantine, QUARANTINED).read()
+
+
 def first_sightings(stream: DataFrame, keys: list[str] | None = None, **carried: Column) -> DataFrame:
     """Pass on each distinct row, or each value of `keys` with `carried` aggregates, in the first batch that has it.
 
