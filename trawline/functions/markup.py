@@ -54,8 +54,8 @@ _NEXT_HREF = rf"{_skip_to(_UP_TO_HREF)}{_HREF_VALUE}{_ATTRIBUTES}>"
 # The group starts at the tag's closing bracket, which tells an empty title from a missing one.
 _FIRST_TITLE = rf"{_skip_to(f'<title{_NAME_END}')}{_ATTRIBUTES}(>(?:[^<]++|<(?!/title{_NAME_END}))*+)"
 
-# Unicode white space other than the plain space.
-_OTHER_SPACE = r"\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# A run of Unicode white space, unless it is a single plain space already.
+_UNTIDY_SPACE = r"[\s\x85\p{Z}](?:[\s\x85\p{Z}]++|(?<! ))"
 
 
 @F.arrow_udf(StringType())
@@ -84,7 +84,7 @@ def raw_text(html: Column) -> Column:
 
 def readable(raw: Column) -> Column:
     """Raw character data as a reader sees it: entities decoded, white space reduced to single spaces and trimmed."""
-    return F.trim(F.regexp_replace(decode_entities(raw), rf"[ {_OTHER_SPACE}](?:[ {_OTHER_SPACE}]++|(?<! ))", " "))
+    return F.trim(F.regexp_replace(decode_entities(raw), _UNTIDY_SPACE, " "))
 
 
 def indexable_text(html: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trawline.functions.clock import DAY
 from trawline.plans.joins import salted_join
-from trawline.plans.staging import stage, stage_counted, write_counted
+from trawline.plans.staging import stage_counted, write_counted
 from trawline.sources.files import Files
 from trawline.sources.folders import PartFolder
 
@@ -59,16 +59,17 @@ def with_track_records(rows: DataFrame, label: str, row_id: str, **keys: Column)
         F.coalesce(F.sum("hits").over(earlier), F.lit(0)).alias("hits"),
         F.last(F.col("hits") / F.col("_rows")).over(earlier).alias("recent"),
     )
-    records = stage(
+    records = stage_counted(
         rows.select(F.explode(F.array(*cells.values())).alias("key"), "weeks_ago", label)
         .groupBy("key", "weeks_ago")
         .agg(F.count("*").alias("_rows"), F.count_if(label).alias("hits"))
-        .select(F.struct("key", "weeks_ago").alias("_cell"), "_rows", record.alias("record"))
+        .select(F.struct("key", "weeks_ago").alias("_cell"), "_rows", record.alias("record")),
+        heaviest=F.coalesce(F.max("_rows"), F.lit(0)),
     )
     for name, key in cells.items():
         keyed = rows.withColumn("_cell", F.struct(key.alias("key"), "weeks_ago"))
-        named = records.withColumnRenamed("record", name)
-        rows = salted_join(keyed, named, "_cell", "_rows", row_id).drop("_cell", "_rows")
+        named = records.rows.withColumnRenamed("record", name)
+        rows = salted_join(keyed, named, "_cell", "_rows", records.measures["heaviest"], row_id).drop("_cell", "_rows")
     return rows
 
 

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.plans.iteration import GraphLoop
+from trawline.plans.iteration import Adjacency, GraphLoop
+from trawline.plans.staging import Counted
 from trawline.settings import DAMPING, RANK_STEPS
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,8 @@ def pagerank(
     if not 0 < damping < 1 or (tolerance is not None and tolerance <= 0):
         raise ValueError("damping must lie strictly between 0 and 1, and a tolerance must be positive")
     restart = F.lit(1.0) if restart is None else restart.cast("double")
-    loop = GraphLoop(vertices.withColumns({"_restart": restart, "_start": restart if start is None else start}), edges)
+    weighted = vertices.withColumns({"_restart": restart, "_start": restart if start is None else start})
+    loop = GraphLoop(weighted, edges, restarts=F.sum("_restart"), largest=F.max("_start"))
     links = loop.forward()
     kept = [*vertices.columns, "start_rank", "_restart", "out_weight"]
     weight = "weight" if "weight" in edges.columns else "1"
@@ -63,7 +65,7 @@ def pagerank(
         "change": F.expr("coalesce(sum(abs(authority - _before)), 0)"),
         "worst": F.expr("coalesce(max(abs(try_divide(authority - _before, authority))), 0)"),
     }
-    first = _with_distributions(loop.vertices.rows).join(links.out_weights, "id", "left")
+    first = _with_distributions(loop.vertices, start is not None).join(links.out_weights, "id", "left")
     ranks = [f"start_rank AS {name}" for name in ("authority", "_before", "_anchor")]
     state = loop.step(first.selectExpr(*kept, *ranks), **measures)
 
@@ -95,15 +97,15 @@ def _extrapolation_cycle(damping: float) -> int:
     return max(EXTRAPOLATION_SPAN + 1, math.ceil(math.log(3 * amplification, 1 / damping)))
 
 
-def _with_distributions(vertices: DataFrame) -> DataFrame:
+def _with_distributions(vertices: Counted, warm: bool) -> DataFrame:
     """Scale `_restart`, and `_start` as `start_rank`, to sum to 1; weights that are all zero stay so."""
-    start = F.col("_start")
-    largest = vertices.agg(F.max(start)).first()[0] or 1.0
-    # Dividing by the largest weight first keeps the sum of huge scores finite.
-    count, restarts, mean = vertices.agg(F.count("*"), F.sum("_restart"), F.avg(start / largest)).first()
-    mean = 1.0 if mean is None else mean
-    start_rank = F.coalesce(start / largest, F.lit(mean)) / (mean * count or 1.0)
-    return vertices.withColumns({"_restart": F.col("_restart") / (restarts or 1.0), "start_rank": start_rank})
+    restart = start = F.col("_restart") / (vertices.measures["restarts"] or 1.0)
+    if warm and vertices.measures["largest"]:
+        # Dividing by the largest weight first keeps the sum of huge scores finite.
+        relative = F.col("_start") / vertices.measures["largest"]
+        mean = vertices.rows.agg(F.avg(relative)).first()[0]
+        start = F.coalesce(relative, F.lit(mean)) / (mean * vertices.count)
+    return vertices.rows.withColumns({"_restart": restart, "start_rank": start})
 
 
 def hits(vertices: DataFrame, edges: DataFrame, steps: int = RANK_STEPS) -> DataFrame:
@@ -111,16 +113,26 @@ def hits(vertices: DataFrame, edges: DataFrame, steps: int = RANK_STEPS) -> Data
     if steps < 1:
         raise ValueError("at least one step is needed")
     loop = GraphLoop(vertices, edges)
-    directions = {"authority": loop.forward(), "hub": loop.backward()}
-    scores, scaled = loop.vertices.rows.selectExpr("id", "1D AS score"), {}
-    for _ in range(steps):
-        for name, links in directions.items():
-            sums = links.send(scores).groupBy("id").agg(F.expr("sum(score) AS score"))
-            summed = loop.step(sums, total=F.sum("score"))
-            scores = summed.rows.selectExpr("id", f"score / {summed.measures['total'] or 1.0!r}D AS score")
-            scaled[name] = scores.withColumnRenamed("score", name)
-    scored = loop.vertices.rows.join(scaled["hub"], "id", "left").join(scaled["authority"], "id", "left")
-    return loop.finish(scored.fillna(0.0, list(scaled)))
+    forward, backward = loop.forward(), loop.backward()
+
+    def passed_on(scores: DataFrame, links: Adjacency) -> DataFrame:
+        return links.send(scores).groupBy("id").agg(F.expr("sum(score) AS score"))
+
+    def scaled(scores: DataFrame) -> DataFrame:
+        summed = loop.step(scores, total=F.sum("score"))
+        return summed.rows.selectExpr("id", f"score / {summed.measures['total'] or 1.0!r}D AS score")
+
+    # The scale of the authorities cancels out in the hubs, so only the last ones need scaling.
+    hubs = loop.vertices.rows.selectExpr("id", "1D AS score")
+    for _ in range(steps - 1):
+        hubs = scaled(passed_on(passed_on(hubs, forward), backward))
+    authorities = scaled(passed_on(hubs, forward))
+    hubs = scaled(passed_on(authorities, backward))
+    return loop.finish(
+        loop.vertices.rows.join(hubs.withColumnRenamed("score", "hub"), "id", "left")
+        .join(authorities.withColumnRenamed("score", "authority"), "id", "left")
+        .fillna(0.0, ["hub", "authority"])
+    )
 
 
 def harmonic_centrality(vertices: DataFrame, edges: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:

@@ -100,11 +100,12 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         inside = _label_ends(open_edges, colours.where(~settled)).where(F.col("src_label") == F.col("dst_label"))
         inside = stage(inside.select("src", "dst", F.xxhash64("src_label").alias("colour")))
         sizes = stage_counted(inside.groupBy("colour").agg(F.count("*").alias("edges")), most=F.max("edges"))
-        sized = salted_join(inside, sizes.rows, "colour", "edges", "src")
+        largest = sizes.measures["most"] or 0
+        sized = salted_join(inside, sizes.rows, "colour", "edges", largest, "src")
         small = F.col("edges") <= MAX_EDGES_PER_TASK
         solved = sized.where(small).groupBy("colour").applyInArrow(_split_into_components, "id bigint, root bigint")
         found.append(solved.select("id", _component("root", seed, "root")))
-        if (sizes.measures["most"] or 0) <= MAX_EDGES_PER_TASK:
+        if largest <= MAX_EDGES_PER_TASK:
             break
         open_edges = stage(sized.where(~small).select("src", "dst"))
         open_vertices = open_edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()

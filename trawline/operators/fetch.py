@@ -20,7 +20,7 @@ from trawline.functions.status import (
     make_status,
 )
 from trawline.functions.urls import url_scheme, with_parsed_url
-from trawline.plans.compute import spread
+from trawline.plans.compute import spread, spread_rows
 from trawline.plans.joins import prefilter
 from trawline.plans.staging import Counted, stage_counted
 from trawline.session import shuffle_width
@@ -48,8 +48,8 @@ def fetch_archived(requests: Counted, archive: DataFrame) -> DataFrame:
     """Add the archived response to each request. A URL that the archive lacks fails like an unreachable server."""
     stored = archive.select("url", *RESPONSE_COLUMNS.names, F.lit(True).alias("_archived"))
     error = F.when(F.col("_archived"), F.col("error")).otherwise(NOT_ARCHIVED)
-    responses = spread(requests.rows, requests.count).join(prefilter(stored, requests, "url"), "url", "left")
-    return responses.withColumn("error", error).drop("_archived")
+    responses = requests.rows.join(prefilter(stored, requests, "url"), "url", "left")
+    return spread_rows(responses.withColumn("error", error).drop("_archived"), requests.count)
 
 
 def fetch_live(requests: DataFrame, open_client: ClientFactory, connections: int = 8) -> DataFrame:

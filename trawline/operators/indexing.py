@@ -69,7 +69,8 @@ def index_for_queries(docs: DataFrame, key: str, text: str, queries: DataFrame)
 
 def postings_with_frequency(index: Index) -> DataFrame:
     """The postings, each with its term's document frequency `df`."""
-    return salted_join(index.postings, index.dictionary.select("term", "df"), "term", "df", "doc")
+    frequencies = index.dictionary.select("term", "df")
+    return salted_join(index.postings, frequencies, "term", "df", index.document_count, "doc")
 
 
 def page_versions(results: DataFrame, written_at: str, write_id: str) -> DataFrame:

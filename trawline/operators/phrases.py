@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trawline.functions.terms import is_term, word_runs
 from trawline.plans.compute import evaluate_once, spread
-from trawline.plans.joins import prefilter, salted_join
+from trawline.plans.joins import join_summaries, prefilter
 from trawline.plans.ordering import earliest
 from trawline.plans.staging import stage, stage_counted
 
@@ -33,10 +33,10 @@ def phrase_matches(docs: DataFrame, key: str, text: str, queries: DataFrame) ->
     frequencies = places.groupBy("pair").agg(F.count("*").alias("frequency")).hint("rebalance")
 
     counted = wanted.rows.join(frequencies, "pair", "left")
-    rarest = stage(earliest(counted, ["query_text"], [F.asc_nulls_first("frequency"), "offset"]))
+    rarest = earliest(counted, ["query_text"], [F.asc_nulls_first("frequency"), "offset"])
     start = (F.col("pos") - F.col("offset")).alias("start")
     return (
-        salted_join(places, rarest, "pair", "frequency", key)
+        join_summaries(places, rarest, "pair", "frequency", key)
         .select("query_text", key, start)
         .join(wanted.rows, "query_text")
         .withColumn("pos", F.col("start") + F.col("offset"))

@@ -16,6 +16,8 @@ from trawline.sources.index_store import Index
 SCORE_STEPS_PER_UNIT = 1e6
 # Visiting every match is cheapest until the queries visit the index this many times over.
 MAX_VISITS_PER_POSTING = 8
+# This few query terms go into the scan as a filter, which skips most pages of the term-sorted shards.
+MAX_PUSHED_TERMS = 64
 
 
 def distinct_queries(search_log: DataFrame) -> DataFrame:
@@ -45,10 +47,14 @@ class QueryBatch:
             .withColumn("n_terms", F.size("terms"))
             .select("query_text", "n_terms", F.explode_outer("terms").alias("term"))
         )
-        known = stage_counted(asked.join(index.dictionary.select("term", "df", "idf"), "term"), visits=F.sum("df"))
+        looked_up = asked.join(index.dictionary.select("term", "df", "idf"), "term")
+        known = stage_counted(looked_up, visits=F.sum("df"), commonest=F.max("df"))
         self.terms = known.rows
+        self._commonest = known.measures["commonest"] or 0
         self._postings = index.postings
-        self._asked_postings = prefilter(index.postings, known, "term")
+        if known.count <= MAX_PUSHED_TERMS:
+            self._postings = index.postings.where(F.col("term").isin([row.term for row in known.rows.collect()]))
+        self._asked_postings = prefilter(self._postings, known, "term")
         self._exhaustive = (known.measures["visits"] or 0) <= MAX_VISITS_PER_POSTING * index.posting_count
         tf, relative_length = F.col("tf"), F.col("dl") / (index.average_length or 1.0)
         self._impact = F.col("idf") * (k1 + 1) * tf / (tf + k1 * (1 - b + b * relative_length))
@@ -121,7 +127,8 @@ class QueryBatch:
             .where(F.col("needed") <= F.col("cutoff") + 1 / SCORE_STEPS_PER_UNIT)
             .select("query_text", "term", F.explode(F.sequence(F.lit(0), tier(F.col("needed")))).alias("tier"))
         )
-        tiered = salted_join(impacts.drop("df"), bounds, "term", "df", "doc").withColumn("tier", tier(F.col("impact")))
+        bounded = salted_join(impacts.drop("df"), bounds, "term", "df", self._commonest, "doc")
+        tiered = bounded.withColumn("tier", tier(F.col("impact")))
         candidates = (
             self.terms.join(champions, "term")
             .select("query_text", "doc")
@@ -130,7 +137,7 @@ class QueryBatch:
         return top_k(self.scores_of(candidates.distinct()), ["query_text"], best_first("bm25"), k)
 
     def _matches(self, terms: DataFrame) -> DataFrame:
-        return salted_join(self._postings, terms, "term", "df", "doc")
+        return salted_join(self._postings, terms, "term", "df", self._commonest, "doc")
 
     def _add_up(self, matches: DataFrame) -> DataFrame:
         coverage = F.count("*") / F.max("n_terms")

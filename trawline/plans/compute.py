@@ -3,14 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_ROWS_PER_TASK = 1000
+# Below these sizes a task is not worth starting; from the larger ones on, Spark's own splits keep a core busy.
+MIN_TASK_BYTES, FULL_TASK_BYTES = 2**16, 2**27
+MIN_TASK_ROWS, FULL_TASK_ROWS = 500, 100_000
 
 
-def spread(scan: DataFrame, count: int | None = None) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large inputs, and a known few rows, stay as is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = cores if count is None else min(cores, count // MIN_ROWS_PER_TASK)
-    return scan.repartition(tasks) if tasks > 1 and scan.rdd.getNumPartitions() <= tasks else scan
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that is too small to have enough splits. Larger inputs are not shuffled."""
+    size = int(str(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
+    return _spread(scan, size, MIN_TASK_BYTES, FULL_TASK_BYTES)
+
+
+def spread_rows(rows: DataFrame, count: int) -> DataFrame:
+    """`spread` for a known number of rows that are each costly to process."""
+    return _spread(rows, count, MIN_TASK_ROWS, FULL_TASK_ROWS)
+
+
+def _spread(rows: DataFrame, size: int, least: int, full: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // least)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * full else rows
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from trawline.plans.staging import Counted, checkpoint_counted, stage, stage_cou
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 4_000_000
 MIN_TARGETS_PER_LIST = 20_000
-STEPS_PER_SIZE_RESET = 8
+STEPS_PER_SIZE_RESET = 12
 
 _LOOP_SETTINGS = {
     # Checkpoints remember their partitioning only without adaptive execution. It has no skew to mend in a step:
@@ -18,6 +18,7 @@ _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
 }
 
 
@@ -25,7 +26,7 @@ class Adjacency:
     """Each vertex's `targets`, and their `weights` if edges have a weight, stored once and partitioned by `id`.
 
     A vertex with too many targets for one task has its list split over all tasks. The limit grows with the graph, so
-    that such wide vertices number at most a small multiple of the partitions and their state is safe to broadcast.
+    that such wide vertices number at most four times the partitions, and their state is safe to broadcast.
     """
 
     def __init__(self, edges: DataFrame, edge_count: int, partitions: int):
@@ -36,13 +37,13 @@ class Adjacency:
         counted = checkpoint_counted(degrees, widest=F.max("degree"))
         self.out_weights = counted.rows.drop("degree")
 
-        limit = max(MIN_TARGETS_PER_LIST, edge_count // (16 * partitions))
-        self._wide = self._wide_lists = None
+        limit = max(MIN_TARGETS_PER_LIST, edge_count // (4 * partitions))
+        self._is_wide = self._wide_lists = None
         if (counted.measures["widest"] or 0) > limit:
-            self._wide = F.broadcast(stage(counted.rows.where(F.col("degree") > limit).select("id", "degree")))
-            block = F.pmod(F.xxhash64("dst"), F.ceil(F.col("degree") / limit)).alias("_block")
-            self._wide_lists = self._collect(edges.join(self._wide, "id"), block)
-            edges = edges.join(self._wide, "id", "left_anti")
+            self._is_wide = F.col("id").isin([row.id for row in counted.rows.where(F.col("degree") > limit).collect()])
+            block = F.pmod(F.xxhash64("dst"), F.lit(4 * partitions)).alias("_block")
+            self._wide_lists = self._collect(edges.where(self._is_wide), block)
+            edges = edges.where(~self._is_wide)
         self._lists = self._collect(edges)
 
     def _collect(self, edges: DataFrame, *block: Column) -> DataFrame:
@@ -53,9 +54,8 @@ class Adjacency:
     def send(self, state: DataFrame) -> DataFrame:
         """Copy each row of `state` to the targets of its vertex: `id` becomes the target and `weight` the edge's."""
         reached = self._lists.join(state, "id")
-        if self._wide is not None:
-            wide_state = F.broadcast(state.join(self._wide, "id", "left_semi"))
-            reached = reached.unionByName(self._wide_lists.join(wide_state, "id"))
+        if self._wide_lists is not None:
+            reached = reached.unionByName(self._wide_lists.join(F.broadcast(state.where(self._is_wide)), "id"))
         weighted = "weights" in self._lists_of
         edge = "inline(arrays_zip(targets, weights)) AS (id, weight)" if weighted else "explode(targets) AS id"
         return reached.selectExpr(edge, *[name for name in state.columns if name != "id"])
@@ -68,10 +68,10 @@ class GraphLoop:
     lists share that partitioning, so a step shuffles nothing but its messages.
     """
 
-    def __init__(self, vertices: DataFrame, edges: DataFrame, settings: dict[str, str] | None = None):
+    def __init__(self, vertices: DataFrame, edges: DataFrame, settings: dict | None = None, **vertex_measures: Column):
         self._home = vertices.sparkSession
         session = _child_session(self._home, _LOOP_SETTINGS | (settings or {}))
-        self.vertices = stage_counted(vertices, session)
+        self.vertices = stage_counted(vertices, session, **vertex_measures)
         self.edges = stage_counted(edges, session)
         rows = self.vertices.count + self.edges.count
         busy_cores = min(session.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))

@@ -33,13 +33,15 @@ def lookup(probes: DataFrame, table: DataFrame, on: str, how: str = "inner") ->
     return counted.rows.join(prefilter(table, counted, on), on, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: str, weight: str, spread_by: str) -> DataFrame:
-    """Inner join in which `table[weight]` tells how many of `rows` have each key.
+def salted_join(rows: DataFrame, table: DataFrame, on: str, weight: str, heaviest: int, spread_by: str) -> DataFrame:
+    """Inner join in which `table[weight]`, which is at most `heaviest`, tells how many of `rows` have each key.
 
     The rows of a heavy key are spread over as many salts as it needs, by a hash of `spread_by`, and its rows in
     `table` are repeated for each salt. Only the heaviest keys are listed and broadcast; all others join unsalted.
     `table` is read twice and should be stored.
     """
+    if heaviest <= ROWS_PER_SALT:
+        return rows.join(table, on)
     heavy = F.broadcast(
         table.where(F.col(weight) > ROWS_PER_SALT)
         .groupBy(on)
@@ -53,9 +55,15 @@ def salted_join(rows: DataFrame, table: DataFrame, on: str, weight: str, spread_
     return salted.drop("_salts").join(repeated.drop("_salts"), [on, "_salt"]).drop("_salt")
 
 
+def join_summaries(rows: DataFrame, summaries: DataFrame, on: str, weight: str, spread_by: str) -> DataFrame:
+    """`salted_join` with a table that has yet to be computed."""
+    table = stage_counted(summaries, heaviest=F.max(weight))
+    return salted_join(rows, table.rows, on, weight, table.measures["heaviest"] or 0, spread_by)
+
+
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group to the row. A window would do the same with a whole group in one task."""
     rows = stage(rows)
     named = [total.alias(name) for name, total in totals.items()]
-    groups = stage(rows.groupBy(key).agg(F.count("*").alias("_rows"), *named))
-    return salted_join(rows, groups, key, "_rows", spread_by).drop("_rows")
+    groups = rows.groupBy(key).agg(F.count("*").alias("_rows"), *named)
+    return join_summaries(rows, groups, key, "_rows", spread_by).drop("_rows")

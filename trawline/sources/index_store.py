@@ -1,9 +1,8 @@
 """The stored form of an inverted index.
 
-    entries/section=postings/   one file for each shard of documents, sorted by term
-    entries/section=lengths/    the length of every document, empty ones included
-    dictionary/                 each term's statistics over all shards
-    totals.json                 the size of the corpus, and the schema of the entries
+    entries/      one file for each shard of documents: the length of each document, then postings in term order
+    dictionary/   each term's statistics over all shards
+    totals.json   the size of the corpus, and the schema of the entries
 """
 
 from dataclasses import dataclass
@@ -41,18 +40,17 @@ class Index:
 def write_index(entries: DataFrame, folder: str) -> Index:
     """Write sharded entries as an index, in one pass over the documents and one over two columns of the postings."""
     spark = entries.sparkSession
-    sectioned = entries.withColumn("section", F.when(is_document_entry(), "lengths").otherwise("postings"))
     ordered, totals = observed(
-        sectioned.sortWithinPartitions("section", "term"),
+        entries.sortWithinPartitions("term"),
         document_count=F.count_if(is_document_entry()),
         posting_count=F.count_if(~is_document_entry()),
         average_length=F.coalesce(F.avg(F.when(is_document_entry(), F.col("dl"))), F.lit(0.0)),
     )
-    ordered.write.partitionBy("section").parquet(f"{folder}/entries")
+    ordered.write.parquet(f"{folder}/entries")
     statistics = F.count("*").alias("df"), F.sum("tf").alias("total_tf"), F.max("tf").alias("max_tf")
-    postings = _section(spark, folder, sectioned.schema, "postings")
+    postings = spark.read.schema(entries.schema).parquet(f"{folder}/entries").where(~is_document_entry())
     postings.groupBy("term").agg(*statistics).write.parquet(f"{folder}/dictionary")
-    Files(spark, folder).write_json(f"{folder}/totals.json", totals.get | {"schema": sectioned.schema.jsonValue()})
+    Files(spark, folder).write_json(f"{folder}/totals.json", totals.get | {"schema": entries.schema.jsonValue()})
     return _read_index(spark, folder)
 
 
@@ -68,17 +66,13 @@ def open_index(spark: SparkSession, location: str) -> Index:
     return _read_index(spark, PartFolder(spark, location).current().path)
 
 
-def _section(spark: SparkSession, folder: str, schema: StructType, section: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/entries").where(F.col("section") == section).drop("section")
-
-
 def _read_index(spark: SparkSession, folder: str) -> Index:
     totals = Files(spark, folder).read_json(f"{folder}/totals.json")
-    schema = StructType.fromJson(totals.pop("schema"))
+    entries = spark.read.schema(StructType.fromJson(totals.pop("schema"))).parquet(f"{folder}/entries")
     idf = F.log(1 + (totals["document_count"] - F.col("df") + 0.5) / (F.col("df") + 0.5))
     return Index(
-        postings=_section(spark, folder, schema, "postings"),
-        lengths=_section(spark, folder, schema, "lengths").select("doc", "dl"),
+        postings=entries.where(~is_document_entry()),
+        lengths=entries.where(is_document_entry()).select("doc", "dl"),
         dictionary=spark.read.schema(_DICTIONARY).parquet(f"{folder}/dictionary").withColumn("idf", idf),
         **totals,
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trawline.functions.wire import result_payload
 from trawline.plans.staging import write_counted
+from trawline.session import shuffle_width
 from trawline.sources.files import Files
 from trawline.sources.folders import check_label
 from trawline.sources.schemas import MESSAGES
@@ -95,7 +96,8 @@ def create_queue(spark: SparkSession, location: str) -> None:
 def read_queue(spark: SparkSession, location: str) -> DataFrame:
     """All messages that are in a queue now."""
     if location.startswith(KAFKA):
-        return from_kafka_records(spark.read.format("kafka").options(**kafka_options(location, "subscribe")).load())
+        reader = spark.read.format("kafka").options(minPartitions=shuffle_width(spark))
+        return from_kafka_records(reader.options(**kafka_options(location, "subscribe")).load())
     return spark.read.schema(MESSAGES).option("recursiveFileLookup", True).parquet(location)
 
 
@@ -104,7 +106,8 @@ def stream_queue(spark: SparkSession, location: str, batch_limit: int | None = N
     if not location.startswith(KAFKA):
         return stream_files(spark, location, MESSAGES, batch_limit)
     options = kafka_options(location, "subscribe") | ({"maxOffsetsPerTrigger": batch_limit} if batch_limit else {})
-    return from_kafka_records(spark.readStream.format("kafka").options(startingOffsets="earliest", **options).load())
+    reader = spark.readStream.format("kafka").options(startingOffsets="earliest", minPartitions=shuffle_width(spark))
+    return from_kafka_records(reader.options(**options).load())
 
 
 def stream_files(spark: SparkSession, location: str, schema: str, batch_limit: int | None = None) -> DataFrame:
