@@ -311,6 +311,14 @@ def host_authority(t):
     return [(host, sizes[host], rank) for host, rank in naive.pagerank(naive.uniform(sizes), host_edges(t), 10).items()]
 
 
+def uncrawled_page_priority(t):
+    ranks = naive.pagerank(naive.uniform(documents(t)), page_edges(t), 10)
+    pairs = {(link.src_id, link.dst_id) for link in t.page_links if link.src_id in ranks and link.src_id != link.dst_id}
+    degrees = Counter(src for src, _ in pairs)
+    for dst, sources in naive.neighbours((dst, src) for src, dst in pairs if dst not in ranks).items():
+        yield dst, len(sources), sum(ranks[src] / degrees[src] for src in sources)
+
+
 def hubs_and_authorities(t):
     def passed_on(scores, pairs):
         sums = dict.fromkeys(scores, 0.0)

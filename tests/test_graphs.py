@@ -18,7 +18,7 @@ def test_pagerank_converges_with_closed_rings_of_every_short_period(spark):
         edges += [(0, size), *((size + n, size + (n + 1) % period) for n in range(period))]
         size += period
     edges += [(n, 0) for n in range(size, 200)]
-    ranking = authority.pagerank(*graph(spark, 200, edges), tolerance=0.001)
+    ranking = authority.converged_pagerank(*graph(spark, 200, edges), tolerance=0.001)
     exact = naive.pagerank(naive.uniform(range(200)), dict.fromkeys(edges, 1), 300)
     assert_same_rows(ranking.ranks.select("id", "authority"), exact.items(), tolerance=0.001)
     assert ranking.steps > 10 and 0 < ranking.last_change < 0.001

@@ -12,6 +12,7 @@ from trawline import cli
 from trawline.functions.wire import decode_result_messages
 from trawline.jobs import crawl_loops, crawling, end_to_end, learning, ranking, scheduling, searching, storage
 from trawline.operators.frontier import pending_urls
+from trawline.operators.robots import DENY_EVERYTHING
 from trawline.sources import seen_set
 from trawline.sources.files import Files
 from trawline.sources.folders import PartFolder
@@ -75,6 +76,14 @@ def test_streams_and_queries_run_from_the_command_line(spark, awkward, tmp_path)
     assert read_table(spark, f"{tmp_path}/c").count() == len(awkward.start_urls)
 
 
+def test_indexing_and_searching_from_the_command_line(spark, awkward, places, capsys):
+    options = [f"--{name}={path}" for name, path in places("docs", "index").items()]
+    cli.main(["index-documents", "--shards=3", *options])
+    cli.main(["search", "--text=spark index", *options])
+    hits = sorted(hit for hit in expected.search_top_results(awkward) if hit[0] == "spark index")
+    assert [line.strip() for line in capsys.readouterr().out.splitlines()[1::3]] == [hit[3] for hit in hits]
+
+
 def recording_client(folder):
     """A client that makes up its answers, and leaves a file for each request that it gets."""
 
@@ -109,6 +118,22 @@ def test_the_worker_can_fetch_live(spark, places, tmp_path):
     assert_same_rows(results, [(None, ["http://a/next"]), *((error, []) for error in failures)])
 
 
+def test_refreshing_robots_files_closes_only_hosts_that_never_answered(spark, tmp_path):
+    codes = {"new": 200, "old": 200, "none": 404, "down": 503, "busy": 429}
+    sightings = [(f"https://{host}/page", host, 0, None, at(), None) for host in codes]
+    cached = [(host, at(), "cached") for host in ("old", "none", "down", "idle")]
+    files = scheduling.refresh_robots(
+        spark,
+        crawl_state=write_table(tmp_path / "state.parquet", "crawl_state", sightings),
+        robots=write_table(tmp_path / "robots.parquet", "robots_files", cached),
+        output=str(tmp_path / "refreshed"),
+        open_client=lambda: lambda url: Response(codes[url.split("/")[2]], body=url),
+    )
+    bodies = {host: f"https://{host}/robots.txt" for host in ("new", "old")}
+    bodies |= {"none": None, "down": "cached", "idle": "cached", "busy": DENY_EVERYTHING}
+    assert_same_rows(files.drop("fetched_at"), bodies.items())
+
+
 def test_results_without_a_wire_form_are_quarantined(spark, awkward, places):
     where = places("results", "queue", "quarantine")
     crawling.publish_results(spark, **where)

@@ -25,6 +25,7 @@ SQL = {
     crawling.classify_fetches: crawling.FETCH_STATUSES_SQL,
     scheduling.parse_robots_rules: scheduling.ROBOTS_RULES_SQL,
     scheduling.robots_crawl_delays: scheduling.CRAWL_DELAYS_SQL,
+    scheduling.robots_refresh_list: scheduling.ROBOTS_TO_REFRESH_SQL,
     scheduling.filter_unseen_content: scheduling.UNSEEN_CONTENT_SQL,
     scheduling.prioritize_frontier: scheduling.FRONTIER_PRIORITIES_SQL,
     scheduling.rate_limit_schedule: scheduling.HOST_SCHEDULE_SQL,

@@ -9,9 +9,12 @@ import typing
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trawline.jobs.searching import answers_to
 from trawline.session import build_session
+from trawline.settings import RESULTS
 from trawline.sources.tables import publish
 from trawline.streaming.runtime import Pace
 
@@ -42,13 +45,20 @@ def query(spark: SparkSession, *, name: str, data_dir: str, output: str | None =
         rows.show(truncate=60)
 
 
+def search(spark: SparkSession, *, text: str, index: str, docs: str, results: int = RESULTS) -> None:
+    """Search a published index for one query and print the results."""
+    answers = answers_to(spark.range(1).select(F.lit(text).alias("query_text")), index, docs, results)
+    for hit in sorted(answers.collect(), key=lambda hit: hit.rank):
+        print(f"{hit.rank}. {hit.title or hit.url} ({hit.score:.3f})\n   {hit.url}\n   {' '.join(hit.snippet.split())}")
+
+
 # A job is a function whose parameters, apart from the session, are all keyword-only. They become its options.
 COMMANDS = {
     function.__name__.replace("_", "-"): function
     for package in ("trawline.jobs", "trawline.streaming")
     for function, parameters in _functions(package)
     if all(parameter.kind is parameter.KEYWORD_ONLY for parameter in parameters)
-} | {"query": query}
+} | {"query": query, "search": search}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, choices: list[str] | None) -> None:

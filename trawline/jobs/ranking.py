@@ -1,9 +1,9 @@
 """Jobs that compute authority offline and write it back to the document store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from trawline.operators.authority import Ranking, pagerank, usable_authority
+from trawline.operators.authority import Ranking, converged_pagerank, pagerank, usable_authority
 from trawline.operators.graph import document_edges
 from trawline.settings import DAMPING, RANK_STEPS
 from trawline.sources.tables import publish, read_table
@@ -29,7 +29,11 @@ def rank_documents(
     documents = read_table(spark, docs, "page_docs")
     vertices = documents.select(F.col("doc_id").alias("id"), usable_authority(F.col("prior_authority")).alias("prior"))
     edges = document_edges(documents, read_table(spark, links, "page_links"))
-    ranking = pagerank(vertices, edges, damping, steps, tolerance, start=F.col("prior") if warm_start else None)
+    start = F.col("prior") if warm_start else None
+    if tolerance is None:
+        ranking = pagerank(vertices, edges, steps, damping, start=start)
+    else:
+        ranking = converged_pagerank(vertices, edges, tolerance, damping, start)
     scores = ranking.ranks.select(F.col("id").alias("doc_id"), F.col("authority").alias("prior_authority"))
     publish(documents.drop("prior_authority").join(scores, "doc_id"), output)
     return ranking

@@ -25,13 +25,25 @@ def answer_queries(
 
     `tuning` is the output of `tune_weight`; without it, relevance has its default weight.
     """
+    asked = distinct_queries(read_table(spark, queries, "search_log"))
+    return publish(answers_to(asked, index, docs, results, candidates, tuning), output)
+
+
+def answers_to(
+    queries: DataFrame,
+    index: str,
+    docs: str,
+    results: int = RESULTS,
+    candidates: int = CANDIDATES,
+    tuning: str | None = None,
+) -> DataFrame:
+    """What `answer_queries` publishes, for any DataFrame of distinct `query_text` values."""
+    spark = queries.sparkSession
     documents = read_table(spark, docs, "page_docs")
-    batch = QueryBatch(open_index(spark, index), distinct_queries(read_table(spark, queries, "search_log")))
+    batch = QueryBatch(open_index(spark, index), queries)
     hits = search(batch, stored_authority(documents), results, candidates, relevance_weight(spark, tuning))
     answers = with_snippets(hits, documents).withColumnRenamed("doc", "doc_id")
-    return publish(
-        answers.select("query_text", "rank", "doc_id", "url", "title", "bm25", "authority", "score", "snippet"), output
-    )
+    return answers.select("query_text", "rank", "doc_id", "url", "title", "bm25", "authority", "score", "snippet")
 
 
 def tune_weight(spark: SparkSession, *, search_log: str, docs: str, output: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections import deque
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 EXTRAPOLATION_SPAN = 6
 # How far below the requested error the estimated error must fall.
 SAFETY_FACTOR = 3
+MIN_TOLERANCE = 1e-10
 # log2 of the registers in a reachability sketch; 11 gives a standard error of 2.3%.
 SKETCH_BITS = 11
 
@@ -37,64 +39,99 @@ def usable_authority(score: Column) -> Column:
     return F.when((score > 0) & (score < float("inf")), score)
 
 
+class _PowerIteration:
+    """PageRank, one step at a time. The rank on dead ends is measured while a step is saved, and used in the next."""
+
+    def __init__(
+        self, vertices: DataFrame, edges: DataFrame, damping: float, restart: Column | None, start: Column | None
+    ):
+        if not 0 < damping < 1:
+            raise ValueError("damping must lie strictly between 0 and 1")
+        restart = F.lit(1.0) if restart is None else restart.cast("double")
+        weighted = vertices.withColumns({"_restart": restart, "_start": restart if start is None else start})
+        self._loop = GraphLoop(weighted, edges, restarts=F.sum("_restart"), largest=F.max("_start"))
+        self._links = self._loop.forward()
+        self._vertices = _with_distributions(self._loop.vertices, warm=start is not None)
+        self._inflow = F.sum(F.col("share") * F.col("weight") if "weight" in edges.columns else "share").name("inflow")
+        self._damping = damping
+        self.steps = 0
+        self._save(self._vertices.join(self._links.out_weights, "id", "left"), "start_rank", change="0D")
+
+    def step(self) -> None:
+        shares = self._links.send(self.state.rows.selectExpr("id", "authority / out_weight AS share"))
+        restarting = 1 - self._damping + self._damping * self.state.measures["stranded"]
+        rank = f"{restarting!r}D * _restart + {self._damping!r}D * coalesce(inflow, 0)"
+        received = self.state.rows.join(shares.groupBy("id").agg(self._inflow), "id", "left")
+        self._save(received, rank, change=f"abs({rank} - authority)")
+        self.steps += 1
+
+    def extrapolate(self, earlier: DataFrame, steps_ago: int) -> None:
+        """Remove the part of the error that has shrunk by the damping factor in each step since an `earlier` state."""
+        decay = self._damping**steps_ago
+        both = self.state.rows.join(earlier.selectExpr("id", "authority AS earlier"), "id")
+        self._save(both, f"(authority - {decay!r}D * earlier) / {1 - decay!r}D", change="change")
+
+    def estimated_error(self) -> float:
+        """The largest relative error, if the changes still to come shrink by the damping factor."""
+        return self.state.measures["worst_change"] * self._damping / (1 - self._damping)
+
+    def finish(self) -> Ranking:
+        change = self.state.measures["total_change"]
+        log.info("PageRank took %d steps; the last changed the ranks by %.3g in total", self.steps, change)
+        ranks = self._vertices.drop("_restart", "_start").join(self.state.rows.select("id", "authority"), "id")
+        return Ranking(self._loop.finish(ranks), self.steps, change)
+
+    def _save(self, rows: DataFrame, rank: str, change: str) -> None:
+        self.state = self._loop.step(
+            rows.selectExpr("id", "_restart", "out_weight", f"{rank} AS authority", f"{change} AS change"),
+            stranded=F.expr("coalesce(sum(if(out_weight IS NULL, authority, 0)), 0)"),
+            total_change=F.expr("coalesce(sum(change), 0)"),
+            worst_change=F.expr("coalesce(max(try_divide(change, abs(authority))), 0)"),
+        )
+
+
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
-    damping: float = DAMPING,
     steps: int = RANK_STEPS,
-    tolerance: float | None = None,
+    damping: float = DAMPING,
     restart: Column | None = None,
     start: Column | None = None,
 ) -> Ranking:
-    """PageRank, weighted if the edges have a `weight`. Ranks sum to 1.
+    """A fixed number of steps of PageRank, weighted if the edges have a `weight`. Ranks sum to 1.
 
     A surfer who gives up or reaches a dead end begins again at a vertex chosen in proportion to `restart`, by default
     uniformly. The first ranks, returned as `start_rank`, are in proportion to `start`, whose nulls count as its mean,
-    and by default to `restart`. With a `tolerance`, steps go on until that relative error is met at every vertex.
+    and by default to `restart`.
     """
-    if not 0 < damping < 1 or (tolerance is not None and tolerance <= 0):
-        raise ValueError("damping must lie strictly between 0 and 1, and a tolerance must be positive")
-    restart = F.lit(1.0) if restart is None else restart.cast("double")
-    weighted = vertices.withColumns({"_restart": restart, "_start": restart if start is None else start})
-    loop = GraphLoop(weighted, edges, restarts=F.sum("_restart"), largest=F.max("_start"))
-    links = loop.forward()
-    kept = [*vertices.columns, "start_rank", "_restart", "out_weight"]
-    weight = "weight" if "weight" in edges.columns else "1"
-    measures = {
-        "stranded": F.expr("coalesce(sum(authority * int(out_weight IS NULL)), 0)"),
-        "change": F.expr("coalesce(sum(abs(authority - _before)), 0)"),
-        "worst": F.expr("coalesce(max(abs(try_divide(authority - _before, authority))), 0)"),
-    }
-    first = _with_distributions(loop.vertices, start is not None).join(links.out_weights, "id", "left")
-    ranks = [f"start_rank AS {name}" for name in ("authority", "_before", "_anchor")]
-    state = loop.step(first.selectExpr(*kept, *ranks), **measures)
-
-    decay, cycle = damping**EXTRAPOLATION_SPAN, _extrapolation_cycle(damping)
-    taken, converged = 0, False
-    while not converged if tolerance else taken < steps:
-        taken += 1
-        shares = links.send(state.rows.selectExpr("id", "authority / out_weight AS share"))
-        inflow = shares.groupBy("id").agg(F.expr(f"sum(share * {weight}) AS inflow"))
-        restarting = 1 - damping + damping * state.measures["stranded"]
-        rank = f"({restarting!r}D * _restart + {damping!r}D * coalesce(inflow, 0))"
-        extrapolating = bool(tolerance) and taken % cycle == 0
-        if extrapolating:
-            rank = f"({rank} - {decay!r}D * _anchor) / {1 - decay!r}D"
-        anchor = rank if tolerance and (taken + EXTRAPOLATION_SPAN) % cycle == 0 else "_anchor"
-        ranks = [f"{rank} AS authority", "authority AS _before", f"{anchor} AS _anchor"]
-        state = loop.step(state.rows.join(inflow, "id", "left").selectExpr(*kept, *ranks), **measures)
-        error = state.measures["worst"] * damping / (1 - damping)
-        converged = bool(tolerance) and not extrapolating and error * SAFETY_FACTOR <= tolerance
-
-    log.info("PageRank took %d steps; the last changed the ranks by %.3g in total", taken, state.measures["change"])
-    result = loop.finish(state.rows.select(*vertices.columns, "start_rank", "authority"))
-    return Ranking(result, taken, state.measures["change"])
+    walk = _PowerIteration(vertices, edges, damping, restart, start)
+    for _ in range(steps):
+        walk.step()
+    return walk.finish()
+
+
+def converged_pagerank(
+    vertices: DataFrame, edges: DataFrame, tolerance: float, damping: float = DAMPING, start: Column | None = None
+) -> Ranking:
+    """`pagerank` with as many steps as it takes to meet a relative `tolerance` at every vertex, however minor."""
+    if tolerance < MIN_TOLERANCE:
+        raise ValueError(f"a tolerance below {MIN_TOLERANCE} is lost in rounding")
+    walk = _PowerIteration(vertices, edges, damping, None, start)
+    cycle = _extrapolation_cycle(damping)
+    recent = deque(maxlen=EXTRAPOLATION_SPAN)
+    while True:
+        recent.append(walk.state.rows)
+        walk.step()
+        if walk.estimated_error() * SAFETY_FACTOR <= tolerance:
+            return walk.finish()
+        if walk.steps % cycle == 0:
+            walk.extrapolate(recent[0], EXTRAPOLATION_SPAN)
 
 
 def _extrapolation_cycle(damping: float) -> int:
     """The fewest steps between extrapolations at which even the error that they amplify most shrinks to a third."""
     amplification = 2 / (1 - damping**EXTRAPOLATION_SPAN)
-    return max(EXTRAPOLATION_SPAN + 1, math.ceil(math.log(3 * amplification, 1 / damping)))
+    return max(EXTRAPOLATION_SPAN, math.ceil(math.log(3 * amplification, 1 / damping)))
 
 
 def _with_distributions(vertices: Counted, warm: bool) -> DataFrame:

@@ -12,7 +12,7 @@ from trawline.plans.iteration import GraphLoop
 from trawline.plans.joins import salted_join, with_group_totals
 from trawline.plans.staging import stage, stage_counted
 
-# The most edges of an undecided part of the graph that one task may split into strong components.
+# The most edges of an undecided part of the graph that one task may split into components.
 MAX_EDGES_PER_TASK = 100_000
 
 
@@ -52,12 +52,12 @@ def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a `label` that vertices share exactly if a path joins them, whatever the direction of its edges.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex merges into whichever of itself and its
-    neighbours has the least hash, until no edge is left. That takes a logarithmic number of passes over a shrinking
-    graph, however long its paths are.
+    neighbours has the least hash. However long its paths are, a logarithmic number of passes shrinks the graph to a
+    remainder that one task may finish.
     """
     merges = []
     remaining = stage_counted(edges)
-    while remaining.count or not merges:
+    while remaining.count > MAX_EDGES_PER_TASK or not merges:
         hashes = [F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst")]
         leader = F.when(hashes[0] < hashes[1], F.col("src")).otherwise(F.col("dst"))
         offers = remaining.rows.select(
@@ -69,7 +69,8 @@ def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         remaining = stage_counted(between.select(F.least(*ends).name("src"), F.greatest(*ends).name("dst")).distinct())
 
     # A leader may itself have merged elsewhere, but only within its component, so final labels never clash.
-    labels = merges.pop()
+    both_ways = remaining.rows.union(remaining.rows.select("dst", "src")).withColumn("colour", F.lit(0))
+    labels = _solve_colours(both_ways).withColumnRenamed("root", "label")
     for merge in reversed(merges):
         later = labels.select(F.col("id").alias("label"), F.col("label").alias("final"))
         labels = merge.join(later, "label", "left").select("id", F.coalesce("final", "label").alias("label"))
@@ -103,8 +104,7 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         largest = sizes.measures["most"] or 0
         sized = salted_join(inside, sizes.rows, "colour", "edges", largest, "src")
         small = F.col("edges") <= MAX_EDGES_PER_TASK
-        solved = sized.where(small).groupBy("colour").applyInArrow(_split_into_components, "id bigint, root bigint")
-        found.append(solved.select("id", _component("root", seed, "root")))
+        found.append(_solve_colours(sized.where(small)).select("id", _component("root", seed, "root")))
         if largest <= MAX_EDGES_PER_TASK:
             break
         open_edges = stage(sized.where(~small).select("src", "dst"))
@@ -149,6 +149,11 @@ def _colour(vertices: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
     return loop.finish(state.rows.selectExpr("id", "struct(ancestor, descendant) AS label"))
 
 
+def _solve_colours(edges: DataFrame) -> DataFrame:
+    """The strong components within each `colour` of edges. Callers have checked that every colour is small."""
+    return edges.groupBy("colour").applyInArrow(_split_into_components, "id bigint, root bigint")
+
+
 def _split_into_components(edges: pa.Table) -> pa.Table:
     """Kosaraju's algorithm on a bounded set of edges: each vertex with the `root` of its strong component."""
     successors, predecessors = defaultdict(list), defaultdict(list)

@@ -41,10 +41,13 @@ def _end(docs: DataFrame, end: str) -> DataFrame:
     return docs.select(F.col("doc_id").alias(end), F.col("host").alias(f"{end}_host"))
 
 
+def _edges_with_hosts(docs: DataFrame, links: DataFrame) -> DataFrame:
+    return _distinct_pairs(links).join(_end(docs, "dst"), "dst").join(_end(docs, "src"), "src")
+
+
 def document_edges(docs: DataFrame, links: DataFrame) -> DataFrame:
     """The distinct links between two different stored documents."""
-    between = _distinct_pairs(links).join(_end(docs, "dst"), "dst").join(_end(docs, "src"), "src")
-    return between.select("src", "dst")
+    return _edges_with_hosts(docs, links).select("src", "dst")
 
 
 def with_start_flag(docs: DataFrame, start_urls: DataFrame) -> DataFrame:
@@ -72,9 +75,22 @@ def degrees(docs: DataFrame, links: DataFrame) -> DataFrame:
     return docs.select("doc_id").join(counts, "doc_id", "left").fillna(0)
 
 
+def rank_beyond_the_crawl(ranks: DataFrame, links: DataFrame) -> DataFrame:
+    """For each unranked link target, its ranked `referrers` and its `inflow` if each shares its rank among its links.
+
+    Ordering a frontier by this finds important pages early (Cho, Garcia-Molina and Page, 1998).
+    """
+    pairs = with_group_totals(_distinct_pairs(links), "src", "dst", out_degree=F.count("*"))
+    return (
+        pairs.join(ranks.select(F.col("id").alias("dst")), "dst", "left_anti")
+        .join(ranks.select(F.col("id").alias("src"), "authority"), "src")
+        .groupBy(F.col("dst").alias("dst_id"))
+        .agg(F.count("*").alias("referrers"), F.sum(F.col("authority") / F.col("out_degree")).alias("inflow"))
+    )
+
+
 def _cross_host_edges(docs: DataFrame, links: DataFrame) -> DataFrame:
-    edges = _distinct_pairs(links).join(_end(docs, "dst"), "dst").join(_end(docs, "src"), "src")
-    return edges.where(F.col("src_host") != F.col("dst_host"))
+    return _edges_with_hosts(docs, links).where(F.col("src_host") != F.col("dst_host"))
 
 
 def host_edges(docs: DataFrame, links: DataFrame) -> DataFrame:

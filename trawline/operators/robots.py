@@ -5,8 +5,11 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trawline.functions.clock import DAY, micros_between
+from trawline.functions.status import TOO_MANY_REQUESTS
 from trawline.functions.urls import request_target
 from trawline.plans.compute import evaluate_once
+from trawline.plans.ordering import latest
 from trawline.settings import AGENT, DEFAULT_DELAY_S
 
 # Patterns over a file whose comments are gone and whose every line ends in a line feed.
@@ -15,6 +18,10 @@ _AGENT_FIELD = r"[ \t]*+user-agent[ \t]*+:[ \t]*+"
 _RULE_FIELD = r"[ \t]*+(?:dis)?allow[ \t]*+:"
 _GROUP = rf"{_BY_LINE}(?={_AGENT_FIELD})(?:(?!{_RULE_FIELD}).*+\n)*+(?:(?!{_AGENT_FIELD}).*+\n)*+"
 
+# How long a cached file may be relied on, and what applies to a host whose file cannot be reached at all.
+CACHE_LIFETIME = DAY
+DENY_EVERYTHING = "User-agent: *\nDisallow: /\n"
+
 # Stands for the end of a URL in patterns and in request targets, neither of which can contain it.
 _END = "\n"
 
@@ -106,3 +113,32 @@ def with_verdict(rows: DataFrame, policies: DataFrame, url: str = "url") -> Data
 def keep_allowed(rows: DataFrame, policies: DataFrame) -> DataFrame:
     """The rows whose canonical `url` may be fetched, with their host's `delay_s`."""
     return with_verdict(rows, policies).where("allowed").drop("allowed", "pattern")
+
+
+def hosts_to_refresh(pending: DataFrame, robots_files: DataFrame, now: Column) -> DataFrame:
+    """The hosts with `pending` URLs whose file is missing or too old to rely on, with the `robots_url` to fetch."""
+    # The greatest origin of a host is an https one, if it has any.
+    robots_url = F.concat(F.max(F.substring_index("url", "/", 3)), F.lit("/robots.txt"))
+    return (
+        pending.groupBy("host")
+        .agg(robots_url.alias("robots_url"), F.count("*").alias("pending_urls"))
+        .join(robots_files.select("host", F.col("fetched_at").alias("cached_at")), "host", "left")
+        .where(F.col("cached_at").isNull() | (micros_between(F.col("cached_at"), now) > CACHE_LIFETIME))
+    )
+
+
+def merge_robots_responses(robots_files: DataFrame, responses: DataFrame) -> DataFrame:
+    """Update cached files from one response for each of some hosts.
+
+    A 2xx answer is the new file, and a 4xx answer other than 429 means that there is none. After any other outcome
+    the cached file stays; a host without one is closed, by an entry so old that the next refresh tries it again.
+    """
+    code = F.col("http_status")
+    found = code.between(200, 299) & F.col("error").isNull()
+    absent = code.between(400, 499) & (code != TOO_MANY_REQUESTS)
+    fetched = responses.select(
+        "host",
+        F.when(found | absent, F.current_timestamp()).otherwise(F.timestamp_micros(F.lit(0))).alias("fetched_at"),
+        F.when(found, F.col("body")).when(absent, None).otherwise(DENY_EVERYTHING).alias("body"),
+    )
+    return latest(robots_files.unionByName(fetched), ["host"], ["fetched_at"])

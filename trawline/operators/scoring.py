@@ -14,8 +14,10 @@ from trawline.sources.index_store import Index
 
 # Scores are compared at this resolution, so that the order of additions cannot change a ranking.
 SCORE_STEPS_PER_UNIT = 1e6
-# Visiting every match is cheapest until the queries visit the index this many times over.
+# Visiting every match is cheapest until the queries visit the index this many times over. Pruning has a fixed cost
+# as well, so a smaller index counts as this many postings.
 MAX_VISITS_PER_POSTING = 8
+MIN_POSTINGS = 500_000
 # This few query terms go into the scan as a filter, which skips most pages of the term-sorted shards.
 MAX_PUSHED_TERMS = 64
 
@@ -55,7 +57,8 @@ class QueryBatch:
         if known.count <= MAX_PUSHED_TERMS:
             self._postings = index.postings.where(F.col("term").isin([row.term for row in known.rows.collect()]))
         self._asked_postings = prefilter(self._postings, known, "term")
-        self._exhaustive = (known.measures["visits"] or 0) <= MAX_VISITS_PER_POSTING * index.posting_count
+        affordable_visits = MAX_VISITS_PER_POSTING * max(index.posting_count, MIN_POSTINGS)
+        self._exhaustive = (known.measures["visits"] or 0) <= affordable_visits
         tf, relative_length = F.col("tf"), F.col("dl") / (index.average_length or 1.0)
         self._impact = F.col("idf") * (k1 + 1) * tf / (tf + k1 * (1 - b + b * relative_length))
 

@@ -85,9 +85,10 @@ class OrderedGroups:
     def scan(self, **columns: Running) -> Self:
         """Add one column for each running value."""
         window = Window.partitionBy("_slice", *self.keys).orderBy(*self.order)
-        scanned = self.sliced.withColumns({name: column.within_slice(window) for name, column in columns.items()})
+        within = {name: column.within_slice(window) for name, column in columns.items()}
         if self.slices == 1:
-            return replace(self, sliced=scanned)
+            return replace(self, sliced=self.sliced.withColumns(within))
+        scanned = self.sliced.repartitionById(self.slices, "_slice").withColumns(within)
         carried = {name: column.add_carry(F.col(name), F.col("_carry")[name]) for name, column in columns.items()}
         joined = scanned.join(F.broadcast(self._carries(columns)), ["_slice", *self.keys], "left")
         return replace(self, sliced=joined.withColumns(carried).drop("_carry"))

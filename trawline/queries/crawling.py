@@ -12,7 +12,7 @@ from trawline.operators import fetch
 from trawline.plans.compute import spread
 from trawline.queries.workspace import Workspace
 from trawline.sources.queues import RESULT_TOPIC, URL_TOPIC, read_queue
-from trawline.streaming.coordinator import crawl_continuously
+from trawline.streaming.crawl_loop import crawl_continuously
 from trawline.streaming.worker import start_worker
 
 

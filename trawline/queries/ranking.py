@@ -43,7 +43,7 @@ def authority_rank_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank to within a thousandth at every document. The steps that it took are logged and saved."""
     work = Workspace(spark, data_dir)
-    ranking = authority.pagerank(*_document_graph(work), tolerance=CONVERGED_ERROR)
+    ranking = authority.converged_pagerank(*_document_graph(work), CONVERGED_ERROR)
     report = work.output("convergence.json")
     Files(spark, report).write_json(report, {"steps": ranking.steps, "last_change": ranking.last_change})
     return ranking.ranks.selectExpr("id AS doc_id", "authority")
@@ -68,6 +68,12 @@ def host_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.ranks.selectExpr("id AS host", "n_docs", "authority")
 
 
+def uncrawled_page_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked pages that are not stored yet, with the rank that flows to them, to crawl the important ones first."""
+    work = Workspace(spark, data_dir)
+    return graph.rank_beyond_the_crawl(authority.pagerank(*_document_graph(work)).ranks, work.read("page_links"))
+
+
 def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's scores as a hub, which links to good pages, and as an authority, which good hubs link to."""
     return authority.hits(*_document_graph(Workspace(spark, data_dir))).withColumnRenamed("id", "doc_id")

@@ -7,7 +7,7 @@ from trawline.jobs import scheduling
 from trawline.operators import frontier
 from trawline.operators.history import recrawl_plan
 from trawline.operators.pages import unseen_contents
-from trawline.operators.robots import host_policies
+from trawline.operators.robots import host_policies, hosts_to_refresh
 from trawline.operators.sketches import estimate_host_urls
 from trawline.queries.workspace import Workspace
 from trawline.settings import AGENT
@@ -84,6 +84,24 @@ def apply_robots_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.judge_urls(known, host_policies(work.read("robots_files"))).drop("delay_s")
 
 
+def robots_refresh_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts with pending URLs whose robots.txt is missing, or was over a day old at the latest sighting."""
+    work = Workspace(spark, data_dir)
+    crawl_state = work.read("crawl_state")
+    now = crawl_state.agg(F.max("found_at")).scalar()
+    return hosts_to_refresh(frontier.pending_urls(crawl_state), work.read("robots_files"), now)
+
+
+ROBOTS_TO_REFRESH_SQL = f"""
+WITH {_PENDING}
+SELECT host, max(array_to_string(split(url, '/')[:3], '/')) || '/robots.txt' AS robots_url, count(*) AS pending_urls,
+       fetched_at AS cached_at
+FROM pending LEFT JOIN robots_files USING (host)
+WHERE fetched_at IS NULL OR epoch_us(fetched_at) < (SELECT max(epoch_us(found_at)) FROM crawl_state) - 86400e6
+GROUP BY host, fetched_at
+"""
+
+
 def filter_unseen_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web URLs that fetched pages link to and that were never dispatched."""
     work = Workspace(spark, data_dir)

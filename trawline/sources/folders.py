@@ -84,6 +84,9 @@ class PartFolder:
         committed = self.committed()
         return sorted({part.path for part in committed} - {part.path for part in self.parts()})
 
+    def has(self, label: str) -> bool:
+        return any(part.label == label for part in self.committed())
+
     def next_number(self) -> int:
         return max((part.last + 1 for part in self.committed()), default=0)
 

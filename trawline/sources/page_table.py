@@ -43,8 +43,8 @@ class PageTable:
 
     def create_if_absent(self, initial_pages: DataFrame | None = None) -> None:
         """Create the namespace and the table. `initial_pages` are loaded once and yield to any crawl result."""
-        location = _sql_string(self._folder.location)
-        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._name.split('.')[0]} LOCATION {location}")
+        location, home = _sql_string(self._folder.location), _sql_string(f"{self._folder.location}/_namespace")
+        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._name.split('.')[0]} LOCATION {home}")
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name}_writes ({_WRITES}, part string) "
             f"USING parquet PARTITIONED BY (part) LOCATION {location}"

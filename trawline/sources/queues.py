@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 KAFKA = "kafka://"
 MAX_KAFKA_PARTITIONS = 2**16
+# Unless a stream is given a limit, a micro-batch takes at most this much of a backlog for each shuffle partition.
+BATCH_BYTES_PER_PARTITION = 2**29
+BATCH_RECORDS_PER_PARTITION = 100_000
 ENVELOPE = ("msg_id", "partition_no", "sent_at", "msg_key", "payload")
 
 
@@ -105,15 +108,16 @@ def stream_queue(spark: SparkSession, location: str, batch_limit: int | None = N
     """A queue as a stream, from its earliest message. `batch_limit` counts files of a folder and records of a topic."""
     if not location.startswith(KAFKA):
         return stream_files(spark, location, MESSAGES, batch_limit)
-    options = kafka_options(location, "subscribe") | ({"maxOffsetsPerTrigger": batch_limit} if batch_limit else {})
+    limit = batch_limit or BATCH_RECORDS_PER_PARTITION * shuffle_width(spark)
     reader = spark.readStream.format("kafka").options(startingOffsets="earliest", minPartitions=shuffle_width(spark))
-    return from_kafka_records(reader.options(**options).load())
+    return from_kafka_records(reader.options(maxOffsetsPerTrigger=limit, **kafka_options(location, "subscribe")).load())
 
 
 def stream_files(spark: SparkSession, location: str, schema: str, batch_limit: int | None = None) -> DataFrame:
     """A Parquet file, or a folder to which files are only ever added, as a stream."""
-    options = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(location)
+    by_size = {"maxBytesPerTrigger": BATCH_BYTES_PER_PARTITION * shuffle_width(spark)}
+    limit = {"maxFilesPerTrigger": batch_limit} if batch_limit else by_size
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(location)
 
 
 def kafka_options(location: str, topic_option: str) -> dict[str, str]:

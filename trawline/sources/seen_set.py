@@ -28,14 +28,14 @@ class SeenSet(TableFolder):
         covered = (F.col("url") == F.col("known_url")) & (F.col("known_at") <= F.col("dispatched_at"))
         return self._add(first.join(known, covered, "left_anti"), None)
 
-    def dispatch(self, rows: DataFrame, queue: str, label: str) -> Counted:
-        """Record unseen URLs and then publish them, keyed by `host`.
+    def dispatch(self, rows: DataFrame, queue: str | None, label: str) -> Counted:
+        """Record unseen URLs and then, if there is a `queue`, publish them, keyed by `host`.
 
         What is published is read back from the record. A replay under the same label therefore sends the same URLs
         if the first attempt did not get that far, and nothing otherwise.
         """
         recorded = self._add(rows.withColumn("dispatched_at", F.current_timestamp()), label)
-        if recorded.count:
+        if queue and recorded.count:
             send(url_messages(recorded.rows, F.xxhash64("url"), F.col("url"), F.col("dispatched_at")), queue, label)
         return recorded
 

@@ -11,13 +11,12 @@ from trawline.operators.queue_stats import web_messages
 from trawline.operators.robots import host_policies, keep_allowed
 from trawline.plans.joins import prefilter
 from trawline.plans.ordering import OrderedGroups, position
-from trawline.plans.staging import Counted, stage, stage_counted, staging_scope
+from trawline.plans.staging import Counted, stage, stage_counted
 from trawline.settings import AGENT
 from trawline.sources import queues
 from trawline.sources.seen_set import SeenSet
 from trawline.sources.tables import read_table
 from trawline.streaming.runtime import Pace, first_sightings, start
-from trawline.streaming.worker import start_worker
 
 
 class Coordinator:
@@ -33,7 +32,7 @@ class Coordinator:
         spark: SparkSession,
         robots: str,
         seen: str,
-        output: str,
+        output: str | None,
         crawl_state: str | None = None,
         paced: bool = True,
         agent: str = AGENT,
@@ -44,7 +43,8 @@ class Coordinator:
         self._output = output
         self._sightings = dispatched_sightings(read_table(spark, crawl_state, "crawl_state")) if crawl_state else None
         self._paced = paced
-        queues.create_queue(spark, output)
+        if output:
+            queues.create_queue(spark, output)
 
     def offer(self, offers: Counted, label: str) -> None:
         """Dispatch the new ones among rows whose `url` is canonical or null."""
@@ -75,17 +75,41 @@ def start_coordinator(
     queue: str,
     robots: str,
     seen: str,
-    output: str,
     quarantine: str,
     progress: str,
+    output: str | None = None,
     crawl_state: str | None = None,
     agent: str = AGENT,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Dispatch each newly discovered, permitted URL once, scheduled by its host's crawl delay."""
+    """Dispatch each newly discovered, permitted URL once, scheduled by its host's crawl delay.
+
+    URLs go to the `output` queue at once. Without one they are only recorded, for `start_releaser` to send when due.
+    """
     return Coordinator(spark, robots, seen, output, crawl_state, agent=agent).follow(queue, quarantine, progress, pace)
 
 
+def start_releaser(
+    spark: SparkSession, *, seen: str, released: str, output: str, progress: str, pace: Pace = Pace()
+) -> StreamingQuery:
+    """Publish the URLs of a coordinator that has no output of its own, each once its `not_before` time has come.
+
+    This is what holds a live crawl to the hosts' crawl delays, to within the interval of this stream. URLs that fall
+    due while it is stopped go out together when it starts again.
+    """
+    scheduled, sent = SeenSet(spark, seen), SeenSet(spark, released)
+
+    def release(tick: Counted, label: str) -> None:
+        due = scheduled.scan().where(F.col("not_before") <= F.current_timestamp())
+        waiting = stage_counted(due.join(sent.scan(), "url", "left_anti"))
+        # A replayed tick finds nothing waiting, but may still have to publish what it recorded before it failed.
+        if waiting.count or sent.has(label):
+            sent.dispatch(waiting.rows, output, label)
+
+    queues.create_queue(spark, output)
+    return start(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), release, progress, pace)
+
+
 def start_deduplicator(
     spark: SparkSession, *, queue: str, output: str, progress: str, pace: Pace = Pace()
 ) -> StreamingQuery:
@@ -98,39 +122,3 @@ def start_deduplicator(
     queues.create_queue(spark, output)
     messages = web_messages(queues.stream_queue(spark, queue, pace.batch_limit))
     return start(first_sightings(messages, ["url"], msg_id=F.min("msg_id")), pass_on, progress, pace)
-
-
-def crawl_continuously(spark: SparkSession, *, start_urls: str, archive: str, robots: str, state: str) -> DataFrame:
-    """Seed the URL queue, then let a worker and a coordinator feed each other until neither has work left.
-
-    Both queues, the seen set and the progress of the streams live under `state`, so a stopped crawl resumes by
-    running again. Returns the messages of the result queue.
-    """
-    url_queue, result_queue = (f"{state}/{topic.name}" for topic in (queues.URL_TOPIC, queues.RESULT_TOPIC))
-    coordinator = Coordinator(spark, robots, f"{state}/seen", url_queue, paced=False)
-    with staging_scope(spark):
-        coordinator.offer(stage_counted(with_parsed_url(read_table(spark, start_urls, "start_urls"), "url")), "seeds")
-
-    def places(name: str) -> dict:
-        quarantine, progress = f"{state}/{name}-quarantine", f"{state}/{name}-progress"
-        return {"quarantine": quarantine, "progress": progress, "pace": Pace("50 milliseconds")}
-
-    streams: list[StreamingQuery] = []
-    try:
-        streams.append(start_worker(spark, queue=url_queue, archive=archive, output=result_queue, **places("worker")))
-        streams.append(coordinator.follow(result_queue, **places("coordinator")))
-        _run_until_idle(streams)
-    finally:
-        for stream in streams:
-            stream.stop()
-    return queues.read_queue(spark, result_queue)
-
-
-def _run_until_idle(streams: list[StreamingQuery]) -> None:
-    """Return once every stream has caught up in turn without any of them moving, so none can wake another."""
-    offsets, earlier = [], None
-    while offsets != earlier:
-        for stream in streams:
-            stream.processAllAvailable()
-        reports = [stream.lastProgress for stream in streams]
-        offsets, earlier = [report and report.sources[0].endOffset for report in reports], offsets
