@@ -10,7 +10,7 @@ from trawline.operators.authority import pagerank
 from trawline.operators.indexing import index_for_queries
 from trawline.operators.phrases import phrase_matches
 from trawline.operators.scoring import QueryBatch
-from trawline.operators.search import most_relevant, search, with_snippets
+from trawline.operators.search import search, with_snippets
 
 
 def queries(spark, *texts):
@@ -46,7 +46,7 @@ def test_pruning_changes_neither_the_top_results_nor_their_count(spark, monkeypa
     texts = {f"{n:04}": "everywhere " + rng.choice([words(60), words(60), "w1 w2 w3"]) for n in range(3000)}
     asked = {words(6) for _ in range(300)} | {"everywhere", "everywhere w1", "everywhere w999"}
     monkeypatch.setattr(scoring, "MAX_VISITS_PER_POSTING", 0)
-    hits = most_relevant(batch_over(spark, texts, queries(spark, *asked)), k)
+    hits = batch_over(spark, texts, queries(spark, *asked)).best_with_totals(k)
     corpus = naive.Corpus(texts)
     best = [
         (query, rank, doc, scores[doc], len(scores))

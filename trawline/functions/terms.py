@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trawline.plans.compute import let
+
 # Unicode letters and numbers. The leading ASCII range only spares most characters the category lookup.
 WORD_CHARACTERS = r"a-z\p{L}\p{N}"
 MAX_TERM_BYTES = 39
@@ -25,3 +27,18 @@ def terms(text: Column) -> Column:
 
 def distinct_terms(text: Column) -> Column:
     return F.array_distinct(terms(text))
+
+
+def first_occurrence(text: Column, wanted: Column) -> Column:
+    """The offset, in code points from 0, of the first whole word of a text that is one of the `wanted` terms."""
+    # Offsets survive if each character stays one character. Only the dotted capital I grows when it is lower-cased,
+    # into something that no term contains, so any other such character can take its place.
+    spaced = F.replace(F.regexp_replace(text, f"[^ {WORD_CHARACTERS}]", " "), F.lit("İ"), F.lit("_"))
+
+    def padded(words: Column) -> Column:
+        return F.concat(F.lit(" "), words, F.lit(" "))
+
+    def first_in(words: Column) -> Column:
+        return F.array_min(F.array_remove(F.transform(wanted, lambda term: F.instr(words, padded(term))), 0)) - 1
+
+    return let(padded(F.lower(spaced)), first_in)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.functions.status import FETCH_ERROR, HTTP_ERROR, SUCCESS, has_kind, make_status
-from trawline.plans.compute import evaluate_once
+from trawline.plans.compute import evaluate_once, let
 
 RESULT_FIELDS = ("source_url", "status", "content", "discovered_urls")
 MAX_HTTP_CODE = 65535
@@ -67,7 +67,7 @@ def result_payload() -> Column:
     )
     links = F.array_compact("discovered_urls").alias("discovered_urls")
     text = F.to_json(F.struct("source_url", status.alias("status"), "content", links), {"ignoreNullFields": "false"})
-    return F.transform(F.array(text), _lower_case_escapes)[0]
+    return let(text, _lower_case_escapes)
 
 
 def _lower_case_escapes(text: Column) -> Column:

@@ -21,7 +21,7 @@ from trawline.functions.status import (
 )
 from trawline.functions.urls import url_scheme, with_parsed_url
 from trawline.plans.compute import spread, spread_rows
-from trawline.plans.joins import prefilter
+from trawline.plans.joins import lookup
 from trawline.plans.staging import Counted, stage_counted
 from trawline.session import shuffle_width
 from trawline.sources.http import Client, ClientFactory, Response
@@ -48,7 +48,7 @@ def fetch_archived(requests: Counted, archive: DataFrame) -> DataFrame:
     """Add the archived response to each request. A URL that the archive lacks fails like an unreachable server."""
     stored = archive.select("url", *RESPONSE_COLUMNS.names, F.lit(True).alias("_archived"))
     error = F.when(F.col("_archived"), F.col("error")).otherwise(NOT_ARCHIVED)
-    responses = requests.rows.join(prefilter(stored, requests, "url"), "url", "left")
+    responses = lookup(requests, stored, "url", "left")
     return spread_rows(responses.withColumn("error", error).drop("_archived"), requests.count)
 
 
@@ -119,7 +119,7 @@ def archive_outcomes(archive: DataFrame) -> DataFrame:
 def recall_outcomes(requests: Counted, outcomes: DataFrame) -> DataFrame:
     """Crawl canonical URLs by looking them up in `archive_outcomes`."""
     missing = make_status(FETCH_ERROR, error=F.lit(REQUEST_ERROR_PREFIX + NOT_ARCHIVED))
-    return requests.rows.join(prefilter(outcomes, requests, "url"), "url", "left").withColumns(
+    return lookup(requests, outcomes, "url", "left").withColumns(
         {"status": F.coalesce("status", missing), "discovered_urls": F.coalesce("discovered_urls", F.array())}
     )
 

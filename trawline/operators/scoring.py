@@ -1,46 +1,32 @@
-"""BM25 relevance for a whole batch of queries at once."""
+"""Relevance for a whole batch of queries at once."""
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawline.functions.terms import distinct_terms
-from trawline.plans.joins import prefilter, salted_join
-from trawline.plans.ordering import top_k
-from trawline.plans.staging import stage, stage_counted
-from trawline.settings import BM25_B, BM25_K1
+from trawline.operators import pruning
+from trawline.operators.bm25 import Scorer, best_of, with_totals
+from trawline.plans.staging import stage_counted
+from trawline.settings import BM25_B, BM25_K1, RESULTS
 from trawline.sources.index_store import Index
 
-# Scores are compared at this resolution, so that the order of additions cannot change a ranking.
-SCORE_STEPS_PER_UNIT = 1e6
 # Visiting every match is cheapest until the queries visit the index this many times over. Pruning has a fixed cost
 # as well, so a smaller index counts as this many postings.
 MAX_VISITS_PER_POSTING = 8
 MIN_POSTINGS = 500_000
-# This few query terms go into the scan as a filter, which skips most pages of the term-sorted shards.
-MAX_PUSHED_TERMS = 64
 
 
 def distinct_queries(search_log: DataFrame) -> DataFrame:
     return search_log.select("query_text").where(F.col("query_text").isNotNull()).distinct()
 
 
-def score_step(score: Column) -> Column:
-    """A non-negative score rounded to six decimals, as a whole number."""
-    return F.floor(score * SCORE_STEPS_PER_UNIT + 0.5)
-
-
-def best_first(score: str) -> list[Column]:
-    return [score_step(F.col(score)).desc(), F.asc("doc")]
-
-
 class QueryBatch:
     """Distinct `query_text` values looked up in an index. A query is a set of terms, without operators.
 
-    Both the queries and the matches of a common word grow with the data, and their product must not be enumerated
-    for the sake of ten results. The dictionary tells its size in advance; when it is too large, the methods switch
-    to plans that give the same answer from a fraction of the postings.
+    The dictionary tells in advance how many matches there are. When they are too many to visit for the sake of a few
+    results, the methods switch to the plans of `pruning`, which give the same answers.
     """
 
     def __init__(self, index: Index, queries: DataFrame, k1: float = BM25_K1, b: float = BM25_B):
@@ -49,99 +35,38 @@ class QueryBatch:
             .withColumn("n_terms", F.size("terms"))
             .select("query_text", "n_terms", F.explode_outer("terms").alias("term"))
         )
-        looked_up = asked.join(index.dictionary.select("term", "df", "idf"), "term")
-        known = stage_counted(looked_up, visits=F.sum("df"), commonest=F.max("df"))
-        self.terms = known.rows
-        self._commonest = known.measures["commonest"] or 0
-        self._postings = index.postings
-        if known.count <= MAX_PUSHED_TERMS:
-            self._postings = index.postings.where(F.col("term").isin([row.term for row in known.rows.collect()]))
-        self._asked_postings = prefilter(self._postings, known, "term")
+        known = stage_counted(asked.join(index.dictionary.select("term", "df", "idf"), "term"), visits=F.sum("df"))
+        self._terms = known.rows
+        self._scorer = Scorer(index, known, k1, b)
         affordable_visits = MAX_VISITS_PER_POSTING * max(index.posting_count, MIN_POSTINGS)
         self._exhaustive = (known.measures["visits"] or 0) <= affordable_visits
-        tf, relative_length = F.col("tf"), F.col("dl") / (index.average_length or 1.0)
-        self._impact = F.col("idf") * (k1 + 1) * tf / (tf + k1 * (1 - b + b * relative_length))
 
     def scores(self) -> DataFrame:
-        """The `bm25` of every document that shares a term with a query, and the share of terms that it has."""
-        return self._add_up(self._matches(self.terms))
+        """The `bm25` of every document that shares a term with a query, and the `coverage` of the query's terms."""
+        return self._scorer.scores(self._terms)
 
     def scores_of(self, pairs: DataFrame) -> DataFrame:
         """`scores` for given distinct pairs of `query_text` and `doc` only."""
-        wanted = pairs.select("query_text", "doc").join(self.terms, "query_text")
-        return self._add_up(wanted.join(self._asked_postings, ["term", "doc"]))
+        return self._scorer.scores_of(self._terms, pairs)
 
-    def best(self, k: int) -> DataFrame:
+    def best(self, k: int = RESULTS) -> DataFrame:
         """Each query's `k` most relevant documents, with their `rank`."""
-        return top_k(self.scores(), ["query_text"], best_first("bm25"), k) if self._exhaustive else self.pruned(k)
-
-    def with_all_terms(self) -> DataFrame:
-        """The `scores` of documents that hold every term of a query, which lie among those of its rarest term."""
-        if self._exhaustive:
-            return self.scores().where(F.col("coverage") == 1)
-        rarest = top_k(self.terms, ["query_text"], ["df", "term"], 1)
-        return self.scores_of(self._matches(stage(rarest))).where(F.col("coverage") == 1)
+        return best_of(self.scores(), k) if self._exhaustive else self.pruned(k)
 
-    def match_counts(self) -> DataFrame:
-        """`total_hits`, the number of documents that match each query that has any."""
-        if self._exhaustive:
-            return self.scores().groupBy("query_text").agg(F.count("*").alias("total_hits"))
-        # The dictionary already counts the commonest term's documents; only the others' additions are enumerated.
-        by_frequency = Window.partitionBy("query_text").orderBy(F.desc("df"), "term")
-        terms = stage(self.terms.withColumn("commonest", F.first("term").over(by_frequency)))
-        is_commonest = F.col("term") == F.col("commonest")
-        others = self._matches(terms.where(~is_commonest)).select("query_text", "doc", F.col("commonest").name("term"))
-        added = others.distinct().join(self._asked_postings, ["term", "doc"], "left_anti")
-        counts = terms.where(is_commonest).select("query_text", "df").union(added.select("query_text", F.lit(1)))
-        return counts.groupBy("query_text").agg(F.sum("df").alias("total_hits"))
-
-    def pruned(self, k: int, recall: float = 1.0) -> DataFrame:
-        """Like `best`, skipping the postings that cannot reach the first `recall` share of a query's top `k`.
-
-        A term's n-th best impact is a floor for the n-th best score of any query with that term. Taking a query's
-        terms from strongest to weakest, a document first met under some term scores at most its impact there plus
-        the peaks of the weaker terms, and is skipped if that stays under the floor (after Turtle and Flood, 1995).
-        Each term's `k` best postings, its champions, are always scored, and all returned scores are exact.
-        """
+    def pruned(self, k: int = RESULTS, recall: float = 1.0) -> DataFrame:
+        """Like `best`, but only the first `recall` share of each query's results is certain to be the true one."""
         if not 0 < recall <= 1:
             raise ValueError("recall must lie above 0 and at most at 1")
-        dictionary = stage(self.terms.select("term", "df", "idf").distinct())
-        impacts = stage(self._matches(dictionary).select("term", "df", "doc", self._impact.alias("impact")))
-        champions = stage(top_k(impacts, ["term"], best_first("impact"), k))
-        bounds = champions.groupBy("term", "df").agg(
-            F.max("impact").alias("peak"),
-            F.min("impact").alias("cutoff"),
-            F.max(F.when(F.col("rank") == math.ceil(k * recall), F.col("impact")).otherwise(0.0)).alias("floor"),
-        )
-        bounds = stage(bounds)
-
-        def tier(impact: Column) -> Column:
-            """Impacts by the magnitude of their distance from the champions, so that a range becomes a few keys."""
-            return F.ceil(F.log2(F.greatest((F.col("cutoff") - impact) * SCORE_STEPS_PER_UNIT, F.lit(1.0))))
-
-        query = Window.partitionBy("query_text")
-        weaker = query.orderBy(F.desc("peak"), "term").rowsBetween(1, Window.unboundedFollowing)
-        needed = F.max("floor").over(query) - F.sum("peak").over(weaker) - 2 / SCORE_STEPS_PER_UNIT
-        # The weakest term's need is null: what is first met there has no other term, so its champions suffice.
-        deeper = (
-            self.terms.select("query_text", "term")
-            .join(bounds, "term")
-            .withColumn("needed", needed)
-            .where(F.col("needed") <= F.col("cutoff") + 1 / SCORE_STEPS_PER_UNIT)
-            .select("query_text", "term", F.explode(F.sequence(F.lit(0), tier(F.col("needed")))).alias("tier"))
-        )
-        bounded = salted_join(impacts.drop("df"), bounds, "term", "df", self._commonest, "doc")
-        tiered = bounded.withColumn("tier", tier(F.col("impact")))
-        candidates = (
-            self.terms.join(champions, "term")
-            .select("query_text", "doc")
-            .union(deeper.join(tiered, ["term", "tier"]).select("query_text", "doc"))
-        )
-        return top_k(self.scores_of(candidates.distinct()), ["query_text"], best_first("bm25"), k)
+        return pruning.best_matches(self._scorer, self._terms, k, math.ceil(k * recall))
 
-    def _matches(self, terms: DataFrame) -> DataFrame:
-        return salted_join(self._postings, terms, "term", "df", self._commonest, "doc")
+    def best_with_totals(self, k: int = RESULTS) -> DataFrame:
+        """`best`, with the number of documents that match the query as `total_hits`."""
+        if self._exhaustive:
+            return with_totals(self.scores(), k)
+        return self.pruned(k).join(pruning.count_matches(self._scorer, self._terms), "query_text")
 
-    def _add_up(self, matches: DataFrame) -> DataFrame:
-        coverage = F.count("*") / F.max("n_terms")
-        return matches.groupBy("query_text", "doc").agg(F.sum(self._impact).alias("bm25"), coverage.alias("coverage"))
+    def best_with_all_terms(self, k: int = RESULTS) -> DataFrame:
+        """`best_with_totals`, where a document matches only if it holds every term of the query."""
+        if self._exhaustive:
+            return with_totals(self.scores().where("coverage = 1"), k)
+        return pruning.best_full_matches(self._scorer, self._terms, k)

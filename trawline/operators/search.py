@@ -1,15 +1,15 @@
-"""Answering queries: top results, their blend with authority, and snippets."""
+"""Answering queries: the blend of relevance with authority, and snippets."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trawline.functions.terms import WORD_CHARACTERS, distinct_terms
+from trawline.functions.terms import distinct_terms, first_occurrence
 from trawline.operators.authority import usable_authority
-from trawline.operators.scoring import QueryBatch, best_first
-from trawline.plans.compute import evaluate_once
+from trawline.operators.bm25 import best_first
+from trawline.operators.scoring import QueryBatch
+from trawline.plans.compute import spread_rows
 from trawline.plans.joins import lookup
-from trawline.plans.ordering import top_k
-from trawline.plans.staging import stage
+from trawline.plans.staging import stage_counted
 from trawline.settings import CANDIDATES, RELEVANCE_WEIGHT, RESULTS
 
 SNIPPET_LENGTH = 160
@@ -22,18 +22,6 @@ def stored_authority(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").alias("doc"), authority.alias("authority"))
 
 
-def most_relevant(batch: QueryBatch, k: int = RESULTS) -> DataFrame:
-    """Each query's best documents among those with any of its terms, and its `total_hits`."""
-    return batch.best(k).join(batch.match_counts(), "query_text")
-
-
-def most_relevant_with_all_terms(batch: QueryBatch, k: int = RESULTS) -> DataFrame:
-    """Each query's best documents among those with all of its terms, and its `total_hits`."""
-    hits = stage(batch.with_all_terms())
-    totals = hits.groupBy("query_text").agg(F.count("*").alias("total_hits"))
-    return top_k(hits, ["query_text"], best_first("bm25"), k).join(totals, "query_text")
-
-
 def share_of(value: str, largest: Column) -> Column:
     """A value relative to the largest of its kind, or 0 if that is 0."""
     return F.coalesce(F.try_divide(value, largest), F.lit(0.0))
@@ -50,10 +38,11 @@ def blend_candidates(
 
     The candidates are cut over the whole corpus before they are blended, so the shard layout has no influence.
     """
-    hits = lookup(batch.best(candidates).withColumnRenamed("rank", "bm25_rank"), authority, "doc", "left")
+    hits = stage_counted(batch.best(candidates).withColumnRenamed("rank", "bm25_rank"))
     query = Window.partitionBy("query_text")
     return (
-        hits.fillna({"authority": 0.0})
+        lookup(hits, authority, "doc", "left")
+        .fillna({"authority": 0.0})
         .withColumn("relevance", share_of("bm25", F.max("bm25").over(query)))
         .withColumn("standing", share_of("authority", F.max("authority").over(query)))
         .withColumn("score", blended(weight))
@@ -76,15 +65,11 @@ def search(
 def with_snippets(hits: DataFrame, docs: DataFrame) -> DataFrame:
     """Add each hit's `url` and `title`, and a `snippet` around `match_at`, the first whole word of the query in it."""
     stored = docs.select(F.col("doc_id").alias("doc"), "url", "title", "body_text")
-    # Lower-casing can change a text's length, so it is cut into words and gaps first and offsets come from those.
-    pieces = F.regexp_extract_all("body_text", F.lit(f"[{WORD_CHARACTERS}]+|[^{WORD_CHARACTERS}]+"), 0)
-    first_term = F.get(F.array_intersect("_lowered", distinct_terms(F.col("query_text"))), 0)
-    before = F.slice("_pieces", 1, F.array_position("_lowered", first_term).cast("int") - 1)
+    wanted = stage_counted(hits)
     start = F.greatest(F.col("match_at") - SNIPPET_LEAD, F.lit(0)) + 1
-    split = lookup(hits, stored, "doc").withColumn("_pieces", pieces)
-    lowered = split.withColumn("_lowered", F.transform("_pieces", lambda piece: F.lower(piece)))
     return (
-        evaluate_once(lowered, "match_at", F.length(F.array_join(before, "")))
+        spread_rows(lookup(wanted, stored, "doc"), wanted.count)
+        .withColumn("match_at", first_occurrence(F.col("body_text"), distinct_terms(F.col("query_text"))))
         .withColumn("snippet", F.substr("body_text", start, F.lit(SNIPPET_LENGTH)))
-        .drop("_pieces", "_lowered", "body_text")
+        .drop("body_text")
     )

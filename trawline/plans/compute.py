@@ -1,5 +1,7 @@
 """Keeping costly row-level work parallel and unrepeated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +34,8 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     through a generator, while filters on the other columns still reach the scan.
     """
     return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, even where the body uses it in a branch or inside a lambda."""
+    return F.transform(F.array(value), body)[0]

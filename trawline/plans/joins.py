@@ -27,10 +27,9 @@ def prefilter(table: DataFrame, probes: Counted, on: str) -> DataFrame:
     return table.join(F.broadcast(hashes), F.xxhash64(on) == F.col("_probe"), "left_semi")
 
 
-def lookup(probes: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def lookup(probes: Counted, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join rows to a table that may be far larger, without shuffling all of that table when the rows are few."""
-    counted = stage_counted(probes)
-    return counted.rows.join(prefilter(table, counted, on), on, how)
+    return probes.rows.join(prefilter(table, probes, on), on, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: str, weight: str, heaviest: int, spread_by: str) -> DataFrame:

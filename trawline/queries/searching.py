@@ -92,7 +92,7 @@ def scatter_gather_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's ten most relevant documents over all shards of the published index, and its number of matches."""
     work = Workspace(spark, data_dir)
     index = index_documents(spark, docs=work.source("page_docs"), index=work.output("index"))
-    return _ranked_hits(search.most_relevant(_logged_queries(work, index)))
+    return _ranked_hits(_logged_queries(work, index).best_with_totals(RESULTS))
 
 
 MOST_RELEVANT_SQL = f"""
@@ -104,7 +104,7 @@ FROM hits QUALIFY rank <= 10
 
 def all_terms_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's ten most relevant documents among those that hold all of its terms."""
-    return _ranked_hits(search.most_relevant_with_all_terms(_logged_queries(Workspace(spark, data_dir))))
+    return _ranked_hits(_logged_queries(Workspace(spark, data_dir)).best_with_all_terms(RESULTS))
 
 
 MOST_RELEVANT_WITH_ALL_TERMS_SQL = f"""
