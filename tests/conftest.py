@@ -23,7 +23,7 @@ def spark():
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

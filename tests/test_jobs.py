@@ -5,20 +5,22 @@ import uuid
 from contextlib import contextmanager
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import expected, naive
 from tests.support.rows import assert_same_rows, at, tuples, write_table
 from trawline import cli
+from trawline.files import Files
 from trawline.functions.wire import decode_result_messages
 from trawline.jobs import crawl_loops, crawling, end_to_end, learning, ranking, scheduling, searching, storage
 from trawline.operators.frontier import pending_urls
 from trawline.operators.robots import DENY_EVERYTHING
 from trawline.sources import seen_set
-from trawline.sources.files import Files
 from trawline.sources.folders import PartFolder
 from trawline.sources.http import Response
 from trawline.sources.queues import read_queue
 from trawline.sources.tables import read_table
+from trawline.streaming.crawl_loop import crawl_continuously
 from trawline.streaming.worker import start_worker
 
 SOURCES = {
@@ -53,7 +55,7 @@ def crash_before_committing(path_piece):
             raise OSError("power cut")
         touch(files, path)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises((OSError, StreamingQueryException), match="power cut"):
         patch.setattr(Files, "touch", crashing_touch)
         yield
 
@@ -191,6 +193,15 @@ def test_the_whole_system_restarts_from_its_last_finished_step(spark, awkward, p
         assert len(PartFolder(spark, f"{where['state']}/{stage}").committed()) == 1
 
 
+def test_the_two_streams_of_a_continuous_crawl_resume_after_a_crash(spark, awkward, places):
+    where = places("start_urls", "archive", "robots", "state")
+    with crash_before_committing("/seen/000002"):
+        crawl_continuously(spark, **where)
+    assert not spark.streams.active
+    fetched = decode_result_messages(crawl_continuously(spark, **where)).select("source_url")
+    assert_same_rows(fetched, [row[:1] for row in expected.continuous_crawl_loop(awkward)])
+
+
 def test_the_vertex_table_includes_pages_without_links(spark, awkward, places):
     where = places("results", "vertices", "edges")
     storage.write_link_graph(spark, **where)

@@ -5,13 +5,14 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.naive import grouped
 from tests.support.rows import assert_same_rows, frame, tuples
 from trawline.plans import joins, ordering
 from trawline.plans.ordering import OrderedGroups
-from trawline.plans.staging import shared_root, stage, stage_counted, staging_scope
+from trawline.plans.staging import checkpoint_counted, shared_root, stage, stage_counted, staging_scope
 
 SCHEMA = "key string, n int, value int"
 
@@ -62,6 +63,18 @@ def test_a_prefilter_broadcasts_only_a_bounded_number_of_probes(spark, at_scale)
     assert joins.prefilter(table, stage_counted(spark.range(4)), "id") is table
 
 
+def test_a_retried_task_is_staged_and_counted_once(spark):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(50_000, numPartitions=2).mapInArrow(fail_at_the_end_of_the_first_attempt, "id bigint")
+    for save in (stage_counted, checkpoint_counted):
+        saved = save(rows, total=F.sum("id"))
+        assert (saved.count, saved.rows.count(), saved.measures["total"]) == (50_000, 50_000, sum(range(50_000)))
+
+
 def test_a_scope_removes_the_tables_staged_in_it_and_no_others(spark):
     kept = stage(spark.range(3))
     with staging_scope(spark):

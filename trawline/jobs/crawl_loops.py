@@ -38,7 +38,7 @@ def crawl_exhaustively(spark: SparkSession, *, start_urls: str, archive: str, st
         offered = start_frontier(read_table(spark, start_urls, "start_urls")).select("url")
         for depth in itertools.count():
             unseen = offered.join(frontiers.scan(), "url", "left_anti").withColumn("depth", F.lit(depth))
-            frontier = frontiers.append(unseen, f"round-{depth}")
+            frontier = frontiers.upsert(unseen, f"round-{depth}")
             if not frontier.count:
                 return results.read()
             fetched = results.append(recall_outcomes(frontier, outcomes), f"round-{depth}")
@@ -74,7 +74,7 @@ def crawl_politely(
                 break
             label = f"round-{number}"
             urgent = top_k(frontier.rows, ["host"], priority(), host_cap, "slot")
-            picks = seen.append(urgent.withColumn("round", F.lit(number)), label)
+            picks = seen.upsert(urgent.withColumn("round", F.lit(number)), label)
             fetched = results.append(to_results(fetch_archived(picks, responses)), label)
             waiting = advance_frontier(frontier.rows, fetched.rows, seen.scan(), policies)
             frontier = frontiers.append(waiting, label, replace=True)

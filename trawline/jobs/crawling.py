@@ -8,7 +8,7 @@ from trawline.functions.wire import decode_result_messages, decode_url_messages,
 from trawline.operators.fetch import as_requests, crawl, fetch_live
 from trawline.plans.compute import spread
 from trawline.plans.ordering import earliest
-from trawline.plans.staging import stage
+from trawline.plans.staging import stage, stage_counted
 from trawline.sources import queues
 from trawline.sources.folders import TableFolder
 from trawline.sources.http import ClientFactory, standard_client
@@ -25,7 +25,8 @@ def seed_queue(spark: SparkSession, *, start_urls: str, queue: str, rejects: str
     """
     entries = with_parsed_url(read_table(spark, start_urls, "start_urls"), "url", "canonical")
     reason = F.coalesce("url_error", F.when(~is_web_url(F.col("canonical")), "not http or https"))
-    entries = stage(entries.select("entry_id", "url", url_host(F.col("canonical")).name("host"), reason.name("reason")))
+    host = url_host(F.col("canonical"))
+    entries = stage(entries.select("entry_id", "url", host.alias("host"), reason.alias("reason")))
     publish(entries.where(F.col("reason").isNotNull()).drop("host"), rejects)
     accepted = entries.where(F.col("reason").isNull())
     queues.send(queues.url_messages(accepted, F.col("entry_id"), F.col("url"), F.current_timestamp()), queue, label)
@@ -62,7 +63,7 @@ def fetch_queue(
         .select("msg_id", "source_url")
         .join(responses.scan(), ["msg_id", "source_url"], "left_anti")
     )
-    responses.append(fetch_live(as_requests(waiting), open_client, connections))
+    responses.append(fetch_live(stage_counted(as_requests(waiting)), open_client, connections))
     return responses.read()
 
 

@@ -40,11 +40,11 @@ def write_daily_segments(spark: SparkSession, *, results: str, segments: str) ->
     PartFolder(spark, segments).add_part(write_segments, replace=True)
 
 
-def merge_daily_segments(spark: SparkSession, *, segments: str, index: str, shards: int | None = None) -> Index:
+def merge_daily_segments(spark: SparkSession, *, segments: str, index: str) -> Index:
     """Merge the written daily segments into one index with new corpus totals, and publish it."""
     folder = PartFolder(spark, segments).current().path
     entries = spark.read.schema(f"{indexing.SEGMENT_ENTRIES}, segment date").parquet(folder)
-    return publish_index(indexing.live_entries(indexing.merge_segments(entries, shards)), index)
+    return publish_index(indexing.live_entries(indexing.merge_segments(entries)), index)
 
 
 def index_anchors(spark: SparkSession, *, links: str, output: str) -> DataFrame:

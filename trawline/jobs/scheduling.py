@@ -6,14 +6,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.files import Files
+from trawline.functions.wire import web_messages
 from trawline.operators import sketches
 from trawline.operators.fetch import as_requests, fetch_live
 from trawline.operators.frontier import choose_round, dispatched_sightings, pending_urls, seen_urls, with_fetch_times
-from trawline.operators.queue_stats import web_messages
 from trawline.operators.robots import host_policies, hosts_to_refresh, merge_robots_responses, rule_rows
 from trawline.plans.staging import stage_counted, staging_scope, write_counted
 from trawline.settings import AGENT, BUDGET_PERCENT, HOST_CAP
-from trawline.sources.files import Files
 from trawline.sources.folders import PartFolder
 from trawline.sources.http import ClientFactory, standard_client
 from trawline.sources.queues import read_queue
@@ -36,8 +36,8 @@ def refresh_robots(
     """Fetch robots.txt from the live hosts of the frontier whose cached file is missing or old; publish all files."""
     cached = read_table(spark, robots, "robots_files")
     due = hosts_to_refresh(pending_urls(read_table(spark, crawl_state, "crawl_state")), cached, F.current_timestamp())
-    responses = fetch_live(as_requests(due.select("host", F.col("robots_url").alias("source_url"))), open_client)
-    return publish(merge_robots_responses(cached, responses), output)
+    requests = stage_counted(as_requests(due.select("host", F.col("robots_url").alias("source_url"))))
+    return publish(merge_robots_responses(cached, fetch_live(requests, open_client)), output)
 
 
 def merge_seen(spark: SparkSession, *, crawl_state: str, queue: str, seen: str) -> DataFrame:

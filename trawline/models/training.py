@@ -10,10 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trawline.files import Files
 from trawline.functions.clock import DAY
 from trawline.plans.joins import salted_join
 from trawline.plans.staging import stage_counted, write_counted
-from trawline.sources.files import Files
 from trawline.sources.folders import PartFolder
 
 log = logging.getLogger(__name__)
@@ -159,8 +159,3 @@ def train_and_evaluate(examples: Examples, location: str) -> DataFrame:
 
     version = PartFolder(spark, location).add_part(write_version, replace=True)
     return spark.read.parquet(f"{version.path}/predictions")
-
-
-def load_classifier(spark: SparkSession, location: str) -> Classifier:
-    """The model last trained at `location`."""
-    return Classifier.load(spark, PartFolder(spark, location).current().path)

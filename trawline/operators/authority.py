@@ -52,7 +52,7 @@ class _PowerIteration:
         self._loop = GraphLoop(weighted, edges, restarts=F.sum("_restart"), largest=F.max("_start"))
         self._links = self._loop.forward()
         self._vertices = _with_distributions(self._loop.vertices, warm=start is not None)
-        self._inflow = F.sum(F.col("share") * F.col("weight") if "weight" in edges.columns else "share").name("inflow")
+        self._inflow = F.sum(F.col("share") * F.col("weight") if "weight" in edges.columns else "share").alias("inflow")
         self._damping = damping
         self.steps = 0
         self._save(self._vertices.join(self._links.out_weights, "id", "left"), "start_rank", change="0D")

@@ -65,8 +65,8 @@ def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         )
         merges.append(stage(offers.groupBy("id").agg(F.min_by("leader", "hash").alias("label"))))
         ends = "src_label", "dst_label"
-        between = _label_ends(remaining.rows, merges[-1]).where(F.col(ends[0]) != F.col(ends[1]))
-        remaining = stage_counted(between.select(F.least(*ends).name("src"), F.greatest(*ends).name("dst")).distinct())
+        merged = _label_ends(remaining.rows, merges[-1]).select(F.least(*ends), F.greatest(*ends)).toDF("src", "dst")
+        remaining = stage_counted(merged.where("src != dst").distinct())
 
     # A leader may itself have merged elsewhere, but only within its component, so final labels never clash.
     both_ways = remaining.rows.union(remaining.rows.select("dst", "src")).withColumn("colour", F.lit(0))

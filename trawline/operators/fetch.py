@@ -52,7 +52,7 @@ def fetch_archived(requests: Counted, archive: DataFrame) -> DataFrame:
     return spread_rows(responses.withColumn("error", error).drop("_archived"), requests.count)
 
 
-def fetch_live(requests: DataFrame, open_client: ClientFactory, connections: int = 8) -> DataFrame:
+def fetch_live(requests: Counted, open_client: ClientFactory, connections: int = 8) -> DataFrame:
     """Add the response to one GET for each request with a valid URL.
 
     Each task opens one client and keeps up to `connections` requests in flight. Requests are dealt out evenly and
@@ -76,8 +76,9 @@ def fetch_live(requests: DataFrame, open_client: ClientFactory, connections: int
                     got = pa.RecordBatch.from_pylist(replies, RESPONSE_COLUMNS)
                     yield pa.record_batch(asked.columns + got.columns, asked.schema.names + got.schema.names)
 
-    schema = StructType(requests.schema.fields + from_arrow_schema(RESPONSE_COLUMNS).fields)
-    return requests.repartition(shuffle_width(requests.sparkSession)).mapInArrow(fetch, schema)
+    schema = StructType(requests.rows.schema.fields + from_arrow_schema(RESPONSE_COLUMNS).fields)
+    tasks = min(shuffle_width(requests.rows.sparkSession), requests.count // connections + 1)
+    return requests.rows.repartition(tasks).mapInArrow(fetch, schema)
 
 
 def classify(responses: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def advance_frontier(frontier: DataFrame, results: DataFrame, fetched: DataFrame
 
     A page is fetched once and lists a link once, so adding up `inlinks` from round to round counts distinct pages.
     """
-    offers = web_links(results, "depth").select("url", (F.col("depth") + 1).name("depth"), F.lit(1).name("inlinks"))
+    offers = web_links(results, "depth").withColumns({"depth": F.col("depth") + 1, "inlinks": F.lit(1)})
     merged = (
         frontier.select("url", "depth", "inlinks")
         .unionByName(offers)

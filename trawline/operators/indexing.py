@@ -16,7 +16,7 @@ from trawline.functions.urls import keep_valid_urls
 from trawline.plans.compute import spread
 from trawline.plans.joins import prefilter, salted_join, with_group_totals
 from trawline.plans.ordering import latest
-from trawline.plans.staging import Counted, stage_counted, staging_folder
+from trawline.plans.staging import stage_counted, staging_folder
 from trawline.session import shuffle_width
 from trawline.sources.index_store import DOCUMENT_ENTRY, Index, is_document_entry, write_index
 
@@ -30,22 +30,32 @@ def positioned_terms(docs: DataFrame, key: str, text: str) -> DataFrame:
     return spread(docs.select(key, text)).select(key, runs).where(is_term(F.col("term")))
 
 
-def into_shards(rows: DataFrame, shards: int | None = None) -> DataFrame:
-    """Deal documents out to shards, one partition each. Unlike terms, documents are never hot."""
-    return rows.repartition(shards or shuffle_width(rows.sparkSession), "doc")
+def invert(docs: DataFrame) -> DataFrame:
+    """The entries of documents with a `doc` key and a `text`; other columns are carried along.
 
-
-def invert(docs: DataFrame, vocabulary: Counted | None = None) -> DataFrame:
-    """The entries of documents with a `doc` key and a `text`. Documents partitioned by key need no shuffle here."""
+    Sorting a document's terms puts equal ones in runs, whose lengths are their frequencies. That happens within the
+    document's row, so unlike grouping by term and document it needs no shuffle and no hash table.
+    """
     carried = [name for name in docs.columns if name != "text"]
-    occurrences = (
-        docs.select(*carried, terms(F.col("text")).alias("terms"))
-        .withColumn("dl", F.size("terms").cast("bigint"))
-        .select(*carried, "dl", F.explode_outer(F.array_append("terms", DOCUMENT_ENTRY)).alias("term"))
+    last = F.size("terms") - 1
+    run_ends = F.filter(F.sequence(F.lit(0), last), lambda i: ~F.get("terms", i).eqNullSafe(F.get("terms", i + 1)))
+    run_length = F.col("end") - F.coalesce(F.get("ends", F.col("run") - 1), F.lit(-1))
+    return (
+        docs.select(*carried, F.sort_array(F.array_append(terms(F.col("text")), DOCUMENT_ENTRY)).alias("terms"))
+        .withColumn("ends", run_ends)
+        .select("*", F.posexplode_outer("ends").alias("run", "end"))
+        .select(
+            F.get("terms", "end").alias("term"),
+            *carried,
+            last.cast("bigint").alias("dl"),
+            run_length.cast("bigint").alias("tf"),
+        )
     )
-    if vocabulary:
-        occurrences = prefilter(occurrences, vocabulary, "term")
-    return occurrences.groupBy("term", *carried, "dl").agg(F.count("*").alias("tf"))
+
+
+def into_shards(scan: DataFrame, shards: int | None) -> DataFrame:
+    """Partition documents so that each partition becomes a shard: by key, or by default as the input is split."""
+    return scan.repartition(shards, "doc") if shards else spread(scan, at_least=2)
 
 
 def text_entries(docs: DataFrame, key: str, text: str, shards: int | None = None) -> DataFrame:
@@ -54,17 +64,16 @@ def text_entries(docs: DataFrame, key: str, text: str, shards: int | None = None
 
 
 def html_entries(pages: DataFrame, key: str, html: str, shards: int | None = None) -> DataFrame:
-    """The sharded entries of stored raw pages. The markup is stripped before the shuffle."""
-    texts = spread(pages.select(key, html)).withColumn(html, indexable_text(F.col(html)))
-    return text_entries(texts, key, html, shards)
+    """The sharded entries of stored raw pages."""
+    sharded = into_shards(pages.select(F.col(key).alias("doc"), html), shards)
+    return invert(sharded.select("doc", indexable_text(F.col(html)).alias("text")))
 
 
 def index_for_queries(docs: DataFrame, key: str, text: str, queries: DataFrame) -> Index:
     """A staged index for one batch of queries. It has the statistics of the whole corpus but skips unasked terms."""
     asked = F.array_append(distinct_terms(F.col("query_text")), DOCUMENT_ENTRY)
     vocabulary = stage_counted(queries.select(F.explode(asked).alias("term")).distinct())
-    entries = invert(into_shards(docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))), vocabulary)
-    return write_index(entries, staging_folder(docs.sparkSession))
+    return write_index(prefilter(text_entries(docs, key, text), vocabulary, "term"), staging_folder(docs.sparkSession))
 
 
 def postings_with_frequency(index: Index) -> DataFrame:
@@ -96,17 +105,14 @@ def daily_segments(results: DataFrame) -> DataFrame:
     return segment_entries(ranged, "segment")
 
 
-def merge_segments(entries: DataFrame, shards: int | None = None) -> DataFrame:
+def merge_segments(entries: DataFrame) -> DataFrame:
     """Keep, for each document, the entries of the one `segment` with its newest version.
 
     Replacement is by document and not by term, or words removed from a page would stay searchable. Deletions are
     kept, because they must also hide older versions that arrive later.
     """
     newest = latest(entries.where(is_document_entry()), ["doc"], [*VERSION, "segment"])
-    winners = newest.select("doc", F.col("segment").alias("_winner"))
-    # As a range, the test does not become a join key, so the join shares the shuffle that forms the shards.
-    is_winner = F.col("segment").between(F.col("_winner"), F.col("_winner"))
-    return into_shards(entries, shards).join(winners, "doc").where(is_winner).select(*entries.columns)
+    return entries.join(newest, ["doc", "segment"], "left_semi").select(*entries.columns)
 
 
 def live_entries(merged: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.functions.clock import SECOND, floor_time, seconds_between
-from trawline.functions.urls import keep_web_urls
-from trawline.functions.wire import decode_url_messages
+from trawline.functions.wire import web_messages
 from trawline.plans.ordering import OrderedGroups, previous, running_sum
 from trawline.plans.staging import stage_counted
 
@@ -99,11 +98,6 @@ def wait_quantiles(events: DataFrame) -> DataFrame:
     )
 
 
-def web_messages(messages: DataFrame) -> DataFrame:
-    """The URL messages that hold an http or https URL, with its canonical `url` and `host`."""
-    return keep_web_urls(decode_url_messages(messages).drop("payload"), "source_url")
-
-
 def key_skew(messages: DataFrame) -> DataFrame:
     """How each host loads the URL queue, and whether its messages are keyed by it and stay in one partition."""
     wrong_key = ~F.col("msg_key").eqNullSafe(F.col("host").cast("binary"))

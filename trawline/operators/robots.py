@@ -58,6 +58,7 @@ def host_policies(robots_files: DataFrame, agent: str = AGENT) -> DataFrame:
     body = F.concat(F.coalesce("body", F.lit("")), F.lit("\n"))
     lines = F.replace(F.regexp_replace(body, r"\A\x{feff}|#[^\r\n]*+", ""), F.lit("\r"), F.lit("\n"))
     named, wildcard = F.col("_named"), F.col("_wildcard")
+    matched = F.when(F.size(named) > 0, "named").when(F.size(wildcard) > 0, "wildcard").otherwise("none")
     delay = F.array_max(_values("_lines", "crawl-delay", r"[0-9]++(?:\.[0-9]++)?").cast("array<double>"))
     return (
         robots_files.withColumn("_groups", F.regexp_extract_all(lines, F.lit(_GROUP), 0))
@@ -65,7 +66,7 @@ def host_policies(robots_files: DataFrame, agent: str = AGENT) -> DataFrame:
         .withColumn("_lines", F.array_join(F.when(F.size(named) > 0, named).otherwise(wildcard), ""))
         .select(
             "host",
-            F.when(F.size(named) > 0, "named").when(F.size(wildcard) > 0, "wildcard").otherwise("none").name("matched"),
+            matched.alias("matched"),
             delay.isNotNull().alias("declared"),
             F.coalesce(delay, F.lit(DEFAULT_DELAY_S)).alias("delay_s"),
             F.sort_array(F.concat(_rules("allow"), _rules("disallow"))).alias("rules"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.functions.clock import utc_date
+from trawline.session import shuffle_width
 
 # A Bloom filter block has four 64-bit words, and a URL sets two bits in each. At 11 bits for each URL, a little
 # under 1% of other URLs pass.
@@ -74,8 +75,9 @@ def popular_targets(links: DataFrame, share: float = POPULAR_SHARE) -> DataFrame
     task receives one from every other. They never underestimate, which is why no popular target is missed.
     """
     counters = math.ceil(FREQUENT_ITEMS_ERROR / (share / 2))
-    mergers = math.isqrt(links.rdd.getNumPartitions()) + 1
+    mergers = math.isqrt(shuffle_width(links.sparkSession)) + 1
     sketch = F.expr(f"approx_top_k_accumulate(dst_id, {counters})")
+    # With a constant key, and not with none, an empty table gives no row instead of a sketch of nothing.
     merged = (
         links.groupBy((F.spark_partition_id() % mergers).alias("merger"))
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))

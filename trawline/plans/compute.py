@@ -10,21 +10,23 @@ MIN_TASK_BYTES, FULL_TASK_BYTES = 2**16, 2**27
 MIN_TASK_ROWS, FULL_TASK_ROWS = 500, 100_000
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is too small to have enough splits. Larger inputs are not shuffled."""
+def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
+    """Give every core a share of a small scan over few files. Inputs that split well enough are not shuffled."""
     size = int(str(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
-    return _spread(scan, size, MIN_TASK_BYTES, FULL_TASK_BYTES)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if size >= cores * FULL_TASK_BYTES or len(scan._jdf.inputFiles()) >= max(cores, at_least):
+        return scan
+    return _deal(scan, max(at_least, min(cores, size // MIN_TASK_BYTES)))
 
 
 def spread_rows(rows: DataFrame, count: int) -> DataFrame:
     """`spread` for a known number of rows that are each costly to process."""
-    return _spread(rows, count, MIN_TASK_ROWS, FULL_TASK_ROWS)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if count >= cores * FULL_TASK_ROWS else _deal(rows, min(cores, count // MIN_TASK_ROWS))
 
 
-def _spread(rows: DataFrame, size: int, least: int, full: int) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // least)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * full else rows
+def _deal(rows: DataFrame, tasks: int) -> DataFrame:
+    return rows.repartition(tasks) if tasks > 1 else rows
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

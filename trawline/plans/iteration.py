@@ -104,6 +104,7 @@ def _child_session(parent: SparkSession, settings: dict[str, str]) -> SparkSessi
     child = parent.newSession()
     inherited = child.conf.getAll
     for key, value in (parent.conf.getAll | settings).items():
-        if inherited.get(key) != value:
+        # Keys outside Spark's own namespace are options for file systems; application settings cannot be set again.
+        if inherited.get(key) != value and (child.conf.isModifiable(key) or not key.startswith("spark.")):
             child.conf.set(key, value)
     return child

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.files import Files
 from trawline.jobs.ranking import rank_documents
 from trawline.operators import authority, connectivity, graph
 from trawline.operators.sketches import popular_targets
 from trawline.queries.workspace import Workspace
-from trawline.sources.files import Files
 from trawline.sources.tables import read_table
 
 CONVERGED_ERROR = 0.001

@@ -18,8 +18,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trawline.files import Files
 from trawline.plans.staging import Counted, write_counted
-from trawline.sources.files import Files
 
 log = logging.getLogger(__name__)
 

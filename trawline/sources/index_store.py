@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trawline.files import Files
 from trawline.plans.staging import observed
-from trawline.sources.files import Files
 from trawline.sources.folders import PartFolder
 
 # No real term is empty, so this one can stand for the document itself.

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.files import Files
 from trawline.functions.wire import result_payload
 from trawline.plans.staging import write_counted
 from trawline.session import shuffle_width
-from trawline.sources.files import Files
 from trawline.sources.folders import check_label
 from trawline.sources.schemas import MESSAGES
 
@@ -84,7 +84,7 @@ def send(messages: DataFrame, location: str, label: str | None = None) -> None:
     batch = f"{location}/{check_label(label or uuid.uuid4().hex)}"
     if not files.exists(batch):
         # Readers skip names that start with an underscore, so they see the whole batch or none of it.
-        pending = f"{location}/_pending-{uuid.uuid4().hex}"
+        pending = f"{location}/_pending/{uuid.uuid4().hex}"
         count = write_counted(messages, pending).count
         files.rename(pending, batch)
         log.info("sent %d messages to %s", count, batch)

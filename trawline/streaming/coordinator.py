@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trawline.functions.urls import is_web_url, url_host, with_parsed_url
-from trawline.functions.wire import decode_result_messages
+from trawline.functions.wire import decode_result_messages, web_messages
 from trawline.operators.frontier import dispatched_sightings, with_fetch_times
-from trawline.operators.queue_stats import web_messages
 from trawline.operators.robots import host_policies, keep_allowed
 from trawline.plans.joins import prefilter
 from trawline.plans.ordering import OrderedGroups, position

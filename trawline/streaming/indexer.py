@@ -7,6 +7,7 @@ from trawline.functions.urls import url_host
 from trawline.functions.wire import decode_result_messages
 from trawline.operators import indexing
 from trawline.operators.pages import summarize_content
+from trawline.plans.compute import spread_rows
 from trawline.plans.ordering import latest
 from trawline.plans.staging import Counted
 from trawline.sources.folders import TableFolder
@@ -45,12 +46,12 @@ def run_indexer(
     metadata_folder = TableFolder(spark, metadata, _METADATA, _last_versions)
 
     def publish() -> Index:
-        entries = indexing.live_entries(indexing.merge_segments(segment_folder.scan())).drop("segment")
+        entries = indexing.live_entries(segment_folder.read()).drop("segment")
         return publish_index(entries, index, f"segments-{segment_folder.next_number()}")
 
     def index_batch(batch: Counted, label: str) -> None:
         versions = indexing.page_versions(batch.rows, "sent_at", "msg_id")
-        entries = indexing.segment_entries(indexing.into_shards(_last_versions(versions)))
+        entries = indexing.segment_entries(spread_rows(_last_versions(versions), batch.count))
         segment_folder.upsert(entries.withColumn("segment", F.lit(segment_folder.next_number())), label)
         metadata_folder.upsert(_last_versions(summarize_content(versions)), label)
         if segment_folder.next_number() % publish_every == 0:

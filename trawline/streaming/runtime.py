@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trawline.files import Files
 from trawline.plans.staging import Counted, stage_counted, staging_scope
 from trawline.session import configure
 from trawline.sources import queues
-from trawline.sources.files import Files
 from trawline.sources.folders import TableFolder
 from trawline.sources.schemas import MESSAGES
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trawline.functions.clock import SECOND, add_micros
+from trawline.functions.wire import web_messages
 from trawline.operators.pacing import ANSWER_WITHIN, MAX_DELAY_S, delay_micros, match_answers, release_times
-from trawline.operators.queue_stats import web_messages
 from trawline.operators.robots import host_policies, with_delay
 from trawline.plans.joins import prefilter
 from trawline.plans.ordering import latest

@@ -34,7 +34,7 @@ def start_worker(
     responses = read_table(spark, archive, "web_responses") if archive else None
 
     def crawl_batch(requests: Counted, label: str) -> None:
-        fetched = fetch_live(requests.rows, open_client) if live else fetch_archived(requests, responses)
+        fetched = fetch_live(requests, open_client) if live else fetch_archived(requests, responses)
         queues.send(queues.result_messages(to_results(fetched), F.col("msg_id"), F.current_timestamp()), output, label)
 
     queues.create_queue(spark, output)
