@@ -59,7 +59,7 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, at_scale):
 
 def test_a_prefilter_broadcasts_only_a_bounded_number_of_probes(spark, at_scale):
     table = spark.range(100)
-    assert joins.prefilter(table, stage_counted(spark.range(3)), "id").count() == 3
+    assert joins.prefilter(table, stage_counted(spark.range(3).selectExpr("int(id)")), "id").count() == 3
     assert joins.prefilter(table, stage_counted(spark.range(4)), "id") is table
 
 

@@ -1,7 +1,8 @@
 """The WHATWG URL Standard for a single URL, used on the spellings that SQL expressions cannot settle.
 
 Fragments are never kept. International names are mapped by Unicode case folding and compatibility normalisation,
-which agrees with UTS 46 outside a few rare characters.
+which agrees with UTS 46 outside a few rare characters. A Windows drive letter in a `file:` URL is recognised only
+where the path begins with it.
 """
 
 import ipaddress

@@ -5,6 +5,7 @@ lineage, and a stopped crawl resumes by running again: steps that were committed
 """
 
 import itertools
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +34,20 @@ def crawl_exhaustively(spark: SparkSession, *, start_urls: str, archive: str, st
     """
     frontiers = TableFolder(spark, f"{state}/frontier", "url string, depth int")
     results = TableFolder(spark, f"{state}/results", f"url string, depth int, {_OUTCOME}")
+
+    @cache
+    def outcomes() -> DataFrame:
+        return stage(archive_outcomes(read_table(spark, archive, "web_responses")))
+
     with staging_scope(spark):
-        outcomes = stage(archive_outcomes(read_table(spark, archive, "web_responses")))
         offered = start_frontier(read_table(spark, start_urls, "start_urls")).select("url")
         for depth in itertools.count():
+            label = f"round-{depth}"
             unseen = offered.join(frontiers.scan(), "url", "left_anti").withColumn("depth", F.lit(depth))
-            frontier = frontiers.upsert(unseen, f"round-{depth}")
+            frontier = frontiers.upsert(unseen, label)
             if not frontier.count:
                 return results.read()
-            fetched = results.append(recall_outcomes(frontier, outcomes), f"round-{depth}")
+            fetched = results.written(label) or results.append(recall_outcomes(frontier, outcomes()), label)
             offered = web_links(fetched.rows).distinct()
 
 

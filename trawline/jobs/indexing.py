@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.operators import indexing
-from trawline.plans.staging import observed
+from trawline.plans.staging import write_counted
 from trawline.sources.folders import PartFolder
 from trawline.sources.index_store import Index, publish_index
 from trawline.sources.page_table import read_pages
@@ -31,13 +31,7 @@ def index_pages(spark: SparkSession, *, pages: str, index: str, shards: int | No
 def write_daily_segments(spark: SparkSession, *, results: str, segments: str) -> None:
     """Publish an index segment for each day of the crawl history, in which failed fetches are deletions."""
     entries = indexing.daily_segments(read_table(spark, results, "crawl_results"))
-
-    def write_segments(folder: str) -> int:
-        watched, taken = observed(entries, count=F.count("*"))
-        watched.write.partitionBy("segment").parquet(folder)
-        return taken.get["count"]
-
-    PartFolder(spark, segments).add_part(write_segments, replace=True)
+    PartFolder(spark, segments).add_part(lambda path: write_counted(entries, path, "segment"), replace=True)
 
 
 def merge_daily_segments(spark: SparkSession, *, segments: str, index: str) -> Index:

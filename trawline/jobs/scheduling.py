@@ -93,10 +93,10 @@ def compress_seen(spark: SparkSession, *, crawl_state: str, output: str) -> dict
     def write_filter(folder: str) -> int:
         bloom = sketches.build_filter(urls.rows, report["blocks"])
         packed = bloom.coalesce(math.ceil(report["blocks"] / FILTER_BLOCKS_PER_FILE)).sortWithinPartitions("block")
-        stored = write_counted(packed, f"{folder}/blocks")
+        count = write_counted(packed, f"{folder}/blocks")
         report["bytes"] = files.size(folder)
         files.write_json(f"{folder}/filter.json", report)
-        return stored.count
+        return count
 
     PartFolder(spark, output).add_part(write_filter, replace=True)
     log.info("the filter holds %(urls)d URLs in %(bytes)d bytes", report)

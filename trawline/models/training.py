@@ -151,11 +151,11 @@ def train_and_evaluate(examples: Examples, location: str) -> DataFrame:
         classifier.save(spark, folder)
         scored = Classifier.load(spark, folder).predict(staged.rows.where(~training), examples.probability)
         held_out = write_counted(scored.drop(*examples.features, "weeks_ago"), f"{folder}/predictions")
-        area = area_under_roc(held_out.rows, examples.label, examples.probability)
-        quality = {"trained_on": staged.measures, "held_out": held_out.count, "area_under_roc": area}
+        area = area_under_roc(spark.read.parquet(f"{folder}/predictions"), examples.label, examples.probability)
+        quality = {"trained_on": staged.measures, "held_out": held_out, "area_under_roc": area}
         Files(spark, folder).write_json(f"{folder}/quality.json", quality)
         log.info("model of %r: %s", examples.label, quality)
-        return held_out.count
+        return held_out
 
     version = PartFolder(spark, location).add_part(write_version, replace=True)
     return spark.read.parquet(f"{version.path}/predictions")

@@ -23,7 +23,7 @@ def prefilter(table: DataFrame, probes: Counted, on: str) -> DataFrame:
     """
     if probes.count > MAX_BROADCAST_HASHES:
         return table
-    hashes = probes.rows.select(F.xxhash64(on).alias("_probe"))
+    hashes = probes.rows.select(F.xxhash64(F.col(on).try_cast(table.schema[on].dataType)).alias("_probe"))
     return table.join(F.broadcast(hashes), F.xxhash64(on) == F.col("_probe"), "left_semi")
 
 

@@ -45,22 +45,26 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
-    """Take aggregates during the next action. Do so right before the write, where retried tasks count only once."""
+def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    """Take aggregates during the next action. This belongs in its last stage, where a retried task counts once."""
     observation = Observation()
     return rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]), observation
 
 
-def write_counted(rows: DataFrame, folder: str, reader: SparkSession | None = None, **measures: Column) -> Counted:
-    """Write rows to a new folder and read them back, through `reader` if that is given."""
-    watched, observation = observed(rows, count=F.expr("count(1)"), **measures)
-    watched.write.parquet(folder)
-    taken = observation.get
-    return Counted((reader or rows.sparkSession).read.schema(rows.schema).parquet(folder), taken.pop("count"), taken)
+def write_measured(rows: DataFrame, folder: str, partition_by: str | None = None, **measures: Column) -> dict:
+    """Write rows to a new Parquet folder, and return aggregates that are taken in the same pass."""
+    watched, observation = _observed(rows, measures)
+    watched.write.parquet(folder, partitionBy=partition_by)
+    return observation.get
+
+
+def write_counted(rows: DataFrame, folder: str, partition_by: str | None = None) -> int:
+    """Write rows to a new Parquet folder, and return their number."""
+    return write_measured(rows, folder, partition_by, count=F.expr("count(1)"))["count"]
 
 
 def staging_folder(spark: SparkSession) -> str:
-    """Create a folder for intermediate tables. It goes when the enclosing `staging_scope`, or else Spark, ends."""
+    """A new folder for intermediate tables. It goes when the enclosing `staging_scope`, or else Spark, ends."""
     folder = fresh_folder(spark, "staged")
     scope = _staged_in_scope.get()
     if scope is None:
@@ -86,8 +90,10 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def stage_counted(rows: DataFrame, reader: SparkSession | None = None, **measures: Column) -> Counted:
-    """Stage rows, counting them and computing `measures` in the same pass."""
-    return write_counted(rows, f"{staging_folder(rows.sparkSession)}/rows", reader, **measures)
+    """Stage rows, counting them and computing `measures` in the same pass. `reader` is the session to continue in."""
+    folder = f"{staging_folder(rows.sparkSession)}/rows"
+    taken = write_measured(rows, folder, count=F.expr("count(1)"), **measures)
+    return Counted((reader or rows.sparkSession).read.schema(rows.schema).parquet(folder), taken.pop("count"), taken)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def stage(rows: DataFrame) -> DataFrame:
 def checkpoint_counted(rows: DataFrame, **measures: Column) -> Counted:
     """Like `stage_counted`, as a reliable checkpoint: it keeps the partitioning but does not learn the size."""
     shared_root(rows.sparkSession)
-    watched, observation = observed(rows, count=F.expr("count(1)"), **measures)
+    watched, observation = _observed(rows, measures | {"count": F.expr("count(1)")})
     saved = watched.checkpoint()
     taken = observation.get
     return Counted(saved, taken.pop("count"), taken)

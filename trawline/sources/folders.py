@@ -84,9 +84,6 @@ class PartFolder:
         committed = self.committed()
         return sorted({part.path for part in committed} - {part.path for part in self.parts()})
 
-    def has(self, label: str) -> bool:
-        return any(part.label == label for part in self.committed())
-
     def next_number(self) -> int:
         return max((part.last + 1 for part in self.committed()), default=0)
 
@@ -141,13 +138,17 @@ class TableFolder(PartFolder):
         parts = [part for part in self.parts() if part.count]
         return self.combine(self.scan(parts)) if len(parts) > 1 else self.scan(parts)
 
+    def written(self, label: str) -> Counted | None:
+        """The rows that were committed under a label, if any were."""
+        return next((Counted(self.scan([part]), part.count) for part in self.committed() if part.label == label), None)
+
     def append(self, rows: DataFrame, label: str | None = None, replace: bool = False) -> Counted:
         """Add rows, and return them as stored. A label that was committed before returns that earlier write."""
-        part = self.add_part(lambda path: write_counted(rows, path).count, label, replace)
+        part = self.add_part(lambda path: write_counted(rows, path), label, replace)
         return Counted(self.scan([part]), part.count)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> Counted:
         """`append`, then merge parts where that is due, so that reading stays cheap after any number of writes."""
         stored = self.append(rows, label)
-        self.merge_parts(lambda parts, path: write_counted(self.combine(self.scan(parts)), path).count)
+        self.merge_parts(lambda parts, path: write_counted(self.combine(self.scan(parts)), path))
         return stored

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trawline.files import Files
-from trawline.plans.staging import observed
+from trawline.plans.staging import write_measured
 from trawline.sources.folders import PartFolder
 
 # No real term is empty, so this one can stand for the document itself.
@@ -40,17 +40,17 @@ class Index:
 def write_index(entries: DataFrame, folder: str) -> Index:
     """Write sharded entries as an index, in one pass over the documents and one over two columns of the postings."""
     spark = entries.sparkSession
-    ordered, totals = observed(
+    totals = write_measured(
         entries.sortWithinPartitions("term"),
+        f"{folder}/entries",
         document_count=F.count_if(is_document_entry()),
         posting_count=F.count_if(~is_document_entry()),
         average_length=F.coalesce(F.avg(F.when(is_document_entry(), F.col("dl"))), F.lit(0.0)),
     )
-    ordered.write.parquet(f"{folder}/entries")
     statistics = F.count("*").alias("df"), F.sum("tf").alias("total_tf"), F.max("tf").alias("max_tf")
     postings = spark.read.schema(entries.schema).parquet(f"{folder}/entries").where(~is_document_entry())
     postings.groupBy("term").agg(*statistics).write.parquet(f"{folder}/dictionary")
-    Files(spark, folder).write_json(f"{folder}/totals.json", totals.get | {"schema": entries.schema.jsonValue()})
+    Files(spark, folder).write_json(f"{folder}/totals.json", totals | {"schema": entries.schema.jsonValue()})
     return _read_index(spark, folder)
 
 

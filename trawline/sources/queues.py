@@ -85,7 +85,7 @@ def send(messages: DataFrame, location: str, label: str | None = None) -> None:
     if not files.exists(batch):
         # Readers skip names that start with an underscore, so they see the whole batch or none of it.
         pending = f"{location}/_pending/{uuid.uuid4().hex}"
-        count = write_counted(messages, pending).count
+        count = write_counted(messages, pending)
         files.rename(pending, batch)
         log.info("sent %d messages to %s", count, batch)
 

@@ -27,5 +27,5 @@ def read_table(spark: SparkSession, location: str, name: str | None = None) -> D
 def publish(rows: DataFrame, location: str) -> DataFrame:
     """Make `rows` the table at `location` and read them back. Readers see all of the old table or all of the new."""
     spark = rows.sparkSession
-    part = PartFolder(spark, location).add_part(lambda path: write_counted(rows, path).count, replace=True)
+    part = PartFolder(spark, location).add_part(lambda path: write_counted(rows, path), replace=True)
     return spark.read.schema(rows.schema).parquet(part.path)

@@ -102,7 +102,7 @@ def start_releaser(
         due = scheduled.scan().where(F.col("not_before") <= F.current_timestamp())
         waiting = stage_counted(due.join(sent.scan(), "url", "left_anti"))
         # A replayed tick finds nothing waiting, but may still have to publish what it recorded before it failed.
-        if waiting.count or sent.has(label):
+        if waiting.count or sent.written(label):
             sent.dispatch(waiting.rows, output, label)
 
     queues.create_queue(spark, output)
