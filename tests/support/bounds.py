@@ -138,6 +138,17 @@ def fetch_failure_model(t, rows):
     _check_predictions(t, rows, held_out, 0.7)
 
 
+def frontier_fetch_risk(t, rows):
+    seen = expected.seen(t)
+    assert_same_rows([row[:2] for row in rows], {(row.host, row.url) for row in t.crawl_state if row.url not in seen})
+    assert all(0 <= risk <= 1 for *_, risk in rows)
+    histories = grouped(expected.fetches(t), lambda result: result.host)
+    flaky = {host: sum(map(expected.succeeded, past)) < len(past) / 2 for host, past in histories.items() if past[4:]}
+    judged = [(flaky[host], risk) for host, _, risk in rows if host in flaky]
+    if t.has_signal and len(judged) >= 50:
+        assert naive.area_under_roc(judged) >= 0.9
+
+
 def page_change_model(t, rows):
     recent = _last_week(result.fetched_at for result in t.crawl_results)
     visits = [r for r in expected.fetches(t) if expected.succeeded(r) and r.content is not None]

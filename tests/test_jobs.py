@@ -208,7 +208,7 @@ def test_the_vertex_table_includes_pages_without_links(spark, awkward, places):
     assert_same_rows(read_table(spark, where["vertices"]), [(url,) for url in expected.live_pages(awkward)])
 
 
-def test_ranking_a_store_into_itself_changes_only_the_scores(spark, places):
+def test_ranking_a_store_into_itself_changes_only_the_scores(spark, places, capsys):
     where = places("docs", "links", "output")
     ranking.rank_documents(spark, **where, steps=1)
     ranking.rank_documents(spark, **where | {"docs": where["output"]}, steps=1, warm_start=True)
@@ -216,6 +216,8 @@ def test_ranking_a_store_into_itself_changes_only_the_scores(spark, places):
     assert_same_rows(ranked.drop("prior_authority"), original.drop("prior_authority"))
     two_steps = ranking.rank_documents(spark, **where, steps=2).ranks
     assert_same_rows(ranked.select("doc_id", "prior_authority"), two_steps.select("id", "authority"))
+    cli.main(["superseded", f"--location={where['output']}"])
+    assert len(capsys.readouterr().out.splitlines()) == 2
 
 
 def test_the_search_jobs_can_read_the_tuned_weight(spark, places):

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trawline.jobs.searching import answers_to
 from trawline.session import build_session
 from trawline.settings import RESULTS
+from trawline.sources.folders import PartFolder
 from trawline.sources.tables import publish
 from trawline.streaming.runtime import Pace
 
@@ -52,13 +53,19 @@ def search(spark: SparkSession, *, text: str, index: str, docs: str, results: in
         print(f"{hit.rank}. {hit.title or hit.url} ({hit.score:.3f})\n   {hit.url}\n   {' '.join(hit.snippet.split())}")
 
 
+def superseded(spark: SparkSession, *, location: str) -> None:
+    """Print the folders of an output that newer writes have replaced, for a retention policy to expire."""
+    for path in PartFolder(spark, location).superseded():
+        print(path)
+
+
 # A job is a function whose parameters, apart from the session, are all keyword-only. They become its options.
 COMMANDS = {
     function.__name__.replace("_", "-"): function
     for package in ("trawline.jobs", "trawline.streaming")
     for function, parameters in _functions(package)
     if all(parameter.kind is parameter.KEYWORD_ONLY for parameter in parameters)
-} | {"query": query, "search": search}
+} | {"query": query, "search": search, "superseded": superseded}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, choices: list[str] | None) -> None:

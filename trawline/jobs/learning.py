@@ -1,12 +1,14 @@
-"""Jobs that train a model on all but the last week, save it, and return its predictions for that week."""
+"""Jobs that train and apply models. Training holds out the last week, and returns the predictions for it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trawline.models.fetch_failure import failure_examples
+from trawline.models.fetch_failure import failure_examples, failure_risks
 from trawline.models.page_change import change_examples
 from trawline.models.relevance import relevance_examples
-from trawline.models.training import train_and_evaluate
-from trawline.sources.tables import read_table
+from trawline.models.training import Classifier, train_and_evaluate
+from trawline.operators.frontier import pending_urls
+from trawline.sources.folders import PartFolder
+from trawline.sources.tables import publish, read_table
 
 
 def train_relevance(spark: SparkSession, *, search_log: str, docs: str, model: str) -> DataFrame:
@@ -20,6 +22,13 @@ def train_fetch_failure(spark: SparkSession, *, results: str, model: str) -> Dat
     return train_and_evaluate(failure_examples(read_table(spark, results, "crawl_results")), model)
 
 
+def score_frontier(spark: SparkSession, *, crawl_state: str, results: str, model: str, output: str) -> DataFrame:
+    """Publish each pending URL's chance of failing, by the model that `train_fetch_failure` saved last."""
+    classifier = Classifier.load(spark, PartFolder(spark, model).current().path)
+    pending = pending_urls(read_table(spark, crawl_state, "crawl_state"))
+    return publish(failure_risks(pending, read_table(spark, results, "crawl_results"), classifier), output)
+
+
 def train_page_change(spark: SparkSession, *, results: str, model: str) -> DataFrame:
     """Learn from the crawl history whether a page will have changed when it is fetched again."""
     return train_and_evaluate(change_examples(read_table(spark, results, "crawl_results")), model)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trawline.functions.status import SUCCESS, has_kind
 from trawline.models.training import (
+    Classifier,
     Examples,
     log_odds,
     shrunk_rate,
@@ -16,10 +17,26 @@ from trawline.models.training import (
 
 def failure_examples(results: DataFrame) -> Examples:
     """One example for each fetch, described by how its host and its URL fared in earlier weeks."""
+    return _describe(_past_fetches(results))
+
+
+def failure_risks(urls: DataFrame, results: DataFrame, classifier: Classifier) -> DataFrame:
+    """The chance `p_fail` for each `host` and `url` if it were fetched next, which is after every week of `results`."""
+    planned = urls.select("host", F.col("url").alias("source_url"), F.lit(-1).alias("weeks_ago"))
+    described = _describe(_past_fetches(results).unionByName(planned, allowMissingColumns=True))
+    scored = classifier.predict(described.rows.where(F.col("weeks_ago") < 0), described.probability)
+    return scored.select("host", F.col("source_url").alias("url"), described.probability)
+
+
+def _past_fetches(results: DataFrame) -> DataFrame:
     age = weeks_ago(results, "fetched_at").alias("weeks_ago")
-    fetches = results.select("result_id", "source_url", "host", (~has_kind(SUCCESS)).alias("failed"), age).distinct()
+    return results.select("result_id", "source_url", "host", (~has_kind(SUCCESS)).alias("failed"), age).distinct()
+
+
+def _describe(fetches: DataFrame) -> Examples:
     fetches, base_rate = stage_with_base_rate(fetches, "failed")
-    recorded = with_track_records(fetches, "failed", "result_id", of_host=F.col("host"), of_url=F.col("source_url"))
+    numbered = fetches.withColumn("fetch", F.xxhash64("result_id", "source_url"))
+    recorded = with_track_records(numbered, "failed", "fetch", of_host=F.col("host"), of_url=F.col("source_url"))
     host_rate = shrunk_rate("of_host", base_rate)
     features = {
         "host_odds": log_odds(host_rate),

@@ -1,4 +1,4 @@
-"""Queries that train a model on all but the last week and return its predictions for that week."""
+"""Queries that train a model on all but the last week and return its predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,14 @@ def fetch_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.train_fetch_failure(spark, results=work.source("crawl_results"), model=work.output("model"))
 
 
+def frontier_fetch_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted chance that fetching each pending URL will fail."""
+    work = Workspace(spark, data_dir)
+    places = {"results": work.source("crawl_results"), "model": work.output("model")}
+    learning.train_fetch_failure(spark, **places)
+    return learning.score_frontier(spark, **places, crawl_state=work.source("crawl_state"), output=work.output("risks"))
+
+
 def page_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance that each revisit of the last week found changed content."""
     work = Workspace(spark, data_dir)
