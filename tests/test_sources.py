@@ -88,6 +88,8 @@ def test_the_page_table_keeps_the_last_write_and_is_visible_to_sql(spark, tmp_pa
         table.upsert(results(spark, *batch), "fetched_at", "result_id")
     for pages in (table.read(), read_pages(spark, str(tmp_path / "pages")), spark.table("catalog_test.pages")):
         assert_same_rows(pages, [("a", None, 404), ("A", "", 200), ("b", "old", 200)])
+    with pytest.raises(ValueError, match="another page table"):
+        PageTable(spark, str(tmp_path / "elsewhere"), "catalog_test.pages").create_if_absent()
 
 
 def test_the_content_store_takes_only_newer_bodies(spark, tmp_path):

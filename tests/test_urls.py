@@ -91,6 +91,10 @@ def test_relative_urls(href):
     assert canonical(href, BASE) == RELATIVE[href]
 
 
+def test_a_huge_international_label_is_refused_instead_of_encoded():
+    assert canonical(f"http://{''.join(map(chr, range(0x4E00, 0x9FFF)))}/") is None
+
+
 def test_only_a_fragment_resolves_against_an_opaque_url():
     assert [canonical(href, "mailto:a?b") for href in ("#x", "x", "")] == ["mailto:a?b", None, None]
 

@@ -24,6 +24,8 @@ USERINFO_UNSAFE = re.compile(r"""[^!-~]+|["<>^`{}/:;=@\[\\\]|]""")
 FORBIDDEN_IN_HOST = re.compile(r"[\x00 #/:<>?@\[\\\]^|]")
 FORBIDDEN_IN_DOMAIN = re.compile(r"[\x00- #%/:<>?@\[\\\]^|\x7f]")
 IGNORED_IN_DOMAIN = re.compile(r"[\u00ad\u034f\u180b-\u180f\u200b\u2060-\u2064\ufe00-\ufe0f\ufeff]")
+# Punycode takes quadratic time, so a hostile label could stall a task. Real ones have at most 63 characters.
+MAX_INTERNATIONAL_LABEL = 1000
 PADDING = "".join(map(chr, range(0x21)))
 SCHEME = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):")
 HOST_AND_PORT = re.compile(r"(\[[^\]]*\]|[^:]*)(?::(?:0*([0-9]{1,5}))?)?")
@@ -152,6 +154,8 @@ def _ascii_domain(domain: str) -> str:
 
 
 def _ascii_label(label: str) -> str:
+    if len(label) > MAX_INTERNATIONAL_LABEL:
+        raise ValueError("bad international domain name")
     if label.startswith("xn--"):
         decoded = label[4:].encode("ascii").decode("punycode")
         if decoded.isascii() or _ascii_domain(decoded) != label:

@@ -121,10 +121,11 @@ def live_entries(merged: DataFrame) -> DataFrame:
 
 
 def anchor_postings(links: DataFrame) -> DataFrame:
-    """Index link targets under the words of their anchors: how many pages use a term for a target, of how many."""
+    """Index link targets by the terms of their anchors. `n_sources` pages use a term for one of its `n_targets`."""
     anchors = spread(links.where(F.col("src_id") != F.col("dst_id")).select("src_id", "dst_id", "anchor_text"))
     postings = (
-        anchors.select(F.explode(terms(F.col("anchor_text"))).alias("term"), "dst_id", "src_id")
+        anchors.select(F.explode(word_runs(F.col("anchor_text"))).alias("term"), "dst_id", "src_id")
+        .where(is_term(F.col("term")))
         .groupBy("term", "dst_id")
         .agg(F.count_distinct("src_id").alias("n_sources"))
     )

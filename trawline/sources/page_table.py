@@ -47,8 +47,11 @@ class PageTable:
         self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._name.split('.')[0]} LOCATION {home}")
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name}_writes ({_WRITES}, part string) "
-            f"USING parquet PARTITIONED BY (part) LOCATION {location}"
+            f"USING parquet PARTITIONED BY (part) LOCATION {location} TBLPROPERTIES (folder = {location})"
         )
+        owner = self._spark.sql(f"SHOW TBLPROPERTIES {self._name}_writes ('folder')").first()["value"]
+        if owner != self._folder.location:
+            raise ValueError(f"the name {self._name} belongs to another page table: {owner}")
         self._spark.sql(
             f"CREATE VIEW IF NOT EXISTS {self._name} AS SELECT {', '.join(COLUMNS)} FROM ("
             "SELECT *, row_number() OVER (PARTITION BY source_url ORDER BY written_at DESC, write_id DESC) AS age "
