@@ -2,7 +2,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from trawline.operators import connectivity, queue_stats, scoring
+from trawline.operators import queue_stats, scoring, small_graphs
 from trawline.plans import iteration, joins
 
 
@@ -39,7 +39,7 @@ def large_scale_plans(spark):
         patch.setattr(joins, "MAX_SALTED_KEYS", 3)
         patch.setattr(iteration, "MIN_ROWS_PER_TASK", 100)
         patch.setattr(iteration, "MIN_TARGETS_PER_LIST", 3)
-        patch.setattr(connectivity, "MAX_EDGES_PER_TASK", 4)
+        patch.setattr(small_graphs, "MAX_EDGES", 4)
         patch.setattr(scoring, "MAX_VISITS_PER_POSTING", 0)
         patch.setattr(queue_stats, "IDLE_SECONDS_PER_ARRAY", 7)
         yield

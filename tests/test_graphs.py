@@ -1,17 +1,27 @@
+import itertools
 import random
 from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import expected, naive
 from tests.support.rows import assert_same_rows, frame, tuples
-from trawline.operators import authority, connectivity
+from trawline.operators import authority, connectivity, small_graphs
 
 
 def graph(spark, size, edges):
     return spark.range(size), frame(spark, edges, "src bigint, dst bigint")
 
 
+def as_tables(size, edges, starts=()):
+    return SimpleNamespace(
+        page_docs=[SimpleNamespace(doc_id=n, url=f"http://h/{n}") for n in range(size)],
+        page_links=[SimpleNamespace(src_id=src, dst_id=dst) for src, dst in edges],
+        start_urls=[SimpleNamespace(url=f"http://h/{n}") for n in starts],
+    )
+
+
 def test_pagerank_converges_with_closed_rings_of_every_short_period(spark):
     edges, size = [], 1
     for period in (2, 3, 4, 5, 7, 12):
@@ -46,12 +56,25 @@ def test_strong_components_of_a_sparse_random_graph(spark, monkeypatch):
     rng, size = random.Random(1), 400
     edges = {(src, min(size - 1, max(0, src + rng.randrange(-6, 7)))) for src in rng.choices(range(size), k=650)}
     edges = [(src, dst) for src, dst in edges if src != dst]
-    tables = SimpleNamespace(
-        page_docs=[SimpleNamespace(doc_id=n) for n in range(size)],
-        page_links=[SimpleNamespace(src_id=src, dst_id=dst) for src, dst in edges],
-    )
-    monkeypatch.setattr(connectivity, "MAX_EDGES_PER_TASK", 8)
-    assert_same_rows(connectivity.rank_traps(*graph(spark, size, edges)), expected.link_strong_components(tables))
+    monkeypatch.setattr(small_graphs, "MAX_EDGES", 8)
+    components = connectivity.rank_traps(*graph(spark, size, edges))
+    assert_same_rows(components, expected.link_strong_components(as_tables(size, edges)))
+
+
+@pytest.mark.parametrize(("tail", "max_edges"), [(400, 100_000), (9, 3)])
+def test_a_dense_core_with_long_tails(spark, monkeypatch, tail, max_edges):
+    rng, core, starts = random.Random(1), 600, (7, 3)
+    size = core + 3 * tail
+    detour, way_out, way_in = (range(first, first + tail) for first in range(core, size, tail))
+    edges = {(src, dst) for src in range(core) for dst in rng.sample(range(core), 30) if dst != src}
+    for path in ([0, *detour, 1], [2, *way_out, way_out[-3]], [*way_in, 4], [detour[5], way_out[6]]):
+        edges.update(itertools.pairwise(path))
+    monkeypatch.setattr(small_graphs, "MAX_EDGES", max_edges)
+    vertices, links = graph(spark, size, edges)
+    tables = as_tables(size, edges, starts)
+    assert_same_rows(connectivity.rank_traps(vertices, links), expected.link_strong_components(tables))
+    distances = connectivity.distances(vertices.withColumn("is_start", F.col("id").isin(*starts)), links)
+    assert_same_rows(distances, expected.link_distance(tables))
 
 
 def test_harmonic_centrality_once_sketches_stop_being_exact(spark):

@@ -18,7 +18,7 @@ from tests.support.settings import large_scale_plans
 from trawline.cli import QUERIES
 from trawline.queries import audits, crawling, indexing, monitoring, ranking, scheduling, searching, storage
 
-QUERIES_AT_ONCE = 4
+QUERIES_AT_ONCE = 6
 
 SQL = {
     crawling.triage_url_messages: crawling.MESSAGE_VERDICTS_SQL,

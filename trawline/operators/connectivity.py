@@ -1,32 +1,57 @@
-"""Distances and components of the link graph. Vertex tables have a unique bigint `id`."""
+"""Distances and components of the link graph. Vertex tables have a unique bigint `id`.
+
+A link graph has a dense core, which a few steps settle, and tails that can be very long. All three algorithms
+therefore work in passes over a shrinking graph, so that the tails never cost steps over the whole of it.
+"""
 
 import itertools
-from collections import defaultdict
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawline.plans.iteration import GraphLoop
+from trawline.operators import small_graphs
+from trawline.plans.iteration import Adjacency, GraphLoop
 from trawline.plans.joins import salted_join, with_group_totals
 from trawline.plans.staging import stage, stage_counted
 
-# The most edges of an undecided part of the graph that one task may split into components.
-MAX_EDGES_PER_TASK = 100_000
+# A pass ends early once the first share of its vertices is settled and a step adds no more than the second.
+SETTLED_SHARE = 0.25
+TAIL_SHARE = 0.05
+
+
+def _only_tails_are_left(loop: GraphLoop, settled: int, added: int) -> bool:
+    return settled >= SETTLED_SHARE * loop.vertices.count and added <= TAIL_SHARE * loop.vertices.count
 
 
 def distances(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """The fewest edges from any vertex marked `is_start`, and the least such start; both null if there is no path."""
-    loop = GraphLoop(vertices.select("id", "is_start"), edges)
+    known = vertices.selectExpr("id", "if(is_start, 0, NULL) AS distance", "if(is_start, id, NULL) AS nearest_start_id")
+    settled, distance = [], 0
+    while True:
+        loop = GraphLoop(known, edges)
+        known, distance = _search_outwards(loop, distance)
+        if distance is None:
+            return reduce(DataFrame.union, settled, known)
+        settled.append(known.where(F.col("distance") < distance))
+        frontier, unreached = known.where(F.col("distance") == distance), known.where(F.col("distance").isNull())
+        remaining = stage_counted(loop.stored_edges.join(unreached.selectExpr("id AS dst"), "dst", "left_semi"))
+        if remaining.count <= small_graphs.MAX_EDGES:
+            seeded = remaining.rows.join(frontier.withColumnRenamed("id", "src"), "src", "left")
+            tails = seeded.groupBy().applyInArrow(small_graphs.continue_search, known.schema)
+            return reduce(DataFrame.union, settled, frontier.union(unreached.select("id").join(tails, "id", "left")))
+        known, edges = frontier.union(unreached), remaining.rows
+
+
+def _search_outwards(loop: GraphLoop, first_distance: int) -> tuple[DataFrame, int | None]:
+    """One pass of breadth-first search. Returns the vertices, and the distance of the frontier if one is left."""
     links = loop.forward()
-    known = loop.vertices.rows.repartition("id").selectExpr(
-        "id", "if(is_start, 0, NULL) AS distance", "if(is_start, id, NULL) AS nearest_start_id"
-    )
-    for distance in itertools.count():
-        state = loop.step(known, farthest=F.max("distance"))
-        if state.measures["farthest"] != distance:
-            return loop.finish(state.rows)
+    known = loop.vertices.rows.repartition("id")
+    for distance in itertools.count(first_distance):
+        state = loop.step(known, frontier=F.expr(f"count_if(distance = {distance})"), reached=F.count("distance"))
+        frontier_size = state.measures["frontier"]
+        if not frontier_size or _only_tails_are_left(loop, state.measures["reached"], frontier_size):
+            return loop.finish(state.rows), distance if frontier_size else None
         frontier = state.rows.where(f"distance = {distance}").select("id", "nearest_start_id")
         offers = links.send(frontier).groupBy("id").agg(F.expr("min(nearest_start_id) AS offer"))
         known = state.rows.join(offers, "id", "left").selectExpr(
@@ -36,45 +61,52 @@ def distances(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         )
 
 
-def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the `label` of each end as `src_label` and `dst_label`, dropping edges with an unlabelled end."""
+def _with_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Add the columns of the vertex at each end, prefixed by `src_` and `dst_`."""
     for end in ("dst", "src"):
-        edges = edges.join(labels.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label")), end)
+        renamed = vertices.toDF(*[end if name == "id" else f"{end}_{name}" for name in vertices.columns])
+        edges = edges.join(renamed, end)
     return edges
 
 
-def _with_labels(vertices: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `label`; a vertex that has none is its own."""
+def _followed_by(merge: DataFrame, later: DataFrame) -> DataFrame:
+    """Chain two tables of `id` and `label`, where `later` relabels some of the labels of `merge`."""
+    chained = merge.join(later.selectExpr("id AS label", "label AS final"), "label", "left")
+    return chained.selectExpr("id", "coalesce(final, label) AS label")
+
+
+def _with_final_labels(vertices: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Add the `label` that successive merges lead to. They are chained from the last, which is the smallest."""
+    labels = reduce(lambda later, merge: _followed_by(merge, later), reversed(merges))
     return vertices.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
 
 
+def _finish_colours(edges: DataFrame) -> DataFrame:
+    """The strong components within each `colour` of edges. Callers have checked that every colour is small."""
+    return edges.groupBy("colour").applyInArrow(small_graphs.strong_components, "id bigint, label bigint")
+
+
 def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a `label` that vertices share exactly if a path joins them, whatever the direction of its edges.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex merges into whichever of itself and its
-    neighbours has the least hash. However long its paths are, a logarithmic number of passes shrinks the graph to a
-    remainder that one task may finish.
+    neighbours has the least hash. However long the paths are, that takes a logarithmic number of passes.
     """
     merges = []
     remaining = stage_counted(edges)
-    while remaining.count > MAX_EDGES_PER_TASK or not merges:
-        hashes = [F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst")]
+    while remaining.count > small_graphs.MAX_EDGES or not merges:
+        hashes = [F.xxhash64(F.lit(len(merges)), end) for end in ("src", "dst")]
         leader = F.when(hashes[0] < hashes[1], F.col("src")).otherwise(F.col("dst"))
         offers = remaining.rows.select(
             F.explode(F.array("src", "dst")).alias("id"), leader.alias("leader"), F.least(*hashes).alias("hash")
         )
+        # A leader may itself merge elsewhere, but only within its component, so labels of components never clash.
         merges.append(stage(offers.groupBy("id").agg(F.min_by("leader", "hash").alias("label"))))
         ends = "src_label", "dst_label"
-        merged = _label_ends(remaining.rows, merges[-1]).select(F.least(*ends), F.greatest(*ends)).toDF("src", "dst")
+        merged = _with_ends(remaining.rows, merges[-1]).select(F.least(*ends), F.greatest(*ends)).toDF("src", "dst")
         remaining = stage_counted(merged.where("src != dst").distinct())
-
-    # A leader may itself have merged elsewhere, but only within its component, so final labels never clash.
     both_ways = remaining.rows.union(remaining.rows.select("dst", "src")).withColumn("colour", F.lit(0))
-    labels = _solve_colours(both_ways).withColumnRenamed("root", "label")
-    for merge in reversed(merges):
-        later = labels.select(F.col("id").alias("label"), F.col("label").alias("final"))
-        labels = merge.join(later, "label", "left").select("id", F.coalesce("final", "label").alias("label"))
-    return _with_labels(vertices, labels)
+    return _with_final_labels(vertices, [*merges, _finish_colours(both_ways)])
 
 
 def islands(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -86,51 +118,56 @@ def islands(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a `label` that vertices share exactly if each reaches the other.
 
-    Each pass colours every vertex by its foremost ancestor and its foremost descendant. Where these are the same
-    vertex, the colour is that vertex's component. No component spans two colours, so the others are independent
-    problems: the small ones are finished within a task each, and the large ones go into another pass.
-    `edges` is read more than once and should be stored.
+    Each pass merges vertices that it has shown to reach each other, and colours the rest so that no component spans
+    two colours. Colours are then independent problems: small ones are finished, and large ones go into another pass.
     """
-    found = []
-    open_vertices, open_edges = vertices.select("id"), edges
-    for seed in itertools.count():
-        colours = _colour(open_vertices, open_edges, seed)
-        settled = F.col("label.ancestor") == F.col("label.descendant")
-        found.append(colours.where(settled).select("id", _component("colour", seed, "label.ancestor")))
-
-        inside = _label_ends(open_edges, colours.where(~settled)).where(F.col("src_label") == F.col("dst_label"))
-        inside = stage(inside.select("src", "dst", F.xxhash64("src_label").alias("colour")))
+    merges = []
+    open_vertices = vertices.select("id")
+    while True:
+        loop = GraphLoop(open_vertices, edges)
+        coloured = stage(_merge_and_colour(loop, seed=len(merges)))
+        inside = stage(
+            _with_ends(loop.stored_edges, coloured)
+            .where("src_colour = dst_colour AND src_label != dst_label")
+            .selectExpr("src_label AS src", "dst_label AS dst", "src_colour AS colour")
+            .distinct()
+        )
         sizes = stage_counted(inside.groupBy("colour").agg(F.count("*").alias("edges")), most=F.max("edges"))
         largest = sizes.measures["most"] or 0
-        sized = salted_join(inside, sizes.rows, "colour", "edges", largest, "src")
-        small = F.col("edges") <= MAX_EDGES_PER_TASK
-        found.append(_solve_colours(sized.where(small)).select("id", _component("root", seed, "root")))
-        if largest <= MAX_EDGES_PER_TASK:
-            break
-        open_edges = stage(sized.where(~small).select("src", "dst"))
-        open_vertices = open_edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        sized = salted_join(inside, sizes.rows, "colour", "edges", largest, F.struct("src", "dst"))
+        small = F.col("edges") <= small_graphs.MAX_EDGES
+        merges.append(_followed_by(coloured, _finish_colours(sized.where(small))))
+        if largest <= small_graphs.MAX_EDGES:
+            return _with_final_labels(vertices, merges)
+        edges = sized.where(~small).select("src", "dst")
+        open_vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
-    labelled = vertices.join(reduce(DataFrame.union, found), "id", "left")
-    return labelled.withColumn("label", F.coalesce("label", _component("alone", 0, "id")))
 
+def _hash_order(forward: Adjacency, backward: Adjacency, seed: int) -> str:
+    """SQL for a hash of `id` that orders vertices at random, except that the best-connected one comes first.
 
-def _component(method: str, seed: int, number: str) -> Column:
-    """A label that cannot clash with those that other methods and passes hand out."""
-    return F.struct(F.lit(f"{method}-{seed}").alias("origin"), F.col(number).alias("number")).alias("label")
+    That vertex nearly always lies in the giant component, which one pass then settles (Slota, Rajamanickam and
+    Madduri, 2014). Hashing a bigint and XOR with a constant are both permutations, so no two vertices tie.
+    """
+    degrees = forward.out_weights.join(backward.out_weights.withColumnRenamed("out_weight", "in_weight"), "id")
+    pivot = degrees.selectExpr("coalesce(max_by(id, double(in_weight) * out_weight), 0)").first()[0]
+    return f"(xxhash64({seed}, id) ^ xxhash64({seed}, {pivot}L) ^ shiftleft(1L, 63))"
 
 
-def _colour(vertices: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
-    """Label each vertex with the least hash among its ancestors and among its descendants, itself included.
+def _merge_and_colour(loop: GraphLoop, seed: int) -> DataFrame:
+    """Give each vertex a `label` and a `colour`, from the least hash among its ancestors and among its descendants.
 
-    The hash of a bigint is a permutation, so it orders the vertices at random without making any two equal.
+    Where those are one vertex, it is the label. The pair of hashes serves as a colour only if the pass runs to its end.
     """
-    loop = GraphLoop(vertices, edges)
     forward, backward = loop.forward(), loop.backward()
-    own = f"xxhash64({seed}, id)"
-    news = F.expr("count_if(new_ancestor OR new_descendant)")
+    own = _hash_order(forward, backward, seed)
+    measures = {
+        "changing": F.expr("count_if(new_ancestor OR new_descendant)"),
+        "settled": F.expr(f"count_if(ancestor = descendant AND ancestor != {own})"),
+    }
     first = [f"{own} AS ancestor", f"{own} AS descendant", "true AS new_ancestor", "true AS new_descendant"]
-    state = loop.step(loop.vertices.rows.repartition("id").selectExpr("id", *first), news=news)
-    while state.measures["news"]:
+    state = loop.step(loop.vertices.rows.repartition("id").selectExpr("id", *first), **measures)
+    while state.measures["changing"]:
         down = forward.send(state.rows.where("new_ancestor").select("id", "ancestor"))
         up = backward.send(state.rows.where("new_descendant").select("id", "descendant"))
         offers = (
@@ -145,48 +182,24 @@ def _colour(vertices: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
             "above < ancestor AS new_ancestor",
             "below < descendant AS new_descendant",
         )
-        state = loop.step(improved, news=news)
-    return loop.finish(state.rows.selectExpr("id", "struct(ancestor, descendant) AS label"))
-
+        settled_before, state = state.measures["settled"], loop.step(improved, **measures)
+        if _only_tails_are_left(loop, state.measures["settled"], state.measures["settled"] - settled_before):
+            break
 
-def _solve_colours(edges: DataFrame) -> DataFrame:
-    """The strong components within each `colour` of edges. Callers have checked that every colour is small."""
-    return edges.groupBy("colour").applyInArrow(_split_into_components, "id bigint, root bigint")
-
-
-def _split_into_components(edges: pa.Table) -> pa.Table:
-    """Kosaraju's algorithm on a bounded set of edges: each vertex with the `root` of its strong component."""
-    successors, predecessors = defaultdict(list), defaultdict(list)
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-        successors[src].append(dst)
-        predecessors[dst].append(src)
-
-    finished, visited = [], set()
-    trail = [(None, iter(list(successors)))]
-    while trail:
-        step = next((vertex for vertex in trail[-1][1] if vertex not in visited), None)
-        if step is None:
-            finished.append(trail.pop()[0])
-        else:
-            visited.add(step)
-            trail.append((step, iter(successors[step])))
-
-    roots: dict[int, int] = {}
-    for root in reversed(finished[:-1]):
-        waiting = [root]
-        while waiting:
-            if (vertex := waiting.pop()) not in roots:
-                roots[vertex] = root
-                waiting += predecessors[vertex]
-    return pa.table({"id": pa.array(roots.keys(), pa.int64()), "root": pa.array(roots.values(), pa.int64())})
+    pair = ["ancestor", "descendant"]
+    hashes = loop.finish(state.rows.select("id", *pair))
+    roots = hashes.where(f"ancestor = {own} AND descendant = {own}").withColumnRenamed("id", "root")
+    colour = F.lit(0) if state.measures["changing"] else F.xxhash64(*pair)
+    label = F.coalesce("root", "id")
+    return hashes.join(roots, pair, "left").select("id", label.alias("label"), colour.alias("colour"))
 
 
 def rank_traps(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Each vertex's strong component and its size, and whether it is a trap: several pages with no way out."""
     edges = stage(edges)
     labels = stage(strong_components(vertices, edges))
-    leaving = _label_ends(edges, labels).where(F.col("src_label") != F.col("dst_label"))
-    exits = leaving.select(F.col("src").alias("id"), F.lit(True).alias("is_exit")).distinct()
+    leaving = _with_ends(edges, labels).where("src_label != dst_label")
+    exits = leaving.selectExpr("src AS id", "true AS is_exit").distinct()
     is_trap = (F.count("*") > 1) & (F.count("is_exit") == 0)
     totals = {"component_id": F.min("id"), "n_docs": F.count("*"), "is_trap": is_trap}
     return with_group_totals(labels.join(exits, "id", "left"), "label", "id", **totals).select("id", *totals)

@@ -1,0 +1,60 @@
+"""Finishing a small remainder of a graph within one task.
+
+What is left after the bulk of a link graph is settled is mostly long, thin chains, which would cost a distributed
+step for each link. Callers check the size of what they hand over against `MAX_EDGES`.
+"""
+
+from collections import defaultdict
+
+import pyarrow as pa
+
+MAX_EDGES = 100_000
+
+
+def _neighbours(edges: pa.Table, of: str, to: str) -> dict[int, list[int]]:
+    neighbours = defaultdict(list)
+    for vertex, neighbour in zip(edges[of].to_pylist(), edges[to].to_pylist()):
+        neighbours[vertex].append(neighbour)
+    return neighbours
+
+
+def strong_components(edges: pa.Table) -> pa.Table:
+    """Kosaraju's algorithm: each `id`, with one member of its strong component as its `label`."""
+    successors, predecessors = _neighbours(edges, "src", "dst"), _neighbours(edges, "dst", "src")
+    finished, visited = [], set()
+    trail = [(None, iter(list(successors)))]
+    while trail:
+        step = next((vertex for vertex in trail[-1][1] if vertex not in visited), None)
+        if step is None:
+            finished.append(trail.pop()[0])
+        else:
+            visited.add(step)
+            trail.append((step, iter(successors[step])))
+
+    labels: dict[int, int] = {}
+    for root in reversed(finished[:-1]):
+        waiting = [root]
+        while waiting:
+            if (vertex := waiting.pop()) not in labels:
+                labels[vertex] = root
+                waiting += predecessors[vertex]
+    return pa.table({"id": pa.array(labels.keys(), pa.int64()), "label": pa.array(labels.values(), pa.int64())})
+
+
+def continue_search(edges: pa.Table) -> pa.Table:
+    """Carry on a breadth-first search over edges that all lead to unreached vertices.
+
+    Edges that leave the frontier have its `distance` and the `nearest_start_id` of their source.
+    """
+    successors = _neighbours(edges, "src", "dst")
+    level = {edge["src"]: (edge["distance"], edge["nearest_start_id"]) for edge in edges.drop_null().to_pylist()}
+    reached: dict[int, tuple[int, int]] = {}
+    while level:
+        following = {}
+        for src, (distance, start) in sorted(level.items(), key=lambda item: item[1]):
+            for dst in successors[src]:
+                if dst not in reached:
+                    reached[dst] = following[dst] = distance + 1, start
+        level = following
+    columns = pa.struct({"id": pa.int64(), "distance": pa.int32(), "nearest_start_id": pa.int64()})
+    return pa.Table.from_struct_array(pa.array([(vertex, *path) for vertex, path in reached.items()], columns))

@@ -65,26 +65,29 @@ class GraphLoop:
     """A graph made ready for many steps: `vertices` with a unique `id`, and distinct `edges` between them.
 
     The loop has a session of its own, with a number of partitions that suits the graph. Vertex state and adjacency
-    lists share that partitioning, so a step shuffles nothing but its messages.
+    lists share that partitioning, so a step shuffles nothing but its messages. Only `stored_edges` and what `finish`
+    returns belong to the caller's session.
     """
 
     def __init__(self, vertices: DataFrame, edges: DataFrame, settings: dict | None = None, **vertex_measures: Column):
         self._home = vertices.sparkSession
         session = _child_session(self._home, _LOOP_SETTINGS | (settings or {}))
-        self.vertices = stage_counted(vertices, session, **vertex_measures)
-        self.edges = stage_counted(edges, session)
-        rows = self.vertices.count + self.edges.count
+        self.vertices = stage_counted(vertices, **vertex_measures).in_session(session)
+        staged_edges = stage_counted(edges)
+        self.stored_edges = staged_edges.rows
+        self._edges = staged_edges.in_session(session)
+        rows = self.vertices.count + self._edges.count
         busy_cores = min(session.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
         self._partitions = max(1, busy_cores, math.ceil(rows / MAX_ROWS_PER_TASK))
         session.conf.set("spark.sql.shuffle.partitions", self._partitions)
         self._steps = 0
 
     def forward(self) -> Adjacency:
-        return Adjacency(self.edges.rows, self.edges.count, self._partitions)
+        return Adjacency(self._edges.rows, self._edges.count, self._partitions)
 
     def backward(self) -> Adjacency:
-        reversed_edges = self.edges.rows.withColumns({"src": F.col("dst"), "dst": F.col("src")})
-        return Adjacency(reversed_edges, self.edges.count, self._partitions)
+        reversed_edges = self._edges.rows.withColumns({"src": F.col("dst"), "dst": F.col("src")})
+        return Adjacency(reversed_edges, self._edges.count, self._partitions)
 
     def step(self, state: DataFrame, **measures: Column) -> Counted:
         """Compute the next state and cut its lineage, taking `measures` of it on the way."""
@@ -97,7 +100,7 @@ class GraphLoop:
 
     def finish(self, result: DataFrame) -> DataFrame:
         """Hand a result back to the caller's session."""
-        return stage_counted(result, self._home).rows
+        return stage_counted(result).in_session(self._home).rows
 
 
 def _child_session(parent: SparkSession, settings: dict[str, str]) -> SparkSession:

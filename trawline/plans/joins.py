@@ -32,7 +32,9 @@ def lookup(probes: Counted, table: DataFrame, on: str, how: str = "inner") -> Da
     return probes.rows.join(prefilter(table, probes, on), on, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: str, weight: str, heaviest: int, spread_by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str, weight: str, heaviest: int, spread_by: Column | str
+) -> DataFrame:
     """Inner join in which `table[weight]`, which is at most `heaviest`, tells how many of `rows` have each key.
 
     The rows of a heavy key are spread over as many salts as it needs, by a hash of `spread_by`, and its rows in

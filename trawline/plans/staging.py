@@ -9,7 +9,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,17 @@ class Counted:
     measures: dict = field(default_factory=dict)
 
 
+@dataclass(frozen=True, kw_only=True)
+class Staged(Counted):
+    """Counted rows in a staged table."""
+
+    folder: str
+
+    def in_session(self, spark: SparkSession) -> Self:
+        """The same table, for work that is to run under the settings of another session."""
+        return replace(self, rows=spark.read.schema(self.rows.schema).parquet(self.folder))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without and get a temporary one."""
     context = spark.sparkContext
@@ -89,11 +101,11 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             Files(spark, folder).remove_staged(folder, at_exit=False)
 
 
-def stage_counted(rows: DataFrame, reader: SparkSession | None = None, **measures: Column) -> Counted:
-    """Stage rows, counting them and computing `measures` in the same pass. `reader` is the session to continue in."""
+def stage_counted(rows: DataFrame, **measures: Column) -> Staged:
+    """Stage rows, counting them and computing `measures` in the same pass."""
     folder = f"{staging_folder(rows.sparkSession)}/rows"
     taken = write_measured(rows, folder, count=F.expr("count(1)"), **measures)
-    return Counted((reader or rows.sparkSession).read.schema(rows.schema).parquet(folder), taken.pop("count"), taken)
+    return Staged(rows.sparkSession.read.schema(rows.schema).parquet(folder), taken.pop("count"), taken, folder=folder)
 
 
 def stage(rows: DataFrame) -> DataFrame:

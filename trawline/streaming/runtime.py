@@ -53,7 +53,8 @@ def start(
         # Batch numbers start again with a new progress location, so the label also holds the id of the stream.
         label = f"{Files(spark, progress).read_json(f'{progress}/metadata')['id'][:8]}-{batch_id}"
         with staging_scope(spark):
-            batch = stage_counted(rows, spark, **measures)
+            # A stream's own session may have adaptive execution turned off, which the handlers rely on.
+            batch = stage_counted(rows, **measures).in_session(spark)
             if quarantine:
                 if rejected := batch.measures["rejected"]:
                     TableFolder(spark, quarantine, QUARANTINED).upsert(queues.rejected_messages(batch.rows), label)
