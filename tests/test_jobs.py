@@ -61,13 +61,14 @@ def crash_before_committing(path_piece):
 
 
 def test_seeding_from_the_command_line_accounts_for_every_entry_once(spark, awkward, places):
-    where = places("start_urls", "queue", "rejects")
+    where = places("start_urls", "queue", "rejects", "seen")
     options = [f"--{name.replace('_', '-')}={path}" for name, path in where.items()]
     for _ in range(2):
         cli.main(["seed-queue", "--label=first", *options])
     rejected = read_table(spark, where["rejects"]).where("reason != ''").select("entry_id")
     entries = read_queue(spark, where["queue"]).select("msg_id").union(rejected)
     assert_same_rows(entries, [(entry.entry_id,) for entry in awkward.start_urls])
+    assert_same_rows(seen_set.SeenSet(spark, where["seen"]).scan().select("url"), zip(expected.starts(awkward)))
 
 
 def test_streams_and_queries_run_from_the_command_line(spark, awkward, tmp_path):

@@ -106,6 +106,13 @@ def test_canonical_urls_are_fixed_points(start, pieces):
         assert canonical(url) == url
 
 
+@settings(max_examples=3000, deadline=None, database=None)
+@given(st.sampled_from(["", "http://", "http://xn--", "http://[", "file:"]), st.text() | st.text("az09-.:]"))
+def test_no_text_makes_the_parser_fail_in_any_other_way(start, rest):
+    url = canonical(start + rest, BASE)
+    assert url is None or url.isascii()
+
+
 def test_the_shortcut_in_sql_agrees_with_the_parser(spark):
     rng = random.Random(1)
     starts = ["http://", "https://a.", "https://a.example", "https://a.example/"]

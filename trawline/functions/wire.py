@@ -21,8 +21,8 @@ MAX_HTTP_CODE = 65535
 
 # The control characters that have no short escape and a letter in their code, which Spark writes in upper case.
 _LETTERED_CONTROLS = (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20))
-# Group 1 is an escape that must stay: a surrogate pair or an escaped backslash. Any other match is half of a pair.
-_SURROGATE_ESCAPE = r"(?i)(\\ud[89ab]..\\ud[c-f]..|\\\\)|\\ud[89a-f].."
+# The next escape of half a surrogate pair, with all that precedes it as group 1.
+_LONE_SURROGATE = r"(?is)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]|\\(?!ud[89a-f]).)*+)\\ud[0-9a-f]{3}"
 _FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in RESULT_FIELDS)
 _FRAMED_SCHEMA = f"items array<struct<{', '.join(f'{name} variant' for name in RESULT_FIELDS)}>>, broken string"
 _STRICT_JSON = {
@@ -93,7 +93,7 @@ def decode_result_messages(messages: DataFrame) -> DataFrame:
     # Spark stops reading after the first JSON value. To expose anything that trails the object, the payload goes
     # into an array before a seal, which it cannot forge because the seal is its own hash.
     seal = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"source_url":"'), seal, F.lit('"}]}'))
+    framed = F.concat(F.lit('{"items":['), _mend_surrogates(text), F.lit(',{"source_url":"'), seal, F.lit('"}]}'))
     parsed = evaluate_once(messages, "_json", F.from_json(framed, _FRAMED_SCHEMA, _STRICT_JSON))
     body = F.get("_json.items", 0)
     is_one_object = (
@@ -102,7 +102,6 @@ def decode_result_messages(messages: DataFrame) -> DataFrame:
         & F.get("_json.items", 1)["source_url"].try_cast("string").eqNullSafe(seal)
     )
     typed = evaluate_once(parsed, "_result", _typed_result(body))
-    known_fields = F.filter(F.json_object_keys(text), lambda key: key.isin(*RESULT_FIELDS))
     reason = (
         _unreadable()
         .when(~is_one_object, "not_one_json_object")
@@ -111,21 +110,33 @@ def decode_result_messages(messages: DataFrame) -> DataFrame:
         .when(~F.schema_of_variant(body["content"]).isin("STRING", "VOID"), "bad_content")
         .when(F.col("_result.discovered_urls").isNull(), "bad_discovered_urls")
         .when(F.exists("_result.discovered_urls", F.isnull), "bad_discovered_urls")
-        .when(F.size(known_fields) > len(RESULT_FIELDS) - body["content"].isNull().cast("int"), "repeated_field")
+        .when(_has_repeated_field(text), "repeated_field")
         .when(_has_lone_surrogate(text), "lone_surrogate")
     )
     fields = {name: F.when(F.col("reason").isNull(), F.col("_result")[name]) for name in RESULT_FIELDS}
     return evaluate_once(typed, "reason", reason).withColumns(fields).drop("_json", "_result")
 
 
+def _has_repeated_field(text: Column) -> Column:
+    known_keys = F.filter(F.json_object_keys(text), lambda key: key.isin(*RESULT_FIELDS))
+    return let(known_keys, lambda keys: keys != F.array_distinct(keys))
+
+
+def _mend_surrogates(text: Column) -> Column:
+    """Replace escapes of half a character. Spark reads them as question marks, and fails on them in variant keys."""
+    return F.when(text.contains("\\u"), F.regexp_replace(text, _LONE_SURROGATE, r"$1\\ufffd")).otherwise(text)
+
+
 def _has_lone_surrogate(text: Column) -> Column:
-    """Whether a field of the result escapes half a character, which Spark would silently read as a question mark."""
-    whole = F.regexp_replace(text, _SURROGATE_ESCAPE, "$1")
-    fields, whole_fields = (F.from_json(version, _FIELDS_AS_TEXT, _STRICT_JSON) for version in (text, whole))
-    return text.contains("\\u") & (whole != text) & (fields != whole_fields)
+    """Whether a field of the result, as opposed to one that is ignored, escapes half a character."""
+    mended = _mend_surrogates(text)
+    fields, mended_fields = (F.from_json(version, _FIELDS_AS_TEXT, _STRICT_JSON) for version in (text, mended))
+    return (mended != text) & (fields != mended_fields)
 
 
 def _typed_result(body: Column) -> Column:
+    """The variant fields of a message as a crawl result. Apart from `content`, a field of the wrong type is null."""
+
     def exactly(value: Column, json_types: list[str], spark_type: str) -> Column:
         return F.when(F.schema_of_variant(value).isin(json_types), value.try_cast(spark_type))
 

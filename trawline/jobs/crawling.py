@@ -13,23 +13,28 @@ from trawline.sources import queues
 from trawline.sources.folders import TableFolder
 from trawline.sources.http import ClientFactory, standard_client
 from trawline.sources.schemas import TABLES
+from trawline.sources.seen_set import SeenSet
 from trawline.sources.tables import publish, read_table
 
 LIVE_RESPONSES = f"msg_id bigint, source_url string, url_error string, {TABLES['web_responses']}"
 
 
-def seed_queue(spark: SparkSession, *, start_urls: str, queue: str, rejects: str, label: str | None = None) -> None:
+def seed_queue(
+    spark: SparkSession, *, start_urls: str, queue: str, rejects: str, seen: str | None = None, label: str | None = None
+) -> None:
     """Publish the http and https entries of a start list to the URL queue, and set the others aside with a reason.
 
-    Entries are sent as they were typed. Give a `label` to make a rerun of the same seeding send nothing.
+    Entries are sent as they were typed. Give the coordinator's `seen` set so that it does not send them again when a
+    page links to them, and a `label` to make a rerun of the same seeding send nothing.
     """
-    entries = with_parsed_url(read_table(spark, start_urls, "start_urls"), "url", "canonical")
-    reason = F.coalesce("url_error", F.when(~is_web_url(F.col("canonical")), "not http or https"))
-    host = url_host(F.col("canonical"))
-    entries = stage(entries.select("entry_id", "url", host.alias("host"), reason.alias("reason")))
-    publish(entries.where(F.col("reason").isNotNull()).drop("host"), rejects)
-    accepted = entries.where(F.col("reason").isNull())
-    queues.send(queues.url_messages(accepted, F.col("entry_id"), F.col("url"), F.current_timestamp()), queue, label)
+    typed = read_table(spark, start_urls, "start_urls").withColumnRenamed("url", "entry")
+    reason = F.coalesce("url_error", F.when(~is_web_url(F.col("url")), "not http or https"))
+    entries = stage(with_parsed_url(typed, "entry").withColumn("reason", reason))
+    publish(entries.where(F.col("reason").isNotNull()).selectExpr("entry_id", "entry AS url", "reason"), rejects)
+    accepted = entries.where(F.col("reason").isNull()).withColumn("host", url_host(F.col("url")))
+    if seen:
+        SeenSet(spark, seen).merge(accepted.withColumn("dispatched_at", F.current_timestamp()))
+    queues.send(queues.url_messages(accepted, F.col("entry_id"), F.col("entry"), F.current_timestamp()), queue, label)
 
 
 def triage_queue(spark: SparkSession, *, queue: str, quarantine: str) -> DataFrame:

@@ -20,6 +20,7 @@ def priority() -> list[Column]:
 
 
 def budget(pending: int, percent: int) -> int:
+    """A percentage of the pending URLs, rounded up."""
     return -(-pending * percent // 100)
 
 

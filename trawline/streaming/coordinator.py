@@ -93,8 +93,8 @@ def start_releaser(
 ) -> StreamingQuery:
     """Publish the URLs of a coordinator that has no output of its own, each once its `not_before` time has come.
 
-    This is what holds a live crawl to the hosts' crawl delays, to within the interval of this stream. URLs that fall
-    due while it is stopped go out together when it starts again.
+    This is what holds a live crawl to the hosts' crawl delays, to within the duration of a micro-batch. URLs that
+    fall due while it is stopped go out together when it starts again.
     """
     scheduled, sent = SeenSet(spark, seen), SeenSet(spark, released)
 
