@@ -36,7 +36,6 @@ def large_scale_plans(spark):
     with pytest.MonkeyPatch.context() as patch, spark_settings(spark, settings):
         patch.setattr(joins, "MAX_BROADCAST_HASHES", 3)
         patch.setattr(joins, "ROWS_PER_SALT", 4)
-        patch.setattr(joins, "MAX_SALTED_KEYS", 3)
         patch.setattr(iteration, "MIN_ROWS_PER_TASK", 100)
         patch.setattr(iteration, "MIN_TARGETS_PER_LIST", 3)
         patch.setattr(small_graphs, "MAX_EDGES", 4)

@@ -1,10 +1,13 @@
 """Keeping costly row-level work parallel and unrepeated."""
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trawline.files import Files
+
 # Below these sizes a task is not worth starting; from the larger ones on, Spark's own splits keep a core busy.
 MIN_TASK_BYTES, FULL_TASK_BYTES = 2**16, 2**27
 MIN_TASK_ROWS, FULL_TASK_ROWS = 500, 100_000
@@ -12,11 +15,11 @@ MIN_TASK_ROWS, FULL_TASK_ROWS = 500, 100_000
 
 def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
     """Give every core a share of a small scan over few files. Inputs that split well enough are not shuffled."""
-    size = int(str(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if size >= cores * FULL_TASK_BYTES or len(scan._jdf.inputFiles()) >= max(cores, at_least):
+    paths, cores = scan.inputFiles(), scan.sparkSession.sparkContext.defaultParallelism
+    if not 0 < len(paths) < max(cores, at_least):
         return scan
-    return _deal(scan, max(at_least, min(cores, size // MIN_TASK_BYTES)))
+    size = sum(Files(scan.sparkSession, path).size(path) for path in map(unquote, paths))
+    return scan if size >= cores * FULL_TASK_BYTES else _deal(scan, max(at_least, min(cores, size // MIN_TASK_BYTES)))
 
 
 def spread_rows(rows: DataFrame, count: int) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from trawline.plans.staging import Counted, stage, stage_counted
 
 MAX_BROADCAST_HASHES = 2_000_000
-MAX_SALTED_KEYS = 10_000
 ROWS_PER_SALT = 200_000
 
 
@@ -32,28 +31,39 @@ def lookup(probes: Counted, table: DataFrame, on: str, how: str = "inner") -> Da
     return probes.rows.join(prefilter(table, probes, on), on, how)
 
 
+def without(table: DataFrame, unwanted: Counted, on: str) -> DataFrame:
+    """The rows of a large table whose integer key is not in `unwanted`. If those are few, the table is not shuffled."""
+    keys = unwanted.rows.select(on)
+    sent = F.broadcast(keys) if unwanted.count <= MAX_BROADCAST_HASHES else keys
+    return table.join(sent, table[on] == keys[on], "left_anti")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: str, weight: str, heaviest: int, spread_by: Column | str
 ) -> DataFrame:
     """Inner join in which `table[weight]`, which is at most `heaviest`, tells how many of `rows` have each key.
 
-    The rows of a heavy key are spread over as many salts as it needs, by a hash of `spread_by`, and its rows in
-    `table` are repeated for each salt. Only the heaviest keys are listed and broadcast; all others join unsalted.
-    `table` is read twice and should be stored.
+    The rows of every heavy key are spread over as many salts as it needs, by a hash of `spread_by`, and its rows in
+    `table` are repeated for each salt. `table` is read twice and should be stored.
     """
     if heaviest <= ROWS_PER_SALT:
         return rows.join(table, on)
-    heavy = F.broadcast(
-        table.where(F.col(weight) > ROWS_PER_SALT)
-        .groupBy(on)
-        .agg(F.ceil(F.max(weight) / ROWS_PER_SALT).alias("_salts"))
-        .orderBy(F.desc("_salts"), on)
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(heavy, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    repeated = table.join(heavy, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(repeated.drop("_salts"), [on, "_salt"]).drop("_salt")
+    heavy = F.broadcast(_salts_by_key_hash(table, on, weight))
+    is_heavy, salts = F.xxhash64(on) == F.col("_heavy"), F.coalesce("_salts", F.lit(1))
+    salted = rows.join(heavy, is_heavy, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    repeated = table.join(heavy, is_heavy, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop(*heavy.columns).join(repeated.drop(*heavy.columns), [on, "_salt"]).drop("_salt")
+
+
+def _salts_by_key_hash(table: DataFrame, on: str, weight: str) -> DataFrame:
+    """The number of salts for each key that outweighs one salt.
+
+    A salt holds at least one `MAX_BROADCAST_HASHES`th of all heavy rows, so no more keys than that can outweigh it.
+    """
+    heavy = table.where(F.col(weight) > ROWS_PER_SALT).groupBy(F.xxhash64(on).alias("_heavy"))
+    weights = stage_counted(heavy.agg(F.max(weight).alias("_weight")), total=F.sum("_weight"))
+    per_salt = max(ROWS_PER_SALT, (weights.measures["total"] or 0) / MAX_BROADCAST_HASHES)
+    return weights.rows.select("_heavy", F.ceil(F.col("_weight") / per_salt).alias("_salts")).where("_salts > 1")
 
 
 def join_summaries(rows: DataFrame, summaries: DataFrame, on: str, weight: str, spread_by: str) -> DataFrame:

@@ -6,7 +6,7 @@ it, and the planner sees its true size, so it is broadcast exactly when it is sm
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
@@ -101,13 +101,24 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             Files(spark, folder).remove_staged(folder, at_exit=False)
 
 
-def stage_counted(rows: DataFrame, **measures: Column) -> Staged:
-    """Stage rows, counting them and computing `measures` in the same pass."""
-    folder = f"{staging_folder(rows.sparkSession)}/rows"
+def _stage_in(parent: str, rows: DataFrame, measures: dict[str, Column]) -> Staged:
+    folder = f"{parent}/rows"
     taken = write_measured(rows, folder, count=F.expr("count(1)"), **measures)
     return Staged(rows.sparkSession.read.schema(rows.schema).parquet(folder), taken.pop("count"), taken, folder=folder)
 
 
+def stage_counted(rows: DataFrame, **measures: Column) -> Staged:
+    """Stage rows, counting them and computing `measures` in the same pass."""
+    return _stage_in(staging_folder(rows.sparkSession), rows, measures)
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Staged:
+    """Stage what `compute` returns, and remove the tables that it staged on the way there."""
+    parent = staging_folder(spark)
+    with staging_scope(spark):
+        return _stage_in(parent, compute(), {})
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from the written table."""
     return stage_counted(rows).rows
