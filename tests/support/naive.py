@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import regex
 
 from tests.support.html_model import Page
-from trawline.functions.url_standard import try_parse
+from tests.support.url_model import parse_url
 
 WORD = regex.compile(r"[\p{L}\p{N}]+")
 
@@ -42,8 +42,9 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+@cache
 def canonical(text, base=None):
-    url = try_parse(text, try_parse(base))
+    url = parse_url(text, parse_url(base))
     return str(url) if url else None
 
 
@@ -139,12 +140,12 @@ class Robots:
         return robots_policy(self._bodies.get(host))[1]
 
     def verdict(self, host, text):
-        if not (url := try_parse(text)):
+        if not (url := parse_url(text)):
             return False, None
         matching = [
             (-len(pattern.encode()), not allow, pattern)
             for allow, pattern in robots_policy(self._bodies.get(host))[0]
-            if _robots_pattern(pattern).match(url.path + url.query)
+            if _robots_pattern(pattern).match(url.target)
         ]
         _, denied, pattern = min(matching, default=(0, False, None))
         return not denied, pattern

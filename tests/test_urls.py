@@ -1,13 +1,15 @@
 import random
+import unicodedata
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support.naive import canonical
+from tests.support import naive
 from tests.support.rows import assert_same_rows, frame, tuples
-from trawline.functions import urls
+from trawline.functions import domains, urls
+from trawline.functions.url_standard import try_parse
 
 BASE = "https://a.example/d/p?q=1"
 
@@ -31,6 +33,10 @@ ABSOLUTE = {
     "https://faß.example/": "https://xn--fa-hia.example/",
     "http://Ｇｏ\N{SOFT HYPHEN}\N{IDEOGRAPHIC FULL STOP}example": "http://go.example/",
     "http://☃.example": "http://xn--n3h.example/",
+    "http://ΟΔΟΣ.οδος.ẞ/": "http://xn--pxavbq.xn--pxavbm.xn--zca/",
+    "http://a\N{HANGUL FILLER}\N{VARIATION SELECTOR-17}b.example/": "http://ab.example/",
+    "http://\u0915\u094d\N{ZERO WIDTH JOINER}\u0937.example/": "http://xn--11b2ezcw70k.example/",
+    "http://\u05d01.example/": "http://xn--1-zhc.example/",
     "http://0x7F.1": "http://127.0.0.1/",
     "http://0300.168.0.1./": "http://192.168.0.1/",
     "http://[2001:DB8:0:0:1:0:0:1]:80/": "http://[2001:db8::1:0:0:1]/",
@@ -53,6 +59,8 @@ INVALID = [
     *("http://a.example:65536", "http://a.example:8o", "http://a b.example", "http://a%2Fb", "http://[a.example]"),
     *("http://[::1", "http://[1::2::3]", "http://1.2.3.256", "http://1.2.3.4.5", "http://a.09", "http://xn--a.example"),
     *("http://xn--.example", "http://a\N{NO-BREAK SPACE}b", "http://%ff.example", "app://a b/", "app://:1/"),
+    *("http://a\N{ONE DOT LEADER}example", "http://⒈example", "http://é\N{ZERO WIDTH JOINER}.example", "http://⿰.a"),
+    *("http://1\u05d0.example", "http://\u05d0.1a", "http://\u05d0a.example", "http://\u0301a.example"),
 ]
 RELATIVE = {
     "/about": "https://a.example/about",
@@ -74,6 +82,20 @@ RELATIVE = {
     "//": None,
 }
 PIECES = [*"/./\\?#@:%[] 'é_-", "//", "..", "%2e", "a", "B", "example", "xn--", "80", "443", "8080", "0x1", "\n"]
+ON_A_DRIVE = {
+    "/x": "file:///C:/x",
+    "../../x": "file:///C:/x",
+    "y": "file:///C:/a/y",
+    "/d|/x": "file:///d:/x",
+    "file:D|": "file:///D:",
+    "//host/x": "file://host/x",
+    "///x": "file:///x",
+}
+
+
+def canonical(text, base=None):
+    url = try_parse(text, try_parse(base))
+    return str(url) if url else None
 
 
 @pytest.mark.parametrize("text", ABSOLUTE)
@@ -91,8 +113,45 @@ def test_relative_urls(href):
     assert canonical(href, BASE) == RELATIVE[href]
 
 
-def test_a_huge_international_label_is_refused_instead_of_encoded():
-    assert canonical(f"http://{''.join(map(chr, range(0x4E00, 0x9FFF)))}/") is None
+@pytest.mark.parametrize("href", ON_A_DRIVE)
+def test_paths_stay_on_the_drive_of_their_base(href):
+    assert canonical(href, "file:///C:/a/b") == ON_A_DRIVE[href]
+
+
+def test_labels_of_any_length_are_encoded():
+    assert canonical(f"http://{'a' * 1001}.é.example") == f"http://{'a' * 1001}.xn--9ca.example/"
+    huge = "".join(random.Random(1).sample([chr(code) for code in range(0x4E00, 0x9FA0)], 20_000))
+    assert canonical(f"http://{huge}").removeprefix("http://xn--").removesuffix("/").encode().decode("punycode") == huge
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.text("ab-éü索🌱"))
+def test_punycode_is_that_of_the_standard_library(label):
+    assert domains.punycode(label) == label.encode("punycode").decode()
+
+
+def test_every_character_is_mapped_as_the_published_table_maps_it():
+    idna = pytest.importorskip("idna")
+
+    def outcome(mapping, character):
+        try:
+            return mapping(character)
+        except ValueError:
+            return None
+
+    for character in map(chr, range(0x80, 0xF0000)):
+        if unicodedata.category(character) != "Cn":
+            published = outcome(lambda text: idna.uts46_remap(text, std3_rules=False), character)
+            assert outcome(domains.map_character, character) == published, hex(ord(character))
+
+
+def test_random_urls_parse_as_the_state_machine_of_the_standard_parses_them():
+    rng, pieces = random.Random(1), [*PIECES, "c|", "C:", "localhost", "[::1]"]
+    starts = ["", "", "http:", "https:", "https://a.example", "file:", "file://", "app:", "app://"]
+    bases = [None, BASE, "file:///C:/a/b", "file://host/C:", "file:///a", "app://h/a/b", "app:/a", "mailto:a"]
+    for _ in range(60_000):
+        text, base = rng.choice(starts) + "".join(rng.choices(pieces, k=rng.randrange(6))), rng.choice(bases)
+        assert canonical(text, base) == naive.canonical(text, base), (text, base)
 
 
 def test_only_a_fragment_resolves_against_an_opaque_url():

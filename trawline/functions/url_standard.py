@@ -1,16 +1,15 @@
 """The WHATWG URL Standard for a single URL, used on the spellings that SQL expressions cannot settle.
 
-Fragments are never kept. International names are mapped by Unicode case folding and compatibility normalisation,
-which agrees with UTS 46 outside a few rare characters. A Windows drive letter in a `file:` URL is recognised only
-where the path begins with it.
+Fragments are never kept.
 """
 
 import ipaddress
 import re
-import unicodedata
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from trawline.functions.domains import ascii_domain
+
 # The special schemes and their default ports.
 SPECIAL_SCHEMES = {"ftp": 21, "file": None, "http": 80, "https": 443, "ws": 80, "wss": 443}
 
@@ -23,14 +22,12 @@ USERINFO_UNSAFE = re.compile(r"""[^!-~]+|["<>^`{}/:;=@\[\\\]|]""")
 
 FORBIDDEN_IN_HOST = re.compile(r"[\x00 #/:<>?@\[\\\]^|]")
 FORBIDDEN_IN_DOMAIN = re.compile(r"[\x00- #%/:<>?@\[\\\]^|\x7f]")
-IGNORED_IN_DOMAIN = re.compile(r"[\u00ad\u034f\u180b-\u180f\u200b\u2060-\u2064\ufe00-\ufe0f\ufeff]")
-# Punycode takes quadratic time, so a hostile label could stall a task. Real ones have at most 63 characters.
-MAX_INTERNATIONAL_LABEL = 1000
 PADDING = "".join(map(chr, range(0x21)))
 SCHEME = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):")
 HOST_AND_PORT = re.compile(r"(\[[^\]]*\]|[^:]*)(?::(?:0*([0-9]{1,5}))?)?")
 NUMBER = re.compile(r"[0-9]+|0x[0-9a-f]*")
-DRIVE = re.compile(r"/{0,3}([A-Za-z])[:|](?=/|$)")
+# A Windows drive letter, which is the root of the path of a `file:` URL.
+DRIVE = re.compile(r"[A-Za-z][:|](?=/|$)")
 
 
 class Url(NamedTuple):
@@ -61,15 +58,14 @@ def parse(text: str, base: Url | None = None) -> Url:
     rest = rest.replace("\\", "/") if special else rest
     query = query_mark + _encode(query, SPECIAL_QUERY_UNSAFE if special else QUERY_UNSAFE)
 
-    if scheme == "file" and (drive := DRIVE.match(rest)):
-        return Url(scheme, "", f"/{drive[1]}:{_path(rest[drive.end() :])}", query)
-    if rest.startswith("//") or (special and scheme != "file" and not base):
-        authority, slash, path = (rest.lstrip("/") if special and scheme != "file" else rest[2:]).partition("/")
-        return Url(scheme, _authority(authority, scheme), _path(f"/{path}" if slash or special else ""), query)
     if base and not rest:
         return base._replace(query=query or base.query)
-    if base or scheme == "file":
-        base = base or Url(scheme, "", "/", "")
+    if scheme == "file":
+        return _file_url(rest, query, base or Url(scheme, "", "/", ""))
+    if rest.startswith("//") or (special and not base):
+        authority, slash, path = (rest.lstrip("/") if special else rest[2:]).partition("/")
+        return Url(scheme, _authority(authority, scheme), _path(f"/{path}" if slash or special else ""), query)
+    if base:
         folder = "" if rest.startswith("/") else base.path.rpartition("/")[0] + "/"
         return Url(scheme, base.authority, _path(folder + rest), query)
     if rest.startswith("/"):
@@ -88,25 +84,37 @@ def _encode(text: str, unsafe: re.Pattern) -> str:
     return unsafe.sub(lambda found: "%" + found[0].encode().hex("%").upper(), text)
 
 
-def _path(path: str) -> str:
+def _file_url(rest: str, query: str, base: Url) -> Url:
+    """A path that names no drive of its own stays on that of its base."""
+    host, drive = base.authority, base.path[:3] if DRIVE.match(base.path, 1) else ""
+    if rest.startswith("//"):
+        named, _, path = ("", "", rest[2:]) if DRIVE.match(rest, 2) else rest[2:].partition("/")
+        host, path = named and _host(named, special=True), f"/{path}"
+    elif DRIVE.match(rest.removeprefix("/")):
+        path = f"/{rest.removeprefix('/')}"
+    else:
+        path = drive + rest if rest.startswith("/") else f"{base.path.rpartition('/')[0] or drive}/{rest}"
+    return Url("file", "" if host == "localhost" else host, _path(path, has_drives=True), query)
+
+
+def _path(path: str, has_drives: bool = False) -> str:
     """Encode a path that is empty or starts with a slash, and resolve its dot segments."""
     path = _encode(path, PATH_UNSAFE)
-    if "/." not in path and "/%2" not in path:
+    if "/." not in path and "/%2" not in path and not has_drives:
         return path
-    kept, dots = [], ""
+    root, kept, dots = [], [], ""
     for segment in path.split("/")[1:]:
         dots = segment.lower().replace("%2e", ".")
         if dots == "..":
             del kept[-1:]
+        elif has_drives and not root and not kept and DRIVE.fullmatch(segment):
+            root.append(f"{segment[0]}:")
         elif dots != ".":
             kept.append(segment)
-    return "/" + "/".join([*kept, ""] if dots in (".", "..") else kept)
+    return "/" + "/".join([*root, *kept, ""] if dots in (".", "..") else root + kept)
 
 
 def _authority(text: str, scheme: str) -> str:
-    if scheme == "file":
-        host = _host(text, special=True) if text else ""
-        return "" if host == "localhost" else host
     userinfo, _, address = text.rpartition("@")
     parts = HOST_AND_PORT.fullmatch(address)
     if not parts or int(parts[2] or 0) > 65535:
@@ -129,7 +137,7 @@ def _host(text: str, special: bool) -> str:
         if FORBIDDEN_IN_HOST.search(text):
             raise ValueError("bad character in host")
         return _encode(text, OPAQUE_UNSAFE)
-    domain = _ascii_domain(unquote(text))
+    domain = ascii_domain(unquote(text))
     if not domain or FORBIDDEN_IN_DOMAIN.search(domain):
         raise ValueError("bad character in host")
     labels = domain.removesuffix(".").split(".")
@@ -143,28 +151,3 @@ def _ipv4(labels: list[str]) -> str:
     if max(octets, default=0) > 255 or last >= 256 ** (4 - len(octets)):
         raise ValueError("bad IPv4 address")
     return ".".join(map(str, [*octets, *last.to_bytes(4 - len(octets))]))
-
-
-def _ascii_domain(domain: str) -> str:
-    if domain.isascii() and "xn--" not in domain.lower():
-        return domain.lower()
-    plain = unicodedata.normalize("NFKC", IGNORED_IN_DOMAIN.sub("", domain)).replace("\u3002", ".")
-    folded = unicodedata.normalize("NFKC", "".join(c.lower() if c in "ßẞς" else c.casefold() for c in plain))
-    return ".".join(map(_ascii_label, folded.split(".")))
-
-
-def _ascii_label(label: str) -> str:
-    if len(label) > MAX_INTERNATIONAL_LABEL:
-        raise ValueError("bad international domain name")
-    if label.startswith("xn--"):
-        decoded = label[4:].encode("ascii").decode("punycode")
-        if decoded.isascii() or _ascii_domain(decoded) != label:
-            raise ValueError("bad international domain name")
-    if label.isascii():
-        return label
-    kinds = [unicodedata.category(c)[0] for c in re.sub(r"(?<=[^\x00-\x7f])[\u200c\u200d]", "", label)]
-    directions = set(map(unicodedata.bidirectional, label))
-    mixed = "L" in directions and directions & {"R", "AL", "AN"}
-    if mixed or kinds[0] == "M" or "C" in kinds or "Z" in kinds or "\ufffd" in label:
-        raise ValueError("bad international domain name")
-    return "xn--" + label.encode("punycode").decode()
