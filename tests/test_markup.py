@@ -28,6 +28,16 @@ HREFS = {
     "<script><!-- </script><a href=/yes>": ["/yes"],
     '<img alt="<a href=/no>"><a href="/cut': [],
     "<a href=/cut": [],
+    '<svg><title/></svg><a href="/one">': ["/one"],
+    "<svg><style/><script href=s /><a href=/in></a></svg><a href=/out>": ["/in", "/out"],
+    "<math><mi>x</mi><title/><textarea><a href=/m></math>": ["/m"],
+    "<svg><![CDATA[ > <a href=/no> ]]></svg><![CDATA[ > <a href=/yes> ]]>": ["/yes"],
+    "<SVG><svg></svg><title/></svg><a href=/nested><title/><a href=/no>": ["/nested"],
+    "<svg><foreignObject><textarea><a href=/no></textarea></foreignObject><title/></svg><a href=/yes>": ["/yes"],
+    "<svg/><title/><a href=/no>": [],
+    "<svg><p><title/><a href=/no>": [],
+    "<!-- <svg> --><img alt='<svg>'><style/><a href=/no>": [],
+    "<svg><a href=/cut": [],
 }
 TEXTS = {
     "": (None, ""),
@@ -41,6 +51,13 @@ TEXTS = {
     "<textarea><i>typed</i></textarea>": (None, "<i>typed</i>"),
     "<plaintext></plaintext><b>": (None, "</plaintext><b>"),
     "kept<p class='cut": (None, "kept"),
+    "<p>a</p><svg><style/></svg><p>rest of page</p>": (None, "a rest of page"),
+    "<svg><title/></svg><p>rest</p>": ("", "rest"),
+    "<title>Page</title><svg><title>icon</svg>rest": ("Page", "Page icon rest"),
+    "<svg><title a=b/>1 < 2</title><style>.a{}<!-- --></style><script>a<c>d</script>seen": ("1 < 2", "1 < 2 seen"),
+    "<svg><style>.a{}</svg>rest": (None, "rest"),
+    "<math><ms>a<![CDATA[<b>&amp;]]]>c</ms></math><![CDATA[hidden]]>": (None, "a<b>&amp;]c"),
+    "<title/>raw <b>text</title>": ("raw <b>text", "raw <b>text"),
 }
 PIECES = [
     *"<>/=\"' \n!-?&;#",
@@ -79,6 +96,7 @@ def test_random_markup_is_read_as_a_tokenizer_reads_it(spark):
 def test_huge_and_hostile_pages_are_read_to_their_end(spark):
     n = 200_000
     fillers = ["<b>x</b>" * n, "<" * n, f"<p {'a=b ' * n}>", f"<!--{'-x' * n}-->", f"<script><!--{'<s' * n}</script>"]
+    fillers += [f"<svg>{'<g/><style/>' * (n // 4)}</svg>", f"<svg><![CDATA[{']' * n}]]></svg>", "<svg>" * n + "<p>"]
     rows = pages(spark, [f"{filler} <title>end</title><a href=/last>" for filler in fillers])
     assert set(tuples(with_hrefs(rows, "html").select("hrefs"))) == {(("/last",),)}
     assert set(tuples(page_texts(rows, "key", "html").select("title", F.right("text", F.lit(3))))) == {("end", "end")}
