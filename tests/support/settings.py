@@ -2,7 +2,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from trawline.operators import queue_stats, scoring, small_graphs
+from trawline.operators import bm25, queue_stats
 from trawline.plans import iteration, joins
 
 
@@ -38,7 +38,6 @@ def large_scale_plans(spark):
         patch.setattr(joins, "ROWS_PER_SALT", 4)
         patch.setattr(iteration, "MIN_ROWS_PER_TASK", 100)
         patch.setattr(iteration, "MIN_TARGETS_PER_LIST", 3)
-        patch.setattr(small_graphs, "MAX_EDGES", 4)
-        patch.setattr(scoring, "MAX_VISITS_PER_POSTING", 0)
+        patch.setattr(bm25, "MAX_PUSHED_VALUES", 2)
         patch.setattr(queue_stats, "IDLE_SECONDS_PER_ARRAY", 7)
         yield

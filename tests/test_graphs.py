@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import expected, naive
 from tests.support.rows import assert_same_rows, frame, tuples
-from trawline.operators import authority, connectivity, small_graphs
+from trawline.operators import authority, connectivity
+from trawline.plans.staging import stage_counted
 
 
 def graph(spark, size, edges):
@@ -52,24 +53,22 @@ def test_a_very_long_path_is_one_weak_component(spark):
     assert sorted(tuples(labelled.groupBy("label").count().select("count"))) == [(1,), (size,)]
 
 
-def test_strong_components_of_a_sparse_random_graph(spark, monkeypatch):
+def test_strong_components_of_a_sparse_random_graph(spark):
     rng, size = random.Random(1), 400
     edges = {(src, min(size - 1, max(0, src + rng.randrange(-6, 7)))) for src in rng.choices(range(size), k=650)}
     edges = [(src, dst) for src, dst in edges if src != dst]
-    monkeypatch.setattr(small_graphs, "MAX_EDGES", 8)
     components = connectivity.rank_traps(*graph(spark, size, edges))
     assert_same_rows(components, expected.link_strong_components(as_tables(size, edges)))
 
 
-@pytest.mark.parametrize(("tail", "max_edges"), [(400, 100_000), (9, 3)])
-def test_a_dense_core_with_long_tails(spark, monkeypatch, tail, max_edges):
+@pytest.mark.parametrize("tail", [400, 9])
+def test_a_dense_core_with_long_tails(spark, tail):
     rng, core, starts = random.Random(1), 600, (7, 3)
     size = core + 3 * tail
     detour, way_out, way_in = (range(first, first + tail) for first in range(core, size, tail))
     edges = {(src, dst) for src in range(core) for dst in rng.sample(range(core), 30) if dst != src}
     for path in ([0, *detour, 1], [2, *way_out, way_out[-3]], [*way_in, 4], [detour[5], way_out[6]]):
         edges.update(itertools.pairwise(path))
-    monkeypatch.setattr(small_graphs, "MAX_EDGES", max_edges)
     vertices, links = graph(spark, size, edges)
     tables = as_tables(size, edges, starts)
     assert_same_rows(connectivity.rank_traps(vertices, links), expected.link_strong_components(tables))
@@ -77,6 +76,15 @@ def test_a_dense_core_with_long_tails(spark, monkeypatch, tail, max_edges):
     assert_same_rows(distances, expected.link_distance(tables))
 
 
+def test_a_chain_with_links_both_ways_takes_logarithmically_many_steps(spark, monkeypatch):
+    size, tables = 3000, []
+    monkeypatch.setattr(connectivity, "stage_counted", lambda *a, **b: tables.append(a) or stage_counted(*a, **b))
+    vertices, links = graph(spark, size, [edge for n in range(size - 1) for edge in [(n, n + 1), (n + 1, n)]])
+    distances = connectivity.distances(vertices.withColumn("is_start", F.col("id") == 700), links)
+    assert_same_rows(distances, [(n, abs(n - 700), 700) for n in range(size)])
+    assert len(tables) < 3 * size.bit_length()
+
+
 def test_harmonic_centrality_once_sketches_stop_being_exact(spark):
     size = 20_000
     leaves = range(3, size)

@@ -1,16 +1,18 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import naive
 from tests.support.rows import assert_same_rows, at, frame
-from trawline.operators import scoring
+from tests.support.settings import spark_settings
 from trawline.operators.authority import pagerank
-from trawline.operators.indexing import index_for_queries
+from trawline.operators.indexing import index_for_queries, text_entries
 from trawline.operators.phrases import phrase_matches
 from trawline.operators.scoring import QueryBatch
 from trawline.operators.search import search, with_snippets
+from trawline.sources.index_store import publish_index
 
 
 def queries(spark, *texts):
@@ -37,7 +39,7 @@ def test_a_worked_example_of_relevance_authority_and_their_blend(spark):
 
 
 @pytest.mark.parametrize("k", [1, 10])
-def test_pruning_changes_neither_the_top_results_nor_their_count(spark, monkeypatch, k):
+def test_pruning_changes_neither_the_top_results_nor_their_count(spark, k):
     rng = random.Random(k)
 
     def words(most):
@@ -45,7 +47,6 @@ def test_pruning_changes_neither_the_top_results_nor_their_count(spark, monkeypa
 
     texts = {f"{n:04}": "everywhere " + rng.choice([words(60), words(60), "w1 w2 w3"]) for n in range(3000)}
     asked = {words(6) for _ in range(300)} | {"everywhere", "everywhere w1", "everywhere w999"}
-    monkeypatch.setattr(scoring, "MAX_VISITS_PER_POSTING", 0)
     hits = batch_over(spark, texts, queries(spark, *asked)).best_with_totals(k)
     corpus = naive.Corpus(texts)
     best = [
@@ -56,6 +57,18 @@ def test_pruning_changes_neither_the_top_results_nor_their_count(spark, monkeypa
     assert_same_rows(hits.select("query_text", "rank", "doc", "bm25", "total_hits"), best)
 
 
+@pytest.mark.parametrize(("asked", "term_filter"), [(100, r"Filter .*INSET"), (1000, r"BroadcastHashJoin .*LeftSemi")])
+def test_unasked_postings_never_reach_a_shuffle(spark, tmp_path, capsys, asked, term_filter):
+    docs = frame(spark, [(n, f"w{n} w{n + 1}") for n in range(2000)], "id bigint, text string")
+    index = publish_index(text_entries(docs, "id", "text"), str(tmp_path))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = QueryBatch(index, queries(spark, *[f"w{n + 1}" for n in range(asked)])).scores()
+        scores.explain()
+        assert scores.count() == 2 * asked
+    above_the_postings = re.split(r"FileScan parquet \[term#\d+,doc", capsys.readouterr().out)[0]
+    assert re.search(term_filter, above_the_postings.rpartition("Exchange hashpartitioning")[2])
+
+
 def test_phrases_overlap_and_are_broken_by_runs_too_long_to_index(spark):
     long = "x" * 40
     docs = frame(spark, [(1, "go Go, GO go"), (2, f"go {long} go go"), (3, None)], "id bigint, text string")

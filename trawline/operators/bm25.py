@@ -4,18 +4,19 @@ Queries are given as a table of *query terms*: one row for each distinct `term`
 knows, with its `df` and `idf`, and with `n_terms`, the number of the query's terms, unknown ones included.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.plans.joins import prefilter, salted_join
 from trawline.plans.ordering import top_k
 from trawline.plans.staging import Counted, stage
+from trawline.session import MAX_PUSHED_VALUES
 from trawline.sources.index_store import Index
 
 # Scores are compared at this resolution, so that the order of additions cannot change a ranking.
 SCORE_STEPS_PER_UNIT = 1e6
-# This few query terms go into the scan as a filter, which skips most pages of the term-sorted shards.
-MAX_PUSHED_TERMS = 64
 
 
 def score_step(score: Column) -> Column:
@@ -38,21 +39,32 @@ def with_totals(hits: DataFrame, k: int) -> DataFrame:
     return best_of(hits, k).join(hits.groupBy("query_text").agg(F.count("*").alias("total_hits")), "query_text")
 
 
+def narrowed(index: Index, vocabulary: Counted) -> Index:
+    """The index with the postings and statistics of other terms than these distinct ones dropped during the scan.
+
+    A few terms go into the scan as a filter, which skips most pages of the term-sorted shards.
+    """
+    tables = index.postings, index.dictionary
+    if vocabulary.count <= MAX_PUSHED_VALUES:
+        is_asked = F.col("term").isin([row.term for row in vocabulary.rows.collect()])
+        postings, dictionary = (table.where(is_asked) for table in tables)
+    else:
+        postings, dictionary = (prefilter(table, vocabulary, "term") for table in tables)
+    return replace(index, postings=postings, dictionary=dictionary)
+
+
 class Scorer:
-    """Scores queries whose terms are among the staged query terms `asked`."""
+    """Scores queries against an index that has been `narrowed` to their terms."""
 
-    def __init__(self, index: Index, asked: Counted, k1: float, b: float):
+    def __init__(self, index: Index, k1: float, b: float):
         self._document_count = index.document_count
-        self._postings = index.postings
-        if asked.count <= MAX_PUSHED_TERMS:
-            self._postings = index.postings.where(F.col("term").isin([row.term for row in asked.rows.collect()]))
-        self.asked_postings = prefilter(self._postings, asked, "term")
+        self.asked_postings = index.postings
         tf, relative_length = F.col("tf"), F.col("dl") / (index.average_length or 1.0)
         self.impact = F.col("idf") * (k1 + 1) * tf / (tf + k1 * (1 - b + b * relative_length))
 
     def matches(self, terms: DataFrame) -> DataFrame:
         """Each row of a stored table with `term` and `df`, joined to every posting of that term."""
-        return salted_join(self._postings, terms, "term", "df", self._document_count, "doc")
+        return salted_join(self.asked_postings, terms, "term", "df", self._document_count, "doc")
 
     def scores(self, terms: DataFrame) -> DataFrame:
         """The `bm25` of every document that shares a term with a query, and the `coverage` of the query's terms."""

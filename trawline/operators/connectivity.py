@@ -1,57 +1,96 @@
 """Distances and components of the link graph. Vertex tables have a unique bigint `id`.
 
-A link graph has a dense core, which a few steps settle, and tails that can be very long. All three algorithms
-therefore work in passes over a shrinking graph, so that the tails never cost steps over the whole of it.
+A link graph has a dense core, which a few steps settle, and tails that can be very long. The searches therefore sweep
+the core link by link, and then cross what is left of the graph with shortcuts whose length doubles at every step.
 """
 
 import itertools
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawline.operators import small_graphs
-from trawline.plans.iteration import Adjacency, GraphLoop
-from trawline.plans.joins import salted_join, with_group_totals
-from trawline.plans.staging import stage, stage_counted
+from trawline.plans.components import followed_by, least_connected_ids, with_ends
+from trawline.plans.iteration import GraphLoop
+from trawline.plans.joins import with_group_totals
+from trawline.plans.ordering import top_k
+from trawline.plans.staging import Counted, stage, stage_counted, stage_outcome
 
-# A pass ends early once the first share of its vertices is settled and a step adds no more than the second.
-SETTLED_SHARE = 0.25
+# The core has been swept once the frontier no longer grows and holds at most this share of the vertices.
 TAIL_SHARE = 0.05
+# Two shortcuts from each vertex are enough to follow a chain in both directions.
+SHORTCUTS_PER_VERTEX = 2
 
 
-def _only_tails_are_left(loop: GraphLoop, settled: int, added: int) -> bool:
-    return settled >= SETTLED_SHARE * loop.vertices.count and added <= TAIL_SHARE * loop.vertices.count
+def _only_tails_are_left(loop: GraphLoop, frontier: int, frontier_before: int) -> bool:
+    return frontier <= min(frontier_before, TAIL_SHARE * loop.vertices.count)
+
+
+def _with_ever_longer_shortcuts(edges: Counted) -> Iterator[DataFrame]:
+    """The edges with their `length`, again and again, each time with shortcuts twice as long as the longest before.
+
+    This is pointer jumping. A shortcut stands for a real path, so it can only make a search end sooner.
+    """
+    paths = edges.rows.select("src", "dst", F.lit(1).alias("length"))
+    yield paths
+    longest = edges.rows.join(edges.rows.selectExpr("src AS dst").distinct(), "dst", "left_semi")
+    for doublings in range(min(edges.count.bit_length(), 30)):
+        chosen = top_k(longest, ["src"], [F.xxhash64("dst")], SHORTCUTS_PER_VERTEX)
+        doubled = chosen.selectExpr("src", "dst AS via").join(chosen.selectExpr("src AS via", "dst"), "via")
+        shortcuts = stage_counted(doubled.where("src != dst").select("src", "dst").distinct())
+        if not shortcuts.count:
+            break
+        longest = shortcuts.rows
+        paths = paths.union(longest.withColumn("length", F.lit(2 << doublings)))
+        yield paths
+    yield from itertools.repeat(paths)
+
+
+def _settle(state: DataFrame, edges: Counted, offers: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Lower each value of each vertex to the least that `offers(state, paths)` has for it, until none changes."""
+    values = state.drop("id").columns
+    is_lowered = " OR ".join(f"NOT (min({name}) <=> min(if(is_own, {name}, NULL)))" for name in values)
+    least = *[F.min(name).alias(name) for name in values], F.expr(f"{is_lowered} AS new")
+
+    def settled() -> DataFrame:
+        current = state
+        for paths in _with_ever_longer_shortcuts(edges):
+            both = current.withColumn("is_own", F.lit(True)).unionByName(offers(current, paths), True)
+            step = stage_counted(both.groupBy("id").agg(*least), lowered=F.count_if("new"))
+            current = step.rows.drop("new")
+            if not step.measures["lowered"]:
+                return current
+
+    return stage_outcome(state.sparkSession, settled).rows
 
 
 def distances(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """The fewest edges from any vertex marked `is_start`, and the least such start; both null if there is no path."""
-    known = vertices.selectExpr("id", "if(is_start, 0, NULL) AS distance", "if(is_start, id, NULL) AS nearest_start_id")
-    settled, distance = [], 0
-    while True:
-        loop = GraphLoop(known, edges)
-        known, distance = _search_outwards(loop, distance)
-        if distance is None:
-            return reduce(DataFrame.union, settled, known)
-        settled.append(known.where(F.col("distance") < distance))
-        frontier, unreached = known.where(F.col("distance") == distance), known.where(F.col("distance").isNull())
-        remaining = stage_counted(loop.stored_edges.join(unreached.selectExpr("id AS dst"), "dst", "left_semi"))
-        if remaining.count <= small_graphs.MAX_EDGES:
-            seeded = remaining.rows.join(frontier.withColumnRenamed("id", "src"), "src", "left")
-            tails = seeded.groupBy().applyInArrow(small_graphs.continue_search, known.schema)
-            return reduce(DataFrame.union, settled, frontier.union(unreached.select("id").join(tails, "id", "left")))
-        known, edges = frontier.union(unreached), remaining.rows
-
-
-def _search_outwards(loop: GraphLoop, first_distance: int) -> tuple[DataFrame, int | None]:
-    """One pass of breadth-first search. Returns the vertices, and the distance of the frontier if one is left."""
+    at_first = "if(is_start, 0, NULL) AS distance", "if(is_start, id, NULL) AS nearest_start_id"
+    loop = GraphLoop(vertices.selectExpr("id", *at_first), edges)
+    known, reach = _sweep_outwards(loop)
+    unreached = known.where("distance IS NULL").selectExpr("id AS dst")
+    remaining = stage_counted(loop.stored_edges.join(unreached, "dst", "left_semi"))
+
+    def offers(state: DataFrame, paths: DataFrame) -> DataFrame:
+        followed = paths.join(state.where("route IS NOT NULL").withColumnRenamed("id", "src"), "src")
+        return followed.selectExpr("dst AS id", "struct(route.distance + length AS distance, route.start) AS route")
+
+    route = "if(distance IS NULL, NULL, struct(bigint(distance) AS distance, nearest_start_id AS start)) AS route"
+    tails = _settle(known.where(f"distance IS NULL OR distance = {reach}").selectExpr("id", route), remaining, offers)
+    return known.where(f"distance < {reach}").union(tails.selectExpr("id", "int(route.distance)", "route.start"))
+
+
+def _sweep_outwards(loop: GraphLoop) -> tuple[DataFrame, int]:
+    """Breadth-first search through the core. Returns the vertices and the distance of the frontier."""
     links = loop.forward()
-    known = loop.vertices.rows.repartition("id")
-    for distance in itertools.count(first_distance):
-        state = loop.step(known, frontier=F.expr(f"count_if(distance = {distance})"), reached=F.count("distance"))
-        frontier_size = state.measures["frontier"]
-        if not frontier_size or _only_tails_are_left(loop, state.measures["reached"], frontier_size):
-            return loop.finish(state.rows), distance if frontier_size else None
+    known, frontier_before = loop.vertices.rows.repartition("id"), 0
+    for distance in itertools.count():
+        state = loop.step(known, frontier=F.expr(f"count_if(distance = {distance})"))
+        if _only_tails_are_left(loop, state.measures["frontier"], frontier_before):
+            return loop.finish(state.rows), distance
+        frontier_before = state.measures["frontier"]
         frontier = state.rows.where(f"distance = {distance}").select("id", "nearest_start_id")
         offers = links.send(frontier).groupBy("id").agg(F.expr("min(nearest_start_id) AS offer"))
         known = state.rows.join(offers, "id", "left").selectExpr(
@@ -61,52 +100,13 @@ def _search_outwards(loop: GraphLoop, first_distance: int) -> tuple[DataFrame, i
         )
 
 
-def _with_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Add the columns of the vertex at each end, prefixed by `src_` and `dst_`."""
-    for end in ("dst", "src"):
-        renamed = vertices.toDF(*[end if name == "id" else f"{end}_{name}" for name in vertices.columns])
-        edges = edges.join(renamed, end)
-    return edges
-
-
-def _followed_by(merge: DataFrame, later: DataFrame) -> DataFrame:
-    """Chain two tables of `id` and `label`, where `later` relabels some of the labels of `merge`."""
-    chained = merge.join(later.selectExpr("id AS label", "label AS final"), "label", "left")
-    return chained.selectExpr("id", "coalesce(final, label) AS label")
-
-
-def _with_final_labels(vertices: DataFrame, merges: list[DataFrame]) -> DataFrame:
-    """Add the `label` that successive merges lead to. They are chained from the last, which is the smallest."""
-    labels = reduce(lambda later, merge: _followed_by(merge, later), reversed(merges))
+def _with_labels(vertices: DataFrame, labels: DataFrame) -> DataFrame:
     return vertices.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
 
 
-def _finish_colours(edges: DataFrame) -> DataFrame:
-    """The strong components within each `colour` of edges. Callers have checked that every colour is small."""
-    return edges.groupBy("colour").applyInArrow(small_graphs.strong_components, "id bigint, label bigint")
-
-
 def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add a `label` that vertices share exactly if a path joins them, whatever the direction of its edges.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex merges into whichever of itself and its
-    neighbours has the least hash. However long the paths are, that takes a logarithmic number of passes.
-    """
-    merges = []
-    remaining = stage_counted(edges)
-    while remaining.count > small_graphs.MAX_EDGES or not merges:
-        hashes = [F.xxhash64(F.lit(len(merges)), end) for end in ("src", "dst")]
-        leader = F.when(hashes[0] < hashes[1], F.col("src")).otherwise(F.col("dst"))
-        offers = remaining.rows.select(
-            F.explode(F.array("src", "dst")).alias("id"), leader.alias("leader"), F.least(*hashes).alias("hash")
-        )
-        # A leader may itself merge elsewhere, but only within its component, so labels of components never clash.
-        merges.append(stage(offers.groupBy("id").agg(F.min_by("leader", "hash").alias("label"))))
-        ends = "src_label", "dst_label"
-        merged = _with_ends(remaining.rows, merges[-1]).select(F.least(*ends), F.greatest(*ends)).toDF("src", "dst")
-        remaining = stage_counted(merged.where("src != dst").distinct())
-    both_ways = remaining.rows.union(remaining.rows.select("dst", "src")).withColumn("colour", F.lit(0))
-    return _with_final_labels(vertices, [*merges, _finish_colours(both_ways)])
+    """Add as `label` the least id that a path joins each vertex to, whatever the direction of its edges."""
+    return _with_labels(vertices, stage_outcome(vertices.sparkSession, lambda: least_connected_ids(edges)).rows)
 
 
 def islands(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -118,87 +118,74 @@ def islands(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a `label` that vertices share exactly if each reaches the other.
 
-    Each pass merges vertices that it has shown to reach each other, and colours the rest so that no component spans
-    two colours. Colours are then independent problems: small ones are finished, and large ones go into another pass.
+    The core is merged first. Every further pass merges some more components, and colours the rest so that no component
+    spans two colours. Only edges within a colour that may lie on a cycle go into the next pass.
     """
-    merges = []
-    open_vertices = vertices.select("id")
+    loop = GraphLoop(vertices.select("id"), edges)
+    merges, edges = [_merge_core(loop)], loop.stored_edges
     while True:
-        loop = GraphLoop(open_vertices, edges)
-        coloured = stage(_merge_and_colour(loop, seed=len(merges)))
-        inside = stage(
-            _with_ends(loop.stored_edges, coloured)
-            .where("src_colour = dst_colour AND src_label != dst_label")
-            .selectExpr("src_label AS src", "dst_label AS dst", "src_colour AS colour")
-            .distinct()
-        )
-        sizes = stage_counted(inside.groupBy("colour").agg(F.count("*").alias("edges")), most=F.max("edges"))
-        largest = sizes.measures["most"] or 0
-        sized = salted_join(inside, sizes.rows, "colour", "edges", largest, F.struct("src", "dst"))
-        small = F.col("edges") <= small_graphs.MAX_EDGES
-        merges.append(_followed_by(coloured, _finish_colours(sized.where(small))))
-        if largest <= small_graphs.MAX_EDGES:
-            return _with_final_labels(vertices, merges)
-        edges = sized.where(~small).select("src", "dst")
-        open_vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-
-
-def _hash_order(forward: Adjacency, backward: Adjacency, seed: int) -> str:
-    """SQL for a hash of `id` that orders vertices at random, except that the best-connected one comes first.
-
-    That vertex nearly always lies in the giant component, which one pass then settles (Slota, Rajamanickam and
-    Madduri, 2014). Hashing a bigint and XOR with a constant are both permutations, so no two vertices tie.
-    """
-    degrees = forward.out_weights.join(backward.out_weights.withColumnRenamed("out_weight", "in_weight"), "id")
-    pivot = degrees.selectExpr("coalesce(max_by(id, double(in_weight) * out_weight), 0)").first()[0]
-    return f"(xxhash64({seed}, id) ^ xxhash64({seed}, {pivot}L) ^ shiftleft(1L, 63))"
+        inside = with_ends(edges, merges[-1]).where("src_colour = dst_colour AND src_label != dst_label")
+        remaining = _without_loose_ends(stage(inside.selectExpr("src_label AS src", "dst_label AS dst").distinct()))
+        if not remaining.count:
+            labels = reduce(lambda later, merge: followed_by(merge, later), reversed(merges))
+            return _with_labels(vertices, labels.select("id", "label"))
+        merges.append(_merge_and_colour(remaining, seed=len(merges)))
+        edges = remaining.rows
+
 
+def _without_loose_ends(edges: DataFrame) -> Counted:
+    inner = edges.selectExpr("src AS id").intersect(edges.select("dst"))
+    return stage_counted(with_ends(edges, inner, "left_semi").select("src", "dst"))
 
-def _merge_and_colour(loop: GraphLoop, seed: int) -> DataFrame:
-    """Give each vertex a `label` and a `colour`, from the least hash among its ancestors and among its descendants.
 
-    Where those are one vertex, it is the label. The pair of hashes serves as a colour only if the pass runs to its end.
+def _merge_core(loop: GraphLoop) -> DataFrame:
+    """Give the best-connected vertex as `label` to those that a sweep shows to reach it and to be reached from it.
+
+    That vertex nearly always lies in the giant component (Slota, Rajamanickam and Madduri, 2014).
     """
     forward, backward = loop.forward(), loop.backward()
-    own = _hash_order(forward, backward, seed)
-    measures = {
-        "changing": F.expr("count_if(new_ancestor OR new_descendant)"),
-        "settled": F.expr(f"count_if(ancestor = descendant AND ancestor != {own})"),
-    }
-    first = [f"{own} AS ancestor", f"{own} AS descendant", "true AS new_ancestor", "true AS new_descendant"]
-    state = loop.step(loop.vertices.rows.repartition("id").selectExpr("id", *first), **measures)
-    while state.measures["changing"]:
-        down = forward.send(state.rows.where("new_ancestor").select("id", "ancestor"))
-        up = backward.send(state.rows.where("new_descendant").select("id", "descendant"))
-        offers = (
-            down.unionByName(up, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.expr("min(ancestor) AS above"), F.expr("min(descendant) AS below"))
-        )
-        improved = state.rows.join(offers, "id", "left").selectExpr(
-            "id",
-            "least(ancestor, above) AS ancestor",
-            "least(descendant, below) AS descendant",
-            "above < ancestor AS new_ancestor",
-            "below < descendant AS new_descendant",
-        )
-        settled_before, state = state.measures["settled"], loop.step(improved, **measures)
-        if _only_tails_are_left(loop, state.measures["settled"], state.measures["settled"] - settled_before):
-            break
+    degrees = forward.out_weights.join(backward.out_weights.withColumnRenamed("out_weight", "in_weight"), "id")
+    pivot = degrees.selectExpr("coalesce(max_by(id, double(in_weight) * out_weight), 0)").first()[0]
+    start = f"if(id = {pivot}L, 0, NULL)"
+    known = loop.vertices.rows.repartition("id").selectExpr("id", f"{start} AS down", f"{start} AS up")
+    frontier_before = 0
+    for step in itertools.count():
+        state = loop.step(known, frontier=F.expr(f"count_if({step} IN (down, up))"))
+        if _only_tails_are_left(loop, state.measures["frontier"], frontier_before):
+            label = f"if(down IS NULL OR up IS NULL, id, {pivot}L) AS label"
+            return loop.finish(state.rows.selectExpr("id", label, "0 AS colour"))
+        frontier_before = state.measures["frontier"]
+        below = forward.send(state.rows.where(f"down = {step}").selectExpr("id", "down + 1 AS below"))
+        above = backward.send(state.rows.where(f"up = {step}").selectExpr("id", "up + 1 AS above"))
+        least = F.expr("min(below) AS below"), F.expr("min(above) AS above")
+        reached = state.rows.join(below.unionByName(above, True).groupBy("id").agg(*least), "id", "left")
+        known = reached.selectExpr("id", "coalesce(down, below) AS down", "coalesce(up, above) AS up")
+
+
+def _merge_and_colour(edges: Counted, seed: int) -> DataFrame:
+    """Give each vertex a `colour` from the least hash among its ancestors and that among its descendants.
+
+    Where both belong to one vertex, that is the `label`. Hashing a bigint is a permutation, so no two vertices tie.
+    """
+
+    def offers(state: DataFrame, paths: DataFrame) -> DataFrame:
+        down = paths.join(state.withColumnRenamed("id", "src"), "src").selectExpr("dst AS id", "ancestor")
+        up = paths.join(state.withColumnRenamed("id", "dst"), "dst").selectExpr("src AS id", "descendant")
+        return down.unionByName(up, allowMissingColumns=True)
 
-    pair = ["ancestor", "descendant"]
-    hashes = loop.finish(state.rows.select("id", *pair))
+    own, pair = f"xxhash64({seed}, id)", ["ancestor", "descendant"]
+    ends = edges.rows.selectExpr("explode(array(src, dst)) AS id").distinct()
+    hashes = _settle(ends.selectExpr("id", *[f"{own} AS {name}" for name in pair]), edges, offers)
     roots = hashes.where(f"ancestor = {own} AND descendant = {own}").withColumnRenamed("id", "root")
-    colour = F.lit(0) if state.measures["changing"] else F.xxhash64(*pair)
-    label = F.coalesce("root", "id")
-    return hashes.join(roots, pair, "left").select("id", label.alias("label"), colour.alias("colour"))
+    label, colour = F.coalesce("root", "id"), F.xxhash64(*pair)
+    return stage(hashes.join(roots, pair, "left").select("id", label.alias("label"), colour.alias("colour")))
 
 
 def rank_traps(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Each vertex's strong component and its size, and whether it is a trap: several pages with no way out."""
     edges = stage(edges)
     labels = stage(strong_components(vertices, edges))
-    leaving = _with_ends(edges, labels).where("src_label != dst_label")
+    leaving = with_ends(edges, labels).where("src_label != dst_label")
     exits = leaving.selectExpr("src AS id", "true AS is_exit").distinct()
     is_trap = (F.count("*") > 1) & (F.count("is_exit") == 0)
     totals = {"component_id": F.min("id"), "n_docs": F.count("*"), "is_trap": is_trap}

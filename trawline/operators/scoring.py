@@ -7,16 +7,11 @@ from pyspark.sql import functions as F
 
 from trawline.functions.terms import distinct_terms
 from trawline.operators import pruning
-from trawline.operators.bm25 import Scorer, best_of, with_totals
-from trawline.plans.staging import stage_counted
+from trawline.operators.bm25 import Scorer, narrowed
+from trawline.plans.staging import stage, stage_counted
 from trawline.settings import BM25_B, BM25_K1, RESULTS
 from trawline.sources.index_store import Index
 
-# Visiting every match is cheapest until the queries visit the index this many times over. Pruning has a fixed cost
-# as well, so a smaller index counts as this many postings.
-MAX_VISITS_PER_POSTING = 8
-MIN_POSTINGS = 500_000
-
 
 def distinct_queries(search_log: DataFrame) -> DataFrame:
     return search_log.select("query_text").where(F.col("query_text").isNotNull()).distinct()
@@ -25,8 +20,7 @@ def distinct_queries(search_log: DataFrame) -> DataFrame:
 class QueryBatch:
     """Distinct `query_text` values looked up in an index. A query is a set of terms, without operators.
 
-    The dictionary tells in advance how many matches there are. When they are too many to visit for the sake of a few
-    results, the methods switch to the plans of `pruning`, which give the same answers.
+    The top results always come from the plans of `pruning`, which are exact without visiting every match.
     """
 
     def __init__(self, index: Index, queries: DataFrame, k1: float = BM25_K1, b: float = BM25_B):
@@ -35,11 +29,9 @@ class QueryBatch:
             .withColumn("n_terms", F.size("terms"))
             .select("query_text", "n_terms", F.explode_outer("terms").alias("term"))
         )
-        known = stage_counted(asked.join(index.dictionary.select("term", "df", "idf"), "term"), visits=F.sum("df"))
-        self._terms = known.rows
-        self._scorer = Scorer(index, known, k1, b)
-        affordable_visits = MAX_VISITS_PER_POSTING * max(index.posting_count, MIN_POSTINGS)
-        self._exhaustive = (known.measures["visits"] or 0) <= affordable_visits
+        index = narrowed(index, stage_counted(asked.select("term").dropna().distinct()))
+        self._terms = stage(asked.join(index.dictionary.select("term", "df", "idf"), "term"))
+        self._scorer = Scorer(index, k1, b)
 
     def scores(self) -> DataFrame:
         """The `bm25` of every document that shares a term with a query, and the `coverage` of the query's terms."""
@@ -51,7 +43,7 @@ class QueryBatch:
 
     def best(self, k: int = RESULTS) -> DataFrame:
         """Each query's `k` most relevant documents, with their `rank`."""
-        return best_of(self.scores(), k) if self._exhaustive else self.pruned(k)
+        return self.pruned(k)
 
     def pruned(self, k: int = RESULTS, recall: float = 1.0) -> DataFrame:
         """Like `best`, but only the first `recall` share of each query's results is certain to be the true one."""
@@ -61,12 +53,8 @@ class QueryBatch:
 
     def best_with_totals(self, k: int = RESULTS) -> DataFrame:
         """`best`, with the number of documents that match the query as `total_hits`."""
-        if self._exhaustive:
-            return with_totals(self.scores(), k)
         return self.pruned(k).join(pruning.count_matches(self._scorer, self._terms), "query_text")
 
     def best_with_all_terms(self, k: int = RESULTS) -> DataFrame:
         """`best_with_totals`, where a document matches only if it holds every term of the query."""
-        if self._exhaustive:
-            return with_totals(self.scores().where("coverage = 1"), k)
         return pruning.best_full_matches(self._scorer, self._terms, k)

@@ -2,7 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+MAX_PUSHED_VALUES = 400
+
 SQL_DEFAULTS = {
+    # Parquet tests a longer list of values only against its least and greatest, which skips next to nothing.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_VALUES),
     # Split the hot partitions of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this encoding has statistics, so filters on time skip old files.
