@@ -27,6 +27,7 @@ ROBOTS = {
     "gone.example": None,
     "": "",
 }
+ODD_CODES = [None, -1, 199, 204, 299, 300, 404, 70_000]
 BAD_PAYLOADS = [None, b"", b"\xff", b"\xed\xa0\x80", b"null", b"[]", b'{"source_url":"u","status":"Success"}']
 
 
@@ -91,7 +92,24 @@ class _Web:
         return self.sometimes(payload, payload[:-3], payload + b"{}", *BAD_PAYLOADS)
 
     def tables(self):
-        return self.crawler_tables() | self.queue_tables() | self.search_tables()
+        return self.crawler_tables() | self.queue_tables() | self.search_tables() | self.politeness_tables()
+
+    def politeness_tables(self):
+        answers = {
+            "https://hot.example": (200, ROBOTS["hot.example"], None),
+            "https://slow.example": (self.pick([404, 429]), "User-agent: *\nDisallow: /", "cut"),
+            "https://shut.example": (200, "User-agent: *", "cut"),
+            "https://xn--bcher-kva.example": (204, None, None),
+            "https://bare.example": (self.pick([301, 503, None]), "", None),
+            "http://[::1]:8080": (200, ROBOTS["shut.example"], None),
+        }
+        files = [(f"{origin}/robots.txt", code, None, None, *rest) for origin, (code, *rest) in answers.items()]
+        entries = []
+        for number in range(120):
+            made = self.rng.randrange(60) + self.pick([0, 0.000001, 0.5])
+            not_before = self.sometimes(at(made + self.pick([-5, 0, 0.25, 1, 30])), None, at(days=20_000))
+            entries.append((number, self.spelling(), self.pick(HOSTS), at(made), not_before))
+        return {"robots_responses": files, "scheduled_urls": self.with_repeats(entries)}
 
     def crawler_tables(self):
         odd_statuses = [(None, None, None), ("success", 200, None), ("HttpError", None, None), ("HttpError", -1, "x")]
@@ -112,7 +130,7 @@ class _Web:
             dispatched = self.sometimes(None, at(days=self.rng.randrange(-3, 3)), chance=0.06)
             sightings.append((url, host, depth, referrer, at(days=self.rng.random() * 4), dispatched))
         responses = [
-            (url, self.sometimes(200, None, 199, 204, 299, 300, 404), HOT_URL, "text/html", self.html(), error)
+            (url, self.sometimes(200, *ODD_CODES), HOT_URL, "text/html", self.html(), error)
             for url in [*self.urls[:-6], "no scheme", "mailto:a@hot.example", "HTTP://Hot.example/a/b#c"]
             for error in [self.sometimes(None, "", "timed out", chance=0.05)]
         ]

@@ -48,6 +48,20 @@ def content_store_offload(t, rows):
     assert all(row[-1] for row in rows)
 
 
+def pointer_results_stream(t, rows):
+    def described(url, content):
+        page, content_type = naive.Page(content), expected.archive(t)[canonical(url)].content_type
+        measures = len(content.encode()), sha256(content), page.title, len(naive.terms(page.text))
+        return content_type, sha256(url), *measures
+
+    wanted = [
+        (number, url, kind, *(described(url, content) if kind == "Success" else [None] * 6))
+        for number, url, kind, _, _, content, _ in expected.crawl_worker_stream(t)
+    ]
+    assert_same_rows([row[:5] + row[6:] for row in rows], wanted)
+    assert all((row[2] == "Success") == bool(row[5]) for row in rows)
+
+
 def approx_seen_filter(t, rows):
     seen, passed = expected.seen(t), {url for url, maybe_seen in rows if maybe_seen}
     assert sorted(url for url, _ in rows) == sorted({row.url for row in t.crawl_state})

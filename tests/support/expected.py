@@ -3,12 +3,16 @@
 import json
 import math
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 from tests.support import naive
 from tests.support.html_model import Page
 from tests.support.naive import Corpus, Robots, canonical, grouped, host_of, sha256, utf8, web_url
+from tests.support.rows import run_sql, tuples
+from trawline.queries.scheduling import ROBOTS_TO_REFRESH_SQL
 
 
 def archive(t):
@@ -409,3 +413,123 @@ def queue_key_skew(t):
         main = min(spread, key=lambda partition: (-spread[partition], partition))
         wrong = sum(message.msg_key != host.encode() for message, _ in rows)
         yield host, len(rows), len(rows) / len(used), wrong, len(spread), main, spread[main] / loads[main]
+
+
+def streamed_ranks(t):
+    pages = deciding_successes(t)
+    edges = {(src, dst): 1 for src, dst, _ in stream_link_graph_upsert(t) if dst in pages}
+    return pages, edges, naive.pagerank(naive.uniform(pages), edges, 10)
+
+
+def rank_streamed_graph(t):
+    pages, edges, ranks = streamed_ranks(t)
+    incoming, outgoing = Counter(dst for _, dst in edges), Counter(src for src, _ in edges)
+    for url, (message, result) in pages.items():
+        yield url, Page(result.content).title, message.sent_at, incoming[url], outgoing[url], ranks[url]
+
+
+def search_streamed_index(t):
+    messages, _, ranks = streamed_ranks(t)
+    pages = {url: Page(result.content) for url, (_, result) in messages.items()}
+    corpus = Corpus({url: page.text for url, page in pages.items()})
+    for query in logged_queries(t):
+        for rank, url, *scores in corpus.search(query, ranks):
+            yield query, rank, url, pages[url].title, *scores, naive.snippet(query, pages[url].text)[1]
+
+
+def robots_url_of(url):
+    return f"{urlsplit(url).scheme}://{urlsplit(url).netloc.rpartition('@')[2]}/robots.txt"
+
+
+def robots_answer(response):
+    if response and response.http_status in range(200, 300) and response.error is None:
+        return "fetched", response.body or ""
+    return "absent" if response and response.http_status in range(400, 500) else "unreachable", None
+
+
+def rules_of(host, body):
+    return Robots([SimpleNamespace(host=host, body=body)])
+
+
+def robots_gated_crawl(t):
+    responses, states = {response.url: response for response in t.robots_responses}, {}
+
+    def passes(url):
+        outcome, body = robots_answer(responses.get(robots_url_of(url)))
+        is_allowed = rules_of(host_of(url), body).allows(url)
+        states[url] = "held" if outcome == "unreachable" else "fetched" if is_allowed else "denied"
+        return states[url] == "fetched"
+
+    fetched = {url: outcome[:2] for url, (_, outcome) in reachable(t, passes).items()}
+    return [(url, robots_url_of(url), state, *fetched.get(url, (None, None))) for url, state in states.items()]
+
+
+def refresh_robots_cache(t):
+    responses, cached = {r.url: r for r in t.robots_responses}, {file.host: file for file in t.robots_files}
+    listed = {host: url for host, url, *_ in tuples(run_sql(ROBOTS_TO_REFRESH_SQL, t.folder))}
+    known = seen(t)
+    pending = naive.neighbours((row.host, row.url) for row in t.crawl_state if row.url not in known)
+
+    def denied(host, body):
+        return sum(not rules_of(host, body).verdict(host, url)[0] for url in pending[host])
+
+    for host in cached.keys() | listed.keys():
+        old = (cached[host].fetched_at, cached[host].body) if host in cached else (None, None)
+        outcome, body = robots_answer(responses.get(canonical(listed[host]))) if host in listed else ("kept", None)
+        time, body = old if outcome in ("kept", "unreachable") else (max(row.found_at for row in t.crawl_state), body)
+        after = denied(host, body) if time else len(pending[host])
+        yield host, outcome, time, body, naive.robots_policy(body)[1], denied(host, old[1]), after
+
+
+def release_due_urls(t, clock=None):
+    def next_second(time):
+        return time + timedelta(microseconds=-time.microsecond % 10**6)
+
+    clock = clock or max((next_second(entry.scheduled_at) for entry in t.scheduled_urls), default=None)
+    for entry in {entry.schedule_id: entry for entry in t.scheduled_urls}.values():
+        due = next_second(max(entry.scheduled_at, entry.not_before or entry.scheduled_at))
+        yield entry.schedule_id, entry.host, entry.url, *(("released", due) if due <= clock else ("waiting", None))
+
+
+def recover_crawl_state(t):
+    sent = {url: message.sent_at for message, url in sorted(web_messages(t), key=lambda pair: pair[0].sent_at)}
+    answered = {web_url(result.source_url): message.sent_at for message, result in sent_results(t)}
+    offers = [(web_url(link), web_url(result.source_url)) for _, result in sent_results(t) for link in result.links]
+    referrers, dispatched = naive.neighbours([*offers, *((row.url, row.referrer) for row in t.crawl_state)]), seen(t)
+    for url in {*sent, *answered, *referrers} - {None}:
+        is_lost = url in sent and (url not in answered or answered[url] < sent[url])
+        state = "lost" if is_lost else "seen" if url in answered or url in dispatched else "pending"
+        yield url, state, sent.get(url), answered.get(url), len(referrers[url] - {None})
+
+
+def recrawl_due_pages(t, now=datetime(2025, 4, 25, tzinfo=UTC)):
+    def due(visits):
+        changes = sum(earlier[1] != later[1] for earlier, later in zip(visits, visits[1:]))
+        mean = (visits[-1][0] - visits[0][0]) // timedelta(seconds=changes) if changes else math.inf
+        return visits[-1][0] + timedelta(seconds=min(max(mean, 3600), 30 * 86400))
+
+    responses, robots = archive(t), Robots(t.robots_files)
+    counted = [result for result in fetches(t) if succeeded(result) and result.content is not None]
+    for source_url, results in grouped(counted, lambda result: result.source_url).items():
+        visits, url = [(result.fetched_at, result.content) for result in results], canonical(source_url)
+        kind, code, _, content, _ = naive.fetch(source_url, responses)
+        if due(visits) > now:
+            continue
+        if url and not robots.allows(url):
+            yield source_url, "denied", None, None, due(visits)
+        elif kind != "Success":
+            yield source_url, "failed", code, None, due(visits)
+        else:
+            outcome = "unchanged" if content == visits[-1][1] else "changed"
+            yield source_url, outcome, 200, sha256(content), due([*visits, (now, content)])
+
+
+def purge_denied_documents(t):
+    robots = Robots(t.robots_files)
+    verdicts = {doc.doc_id: robots.verdict(doc.host, doc.url) for doc in t.page_docs}
+    gone = {doc: pattern for doc, (allowed, pattern) in verdicts.items() if not allowed}
+    edges = [pair for pair in {(link.src_id, link.dst_id) for link in t.page_links} if gone.keys().isdisjoint(pair)]
+    outgoing, incoming = Counter(src for src, _ in edges), Counter(dst for _, dst in edges)
+    for number, doc in documents(t).items():
+        n_terms = 0 if number in gone else len(set(naive.terms(doc.body_text)))
+        yield number, number in gone, gone.get(number), n_terms, outgoing[number], incoming[number]

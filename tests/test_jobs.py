@@ -6,20 +6,23 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import expected, naive
-from tests.support.rows import assert_same_rows, at, tuples, write_table
+from tests.support.rows import assert_same_rows, at, frame, tuples, write_table
 from trawline import cli
 from trawline.files import Files
 from trawline.functions.wire import decode_result_messages
-from trawline.jobs import crawl_loops, crawling, end_to_end, learning, ranking, scheduling, searching, storage
+from trawline.jobs import crawl_loops, crawling, end_to_end, learning, ranking, scheduling, searching, storage, upkeep
+from trawline.jobs.indexing import index_documents
 from trawline.operators.frontier import pending_urls
-from trawline.operators.robots import DENY_EVERYTHING
+from trawline.operators.robots import DENY_EVERYTHING, hosts_to_refresh
 from trawline.sources import seen_set
 from trawline.sources.folders import PartFolder
 from trawline.sources.http import Response
+from trawline.sources.index_store import open_index
 from trawline.sources.queues import read_queue
-from trawline.sources.tables import read_table
+from trawline.sources.tables import publish, read_table
 from trawline.streaming.crawl_loop import crawl_continuously
 from trawline.streaming.worker import start_worker
 
@@ -134,7 +137,66 @@ def test_refreshing_robots_files_closes_only_hosts_that_never_answered(spark, tm
     )
     bodies = {host: f"https://{host}/robots.txt" for host in ("new", "old")}
     bodies |= {"none": None, "down": "cached", "idle": "cached", "busy": DENY_EVERYTHING}
-    assert_same_rows(files.drop("fetched_at"), bodies.items())
+    assert_same_rows(files.select("host", "body"), bodies.items())
+
+
+def test_a_stray_login_or_port_does_not_choose_the_robots_file_of_a_host(spark):
+    # The logins are made up for the test.
+    urls = {"g": ["https://g/a", "https://user:pw@g/"], "h": ["http://h/", "https://h:8443/"]}
+    urls |= {"i": ["http://i/", "https://me@i/"], "j": ["http://j:81/", "https://j:82/?a@b"], "k": ["https://other/"]}
+    pending = frame(spark, [(host, url) for host, own in urls.items() for url in own], "host string, url string")
+    due = hosts_to_refresh(pending, frame(spark, [], "robots_files"), F.current_timestamp()).select("robots_url")
+    origins = ["https://g", "http://h", "https://i", "https://j:82", "https://k"]
+    assert_same_rows(due, [(f"{origin}/robots.txt",) for origin in origins])
+
+
+def test_an_interrupted_recovery_queues_each_lost_url_once(spark, awkward, places):
+    where = places("crawl_state", "state", "output") | {"label": "once"}
+    where |= {f"{name}_queue": f"{awkward.folder}/{name}_messages.parquet" for name in ("url", "result")}
+    with crash_before_committing("/frontier/"):
+        upkeep.recover_state(spark, **where)
+    for _ in range(2):
+        upkeep.recover_state(spark, **where)
+    states = naive.neighbours((state, (url,)) for url, state, *_ in expected.recover_crawl_state(awkward))
+    assert_same_rows(read_queue(spark, where["output"]).selectExpr("string(payload)"), states["lost"])
+    assert_same_rows(read_table(spark, f"{where['state']}/frontier").select("url"), states["pending"])
+    seen = seen_set.SeenSet(spark, f"{where['state']}/seen").scan().select("url")
+    assert_same_rows(seen, states["lost"] | states["seen"])
+
+
+def test_an_interrupted_recrawl_adds_and_sends_each_result_once(spark, awkward, places):
+    where = places("results", "robots", "archive", "state", "queue") | {"now": "2025-04-25"}
+    with crash_before_committing("/schedule/"):
+        upkeep.recrawl_due(spark, **where)
+    history = f"{where['state']}/history"
+    outcomes = tuples(upkeep.recrawl_due(spark, **where | {"results": history}))
+    assert_same_rows(outcomes, expected.recrawl_due_pages(awkward))
+    fetched = [(url, code) for url, outcome, code, *_ in outcomes if outcome != "denied"]
+    added = read_table(spark, history).exceptAll(read_table(spark, where["results"]))
+    assert_same_rows(added.select("source_url"), [(url,) for url, _ in fetched])
+    sent = decode_result_messages(read_queue(spark, where["queue"])).select("source_url")
+    assert_same_rows(sent, [(url,) for url, code in fetched if code in (None, *range(65536))])
+    assert read_table(spark, history).select("result_id").distinct().count() == len(expected.fetches(awkward) + fetched)
+
+
+def test_a_purged_index_equals_a_rebuild_and_a_second_purge_writes_nothing(spark, places, tmp_path):
+    stores = {name: str(tmp_path / name) for name in ("docs", "links", "index")}
+    for name, source in places("docs", "links").items():
+        publish(read_table(spark, source), stores[name])
+    before = index_documents(spark, docs=stores["docs"], index=stores["index"])
+    with crash_before_committing("/docs/"):
+        upkeep.purge_denied(spark, **stores, **places("robots", "removed"))
+    removed = upkeep.purge_denied(spark, **stores, **places("robots", "removed"))
+    written = sorted(tmp_path.rglob("*"))
+    upkeep.purge_denied(spark, **stores, **places("robots", "removed"))
+    assert sorted(tmp_path.rglob("*")) == written
+
+    purged = open_index(spark, stores["index"])
+    rebuilt = index_documents(spark, docs=stores["docs"], index=str(tmp_path / "rebuilt"))
+    assert before.document_count > purged.document_count == rebuilt.document_count
+    assert removed.count() == before.document_count - purged.document_count
+    assert purged.average_length == pytest.approx(rebuilt.average_length)
+    assert_same_rows(purged.dictionary, rebuilt.dictionary)
 
 
 def test_results_without_a_wire_form_are_quarantined(spark, awkward, places):
@@ -199,7 +261,7 @@ def test_the_two_streams_of_a_continuous_crawl_resume_after_a_crash(spark, awkwa
     with crash_before_committing("/seen/000002"):
         crawl_continuously(spark, **where)
     assert not spark.streams.active
-    fetched = decode_result_messages(crawl_continuously(spark, **where)).select("source_url")
+    fetched = crawl_continuously(spark, **where).select("source_url")
     assert_same_rows(fetched, [row[:1] for row in expected.continuous_crawl_loop(awkward)])
 
 
@@ -241,3 +303,44 @@ def test_outcomes_after_the_cut_change_no_failure_prediction(spark, awkward, tmp
     assert tuples(predictions("all", lambda result: failure).select("p_fail").distinct()) == [(0.5,)]
     quality = json.loads(next(tmp_path.glob("original/*/quality.json")).read_text())
     assert quality["held_out"] == original.count() and 0 < quality["area_under_roc"] < 1
+
+
+def rewritten(folder, table, rows, rewrite):
+    return write_table(folder / uuid.uuid4().hex, table, [tuple((vars(row) | rewrite(row)).values()) for row in rows])
+
+
+def test_grades_after_the_cut_change_no_relevance_prediction(spark, awkward, places, tmp_path):
+    cut = max(request.searched_at for request in awkward.search_log) - (at(days=7) - at())
+
+    def predictions(is_inverted):
+        def invert(request):
+            return {"grade": 3 - request.grade} if request.grade is not None and is_inverted(request) else {}
+
+        log = rewritten(tmp_path, "search_log", awkward.search_log, invert)
+        scored = learning.train_relevance(spark, search_log=log, **places("docs", "model"))
+        return dict(tuples(scored.select("request_id", "p_relevant")))
+
+    original = predictions(lambda request: False)
+    assert predictions(lambda request: request.searched_at > cut) == pytest.approx(original)
+    assert predictions(lambda request: request.searched_at <= cut) != pytest.approx(original)
+
+
+def test_a_change_prediction_sees_neither_its_own_outcome_nor_recent_ones_of_other_pages(spark, awkward, tmp_path):
+    cut = max(result.fetched_at for result in awkward.crawl_results) - (at(days=7) - at())
+    visits = [r for r in expected.fetches(awkward) if expected.succeeded(r) and r.content is not None]
+    watched = max(naive.grouped(visits, lambda result: result.source_url).values(), key=len)
+    earlier = {result.result_id for result in watched[:-1]}
+
+    def predictions(rewrite):
+        results = rewritten(tmp_path, "crawl_results", awkward.crawl_results, rewrite)
+        scored = learning.train_page_change(spark, results=results, model=str(tmp_path / "model")).collect()
+        return {row.result_id: row.p_changed for row in scored if row.result_id in {*earlier, watched[-1].result_id}}
+
+    def hidden_contents(content):
+        hidden = {result.result_id for result in visits if result.fetched_at > cut} - earlier
+        return lambda result: {"content": content} if result.result_id in hidden else {}
+
+    original = predictions(lambda result: {})
+    assert watched[-1].result_id in original
+    for content in (watched[-2].content, "something new"):
+        assert predictions(hidden_contents(content)) == pytest.approx(original)

@@ -12,6 +12,7 @@ import pytest
 
 from tests.support import bounds, expected
 from tests.support.awkward import write_awkward_tables, write_empty_tables
+from tests.support.columns import COLUMNS
 from tests.support.naive import Tables
 from tests.support.rows import assert_same_rows, run_sql, tuples
 from tests.support.settings import large_scale_plans
@@ -78,10 +79,11 @@ def tables(request, spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def answers(request, spark, tables):
-    """The results of the selected queries. Small queries mostly wait for the scheduler, so a few run side by side."""
+    """The columns and rows of the selected queries. Small ones mostly wait for the scheduler, so a few run at once."""
 
     def run(name):
-        return QUERIES[name](spark, tables.folder).toArrow()
+        rows = QUERIES[name](spark, tables.folder)
+        return ", ".join(map(" ".join, rows.dtypes)), rows.toArrow()
 
     selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
@@ -91,7 +93,8 @@ def answers(request, spark, tables):
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_query(query, tables, answers):
-    answer = answers[query].result()
+    columns, answer = answers[query].result()
+    assert columns == COLUMNS[query]
     if sql := SQL.get(QUERIES[query]):
         stated = run_sql(sql, tables.folder)
         assert answer.column_names == stated.column_names

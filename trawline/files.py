@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,9 @@ class Files:
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
+    def normalized(self, path: str) -> str:
+        return self._path(path).toString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -25,9 +29,16 @@ class Files:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below `folder` that match a glob. The folder's own name is taken literally."""
+        return [status.getPath().toString() for status in self._glob(folder, pattern)]
+
+    def find_last(self, folder: str, pattern: str) -> str | None:
+        """The greatest of the paths that `find` gives, without handing all the others to Python."""
+        found = self._glob(folder, pattern)
+        return found[-1].getPath().toString() if found else None
+
+    def _glob(self, folder: str, pattern: str) -> Sequence:
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-        found = self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
-        return [status.getPath().toString() for status in found]
+        return self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

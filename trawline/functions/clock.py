@@ -1,11 +1,31 @@
 """Time arithmetic in microseconds since the epoch, which no session time zone can affect."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECOND = 1_000_000
 HOUR = 3600 * SECOND
 DAY = 24 * HOUR
+# The year 287,000 or so, close to the last instant that a timestamp can hold.
+END_OF_TIME = 9 * 10**18
+
+_EPOCH = datetime.fromtimestamp(0, UTC)
+
+
+def micros_at(time: str | None) -> int:
+    """The microseconds of a time in ISO 8601, which is in UTC unless it says otherwise; of the present for None."""
+    parsed = datetime.fromisoformat(time) if time else datetime.now(UTC)
+    return (parsed.replace(tzinfo=parsed.tzinfo or UTC) - _EPOCH) // timedelta(microseconds=1)
+
+
+def iso_time(micros: int) -> str:
+    return (_EPOCH + timedelta(microseconds=micros)).isoformat()
+
+
+def instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
 def floor_time(time: Column, unit: int) -> Column:

@@ -6,6 +6,8 @@ A URL message is a bare UTF-8 URL. A result message is a JSON object whose `stat
     {"source_url":"u","status":{"HttpError":404},"content":null,"discovered_urls":[]}
     {"source_url":"u","status":{"FetchError":"e"},"content":null,"discovered_urls":[]}
 
+A result whose body lies in the content store has a null `content` and three more fields, which point to the body.
+
 The decoders keep every message and add `reason`, which is null for a usable message and otherwise says what is wrong.
 """
 
@@ -17,6 +19,7 @@ from trawline.functions.urls import keep_web_urls
 from trawline.plans.compute import evaluate_once, let
 
 RESULT_FIELDS = ("source_url", "status", "content", "discovered_urls")
+POINTER_FIELDS = ("content_type", "content_key", "location")
 MAX_HTTP_CODE = 65535
 
 # The control characters that have no short escape and a letter in their code, which Spark writes in upper case.
@@ -64,7 +67,7 @@ def unencodable_reason() -> Column:
     )
 
 
-def result_payload() -> Column:
+def result_payload(*extra_fields: str) -> Column:
     """The row's crawl result as compact JSON."""
     status = (
         F.when(has_kind(HTTP_ERROR), F.to_variant_object(F.struct(F.col("status.http_code").alias(HTTP_ERROR))))
@@ -72,8 +75,8 @@ def result_payload() -> Column:
         .otherwise(F.col("status.kind").cast("variant"))
     )
     links = F.array_compact("discovered_urls").alias("discovered_urls")
-    text = F.to_json(F.struct("source_url", status.alias("status"), "content", links), {"ignoreNullFields": "false"})
-    return let(text, _lower_case_escapes)
+    fields = F.struct("source_url", status.alias("status"), "content", links, *extra_fields)
+    return let(F.to_json(fields, {"ignoreNullFields": "false"}), _lower_case_escapes)
 
 
 def _lower_case_escapes(text: Column) -> Column:
@@ -117,6 +120,13 @@ def decode_result_messages(messages: DataFrame) -> DataFrame:
     return evaluate_once(typed, "reason", reason).withColumns(fields).drop("_json", "_result")
 
 
+def with_pointers(decoded: DataFrame) -> DataFrame:
+    """Add the `POINTER_FIELDS` to decoded result messages. They are null where a result does not point to its body."""
+    fields = F.from_json(_payload_text(), ", ".join(f"{name} string" for name in POINTER_FIELDS), _STRICT_JSON)
+    pointer = F.when(F.col("reason").isNull() & F.col("content").isNull(), fields)
+    return decoded.withColumn("_pointer", pointer).select(*decoded.columns, "_pointer.*")
+
+
 def _has_repeated_field(text: Column) -> Column:
     known_keys = F.filter(F.json_object_keys(text), lambda key: key.isin(*RESULT_FIELDS))
     return let(known_keys, lambda keys: keys != F.array_distinct(keys))

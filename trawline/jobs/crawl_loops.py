@@ -10,12 +10,13 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.operators.fetch import archive_outcomes, fetch_archived, recall_outcomes, to_results
+from trawline.operators.fetch import archive_fetcher, to_results
 from trawline.operators.frontier import advance_frontier, priority, start_frontier, web_links
 from trawline.operators.robots import host_policies, keep_allowed
 from trawline.plans.ordering import top_k
 from trawline.plans.staging import stage, staging_scope
 from trawline.settings import AGENT, HOST_CAP
+from trawline.sources.buckets import BucketedFolder
 from trawline.sources.folders import TableFolder
 from trawline.sources.schemas import STATUS
 from trawline.sources.tables import read_table
@@ -29,25 +30,21 @@ def crawl_exhaustively(spark: SparkSession, *, start_urls: str, archive: str, st
     """Fetch, breadth first and once each, every URL that can be reached from a start list. Returns the results.
 
     `state/frontier` holds each round's URLs, which together are the seen set, and `state/results` their outcomes and
-    links. Bodies stay in the archive under each result's `url`: it is parsed in one pass instead of being scanned in
-    every round.
+    links. Bodies stay in the archive under each result's `url`. A round reads only its own buckets of the archive and
+    of the seen set, and parses only the pages that it fetches.
     """
-    frontiers = TableFolder(spark, f"{state}/frontier", "url string, depth int")
+    frontiers = BucketedFolder(spark, f"{state}/frontier", "url string, depth int", "url")
     results = TableFolder(spark, f"{state}/results", f"url string, depth int, {_OUTCOME}")
-
-    @cache
-    def outcomes() -> DataFrame:
-        return stage(archive_outcomes(read_table(spark, archive, "web_responses")))
-
+    fetcher = cache(lambda: archive_fetcher(spark, archive))
     with staging_scope(spark):
         offered = start_frontier(read_table(spark, start_urls, "start_urls")).select("url")
         for depth in itertools.count():
             label = f"round-{depth}"
-            unseen = offered.join(frontiers.scan(), "url", "left_anti").withColumn("depth", F.lit(depth))
-            frontier = frontiers.upsert(unseen, label)
+            frontier = frontiers.upsert(frontiers.unknown(offered).withColumn("depth", F.lit(depth)), label)
             if not frontier.count:
                 return results.read()
-            fetched = results.written(label) or results.append(recall_outcomes(frontier, outcomes()), label)
+            if not (fetched := results.written(label)):
+                fetched = results.append(to_results(fetcher()(frontier)).drop("content", "content_type"), label)
             offered = web_links(fetched.rows).distinct()
 
 
@@ -68,10 +65,10 @@ def crawl_politely(
     `state/results` what came back. Running again with more `rounds` continues the crawl.
     """
     frontiers = TableFolder(spark, f"{state}/frontier", _FRONTIER)
-    seen = TableFolder(spark, f"{state}/seen", _PICKS)
+    seen = BucketedFolder(spark, f"{state}/seen", _PICKS, "url")
     results = TableFolder(spark, f"{state}/results", f"{_PICKS}, content_type string, content string, {_OUTCOME}")
-    responses = read_table(spark, archive, "web_responses")
     with staging_scope(spark):
+        fetch = archive_fetcher(spark, archive)
         policies = stage(host_policies(read_table(spark, robots, "robots_files"), agent))
         starts = keep_allowed(start_frontier(read_table(spark, start_urls, "start_urls")), policies)
         frontier = frontiers.append(starts.drop("delay_s"), "round-0", replace=True)
@@ -81,7 +78,7 @@ def crawl_politely(
             label = f"round-{number}"
             urgent = top_k(frontier.rows, ["host"], priority(), host_cap, "slot")
             picks = seen.upsert(urgent.withColumn("round", F.lit(number)), label)
-            fetched = results.append(to_results(fetch_archived(picks, responses)), label)
-            waiting = advance_frontier(frontier.rows, fetched.rows, seen.scan(), policies)
+            fetched = results.append(to_results(fetch(picks)), label)
+            waiting = advance_frontier(frontier.rows, fetched.rows, seen.unknown, policies)
             frontier = frontiers.append(waiting, label, replace=True)
     return results.read()

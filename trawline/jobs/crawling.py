@@ -10,6 +10,7 @@ from trawline.plans.compute import spread
 from trawline.plans.ordering import earliest
 from trawline.plans.staging import stage, stage_counted
 from trawline.sources import queues
+from trawline.sources.archive import pack
 from trawline.sources.folders import TableFolder
 from trawline.sources.http import ClientFactory, standard_client
 from trawline.sources.schemas import TABLES
@@ -44,6 +45,11 @@ def triage_queue(spark: SparkSession, *, queue: str, quarantine: str) -> DataFra
     return decoded
 
 
+def pack_archive(spark: SparkSession, *, responses: str, output: str) -> None:
+    """Lay out a table of responses by URL bucket, which workers and crawl loops otherwise do each time they start."""
+    pack(spark, responses, output)
+
+
 def crawl_list(spark: SparkSession, *, start_urls: str, archive: str, output: str) -> DataFrame:
     """Crawl every entry of a URL list once against the archive and publish the results, failures included."""
     entries = read_table(spark, start_urls, "start_urls").withColumnRenamed("url", "source_url").dropna()

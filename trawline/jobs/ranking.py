@@ -1,11 +1,15 @@
 """Jobs that compute authority offline and write it back to the document store."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.operators.authority import Ranking, converged_pagerank, pagerank, usable_authority
 from trawline.operators.graph import document_edges
+from trawline.plans.components import with_ends
+from trawline.plans.staging import stage, staging_scope
 from trawline.settings import DAMPING, RANK_STEPS
+from trawline.sources.document_store import DocumentStore
+from trawline.sources.link_store import read_links
 from trawline.sources.tables import publish, read_table
 
 
@@ -37,3 +41,21 @@ def rank_documents(
     scores = ranking.ranks.select(F.col("id").alias("doc_id"), F.col("authority").alias("prior_authority"))
     publish(documents.drop("prior_authority").join(scores, "doc_id"), output)
     return ranking
+
+
+def rank_crawl(
+    spark: SparkSession, *, graph: str, metadata: str, damping: float = DAMPING, steps: int = RANK_STEPS
+) -> DataFrame:
+    """Compute PageRank on the link writer's graph and write it back to the indexer's documents, which it returns.
+
+    Only links between two live documents count. The streams may run meanwhile, and a rerun replaces the scores.
+    """
+    store = DocumentStore(spark, metadata)
+    with staging_scope(spark):
+        vertices = stage(store.documents().select(F.col("url").alias("id")))
+        edges = stage(with_ends(read_links(spark, graph), vertices, "left_semi").select("src", "dst"))
+        ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_source", "id")).groupBy("id")
+        degrees = ends.agg(F.expr("sum(1 - is_source) AS in_links"), F.expr("sum(is_source) AS out_links"))
+        ranks = pagerank(vertices, edges, steps, damping).ranks.join(degrees, "id", "left").fillna(0)
+        store.scores.append(ranks.selectExpr("id AS url", "in_links", "out_links", "authority"), replace=True)
+    return store.read()

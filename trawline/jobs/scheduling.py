@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.files import Files
+from trawline.functions.clock import instant, micros_at
 from trawline.functions.wire import web_messages
 from trawline.operators import sketches
-from trawline.operators.fetch import as_requests, fetch_live
+from trawline.operators.fetch import as_requests, open_fetcher
 from trawline.operators.frontier import choose_round, dispatched_sightings, pending_urls, seen_urls, with_fetch_times
-from trawline.operators.robots import host_policies, hosts_to_refresh, merge_robots_responses, rule_rows
+from trawline.operators.robots import host_policies, hosts_to_refresh, refreshed_files, rule_rows, with_robots_outcome
 from trawline.plans.staging import stage_counted, staging_scope, write_counted
 from trawline.settings import AGENT, BUDGET_PERCENT, HOST_CAP
 from trawline.sources.folders import PartFolder
@@ -31,13 +32,26 @@ def compile_robots(spark: SparkSession, *, robots: str, output: str, agent: str
 
 
 def refresh_robots(
-    spark: SparkSession, *, crawl_state: str, robots: str, output: str, open_client: ClientFactory = standard_client
+    spark: SparkSession,
+    *,
+    crawl_state: str,
+    robots: str,
+    output: str,
+    archive: str | None = None,
+    now: str | None = None,
+    open_client: ClientFactory = standard_client,
 ) -> DataFrame:
-    """Fetch robots.txt from the live hosts of the frontier whose cached file is missing or old; publish all files."""
-    cached = read_table(spark, robots, "robots_files")
-    due = hosts_to_refresh(pending_urls(read_table(spark, crawl_state, "crawl_state")), cached, F.current_timestamp())
-    requests = stage_counted(as_requests(due.select("host", F.col("robots_url").alias("source_url"))))
-    return publish(merge_robots_responses(cached, fetch_live(requests, open_client)), output)
+    """Fetch robots.txt for the hosts of the frontier whose cached file is missing or old, and publish all files.
+
+    Files come from an `archive` of responses, or else from the live hosts. `now` is a time in ISO 8601 and by default
+    the present. The result is a robots table with the `outcome` for each host, which a running coordinator picks up.
+    """
+    cached, time = read_table(spark, robots, "robots_files"), instant(micros_at(now))
+    due = hosts_to_refresh(pending_urls(read_table(spark, crawl_state, "crawl_state")), cached, time)
+    with staging_scope(spark):
+        requests = stage_counted(as_requests(due.select("host", F.col("robots_url").alias("source_url"))))
+        responses = open_fetcher(spark, archive, not archive, open_client)(requests)
+        return publish(refreshed_files(cached, with_robots_outcome(responses, live=not archive), time), output)
 
 
 def merge_seen(spark: SparkSession, *, crawl_state: str, queue: str, seen: str) -> DataFrame:
@@ -74,10 +88,10 @@ def dispatch_next(
     """
     store = SeenSet(spark, seen)
     with staging_scope(spark):
-        pending = pending_urls(read_table(spark, crawl_state, "crawl_state")).join(store.scan(), "url", "left_anti")
+        pending = store.unknown(pending_urls(read_table(spark, crawl_state, "crawl_state")))
         policies = host_policies(read_table(spark, robots, "robots_files"), agent)
         chosen, judged = choose_round(pending, policies, host_cap, budget_percent)
-        scheduled = with_fetch_times(chosen, store.scan())
+        scheduled = with_fetch_times(chosen, store.busy_hosts())
         dispatched = store.dispatch(scheduled, queue, label).rows
         publish(judged.where("allowed").drop("allowed").join(dispatched, "url", "left_anti"), frontier)
         publish(judged.where("NOT allowed").drop("allowed"), denied)

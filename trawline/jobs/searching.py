@@ -6,6 +6,7 @@ from trawline.operators.quality import judged_results, weight_trials
 from trawline.operators.scoring import QueryBatch, distinct_queries
 from trawline.operators.search import search, stored_authority, with_snippets
 from trawline.settings import CANDIDATES, RELEVANCE_WEIGHT, RESULTS
+from trawline.sources.document_store import read_documents
 from trawline.sources.index_store import open_index
 from trawline.sources.tables import publish, read_table
 
@@ -23,6 +24,7 @@ def answer_queries(
 ) -> DataFrame:
     """Publish the best results, with titles and snippets, for each distinct query of a search log.
 
+    `index` and `docs` are those of `index_documents`, or the `index` and `metadata` of a streaming indexer.
     `tuning` is the output of `tune_weight`; without it, relevance has its default weight.
     """
     asked = distinct_queries(read_table(spark, queries, "search_log"))
@@ -39,7 +41,7 @@ def answers_to(
 ) -> DataFrame:
     """What `answer_queries` publishes, for any DataFrame of distinct `query_text` values."""
     spark = queries.sparkSession
-    documents = read_table(spark, docs, "page_docs")
+    documents = read_documents(spark, docs)
     batch = QueryBatch(open_index(spark, index), queries)
     hits = search(batch, stored_authority(documents), results, candidates, relevance_weight(spark, tuning))
     answers = with_snippets(hits, documents).withColumnRenamed("doc", "doc_id")

@@ -1,10 +1,10 @@
 """Fetching: from requested URLs to crawl results, against an archive of responses or against live servers."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,7 @@ from trawline.plans.compute import spread, spread_rows
 from trawline.plans.joins import lookup
 from trawline.plans.staging import Counted, stage_counted
 from trawline.session import shuffle_width
+from trawline.sources.archive import open_archive
 from trawline.sources.http import Client, ClientFactory, Response
 
 RESPONSE_COLUMNS = pa.schema(
@@ -35,9 +36,13 @@ RESPONSE_COLUMNS = pa.schema(
         "error": pa.string(),
     }
 )
-RESPONSES_IN_MEMORY = 256
+# A task holds this many responses for each of its connections before it passes them on.
+RESPONSES_PER_CONNECTION = 4
 NOT_ARCHIVED = "not in the archive"
 
+# Adds the columns of a response to stored requests for a canonical `url`.
+Fetcher = Callable[[Counted], DataFrame]
+
 
 def as_requests(rows: DataFrame) -> DataFrame:
     """Prepare rows with a `source_url` for fetching: add the canonical `url` to request, or `url_error`."""
@@ -70,8 +75,8 @@ def fetch_live(requests: Counted, open_client: ClientFactory, connections: int =
         client = open_client()
         with ThreadPoolExecutor(connections) as pool:
             for batch in batches:
-                for start in range(0, batch.num_rows, RESPONSES_IN_MEMORY):
-                    asked = batch.slice(start, RESPONSES_IN_MEMORY)
+                for start in range(0, batch.num_rows, connections * RESPONSES_PER_CONNECTION):
+                    asked = batch.slice(start, connections * RESPONSES_PER_CONNECTION)
                     replies = list(pool.map(lambda url: get(client, url), asked["url"].to_pylist()))
                     got = pa.RecordBatch.from_pylist(replies, RESPONSE_COLUMNS)
                     yield pa.record_batch(asked.columns + got.columns, asked.schema.names + got.schema.names)
@@ -81,6 +86,20 @@ def fetch_live(requests: Counted, open_client: ClientFactory, connections: int =
     return requests.rows.repartition(tasks).mapInArrow(fetch, schema)
 
 
+def open_fetcher(spark: SparkSession, archive: str | None, live: bool, open_client: ClientFactory) -> Fetcher:
+    """Fetch `live`, or from an `archive` of which each call reads only the buckets that hold its URLs."""
+    if live == bool(archive):
+        raise ValueError("choose either an archive or live fetching")
+    if live:
+        return lambda requests: fetch_live(requests, open_client)
+    return archive_fetcher(spark, archive)
+
+
+def archive_fetcher(spark: SparkSession, archive: str) -> Fetcher:
+    packed = open_archive(spark, archive)
+    return lambda requests: fetch_archived(requests, packed.near(requests))
+
+
 def classify(responses: DataFrame) -> DataFrame:
     """Add the `status` and `content` of each response.
 
@@ -112,19 +131,6 @@ def crawl(rows: DataFrame, archive: DataFrame) -> DataFrame:
     return to_results(fetch_archived(stage_counted(as_requests(rows)), archive))
 
 
-def archive_outcomes(archive: DataFrame) -> DataFrame:
-    """The `status` and `discovered_urls` that fetching each archived `url` gives."""
-    return to_results(spread(archive)).select("url", "status", "discovered_urls")
-
-
-def recall_outcomes(requests: Counted, outcomes: DataFrame) -> DataFrame:
-    """Crawl canonical URLs by looking them up in `archive_outcomes`."""
-    missing = make_status(FETCH_ERROR, error=F.lit(REQUEST_ERROR_PREFIX + NOT_ARCHIVED))
-    return lookup(requests, outcomes, "url", "left").withColumns(
-        {"status": F.coalesce("status", missing), "discovered_urls": F.coalesce("discovered_urls", F.array())}
-    )
-
-
 def _readable_pages(responses: DataFrame) -> DataFrame:
     readable = F.col("http_status").between(200, 299) & F.col("error").isNull() & F.col("body").isNotNull()
     return spread(responses.where(readable).select("url", "body"))

@@ -1,17 +1,19 @@
 """The frontier: which URLs are still to be crawled, in what order and at what pace."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.functions.clock import DAY, SECOND, add_micros, exact_micros
+from trawline.functions.clock import END_OF_TIME, SECOND, exact_micros
 from trawline.functions.urls import is_web_url, keep_web_urls, url_host, with_parsed_url
 from trawline.operators.robots import keep_allowed, with_delay, with_verdict
 from trawline.plans.ordering import OrderedGroups, position, top_k
 from trawline.plans.staging import stage_counted
 from trawline.settings import BUDGET_PERCENT, HOST_CAP
 
-# An absurd crawl delay must not push a schedule past what a timestamp can hold.
-LONGEST_WAIT = 7000 * 365 * DAY
+# From here on a delay is rounded up to whole seconds, since its microseconds no longer fit an exact decimal.
+COARSE_DELAY_S = 1e11
 
 
 def priority() -> list[Column]:
@@ -88,17 +90,23 @@ def choose_round(
     return chosen.select("host", "url", "slot", "delay_s"), judged.rows.select(*pending.columns, "allowed")
 
 
-def with_fetch_times(slots: DataFrame, dispatched: DataFrame) -> DataFrame:
-    """Add `not_before`, and `host_free_at` one delay later, continuing each host's `dispatched` schedule."""
-    now = F.current_timestamp()
-    busy = dispatched.where(F.col("host_free_at") > now).groupBy("host").agg(F.max("host_free_at").alias("_start"))
-    delay = F.ceil(exact_micros(F.least("delay_s", F.lit(LONGEST_WAIT / SECOND))))
+def with_fetch_times(slots: DataFrame, busy_hosts: DataFrame) -> DataFrame:
+    """Add `not_before`, and `host_free_at` one delay later, continuing the schedules of the hosts that are busy.
+
+    A URL whose turn lies beyond the range of timestamps is marked `never_due`, and has `END_OF_TIME` as its time.
+    """
+    whole_seconds = F.ceil(F.least("delay_s", F.lit(END_OF_TIME / SECOND))).cast("decimal(13,0)")
+    delay = F.when(F.col("delay_s") < COARSE_DELAY_S, F.ceil(exact_micros(F.col("delay_s"))))
+    start = F.unix_micros(F.coalesce("_start", F.current_timestamp()))
 
     def after(delays: Column) -> Column:
-        return add_micros(F.coalesce("_start", now), F.least(delays * delay, F.lit(LONGEST_WAIT)).cast("bigint"))
+        micros = start + delays * delay.otherwise(whole_seconds * SECOND)
+        return F.timestamp_micros(F.least(micros, F.lit(END_OF_TIME)).cast("bigint"))
 
     times = {"not_before": after(F.col("slot") - 1), "host_free_at": after(F.col("slot"))}
-    return slots.join(busy.hint("rebalance"), "host", "left").withColumns(times).drop("_start")
+    continued = slots.join(busy_hosts.selectExpr("host", "host_free_at AS _start").hint("rebalance"), "host", "left")
+    never_due = F.unix_micros("not_before") == END_OF_TIME
+    return continued.withColumns(times).withColumn("never_due", never_due).drop("_start")
 
 
 def web_links(results: DataFrame, *columns: str) -> DataFrame:
@@ -112,8 +120,10 @@ def start_frontier(start_urls: DataFrame) -> DataFrame:
     return urls.withColumns({"depth": F.lit(0), "inlinks": F.lit(0).cast("bigint")})
 
 
-def advance_frontier(frontier: DataFrame, results: DataFrame, fetched: DataFrame, policies: DataFrame) -> DataFrame:
-    """The frontier after one round: its permitted new links come in, and all `fetched` URLs go out.
+def advance_frontier(
+    frontier: DataFrame, results: DataFrame, keep_unfetched: Callable[[DataFrame], DataFrame], policies: DataFrame
+) -> DataFrame:
+    """The frontier after one round: its permitted new links come in, and all fetched URLs go out.
 
     A page is fetched once and lists a link once, so adding up `inlinks` from round to round counts distinct pages.
     """
@@ -123,7 +133,7 @@ def advance_frontier(frontier: DataFrame, results: DataFrame, fetched: DataFrame
         .unionByName(offers)
         .groupBy("url")
         .agg(F.min("depth").alias("depth"), F.sum("inlinks").alias("inlinks"))
-        .join(fetched, "url", "left_anti")
+        .transform(keep_unfetched)
         .withColumn("host", url_host(F.col("url")))
     )
     return keep_allowed(merged, policies).select(*frontier.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trawline.functions.clock import SECOND, add_micros
 from trawline.functions.status import content_hash, has_body
 from trawline.operators.pages import FETCH_ORDER
-from trawline.plans.ordering import OrderedGroups, previous, running_sum
+from trawline.plans.ordering import OrderedGroups, latest, previous, running_sum
 from trawline.plans.staging import stage
 
 MIN_RECRAWL_S = 3600
@@ -48,6 +48,13 @@ def recrawl_plan(results: DataFrame, min_s: int = MIN_RECRAWL_S, max_s: int = MA
     )
 
 
+def due_pages(results: DataFrame, now: Column) -> DataFrame:
+    """The `source_url` of each page whose revisit is due, with the hash of the last content seen as `last_sha256`."""
+    hashed = results.where(has_body()).select("source_url", *FETCH_ORDER, content_hash().alias("last_sha256"))
+    due = recrawl_plan(results).where(F.col("due_at") <= now)
+    return latest(hashed, ["source_url"], FETCH_ORDER).join(due, "source_url", "left_semi").drop(*FETCH_ORDER)
+
+
 def version_history(results: DataFrame) -> DataFrame:
     """Condense each URL's runs of equal outcome and content into numbered versions with their periods of validity."""
     state = F.struct("status.kind", "status.http_code", content_hash().alias("content_sha256"))

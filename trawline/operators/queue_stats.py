@@ -7,6 +7,7 @@ from trawline.functions.clock import SECOND, floor_time, seconds_between
 from trawline.functions.wire import web_messages
 from trawline.plans.ordering import OrderedGroups, previous, running_sum
 from trawline.plans.staging import stage_counted
+from trawline.session import shuffle_width
 
 DIRECTIONS = ("produced", "consumed")
 MIB = 2**20
@@ -47,25 +48,39 @@ def _lag(backlog: Column) -> Column:
     return F.greatest(backlog, F.lit(0))
 
 
-def lag_timeline(ticks: DataFrame) -> DataFrame:
-    """From the counts of each topic's active seconds, a row with the `lag` for every second, idle ones included."""
+def continued_timeline(known: DataFrame, events: DataFrame, since: Column) -> DataFrame:
+    """Add `counted_events`, none before `since`, to a timeline: each second's counts and the `backlog` after it.
+
+    `known` holds the timeline from `since` on, or its last second for a topic that ends earlier. Idle seconds get rows
+    too, and a long idle stretch is shared among the tasks.
+    """
+    opening = F.when(F.col("tick") <= since, F.col("backlog") - _net_writes())
+    counts = events.groupBy("topic", "tick").agg(*direction_counts())
+    both = counts.unionByName(known.withColumn("opening", opening), allowMissingColumns=True)
+    ticks = both.groupBy("topic", "tick").agg(*[F.sum(name).alias(name) for name in (*DIRECTIONS, "opening")]).fillna(0)
+
     second, tick = F.col("second"), F.unix_seconds("tick")
-    since = F.coalesce(F.unix_seconds("previous_tick") + 1, tick)
+    first = F.coalesce(F.unix_seconds("previous_tick") + 1, tick)
     active = second == tick
     return (
         OrderedGroups.of(ticks, ["topic"], ["tick"])
-        .scan(backlog=running_sum(_net_writes()), previous_tick=previous(F.col("tick")))
-        .rows.withColumn("second", F.explode(F.sequence(since, tick, F.lit(IDLE_SECONDS_PER_ARRAY).cast("bigint"))))
+        .scan(backlog=running_sum(_net_writes() + F.col("opening")), previous_tick=previous(F.col("tick")))
+        .rows.withColumn("second", F.explode(F.sequence(first, tick, F.lit(IDLE_SECONDS_PER_ARRAY).cast("bigint"))))
+        .repartition(shuffle_width(known.sparkSession), "topic", F.floor(second / IDLE_SECONDS_PER_ARRAY))
         .withColumn("second", F.explode(F.sequence(second, F.least(second + IDLE_SECONDS_PER_ARRAY - 1, tick))))
         .select(
             "topic",
             F.timestamp_seconds(second).alias("tick"),
             *[F.when(active, F.col(direction)).otherwise(0).alias(direction) for direction in DIRECTIONS],
-            _lag(F.col("backlog") - F.when(active, 0).otherwise(_net_writes())).alias("lag"),
+            (F.col("backlog") - F.when(active, 0).otherwise(_net_writes())).alias("backlog"),
         )
     )
 
 
+def with_lag(timeline: DataFrame) -> DataFrame:
+    return timeline.withColumn("lag", _lag(F.col("backlog"))).drop("backlog")
+
+
 def partition_lag(events: DataFrame) -> DataFrame:
     """Each partition's totals, its backlog at the end, and its largest backlog with the first second that had it."""
     partition = ["topic", "partition_no"]

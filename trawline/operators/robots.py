@@ -5,11 +5,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.functions.clock import DAY, micros_between
+from trawline.functions.clock import DAY, instant, micros_between
 from trawline.functions.status import TOO_MANY_REQUESTS
-from trawline.functions.urls import request_target
+from trawline.functions.urls import is_web_url, request_target, url_host
 from trawline.plans.compute import evaluate_once
-from trawline.plans.ordering import latest
 from trawline.settings import AGENT, DEFAULT_DELAY_S
 
 # Patterns over a file whose comments are gone and whose every line ends in a line feed.
@@ -21,6 +20,7 @@ _GROUP = rf"{_BY_LINE}(?={_AGENT_FIELD})(?:(?!{_RULE_FIELD}).*+\n)*+(?:(?!{_AGEN
 # How long a cached file may be relied on, and what applies to a host whose file cannot be reached at all.
 CACHE_LIFETIME = DAY
 DENY_EVERYTHING = "User-agent: *\nDisallow: /\n"
+UNREACHABLE = "unreachable"
 
 # Stands for the end of a URL in patterns and in request targets, neither of which can contain it.
 _END = "\n"
@@ -50,10 +50,11 @@ def _rules(field: str) -> Column:
     return F.transform(F.array_distinct(_values("_lines", field, r".*[^ \t\n]")), compile_rule)
 
 
-def host_policies(robots_files: DataFrame, agent: str = AGENT) -> DataFrame:
+def host_policies(robots_files: DataFrame, agent: str = AGENT, site: str = "host") -> DataFrame:
     """One row per file: which groups `matched`, their `rules`, and `delay_s` with whether it was `declared`.
 
     Groups that name the agent replace those for `*`. Each file is parsed within its own row, without a shuffle.
+    `site` is the column that says whose file it is.
     """
     body = F.concat(F.coalesce("body", F.lit("")), F.lit("\n"))
     lines = F.replace(F.regexp_replace(body, r"\A\x{feff}|#[^\r\n]*+", ""), F.lit("\r"), F.lit("\n"))
@@ -65,7 +66,7 @@ def host_policies(robots_files: DataFrame, agent: str = AGENT) -> DataFrame:
         .withColumns({"_named": _groups_naming(agent), "_wildcard": _groups_naming("*")})
         .withColumn("_lines", F.array_join(F.when(F.size(named) > 0, named).otherwise(wildcard), ""))
         .select(
-            "host",
+            site,
             matched.alias("matched"),
             delay.isNotNull().alias("declared"),
             F.coalesce(delay, F.lit(DEFAULT_DELAY_S)).alias("delay_s"),
@@ -85,8 +86,8 @@ def with_delay(rows: DataFrame, policies: DataFrame) -> DataFrame:
     return rows.join(policies.select("host", "delay_s"), "host", "left").fillna({"delay_s": DEFAULT_DELAY_S})
 
 
-def with_verdict(rows: DataFrame, policies: DataFrame, url: str = "url") -> DataFrame:
-    """Add whether the canonical `url` is `allowed` by its `host`, the deciding `pattern`, and the host's `delay_s`.
+def with_verdict(rows: DataFrame, policies: DataFrame, url: str = "url", site: str = "host") -> DataFrame:
+    """Add whether the canonical `url` is `allowed` by its `site`, the deciding `pattern`, and the site's `delay_s`.
 
     A host's rules travel as one array, so the join adds no rows. A null URL, one that did not parse, is not allowed.
     """
@@ -100,7 +101,7 @@ def with_verdict(rows: DataFrame, policies: DataFrame, url: str = "url") -> Data
         end = F.aggregate(rule["pieces"], F.length(rule["prefix"]) + 1, find_next)
         return target.startswith(rule["prefix"]) & end.isNotNull()
 
-    joined = rows.join(policies.select("host", "delay_s", "rules"), "host", "left")
+    joined = rows.join(policies.select(site, "delay_s", "rules"), site, "left")
     targeted = evaluate_once(joined, "_target", F.concat(request_target(F.col(url)), F.lit(_END)))
     allowed = target.isNotNull() & ~F.col("_rule.deny").eqNullSafe(True)
     return (
@@ -116,10 +117,22 @@ def keep_allowed(rows: DataFrame, policies: DataFrame) -> DataFrame:
     return with_verdict(rows, policies).where("allowed").drop("allowed", "pattern")
 
 
+def robots_url_of(url: Column) -> Column:
+    """Where the rules for a canonical web URL lie: at its scheme, host and port, without any login."""
+    return F.regexp_replace(url, r"(?s)\A([^:]*+://)(?:[^/?@]*+@)?+([^/?]*+).*", "$1$2/robots.txt")
+
+
 def hosts_to_refresh(pending: DataFrame, robots_files: DataFrame, now: Column) -> DataFrame:
-    """The hosts with `pending` URLs whose file is missing or too old to rely on, with the `robots_url` to fetch."""
-    # The greatest origin of a host is an https one, if it has any.
-    robots_url = F.concat(F.max(F.substring_index("url", "/", 3)), F.lit("/robots.txt"))
+    """The hosts with `pending` URLs whose file is missing or too old to rely on, with the `robots_url` to fetch.
+
+    That file will govern the whole host, so among the origins of its URLs the default port comes first, then HTTPS.
+    """
+    url, host = F.col("url"), F.col("host")
+    offered = robots_url_of(url)
+    has_port = ~offered.endswith(F.concat(F.lit("//"), host, F.lit("/robots.txt")))
+    candidate = F.struct(has_port.alias("has_port"), url.startswith("http:").alias("is_plain"), offered.alias("url"))
+    best = F.min(F.when(is_web_url(url) & (url_host(url) == host), candidate))["url"]
+    robots_url = F.coalesce(best, F.format_string("https://%s/robots.txt", host))
     return (
         pending.groupBy("host")
         .agg(robots_url.alias("robots_url"), F.count("*").alias("pending_urls"))
@@ -128,18 +141,31 @@ def hosts_to_refresh(pending: DataFrame, robots_files: DataFrame, now: Column) -
     )
 
 
-def merge_robots_responses(robots_files: DataFrame, responses: DataFrame) -> DataFrame:
-    """Update cached files from one response for each of some hosts.
+def with_robots_outcome(responses: DataFrame, live: bool) -> DataFrame:
+    """Add the `outcome` of each request for a robots.txt, and replace its `body` by the rules that follow from it.
 
-    A 2xx answer is the new file, and a 4xx answer other than 429 means that there is none. After any other outcome
-    the cached file stays; a host without one is closed, by an entry so old that the next refresh tries it again.
+    A 2xx answer is `fetched`, and after a 4xx answer the file is `absent` and everything allowed. Anything else leaves
+    the site `unreachable` and closed, as does being throttled by a `live` server, which can be asked again later.
     """
     code = F.col("http_status")
-    found = code.between(200, 299) & F.col("error").isNull()
-    absent = code.between(400, 499) & (code != TOO_MANY_REQUESTS)
-    fetched = responses.select(
+    is_fetched = code.between(200, 299) & F.col("error").isNull()
+    is_absent = code.between(400, 499) & ~(F.lit(live) & (code == TOO_MANY_REQUESTS))
+    outcome = F.when(is_fetched, "fetched").when(is_absent, "absent").otherwise(UNREACHABLE)
+    body = F.when(is_fetched, F.coalesce("body", F.lit(""))).when(is_absent, None).otherwise(DENY_EVERYTHING)
+    return responses.withColumns({"outcome": outcome, "body": body})
+
+
+def refreshed_files(robots_files: DataFrame, answers: DataFrame, now: Column) -> DataFrame:
+    """Cached files updated from one of `with_robots_outcome` for each of some hosts; the others' `outcome` is `kept`.
+
+    An unreachable host keeps its file. If it has none, it gets a `stand_in` that closes it and is always overdue.
+    """
+    outcome = F.coalesce("outcome", F.lit("kept"))
+    is_new, is_stand_in = outcome.isin("fetched", "absent"), (outcome == UNREACHABLE) & F.col("fetched_at").isNull()
+    return robots_files.join(answers.selectExpr("host", "outcome", "body AS answer"), "host", "full").select(
         "host",
-        F.when(found | absent, F.current_timestamp()).otherwise(F.timestamp_micros(F.lit(0))).alias("fetched_at"),
-        F.when(found, F.col("body")).when(absent, None).otherwise(DENY_EVERYTHING).alias("body"),
+        F.when(is_new, now).when(is_stand_in, instant(0)).otherwise(F.col("fetched_at")).alias("fetched_at"),
+        F.when(is_new | is_stand_in, F.col("answer")).otherwise(F.col("body")).alias("body"),
+        outcome.alias("outcome"),
+        is_stand_in.alias("stand_in"),
     )
-    return latest(robots_files.unionByName(fetched), ["host"], ["fetched_at"])

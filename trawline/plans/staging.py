@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -124,6 +124,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return stage_counted(rows).rows
 
 
+def stage_beyond_scope(rows: DataFrame) -> DataFrame:
+    """`stage` for a table that must outlive the enclosing `staging_scope`."""
+    return Context().run(stage, rows)
+
+
 def checkpoint_counted(rows: DataFrame, **measures: Column) -> Counted:
     """Like `stage_counted`, as a reliable checkpoint: it keeps the partitioning but does not learn the size."""
     shared_root(rows.sparkSession)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.functions import wire
 from trawline.functions.links import with_discovered_urls
 from trawline.functions.status import stored_code
 from trawline.functions.urls import url_host, url_scheme, with_parsed_url
@@ -13,7 +12,7 @@ from trawline.plans.compute import spread
 from trawline.queries.workspace import Workspace
 from trawline.sources.queues import RESULT_TOPIC, URL_TOPIC, read_queue
 from trawline.streaming.crawl_loop import crawl_continuously
-from trawline.streaming.worker import start_worker
+from trawline.streaming.worker import read_results, start_worker
 
 
 def _flat_results(results: DataFrame, key: str) -> DataFrame:
@@ -102,12 +101,12 @@ def crawl_url_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_worker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the crawl worker over the URL queue, and return the results that it published."""
+    """Run the crawl worker over the URL queue, and return the results that it published or had to quarantine."""
     work = Workspace(spark, data_dir)
-    output = work.output(RESULT_TOPIC.name)
+    places = {"output": work.output(RESULT_TOPIC.name), "quarantine": work.output("quarantine")}
     sources = {"queue": work.source("url_messages"), "archive": work.source("web_responses")}
-    start_worker(spark, **sources, output=output, **work.outputs("quarantine", "progress")).awaitTermination()
-    return _flat_results(wire.decode_result_messages(read_queue(spark, output)), "msg_id")
+    start_worker(spark, **sources, **places, progress=work.output("progress")).awaitTermination()
+    return _flat_results(read_results(spark, **places), "msg_id")
 
 
 def encode_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +149,6 @@ def polite_crawl_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continuous_crawl_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run worker and coordinator as streams that feed each other until both are idle; return what was fetched."""
-    messages = crawl_continuously(spark, **_polite_crawl_locations(Workspace(spark, data_dir)))
+    results = crawl_continuously(spark, **_polite_crawl_locations(Workspace(spark, data_dir)))
     url = F.col("source_url")
-    return wire.decode_result_messages(messages).select(
-        url.alias("url"), url_host(url).alias("host"), "status.kind", "status.http_code"
-    )
+    return results.select(url.alias("url"), url_host(url).alias("host"), "status.kind", "status.http_code")

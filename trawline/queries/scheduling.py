@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.functions.clock import SECOND, iso_time
 from trawline.jobs import scheduling
 from trawline.operators import frontier
 from trawline.operators.history import recrawl_plan
 from trawline.operators.pages import unseen_contents
 from trawline.operators.robots import host_policies, hosts_to_refresh
 from trawline.operators.sketches import estimate_host_urls
+from trawline.plans.staging import stage
 from trawline.queries.workspace import Workspace
 from trawline.settings import AGENT
 from trawline.sources.queues import URL_TOPIC, read_queue
 from trawline.sources.seen_set import SeenSet
 from trawline.streaming.coordinator import start_coordinator, start_deduplicator
+from trawline.streaming.releaser import Releaser, start_releaser
 from trawline.streaming.traffic import read_schedule, start_rate_limiter
 
 _BINDING_LINES = rf"""
@@ -92,16 +95,51 @@ def robots_refresh_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts_to_refresh(frontier.pending_urls(crawl_state), work.read("robots_files"), now)
 
 
-ROBOTS_TO_REFRESH_SQL = f"""
-WITH {_PENDING}
-SELECT host, max(array_to_string(split(url, '/')[:3], '/')) || '/robots.txt' AS robots_url, count(*) AS pending_urls,
-       fetched_at AS cached_at
-FROM pending LEFT JOIN robots_files USING (host)
+ROBOTS_TO_REFRESH_SQL = rf"""
+WITH {_PENDING},
+origins AS (
+    SELECT host,
+           regexp_extract(url, '^(https?)://(?:[^/?@]*@)?(\[[^\]]*\]|[^/?:]+)([^/?]*)', ['scheme', 'name', 'port']) AS o
+    FROM pending)
+SELECT host, coalesce(first(o.scheme || '://' || host || o.port || '/' ORDER BY o.port != '', o.scheme DESC, o.port)
+                      FILTER (o.name = host AND host != ''), 'https://' || host || '/') || 'robots.txt' AS robots_url,
+       count(*) AS pending_urls, fetched_at AS cached_at
+FROM origins LEFT JOIN robots_files USING (host)
 WHERE fetched_at IS NULL OR epoch_us(fetched_at) < (SELECT max(epoch_us(found_at)) FROM crawl_state) - 86400e6
 GROUP BY host, fetched_at
 """
 
 
+def _latest_micros(rows: DataFrame, time: str) -> int:
+    return rows.agg(F.max(F.unix_micros(time))).first()[0] or 0
+
+
+def refresh_robots_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the files of `robots_refresh_list` into the cache, and count the pending URLs denied before and after."""
+    work = Workspace(spark, data_dir)
+    files = scheduling.refresh_robots(
+        spark,
+        crawl_state=work.source("crawl_state"),
+        robots=work.source("robots_files"),
+        archive=work.source("robots_responses"),
+        output=work.output("robots"),
+        now=iso_time(_latest_micros(work.read("crawl_state"), "found_at")),
+    )
+    pending, policies = stage(frontier.pending_urls(work.read("crawl_state"))), stage(host_policies(files))
+
+    def denied(rules: DataFrame, name: str) -> DataFrame:
+        return frontier.judge_urls(pending, rules).where("NOT allowed").groupBy("host").agg(F.count("*").alias(name))
+
+    really_cached = [F.when(~F.col("stand_in"), F.col(name)).alias(name) for name in ("fetched_at", "body")]
+    return (
+        files.select("host", "outcome", *really_cached)
+        .join(policies.select("host", "delay_s"), "host")
+        .join(denied(host_policies(work.read("robots_files")), "denied_before"), "host", "left")
+        .join(denied(policies, "denied_after"), "host", "left")
+        .fillna(0)
+    )
+
+
 def filter_unseen_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web URLs that fetched pages link to and that were never dispatched."""
     work = Workspace(spark, data_dir)
@@ -186,7 +224,17 @@ def coordinator_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         output=work.output(URL_TOPIC.name),
         **work.outputs("seen", "quarantine", "progress"),
     ).awaitTermination()
-    return SeenSet(spark, work.output("seen")).read().select("url", "host", "delay_s", "not_before")
+    scheduled = SeenSet(spark, work.output("seen")).scan().where("not_before IS NOT NULL")
+    return scheduled.select("url", "host", "delay_s", "not_before")
+
+
+def release_due_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the releaser until the second of the schedule's last entry, and return what is released and what waits."""
+    work = Workspace(spark, data_dir)
+    last_tick = (_latest_micros(work.read("scheduled_urls"), "scheduled_at") + SECOND - 1) // SECOND * SECOND
+    places = {"schedule": work.source("scheduled_urls"), "output": work.output(URL_TOPIC.name)}
+    start_releaser(spark, **places, **work.outputs("state", "progress"), clock=iso_time(last_tick)).awaitTermination()
+    return Releaser(spark, work.output("state")).entries()
 
 
 def stream_first_seen_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from trawline.jobs import storage
 from trawline.operators.history import version_history
 from trawline.queries.workspace import Workspace
 from trawline.sources.content_store import ContentStore
+from trawline.sources.link_store import read_links
 from trawline.sources.page_table import read_pages
-from trawline.streaming.stores import read_links, start_link_writer, start_page_writer
+from trawline.streaming.stores import start_link_writer, start_page_writer
 
 
 def _page_table_copy(work: Workspace) -> dict[str, str]:

@@ -1,0 +1,91 @@
+"""Tables that are looked up by key far more often than they are read whole."""
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trawline.plans.joins import prefilter
+from trawline.plans.staging import Counted, stage_counted, write_counted
+from trawline.sources.folders import Part, TableFolder
+
+ROWS_PER_BUCKET = 2**19
+
+_LAYOUT = "_buckets.json"
+
+
+class BucketedFolder(TableFolder):
+    """A table whose large parts are split into folders by a hash of `key`, so that a lookup opens only some of them.
+
+    Each part has the power of two of buckets that suits its size, and a part that fits one bucket stays as it is. The
+    cost of a lookup therefore follows the number of keys that are asked for, and not the size of the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        key: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        row_weight: int = 1,
+    ):
+        super().__init__(spark, location, schema, combine)
+        self._key, self._row_weight = key, row_weight
+        self._opened: dict[str, tuple[int, DataFrame | None]] = {}
+
+    def scan(self, parts: list[Part] | None = None) -> DataFrame:
+        return self._scan_buckets(self.parts() if parts is None else parts, lambda _: F.lit(True))
+
+    def near(self, probes: Counted) -> DataFrame:
+        """The uncombined rows of the buckets in which the keys of `probes` lie. Only bucket numbers are collected."""
+        parts = self.parts()
+        finest = self._most_buckets(parts)
+        asked = probes.rows.select(self._bucket(finest)).distinct().collect() if finest > 1 else []
+
+        def is_asked(buckets: int) -> Column:
+            return F.expr(f"bucket IN ({', '.join({str(bucket % buckets) for (bucket,) in asked}) or -1})")
+
+        return self._scan_buckets(parts, is_asked)
+
+    def matching(self, probes: Counted) -> DataFrame:
+        """`near`, thinned during the scan to the rows that may have one of the keys."""
+        return prefilter(self.near(probes), probes, self._key)
+
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks."""
+        if self._most_buckets(self.parts()) == 1:
+            return rows.join(self.scan().select(self._key), self._key, "left_anti")
+        probes = stage_counted(rows)
+        return probes.rows.join(self.matching(probes).select(self._key), self._key, "left_anti")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(buckets)).cast("int")
+
+    def _write(self, rows: DataFrame, path: str, expected_rows: int) -> int:
+        buckets = 1 << (expected_rows * self._row_weight // ROWS_PER_BUCKET).bit_length()
+        if buckets == 1:
+            return write_counted(rows, path)
+        dealt = rows.withColumn("bucket", self._bucket(buckets)).repartitionById(buckets, "bucket")
+        count = write_counted(dealt, path, "bucket")
+        self._files.write_json(f"{path}/{_LAYOUT}", {"buckets": buckets})
+        return count
+
+    def _open(self, part: Part) -> tuple[int, DataFrame | None]:
+        """A part's number of buckets and, if it has several, its rows. Parts never change, so each is listed once."""
+        if part.path not in self._opened:
+            layout, reader = f"{part.path}/{_LAYOUT}", self.spark.read.schema(f"{self.schema}, bucket int")
+            is_split = part.count and self._files.exists(layout)
+            opened = (self._files.read_json(layout)["buckets"], reader.parquet(part.path)) if is_split else (1, None)
+            self._opened[part.path] = opened
+        return self._opened[part.path]
+
+    def _most_buckets(self, parts: list[Part]) -> int:
+        self._opened = {part.path: self._open(part) for part in parts}
+        return max((buckets for buckets, _ in self._opened.values()), default=1)
+
+    def _scan_buckets(self, parts: list[Part], is_wanted: Callable[[int], Column]) -> DataFrame:
+        whole = super().scan([part for part in parts if self._open(part)[0] == 1])
+        split = [rows.where(is_wanted(buckets)) for buckets, rows in map(self._open, parts) if buckets > 1]
+        return reduce(DataFrame.union, [rows.drop("bucket") for rows in split], whole)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.functions.status import has_body
+from trawline.plans.joins import prefilter
 from trawline.plans.ordering import latest
+from trawline.plans.staging import Counted
 from trawline.sources.folders import TableFolder
 
 SCHEMA = (
@@ -15,6 +17,16 @@ SCHEMA = (
 _VERSION = ("fetched_at", "result_id")
 
 
+def _bodies_of(results: DataFrame) -> DataFrame:
+    key = F.sha2("source_url", 256).alias("content_key")
+    columns = "source_url", "result_id", "fetched_at", "content_type", F.col("content").cast("binary")
+    return latest(results.where(has_body()).select(key, *columns), ["content_key"], _VERSION)
+
+
+def _located(stored: DataFrame, has_files: bool) -> DataFrame:
+    return stored.withColumn("location", F.col("_metadata.file_path") if has_files else F.lit(None).cast("string"))
+
+
 class ContentStore:
     """Bodies packed into Parquet files that are sorted by key, because billions of small objects are unmanageable.
 
@@ -28,27 +40,44 @@ class ContentStore:
 
     def put(self, results: DataFrame) -> int:
         """Store each URL's latest body unless the store has it or a later one. Returns the number of new bodies."""
-        key = F.sha2("source_url", 256).alias("content_key")
-        bodies = results.where(has_body()).select(
-            key, "source_url", "result_id", "fetched_at", "content_type", F.col("content").cast("binary")
-        )
         held = self.pointers().select("content_key", F.struct(*_VERSION).alias("held"))
         fresh = (
-            latest(bodies, ["content_key"], _VERSION)
+            _bodies_of(results)
             .join(held, "content_key", "left")
             .where(F.col("held").isNull() | (F.struct(*_VERSION) > F.col("held")))
         )
         return self._folder.append(fresh.drop("held").sortWithinPartitions("content_key")).count
 
+    def offload(self, results: DataFrame, label: str) -> DataFrame:
+        """Store the bodies of one stored batch of a worker's results, and return the results with pointers instead."""
+        versions = results.withColumns({"result_id": F.col("msg_id"), "fetched_at": F.current_timestamp()})
+        stored = self._folder.append(_bodies_of(versions).sortWithinPartitions("content_key"), label)
+        locations = _located(stored.rows, stored.count > 0).select("source_url", "content_key", "location")
+        pointed = results.join(locations, "source_url", "left")
+        # A replayed live fetch may succeed where the stored attempt failed. Its body then stays in the result.
+        has_pointer = has_body() & F.col("location").isNotNull()
+        pointer = {name: F.when(has_pointer, F.col(name)) for name in ("content_type", "content_key", "location")}
+        return pointed.withColumns(pointer | {"content": F.when(~has_pointer, F.col("content"))})
+
+    def load(self, results: Counted) -> DataFrame:
+        """Put back the `content` of a batch of results that point here. Only the files that they name are read.
+
+        What is collected is the names of those files, as for any scan. Pointers to other places are ignored.
+        """
+        named = results.rows.select("location").dropna().distinct().collect()
+        paths = [path for (location,) in named if self._folder.holds(path := unquote(location))]
+        stored = self._spark.read.schema(SCHEMA).parquet(*paths) if paths else self._folder.scan([])
+        bodies = _located(stored, bool(paths)).selectExpr("location", "content_key", "string(content) AS _body")
+        joined = results.rows.join(prefilter(bodies, results, "content_key"), ["location", "content_key"], "left")
+        return joined.withColumn("content", F.coalesce("_body", "content")).drop("_body")
+
     def pointers(self) -> DataFrame:
         """One row for each key: the fetch that its body came from, with a `location` in place of the body."""
         return latest(self.bodies().drop("content"), ["content_key"], _VERSION)
 
     def bodies(self) -> DataFrame:
         """Every stored body with its `location`, to be joined to pointers on that and `content_key`."""
-        if not any(part.count for part in self._folder.parts()):
-            return self._folder.scan().withColumn("location", F.lit(None).cast("string"))
-        return self._folder.scan().withColumn("location", F.col("_metadata.file_path"))
+        return _located(self._folder.scan(), any(part.count for part in self._folder.parts()))
 
     def get(self, location: str, content_key: str) -> bytes | None:
         """One body. Only the row groups of one file that can hold the key are read."""

@@ -7,6 +7,9 @@ are numbered, and a part's name holds the range of writes that it stands for:
     000000-000007_merged_3f9c1a2b/    hides the eight parts that it was merged from
     000008-000008_round-8_77d01c4e/   one write, with the label that makes its replay a no-op
 
+Later writes lie in numbered chapters, subfolders of a fixed number of writes each. A finished chapter is listed once at
+most, so finding the current parts looks into only the newest few, however long a stream has run.
+
 A folder takes one writer at a time and any number of readers.
 """
 
@@ -24,6 +27,7 @@ from trawline.plans.staging import Counted, write_counted
 log = logging.getLogger(__name__)
 
 MERGE_FANOUT = 8
+WRITES_PER_CHAPTER = 32
 
 _MARKER = "_COMMITTED-"
 _COMMITTED_PART = re.compile(rf"(.*/(\d+)-(\d+)_([^/]+)_[0-9a-f]+)/{_MARKER}(\d+)")
@@ -58,19 +62,34 @@ class PartFolder:
         self.spark = spark
         self._files = Files(spark, location)
         self.location = self._files.absolute(location)
+        self._finished: dict[int, list[Part]] = {}
+
+    def exists(self) -> bool:
+        return self._files.exists(self.location)
+
+    def holds(self, path: str) -> bool:
+        """Whether a path, however it is spelled, lies inside this folder."""
+        return self._files.normalized(path).startswith(f"{self.location}/")
+
+    def create(self) -> None:
+        """Make the folder, so that it can be told from other locations before its first write."""
+        self._files.make_folder(self.location)
 
     def committed(self) -> list[Part]:
         """Every complete part, hidden or not."""
-        markers = map(_COMMITTED_PART.fullmatch, self._files.find(self.location, f"[0-9]*/{_MARKER}*"))
-        return [Part(m[1], int(m[2]), int(m[3]), m[4], int(m[5])) for m in markers if m]
+        last_chapter = self._last_chapter()
+        return [part for chapter in range(last_chapter + 1) for part in self._listed(chapter, last_chapter)]
 
     def parts(self) -> list[Part]:
-        """The parts that make up the current contents, oldest first."""
+        """The parts that make up the current contents, oldest first. Chapters of hidden parts are not listed."""
         visible: list[Part] = []
-        for part in sorted(self.committed(), key=lambda part: (part.first, -part.last)):
-            if not visible or part.last > visible[-1].last:
-                visible.append(part)
-        return visible
+        chapter = last_chapter = self._last_chapter()
+        while chapter >= 0:
+            for part in sorted(self._listed(chapter, last_chapter), key=lambda part: (-part.last, part.first)):
+                if not visible or part.last < visible[-1].first:
+                    visible.append(part)
+            chapter = min(chapter - 1, (visible[-1].first - 1) // WRITES_PER_CHAPTER) if visible else chapter - 1
+        return visible[::-1]
 
     def current(self) -> Part:
         """The newest part of a folder whose writes replace each other."""
@@ -85,11 +104,11 @@ class PartFolder:
         return sorted({part.path for part in committed} - {part.path for part in self.parts()})
 
     def next_number(self) -> int:
-        return max((part.last + 1 for part in self.committed()), default=0)
+        return max((part.last + 1 for part in self.parts()), default=0)
 
     def add_part(self, write: PartWriter, label: str | None = None, replace: bool = False) -> Part:
         """Commit a part, which with `replace` hides all earlier ones. A known label returns its earlier part."""
-        committed = self.committed()
+        committed = self.committed() if label else self.parts()
         number = max((part.last + 1 for part in committed), default=0)
         replayed = next((part for part in committed if part.label == label), None)
         return replayed or self._commit(write, 0 if replace else number, number, label or "unlabelled")
@@ -99,14 +118,37 @@ class PartFolder:
         while len(newest := self.parts()[-MERGE_FANOUT:]) == MERGE_FANOUT and newest[0].writes <= newest[-1].writes:
             self._commit(lambda path: merge(newest, path), newest[0].first, newest[-1].last, "merged")
 
+    def _chapter_path(self, chapter: int) -> str:
+        return f"{self.location}/chapter-{chapter:06}" if chapter else self.location
+
+    def _last_chapter(self) -> int:
+        path = self._files.find_last(self.location, "chapter-*")
+        return int(path.rpartition("-")[2]) if path else 0
+
+    def _listed(self, chapter: int, last_chapter: int) -> list[Part]:
+        if chapter in self._finished:
+            return self._finished[chapter]
+        markers = map(_COMMITTED_PART.fullmatch, self._files.find(self._chapter_path(chapter), f"[0-9]*/{_MARKER}*"))
+        parts = [Part(m[1], int(m[2]), int(m[3]), m[4], int(m[5])) for m in markers if m]
+        if chapter < last_chapter:
+            self._finished[chapter] = parts
+        return parts
+
     def _commit(self, write: PartWriter, first: int, last: int, label: str) -> Part:
-        path = f"{self.location}/{first:06}-{last:06}_{check_label(label)}_{uuid.uuid4().hex[:8]}"
+        chapter = last // WRITES_PER_CHAPTER
+        path = f"{self._chapter_path(chapter)}/{first:06}-{last:06}_{check_label(label)}_{uuid.uuid4().hex[:8]}"
         count = write(path)
         self._files.touch(f"{path}/{_MARKER}{count}")
+        self._finished.pop(chapter, None)
         log.info("committed %d rows to %s", count, path)
         return Part(path, first, last, label, count)
 
 
+def distinct(rows: DataFrame) -> DataFrame:
+    """Combines the parts of a table that is a set of rows."""
+    return rows.distinct()
+
+
 class TableFolder(PartFolder):
     """A table kept in parts.
 
@@ -142,13 +184,23 @@ class TableFolder(PartFolder):
         """The rows that were committed under a label, if any were."""
         return next((Counted(self.scan([part]), part.count) for part in self.committed() if part.label == label), None)
 
-    def append(self, rows: DataFrame, label: str | None = None, replace: bool = False) -> Counted:
+    def append(
+        self, rows: DataFrame, label: str | None = None, replace: bool = False, expected_rows: int = 0
+    ) -> Counted:
         """Add rows, and return them as stored. A label that was committed before returns that earlier write."""
-        part = self.add_part(lambda path: write_counted(rows, path), label, replace)
+        part = self.add_part(lambda path: self._write(rows, path, expected_rows), label, replace)
         return Counted(self.scan([part]), part.count)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> Counted:
+    def upsert(self, rows: DataFrame, label: str | None = None, expected_rows: int = 0) -> Counted:
         """`append`, then merge parts where that is due, so that reading stays cheap after any number of writes."""
-        stored = self.append(rows, label)
-        self.merge_parts(lambda parts, path: write_counted(self.combine(self.scan(parts)), path))
+
+        def merge(parts: list[Part], path: str) -> int:
+            return self._write(self.combine(self.scan(parts)), path, sum(part.count for part in parts))
+
+        stored = self.append(rows, label, expected_rows=expected_rows)
+        self.merge_parts(merge)
         return stored
+
+    def _write(self, rows: DataFrame, path: str, expected_rows: int) -> int:
+        """Fill a part. Subclasses may choose its layout by the number of rows to expect, where that is known."""
+        return write_counted(rows, path)

@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 from trawline.settings import AGENT
 
+MAX_BODY_BYTES = 2**26
+
 
 class Response(NamedTuple):
     """The outcome of one GET, with the columns of the response archive."""
@@ -23,11 +25,14 @@ Client = Callable[[str], Response]
 ClientFactory = Callable[[], Client]
 
 
-def standard_client(agent: str = AGENT, timeout_s: float = 30.0, handlers: tuple = ()) -> Client:
+def standard_client(
+    agent: str = AGENT, timeout_s: float = 30.0, handlers: tuple = (), max_body_bytes: int = MAX_BODY_BYTES
+) -> Client:
     """A client that follows redirects and reads the body of 2xx answers only.
 
     It speaks nothing but HTTP and HTTPS, so a `file:` link cannot read an executor's disk. `handlers` are further
-    `urllib` handlers, such as a proxy.
+    `urllib` handlers, such as a proxy. A server may send without end, so a body beyond `max_body_bytes` makes the
+    request fail with that reason; it is never cut short in silence.
     """
     opener = urllib.request.OpenerDirector()
     opener.addheaders = [("User-Agent", agent)]
@@ -45,8 +50,11 @@ def standard_client(agent: str = AGENT, timeout_s: float = 30.0, handlers: tuple
     def get(url: str) -> Response:
         try:
             with opener.open(url, timeout=timeout_s) as reply:
-                body = _decode(reply.read(), reply.headers.get_content_charset("utf-8"))
-                return Response(reply.status, reply.url, reply.headers["Content-Type"], body)
+                head, body = (reply.status, reply.url, reply.headers["Content-Type"]), reply.read(max_body_bytes + 1)
+                if len(body) > max_body_bytes:
+                    return Response(*head, error=f"the body exceeds {max_body_bytes} bytes")
+                # Only reading on to the end reveals a body that stops short of its declared length.
+                return Response(*head, _decode(body + reply.read(), reply.headers.get_content_charset("utf-8")))
         except urllib.error.HTTPError as refusal:
             with refusal:
                 return Response(refusal.status, refusal.url, refusal.headers["Content-Type"])

@@ -3,6 +3,9 @@
     entries/      one file for each shard of documents: the length of each document, then postings in term order
     dictionary/   each term's statistics over all shards
     totals.json   the size of the corpus, and the schema of the entries
+
+The index of a stream is only a `segments.json`, which lists immutable segments and their totals. A segment's entries
+name the batch that added them, and a `deleted` document entry cancels what such a batch added for that document.
 """
 
 from dataclasses import dataclass
@@ -13,12 +16,13 @@ from pyspark.sql.types import StructType
 
 from trawline.files import Files
 from trawline.plans.staging import write_measured
-from trawline.sources.folders import PartFolder
+from trawline.sources.folders import Part, PartFolder, TableFolder
 
 # No real term is empty, so this one can stand for the document itself.
 DOCUMENT_ENTRY = ""
 
 _DICTIONARY = "term string, df bigint, total_tf bigint, max_tf bigint"
+_SEGMENT = "term string, doc string, tf bigint, dl bigint, segment string, deleted boolean"
 
 
 def is_document_entry() -> Column:
@@ -29,11 +33,11 @@ def is_document_entry() -> Column:
 class Index:
     """An opened index. Postings repeat their document's length, which spares every search a join."""
 
+    entries: DataFrame
     postings: DataFrame
     lengths: DataFrame
     dictionary: DataFrame
     document_count: int
-    posting_count: int
     average_length: float
 
 
@@ -44,12 +48,9 @@ def write_index(entries: DataFrame, folder: str) -> Index:
         entries.sortWithinPartitions("term"),
         f"{folder}/entries",
         document_count=F.count_if(is_document_entry()),
-        posting_count=F.count_if(~is_document_entry()),
         average_length=F.coalesce(F.avg(F.when(is_document_entry(), F.col("dl"))), F.lit(0.0)),
     )
-    statistics = F.count("*").alias("df"), F.sum("tf").alias("total_tf"), F.max("tf").alias("max_tf")
-    postings = spark.read.schema(entries.schema).parquet(f"{folder}/entries").where(~is_document_entry())
-    postings.groupBy("term").agg(*statistics).write.parquet(f"{folder}/dictionary")
+    _statistics(spark.read.schema(entries.schema).parquet(f"{folder}/entries")).write.parquet(f"{folder}/dictionary")
     Files(spark, folder).write_json(f"{folder}/totals.json", totals | {"schema": entries.schema.jsonValue()})
     return _read_index(spark, folder)
 
@@ -57,7 +58,7 @@ def write_index(entries: DataFrame, folder: str) -> Index:
 def publish_index(entries: DataFrame, location: str, label: str | None = None) -> Index:
     """Replace the index at `location` and open the new one. Searches see the whole old index until then."""
     spark = entries.sparkSession
-    PartFolder(spark, location).add_part(lambda path: write_index(entries, path).posting_count, label, replace=True)
+    PartFolder(spark, location).add_part(lambda path: write_index(entries, path).document_count, label, replace=True)
     return open_index(spark, location)
 
 
@@ -66,13 +67,72 @@ def open_index(spark: SparkSession, location: str) -> Index:
     return _read_index(spark, PartFolder(spark, location).current().path)
 
 
+def segment_folder(spark: SparkSession, location: str) -> TableFolder:
+    """The segments of a stream. Merging some applies their deletions, and keeps those that concern older segments."""
+
+    def merged(entries: DataFrame) -> DataFrame:
+        documents = entries.where(is_document_entry() & ~F.col("deleted"))
+        unspent = _deletions(entries).join(documents, ["doc", "segment"], "left_anti")
+        return _surviving(entries).unionByName(unspent).sortWithinPartitions("term")
+
+    return TableFolder(spark, location, _SEGMENT, merged)
+
+
+def publish_segments(segments: TableFolder, location: str) -> Index:
+    """Make the current segments the index at `location` and open it. No segment is rewritten or counted twice."""
+    spark, files, published = segments.spark, Files(segments.spark, location), PartFolder(segments.spark, location)
+    lists = [path for part in published.parts() if files.exists(path := f"{part.path}/segments.json")]
+    before = files.read_json(lists[0]) if lists else None
+
+    def totals(part: Part) -> dict:
+        sums = [F.coalesce(F.sum(F.when(F.col("deleted"), -n).otherwise(n)), F.lit(0)) for n in (F.lit(1), F.col("dl"))]
+        return dict(zip(("documents", "length"), segments.scan([part]).where(is_document_entry()).agg(*sums).first()))
+
+    listed = {part.path: (before or {}).get(part.path) or totals(part) for part in segments.parts() if part.count}
+
+    def write_list(path: str) -> int:
+        files.write_json(f"{path}/segments.json", listed)
+        return len(listed)
+
+    if listed != before:
+        published.add_part(write_list, replace=True)
+    return open_index(spark, location)
+
+
+def _deletions(entries: DataFrame) -> DataFrame:
+    return entries.where(is_document_entry() & F.col("deleted"))
+
+
+def _surviving(entries: DataFrame) -> DataFrame:
+    return entries.where(~F.col("deleted")).join(_deletions(entries), ["doc", "segment"], "left_anti")
+
+
+def _statistics(entries: DataFrame) -> DataFrame:
+    statistics = F.count("*").alias("df"), F.sum("tf").alias("total_tf"), F.max("tf").alias("max_tf")
+    return entries.where(~is_document_entry()).groupBy("term").agg(*statistics)
+
+
 def _read_index(spark: SparkSession, folder: str) -> Index:
-    totals = Files(spark, folder).read_json(f"{folder}/totals.json")
-    entries = spark.read.schema(StructType.fromJson(totals.pop("schema"))).parquet(f"{folder}/entries")
-    idf = F.log(1 + (totals["document_count"] - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    files = Files(spark, folder)
+    if not files.exists(f"{folder}/segments.json"):
+        totals = files.read_json(f"{folder}/totals.json")
+        entries = spark.read.schema(StructType.fromJson(totals["schema"])).parquet(f"{folder}/entries")
+        dictionary = spark.read.schema(_DICTIONARY).parquet(f"{folder}/dictionary")
+        return _opened(entries, dictionary, totals["document_count"], totals["average_length"])
+    listed = files.read_json(f"{folder}/segments.json")
+    stored = spark.read.schema(_SEGMENT).parquet(*listed) if listed else spark.createDataFrame([], _SEGMENT)
+    entries = _surviving(stored).select("term", "doc", "dl", "tf")
+    documents, length = (sum(totals[name] for totals in listed.values()) for name in ("documents", "length"))
+    return _opened(entries, _statistics(entries), documents, length / max(documents, 1))
+
+
+def _opened(entries: DataFrame, statistics: DataFrame, document_count: int, average_length: float) -> Index:
+    idf = F.log(1 + (document_count - F.col("df") + 0.5) / (F.col("df") + 0.5))
     return Index(
+        entries=entries,
         postings=entries.where(~is_document_entry()),
         lengths=entries.where(is_document_entry()).select("doc", "dl"),
-        dictionary=spark.read.schema(_DICTIONARY).parquet(f"{folder}/dictionary").withColumn("idf", idf),
-        **totals,
+        dictionary=statistics.withColumn("idf", idf),
+        document_count=document_count,
+        average_length=average_length,
     )

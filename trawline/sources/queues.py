@@ -55,9 +55,9 @@ def url_messages(rows: DataFrame, msg_id: Column, url: Column, sent_at: Column)
     return URL_TOPIC.messages(rows, msg_id, F.col("host"), url, sent_at)
 
 
-def result_messages(results: DataFrame, msg_id: Column, sent_at: Column) -> DataFrame:
+def result_messages(results: DataFrame, msg_id: Column, sent_at: Column, *extra_fields: str) -> DataFrame:
     """Messages for the result queue, keyed by source URL."""
-    return RESULT_TOPIC.messages(results, msg_id, F.col("source_url"), result_payload(), sent_at)
+    return RESULT_TOPIC.messages(results, msg_id, F.col("source_url"), result_payload(*extra_fields), sent_at)
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:

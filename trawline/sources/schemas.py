@@ -4,12 +4,14 @@ STATUS = "struct<kind string, http_code int, error string>"
 
 # A queue message. `msg_id` and `sent_at` order the messages that share a key.
 MESSAGES = "msg_id bigint, partition_no int, sent_at timestamp, msg_key binary, payload binary"
+RESPONSES = "url string, http_status int, final_url string, content_type string, body string, error string"
 
 TABLES = {
     "start_urls": "entry_id bigint, url string",
     "url_messages": MESSAGES,
     "result_messages": MESSAGES,
-    "web_responses": "url string, http_status int, final_url string, content_type string, body string, error string",
+    "web_responses": RESPONSES,
+    "robots_responses": RESPONSES,
     "crawl_results": (
         f"result_id bigint, source_url string, host string, fetched_at timestamp, status {STATUS}, "
         "content_type string, content string, discovered_urls array<string>"
@@ -17,6 +19,7 @@ TABLES = {
     "crawled_pages": "source_url string, content string, http_status_code int",
     "robots_files": "host string, fetched_at timestamp, body string",
     "crawl_state": "url string, host string, depth int, referrer string, found_at timestamp, dispatched_at timestamp",
+    "scheduled_urls": "schedule_id bigint, url string, host string, scheduled_at timestamp, not_before timestamp",
     "page_docs": (
         "doc_id bigint, url string, host string, title string, body_text string, fetched_at timestamp, "
         "prior_authority double"

@@ -4,29 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.plans.ordering import earliest
-from trawline.plans.staging import Counted
+from trawline.plans.staging import Counted, stage_counted, staging_scope
+from trawline.sources.buckets import BucketedFolder
 from trawline.sources.folders import TableFolder
 from trawline.sources.queues import send, url_messages
 
 # The columns after `dispatched_at` hold the URL's place in its host's schedule, if it was given one.
 SCHEMA = (
     "url string, dispatched_at timestamp, "
-    "host string, slot bigint, delay_s double, not_before timestamp, host_free_at timestamp"
+    "host string, slot bigint, delay_s double, not_before timestamp, host_free_at timestamp, never_due boolean"
 )
 
 
-class SeenSet(TableFolder):
+def _busy_hosts(rows: DataFrame) -> DataFrame:
+    busy = rows.where(F.col("host_free_at") > F.current_timestamp())
+    return busy.groupBy("host").agg(F.max("host_free_at").alias("host_free_at"))
+
+
+class SeenSet(BucketedFolder):
     """One row for each URL, from its first dispatch. URLs enter when they are sent, so failures are not retried."""
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, SCHEMA, lambda rows: earliest(rows, ["url"], ["dispatched_at"]))
+        super().__init__(spark, location, SCHEMA, "url", lambda rows: earliest(rows, ["url"], ["dispatched_at"]))
+        self._hosts = TableFolder(spark, f"{location}/hosts", "host string, host_free_at timestamp", _busy_hosts)
+
+    def busy_hosts(self) -> DataFrame:
+        """Each `host` whose schedule reaches into the future, and when it ends, as `host_free_at`."""
+        return _busy_hosts(self._hosts.scan())
 
-    def merge(self, dispatches: DataFrame) -> Counted:
+    def merge(self, dispatches: DataFrame, label: str | None = None) -> Counted:
         """Take in rows of `url` and `dispatched_at`, writing only the URLs that are new or have an earlier time."""
-        first = dispatches.groupBy("url").agg(F.min("dispatched_at").alias("dispatched_at"))
-        known = self.scan().select(F.col("url").alias("known_url"), F.col("dispatched_at").alias("known_at"))
-        covered = (F.col("url") == F.col("known_url")) & (F.col("known_at") <= F.col("dispatched_at"))
-        return self._add(first.join(known, covered, "left_anti"), None)
+        if label and (merged := self.written(label)):
+            return merged
+        with staging_scope(self.spark):
+            first = stage_counted(dispatches.groupBy("url").agg(F.min("dispatched_at").alias("dispatched_at")))
+            known = self.matching(first).selectExpr("url AS known_url", "dispatched_at AS known_at")
+            covered = (F.col("url") == F.col("known_url")) & (F.col("known_at") <= F.col("dispatched_at"))
+            return self._add(first.rows.join(known, covered, "left_anti"), label, first.count)
 
     def dispatch(self, rows: DataFrame, queue: str | None, label: str) -> Counted:
         """Record unseen URLs and then, if there is a `queue`, publish them, keyed by `host`.
@@ -35,10 +49,13 @@ class SeenSet(TableFolder):
         if the first attempt did not get that far, and nothing otherwise.
         """
         recorded = self._add(rows.withColumn("dispatched_at", F.current_timestamp()), label)
-        if queue and recorded.count:
+        if recorded.count and "host_free_at" in rows.columns:
+            self._hosts.upsert(_busy_hosts(recorded.rows), label)
+        if recorded.count and queue:
             send(url_messages(recorded.rows, F.xxhash64("url"), F.col("url"), F.col("dispatched_at")), queue, label)
         return recorded
 
-    def _add(self, rows: DataFrame, label: str | None) -> Counted:
+    def _add(self, rows: DataFrame, label: str | None, expected_rows: int = 0) -> Counted:
         empty = self.scan([])
-        return self.upsert(empty.unionByName(rows, allowMissingColumns=True).select(*empty.columns), label)
+        complete = empty.unionByName(rows, allowMissingColumns=True).select(*empty.columns)
+        return self.upsert(complete, label, expected_rows)

@@ -24,8 +24,11 @@ def read_table(spark: SparkSession, location: str, name: str | None = None) -> D
     return reader.parquet(parts[0].path if parts else location)
 
 
-def publish(rows: DataFrame, location: str) -> DataFrame:
-    """Make `rows` the table at `location` and read them back. Readers see all of the old table or all of the new."""
+def publish(rows: DataFrame, location: str, label: str | None = None) -> DataFrame:
+    """Make `rows` the table at `location` and read them back. Readers see all of the old table or all of the new.
+
+    A `label` that was published there before returns that version and writes nothing.
+    """
     spark = rows.sparkSession
-    part = PartFolder(spark, location).add_part(lambda path: write_counted(rows, path), replace=True)
+    part = PartFolder(spark, location).add_part(lambda path: write_counted(rows, path), label, replace=True)
     return spark.read.schema(rows.schema).parquet(part.path)

@@ -1,59 +1,60 @@
 """The coordinator: result queue in, URL queue out."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trawline.functions.urls import is_web_url, url_host, with_parsed_url
 from trawline.functions.wire import decode_result_messages, web_messages
+from trawline.operators.fetch import open_fetcher
 from trawline.operators.frontier import dispatched_sightings, with_fetch_times
-from trawline.operators.robots import host_policies, keep_allowed
-from trawline.plans.joins import prefilter
 from trawline.plans.ordering import OrderedGroups, position
-from trawline.plans.staging import Counted, stage, stage_counted
+from trawline.plans.staging import Counted, stage_counted, staging_scope
 from trawline.settings import AGENT
 from trawline.sources import queues
+from trawline.sources.http import ClientFactory, standard_client
 from trawline.sources.seen_set import SeenSet
 from trawline.sources.tables import read_table
+from trawline.streaming.permissions import PublishedRules, RobotsGate
 from trawline.streaming.runtime import Pace, first_sightings, start
 
 
 class Coordinator:
-    """Dispatches each offered web URL once, if its host's robots rules allow it.
+    """Dispatches each offered web URL once, if the `rules` allow it: to an `output` queue, a `schedule`, or both.
 
-    `crawl_state` holds sightings from before this coordinator, whose dispatched URLs count as seen. Unless `paced`
-    is off, each URL is recorded with a `not_before` time that keeps its host's crawl delay. Robots files and the
-    crawl state are taken as they are when the coordinator is created.
+    Unless `paced` is off, each URL is recorded with a `not_before` time that keeps its host's crawl delay. A batch
+    reads only its own buckets of the seen set, and one row for each host that is still busy.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        robots: str,
-        seen: str,
+        rules: PublishedRules | RobotsGate,
+        seen: SeenSet,
         output: str | None,
-        crawl_state: str | None = None,
+        schedule: str | None = None,
         paced: bool = True,
-        agent: str = AGENT,
     ):
-        self._spark = spark
-        self._policies = stage(host_policies(read_table(spark, robots, "robots_files"), agent))
-        self._seen = SeenSet(spark, seen)
-        self._output = output
-        self._sightings = dispatched_sightings(read_table(spark, crawl_state, "crawl_state")) if crawl_state else None
-        self._paced = paced
-        if output:
-            queues.create_queue(spark, output)
+        self._spark, self._rules, self._seen = seen.spark, rules, seen
+        self._output, self._schedule, self._paced = output, schedule, paced
+        for location in filter(None, (output, schedule)):
+            queues.create_queue(self._spark, location)
 
     def offer(self, offers: Counted, label: str) -> None:
         """Dispatch the new ones among rows whose `url` is canonical or null."""
         url = F.col("url")
-        fresh = offers.rows.where(is_web_url(url)).select("url").distinct()
-        fresh = fresh.join(prefilter(self._seen.scan(), offers, "url"), "url", "left_anti")
-        if self._sightings is not None:
-            fresh = fresh.join(prefilter(self._sightings, offers, "url").select("url").distinct(), "url", "left_anti")
-        allowed = keep_allowed(fresh.withColumn("host", url_host(url)), self._policies)
-        self._seen.dispatch(self._schedule(allowed) if self._paced else allowed, self._output, label)
+        fresh = self._seen.unknown(offers.rows.where(is_web_url(url)).select("url").distinct())
+        allowed = self._rules.keep_allowed(fresh.withColumn("host", url_host(url)), label)
+        recorded = self._seen.dispatch(self._timed(allowed) if self._paced else allowed, self._output, label)
+        if self._schedule and recorded.count:
+            entry = ["xxhash64(url) AS schedule_id", "url", "host", "dispatched_at AS scheduled_at", "not_before"]
+            queues.send(recorded.rows.selectExpr(*entry), self._schedule, label)
+
+    def offer_list(self, urls: DataFrame, label: str) -> None:
+        """Offer the `url` values of a table, however they are spelled. A label that was offered before adds nothing."""
+        with staging_scope(self._spark):
+            self.offer(stage_counted(with_parsed_url(urls, "url")), label)
 
     def follow(self, queue: str, quarantine: str, progress: str, pace: Pace) -> StreamingQuery:
         """Offer the links of every valid message of a result queue."""
@@ -63,9 +64,9 @@ class Coordinator:
         )
         return start(with_parsed_url(links, "link").drop("link", "url_error"), self.offer, progress, pace, quarantine)
 
-    def _schedule(self, urls: DataFrame) -> DataFrame:
+    def _timed(self, urls: DataFrame) -> DataFrame:
         slots = OrderedGroups.of(urls, ["host"], ["url"]).scan(slot=position()).rows
-        return with_fetch_times(slots, self._seen.scan())
+        return with_fetch_times(slots, self._seen.busy_hosts())
 
 
 def start_coordinator(
@@ -77,36 +78,32 @@ def start_coordinator(
     quarantine: str,
     progress: str,
     output: str | None = None,
+    schedule: str | None = None,
+    start_urls: str | None = None,
     crawl_state: str | None = None,
+    live: bool = False,
     agent: str = AGENT,
+    open_client: ClientFactory = standard_client,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Dispatch each newly discovered, permitted URL once, scheduled by its host's crawl delay.
 
-    URLs go to the `output` queue at once. Without one they are only recorded, for `start_releaser` to send when due.
+    URLs go to the `output` queue at once, or to a `schedule` from which `start_releaser` sends them when they are due.
+    `robots` is a table of robots files, whose newly published versions are picked up. With `live` it is instead the
+    folder in which the coordinator caches the files that it fetches itself, before it lets any URL of their site pass;
+    URLs that it had to withhold are offered again at each start. On the first start, `start_urls` are offered, and the
+    dispatched URLs of an earlier `crawl_state` enter the seen set.
     """
-    return Coordinator(spark, robots, seen, output, crawl_state, agent=agent).follow(queue, quarantine, progress, pace)
-
-
-def start_releaser(
-    spark: SparkSession, *, seen: str, released: str, output: str, progress: str, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Publish the URLs of a coordinator that has no output of its own, each once its `not_before` time has come.
-
-    This is what holds a live crawl to the hosts' crawl delays, to within the duration of a micro-batch. URLs that
-    fall due while it is stopped go out together when it starts again.
-    """
-    scheduled, sent = SeenSet(spark, seen), SeenSet(spark, released)
-
-    def release(tick: Counted, label: str) -> None:
-        due = scheduled.scan().where(F.col("not_before") <= F.current_timestamp())
-        waiting = stage_counted(due.join(sent.scan(), "url", "left_anti"))
-        # A replayed tick finds nothing waiting, but may still have to publish what it recorded before it failed.
-        if waiting.count or sent.written(label):
-            sent.dispatch(waiting.rows, output, label)
-
-    queues.create_queue(spark, output)
-    return start(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), release, progress, pace)
+    seen_set = SeenSet(spark, seen)
+    gate = RobotsGate(spark, robots, open_fetcher(spark, None, live, open_client), live, agent) if live else None
+    coordinator = Coordinator(gate or PublishedRules(spark, robots, agent), seen_set, output, schedule)
+    if crawl_state:
+        seen_set.merge(dispatched_sightings(read_table(spark, crawl_state, "crawl_state")), "crawl-state")
+    if gate and not gate.withheld().isEmpty():
+        coordinator.offer_list(gate.withheld(), f"withheld-{uuid.uuid4().hex}")
+    if start_urls:
+        coordinator.offer_list(read_table(spark, start_urls, "start_urls"), "seeds")
+    return coordinator.follow(queue, quarantine, progress, pace)
 
 
 def start_deduplicator(

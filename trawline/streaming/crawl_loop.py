@@ -1,27 +1,50 @@
 """The crawler as it is deployed: a worker and a coordinator that know each other only through the two queues."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trawline.functions.urls import with_parsed_url
-from trawline.plans.staging import stage_counted, staging_scope
+from trawline.operators.fetch import archive_fetcher
+from trawline.plans.staging import staging_scope
 from trawline.sources import queues
+from trawline.sources.seen_set import SeenSet
 from trawline.sources.tables import read_table
 from trawline.streaming.coordinator import Coordinator
+from trawline.streaming.permissions import PublishedRules, RobotsGate
 from trawline.streaming.runtime import Pace
-from trawline.streaming.worker import start_worker
+from trawline.streaming.worker import read_results, start_worker
 
 
 def crawl_continuously(spark: SparkSession, *, start_urls: str, archive: str, robots: str, state: str) -> DataFrame:
     """Seed the URL queue, then let a worker and a coordinator feed each other until neither has work left.
 
     Both queues, the seen set and the progress of the streams live under `state`, so a stopped crawl resumes by
-    running again. Returns the messages of the result queue.
+    running again. Returns the results, those without a wire form included.
     """
-    url_queue, result_queue = (f"{state}/{topic.name}" for topic in (queues.URL_TOPIC, queues.RESULT_TOPIC))
-    coordinator = Coordinator(spark, robots, f"{state}/seen", url_queue, paced=False)
     with staging_scope(spark):
-        coordinator.offer(stage_counted(with_parsed_url(read_table(spark, start_urls, "start_urls"), "url")), "seeds")
+        return _crawl(spark, start_urls, archive, PublishedRules(spark, robots), state)
+
+
+def crawl_unknown_sites(
+    spark: SparkSession, *, start_urls: str, archive: str, robots_archive: str, state: str
+) -> DataFrame:
+    """Like `crawl_continuously`, but fetch each site's robots.txt first and hold back its URLs until that is known.
+
+    Returns every offered `url` with its `state`, which is `fetched`, `denied` or `held`, and the `status` of its fetch.
+    """
+    with staging_scope(spark):
+        gate = RobotsGate(spark, f"{state}/robots", archive_fetcher(spark, robots_archive))
+        results = _crawl(spark, start_urls, archive, gate, state)
+    fetched = results.select(F.col("source_url").alias("url"), F.lit("fetched").alias("state"), "status")
+    return fetched.unionByName(gate.withheld(), allowMissingColumns=True)
+
+
+def _crawl(
+    spark: SparkSession, start_urls: str, archive: str, rules: PublishedRules | RobotsGate, state: str
+) -> DataFrame:
+    url_queue, result_queue = (f"{state}/{topic.name}" for topic in (queues.URL_TOPIC, queues.RESULT_TOPIC))
+    coordinator = Coordinator(rules, SeenSet(spark, f"{state}/seen"), url_queue, paced=False)
+    coordinator.offer_list(read_table(spark, start_urls, "start_urls"), "seeds")
 
     def places(name: str) -> dict:
         quarantine, progress = f"{state}/{name}-quarantine", f"{state}/{name}-progress"
@@ -35,7 +58,7 @@ def crawl_continuously(spark: SparkSession, *, start_urls: str, archive: str, ro
     finally:
         for stream in streams:
             stream.stop()
-    return queues.read_queue(spark, result_queue)
+    return read_results(spark, result_queue, places("worker")["quarantine"])
 
 
 def _run_until_idle(streams: list[StreamingQuery]) -> None:

@@ -1,29 +1,21 @@
-"""The indexer: result queue in, published index and document metadata out."""
+"""The indexer: result queue in, published index and document store out."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.functions.urls import url_host
-from trawline.functions.wire import decode_result_messages
+from trawline.functions.markup import raw_text, readable
+from trawline.functions.terms import terms
+from trawline.functions.wire import decode_result_messages, with_pointers
 from trawline.operators import indexing
 from trawline.operators.pages import summarize_content
 from trawline.plans.compute import spread_rows
-from trawline.plans.ordering import latest
-from trawline.plans.staging import Counted
-from trawline.sources.folders import TableFolder
-from trawline.sources.index_store import Index, publish_index
+from trawline.plans.staging import Counted, stage, stage_counted
+from trawline.sources.content_store import ContentStore
+from trawline.sources.document_store import DocumentStore, last_versions
+from trawline.sources.index_store import DOCUMENT_ENTRY, Index, publish_segments, segment_folder
 from trawline.sources.queues import stream_queue
 from trawline.streaming.runtime import Pace, start
 
-_METADATA = (
-    "doc string, written_at timestamp, write_id bigint, deleted boolean, "
-    "title string, content_bytes bigint, content_sha256 string, n_links int"
-)
-
-
-def _last_versions(rows: DataFrame) -> DataFrame:
-    return latest(rows, ["doc"], indexing.VERSION)
-
 
 def run_indexer(
     spark: SparkSession,
@@ -34,36 +26,49 @@ def run_indexer(
     metadata: str,
     quarantine: str,
     progress: str,
-    publish_every: int = 8,
+    content_store: str | None = None,
     pace: Pace = Pace(),
 ) -> Index:
     """Index the result queue, one segment for each micro-batch, until the stream ends. Returns the published index.
 
-    Segments of similar size are merged as they accumulate. All of them are merged into a new published index after
-    every `publish_every` batches and at the end, so the index always equals a rebuild from the latest results.
+    A segment holds the pages that are newer than what the `metadata` store knows, and the deletions of the versions
+    that they replace. Every batch publishes the list of segments, and only segments of similar size are merged, so no
+    batch rewrites the index. With a `content_store`, bodies are loaded through the results' pointers.
     """
-    segment_folder = TableFolder(spark, segments, f"{indexing.SEGMENT_ENTRIES}, segment int", indexing.merge_segments)
-    metadata_folder = TableFolder(spark, metadata, _METADATA, _last_versions)
-
-    def publish() -> Index:
-        entries = indexing.live_entries(segment_folder.read()).drop("segment")
-        return publish_index(entries, index, f"segments-{segment_folder.next_number()}")
+    written, documents = segment_folder(spark, segments), DocumentStore(spark, metadata).versions
+    bodies = ContentStore(spark, content_store) if content_store else None
 
     def index_batch(batch: Counted, label: str) -> None:
-        versions = indexing.page_versions(batch.rows, "sent_at", "msg_id")
-        entries = indexing.segment_entries(spread_rows(_last_versions(versions), batch.count))
-        segment_folder.upsert(entries.withColumn("segment", F.lit(segment_folder.next_number())), label)
-        metadata_folder.upsert(_last_versions(summarize_content(versions)), label)
-        if segment_folder.next_number() % publish_every == 0:
-            publish()
+        arrived = stage_counted(last_versions(indexing.page_versions(batch.rows, "sent_at", "msg_id")))
+        newer = _newer_versions(arrived.rows, last_versions(documents.matching(arrived).drop("body_text")))
+        pages = spread_rows(bodies.load(stage_counted(newer)) if bodies else newer, arrived.count)
+        changes = stage(_analysed(pages).withColumn("segment", F.lit(label)))
+        # The segment goes first: once the store knows a version, a replay no longer takes it for a new one.
+        written.upsert(_segment_of(changes).sortWithinPartitions("term"), label)
+        documents.upsert(changes.select(*documents.scan([]).columns), label, arrived.count)
+        publish_segments(written, index)
 
+    documents.create()
     results = decode_result_messages(stream_queue(spark, queue, pace.batch_limit))
-    start(results, index_batch, progress, pace, quarantine).awaitTermination()
-    return publish()
+    start(with_pointers(results) if bodies else results, index_batch, progress, pace, quarantine).awaitTermination()
+    return publish_segments(written, index)
+
+
+def _newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions that supersede what is stored, each with what it `replaces`."""
+    replaces = F.struct(F.struct(*indexing.VERSION).alias("version"), "deleted", "segment", "dl")
+    joined = arrived.join(stored.select("doc", replaces.alias("replaces")), "doc", "left")
+    return joined.where(F.col("replaces").isNull() | (F.struct(*indexing.VERSION) > F.col("replaces.version")))
+
+
+def _analysed(pages: DataFrame) -> DataFrame:
+    html = F.coalesce(F.when(~F.col("deleted"), F.col("content")), F.lit(""))
+    summaries = summarize_content(pages.withColumn("body_text", readable(raw_text(html))))
+    return summaries.withColumn("dl", F.size(terms(F.col("body_text"))).cast("bigint"))
 
 
-def read_metadata(spark: SparkSession, metadata: str) -> DataFrame:
-    """The metadata of the documents that `run_indexer` holds."""
-    live = TableFolder(spark, metadata, _METADATA, _last_versions).read().where("NOT deleted")
-    renamed = live.withColumnsRenamed({"doc": "url", "written_at": "fetched_at"}).drop("deleted", "write_id")
-    return renamed.withColumn("host", url_host(F.col("url")))
+def _segment_of(changes: DataFrame) -> DataFrame:
+    added = indexing.invert(changes.where("NOT deleted").selectExpr("doc", "segment", "deleted", "body_text AS text"))
+    replaced = changes.where("NOT replaces.deleted").select("doc", "replaces.segment", "replaces.dl")
+    deletions = replaced.withColumns({"term": F.lit(DOCUMENT_ENTRY), "deleted": F.lit(True)})
+    return added.unionByName(deletions, allowMissingColumns=True)

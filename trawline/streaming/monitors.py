@@ -4,46 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trawline.functions.clock import instant
 from trawline.operators.audits import add_up_errors, fetch_outcomes, windowed_errors
-from trawline.operators.queue_stats import DIRECTIONS, counted_events, direction_counts, lag_timeline
+from trawline.operators.queue_stats import continued_timeline, counted_events, with_lag
 from trawline.plans.ordering import latest
 from trawline.plans.staging import Counted
 from trawline.sources.folders import TableFolder
 from trawline.sources.queues import stream_files
 from trawline.sources.schemas import TABLES
-from trawline.streaming.runtime import Pace, first_sightings, start, within_lateness
+from trawline.streaming.runtime import Pace, first_sightings, start
 
 
-def _queue_report(spark: SparkSession, location: str) -> TableFolder:
-    schema = "topic string, tick timestamp, produced bigint, consumed bigint, lag bigint, revision int"
-    return TableFolder(spark, location, schema, lambda rows: latest(rows, ["topic", "tick"], ["revision"]))
+_SECONDS = "topic string, tick timestamp, produced bigint, consumed bigint, backlog bigint, revision int"
+
+
+def _current_seconds(rows: DataFrame) -> DataFrame:
+    return latest(rows, ["topic", "tick"], ["revision"])
 
 
 def start_queue_monitor(
-    spark: SparkSession,
-    *,
-    events: str,
-    report: str,
-    progress: str,
-    max_lateness: str | None = None,
-    pace: Pace = Pace(),
+    spark: SparkSession, *, events: str, report: str, progress: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Report each topic's writes, reads and backlog for every second. A batch writes only the seconds it changes."""
-    seconds = _queue_report(spark, report)
+    """Report each topic's writes, reads and backlog for every second.
+
+    A batch reads back the seconds from its earliest event on, and the last second of each topic, which is kept apart.
+    It writes only the seconds that it changes.
+    """
+    seconds = TableFolder(spark, report, _SECONDS, _current_seconds)
+    ends = TableFolder(spark, f"{report}/ends", _SECONDS)
 
     def update(batch: Counted, label: str) -> None:
-        known = read_queue_report(spark, report)
-        counts = batch.rows.groupBy("topic", "tick").agg(*direction_counts()).unionByName(known.drop("lag"))
-        ticks = counts.groupBy("topic", "tick").agg(*[F.sum(direction).alias(direction) for direction in DIRECTIONS])
-        changed = lag_timeline(ticks).join(known, known.columns, "left_anti")
-        seconds.upsert(changed.withColumn("revision", F.lit(seconds.next_number())), label)
+        since = instant(batch.measures["since"])
+        known = _current_seconds(seconds.scan().where(F.col("tick") >= since).union(ends.scan())).drop("revision")
+        changed = continued_timeline(known, batch.rows, since).join(known, known.columns, "left_anti")
+        written = seconds.upsert(changed.withColumn("revision", F.lit(seconds.next_number())), label).rows
+        ends.append(latest(written.union(ends.scan()), ["topic"], ["tick", "revision"]), label, replace=True)
 
     counted = counted_events(stream_files(spark, events, TABLES["queue_events"], pace.batch_limit))
-    return start(first_sightings(within_lateness(counted, "tick", max_lateness)), update, progress, pace)
+    return start(first_sightings(counted), update, progress, pace, since=F.min(F.unix_micros("tick")))
 
 
 def read_queue_report(spark: SparkSession, report: str) -> DataFrame:
-    return _queue_report(spark, report).read().drop("revision")
+    return with_lag(TableFolder(spark, report, _SECONDS, _current_seconds).read().drop("revision"))
 
 
 def _error_report(spark: SparkSession, location: str) -> TableFolder:
@@ -52,13 +54,7 @@ def _error_report(spark: SparkSession, location: str) -> TableFolder:
 
 
 def start_error_monitor(
-    spark: SparkSession,
-    *,
-    results: str,
-    report: str,
-    progress: str,
-    max_lateness: str | None = None,
-    pace: Pace = Pace(),
+    spark: SparkSession, *, results: str, report: str, progress: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Report each host's failure rate over days that start every six hours, so that the crawler can back off."""
     windows = _error_report(spark, report)
@@ -67,7 +63,7 @@ def start_error_monitor(
         windows.upsert(windowed_errors(batch.rows), label)
 
     outcomes = fetch_outcomes(stream_files(spark, results, TABLES["crawl_results"], pace.batch_limit))
-    return start(first_sightings(within_lateness(outcomes, "fetched_at", max_lateness)), update, progress, pace)
+    return start(first_sightings(outcomes), update, progress, pace)
 
 
 def read_error_report(spark: SparkSession, report: str) -> DataFrame:

@@ -77,7 +77,7 @@ def first_sightings(stream: DataFrame, keys: list[str] | None = None, **carried:
 
     `dropDuplicates` would shuffle every copy of a hot key to one task. An aggregation combines copies before the
     shuffle, and a key is new exactly if its earliest and latest sightings belong to the same batch. Keys are kept
-    for good, unless one of them is a column with a watermark.
+    for good, on disk, so that no row is too late.
     """
     aggregates = [value.alias(name) for name, value in carried.items()]
     return (
@@ -87,8 +87,3 @@ def first_sightings(stream: DataFrame, keys: list[str] | None = None, **carried:
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-def within_lateness(stream: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
-    """Bound the state of `first_sightings` by giving up on rows later than `max_lateness`, such as "2 days"."""
-    return stream.withWatermark(time, max_lateness) if max_lateness else stream

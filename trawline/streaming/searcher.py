@@ -8,14 +8,16 @@ from trawline.operators.scoring import QueryBatch, distinct_queries
 from trawline.operators.search import search, stored_authority
 from trawline.plans.staging import Counted, stage
 from trawline.settings import CANDIDATES, RESULTS
+from trawline.sources.document_store import read_documents
 from trawline.sources.folders import TableFolder
 from trawline.sources.index_store import open_index
 from trawline.sources.queues import stream_files
 from trawline.sources.schemas import TABLES
-from trawline.sources.tables import read_table
-from trawline.streaming.runtime import Pace, first_sightings, start, within_lateness
+from trawline.streaming.runtime import Pace, first_sightings, start
 
-_ANSWERS = "request_id bigint, rank int, doc_id bigint, score double"
+
+def _answers(spark: SparkSession, location: str, id_type: str) -> TableFolder:
+    return TableFolder(spark, location, f"request_id bigint, rank int, doc_id {id_type}, score double")
 
 
 def start_searcher(
@@ -29,26 +31,25 @@ def start_searcher(
     results: int = RESULTS,
     candidates: int = CANDIDATES,
     tuning: str | None = None,
-    max_lateness: str | None = None,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Answer each search request once, from the index and the authority scores last published.
 
-    A batch searches once for each of its distinct queries, however many requests share it.
+    A batch searches once for each of its distinct queries, however many requests share it. On the `index` and
+    `metadata` of a streaming indexer, the `doc_id` of an answer is its URL.
     """
-    answers = TableFolder(spark, output, _ANSWERS)
+    answers = _answers(spark, output, dict(read_documents(spark, docs).dtypes)["doc_id"])
     weight = relevance_weight(spark, tuning)
 
     def answer(batch: Counted, label: str) -> None:
         queries = QueryBatch(open_index(spark, index), distinct_queries(batch.rows))
-        hits = search(queries, stored_authority(read_table(spark, docs, "page_docs")), results, candidates, weight)
+        hits = search(queries, stored_authority(read_documents(spark, docs)), results, candidates, weight)
         answered = batch.rows.join(stage(hits), "query_text").withColumnRenamed("doc", "doc_id")
         answers.upsert(answered.select("request_id", "rank", "doc_id", "score"), label)
 
     log = stream_files(spark, requests, TABLES["search_log"], pace.batch_limit)
-    asked = within_lateness(log.select("request_id", "searched_at", "query_text").dropna(), "searched_at", max_lateness)
-    return start(first_sightings(asked), answer, progress, pace)
+    return start(first_sightings(log.select("request_id", "query_text").dropna()), answer, progress, pace)
 
 
-def read_answers(spark: SparkSession, output: str) -> DataFrame:
-    return TableFolder(spark, output, _ANSWERS).read()
+def read_answers(spark: SparkSession, output: str, id_type: str = "bigint") -> DataFrame:
+    return _answers(spark, output, id_type).read()

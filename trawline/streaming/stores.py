@@ -3,16 +3,15 @@
 In both, the message that was sent last decides, whatever the order in which messages arrive.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trawline.functions.status import SUCCESS, has_kind
 from trawline.functions.urls import is_web_url, keep_valid_urls, with_canonical_links
 from trawline.functions.wire import decode_result_messages
-from trawline.plans.ordering import latest
 from trawline.plans.staging import Counted
-from trawline.sources.folders import TableFolder
+from trawline.sources.link_store import last_link_sets, link_sets
 from trawline.sources.page_table import DEFAULT_NAME, PageTable
 from trawline.sources.queues import stream_queue
 from trawline.sources.tables import read_table
@@ -41,32 +40,17 @@ def start_page_writer(
     return start(results.drop("discovered_urls"), upsert, progress, pace, quarantine)
 
 
-def _last_link_sets(rows: DataFrame) -> DataFrame:
-    return latest(rows, ["src"], ["updated_at", "msg_id"])
-
-
-def _link_sets(spark: SparkSession, location: str) -> TableFolder:
-    """One row for each page, so that a recrawl replaces all its edges. An empty set still outranks older messages."""
-    schema = "src string, updated_at timestamp, msg_id bigint, targets array<string>"
-    return TableFolder(spark, location, schema, _last_link_sets)
-
-
 def start_link_writer(
     spark: SparkSession, *, queue: str, graph: str, quarantine: str, progress: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Replace a page's stored web links whenever it is fetched, and delete them when a fetch fails."""
-    link_sets = _link_sets(spark, graph)
+    stored = link_sets(spark, graph)
 
     def upsert(batch: Counted, label: str) -> None:
         pages = keep_valid_urls(batch.rows, "source_url", "src").withColumnRenamed("sent_at", "updated_at")
-        deciding = with_canonical_links(_last_link_sets(pages), "discovered_urls")
+        deciding = with_canonical_links(last_link_sets(pages), "discovered_urls")
         targets = F.filter("discovered_urls", lambda dst: has_kind(SUCCESS) & is_web_url(dst) & (dst != F.col("src")))
-        link_sets.upsert(deciding.select("src", "updated_at", "msg_id", targets.alias("targets")), label)
+        stored.upsert(deciding.select("src", "updated_at", "msg_id", targets.alias("targets")), label)
 
     results = decode_result_messages(stream_queue(spark, queue, pace.batch_limit))
     return start(results.drop("content"), upsert, progress, pace, quarantine)
-
-
-def read_links(spark: SparkSession, graph: str) -> DataFrame:
-    """The current edges of the graph that `start_link_writer` keeps."""
-    return _link_sets(spark, graph).read().select("src", F.explode("targets").alias("dst"), "updated_at")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trawline.functions.clock import SECOND, add_micros
+from trawline.functions.clock import SECOND, add_micros, instant
 from trawline.functions.wire import web_messages
 from trawline.operators.pacing import ANSWER_WITHIN, MAX_DELAY_S, delay_micros, match_answers, release_times
 from trawline.operators.robots import host_policies, with_delay
@@ -26,10 +26,6 @@ def _time_span() -> dict[str, Column]:
     return {"first": F.min(F.unix_micros("sent_at")), "last": F.max(F.unix_micros("sent_at"))}
 
 
-def _instant(micros: int) -> Column:
-    return F.timestamp_micros(F.lit(micros))
-
-
 def _schedule(spark: SparkSession, location: str) -> TableFolder:
     """More messages can only delay a release, so the latest time of a message is its current one."""
     schema = "msg_id bigint, host string, sent_at timestamp, release_at timestamp, wait_s double"
@@ -51,7 +47,7 @@ def start_rate_limiter(
     policies = host_policies(read_table(spark, robots, "robots_files"), agent)
 
     def reschedule(batch: Counted, label: str) -> None:
-        horizon = _instant(batch.measures["first"] - int(MAX_DELAY_S) * SECOND)
+        horizon = instant(batch.measures["first"] - int(MAX_DELAY_S) * SECOND)
         recent = releases.scan().where(F.col("release_at") >= horizon)
         arrivals = batch.rows.groupBy("host").agg(F.min("sent_at").alias("since"))
         hosts = stage(with_delay(arrivals, policies).select("host", "since", delay_micros().alias("delay_us")))
@@ -100,8 +96,8 @@ def start_outcome_matcher(
     def rematch(batch: Counted, label: str) -> None:
         traffic.upsert(batch.rows, label)
         first, last = batch.measures["first"], batch.measures["last"]
-        until = F.when(F.col("is_result"), _instant(last + ANSWER_WITHIN)).otherwise(_instant(last))
-        affected = traffic.scan().where(F.col("sent_at").between(_instant(first - ANSWER_WITHIN), until))
+        until = F.when(F.col("is_result"), instant(last + ANSWER_WITHIN)).otherwise(instant(last))
+        affected = traffic.scan().where(F.col("sent_at").between(instant(first - ANSWER_WITHIN), until))
         # A URL that only shares a hash with one in the batch keeps all its rows, and is merely matched again.
         outcomes.upsert(match_answers(prefilter(affected, batch, "url")), label)
 

@@ -1,17 +1,26 @@
 """The crawl worker: URL queue in, result queue out."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trawline.functions.wire import decode_url_messages
-from trawline.operators.fetch import as_requests, fetch_archived, fetch_live, to_results
-from trawline.plans.staging import Counted
+from trawline.functions import wire
+from trawline.operators.fetch import as_requests, open_fetcher, to_results
+from trawline.plans.staging import Counted, stage_counted
 from trawline.sources import queues
+from trawline.sources.content_store import ContentStore
+from trawline.sources.folders import TableFolder
 from trawline.sources.http import ClientFactory, standard_client
-from trawline.sources.tables import read_table
+from trawline.sources.schemas import STATUS
 from trawline.streaming.runtime import Pace, start
 
+_RESULT_COLUMNS = ("msg_id", *wire.RESULT_FIELDS)
+
+
+def _unencodable(spark: SparkSession, quarantine: str) -> TableFolder:
+    fields = f"msg_id bigint, source_url string, status {STATUS}, content string, discovered_urls array<string>"
+    return TableFolder(spark, f"{quarantine}/results", f"{fields}, reason string")
+
 
 def start_worker(
     spark: SparkSession,
@@ -22,21 +31,37 @@ def start_worker(
     progress: str,
     archive: str | None = None,
     live: bool = False,
+    content_store: str | None = None,
     open_client: ClientFactory = standard_client,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Fetch each queued URL, from an `archive` or `live`, and publish one result for it, failures included.
 
-    A result keeps the `msg_id` of its request. If publishing fails, the batch is replayed and nothing is skipped.
+    A result keeps the `msg_id` of its request. One whose status has no wire form goes to `<quarantine>/results`
+    instead. With a `content_store`, bodies are stored there first and results only point to them. If publishing fails,
+    the batch is replayed and nothing is skipped.
     """
-    if live == bool(archive):
-        raise ValueError("choose either an archive or live fetching")
-    responses = read_table(spark, archive, "web_responses") if archive else None
+    fetch, unencodable = open_fetcher(spark, archive, live, open_client), _unencodable(spark, quarantine)
+    bodies = ContentStore(spark, content_store) if content_store else None
 
     def crawl_batch(requests: Counted, label: str) -> None:
-        fetched = fetch_live(requests, open_client) if live else fetch_archived(requests, responses)
-        queues.send(queues.result_messages(to_results(fetched), F.col("msg_id"), F.current_timestamp()), output, label)
+        screened = to_results(fetch(requests)).withColumn("reason", wire.unencodable_reason())
+        results = stage_counted(screened, refused=F.count("reason"))
+        if results.measures["refused"]:
+            unencodable.upsert(results.rows.where("reason IS NOT NULL").select(*_RESULT_COLUMNS, "reason"), label)
+        sendable, extra_fields = results.rows.where("reason IS NULL"), ()
+        if bodies:
+            sendable, extra_fields = bodies.offload(sendable, label), wire.POINTER_FIELDS
+        messages = queues.result_messages(sendable, F.col("msg_id"), F.current_timestamp(), *extra_fields)
+        queues.send(messages, output, label)
 
     queues.create_queue(spark, output)
-    requests = as_requests(decode_url_messages(queues.stream_queue(spark, queue, pace.batch_limit)))
+    requests = as_requests(wire.decode_url_messages(queues.stream_queue(spark, queue, pace.batch_limit)))
     return start(requests, crawl_batch, progress, pace, quarantine)
+
+
+def read_results(spark: SparkSession, output: str, quarantine: str) -> DataFrame:
+    """Every result of a worker, whether it was published or quarantined, with its pointer if it has one."""
+    published = wire.with_pointers(wire.decode_result_messages(queues.read_queue(spark, output)))
+    refused = _unencodable(spark, quarantine).read().drop("reason")
+    return published.select(*_RESULT_COLUMNS, *wire.POINTER_FIELDS).unionByName(refused, allowMissingColumns=True)
