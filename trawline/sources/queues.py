@@ -92,8 +92,8 @@ def send(messages: DataFrame, location: str, label: str | None = None) -> None:
 
 def create_queue(spark: SparkSession, location: str) -> None:
     """Create a folder queue if it is absent, so that readers can start before its first message."""
-    if not location.startswith(KAFKA):
-        Files(spark, location).make_folder(location)
+    if not location.startswith(KAFKA) and not (files := Files(spark, location)).exists(location):
+        files.make_folder(location)
 
 
 def read_queue(spark: SparkSession, location: str) -> DataFrame:

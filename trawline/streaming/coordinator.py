@@ -58,6 +58,8 @@ class Coordinator:
 
     def follow(self, queue: str, quarantine: str, progress: str, pace: Pace) -> StreamingQuery:
         """Offer the links of every valid message of a result queue."""
+        # The workers that will fill the queue have nothing to do before this coordinator has run.
+        queues.create_queue(self._spark, queue)
         results = decode_result_messages(queues.stream_queue(self._spark, queue, pace.batch_limit))
         links = queues.without_decoded_bytes(results).select(
             *queues.ENVELOPE, "reason", F.explode_outer("discovered_urls").alias("link")
