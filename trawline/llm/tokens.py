@@ -3,11 +3,12 @@
 import os
 import string
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from trawline.llm.texts import from_utf8, offsets_of, portions, ranges, utf8
@@ -18,6 +19,10 @@ SHARED_BYTES = 2**25
 ENCODED_BYTES = 2**17
 # The first bytes of all white space characters in UTF-8.
 WHITE_SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+# Latin, Greek and Cyrillic words that the byte-level pattern leaves in one piece in every version of Unicode.
+UNSPLIT_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
+# A byte-level vocabulary spells these bytes, in this order, with the characters from U+0100 on.
+UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -88,8 +93,19 @@ class Encoder:
     def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [], []
         for some in portions(words, ENCODED_BYTES):
-            spelled = some.to_numpy(zero_copy_only=False).tolist()
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
+            is_unsplit = np.asarray(pc.match_substring_regex(some, UNSPLIT_WORD)) & self._has_word_boundaries
+            merged = self._merge(some.filter(is_unsplit))
+            others = some.filter(~is_unsplit).to_pylist()
+            encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+            lists = [next(merged) if unsplit else next(encoded).ids for unsplit in is_unsplit.tolist()]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             counts.append(np.fromiter(map(len, lists), np.int64))
         return np.concatenate(ids), np.concatenate(counts)
+
+    def _merge(self, words: pa.Array) -> Iterator[list[int]]:
+        """Hand words that need no splitting straight to the tokenizer's model, which takes a third of the time."""
+        data, offsets = utf8(words)
+        alphabet = np.arange(256, dtype="<u2")
+        alphabet[list(UNPRINTABLE_BYTES)] = 256 + np.arange(len(UNPRINTABLE_BYTES))
+        spelled, tokenize = alphabet[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        return ([token.id for token in tokenize(spelled[start:end])] for start, end in pairwise(offsets.tolist()))
