@@ -10,7 +10,7 @@ from trawline.plans.compute import spread
 from trawline.plans.ordering import earliest
 from trawline.plans.staging import stage, stage_counted
 from trawline.sources import queues
-from trawline.sources.archive import pack
+from trawline.sources.archive import pack, read_archive
 from trawline.sources.folders import TableFolder
 from trawline.sources.http import ClientFactory, standard_client
 from trawline.sources.schemas import TABLES
@@ -53,7 +53,7 @@ def pack_archive(spark: SparkSession, *, responses: str, output: str) -> None:
 def crawl_list(spark: SparkSession, *, start_urls: str, archive: str, output: str) -> DataFrame:
     """Crawl every entry of a URL list once against the archive and publish the results, failures included."""
     entries = read_table(spark, start_urls, "start_urls").withColumnRenamed("url", "source_url").dropna()
-    return publish(crawl(entries, read_table(spark, archive, "web_responses")), output)
+    return publish(crawl(entries, read_archive(spark, archive)), output)
 
 
 def fetch_queue(

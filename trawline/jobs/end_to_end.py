@@ -15,7 +15,7 @@ from trawline.operators.pages import summarize_content
 from trawline.operators.scoring import QueryBatch, distinct_queries
 from trawline.operators.search import search
 from trawline.plans.staging import staging_scope
-from trawline.sources.archive import open_archive
+from trawline.sources.archive import read_archive
 from trawline.sources.folders import PartFolder
 from trawline.sources.index_store import open_index
 from trawline.sources.tables import publish, read_table
@@ -37,7 +37,7 @@ def crawl_and_answer(spark: SparkSession, *, start_urls: str, archive: str, quer
     with staging_scope(spark):
         results = crawl_exhaustively(spark, start_urls=start_urls, archive=archive, state=f"{state}/crawl")
         live = results.where(has_kind(SUCCESS))
-        pages = table("pages", lambda: _page_rows(results, open_archive(spark, archive).scan()))
+        pages = table("pages", lambda: _page_rows(results, read_archive(spark, archive)))
         links = table("links", lambda: _links_between(live))
         metadata = table("metadata", lambda: _ranked_metadata(live, pages, links))
         if not finished("index"):

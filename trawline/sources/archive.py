@@ -1,6 +1,6 @@
 """The response archive, laid out for crawls that fetch from it again and again."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trawline.plans.staging import staging_folder
 from trawline.sources.buckets import BucketedFolder
@@ -26,3 +26,9 @@ def open_archive(spark: SparkSession, location: str) -> BucketedFolder:
     """The archive that was packed at a location. A plain table of responses is packed first, for this run alone."""
     archive = _packed(spark, location)
     return archive if archive.parts() else pack(spark, location, staging_folder(spark))
+
+
+def read_archive(spark: SparkSession, location: str) -> DataFrame:
+    """All responses of a packed archive or a plain table, for jobs that pass over them only once."""
+    archive = _packed(spark, location)
+    return archive.scan() if archive.parts() else read_table(spark, location, "web_responses")
