@@ -74,7 +74,7 @@ def test_components_equal_those_of_all_pairs(spark, rule):
 
 
 def test_crowds_that_fill_many_tiles_lose_no_link(spark, at_scale, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 6000)
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 17 * near_duplicates.TEXT_WEIGHT)
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BUCKET", 2000)
     rng, rule = random.Random(3), Similarity(4, 0.85)
     template, passage = prose(rng, 110), prose(rng, 80)

@@ -26,13 +26,14 @@ from trawline.llm.texts import changes, map_texts, portions, utf8, whole_text
 from trawline.plans.components import followed_by, least_connected_ids
 from trawline.plans.joins import join_summaries, lookup, salted_join, with_group_totals, without
 from trawline.plans.staging import Counted, stage, stage_counted, stage_outcome
+from trawline.session import shuffle_width
 
 # The text whose keys are combined before they are shuffled, and the shingles whose keys then meet in one group.
 COMBINED_BYTES = 2**23
 SHINGLES_PER_BUCKET = 2**19
 # A tile is two blocks. A text weighs its shingles plus a constant, which bounds both the bytes and the pairs of a tile.
 BLOCK_WEIGHT = 2**19
-TEXT_WEIGHT = 256
+TEXT_WEIGHT = 2048
 
 _PAIRS = pa.schema({"src": pa.int64(), "dst": pa.int64(), "jaccard": pa.float64()})
 
@@ -86,7 +87,9 @@ def _shared_keys(texts: DataFrame, rule: Similarity, shingles: int) -> DataFrame
         return pa.table({"sketch": sketches & ~1, "key": keys})
 
     scattered = texts.select(whole_text("text").alias("text")).mapInArrow(scatter, "bucket bigint, entries binary")
-    return scattered.groupBy("bucket").applyInArrow(gather, "sketch bigint, key bigint")
+    tasks = min(buckets, shuffle_width(texts.sparkSession))
+    dealt = scattered.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "bucket").applyInArrow(gather, "sketch bigint, key bigint")
 
 
 @dataclass(frozen=True)
@@ -112,9 +115,12 @@ class _Candidates:
             sets = ShingleSets.of(pa.array(texts, pa.large_string()), rule)
             yield from report(sets, rule, np.array(labels)).to_batches()
 
-        seats = stage_counted(seats.select("neighbourhood", "tile", "doc_id", "label"))
-        seated = lookup(seats, self.texts, "doc_id").withColumn("text", whole_text("text"))
-        return seated.groupBy("neighbourhood", "tile").applyInArrow(in_tile, "src bigint, dst bigint, jaccard double")
+        # Tiles differ much in size, so they are dealt out in ranges of equally many seats, before they get their texts.
+        tile, tasks = ("neighbourhood", "tile"), shuffle_width(seats.sparkSession)
+        ranged = seats.select(*tile, "doc_id", "label").repartitionByRange(tasks, *tile)
+        seated = lookup(stage_counted(ranged.withColumn("task", F.spark_partition_id())), self.texts, "doc_id")
+        dealt = seated.withColumn("text", whole_text("text")).repartitionById(tasks, "task")
+        return dealt.groupBy("task", *tile).applyInArrow(in_tile, "src bigint, dst bigint, jaccard double")
 
 
 def _candidates(docs: DataFrame, rule: Similarity) -> _Candidates:
