@@ -1,4 +1,4 @@
-"""Bounded samples of labelled rows to learn from, and the folds that are kept back to judge a model."""
+"""Bounded samples of labelled rows to learn from, and the folds that are kept back to evaluate a model."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -90,7 +90,7 @@ class Electorate:
                     vote = self.vote(cosines, self.sizes[pools] - is_own, self.toxic[pools] - label * is_own)
                     yield vote, label, count
 
-    def judge(self, bag: Bag) -> tuple[float, list[tuple[int, float, float]]]:
+    def decide(self, bag: Bag) -> tuple[float, list[tuple[int, float, float]]]:
         """The calibrated chance that a text is toxic, and the id, cosine and toxic share of its nearest pools."""
         pools, cosines = self.nearest(bag)
         sizes, toxic = self.sizes[pools], self.toxic[pools]
@@ -153,7 +153,7 @@ class ToxicityModel:
         vocabulary, electorate = self.vocabulary, self.electorate
 
         def verdict(bag: Bag) -> tuple:
-            score, evidence = electorate.judge(bag)
+            score, evidence = electorate.decide(bag)
             return score, [vocabulary[term].as_py() for term, _ in bag], evidence
 
         def verdicts(texts: pa.Array) -> pa.Array:
