@@ -9,6 +9,8 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_VALUES),
     # Split the hot partitions of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each Arrow batch exists several times over outside the heap, so a few large ones outgrow a small executor.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(15 * 2**20),
     # Unlike INT96, this encoding has statistics, so filters on time skip old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Seen keys never expire, so streaming state belongs on disk and not on the heap.
