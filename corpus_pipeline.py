@@ -19,17 +19,22 @@ from trawline.llm.toxicity import ToxicityModel
 from trawline.plans.compute import spread
 from trawline.plans.staging import stage_outcome
 from trawline.queries.workspace import Workspace
-from trawline.session import build_session
+from trawline.session import build_session, configure
 from trawline.sources.tables import publish
 
 
+def _ready(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    configure(spark)
+    return spread(docs)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled examples are toxic.
 
     Null and empty texts count as texts without a toxic word, and repeated rows stay or go together. Without a toxic
     example in the folder's `labels`, everything stays.
     """
-    docs = spread(docs)
+    docs = _ready(spark, docs)
     return ToxicityModel.fit(docs, training_labels(spark, sf_dir, TOXICITY_FOLD)).keep_clean(docs)
 
 
@@ -38,12 +43,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without a word and rows without an id link with nothing and stay. Rows that repeat an id stay or go together.
     """
-    return near_duplicates.drop_near_duplicates(spread(docs))
+    return near_duplicates.drop_near_duplicates(_ready(spark, docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and count `n_chars` anew. Every row stays, and a null text stays null."""
-    redacted = spread(docs).withColumn("text", pii.redact("text"))
+    redacted = _ready(spark, docs).withColumn("text", pii.redact("text"))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
@@ -52,12 +57,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The null source is the last source. Rows that agree in id and source come equally often.
     """
-    return mixing.plan_mixture(spread(docs), mixing.repeating_weights(SOURCE_WEIGHTS)).apply(docs)
+    return mixing.plan_mixture(_ready(spark, docs), mixing.repeating_weights(SOURCE_WEIGHTS)).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeated ones too, into sequences of 2048 tokens. A null or empty text is only its end id."""
-    return packing.pack(spread(docs), read_vocabulary(), END_OF_DOCUMENT_ID)
+    return packing.pack(_ready(spark, docs), read_vocabulary(), END_OF_DOCUMENT_ID)
 
 
 STAGES = [

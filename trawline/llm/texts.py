@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PORTION_BYTES = 2**21
+PORTION_BYTES = 2**20
 # The multiplier of Fibonacci hashing: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,6 +51,8 @@ def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(utf8(texts)[1][:-1] // limit)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[start:end]
+    # Python workers are reused, and would otherwise hold on to the most that any earlier job needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

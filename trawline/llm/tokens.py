@@ -15,7 +15,7 @@ from trawline.llm.texts import from_utf8, offsets_of, portions, ranges, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # A word is encoded once for this much text, and the tokenizer is handed this much at a time.
-SHARED_BYTES = 2**25
+SHARED_BYTES = 2**24
 ENCODED_BYTES = 2**17
 # The first bytes of all white space characters in UTF-8.
 WHITE_SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
@@ -70,15 +70,20 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one portion of the texts after another: all their ids, back to back, and how many each text has."""
         for shared in portions(texts, SHARED_BYTES):
-            words, first_words = zip(*map(self._cut, portions(shared)))
-            encoded = pa.concat_arrays(words).dictionary_encode()
-            ids, counts = self._encode_each(encoded.dictionary)
+            distinct, by_portion = self._distinct_words(shared)
+            ids, counts = self._encode_each(distinct)
             begins = offsets_of(counts)
-            portion_ends = np.cumsum([len(portion) for portion in words])
-            for spelled, firsts in zip(np.split(encoded.indices.to_numpy(), portion_ends), first_words):
+            for spelled, firsts in by_portion:
                 lengths = counts[spelled]
                 yield ids[ranges(begins[spelled], lengths)], np.diff(offsets_of(lengths)[firsts])
 
+    def _distinct_words(self, texts: pa.Array) -> tuple[pa.Array, Iterator[tuple[np.ndarray, np.ndarray]]]:
+        """The distinct words, and for each portion the numbers of its words and the offsets of its texts among them."""
+        words, first_words = zip(*map(self._cut, portions(texts)))
+        encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        portion_ends = np.cumsum([len(portion) for portion in words])
+        return encoded.dictionary, zip(np.split(encoded.indices.to_numpy(), portion_ends), first_words)
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of the texts, and the offsets of the texts among them."""
         data, offsets = utf8(texts)
