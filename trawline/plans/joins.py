@@ -56,14 +56,14 @@ def salted_join(
 
 
 def _salts_by_key_hash(table: DataFrame, on: str, weight: str) -> DataFrame:
-    """The number of salts for each key that outweighs one salt.
+    """The number of salts for each key that outweighs both one salt and a `MAX_BROADCAST_HASHES`th of all such keys.
 
-    A salt holds at least one `MAX_BROADCAST_HASHES`th of all heavy rows, so no more keys than that can outweigh it.
+    No more keys than that can, and any lighter one holds far less than the share of one task.
     """
     heavy = table.where(F.col(weight) > ROWS_PER_SALT).groupBy(F.xxhash64(on).alias("_heavy"))
     weights = stage_counted(heavy.agg(F.max(weight).alias("_weight")), total=F.sum("_weight"))
-    per_salt = max(ROWS_PER_SALT, (weights.measures["total"] or 0) / MAX_BROADCAST_HASHES)
-    return weights.rows.select("_heavy", F.ceil(F.col("_weight") / per_salt).alias("_salts")).where("_salts > 1")
+    outstanding = weights.rows.where(F.col("_weight") > (weights.measures["total"] or 0) / MAX_BROADCAST_HASHES)
+    return outstanding.select("_heavy", F.ceil(F.col("_weight") / ROWS_PER_SALT).alias("_salts"))
 
 
 def join_summaries(rows: DataFrame, summaries: DataFrame, on: str, weight: str, spread_by: str) -> DataFrame:
