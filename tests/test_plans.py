@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.naive import grouped
 from tests.support.rows import assert_same_rows, frame, tuples
 from trawline.plans import joins, ordering
+from trawline.plans.iteration import KEPT_STEPS, GraphLoop
 from trawline.plans.ordering import OrderedGroups
 from trawline.plans.staging import checkpoint_counted, shared_root, stage, stage_counted, staging_scope
 
@@ -84,6 +85,18 @@ def test_a_scope_removes_the_tables_staged_in_it_and_no_others(spark):
     assert len(tuples(kept)) == 3
 
 
+def test_a_loop_removes_the_states_that_it_has_superseded(spark):
+    loop = GraphLoop(spark.range(3), spark.range(2).selectExpr("id AS src", "id + 1 AS dst"))
+    checkpoints = Path(urlsplit(spark.sparkContext.getCheckpointDir()).path)
+    unrelated, states = checkpoint_counted(spark.range(7)), [loop.vertices.rows]
+    before = set(checkpoints.glob("rdd-*"))
+    for _ in range(5):
+        states.append(loop.step(states[-1].selectExpr("id + 1 AS id")).rows)
+    assert len(set(checkpoints.glob("rdd-*")) - before) == KEPT_STEPS
+    assert_same_rows(loop.finish(states[-1]), [(5,), (6,), (7,)])
+    assert set(checkpoints.glob("rdd-*")) <= before and len(tuples(unrelated.rows)) == 7
+
+
 def test_a_cluster_is_never_given_a_local_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -65,6 +65,10 @@ class _PowerIteration:
         self._save(received, rank, change=f"abs({rank} - authority)")
         self.steps += 1
 
+    def remember(self, steps: int) -> None:
+        """Keep the states of this many earlier steps readable."""
+        self._loop.kept_steps = steps + 1
+
     def extrapolate(self, earlier: DataFrame, steps_ago: int) -> None:
         """Remove the part of the error that has shrunk by the damping factor in each step since an `earlier` state."""
         decay = self._damping**steps_ago
@@ -117,6 +121,7 @@ def converged_pagerank(
     if tolerance < MIN_TOLERANCE:
         raise ValueError(f"a tolerance below {MIN_TOLERANCE} is lost in rounding")
     walk = _PowerIteration(vertices, edges, damping, None, start)
+    walk.remember(EXTRAPOLATION_SPAN)
     cycle = _extrapolation_cycle(damping)
     recent = deque(maxlen=EXTRAPOLATION_SPAN)
     while True:

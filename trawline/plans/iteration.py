@@ -1,16 +1,18 @@
 """Iterating over a graph with one shuffle for each step."""
 
 import math
+from collections import deque
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.plans.staging import Counted, checkpoint_counted, stage, stage_counted
+from trawline.plans.staging import Counted, checkpoint_counted, remove_checkpoint, stage, stage_counted
 
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 4_000_000
 MIN_TARGETS_PER_LIST = 20_000
 STEPS_PER_SIZE_RESET = 12
+KEPT_STEPS = 2
 
 _LOOP_SETTINGS = {
     # Checkpoints remember their partitioning only without adaptive execution. It has no skew to mend in a step:
@@ -66,7 +68,7 @@ class GraphLoop:
 
     The loop has a session of its own, with a number of partitions that suits the graph. Vertex state and adjacency
     lists share that partitioning, so a step shuffles nothing but its messages. Only `stored_edges` and what `finish`
-    returns belong to the caller's session.
+    returns belong to the caller's session. The states of all but the last `kept_steps` steps are removed.
     """
 
     def __init__(self, vertices: DataFrame, edges: DataFrame, settings: dict | None = None, **vertex_measures: Column):
@@ -80,7 +82,8 @@ class GraphLoop:
         busy_cores = min(session.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
         self._partitions = max(1, busy_cores, math.ceil(rows / MAX_ROWS_PER_TASK))
         session.conf.set("spark.sql.shuffle.partitions", self._partitions)
-        self._steps = 0
+        self._steps, self._states = 0, deque()
+        self.kept_steps = KEPT_STEPS
 
     def forward(self) -> Adjacency:
         return Adjacency(self._edges.rows, self._edges.count, self._partitions)
@@ -96,11 +99,20 @@ class GraphLoop:
             # A checkpoint inherits the planner's size estimate, whose digits double with every self-join until
             # planning stalls. A written table starts again from its true size.
             state = stage(state).repartition("id")
-        return checkpoint_counted(state, **measures)
+        saved = checkpoint_counted(state, **measures)
+        self._states.append(saved.rows)
+        self._keep_last(self.kept_steps)
+        return saved
 
     def finish(self, result: DataFrame) -> DataFrame:
-        """Hand a result back to the caller's session."""
-        return stage_counted(result).in_session(self._home).rows
+        """Hand a result back to the caller's session. No state can be used after this."""
+        finished = stage_counted(result).in_session(self._home).rows
+        self._keep_last(0)
+        return finished
+
+    def _keep_last(self, steps: int) -> None:
+        while len(self._states) > steps:
+            remove_checkpoint(self._states.popleft())
 
 
 def _child_session(parent: SparkSession, settings: dict[str, str]) -> SparkSession:

@@ -4,6 +4,7 @@ A staged table is written once to the cluster's shared checkpoint folder. Its co
 it, and the planner sees its true size, so it is broadcast exactly when it is small enough.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -136,3 +137,11 @@ def checkpoint_counted(rows: DataFrame, **measures: Column) -> Counted:
     saved = watched.checkpoint()
     taken = observation.get
     return Counted(saved, taken.pop("count"), taken)
+
+
+def remove_checkpoint(saved: DataFrame) -> None:
+    """Remove the files that `checkpoint_counted` wrote for these rows. Spark does so only if its cleaner is told to."""
+    spark = saved.sparkSession
+    if lineage := re.search(rb"\[(\d+)\][^\n]*\n[^\n]*ReliableCheckpointRDD", saved.select().rdd.toDebugString()):
+        folder = f"{spark.sparkContext.getCheckpointDir()}/rdd-{int(lineage[1])}"
+        Files(spark, folder).remove_staged(folder, at_exit=False)
