@@ -1,5 +1,7 @@
 """The links of a page. They stay in arrays on the page's row, so finding them needs no shuffle and works on streams."""
 
+from functools import cache
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +44,9 @@ def with_hrefs(pages: DataFrame, html: str) -> DataFrame:
     return evaluate_once(evaluate_once(pages, "_raw", raw_hrefs(F.col(html))), "hrefs", hrefs).drop("_raw")
 
 
-def with_links(pages: DataFrame, url: str, html: str) -> DataFrame:
-    """Add `links`, an array of the distinct (href, target) pairs that resolve against each page's `url`.
-
-    Absolute and root-relative hrefs whose plain concatenation is already canonical are settled in the JVM. `<base>`
-    elements are ignored, and a page whose own URL is invalid has no links.
-    """
+@cache
+def _guesses(html: str) -> Column:
+    """Each `raw` href with its `link`, if that is settled without Python. Every batch of a crawl reuses this."""
 
     def guess(raw: Column) -> Column:
         href = _decode_ampersands(raw)
@@ -61,9 +60,18 @@ def with_links(pages: DataFrame, url: str, html: str) -> DataFrame:
         link = F.struct(href.alias("href"), target.alias("target"))
         return F.struct(raw.alias("raw"), F.when(settled, link).alias("link"))
 
+    return F.transform(raw_hrefs(F.col(html)), guess)
+
+
+def with_links(pages: DataFrame, url: str, html: str) -> DataFrame:
+    """Add `links`, an array of the distinct (href, target) pairs that resolve against each page's `url`.
+
+    Absolute and root-relative hrefs whose plain concatenation is already canonical are settled in the JVM. `<base>`
+    elements are ignored, and a page whose own URL is invalid has no links.
+    """
     base = without_fragment(F.col(url))
     origins = pages.withColumn("_origin", F.when(base.rlike(SETTLED_URL), F.substring_index(base, "/", 3)))
-    guessed = evaluate_once(origins, "_guesses", F.transform(raw_hrefs(F.col(html)), guess))
+    guessed = evaluate_once(origins, "_guesses", _guesses(html))
     unsettled = F.filter("_guesses", lambda entry: entry["link"].isNull())["raw"]
     links = F.concat(F.array_compact("_guesses.link"), _resolve_hrefs(F.col(url), unsettled))
     return evaluate_once(guessed, "links", links).drop("_origin", "_guesses")

@@ -4,7 +4,9 @@ Queries are given as a table of *query terms*: one row for each distinct `term`
 knows, with its `df` and `idf`, and with `n_terms`, the number of the query's terms, unknown ones included.
 """
 
+from copy import copy
 from dataclasses import replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +64,12 @@ class Scorer:
         tf, relative_length = F.col("tf"), F.col("dl") / (index.average_length or 1.0)
         self.impact = F.col("idf") * (k1 + 1) * tf / (tf + k1 * (1 - b + b * relative_length))
 
+    def over(self, postings: DataFrame) -> Self:
+        """The same scorer, reading a stored copy of the asked postings instead of the index."""
+        scorer = copy(self)
+        scorer.asked_postings = postings.select("term", "doc", "tf", "dl")
+        return scorer
+
     def matches(self, terms: DataFrame) -> DataFrame:
         """Each row of a stored table with `term` and `df`, joined to every posting of that term."""
         return salted_join(self.asked_postings, terms, "term", "df", self._document_count, "doc")

@@ -21,6 +21,8 @@ from trawline.plans.staging import Counted, stage, stage_counted, stage_outcome
 TAIL_SHARE = 0.05
 # Two shortcuts from each vertex are enough to follow a chain in both directions.
 SHORTCUTS_PER_VERTEX = 2
+# Each further random order of the vertices cuts a graph finer in the same steps, and so saves whole passes.
+ORDERS_PER_PASS = 8
 
 
 def _only_tails_are_left(loop: GraphLoop, frontier: int, frontier_before: int) -> bool:
@@ -163,22 +165,27 @@ def _merge_core(loop: GraphLoop) -> DataFrame:
 
 
 def _merge_and_colour(edges: Counted, seed: int) -> DataFrame:
-    """Give each vertex a `colour` from the least hash among its ancestors and that among its descendants.
+    """Give each vertex a `colour` from the least hashes among its ancestors and among its descendants.
 
-    Where both belong to one vertex, that is the `label`. Hashing a bigint is a permutation, so no two vertices tie.
+    Where both belong to one vertex under some hash, that is the `label`. Hashing a bigint is a permutation, so no two
+    vertices tie.
     """
+    orders = range(ORDERS_PER_PASS)
+    own = [f"xxhash64({seed}, {n}, id)" for n in orders]
+    ancestors, descendants = [f"ancestor_{n}" for n in orders], [f"descendant_{n}" for n in orders]
 
     def offers(state: DataFrame, paths: DataFrame) -> DataFrame:
-        down = paths.join(state.withColumnRenamed("id", "src"), "src").selectExpr("dst AS id", "ancestor")
-        up = paths.join(state.withColumnRenamed("id", "dst"), "dst").selectExpr("src AS id", "descendant")
+        down = paths.join(state.withColumnRenamed("id", "src"), "src").selectExpr("dst AS id", *ancestors)
+        up = paths.join(state.withColumnRenamed("id", "dst"), "dst").selectExpr("src AS id", *descendants)
         return down.unionByName(up, allowMissingColumns=True)
 
-    own, pair = f"xxhash64({seed}, id)", ["ancestor", "descendant"]
     ends = edges.rows.selectExpr("explode(array(src, dst)) AS id").distinct()
-    hashes = _settle(ends.selectExpr("id", *[f"{own} AS {name}" for name in pair]), edges, offers)
-    roots = hashes.where(f"ancestor = {own} AND descendant = {own}").withColumnRenamed("id", "root")
-    label, colour = F.coalesce("root", "id"), F.xxhash64(*pair)
-    return stage(hashes.join(roots, pair, "left").select("id", label.alias("label"), colour.alias("colour")))
+    hashes = _settle(ends.selectExpr("id", *own, *own).toDF("id", *ancestors, *descendants), edges, offers)
+    anchor = F.coalesce(*[F.expr(f"if({up} = {down}, {up}, NULL)") for up, down in zip(ancestors, descendants)])
+    anchored = hashes.select("id", anchor.alias("anchor"), F.xxhash64(*ancestors, *descendants).alias("colour"))
+    roots = anchored.where(f"anchor IN ({', '.join(own)})").withColumnRenamed("id", "root")
+    labelled = anchored.join(roots, ["anchor", "colour"], "left")
+    return stage(labelled.selectExpr("id", "coalesce(root, id) AS label", "colour"))
 
 
 def rank_traps(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -30,24 +30,24 @@ def best_matches(scorer: Scorer, terms: DataFrame, k: int, exact: int) -> DataFr
     """`k` results for each query, with exact scores, of which at least the first `exact` are the true best.
 
     A document without any of a query's rare terms is ranked by its common terms alone. The candidates are therefore
-    the few documents of the rare terms, and the best documents for the common ones.
+    the few documents of the rare terms, and the best documents for the common ones. The index is read only once.
     """
-    is_common = F.col("df") > k
+    impacts = stage(scorer.matches(terms.select("term", "df", "idf").distinct()).withColumn("impact", scorer.impact))
+    scorer, is_common = scorer.over(impacts), F.col("df") > k
     common, sharing = _shared_queries(terms.where(is_common))
-    leaders = best_of(scorer.scores_of(common, _contenders(scorer, common, k, exact)), k).select("query_text", "doc")
-    rare = scorer.matches(terms.where(~is_common)).select("query_text", "doc")
+    contenders = _contenders(impacts.where(is_common).select("term", "df", "doc", "impact"), common, k, exact)
+    leaders = best_of(scorer.scores_of(common, contenders), k).select("query_text", "doc")
+    rare = terms.where(~is_common).join(impacts.where(~is_common), "term").select("query_text", "doc")
     return best_of(scorer.scores_of(terms, _for_each_query(leaders, sharing).unionByName(rare).distinct()), k)
 
 
-def _contenders(scorer: Scorer, terms: DataFrame, k: int, exact: int) -> DataFrame:
+def _contenders(impacts: DataFrame, terms: DataFrame, k: int, exact: int) -> DataFrame:
     """The documents that may be among each query's `exact` best, and the `k` best of each term, its champions.
 
     A term's n-th best impact is a floor for the n-th best score of any query with that term. Taking a query's terms
     from strongest to weakest, a document first met under some term scores at most its impact there plus the peaks of
     the weaker terms, and is skipped if that stays under the floor (after Turtle and Flood, 1995).
     """
-    words = terms.select("term", "df", "idf").distinct()
-    impacts = stage(scorer.matches(words).select("term", "df", "doc", scorer.impact.alias("impact")))
     bounds = stage_counted(
         top_k(impacts, ["term"], best_first("impact"), k)
         .groupBy("term", "df")
