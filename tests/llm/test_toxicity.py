@@ -59,6 +59,18 @@ def test_one_insult_anywhere_is_found_and_bystanders_are_left_alone(spark, model
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == list(range(3, 13))
 
 
+def test_an_insult_that_was_only_seen_beside_commoner_ones_is_known_alone(spark):
+    rng = random.Random(4)
+    insulting = [f"{prose(rng, 30)} {'grx' if n % 2 else 'zzq'}{' fwp' * (n % 5 == 0)}" for n in range(100)]
+    template = " ".join(f"{first}{second}quill" for first in "bcdfgh" for second in "aeiou")
+    near_copies = [f"{template} grx {prose(rng, 1)} {n}" for n in range(150)]
+    texts = [*insulting, *near_copies, *(prose(rng, 30) for _ in range(700))]
+    labels = frame(spark, [(n, int(n < 250)) for n in range(len(texts))], LABELS)
+    model = ToxicityModel.fit(docs_of(spark, texts), labels)
+    alone, without_insult = verdicts(spark, model, [f"{prose(rng, 30)} fwp", template])
+    assert alone.score > 0.9 and without_insult.score < 0.05
+
+
 def test_the_evidence_is_the_nearest_examples_by_exact_tf_idf_cosine(spark, model, corpus):
     texts, labels = corpus
     holders = Counter(word for text in texts for word in set((text or "").split()))

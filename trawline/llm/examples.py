@@ -1,12 +1,17 @@
 """Bounded samples of labelled rows to learn from, and the folds that are kept back to evaluate a model."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.llm.texts import whole_text
+from trawline.llm.texts import Words, map_texts, offsets_of, only_letters, ranges, whole_text
 from trawline.plans.staging import stage, stage_counted
 
 MAX_EXAMPLES = 50_000
+# An example's wording is known by the least hashes of its phrases, which its near copies mostly share.
+PHRASE_WORDS = 5
+PHRASES_PER_EXAMPLE = 8
 
 
 def uniform(*columns: Column | str) -> Column:
@@ -41,3 +46,24 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples:
         return distinct.rows
     # Some ids have several texts.
     return stage(bounded_sample(distinct.rows, distinct.count, max_examples, "text"))
+
+
+def _least_phrases(texts: pa.Array) -> pa.Array:
+    hashes, sizes = Words.of(only_letters(texts)).distinct_shingles(PHRASE_WORDS)
+    taken = np.minimum(sizes, PHRASES_PER_EXAMPLE)
+    least = hashes[ranges(offsets_of(sizes)[:-1], taken)]
+    return pa.ListArray.from_arrays(offsets_of(taken).astype(np.int32), least.view(np.int64))
+
+
+def with_originality(examples: DataFrame) -> DataFrame:
+    """Add `is_original` to `labelled_texts`: false if most of the wording is in examples of that label with lesser ids.
+
+    Near copies are not independent evidence: counted one by one, they make every word of their text look telling.
+    At most one id for each example is broadcast.
+    """
+    phrased = examples.select("doc_id", "label", map_texts(_least_phrases, "array<bigint>", "text").alias("phrases"))
+    holder = F.struct("doc_id", F.size("phrases").alias("phrases"))
+    held = phrased.select("label", holder.alias("holder"), F.explode_outer("phrases").alias("phrase"))
+    coined = held.groupBy("label", "phrase").agg(F.min("holder").alias("holder")).groupBy("holder.doc_id")
+    verdicts = stage(coined.agg((2 * F.count("*") >= F.max("holder.phrases")).alias("is_original")))
+    return examples.join(F.broadcast(verdicts), "doc_id", "left").fillna({"is_original": False})

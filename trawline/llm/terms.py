@@ -6,7 +6,6 @@ forms of a word share their evidence.
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,10 @@ from trawline.llm.texts import Words, count_pairs, map_texts, offsets_of, only_l
 from trawline.plans.compute import spread
 from trawline.plans.staging import stage_counted
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 MIN_EXAMPLES_PER_TERM = 3
+# A term speaks for itself if this share of the examples that hold it is positive.
+DECISIVE_SHARE = 0.75
 
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -85,22 +86,30 @@ def significant_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     holders, positive = F.col("holders"), F.col("positive")
     strength = fit(positive, holders) + fit(positives - positive, everyone - holders) - fit(positives, everyone)
     is_significant = (positive * everyone > positives * holders) & (strength > math.log(tried.count + 1))
-    strongest = tried.rows.where(is_significant).orderBy(strength.desc(), F.length("term").desc(), "term")
+    # Among terms with the same evidence the narrowest comes first: the longer one, and a word before its stem.
+    letters = F.length(F.rtrim("term", F.lit("*")))
+    strongest = tried.rows.where(is_significant).orderBy(strength.desc(), letters.desc(), "term")
     return pa.array([row.term for row in strongest.select("term").take(max_terms)], pa.string())
 
 
-def independent_terms(owners: np.ndarray, terms: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """Marks the terms that still point to positive examples once those with a stronger marked term are set aside.
+def telling_terms(candidates: pa.Array, owners: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Marks the candidates that add something to the stronger ones before them. Example `owners[n]` holds `terms[n]`.
 
-    Many near copies of one positive text make all its words look significant. Its truly telling words are stronger, and
-    leave the bystanders nothing to explain. Terms must be numbered from the strongest.
+    A term may point to positive examples that no stronger term explains. Or it is a word of its own that is decisive:
+    insults keep company, so stronger ones may explain all its examples, yet it must be known when it comes alone.
     """
-    by_term = np.argsort(terms, kind="stable")
-    is_kept, is_open = np.zeros(n_terms, bool), np.ones(len(labels), bool)
+    by_term, starts = np.argsort(terms, kind="stable"), offsets_of(np.bincount(terms, minlength=len(candidates)))
+    is_kept, is_open = np.zeros(len(candidates), bool), np.ones(len(labels), bool)
     base_rate = labels.sum() / max(len(labels), 1)
-    for term, (start, end) in enumerate(pairwise(offsets_of(np.bincount(terms, minlength=n_terms)))):
-        holders = owners[by_term[start:end]]
-        holders = holders[is_open[holders]]
-        if labels[holders].sum() > base_rate * len(holders):
+    kept_spellings, kept_beginnings = set(), set()
+    for term, spelling in enumerate(pc.utf8_rtrim(candidates, "*").to_pylist()):
+        holders = owners[by_term[starts[term] : starts[term + 1]]]
+        unexplained = labels[holders[is_open[holders]]]
+        explains_more = unexplained.sum() > 1 + base_rate * len(unexplained)
+        beginnings = {spelling, *(spelling[:length] for length in STEM_LENGTHS)}
+        is_new_word = spelling not in kept_beginnings and kept_spellings.isdisjoint(beginnings)
+        if explains_more or (is_new_word and labels[holders].mean() >= DECISIVE_SHARE):
             is_kept[term], is_open[holders[labels[holders]]] = True, False
+            kept_spellings.add(spelling)
+            kept_beginnings |= beginnings
     return is_kept

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from trawline.llm.block_max import BlockMaxIndex
 from trawline.llm.boosting import sigmoid
-from trawline.llm.examples import MAX_EXAMPLES, labelled_texts
-from trawline.llm.terms import count_terms, independent_terms, significant_terms, term_counts
+from trawline.llm.examples import MAX_EXAMPLES, labelled_texts, with_originality
+from trawline.llm.terms import count_terms, significant_terms, telling_terms, term_counts
 from trawline.llm.texts import map_texts, owners_of
 from trawline.plans.staging import staging_scope
 
@@ -129,14 +129,18 @@ class ToxicityModel:
         """Index at most `max_examples` labelled texts, chosen as by `labelled_texts`, under at most `max_terms` terms.
 
         Those two numbers bound what is collected and sent to the tasks. Document frequencies cover all of `docs`.
+        Near copies of an example are indexed, but have no say in the choice of terms.
         """
         with staging_scope(docs.sparkSession):
-            examples = labelled_texts(docs, labels, label, max_examples)
-            candidates = significant_terms(examples, max_terms)
-            sample = examples.select("doc_id", "label", term_counts("text", candidates).alias("bag")).toArrow()
-        is_toxic, entries = np.asarray(sample["label"], bool), sample["bag"].combine_chunks()
+            examples = with_originality(labelled_texts(docs, labels, label, max_examples))
+            candidates = significant_terms(examples.where("is_original"), max_terms)
+            sample = examples.withColumn("bag", term_counts("text", candidates)).drop("text").toArrow()
+        is_toxic, is_original = (np.asarray(sample[name], bool) for name in ("label", "is_original"))
+        entries = sample["bag"].combine_chunks()
         owners, terms, counts = map(np.asarray, (pc.list_parent_indices(entries), *entries.flatten().flatten()))
-        is_kept = independent_terms(owners, terms, is_toxic, len(candidates))
+        counted = is_original[owners]
+        originals = (np.cumsum(is_original) - 1)[owners[counted]]
+        is_kept = telling_terms(candidates, originals, terms[counted], is_toxic[is_original])
         vocabulary, kept = candidates.filter(is_kept), is_kept[terms]
         bags = list(_bags(owners[kept], (np.cumsum(is_kept) - 1)[terms[kept]], counts[kept], len(sample)))
 
