@@ -91,6 +91,16 @@ def test_crowds_that_fill_many_tiles_lose_no_link(spark, at_scale, monkeypatch):
     assert_same_rows(links, [link for link in between if link[2] < 1])
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, at_scale):
+    texts, rule = [*families(random.Random(4), 40), *["a hot copy of one text"] * 100, None, ""], Similarity()
+    partners = Counter(end for link in brute_force_links(texts, rule) for end in link)
+    rows = [*enumerate(texts), (None, texts[0]), (0, texts[0])]
+    docs = with_clashing_columns(frame(spark, rows, DOCS))
+    found = near_duplicates.link_counts(docs, rule).select("doc_id", "n_links")
+    assert Counter(tuples(found)) == Counter((n, partners[n]) for n, _ in rows)
+    assert near_duplicates.link_counts(docs.where("doc_id < 0")).collect() == []
+
+
 def test_the_threshold_is_met_exactly_at_its_value(spark):
     words = [f"w{n}" for n in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:])]

@@ -242,6 +242,22 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
     return found.tiles(seats, _all_links).distinct(), found.classes.drop("n_shingles")
 
 
+def link_counts(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """For each row: `doc_id`, `class_id`, and `n_links`, the number of other documents in its class or a linked one.
+
+    Copies are counted from the sizes of their classes, so this costs what `similar_pairs` does. A row without an id
+    has no class and no link.
+    """
+    links, classes = similar_pairs(docs, rule)
+    sizes = stage(classes.dropna().distinct().groupBy("class_id").agg(F.count("*").alias("members")))
+    both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (own, class_id)")
+    beyond = stage(both_ways).join(sizes, "class_id").selectExpr("own AS class_id", "0L AS members", "members AS reach")
+    reached = sizes.withColumn("reach", F.col("members") - 1).unionByName(beyond).groupBy("class_id")
+    totals = reached.agg(F.sum("members").alias("members"), F.sum("reach").alias("n_links"))
+    counted = join_summaries(classes, totals, "class_id", "members", "doc_id").select("doc_id", "class_id", "n_links")
+    return counted.unionByName(classes.where("class_id IS NULL").withColumn("n_links", F.lit(0)))
+
+
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Keep the rows with the least id of each component, which includes all rows that link with nothing."""
     spark = docs.sparkSession
