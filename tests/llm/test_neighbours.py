@@ -43,7 +43,7 @@ def test_the_learned_rotation_keeps_angles_and_loses_less_than_a_random_one():
 @pytest.mark.parametrize("cluster_pull", [0.0, 3.0])
 def test_recall_over_several_blocks(spark, monkeypatch, cluster_pull):
     monkeypatch.setattr(neighbours, "BLOCK_VALUES", 2**16)
-    monkeypatch.setattr(neighbours, "QUERY_BLOCK_VALUES", 2**12)
+    monkeypatch.setattr(neighbours, "MIN_QUERY_BLOCK_VALUES", 2**12)
     rng = np.random.default_rng(1)
     matrix = rng.standard_normal((6000, 32)) + cluster_pull * rng.standard_normal((20, 32))[np.arange(6000) % 19]
     vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
@@ -54,6 +54,13 @@ def test_recall_over_several_blocks(spark, monkeypatch, cluster_pull):
     assert recall >= 0.95 and neighbours.measure_recall(found, vectors, asked, 5) == recall
 
 
+def test_query_blocks_are_full_unless_cores_would_idle():
+    full = neighbours.BLOCK_VALUES
+    assert neighbours.block_counts(5000 * full - 1, 100 * full - 1, cores=4000) == (5000, 100)
+    assert neighbours.block_counts(4 * full - 1, full - 1, cores=8) == (4, 8)
+    assert neighbours.block_counts(0, 0, cores=8) == (1, 1)
+
+
 def test_ties_unusable_vectors_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (9, [1e300, 1e300]), (4, [1e300, 1e300]), (5, [-1e-300]), (5, [-1e-300])]

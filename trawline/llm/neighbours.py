@@ -29,9 +29,10 @@ CODE_BITS = 128
 # The standard deviations by which the radius exceeds the expected distance of the k-th best; 2 misses about 2% of them.
 CAUTION = 2.0
 TRAINING_VECTORS = 8192
-# The components of one block of vectors, and of one block of queries.
+# The components of a full block, and the fewest for which a block of queries is worth building an index.
 BLOCK_VALUES = 2**20
-QUERY_BLOCK_VALUES = 2**16
+MIN_QUERY_BLOCK_VALUES = 2**16
+TASKS_PER_CORE = 4
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -93,6 +94,16 @@ def _probe(
         yield best, cosines
 
 
+def block_counts(vector_values: int, query_values: int, cores: int) -> tuple[int, int]:
+    """Into how many blocks vectors and queries with so many components in all are dealt.
+
+    Each block of queries costs another shuffle and index of all vectors, so those blocks are full unless cores idle.
+    """
+    vector_blocks = 1 + vector_values // BLOCK_VALUES
+    to_fill_cores = min(math.ceil(TASKS_PER_CORE * cores / vector_blocks), 1 + query_values // MIN_QUERY_BLOCK_VALUES)
+    return vector_blocks, max(1 + query_values // BLOCK_VALUES, to_fill_cores)
+
+
 def _search_blocks(vectors: Counted, queries: Counted, dimensions: int, k: int, search: Search) -> DataFrame:
     def in_block(asked: pa.Table, stored: pa.Table) -> pa.Table:
         if not len(asked) or not len(stored):
@@ -110,8 +121,8 @@ def _search_blocks(vectors: Counted, queries: Counted, dimensions: int, k: int,
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
 
-    vector_blocks = 1 + vectors.count * dimensions // BLOCK_VALUES
-    query_blocks = 1 + queries.count * dimensions // QUERY_BLOCK_VALUES
+    cores = vectors.rows.sparkSession.sparkContext.defaultParallelism
+    vector_blocks, query_blocks = block_counts(vectors.count * dimensions, queries.count * dimensions, cores)
     stored = vectors.rows.select("*", own(vector_blocks).alias("block"), every(query_blocks).alias("query_block"))
     asked = queries.rows.select("*", every(vector_blocks).alias("block"), own(query_blocks).alias("query_block"))
     # A pair of blocks is small but slow, so adaptive execution must not merge their partitions by size.
