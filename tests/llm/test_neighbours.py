@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.corpus import data_dir, stored_rows, with_clashing_columns
 from tests.support.rows import assert_same_rows, frame, tuples
@@ -61,6 +62,20 @@ def test_query_blocks_are_full_unless_cores_would_idle():
     assert neighbours.block_counts(0, 0, cores=8) == (1, 1)
 
 
+def test_every_task_gets_equally_many_pairs_of_blocks(spark, monkeypatch):
+    def name_the_task(*arguments):
+        """In place of a search, give each pair of blocks one hit whose score is the number of its task."""
+        *_, query_units, _ = arguments
+        yield np.array([0]), np.array([float(TaskContext.get().partitionId())])
+        yield from [(np.empty(0, np.int64), np.empty(0))] * (len(query_units) - 1)
+
+    monkeypatch.setattr(neighbours, "block_counts", lambda *_: (6, 4))
+    monkeypatch.setattr(neighbours, "_probe", name_the_task)
+    vectors = frame(spark, [(n, [1.0, float(n)]) for n in range(200)], VECTORS)
+    found = neighbours.nearest_neighbours(vectors, vectors, 6)
+    assert dict(tuples(found.groupBy("score").count())) == dict.fromkeys(range(8), 3)
+
+
 def test_ties_unusable_vectors_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (9, [1e300, 1e300]), (4, [1e300, 1e300]), (5, [-1e-300]), (5, [-1e-300])]

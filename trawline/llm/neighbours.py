@@ -125,9 +125,12 @@ def _search_blocks(vectors: Counted, queries: Counted, dimensions: int, k: int,
     vector_blocks, query_blocks = block_counts(vectors.count * dimensions, queries.count * dimensions, cores)
     stored = vectors.rows.select("*", own(vector_blocks).alias("block"), every(query_blocks).alias("query_block"))
     asked = queries.rows.select("*", every(vector_blocks).alias("block"), own(query_blocks).alias("query_block"))
-    # A pair of blocks is small but slow, so adaptive execution must not merge their partitions by size.
-    pair, tasks = ("block", "query_block"), min(4 * vector_blocks * query_blocks, shuffle_width(stored.sparkSession))
-    asked, stored = (side.repartition(tasks, *pair).groupBy(*pair) for side in (asked, stored))
+    # A pair of blocks is small but slow, so pairs are dealt out in turn: a hash would give some tasks several times
+    # their share, and adaptive execution would merge partitions by size.
+    tasks = min(vector_blocks * query_blocks, shuffle_width(stored.sparkSession))
+    task = ((F.col("block") * query_blocks + F.col("query_block")) % tasks).cast("int")
+    dealt = (side.withColumn("task", task).repartitionById(tasks, "task") for side in (asked, stored))
+    asked, stored = (side.groupBy("task", "block", "query_block") for side in dealt)
     hits = asked.cogroup(stored).applyInArrow(in_block, "query_id bigint, vec_id bigint, score double")
     return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
