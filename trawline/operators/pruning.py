@@ -36,9 +36,12 @@ def best_matches(scorer: Scorer, terms: DataFrame, k: int, exact: int) -> DataFr
     scorer, is_common = scorer.over(impacts), F.col("df") > k
     common, sharing = _shared_queries(terms.where(is_common))
     contenders = _contenders(impacts.where(is_common).select("term", "df", "doc", "impact"), common, k, exact)
-    leaders = best_of(scorer.scores_of(common, contenders), k).select("query_text", "doc")
-    rare = terms.where(~is_common).join(impacts.where(~is_common), "term").select("query_text", "doc")
-    return best_of(scorer.scores_of(terms, _for_each_query(leaders, sharing).unionByName(rare).distinct()), k)
+    leaders = best_of(scorer.scores_of(common, contenders), k).select("query_text", "doc", "bm25")
+    rare = terms.where(~is_common).join(impacts.where(~is_common), "term").select("query_text", "doc").distinct()
+    # Scoring the leaders again would ask for the same few postings once for every query with a common word. A leader
+    # with a rare term comes twice instead, and as impacts are positive, its greater score is the whole one.
+    scored = _for_each_query(leaders, sharing).unionByName(scorer.scores_of(terms, rare).drop("coverage"))
+    return best_of(scored.repartition("query_text").groupBy("query_text", "doc").agg(F.max("bm25").alias("bm25")), k)
 
 
 def _contenders(impacts: DataFrame, terms: DataFrame, k: int, exact: int) -> DataFrame:
