@@ -48,6 +48,32 @@ def test_skipping_blocks_changes_no_result(block_size):
         assert found.tolist() == best and scores.tolist() == products[best].tolist()
 
 
+@pytest.mark.parametrize("block_size", [1, 8, 64])
+def test_only_vectors_with_a_marked_term_are_ranked(block_size):
+    rng = np.random.default_rng(2)
+    matrix, asked = (rng.integers(1, 4, (rows, 20)) * (rng.random((rows, 20)) < 0.2) / 4 for rows in (400, 50))
+    index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix.nonzero()], 20, block_size)
+    for query in asked:
+        terms, products = np.flatnonzero(query), (matrix @ query) * (matrix[:, :5] @ query[:5] > 0)
+        best = [row for row in np.argsort(-products, kind="stable")[:7].tolist() if products[row] > 0]
+        found, scores = index.top(terms, query[terms], 7, any_of=terms < 5)
+        assert found.tolist() == best and scores.tolist() == products[best].tolist()
+
+
+def test_chance_hits_do_not_add_up_in_a_long_clean_text(spark):
+    folder, docs = data_dir("sf0.1"), stored_rows("documents", "sf0.1")
+    truth = {row["doc_id"]: row["toxic"] for row in stored_rows("labels", "sf0.1")}
+    model = ToxicityModel.fit(*(spark.read.parquet(f"{folder}/{table}.parquet") for table in ("documents", "labels")))
+
+    def joined(lang, label):
+        texts = [doc["text"] for doc in docs if (doc["lang"], truth.get(doc["doc_id"])) == (lang, label)]
+        return " ".join(" ".join(texts).split()[:20_000])
+
+    texts = [joined(lang, label) for label in (0, 1) for lang in ("de", "fr", "es")]
+    assert all(len(text.split()) == 20_000 for text in texts[:3])
+    assert sorted(row.doc_id for row in model.keep_clean(docs_of(spark, texts)).collect()) == [0, 1, 2]
+
+
 def test_one_insult_anywhere_is_found_and_bystanders_are_left_alone(spark, model):
     rng = random.Random(2)
     toxic = ["ZZQ!", f"{prose(rng, 300_000)} “fwp”", "a new form: blörgxyz"]
@@ -78,7 +104,7 @@ def test_the_evidence_is_the_nearest_examples_by_exact_tf_idf_cosine(spark, mode
     def vector(text):
         counts = Counter(text.split())
         idf = [1 + math.log((1 + len(texts)) / (1 + holders[word])) for word in INSULTS]
-        weights = np.array([1, *(counts[w] and (1 + math.log(counts[w])) * rarity for w, rarity in zip(INSULTS, idf))])
+        weights = np.sqrt([counts.total(), *(counts[word] for word in INSULTS)]) * [1, *idf]
         return weights / np.linalg.norm(weights)
 
     text = "grx grx grx grx grx zzq zzq fwp"

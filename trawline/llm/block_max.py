@@ -28,11 +28,18 @@ class BlockMaxIndex:
         self._maxima = np.maximum.reduceat(self._weights, self._starts)
         self._first_segment = np.searchsorted(terms[order][self._starts], np.arange(n_terms + 1))
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` vectors with the largest positive products, and those products. Ties go to the lower number."""
+    def top(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, any_of: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The `k` vectors with the largest positive products, and those products. Ties go to the lower number.
+
+        If `any_of` marks some of the terms, only vectors that hold one of those are ranked, still by all terms.
+        """
         per_term = self._first_segment[terms + 1] - self._first_segment[terms]
         segments, factors = ranges(self._first_segment[terms], per_term), np.repeat(weights, per_term)
         bounds = np.bincount(self._blocks[segments], factors * self._maxima[segments])
+        admits = np.ones(len(segments), bool) if any_of is None else np.repeat(any_of, per_term)
+        bounds[np.bincount(self._blocks[segments], admits) == 0] = 0
         by_bound = np.argsort(-bounds, kind="stable")
         turns = np.argsort(by_bound)[self._blocks[segments]]
 
@@ -47,6 +54,7 @@ class BlockMaxIndex:
             postings = ranges(self._starts[segments[is_due]], lengths)
             cells = np.repeat(turns[is_due] - visited, lengths) * self._block_size + self._seats[postings]
             sums = np.bincount(cells, np.repeat(factors[is_due], lengths) * self._weights[postings])
+            sums[np.bincount(cells, np.repeat(admits[is_due], lengths)) == 0] = 0
 
             turn, seat = np.divmod(np.flatnonzero(sums >= to_beat), self._block_size)
             best = np.append(best, wave[turn] * self._block_size + seat)

@@ -18,6 +18,8 @@ from trawline.plans.compute import spread
 from trawline.plans.staging import stage_counted
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# The empty stem. In a vocabulary that lists it, it counts all words of a text.
+ANY_WORD = "*"
 MIN_EXAMPLES_PER_TERM = 3
 # A term speaks for itself if this share of the examples that hold it is positive.
 DECISIVE_SHARE = 0.75
@@ -38,6 +40,8 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.Array,
         encoded = pa.concat_arrays(forms).dictionary_encode()
         vocabulary, terms = encoded.dictionary, encoded.indices.to_numpy()
     else:
+        forms.append(pa.repeat(ANY_WORD, len(spellings)))
+        sources.append(sources[0])
         terms = pc.index_in(pa.concat_arrays(forms), vocabulary).fill_null(-1).to_numpy()
     spelled, terms, _ = count_pairs(np.concatenate(sources)[terms >= 0], terms[terms >= 0])
     per_spelling = np.bincount(spelled, minlength=len(spellings))

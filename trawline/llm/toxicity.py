@@ -1,10 +1,13 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 Texts are TF-IDF vectors, and a block-max inverted index finds the examples with the largest exact cosine. Over all
-words that cosine would measure topic and language, which drown out the few words that make a text toxic, so the
-vectors have only the terms that the labels single out. One more term, which every text holds, makes texts without any
-of them each other's neighbours. The neighbours vote by closeness, and a logistic curve fitted to the examples'
-leave-one-out votes turns a vote into a probability (Platt, 1999).
+words that cosine would measure topic and language, which drown out the few words that make a text toxic, so only the
+telling terms, which the labels single out, have a dimension of their own. One more term counts every word of the text,
+so the direction of a vector says how dense the telling terms are, and chance hits in a long text weigh little.
+
+A text with telling terms is compared with the examples that share one. Their labels thus decide whether a sparse hit
+is harmless, and an insult that no clean example holds cannot be hidden by padding. The neighbours vote by closeness,
+and a logistic curve fitted to the examples' leave-one-out votes turns a vote into a probability (Platt, 1999).
 """
 
 from collections.abc import Iterator
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from trawline.llm.block_max import BlockMaxIndex
 from trawline.llm.boosting import sigmoid
 from trawline.llm.examples import MAX_EXAMPLES, labelled_texts, with_originality
-from trawline.llm.terms import count_terms, significant_terms, telling_terms, term_counts
+from trawline.llm.terms import ANY_WORD, count_terms, significant_terms, telling_terms, term_counts
 from trawline.llm.texts import map_texts, owners_of
 from trawline.plans.staging import staging_scope
 
@@ -36,13 +39,26 @@ _EXAMPLE = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic_share
 _VERDICT = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string()), "evidence": pa.list_(_EXAMPLE)})
 _EVIDENCE_TYPE = "array<struct<doc_id bigint, cosine double, toxic_share double>>"
 
-# The term numbers and counts of one text.
+# The term numbers and counts of one text. The last entry is that of `ANY_WORD`.
 Bag = tuple[tuple[int, int], ...]
 
 
-def _bags(owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, texts: int) -> Iterator[Bag]:
+def _with_any_word(vocabulary: pa.Array) -> pa.Array:
+    return pa.concat_arrays([vocabulary, pa.array([ANY_WORD])])
+
+
+def _bags(owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, texts: int, any_word: int) -> Iterator[Bag]:
+    """Texts without a telling term have the same unit vector whatever their length, so they get the same bag."""
     entries = list(zip(terms.tolist(), counts.tolist()))
-    return (tuple(entries[start:end]) for start, end in pairwise(np.searchsorted(owners, np.arange(texts + 1))))
+    for start, end in pairwise(np.searchsorted(owners, np.arange(texts + 1))):
+        yield tuple(entries[start:end]) if end - start > 1 else ((any_word, 1),)
+
+
+def _block_order(bag: Bag) -> tuple:
+    """Pools that lead with the same terms, about as densely, share blocks, which keeps the blocks' bounds tight."""
+    *telling, (_, words) = bag
+    leading = [term for term, _ in sorted(telling, key=lambda entry: -entry[1])]
+    return leading, sum(count for _, count in telling) / words, bag
 
 
 class Electorate:
@@ -50,8 +66,7 @@ class Electorate:
 
     def __init__(self, bags: list[Bag], labels: np.ndarray, ids: np.ndarray, idf: np.ndarray, neighbours: int):
         self._idf, self._neighbours = np.append(idf, 1.0), neighbours
-        # Pools that lead with the same terms share blocks, which keeps the bounds of the blocks tight.
-        self.pools = sorted(set(bags), key=lambda bag: ([term for term, _ in sorted(bag, key=lambda e: -e[1])], bag))
+        self.pools = sorted(set(bags), key=_block_order)
         numbers = {bag: number for number, bag in enumerate(self.pools)}
         members = np.array([numbers[bag] for bag in bags], np.int64)
         self.sizes, self.toxic = np.bincount(members), np.bincount(members, labels)
@@ -59,20 +74,22 @@ class Electorate:
         np.minimum.at(self.ids, members, ids)
 
         terms, weights = zip((np.empty(0, np.int64), np.empty(0)), *map(self.vector, self.pools))
-        pools = owners_of(np.array([len(bag) + 1 for bag in self.pools], np.int64))
+        pools = owners_of(np.array([len(bag) for bag in self.pools], np.int64))
         self._index = BlockMaxIndex(pools, np.concatenate(terms), np.concatenate(weights), len(self._idf))
         trials = np.array(list(self.votes_of_others()))
         self._slope, self._intercept = _platt_curve(*trials.T) if labels.any() else (0.0, -np.inf)
 
     def vector(self, bag: Bag) -> tuple[np.ndarray, np.ndarray]:
-        """The terms and weights of a unit vector with logarithmic term frequencies."""
-        terms, counts = np.array([*bag, (len(self._idf) - 1, 1)]).T
-        weights = (1 + np.log(counts)) * self._idf[terms]
+        """The terms and weights of a unit vector with square-root term frequencies, which repeating a text keeps."""
+        terms, counts = np.array(bag).T
+        weights = np.sqrt(counts) * self._idf[terms]
         return terms, weights / np.sqrt(np.square(weights).sum())
 
     def nearest(self, bag: Bag) -> tuple[np.ndarray, np.ndarray]:
         """The nearest pools and their cosines: enough to fill all seats even if one example abstains."""
-        return self._index.top(*self.vector(bag), self._neighbours + 1)
+        terms, weights = self.vector(bag)
+        is_telling = terms != terms[-1]
+        return self._index.top(terms, weights, self._neighbours + 1, is_telling if is_telling.any() else None)
 
     def vote(self, cosines: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> float:
         """The toxic share of the nearest examples, weighted by closeness. A pool shares its seats evenly."""
@@ -134,15 +151,16 @@ class ToxicityModel:
         with staging_scope(docs.sparkSession):
             examples = with_originality(labelled_texts(docs, labels, label, max_examples))
             candidates = significant_terms(examples.where("is_original"), max_terms)
-            sample = examples.withColumn("bag", term_counts("text", candidates)).drop("text").toArrow()
+            sample = examples.withColumn("bag", term_counts("text", _with_any_word(candidates))).drop("text").toArrow()
         is_toxic, is_original = (np.asarray(sample[name], bool) for name in ("label", "is_original"))
         entries = sample["bag"].combine_chunks()
         owners, terms, counts = map(np.asarray, (pc.list_parent_indices(entries), *entries.flatten().flatten()))
-        counted = is_original[owners]
+        counted = is_original[owners] & (terms < len(candidates))
         originals = (np.cumsum(is_original) - 1)[owners[counted]]
         is_kept = telling_terms(candidates, originals, terms[counted], is_toxic[is_original])
-        vocabulary, kept = candidates.filter(is_kept), is_kept[terms]
-        bags = list(_bags(owners[kept], (np.cumsum(is_kept) - 1)[terms[kept]], counts[kept], len(sample)))
+        vocabulary, is_indexed = candidates.filter(is_kept), np.append(is_kept, True)
+        kept, numbers = is_indexed[terms], np.cumsum(is_indexed) - 1
+        bags = list(_bags(owners[kept], numbers[terms[kept]], counts[kept], len(sample), len(vocabulary)))
 
         idf = _inverse_document_frequencies(docs, vocabulary)
         return cls(vocabulary, Electorate(bags, is_toxic, sample["doc_id"].to_numpy(), idf, neighbours))
@@ -150,18 +168,18 @@ class ToxicityModel:
     def assess(self, text: Column | str = "text") -> Column:
         """A struct of a text's `score` from 0 to 1, its telling `terms`, and its nearest examples as `evidence`.
 
-        Each example has its `doc_id`, its `cosine`, and the `toxic_share` among the examples with just its terms.
+        Each example has its `doc_id`, its `cosine`, and the `toxic_share` among the examples with its term counts.
         Null and empty texts score like any other without a telling term, and equal texts score the same. If no example
         was toxic, every score is 0. Nothing is shuffled.
         """
-        vocabulary, electorate = self.vocabulary, self.electorate
+        vocabulary, electorate = _with_any_word(self.vocabulary), self.electorate
 
         def verdict(bag: Bag) -> tuple:
             score, evidence = electorate.decide(bag)
-            return score, [vocabulary[term].as_py() for term, _ in bag], evidence
+            return score, [vocabulary[term].as_py() for term, _ in bag[:-1]], evidence
 
         def verdicts(texts: pa.Array) -> pa.Array:
-            bags = list(_bags(*count_terms(texts, vocabulary)[1:], len(texts)))
+            bags = list(_bags(*count_terms(texts, vocabulary)[1:], len(texts), len(vocabulary) - 1))
             by_bag = {bag: verdict(bag) for bag in set(bags)}
             return pa.array([by_bag[bag] for bag in bags], _VERDICT)
 
