@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.llm import mixing, near_duplicates, packing, pii
-from trawline.llm.queries import END_OF_DOCUMENT_ID, SOURCE_WEIGHTS, TOXICITY_FOLD, training_labels
+from trawline.llm.queries import END_OF_DOCUMENT_ID, SOURCE_WEIGHTS, all_labels
 from trawline.llm.tokens import read_vocabulary
 from trawline.llm.toxicity import ToxicityModel
 from trawline.plans.compute import spread
@@ -29,13 +29,13 @@ def _ready(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose nearest labelled examples are toxic.
+    """Drop the documents whose nearest labelled examples are toxic. No labels are held out.
 
     Null and empty texts count as texts without a toxic word, and repeated rows stay or go together. Without a toxic
     example in the folder's `labels`, everything stays.
     """
     docs = _ready(spark, docs)
-    return ToxicityModel.fit(docs, training_labels(spark, sf_dir, TOXICITY_FOLD)).keep_clean(docs)
+    return ToxicityModel.fit(docs, all_labels(spark, sf_dir)).keep_clean(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

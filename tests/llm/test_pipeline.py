@@ -1,6 +1,7 @@
 """The insult and the personal data here are made up for the tests."""
 
 import random
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import corpus_pipeline
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support.naive import grouped
 from tests.support.rows import arrow_table, frame, write_table
+from trawline.llm.queries import TOXICITY_FOLD
 from trawline.llm.tokens import read_vocabulary
 from trawline.plans.staging import stage
 
@@ -58,5 +60,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, planted):
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(kept["packing"])
 
 
+def test_toxicity_is_learned_from_the_labels_of_every_fold(spark, tmp_path):
+    rng, (fold, folds) = random.Random(2), TOXICITY_FOLD
+    toxic = [n for n in range(200) if zlib.crc32(str(n).encode()) % folds == fold][:20]
+    rows = [(n, prose(rng, 40) + " grx" * (n in toxic), None, None, None) for n in range(200)]
+    folder = write_folder(tmp_path, rows, [(n, int(n in toxic)) for n in range(200)])
+    kept = corpus_pipeline.drop_toxic(spark, frame(spark, rows, "documents"), folder)
+    assert {row.doc_id for row in kept.collect()} == set(range(200)) - set(toxic)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [], [])).collect() == []

@@ -36,9 +36,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(Workspace(spark, data_dir).read("documents"))
 
 
+def all_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's whole `labels` table."""
+    return read_table(spark, Workspace(spark, data_dir).source("labels"))
+
+
 def training_labels(spark: SparkSession, data_dir: str, held_out: tuple[int, int]) -> DataFrame:
     """The labels outside one fold."""
-    return read_table(spark, Workspace(spark, data_dir).source("labels")).where(~in_fold(*held_out))
+    return all_labels(spark, data_dir).where(~in_fold(*held_out))
 
 
 def _predicted(threshold: float) -> Column:
