@@ -47,6 +47,16 @@ def test_a_comparison_locates_the_edit(spark):
     assert tuples(rows.limit(0).select(fingerprints.compare("one", "other"))) == []
 
 
+def test_likeness_covers_the_text_between_scattered_edits():
+    rng = random.Random(2)
+    passages = ["".join(rng.choices("abcdefgé🌱", k=size)) for size in (16, 300, 2 * ROW_LENGTH, 40, 900)]
+    passages.append(passages[1])
+    one, other = f"<{'1'.join(passages)}>", f"[{'234'.join(passages)}]"
+    for left, right in ((one, other), (other, one)):
+        assert PrefixHashes(left).match(PrefixHashes(right))["likeness"] == sum(map(len, passages)) / len(other)
+    assert PrefixHashes(one).match(PrefixHashes(other[::-1]))["likeness"] == 0
+
+
 def test_positions_that_are_null_or_outside_the_text(spark):
     cases = [("x🌱abc", 2, "abd", 0, 2), ("abc", 0, "abd", 0, 3), ("abc", 4, "abc", 0, 0), ("abc", -1, "c", 0, 1)]
     cases += [(None, 0, "", 0, 0), ("a", None, "a", 0, 1)]

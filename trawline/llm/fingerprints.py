@@ -6,9 +6,12 @@ reading them, and a binary search finds how far two positions agree. Different s
 chance; the bases are public, so this is no defence against texts that are crafted to collide.
 
 Positions count code points from 0, and a null text is an empty one. Every function works within one row, so nothing is
-shuffled, and repeated rows get equal results. A task needs 20 bytes for each code point of the texts of one row.
+shuffled, and repeated rows get equal results. A task needs 20 bytes for each code point of the texts of one row,
+and a comparison about 80 more for each one between the first and the last edit.
 """
 
+import math
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from typing import Self
 
@@ -23,10 +26,13 @@ from trawline.llm.texts import whole_text
 LANES = ((2_147_483_647, 1_540_483_477), (2_147_483_629, 1_103_515_245), (2_147_483_587, 1_812_433_253))
 # A code point times a power is below 2**52, so this many terms add up without overflow.
 ROW_LENGTH = 4096
+# Between two edits, texts must agree for this many code points. Unrelated texts share shorter spans by chance.
+ANCHOR_LENGTH = 16
 
 _MATCH = "struct<fingerprint string, common_prefix bigint, common_suffix bigint, likeness double>"
 _PRIMES = np.array([[prime] for prime, _ in LANES], np.uint64)
 _POWERS = np.array([[pow(base, n, prime) for n in range(ROW_LENGTH + 1)] for prime, base in LANES], np.uint64)
+_INVERSE_POWERS = np.array([[pow(base, -n, prime) for n in range(ROW_LENGTH)] for prime, base in LANES[:2]], np.uint64)
 
 
 class PrefixHashes:
@@ -77,11 +83,60 @@ class PrefixHashes:
                 at_most = length - 1
         return agreed
 
+    def _anchor_hashes(self, start: int, end: int) -> np.ndarray:
+        """62 bits for each span of `ANCHOR_LENGTH` in a range. They compare among ranges with the same `start`."""
+        hashes, primes = np.empty(end - start - ANCHOR_LENGTH + 1, np.uint64), _PRIMES[:2]
+        for done in range(0, len(hashes), ROW_LENGTH):
+            sums = self._sums[:2, start + done : end + 1][:, : ROW_LENGTH + ANCHOR_LENGTH]
+            spans = sums[:, ANCHOR_LENGTH:] + primes - sums[:, :-ANCHOR_LENGTH]
+            spans = spans * _INVERSE_POWERS[:, : spans.shape[1]] % primes
+            if done:
+                spans = spans * np.array([[pow(base, -done, prime)] for prime, base in LANES[:2]], np.uint64) % primes
+            hashes[done : done + ROW_LENGTH] = spans[0] << 31 | spans[1]
+        return hashes
+
+    def _common_middle(self, other: Self, prefix: int, suffix: int) -> int:
+        """How many code points the texts share, in order, between their common prefix and suffix.
+
+        After each mismatch they are anchored again at the equal spans that skip the least of both, and extended.
+        """
+        if min(self.length, other.length) - prefix - suffix < ANCHOR_LENGTH:
+            return 0
+        own, others = (text._anchor_hashes(prefix, text.length - suffix) for text in (self, other))
+        ranked, probes = np.sort(others), np.sort(own)
+        # Most pairs share no span at all, which is much quicker to tell without positions.
+        if not (ranked.take(np.searchsorted(ranked, probes), mode="clip") == probes).any():
+            return 0
+        places, others = np.argsort(others, kind="stable"), ranked
+        firsts = np.searchsorted(others, own)
+        shared = np.flatnonzero(others.take(firsts, mode="clip") == own)
+        firsts, ends = firsts[shared], np.searchsorted(others, own[shared], "right")
+
+        def next_anchor(at: int, other_at: int) -> tuple[int, int] | None:
+            anchor, reach = None, math.inf
+            for n in range(bisect_left(shared, at), len(shared)):
+                if shared[n] + other_at >= reach:
+                    break
+                found = bisect_left(places, other_at, firsts[n], ends[n])
+                if found < ends[n] and shared[n] + places[found] < reach:
+                    anchor = shared.item(n), places.item(found)
+                    reach = sum(anchor)
+            return anchor
+
+        common = at = other_at = 0
+        while anchor := next_anchor(at, other_at):
+            at, other_at = (position + ANCHOR_LENGTH for position in anchor)
+            before_suffix = min(self.length - at, other.length - other_at) - prefix - suffix
+            further = min(self.extension(prefix + at, other, prefix + other_at), before_suffix)
+            common, at, other_at = common + ANCHOR_LENGTH + further, at + further, other_at + further
+        return common
+
     def match(self, other: Self) -> dict:
         prefix = self.extension(0, other, 0)
         suffix = self.extension(self.length, other, other.length, backwards=True)
         shorter, longer = sorted((self.length, other.length))
-        likeness = min(prefix + suffix, shorter) / longer if longer else 1.0
+        common = prefix + self._common_middle(other, prefix, suffix) + suffix
+        likeness = min(common, shorter) / longer if longer else 1.0
         return dict(fingerprint=other.fingerprint, common_prefix=prefix, common_suffix=suffix, likeness=likeness)
 
 
@@ -129,7 +184,8 @@ def compare(text: Column | str, *others: Column | str) -> Column:
     """A struct of a text's `fingerprint` and `n_chars`, and its `matches` with one or more other texts.
 
     A match has the other's `fingerprint`, the lengths of the `common_prefix` and `common_suffix`, between which all
-    edits lie, and their `likeness`: the share of the longer text that those two cover. Equal texts have likeness 1.
+    edits lie, and their `likeness`: the share of the longer text that is covered by those two and by the common spans
+    of at least `ANCHOR_LENGTH` that follow each other between them. Equal texts have likeness 1.
     """
 
     def comparisons(*columns: pa.Array) -> pa.Array:
