@@ -1,6 +1,7 @@
 """The three languages here are made up for the tests."""
 
 import random
+import string
 
 import pytest
 
@@ -39,6 +40,15 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert guesses(spark, model, [text])[0].language == "bb"
 
 
+def test_every_sampled_excerpt_is_learned(spark):
+    rng, names = random.Random(4), ["aa", "bb"] * language.EXCERPTS_PER_LANGUAGE
+    # Both languages are random letters, so only its own excerpt in a dictionary tells where a text belongs.
+    texts = ["".join(rng.choices(string.ascii_lowercase, k=1000)) for _ in names]
+    model = LanguageModel.fit(frame(spark, [(n, *row) for n, row in enumerate(zip(texts, names))], LABELLED))
+    assert all(text.encode() in model.dictionaries[name] for text, name in zip(texts, names))
+    assert [guess.language for guess in guesses(spark, model, texts)] == names
+
+
 def test_narrow_margins_and_texts_without_letters_are_undetermined(spark, model):
     *empty, tied = guesses(spark, model, [None, "", "12 + 3 €", "索引"])
     assert tuples(empty) == [("und", "und", 0.0, 0.0)] * 3

@@ -24,10 +24,11 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.02
 EXCERPTS_PER_LANGUAGE = 400
 EXCERPT_CHARS = 1024
-DICTIONARY_BYTES = 2**17
 MAX_LANGUAGES = 500
 BLOCK_BYTES = 1024
 COMPRESSION_LEVEL = 5
+# Left to itself, the level tries fewer matches once a dictionary exceeds 256 KiB.
+SEARCH_LOG = 5
 # The saving by which one language becomes e times as likely as another.
 BYTES_PER_NAT = 2.0
 
@@ -38,9 +39,10 @@ def _plain_words(texts: pa.Array) -> list[bytes]:
     return [b" ".join(text.split()) for text in only_letters(texts).cast(pa.large_binary()).to_pylist()]
 
 
-def _compressor(dictionary: bytes) -> "zstandard.ZstdCompressor":
+def _compressor(dictionary: bytes, largest: int) -> "zstandard.ZstdCompressor":
+    """All languages get the parameters that suit the `largest` dictionary's size, so that their results compare."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        COMPRESSION_LEVEL, source_size=BLOCK_BYTES, dict_size=DICTIONARY_BYTES, min_match=4
+        COMPRESSION_LEVEL, source_size=BLOCK_BYTES, dict_size=largest, min_match=4, search_log=SEARCH_LOG
     )
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=parameters)
@@ -59,6 +61,7 @@ class LanguageModel:
 
         The sample is bounded: one excerpt, from anywhere in the text, of `excerpts_per_language` documents for each of
         at most `MAX_LANGUAGES` languages. More languages than that are refused. Repeated excerpts count once.
+        A language's dictionary holds its whole sample.
         """
         labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
         languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
@@ -79,7 +82,7 @@ class LanguageModel:
         for language, _ in languages:
             texts = sample.filter(pc.field("lang") == language)["text"].combine_chunks()
             if content := b" ".join(_plain_words(texts)):
-                dictionaries[language] = content[:DICTIONARY_BYTES]
+                dictionaries[language] = content
         return cls(dictionaries)
 
     def identify(self, text: Column | str = "text", min_margin: float = MIN_MARGIN) -> Column:
@@ -90,6 +93,7 @@ class LanguageModel:
         text if nothing was learned, both languages are `und` and both numbers 0. Nothing is shuffled.
         """
         names, dictionaries = list(self.dictionaries), list(self.dictionaries.values())
+        largest = max(map(len, dictionaries), default=0)
 
         def guess(words: bytes, compressors: list) -> tuple[str, str, float, float]:
             blocks = [words[start : start + BLOCK_BYTES] for start in range(0, len(words), BLOCK_BYTES)]
@@ -100,7 +104,7 @@ class LanguageModel:
             return closest if margin >= min_margin else UNDETERMINED, closest, margin, score
 
         def guesses(texts: pa.Array) -> pa.Array:
-            compressors = [_compressor(dictionary) for dictionary in dictionaries]
+            compressors = [_compressor(dictionary, largest) for dictionary in dictionaries]
             is_readable = np.asarray(pc.match_substring_regex(texts, r"\pL")) & bool(compressors)
             unknown = UNDETERMINED, UNDETERMINED, 0.0, 0.0
             rows = zip(_plain_words(texts), is_readable)
