@@ -6,7 +6,9 @@ Each takes `(spark, data_dir)`. The folder holds `documents`, `labels` and `embe
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.llm import mixing, packing, pii, sharding
+from trawline.llm import clustering, mixing, packing, pii, sharding
+from trawline.llm.bpe import Codec
+from trawline.llm.collocations import best_collocations, mine_collocations
 from trawline.llm.examples import in_fold
 from trawline.llm.language import LanguageModel
 from trawline.llm.near_duplicates import duplicate_components
@@ -30,6 +32,10 @@ STRICT_SIMILARITY = Similarity(shingle_words=4, threshold=0.85)
 # The fold whose labels each model never sees, and the number of folds.
 TOXICITY_FOLD = 2, 4
 QUALITY_FOLD = LANGUAGE_FOLD = 0, 5
+EMBEDDING_DIMENSIONS = 64
+CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED = 8, 10, 3
+COLLOCATIONS_PER_LANGUAGE = 2000
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +131,65 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in certain]
     digest = F.sha2(listed(of_kinds(*certain)), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), listed("found").alias("spans"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place among eight clusters after ten rounds of k-means, with a digest of its centroid."""
+    embeddings = read_table(spark, Workspace(spark, data_dir).source("embeddings"))
+    points = clustering.integer_points(embeddings, EMBEDDING_DIMENSIONS)
+    centroids = clustering.fit_centroids(points, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED)
+    assigned = clustering.assign_clusters(points, centroids)
+    return assigned.withColumn("centroid_sha256", clustering.centroid_digest(centroids))
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )) AS piece
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), places AS (
+    SELECT lang, unnest(words) AS w1, unnest(words[2:]) AS w2, unnest(words[3:]) AS w3 FROM split
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang, unnest([w1, w1 || ' ' || w2, w1 || ' ' || w2 || ' ' || w3]) AS phrase FROM places)
+    WHERE phrase IS NOT NULL GROUP BY ALL
+), candidates AS MATERIALIZED (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words FROM counts WHERE f >= 10 AND len(words) > 1
+), cuts AS (
+    SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r,
+           (1000000::HUGEINT * a * a // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+), held AS (
+    SELECT lang, unnest([words[1] || ' ' || words[2], words[2] || ' ' || words[3]]) AS phrase, a AS longer
+    FROM candidates WHERE len(words) = 3
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM cuts JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (FROM held WHERE held.lang = cuts.lang AND held.phrase = cuts.phrase AND 100 * longer >= 50 * a)
+QUALIFY rank <= 2000
+"""
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations: a phrase occurs `a` times in `n` words, its parts `l` and `r`."""
+    best = best_collocations(mine_collocations(_documents(spark, data_dir)), COLLOCATIONS_PER_LANGUAGE)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "total_words AS n"
+    return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens under the word vocabulary, with digests of its ids and of their decoding."""
+    codec = Codec.of(read_vocabulary(name=WORD_VOCABULARY))
+    return evaluate_once(_documents(spark, data_dir), "ids", codec.encode("text")).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )

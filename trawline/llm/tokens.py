@@ -25,12 +25,12 @@ UNSPLIT_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
 UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 
 
-def read_vocabulary(path: str | None = None) -> str:
-    """The JSON of a tokenizer file, by default of the byte-level one in the folder that TOKENIZER_DIR names.
+def read_vocabulary(path: str | None = None, name: str = DEFAULT_VOCABULARY) -> str:
+    """The JSON of the tokenizer file at `path`, or else of the one with this `name` in the folder TOKENIZER_DIR.
 
     It is read where the job starts and travels with the tasks, so executors need no copy of the file.
     """
-    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], name)).read_text(encoding="utf-8")
 
 
 def _byte_set(members: bytes) -> np.ndarray:
