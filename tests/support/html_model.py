@@ -2,13 +2,24 @@
 
 import html.entities
 import string
+from typing import NamedTuple
 
 import regex
 
 SPACE = "\t\n\f\r "
 HIDDEN = ("script", "style")
 TEXT_ONLY = (*HIDDEN, "title", "textarea", "xmp", "iframe", "noembed", "noframes")
+MARKUP_START = regex.compile(r"(?s)<(?:[a-zA-Z?]|/.|!(?!\[CDATA\[))")
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+# Element names from the tree construction rules of the HTML Standard.
+BREAK_OUT = (
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var"
+).split()
+UNTRACKED = "area base br col embed frame hr img input link meta param source track wbr html head body form".split()
+SCOPES = "applet caption table td th marquee object template".split()
+TABLE_PARTS = "caption table tbody td tfoot th thead tr".split()
+HOLDERS_OF_HTML = {"svg": ("foreignobject", "desc", "title"), "math": ("mi", "mo", "mn", "ms", "mtext")}
 
 
 def decode(text, in_attribute=False):
@@ -22,7 +33,62 @@ def decode(text, in_attribute=False):
 
 
 def collapse(text):
-    return regex.sub(r"\p{White_Space}+", " ", decode(text)).strip(" ")
+    return regex.sub(r"\p{White_Space}+", " ", text).strip(" ")
+
+
+class Element(NamedTuple):
+    name: str
+    space: str = "html"
+    holds_html: bool = True
+
+
+class OpenElements(list):
+    """The standard's rules for foreign content, with HTML elements that are closed but never reopened or moved."""
+
+    def start(self, name, attributes, closes_itself):
+        """Returns whether the element is one of HTML."""
+        if name in BREAK_OUT or (name == "font" and attributes.keys() & {"color", "face", "size"}):
+            self._leave_foreign_content()
+        if self[-1].holds_html or (name == "svg" and self[-1][:2] == ("annotation-xml", "math")):
+            space = name if name in HOLDERS_OF_HTML else "html"
+        else:
+            space = self[-1].space
+        if space == "html":
+            if name == self[-1].name and name in "a button dd dt li option p td th tr".split():
+                self.pop()
+            self.extend([Element(name)] * (name not in UNTRACKED))
+        elif not closes_itself:
+            is_html = attributes.get("encoding", "").lower() in ("text/html", "application/xhtml+xml")
+            annotates = is_html and (name, space) == ("annotation-xml", "math")
+            self.append(Element(name, space, annotates or name in HOLDERS_OF_HTML[space]))
+        return space == "html"
+
+    def end(self, name):
+        if name in ("br", "p"):
+            self._leave_foreign_content()
+        depth = len(self) - 1
+        while self[depth].space != "html" and self[depth].name != name:
+            depth -= 1
+        if self[depth].space == "html":
+            depth = len(self) - 1
+            while depth and self[depth] != Element(name) and not self._bars(self[depth], name):
+                depth -= 1
+            if not depth or self[depth] != Element(name):
+                return
+        del self[depth:]
+
+    def hide_text(self):
+        return any(element.name in HIDDEN and element.space != "html" for element in self)
+
+    def _leave_foreign_content(self):
+        while not self[-1].holds_html:
+            self.pop()
+
+    @staticmethod
+    def _bars(element, name):
+        if element.space != "html":
+            return element.name == name or (element.holds_html and name not in TABLE_PARTS)
+        return element.name in (("table", "template") if name in TABLE_PARTS else SCOPES)
 
 
 class Page:
@@ -31,9 +97,10 @@ class Page:
     def __init__(self, source):
         self._source, self._at = source or "", 0
         self._lower = self._source.translate(LOWER)
-        self.hrefs, self.title, pieces = set(), None, []
+        self.hrefs, self.title, self._open, pieces = set(), None, OpenElements([Element("html")]), []
         while self._peek():
-            pieces += [self._take_until("<"), self._markup() if self._peek() else ""]
+            piece = self._markup() if self._is("<") else decode(self._take_until("<"))
+            pieces.append(" " if self._open.hide_text() else piece)
         self.text = collapse("".join(pieces))
 
     def _peek(self, ahead=0):
@@ -49,8 +116,10 @@ class Page:
         return self._source[start : self._at]
 
     def _skip(self, characters):
+        start = self._at
         while self._is(characters):
             self._at += 1
+        return self._source[start : self._at]
 
     def _find(self, *endings):
         """The start and end of the nearest of some (text, search offset) pairs, or the end of the page."""
@@ -63,6 +132,9 @@ class Page:
         if self._is(string.ascii_letters, 1 + closing):
             self._at += 1 + closing
             return self._tag(closing)
+        if self._source.startswith("<![CDATA[", self._at) and self._open[-1].space != "html":
+            start, (end, self._at) = self._at + 9, self._find(("]]>", 9))
+            return self._source[start:end]
         if self._source.startswith("<!--", self._at):
             self._at = self._find(("-->", 2), ("--!>", 4))[1]
         elif self._is("!?", 1) or (closing and self._peek(2)):
@@ -74,20 +146,30 @@ class Page:
 
     def _tag(self, closing):
         name, attributes = self._take_until(f"{SPACE}/>").translate(LOWER), {}
-        self._skip(f"{SPACE}/")
+        gap = self._skip(f"{SPACE}/")
         while self._peek() and not self._is(">"):
             attributes.setdefault(*self._attribute())
-            self._skip(f"{SPACE}/")
+            gap = self._skip(f"{SPACE}/")
         complete, self._at = self._is(">"), self._at + 1
+        if closing:
+            self._open.end(name)
         if closing or not complete:
             return " "
         if name == "a" and "href" in attributes:
             self.hrefs.add(decode(attributes["href"].replace("\r\n", "\n").replace("\r", "\n"), in_attribute=True))
-        if name not in TEXT_ONLY:
+        is_html = self._open.start(name, attributes, gap.endswith("/"))
+        names_page = name == "title" and self.title is None and not self._open.hide_text()
+        if names_page and not is_html:
+            text = ""
+            while self._peek() and not MARKUP_START.match(self._source, pos=self._at):
+                text += self._markup() if self._is("<") else decode(self._take_until("<"))
+            self.title = "" if gap.endswith("/") else collapse(text)
+            return f" {text}"
+        if name not in TEXT_ONLY or not is_html:
             return " "
         start, self._at = self._at, self._find(*[(f"</{name}{after}", 0) for after in f"{SPACE}/>"])[0]
-        content = self._source[start : self._at]
-        if name == "title" and self.title is None:
+        content = decode(self._source[start : self._at])
+        if names_page:
             self.title = collapse(content)
         return " " if name in HIDDEN else f" {content}"
 

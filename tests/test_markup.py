@@ -1,7 +1,9 @@
 """The broken markup here is made up for the tests."""
 
+import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.html_model import Page
@@ -38,6 +40,13 @@ HREFS = {
     "<svg><p><title/><a href=/no>": [],
     "<!-- <svg> --><img alt='<svg>'><style/><a href=/no>": [],
     "<svg><a href=/cut": [],
+    '<button><svg><path/></button><textarea><a href="/no"></textarea>': [],
+    "<svg></button><textarea><a href=/stray>": ["/stray"],
+    "<div><table><tr><td><svg></div><style/><a href=/cell></tr><style/><a href=/no>": ["/cell"],
+    "<math><annotation-xml encoding='text/HTML'><xmp><a href=/no></xmp></annotation-xml><xmp><a href=/m>": ["/m"],
+    "<svg><font><style/><a href=/glyph><font size=2><style/><a href=/no>": ["/glyph"],
+    "<svg><<![CDATA[a href=/no>]]><<![CDATA[]]>a href=/no>": [],
+    "</desc><style/><a href=/no><svg></svg>": [],
 }
 TEXTS = {
     "": (None, ""),
@@ -57,6 +66,9 @@ TEXTS = {
     "<svg><title a=b/>1 < 2</title><style>.a{}<!-- --></style><script>a<c>d</script>seen": ("1 < 2", "1 < 2 seen"),
     "<svg><style>.a{}</svg>rest": (None, "rest"),
     "<math><ms>a<![CDATA[<b>&amp;]]]>c</ms></math><![CDATA[hidden]]>": (None, "a<b>&amp;]c"),
+    "<a><svg><style>.a{}</a>seen &am<![CDATA[hidden]]>": (None, "seen &am"),
+    "<svg><title>a<![CDATA[</title>]]>b</title>": ("a</title>b", "a</title>b"),
+    "<svg>&am<![CDATA[p;é]]>": (None, "&amp;é"),
     "<title/>raw <b>text</title>": ("raw <b>text", "raw <b>text"),
 }
 PIECES = [
@@ -64,6 +76,13 @@ PIECES = [
     *("<a ", "<A\t", "href", " href=", "HREF = ", "</a>", "<p", "<!--", "-->", "x", "/y", "../z", "//b.example", "é"),
     *("<title>", "</title>", "<textarea>", "</textarea ", "<style>", "</STYLE>", "&amp;", "&copy", "&#65", "&nbsp;"),
 ]
+FOREIGN_PIECES = [
+    *["<svg>", "</svg>", "<math>", "</MATH>"] * 3,
+    *(f"<{name}>" for name in "g foreignObject desc mi annotation-xml button div table td p li font xmp".split()),
+    *(f"</{name}>" for name in "g foreignobject desc mi annotation-xml button div table td p li br xmp".split()),
+    *("<svg/>", "<style/>", "<title/>", "<textarea a='>'/>", "<![CDATA[", "]]>", "<font color>", "<a href=/1>"),
+    *("<a href='/2'/>", "<annotation-xml encoding=text/html>", "<style>x</style>", "<title>t</title>", "long é " * 30),
+]
 
 
 def pages(spark, sources):
@@ -80,10 +99,11 @@ def test_titles_and_texts(spark):
     assert_same_rows(page_texts(pages(spark, [*TEXTS, None]), "key", "html"), expected)
 
 
-def test_random_markup_is_read_as_a_tokenizer_reads_it(spark):
+@pytest.mark.parametrize(("pieces", "opening"), [(PIECES, "<a href="), (PIECES + 2 * FOREIGN_PIECES, "<svg>")])
+def test_random_markup_is_read_as_a_tokenizer_reads_it(spark, pieces, opening):
     rng, base = random.Random(1), "https://a.example/d/p?q=1"
-    sources = {"".join(rng.choices(PIECES, k=rng.randrange(25))) for _ in range(8000)}
-    sources |= {f"<a href={source}" for source in sources}
+    sources = {"".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(8000)}
+    sources |= {opening + source for source in sources}
     models, rows = {source: Page(source) for source in sources}, pages(spark, sources)
     assert_same_rows(page_texts(rows, "key", "html"), [(html, page.title, page.text) for html, page in models.items()])
     linked = with_discovered_urls(with_hrefs(rows, "html").withColumn("url", F.lit(base)), "url", "html")
@@ -93,6 +113,17 @@ def test_random_markup_is_read_as_a_tokenizer_reads_it(spark):
     )
 
 
+def test_foreign_content_nests_to_any_depth(spark):
+    nestings = [("<svg>", "</svg>"), ("<math><mi><svg>", "</svg></mi></math>"), ("<svg><desc><b><svg>", "</b></svg>")]
+    expected = {}
+    for (opening, closing), depth in itertools.product(nestings, (5, 50, 3000)):
+        for closed, found in ((depth - 1, (("/one",), "rest x")), (depth, ((), ""))):
+            expected[f'{opening * depth}{closing * closed}<style/>{closing}<p>rest</p><a href="/one">x</a>'] = found
+    rows = pages(spark, expected)
+    read = with_hrefs(rows, "html").join(page_texts(rows, "key", "html"), "key").select("html", "hrefs", "text")
+    assert {html: tuple(found) for html, *found in tuples(read)} == expected
+
+
 def test_huge_and_hostile_pages_are_read_to_their_end(spark):
     n = 200_000
     fillers = ["<b>x</b>" * n, "<" * n, f"<p {'a=b ' * n}>", f"<!--{'-x' * n}-->", f"<script><!--{'<s' * n}</script>"]

@@ -41,7 +41,7 @@ def with_hrefs(pages: DataFrame, html: str) -> DataFrame:
     """Add `hrefs`, the distinct decoded `href` values of each page's anchors, neither trimmed nor resolved."""
     simple = F.transform(F.filter("_raw", lambda raw: ~_needs_decoder(raw)), _decode_ampersands)
     hrefs = F.array_union(simple, _decode_hrefs(F.filter("_raw", _needs_decoder)))
-    return evaluate_once(evaluate_once(pages, "_raw", raw_hrefs(F.col(html))), "hrefs", hrefs).drop("_raw")
+    return evaluate_once(evaluate_once(pages, "_raw", raw_hrefs(html)), "hrefs", hrefs).drop("_raw")
 
 
 @cache
@@ -60,7 +60,7 @@ def _guesses(html: str) -> Column:
         link = F.struct(href.alias("href"), target.alias("target"))
         return F.struct(raw.alias("raw"), F.when(settled, link).alias("link"))
 
-    return F.transform(raw_hrefs(F.col(html)), guess)
+    return F.transform(raw_hrefs(html), guess)
 
 
 def with_links(pages: DataFrame, url: str, html: str) -> DataFrame:

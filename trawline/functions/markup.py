@@ -1,92 +1,38 @@
 """Text, titles and link targets of HTML pages.
 
 The HTML5 token syntax is regular, so Spark's own regular expressions find the markup and Python only decodes
-entities. Every repetition is possessive, which keeps time linear and the stack flat on pages of any size. No tree is
-built, so the tree repairs of a browser do not apply. Inline SVG and MathML, where no element holds raw text, tags may
-close themselves and CDATA is text, are first rewritten as the HTML that means the same.
+entities. No tree is built, so the tree repairs of a browser do not apply. Inline SVG and MathML, whose tokens depend
+on the open elements, are first rewritten as the HTML that means the same.
 """
 
+from functools import cache
+
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from trawline.functions.entities import decode_text
+from trawline.functions.foreign_content import as_html
+from trawline.functions.html_syntax import ATTRIBUTES, GROUP_AFTER_MARKUP, MARKUP, NAME_END, SPACE, up_to_attribute
+from trawline.plans.compute import evaluate_once
 
-_SPACE = r"\t\n\f\r "
-_NAME_END = rf"(?=[{_SPACE}/>])"
-_VALUE = rf"""(?:"[^"]*+"?+|'[^']*+'?+|[^{_SPACE}>]*+)"""
-_ATTRIBUTE = rf"[^{_SPACE}/>][^{_SPACE}/>=]*+(?:[{_SPACE}]*+=[{_SPACE}]*+{_VALUE})?+"
-_ATTRIBUTES = rf"(?:[{_SPACE}/]++|{_ATTRIBUTE})*+"
-_REST_OF_TAG = rf"(?>>|{_ATTRIBUTES}>?+)"
-
-# Inside `<!--`, a script may write out another script element without being closed by that one's end tag.
-_SCRIPT_END = rf"</script{_NAME_END}"
-_WRITTEN_SCRIPT = rf"<script{_NAME_END}(?:(?!-->|{_SCRIPT_END}).)*+(?:{_SCRIPT_END})?+"
-_SCRIPT_BODY = rf"(?:[^<]++|<!(?=--)(?:{_WRITTEN_SCRIPT}|(?!-->|{_SCRIPT_END}).)*+|(?!{_SCRIPT_END})<)*+"
-
-# What follows the `<` of a tag, a comment or a declaration.
-_PLAIN_MARKUP = (
-    rf"/?+[a-z][^{_SPACE}/>]*+{_REST_OF_TAG}"
-    r"|!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?+)"
-    r"|(?:[!?]|/(?!\z))[^>]*+>?+"
-)
-_OTHER_TEXT_ELEMENTS = "textarea|xmp|iframe|noembed|noframes"
-
-# One piece of markup. Elements that hold only text are taken whole, with that text in the group `text` or `tail`.
-_MARKUP = (
-    rf"<(?>script{_NAME_END}{_REST_OF_TAG}{_SCRIPT_BODY}"
-    rf"|style{_NAME_END}{_REST_OF_TAG}(?:[^<]++|<(?!/style{_NAME_END}))*+"
-    rf"|(?<element>title|{_OTHER_TEXT_ELEMENTS}){_NAME_END}{_REST_OF_TAG}"
-    rf"(?<text>(?:[^<]++|<(?!/\k<element>{_NAME_END}))*+)"
-    rf"|plaintext{_NAME_END}{_REST_OF_TAG}(?<tail>.*+)"
-    rf"|{_PLAIN_MARKUP})"
-)
-_FIRST_GROUP_AFTER_MARKUP = 4
-
-# The HTML elements whose tags end SVG or MathML that was left open, and the foreign elements that may hold HTML.
-_HTML_ONLY = (
-    "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|p|"
-    "pre|ruby|s|small|span|strike|strong|sub|sup|table|tt|u|ul|var"
-)
-_HOLDERS_OF_HTML = "annotation-xml|desc|foreignobject|mi|mn|mo|ms|mtext"
-
-_CLOSES_ITSELF = rf"(?:[{_SPACE}/]*+{_ATTRIBUTE})*+[{_SPACE}/]++(?<=/)>"
-_STAYS_OPEN = rf"{_NAME_END}(?!{_CLOSES_ITSELF})"
-_FOREIGN_START = rf"<(?:(?:svg|math){_STAYS_OPEN}|/(?:{_HOLDERS_OF_HTML}){_NAME_END})"
-_FOREIGN_END = rf"<(?:(?:/svg|/math|/?(?:{_HTML_ONLY})){_NAME_END}|foreignobject{_STAYS_OPEN})"
-_FOREIGN_TOKEN = rf"(?>[^<]++|(?-i:<!\[CDATA\[)(?:[^\]]++|\](?!\]>))*+(?:\]\]>)?+|<(?>{_PLAIN_MARKUP})|<)"
-_FOREIGN_CODE = rf"<(script|style){_STAYS_OPEN}{_REST_OF_TAG}(?:(?!</\1{_NAME_END}){_FOREIGN_TOKEN})*+"
-
-
-def _foreign_content(nested_roots: int) -> str:
-    """Tokens up to the end of SVG or MathML. After roots that are nested deeper than this, the rest is read as HTML."""
-    token = rf"(?!{_FOREIGN_END}){_FOREIGN_TOKEN}"
-    if not nested_roots:
-        return f"(?:{token})*+"
-    closing = rf"(?:</(?:svg|math){_NAME_END}{_REST_OF_TAG})?+"
-    return rf"(?:<(?:svg|math){_STAYS_OPEN}{_REST_OF_TAG}{_foreign_content(nested_roots - 1)}{closing}|{token})*+"
-
-
-# The next stretch of a page that is all foreign or all HTML.
-_STRETCH = rf"(?is){_FOREIGN_START}{_REST_OF_TAG}{_foreign_content(3)}|(?:[^<]++|(?!{_FOREIGN_START})(?:{_MARKUP}|<))++"
-
-_UP_TO_HREF = rf"<a{_NAME_END}(?:[{_SPACE}/]++|(?!href[{_SPACE}/>=]){_ATTRIBUTE})*+(?=href)"
+_UP_TO_HREF = f"<a{up_to_attribute('href')}"
 _HREF_VALUE = (
-    rf"""(?=href(?:[{_SPACE}]*+=[{_SPACE}]*+["']?+)?+"""
-    rf"""((?<=")[^"]*+|(?<=')[^']*+|(?<=[={_SPACE}])[^{_SPACE}>]*+|))"""
+    rf"""(?=href(?:[{SPACE}]*+=[{SPACE}]*+["']?+)?+"""
+    rf"""((?<=")[^"]*+|(?<=')[^']*+|(?<=[={SPACE}])[^{SPACE}>]*+|))"""
 )
 
 
 def _skip_to(wanted: str) -> str:
     """A pattern that steps over text and whole pieces of markup, from the previous match to the `wanted` tag."""
-    return rf"(?is)\G(?:[^<]++|(?!{wanted})(?:{_MARKUP}|<))*+{wanted}"
+    return rf"(?is)\G(?:[^<]++|(?!{wanted})(?:{MARKUP}|<))*+{wanted}"
 
 
-_NEXT_HREF = rf"{_skip_to(_UP_TO_HREF)}{_HREF_VALUE}{_ATTRIBUTES}>"
+_NEXT_HREF = rf"{_skip_to(_UP_TO_HREF)}{_HREF_VALUE}{ATTRIBUTES}>"
 # The group starts at the tag's closing bracket, which tells an empty title from a missing one.
-_FIRST_TITLE = rf"{_skip_to(f'<title{_NAME_END}')}{_ATTRIBUTES}(>(?:[^<]++|<(?!/title{_NAME_END}))*+)"
+_FIRST_TITLE = rf"{_skip_to(f'<title{NAME_END}')}{ATTRIBUTES}(>(?:[^<]++|<(?!/title{NAME_END}))*+)"
 
 # A run of Unicode white space, unless it is a single plain space already.
 _UNTIDY_SPACE = r"[\s\x85\p{Z}](?:[\s\x85\p{Z}]++|(?<! ))"
@@ -100,55 +46,30 @@ def decode_entities(texts: pa.Array) -> pa.Array:
     return pc.replace_with_mask(texts, encoded, pa.array(decoded, texts.type))
 
 
-def _foreign_piece_as_html(piece: Column) -> Column:
-    """A foreign title ends at the next tag, so all markup is led by an end tag, which is otherwise only a space."""
-    section = F.regexp_replace(piece, r"\A<!\[CDATA\[|\]\]>\z", "")
-    escaped = F.replace(F.replace(section, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
-    return (
-        F.when(~piece.startswith("<"), piece)
-        .when(piece.startswith("<![CDATA[") | (piece == "<"), escaped)
-        .when(piece.rlike(rf"(?i)\A<title{_STAYS_OPEN}"), F.concat(F.lit("</title>"), piece))
-        .when(piece.rlike(rf"(?i)\A<title{_NAME_END}"), "</title><title></title>")
-        .when(piece.rlike(rf"(?i)\A<(?:script|style|plaintext|{_OTHER_TEXT_ELEMENTS}){_NAME_END}"), "</title>")
-        .otherwise(F.concat(F.lit("</title>"), piece))
-    )
-
-
-def _all_html(page: Column) -> Column:
-    """The page with its SVG and MathML rewritten, so that the rules of HTML read them rightly."""
-
-    def rewritten(stretch: Column) -> Column:
-        pieces = F.regexp_extract_all(stretch, F.lit(f"(?is){_FOREIGN_CODE}|{_FOREIGN_TOKEN}"), 0)
-        joined = F.array_join(F.transform(pieces, _foreign_piece_as_html), "")
-        closed = F.regexp_replace(joined, rf"(?i)</title><title{_NAME_END}{_ATTRIBUTES}>[^<]*+\z", "$0</title>")
-        return F.when(stretch.rlike(rf"(?i)\A{_FOREIGN_START}"), closed).otherwise(stretch)
-
-    stretches = F.regexp_extract_all(page, F.lit(_STRETCH), 0)
-    return F.when(page.rlike("(?i)<(?:svg|math)"), F.array_join(F.transform(stretches, rewritten), "")).otherwise(page)
-
-
-def raw_hrefs(html: Column) -> Column:
+def raw_hrefs(html: str) -> Column:
     """The distinct `href` values of a page's `<a>` elements, with entities still encoded."""
-    found = F.regexp_extract_all(F.coalesce(_all_html(html), F.lit("")), F.lit(_NEXT_HREF), _FIRST_GROUP_AFTER_MARKUP)
+    found = F.regexp_extract_all(F.coalesce(_html_of(html), F.lit("")), F.lit(_NEXT_HREF), GROUP_AFTER_MARKUP)
     return F.array_distinct(found)
 
 
-def raw_title(html: Column) -> Column:
-    """The content of the first `<title>` element, with entities still encoded; null if there is none."""
-    bracketed = F.regexp_extract(_all_html(html), _FIRST_TITLE, _FIRST_GROUP_AFTER_MARKUP)
-    return F.substr(F.nullif(bracketed, F.lit("")), F.lit(2))
-
+def with_page_text(pages: DataFrame, html: str) -> DataFrame:
+    """Add the `title` of each page, null if it has none, its readable `text`, and its `indexable_text`.
 
-def raw_text(html: Column) -> Column:
-    """The character data outside scripts and styles, with a space for each piece of markup."""
-    return F.regexp_replace(_all_html(html), f"(?is){_MARKUP}", " ${text}${tail}")
+    Text is the character data outside scripts and styles, with a space for each piece of markup. The indexable form
+    leaves white space untidy, which makes no difference to the tokenizer. Only the columns that are used get computed.
+    """
+    bracketed = F.regexp_extract("_html", _FIRST_TITLE, GROUP_AFTER_MARKUP)
+    title = decode_entities(F.substr(F.nullif(bracketed, F.lit("")), F.lit(2)))
+    text = decode_entities(F.regexp_replace("_html", f"(?is){MARKUP}", " ${text}${tail}"))
+    columns = {"title": _tidy(title), "text": _tidy(text), "indexable_text": text}
+    return evaluate_once(pages, "_html", _html_of(html)).withColumns(columns).drop("_html")
 
 
-def readable(raw: Column) -> Column:
-    """Raw character data as a reader sees it: entities decoded, white space reduced to single spaces and trimmed."""
-    return F.trim(F.regexp_replace(decode_entities(raw), _UNTIDY_SPACE, " "))
+@cache
+def _html_of(column: str) -> Column:
+    """The expression is large, and every batch of a stream needs it again."""
+    return as_html(F.col(column))
 
 
-def indexable_text(html: Column) -> Column:
-    """The text of a page for the tokenizer, to which the form of white space makes no difference."""
-    return decode_entities(raw_text(html))
+def _tidy(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))

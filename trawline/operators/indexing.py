@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawline.functions.clock import utc_date
-from trawline.functions.markup import indexable_text
+from trawline.functions.markup import with_page_text
 from trawline.functions.status import SUCCESS, has_kind
 from trawline.functions.terms import distinct_terms, is_term, terms, word_runs
 from trawline.functions.urls import keep_valid_urls
@@ -66,7 +66,7 @@ def text_entries(docs: DataFrame, key: str, text: str, shards: int | None = None
 def html_entries(pages: DataFrame, key: str, html: str, shards: int | None = None) -> DataFrame:
     """The sharded entries of stored raw pages."""
     sharded = into_shards(pages.select(F.col(key).alias("doc"), html), shards)
-    return invert(sharded.select("doc", indexable_text(F.col(html)).alias("text")))
+    return invert(with_page_text(sharded, html).selectExpr("doc", "indexable_text AS text"))
 
 
 def index_for_queries(docs: DataFrame, key: str, text: str, queries: DataFrame) -> Index:
@@ -90,8 +90,8 @@ def page_versions(results: DataFrame, written_at: str, write_id: str) -> DataFra
 
 def segment_entries(versions: DataFrame, *carried: str) -> DataFrame:
     """The entries of a segment, from at most one of the `page_versions` of each document."""
-    text = indexable_text(F.when(~F.col("deleted"), F.col("content"))).alias("text")
-    entries = invert(versions.select(*carried, "doc", *VERSION, "deleted", text))
+    pages = with_page_text(versions.withColumn("content", F.when(~F.col("deleted"), F.col("content"))), "content")
+    entries = invert(pages.selectExpr(*carried, "doc", *VERSION, "deleted", "indexable_text AS text"))
     return entries.withColumns({name: F.when(is_document_entry(), F.col(name)) for name in VERSION})
 
 

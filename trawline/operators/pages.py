@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawline.functions.markup import raw_text, raw_title, readable
+from trawline.functions.markup import with_page_text
 from trawline.functions.status import SUCCESS, content_hash, has_body, has_kind
 from trawline.functions.urls import keep_valid_urls, url_host
 from trawline.plans.compute import spread
@@ -14,20 +14,23 @@ FETCH_ORDER = ("fetched_at", "result_id")
 
 def page_texts(pages: DataFrame, key: str, html: str) -> DataFrame:
     """The `title` and the plain `text` of each page."""
-    page = F.col(html)
-    title, text = readable(raw_title(page)), readable(raw_text(page))
-    return spread(pages.select(key, html)).select(key, title.alias("title"), text.alias("text"))
+    return with_page_text(spread(pages.select(key, html)), html).select(key, "title", "text")
 
 
-def summarize_content(results: DataFrame) -> DataFrame:
-    """Replace each result's `content` and `discovered_urls` by its title, size, hash and number of links."""
+def analyse_content(results: DataFrame) -> DataFrame:
+    """Replace each result's `content` and `discovered_urls` by its title, text, size, hash and number of links."""
     summary = {
-        "title": readable(raw_title(F.col("content"))),
         "content_bytes": F.octet_length("content").cast("bigint"),
         "content_sha256": content_hash(),
         "n_links": F.size(F.array_distinct(F.array_compact("discovered_urls"))),
     }
-    return results.fillna({"content": ""}).withColumns(summary).drop("content", "discovered_urls")
+    read = with_page_text(results.fillna({"content": ""}), "content")
+    return read.withColumns(summary).drop("content", "discovered_urls", "indexable_text")
+
+
+def summarize_content(results: DataFrame) -> DataFrame:
+    """`analyse_content` without the text."""
+    return analyse_content(results).drop("text")
 
 
 def current_metadata(results: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.functions.markup import indexable_text, raw_title, readable
+from trawline.functions.markup import with_page_text
 from trawline.functions.status import content_hash
 from trawline.functions.terms import terms
 from trawline.functions.wire import POINTER_FIELDS
@@ -61,15 +61,15 @@ def pointer_results_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     start_worker(spark, **sources, output=queue, content_store=store, **state).awaitTermination()
     run_indexer(spark, queue=queue, content_store=store, **_indexer_places(work))
 
-    html = F.col("content").cast("string")
+    bodies = with_page_text(ContentStore(spark, store).bodies().selectExpr("*", "string(content) AS html"), "html")
     summary = {
         "content_bytes": F.octet_length("content").cast("bigint"),
         "content_sha256": content_hash(),
-        "title": readable(raw_title(html)),
-        "dl": F.size(terms(indexable_text(html))).cast("bigint"),
+        "title": F.col("title"),
+        "dl": F.size(terms(F.col("indexable_text"))).cast("bigint"),
     }
     pointer = ["location", "content_key"]
-    summaries = stage(ContentStore(spark, store).bodies().withColumns(summary).select(*pointer, *summary))
+    summaries = stage(bodies.withColumns(summary).select(*pointer, *summary))
     results = read_results(spark, queue, state["quarantine"]).join(summaries, pointer, "left")
     return results.select("msg_id", "source_url", "status.kind", *POINTER_FIELDS, *summary)
 

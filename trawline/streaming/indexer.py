@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.functions.markup import raw_text, readable
 from trawline.functions.terms import terms
 from trawline.functions.wire import decode_result_messages, with_pointers
 from trawline.operators import indexing
-from trawline.operators.pages import summarize_content
+from trawline.operators.pages import analyse_content
 from trawline.plans.compute import spread_rows
 from trawline.plans.staging import Counted, stage, stage_counted
 from trawline.sources.content_store import ContentStore
@@ -62,8 +61,8 @@ def _newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _analysed(pages: DataFrame) -> DataFrame:
-    html = F.coalesce(F.when(~F.col("deleted"), F.col("content")), F.lit(""))
-    summaries = summarize_content(pages.withColumn("body_text", readable(raw_text(html))))
+    live = pages.withColumn("content", F.when(~F.col("deleted"), F.col("content")))
+    summaries = analyse_content(live).withColumnRenamed("text", "body_text")
     return summaries.withColumn("dl", F.size(terms(F.col("body_text"))).cast("bigint"))
 
 
