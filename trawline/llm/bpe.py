@@ -4,13 +4,10 @@ If two bytes never stand side by side inside any token, no merge can ever join t
 all such pairs, the fragments are encoded independently, and their ids are concatenated. Fragments repeat far more
 than texts do, so a batch encodes each distinct one only once.
 
-Normalising and finding the words is left to the `tokenizers` library, which is given the vocabulary without its
-merges and so yields one symbol for each byte. Nothing is shuffled: the tables travel with the tasks.
+Nothing is shuffled: the tables of the vocabulary travel with the tasks.
 """
 
 import json
-import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from typing import Self
@@ -23,22 +20,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trawline.llm.merges import Merges
-from trawline.llm.texts import changes, from_utf8, offsets_of, portions, ranges, utf8, whole_text
-from trawline.llm.tokens import UNPRINTABLE_BYTES
+from trawline.llm.spelling import Speller, byte_alphabet, steps_of
+from trawline.llm.texts import offsets_of, portions, utf8, whole_text
 
-# Repeats are found within this much text, and the library is handed this much at a time.
+# Repeats are found within this much text.
 SHARED_BYTES = 2**23
-SPELLED_BYTES = 2**16
-# The steps of a tokenizer that treat a text as they treat its parts, if it is cut where white space begins.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-WORDWISE_STEPS = (
-    {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "ByteLevel", "add_prefix_space": False},
-)
 # Stands for the byte of a symbol that is none, such as a special token.
 NO_BYTE = 256
 
@@ -46,18 +32,6 @@ NO_BYTE = 256
 Runs = tuple[np.ndarray, np.ndarray]
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for."""
-    printable = {chr(byte): byte for byte in range(256) if byte not in UNPRINTABLE_BYTES}
-    return printable | {chr(256 + number): byte for number, byte in enumerate(UNPRINTABLE_BYTES)}
-
-
-def _steps(config: dict | None) -> list[dict]:
-    if not config or config["type"] != "Sequence":
-        return [config] if config else []
-    return [step for inner in config.get("normalizers", config.get("pretokenizers")) for step in _steps(inner)]
-
-
 def _expand(runs: Runs, chosen: np.ndarray, bounds: np.ndarray) -> Runs:
     """Concatenate the `chosen` runs. The new owners begin at `bounds` among them."""
     values, lengths = runs
@@ -74,8 +48,7 @@ class Codec:
     without any boundary. Rows are independent, so equal texts get equal ids.
     """
 
-    speller: str
-    is_wordwise: bool
+    speller: Speller
     byte_of: np.ndarray
     may_join: np.ndarray
     merges: Merges
@@ -86,7 +59,7 @@ class Codec:
     def of(cls, vocabulary: str) -> Self:
         """From the JSON of a byte-level BPE tokenizer, with or without a suffix for word ends. Others are refused."""
         config = json.loads(tokenizers.Tokenizer.from_str(vocabulary).to_str())
-        model, steps = config["model"], _steps(config["normalizer"]) + _steps(config["pre_tokenizer"])
+        model, steps = config["model"], steps_of(config["pre_tokenizer"])
         if (
             model["type"] != "BPE"
             or any(model[option] for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
@@ -94,7 +67,7 @@ class Codec:
             or (config["decoder"] and config["decoder"]["type"] != "ByteLevel")
         ):
             raise ValueError("expected a plain byte-level BPE tokenizer")
-        ids, suffix, alphabet = model["vocab"], model["end_of_word_suffix"] or "", _byte_alphabet()
+        ids, suffix, alphabet = model["vocab"], model["end_of_word_suffix"] or "", byte_alphabet()
         added = {token["content"]: token["id"] for token in config["added_tokens"]}
         tokens = {number: token for token, number in chain(ids.items(), added.items())}
 
@@ -110,14 +83,8 @@ class Codec:
             is_bytes = token and config["decoder"] and alphabet.keys() >= set(token)
             return bytes(map(alphabet.get, token)) if is_bytes else token and token.encode()
 
-        unmerged = {"model": model | {"vocab": symbols | added, "merges": []}}
-        splits_words = any(step["type"] == "Split" or step.get("use_regex") for step in steps)
         return cls(
-            speller=json.dumps(config | unmerged | dict.fromkeys(("truncation", "padding", "post_processor"))),
-            is_wordwise=splits_words
-            and all(any(known.items() <= step.items() for known in WORDWISE_STEPS) for step in steps)
-            and all(len(token.split()) == 1 and token == token.strip() for token in added)
-            and not any(token["lstrip"] or token["rstrip"] for token in config["added_tokens"]),
+            speller=Speller.of(config, symbols),
             byte_of=byte_of,
             may_join=may_join,
             merges=Merges.of(model["merges"], ids),
@@ -151,8 +118,8 @@ class Codec:
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """`encode` for texts that a task holds."""
-        stretches, bounds = self._stretches(texts)
-        symbols, begins_word, lengths = self._spell(stretches.dictionary)
+        stretches, bounds = self.speller.stretches(texts)
+        symbols, begins_word, lengths = self.speller.spell(stretches.dictionary)
         by_stretch = self._encode_fragments(symbols, begins_word | self.forced_cuts(symbols), lengths)
         ids, counts = _expand(by_stretch, stretches.indices.to_numpy(), bounds)
         return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), ids)
@@ -171,32 +138,3 @@ class Codec:
         distinct, offsets = utf8(fragments.dictionary)
         merged = self.merges.apply(distinct.view(symbols.dtype), np.diff(offsets) // symbols.itemsize)
         return _expand(merged, fragments.indices.to_numpy(), np.searchsorted(cuts, offsets_of(lengths)))
-
-    def _stretches(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The texts cut where white space begins, if the tokenizer allows it, and their offsets among the parts."""
-        data, offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.is_wordwise:
-            places = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) + 3
-            # White space beyond ASCII has two bytes led by C2, or three led by E1 to E3.
-            may_go_on = (data[places - 1] <= 0x20) | (data[places - 2] == 0xC2) | (data[places - 3] - 0xE1 < 3)
-            is_cut[places[~may_go_on]] = True
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return from_utf8(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
-
-    def _spell(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The symbols of some stretches of text, whether each begins a word, and how many each stretch has."""
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        speller = tokenizers.Tokenizer.from_str(self.speller)
-
-        def in_portions() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-            for some in portions(stretches, SPELLED_BYTES):
-                spelled = speller.encode_batch(some.to_pylist(), add_special_tokens=False)
-                symbols = np.fromiter(chain.from_iterable(stretch.ids for stretch in spelled), np.int32)
-                words = np.fromiter(chain.from_iterable(stretch.word_ids for stretch in spelled), np.int32)
-                lengths = np.fromiter(map(len, spelled), np.int64)
-                yield symbols, changes(words) | (ranges(0, lengths) == 0), lengths
-
-        return tuple(map(np.concatenate, zip(*in_portions())))
