@@ -15,11 +15,13 @@ Inside the tasks a phrase is its words joined by spaces, led by its language in
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -157,17 +159,18 @@ def _hashes(values: pa.Array) -> np.ndarray:
 
 
 def _parcels(shard: int, windows: pa.DictionaryArray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket: its distinct windows as lines, and how often each occurs."""
+    """One row for each bucket: its distinct windows as compressed lines, and how often each occurs."""
     counts = np.bincount(windows.indices.to_numpy(), minlength=len(buckets)).astype(np.int32)
     order = np.argsort(buckets, kind="stable")
     lines = _joined(windows.dictionary.take(order), pa.scalar(b"", pa.large_binary()), gap=b"\n")
     firsts = np.flatnonzero(changes(buckets[order]))
     bounds, (data, offsets) = np.append(firsts, len(order)).astype(np.int32), utf8(lines)
+    compress = zstandard.ZstdCompressor(level=1).compress
     return pa.record_batch(
         {
             "shard": np.full(len(firsts), shard, np.int32),
             "bucket": buckets[order[firsts]],
-            "windows": _slices(data, offsets[firsts], offsets[bounds[1:]]).cast(pa.binary()),
+            "windows": pa.array([compress(data[start:end]) for start, end in pairwise(offsets[bounds])], pa.binary()),
             "counts": pa.ListArray.from_arrays(bounds, counts[order]),
         }
     )
@@ -175,7 +178,8 @@ def _parcels(shard: int, windows: pa.DictionaryArray, buckets: np.ndarray) -> pa
 
 def _count_phrases(parcels: pa.Table, max_words: int, only: pa.Array | None = None) -> tuple[pa.Array, np.ndarray]:
     """The distinct phrases of the windows in some parcels, or `only` the given ones, and how often each occurs."""
-    data, _ = utf8(parcels["windows"].cast(pa.large_binary()).combine_chunks())
+    decompress = zstandard.ZstdDecompressor().decompress
+    data = np.frombuffer(b"".join(map(decompress, parcels["windows"].to_pylist())), np.uint8)
     counts = parcels["counts"].combine_chunks().flatten().to_numpy()
     word_ends = np.flatnonzero((data == _SPACE) | (data == _END))
     lines = np.append(0, np.flatnonzero(data[word_ends] == _END) + 1)
