@@ -4,12 +4,15 @@ import random
 import string
 
 import pytest
+import regex
 
 from tests.llm.corpus import data_dir, docs_of, prose, stored_rows, with_clashing_columns
-from tests.support.rows import frame, tuples
+from tests.support.rows import assert_same_rows, frame, tuples
 from trawline.llm import language, queries
 from trawline.llm.language import LanguageModel
+from trawline.sources.tables import read_table
 
+LETTERS = r"[\p{L}\p{M}]+"
 LABELLED = "doc_id bigint, text string, lang string"
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ne"], "bb": ["schu", "ver", "keit", "ö"], "cc": ["жи", "ра", "ско", "ну"]}
 
@@ -40,13 +43,25 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert guesses(spark, model, [text])[0].language == "bb"
 
 
-def test_every_sampled_excerpt_is_learned(spark):
-    rng, names = random.Random(4), ["aa", "bb"] * language.EXCERPTS_PER_LANGUAGE
-    # Both languages are random letters, so only its own excerpt in a dictionary tells where a text belongs.
+def test_every_sampled_text_is_learned(spark):
+    rng, names = random.Random(4), ["aa", "bb"] * 400
+    # Both languages are random letters, so only its own copy in a dictionary tells where a text belongs.
     texts = ["".join(rng.choices(string.ascii_lowercase, k=1000)) for _ in names]
-    model = LanguageModel.fit(frame(spark, [(n, *row) for n, row in enumerate(zip(texts, names))], LABELLED))
+    labelled = frame(spark, [(n, *row) for n, row in enumerate(zip(texts, names))], LABELLED)
+    model = LanguageModel.fit(labelled, dictionary_bytes=400_000)
     assert all(text.encode() in model.dictionaries[name] for text, name in zip(texts, names))
     assert [guess.language for guess in guesses(spark, model, texts)] == names
+    for bound in ({"dictionary_bytes": 2001}, {"texts_per_language": 3}):
+        learned = [content.decode().split() for content in LanguageModel.fit(labelled, **bound).dictionaries.values()]
+        assert [len(set(words) & set(texts)) for words in learned] == [3, 3]
+
+
+def test_training_texts_are_read_to_their_end(spark):
+    rng = random.Random(5)
+    texts = {name: "1 " * 10_000 + prose(rng, 3000, SYLLABLES[name]) for name in SYLLABLES}
+    model = LanguageModel.fit(frame(spark, [(1, text, name) for name, text in texts.items()], LABELLED))
+    assert model.dictionaries == {name: text.lstrip("1 ").encode() for name, text in texts.items()}
+    assert guesses(spark, model, [prose(rng, 20, SYLLABLES["bb"])])[0].language == "bb"
 
 
 def test_narrow_margins_and_texts_without_letters_are_undetermined(spark, model):
@@ -68,3 +83,19 @@ def test_held_out_accuracy_of_the_query(spark):
     rows = queries.predicted_languages(spark, data_dir()).collect()
     hits = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert len(rows) == len(truth) and sum(hits) >= 0.97 * len(hits) and all(0 <= row.score <= 1 for row in rows)
+
+
+def test_the_query_chooses_the_dictionary_that_compresses_best(spark):
+    docs = read_table(spark, f"{data_dir()}/documents.parquet")
+    dictionaries = LanguageModel.fit(docs.where("crc32(binary(string(doc_id))) % 5 != 0")).dictionaries
+    largest = max(map(len, dictionaries.values()))
+    compressors = {name: language._compressor(content, largest) for name, content in dictionaries.items()}
+
+    def closest(text):
+        words = f" {' '.join(regex.findall(LETTERS, text.lower()))} ".encode()
+        blocks = [words[at : at + 1024] for at in range(0, len(words), 1024)]
+        return min(compressors, key=lambda name: sum(len(compressors[name].compress(block)) for block in blocks))
+
+    texts = {doc["doc_id"]: doc["text"] or "" for doc in stored_rows("documents")}
+    expected = [(key, closest(text) if any(map(str.isalpha, text)) else "und") for key, text in texts.items()]
+    assert_same_rows(queries.predicted_languages(spark, data_dir()).select("doc_id", "lang_pred"), expected)

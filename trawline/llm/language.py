@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trawline.llm.examples import uniform
@@ -22,8 +22,10 @@ from trawline.plans.ordering import top_k
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
-EXCERPTS_PER_LANGUAGE = 400
-EXCERPT_CHARS = 1024
+TEXTS_PER_LANGUAGE = 1000
+DICTIONARY_BYTES = 360_000
+# A text that would fill more than this share of a dictionary is taken only when the shorter ones have run out.
+FAIR_SHARE = 1 / 32
 MAX_LANGUAGES = 500
 BLOCK_BYTES = 1024
 COMPRESSION_LEVEL = 5
@@ -56,12 +58,14 @@ class LanguageModel:
     dictionaries: dict[str, bytes]
 
     @classmethod
-    def fit(cls, docs: DataFrame, excerpts_per_language: int = EXCERPTS_PER_LANGUAGE) -> Self:
+    def fit(
+        cls, docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, dictionary_bytes: int = DICTIONARY_BYTES
+    ) -> Self:
         """Learn from the `text` and `lang` of documents. Rows without a language or without a letter are ignored.
 
-        The sample is bounded: one excerpt, from anywhere in the text, of `excerpts_per_language` documents for each of
-        at most `MAX_LANGUAGES` languages. More languages than that are refused. Repeated excerpts count once.
-        A language's dictionary holds its whole sample.
+        The sample is bounded: a language takes all the words of one text after another, until it has
+        `texts_per_language` texts or `dictionary_bytes` of them. No text is cut, so the last may overshoot. Texts with
+        the same words count once. More than `MAX_LANGUAGES` languages are refused.
         """
         labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
         languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
@@ -71,19 +75,17 @@ class LanguageModel:
             return cls({})
 
         # Thinning each language first keeps all but a few times the sample out of the shuffle.
-        rates = F.create_map(*[F.lit(x) for lang, n in languages for x in (lang, 8.0 * excerpts_per_language / n)])
-        thinned = labelled.where(uniform("doc_id") < rates[F.col("lang")]).withColumn("text", whole_text("text"))
-        start = 1 + (uniform("text") * F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))).cast("int")
-        excerpts = thinned.select("lang", F.substring("text", start, EXCERPT_CHARS).alias("text"))
-        usable = excerpts.where(F.col("text").rlike(r"\p{L}")).distinct()
-        sample = top_k(usable, ["lang"], [F.xxhash64("text")], excerpts_per_language).toArrow().sort_by("rank")
-
-        dictionaries = {}
-        for language, _ in languages:
-            texts = sample.filter(pc.field("lang") == language)["text"].combine_chunks()
-            if content := b" ".join(_plain_words(texts)):
-                dictionaries[language] = content
-        return cls(dictionaries)
+        rates = F.create_map(*[F.lit(x) for lang, n in languages for x in (lang, 4.0 * texts_per_language / n)])
+        thinned = labelled.where((uniform("doc_id") < rates[F.col("lang")]) & whole_text("text").rlike(r"\p{L}"))
+        words = map_texts(lambda texts: pa.array(_plain_words(texts), pa.binary()), "binary", "text")
+        size = F.octet_length("words")
+        order = [size > FAIR_SHARE * dictionary_bytes, F.xxhash64("words")]
+        drawn = top_k(thinned.select("lang", words.alias("words")).distinct(), ["lang"], order, texts_per_language)
+        filled = F.sum(size).over(Window.partitionBy("lang").orderBy("rank")) - size
+        sample = drawn.withColumn("filled", filled).where(F.col("filled") < dictionary_bytes).toArrow().sort_by("rank")
+
+        contents = {lang: sample.filter(pc.field("lang") == lang)["words"].to_pylist() for lang, _ in languages}
+        return cls({lang: b" ".join(texts) for lang, texts in contents.items() if texts})
 
     def identify(self, text: Column | str = "text", min_margin: float = MIN_MARGIN) -> Column:
         """A struct of a text's `language`, the `closest` language, its `margin` and a `score` from 0 to 1.
