@@ -102,3 +102,12 @@ def test_the_query_searches_the_whole_table_without_python(spark, capsys):
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         expected.append((doc["doc_id"], *[sum(span[0] == kind for span in spans) for kind in PLAIN], digest))
     assert_same_rows(found.drop("spans"), expected)
+
+
+def test_an_iban_ends_where_its_country_says(spark):
+    # These are the registry's published sample numbers, in sentences that are made up for the test.
+    samples = "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "BE68 5390 0754 7034", "NO93 8601 1117 947"
+    spellings = [*samples, *(sample.replace(" ", "") for sample in samples)]
+    cases = [(f"IBAN {iban}{after}", f"IBAN <IBAN>{after}") for iban in spellings for after in ("", " BANK", ", ok")]
+    cases.append(("IBAN BE68 5390 0754 7035 BANK",) * 2)
+    assert tuples(docs_of(spark, dict(cases)).select("text", pii.redact("text"))) == cases

@@ -22,6 +22,27 @@ CONTEXT_BONUS = 0.35
 CONTEXT_PENALTY = 0.15
 # Words that introduce numbers and codes which belong to things and not to people.
 IMPERSONAL_WORDS = "build|checksum|commit|invoice|isbn|order|release|serial|sku|tracking|version"
+# The countries of the IBAN registry (ISO 13616), by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
 
 _SPAN = "struct<start: int, rank: int, end: int, kind: string, score: double, first_byte: int, end_byte: int>"
 _SCAN_BLOCK = 256
@@ -57,6 +78,13 @@ def _luhn(least: int, most: int) -> Callable[[Column], Column]:
     return passes
 
 
+def _iban_pattern() -> str:
+    """The country says where its number ends. One that does not fit, or is of no known country, may have any length."""
+    by_country = [rf"(?<=(?:{codes})..)(?:\x20?+[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()]
+    any_length = r"[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[0-9]{1,3})?"
+    return rf"[A-Z](?<!\p{{Alnum}}.)[A-Z][0-9]{{2}}(?:{'|'.join(by_country)}|{any_length})\b"
+
+
 def _mod_97(value: Column) -> Column:
     """ISO 7064: with its first four characters moved to the end and letters read as 10 to 35, an IBAN leaves 1."""
     rotated = F.regexp_replace(F.replace(value, F.lit(" ")), "^(.{4})(.*)$", "$2$1")
@@ -142,7 +170,7 @@ RECOGNIZERS = (
     Recognizer(
         kind="iban",
         clue="[0-9]",
-        pattern=r"[A-Z](?<!\p{Alnum}.)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[0-9]{1,3})?)\b",
+        pattern=_iban_pattern(),
         confirm=_mod_97,
         score=0.75,
         context="account|bank|compte|cuenta|iban|konto",
