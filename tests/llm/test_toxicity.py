@@ -6,11 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 from tests.llm.corpus import data_dir, docs_of, prose, stored_rows
-from tests.support.rows import frame
-from trawline.llm import queries
-from trawline.llm.block_max import BlockMaxIndex
+from tests.support.rows import frame, tuples
+from trawline.llm import block_max, queries
+from trawline.llm.block_max import BlockMaxIndex, Entries
+from trawline.llm.terms import emphases
 from trawline.llm.toxicity import ToxicityModel
 
 LABELS = "doc_id bigint, toxic int"
@@ -36,28 +38,24 @@ def model(spark, corpus):
     return ToxicityModel.fit(docs_of(spark, corpus[0]), frame(spark, [*corpus[1], (None, 1), (5000, 1)], LABELS))
 
 
-@pytest.mark.parametrize("block_size", [1, 8, 64])
-def test_skipping_blocks_changes_no_result(block_size):
-    rng = np.random.default_rng(1)
-    matrix, asked = (rng.integers(1, 4, (rows, 40)) * (rng.random((rows, 40)) < 0.08) / 4 for rows in (700, 150))
-    index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix.nonzero()], 40, block_size)
-    for query in asked:
-        products = matrix @ query
-        best = [row for row in np.argsort(-products, kind="stable")[:7].tolist() if products[row] > 0]
-        found, scores = index.top(np.flatnonzero(query), query[query > 0], 7)
-        assert found.tolist() == best and scores.tolist() == products[best].tolist()
+def sparse(matrix):
+    return Entries(*matrix.nonzero(), matrix[matrix.nonzero()])
 
 
 @pytest.mark.parametrize("block_size", [1, 8, 64])
-def test_only_vectors_with_a_marked_term_are_ranked(block_size):
-    rng = np.random.default_rng(2)
-    matrix, asked = (rng.integers(1, 4, (rows, 20)) * (rng.random((rows, 20)) < 0.2) / 4 for rows in (400, 50))
-    index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix.nonzero()], 20, block_size)
-    for query in asked:
-        terms, products = np.flatnonzero(query), (matrix @ query) * (matrix[:, :5] @ query[:5] > 0)
-        best = [row for row in np.argsort(-products, kind="stable")[:7].tolist() if products[row] > 0]
-        found, scores = index.top(terms, query[terms], 7, any_of=terms < 5)
-        assert found.tolist() == best and scores.tolist() == products[best].tolist()
+def test_skipping_blocks_changes_no_result(monkeypatch, block_size):
+    monkeypatch.setattr(block_max, "WORK_AT_ONCE", 20_000)
+    rng = np.random.default_rng(1)
+    matrix, asked = (rng.integers(1, 4, (rows, 40)) * (rng.random((rows, 40)) < 0.08) / 4 for rows in (700, 150))
+    precedence = rng.permutation(700)
+    found = BlockMaxIndex(sparse(matrix), 40, precedence, block_size).top(sparse(asked), 150, 7)
+    best = [
+        (query, row, products[row])
+        for query, products in enumerate(asked @ matrix.T)
+        for row in np.lexsort((precedence, -products))[:7]
+        if products[row] > 0
+    ]
+    assert list(zip(*found)) == best
 
 
 def test_chance_hits_do_not_add_up_in_a_long_clean_text(spark):
@@ -97,22 +95,60 @@ def test_an_insult_that_was_only_seen_beside_commoner_ones_is_known_alone(spark)
     assert alone.score > 0.9 and without_insult.score < 0.05
 
 
-def test_the_evidence_is_the_nearest_examples_by_exact_tf_idf_cosine(spark, model, corpus):
-    texts, labels = corpus
-    holders = Counter(word for text in texts for word in set((text or "").split()))
-
-    def vector(text):
-        counts = Counter(text.split())
-        idf = [1 + math.log((1 + len(texts)) / (1 + holders[word])) for word in INSULTS]
-        weights = np.sqrt([counts.total(), *(counts[word] for word in INSULTS)]) * [1, *idf]
-        return weights / np.linalg.norm(weights)
-
-    text = "grx grx grx grx grx zzq zzq fwp"
-    (verdict,) = verdicts(spark, model, [text])
-    cosines = {n: vector(texts[n]) @ vector(text) for n, _ in labels}
-    assert sorted(verdict.terms) == sorted(INSULTS)
-    assert [one.cosine for one in verdict.evidence] == pytest.approx(sorted(set(cosines.values()), reverse=True)[:3])
-    assert all(one.cosine == pytest.approx(cosines[one.doc_id]) and one.toxic_share == 1 for one in verdict.evidence)
+def test_the_query_equals_a_dense_search_over_all_terms(spark):
+    texts = {doc["doc_id"]: doc["text"] or "" for doc in stored_rows("documents")}
+    labels = queries.training_labels(spark, data_dir(), queries.TOXICITY_FOLD)
+    model = ToxicityModel.fit(spark.read.parquet(f"{data_dir()}/documents.parquet"), labels)
+    ids, is_toxic = model.electorate.ids, model.electorate.labels
+    examples = frame(spark, zip(map(texts.get, ids), is_toxic.tolist()), "text string, label boolean")
+    emphasis = dict(tuples(emphases(examples)))
+
+    def terms(text):
+        words = regex.findall(r"[\p{L}\p{M}0-9]+", text.lower())
+        stems = [f"{word[:n]}*" for word in words for n in range(3, 8) if len(word) >= n]
+        return Counter(words + [stem for stem in stems if stem in emphasis])
+
+    counts = {key: terms(text) for key, text in texts.items()}
+    holders = Counter(term for bag in counts.values() for term in bag)
+    columns = {term: n for n, term in enumerate({term for key in ids for term in counts[key]})}
+
+    def vector(key):
+        dense, squares = np.zeros(len(columns)), 0.0
+        for term, count in counts[key].items():
+            documents = holders[term] if term in columns or term in emphasis else 1
+            weight = math.sqrt(count) * (1 + math.log((1 + len(texts)) / (1 + documents))) * emphasis.get(term, 1)
+            squares += weight**2
+            if term in columns:
+                dense[columns[term]] = weight
+        return dense / math.sqrt(squares or 1)
+
+    matrix = np.array([vector(key) for key in ids])
+    rows = queries.toxicity_scores(spark, data_dir()).collect()
+    assert len(columns) > 10_000 and len({str(row.evidence) for row in rows}) > 0.8 * len(texts)
+    for row, cosines in zip(rows, np.array([vector(row.doc_id) for row in rows]) @ matrix.T):
+        nearest = [n for n in np.lexsort((ids, -cosines))[:15] if cosines[n] > 0]
+        weights = cosines[nearest] / (1.25 - cosines[nearest])
+        vote = math.log((1 + weights.sum()) / (1 + weights @ ~is_toxic[nearest]))
+        assert [one.doc_id for one in row.evidence] == ids[nearest[:3]].tolist()
+        assert [one.cosine for one in row.evidence] == pytest.approx(cosines[nearest[:3]])
+        assert row.score == pytest.approx(1 / (1 + math.exp(-model.slope * vote - model.intercept)))
+
+
+def test_long_clean_english_texts_stay_when_labels_are_few(spark):
+    clean = {row["doc_id"] for row in stored_rows("labels") if not row["toxic"]}
+    texts = [doc["text"] for doc in stored_rows("documents") if doc["lang"] == "en" and doc["doc_id"] in clean]
+    words = " ".join(texts).split()
+    joins = docs_of(spark, [" ".join(words[start : start + 20_000]) for start in range(0, len(words), 20_000)])
+    tables = (spark.read.parquet(f"{data_dir()}/{table}.parquet") for table in ("documents", "labels"))
+    assert ToxicityModel.fit(*tables).keep_clean(joins).count() == joins.count() > 3
+
+
+def test_equally_near_examples_count_in_the_order_of_their_ids(spark):
+    texts = ["shared ant", "shared bee", "shared cat", "shared dog"]
+    model = ToxicityModel.fit(docs_of(spark, texts), frame(spark, [(0, 1), (1, 0), (2, 1), (3, 0)], LABELS))
+    tied, *unmatched = verdicts(spark, model, ["shared", "other", "", None])
+    assert [(one.doc_id, one.toxic) for one in tied.evidence] == [(0, True), (1, False), (2, True)]
+    assert all(it.evidence == [] and it.score <= tied.score for it in unmatched)
 
 
 def test_scores_are_calibrated_when_labels_are_noisy(spark):
@@ -120,7 +156,8 @@ def test_scores_are_calibrated_when_labels_are_noisy(spark):
     texts = [prose(rng, 10) + " grx" * (n % 3 == 0) for n in range(3000)]
     labels = [(n, int(rng.random() < (0.6 if n % 3 == 0 else 0.1))) for n in range(3000)]
     model = ToxicityModel.fit(docs_of(spark, texts), frame(spark, labels, LABELS))
-    assert [it.score for it in verdicts(spark, model, ["grx", "plain"])] == pytest.approx([0.6, 0.1], abs=0.04)
+    scores = [it.score for it in verdicts(spark, model, [prose(rng, 10) + " grx" * (n % 2) for n in range(1000)])]
+    assert [np.mean(scores[1::2]), np.mean(scores[::2])] == pytest.approx([0.6, 0.1], abs=0.04)
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.0), ([(0, 0), (1, None)], 0.0), ([(0, 1), (1, 1)], 0.75)])

@@ -1,65 +1,78 @@
 """Exact top-k inner products of sparse, non-negative vectors from a block-max inverted index (Ding and Suel, 2011)."""
 
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 
-from trawline.llm.texts import changes, ranges
+from trawline.llm.texts import changes, offsets_of, ranges
 
 BLOCK_SIZE = 64
+# The postings and scores of the queries that are searched side by side.
+WORK_AT_ONCE = 2**19
+
+
+class Entries(NamedTuple):
+    """The positive cells of a sparse matrix, in the order of their rows."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
 
 
 class BlockMaxIndex:
     """Posting lists cut at the same vector numbers into blocks, each with the largest weight that it holds.
 
-    Those maxima bound what any vector of a block can score. A search visits blocks by falling bound and stops at the
-    first that cannot reach its k-th best score, so it pays for similar vectors to have nearby numbers.
+    Those maxima bound what any vector of a block can score. A search visits blocks by falling bound and skips those
+    that cannot reach its k-th best score, so it pays for similar vectors to have nearby numbers.
     """
 
-    def __init__(
-        self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = BLOCK_SIZE
-    ):
-        """Index the entries of a sparse matrix: each has the number of its vector, a term and a positive weight."""
-        order = np.lexsort((vectors, terms))
-        blocks, self._seats = np.divmod(vectors[order], block_size)
-        self._weights, self._block_size = weights[order], block_size
+    def __init__(self, vectors: Entries, n_terms: int, precedence: np.ndarray, block_size: int = BLOCK_SIZE):
+        """Index a matrix of vectors by terms. Of two vectors that tie, the one of less `precedence` comes first."""
+        order = np.lexsort((vectors.rows, vectors.columns))
+        terms, (blocks, seats) = vectors.columns[order], np.divmod(vectors.rows[order], block_size)
+        self._weights, self._seats = vectors.values[order], seats.astype(np.uint16)
+        self._precedence, self._block_size, self._n_blocks = precedence, block_size, len(precedence) // block_size + 1
         # A segment is the part of one term's postings that lies in one block.
-        self._starts = np.flatnonzero(changes(terms[order], blocks))
-        self._lengths = np.diff(self._starts, append=len(order))
-        self._blocks = blocks[self._starts]
-        self._maxima = np.maximum.reduceat(self._weights, self._starts)
-        self._first_segment = np.searchsorted(terms[order][self._starts], np.arange(n_terms + 1))
+        starts = np.flatnonzero(changes(terms, blocks))
+        self._starts, self._blocks = np.append(starts, len(order)).astype(np.int32), blocks[starts].astype(np.int32)
+        self._maxima = np.maximum.reduceat(self._weights, starts)
+        self._first_segment = np.searchsorted(terms[starts], np.arange(n_terms + 1)).astype(np.int32)
 
-    def top(
-        self, terms: np.ndarray, weights: np.ndarray, k: int, any_of: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` vectors with the largest positive products, and those products. Ties go to the lower number.
+    def top(self, queries: Entries, count: int, k: int) -> Entries:
+        """For each of `count` queries the `k` vectors with the largest positive products, best first."""
+        postings = np.diff(self._starts[self._first_segment])[queries.columns]
+        work = np.bincount(queries.rows, postings, count).astype(np.int64) + self._n_blocks * self._block_size
+        found = [Entries(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for first, end in pairwise([*np.flatnonzero(changes(offsets_of(work)[:-1] // WORK_AT_ONCE)), count]):
+            own = slice(*np.searchsorted(queries.rows, (first, end)))
+            some = Entries(queries.rows[own] - first, queries.columns[own], queries.values[own])
+            best = self._top(some, end - first, k)
+            found.append(best._replace(rows=best.rows + first))
+        return Entries(*map(np.concatenate, zip(*found)))
 
-        If `any_of` marks some of the terms, only vectors that hold one of those are ranked, still by all terms.
-        """
-        per_term = self._first_segment[terms + 1] - self._first_segment[terms]
-        segments, factors = ranges(self._first_segment[terms], per_term), np.repeat(weights, per_term)
-        bounds = np.bincount(self._blocks[segments], factors * self._maxima[segments])
-        admits = np.ones(len(segments), bool) if any_of is None else np.repeat(any_of, per_term)
-        bounds[np.bincount(self._blocks[segments], admits) == 0] = 0
-        by_bound = np.argsort(-bounds, kind="stable")
-        turns = np.argsort(by_bound)[self._blocks[segments]]
+    def _top(self, queries: Entries, count: int, k: int) -> Entries:
+        firsts = self._first_segment[queries.columns]
+        per_term = self._first_segment[queries.columns + 1] - firsts
+        segments, factors = ranges(firsts, per_term), np.repeat(queries.values, per_term)
+        visits = np.repeat(queries.rows * self._n_blocks, per_term) + self._blocks[segments]
+        bounds = np.bincount(visits, factors * self._maxima[segments], count * self._n_blocks).reshape(count, -1)
+        turns = np.argsort(np.argsort(-bounds))
 
-        best, scores, visited = np.empty(0, np.int64), np.empty(0), 0
-        to_beat = np.finfo(float).tiny
-        while visited < len(bounds) and bounds[by_bound[visited]] >= to_beat:
-            # Blocks are scored in waves of growing size, which keeps the number of NumPy calls logarithmic.
-            wave = by_bound[visited : 4 * (visited + 1)]
-            wave = wave[bounds[wave] >= to_beat]
-            is_due = (turns >= visited) & (turns < visited + len(wave))
-            lengths = self._lengths[segments[is_due]]
-            postings = ranges(self._starts[segments[is_due]], lengths)
-            cells = np.repeat(turns[is_due] - visited, lengths) * self._block_size + self._seats[postings]
-            sums = np.bincount(cells, np.repeat(factors[is_due], lengths) * self._weights[postings])
-            sums[np.bincount(cells, np.repeat(admits[is_due], lengths)) == 0] = 0
+        scores = np.zeros((count, self._n_blocks * self._block_size))
+        to_beat, kth, visited = np.finfo(float).tiny, max(scores.shape[1] - k, 0), 0
+        # Blocks are scored in waves of growing size, which keeps the number of NumPy calls logarithmic.
+        while (is_due := (turns >= visited) & (turns < 8 * visited + 4) & (bounds >= to_beat)).any():
+            due = np.flatnonzero(is_due.ravel()[visits])
+            starts = self._starts[segments[due]]
+            lengths = self._starts[segments[due] + 1] - starts
+            postings = ranges(starts, lengths)
+            cells = np.repeat(visits[due] * self._block_size, lengths) + self._seats[postings]
+            products = np.repeat(factors[due], lengths) * self._weights[postings]
+            scores += np.bincount(cells, products, scores.size).reshape(scores.shape)
+            to_beat, visited = np.maximum(np.partition(scores, kth)[:, [kth]], to_beat), 8 * visited + 4
 
-            turn, seat = np.divmod(np.flatnonzero(sums >= to_beat), self._block_size)
-            best = np.append(best, wave[turn] * self._block_size + seat)
-            scores = np.append(scores, sums[sums >= to_beat])
-            kept = np.lexsort((best, -scores))[:k]
-            best, scores, visited = best[kept], scores[kept], visited + len(wave)
-            to_beat = scores[-1] if len(best) == k else to_beat
-        return best, scores
+        rows, vectors = np.nonzero(scores >= to_beat)
+        order = np.lexsort((self._precedence[vectors], -scores[rows, vectors], rows))
+        kept = order[ranges(0, np.bincount(rows)) < k]
+        return Entries(rows[kept], vectors[kept], scores[rows[kept], vectors[kept]])

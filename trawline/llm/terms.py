@@ -1,11 +1,13 @@
-"""The terms by which texts are compared with labelled examples, and the choice of those that bear on the label.
+"""The space in which texts are compared with labelled examples: TF-IDF over all words, emphasised by the labels.
 
-A term is a lower-case word of letters and digits, or the stem of one, written with a star, which lets the inflected
-forms of a word share their evidence.
+A term is a lower-case word of letters and digits. A stem that the labels single out is a term as well, written with a
+star, which lets the inflected forms of a word share their evidence.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +15,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.llm.texts import Words, count_pairs, map_texts, offsets_of, only_letters, portions, ranges
+from trawline.llm.block_max import Entries
+from trawline.llm.texts import Words, count_pairs, offsets_of, only_letters, portions, ranges, whole_text
 from trawline.plans.compute import spread
 from trawline.plans.staging import stage_counted
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
-# The empty stem. In a vocabulary that lists it, it counts all words of a text.
-ANY_WORD = "*"
 MIN_EXAMPLES_PER_TERM = 3
-# A term speaks for itself if this share of the examples that hold it is positive.
-DECISIVE_SHARE = 0.75
+# Counts are taken to be this much nearer to chance than they look, on the scale of their square roots.
+CAUTION = 1.5
 
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The vocabulary, by default all terms that occur, and the sparse matrix of text, term and count, in that order."""
+def count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.Array, Entries]:
+    """The vocabulary, by default all words and stems that occur, and how often each text holds each term.
+
+    Words that a given vocabulary lacks get numbers beyond its end.
+    """
     words = Words.of(only_letters(texts, digits=True))
     spellings = words.spellings.cast(pa.string())
     lengths = pc.utf8_length(spellings).to_numpy()
@@ -40,39 +44,28 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.Array,
         encoded = pa.concat_arrays(forms).dictionary_encode()
         vocabulary, terms = encoded.dictionary, encoded.indices.to_numpy()
     else:
-        forms.append(pa.repeat(ANY_WORD, len(spellings)))
-        sources.append(sources[0])
-        terms = pc.index_in(pa.concat_arrays(forms), vocabulary).fill_null(-1).to_numpy()
+        terms = pc.index_in(pa.concat_arrays(forms), vocabulary).fill_null(-1).to_numpy().copy()
+        unknown = np.flatnonzero(terms[: len(spellings)] < 0)
+        terms[unknown] = len(vocabulary) + unknown
     spelled, terms, _ = count_pairs(np.concatenate(sources)[terms >= 0], terms[terms >= 0])
     per_spelling = np.bincount(spelled, minlength=len(spellings))
     per_word = per_spelling[words.ids]
     occurrences = terms[ranges(offsets_of(per_spelling)[words.ids], per_word)]
-    return vocabulary, *count_pairs(np.repeat(words.owners, per_word), occurrences)
-
-
-def term_counts(text: Column | str, vocabulary: pa.Array) -> Column:
-    """An array of the number and `count` of each `term` of the vocabulary that a text holds, by ascending number."""
+    return vocabulary, Entries(*count_pairs(np.repeat(words.owners, per_word), occurrences))
 
-    def counted(texts: pa.Array) -> pa.Array:
-        _, owners, terms, counts = count_terms(texts, vocabulary)
-        offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
-        entries = pa.StructArray.from_arrays([terms.astype(np.int32), counts.astype(np.int32)], ["term", "count"])
-        return pa.ListArray.from_arrays(offsets, entries)
 
-    return map_texts(counted, "array<struct<term int, count int>>", text)
+def emphases(examples: DataFrame) -> pa.Table:
+    """The `emphasis` of each `term` that goes with a true `label` more than chance explains. That of any other is 1.
 
-
-def significant_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that go with a true `label` more than chance explains, strongest first and at most `max_terms`.
-
-    The measure is the log-likelihood ratio (Dunning, 1993), and its bar rises with the number of terms that are tried.
+    It is a cautious estimate of how many times likelier a positive example is to hold the term. Chance is judged by
+    the log-likelihood ratio (Dunning, 1993), with a bar that rises with the number of terms that are tried.
     """
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, done = np.asarray(batch["label"]), 0
             for texts in portions(batch["text"]):
-                vocabulary, owners, terms, _ = count_terms(texts, None)
+                vocabulary, (owners, terms, _) = count_terms(texts, None)
                 holders = np.bincount(terms, minlength=len(vocabulary))
                 positive = np.bincount(terms[labels[done + owners]], minlength=len(vocabulary))
                 yield pa.record_batch([vocabulary, holders, positive], names=["term", "holders", "positive"])
@@ -89,31 +82,54 @@ def significant_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
     holders, positive = F.col("holders"), F.col("positive")
     strength = fit(positive, holders) + fit(positives - positive, everyone - holders) - fit(positives, everyone)
-    is_significant = (positive * everyone > positives * holders) & (strength > math.log(tried.count + 1))
-    # Among terms with the same evidence the narrowest comes first: the longer one, and a word before its stem.
-    letters = F.length(F.rtrim("term", F.lit("*")))
-    strongest = tried.rows.where(is_significant).orderBy(strength.desc(), letters.desc(), "term")
-    return pa.array([row.term for row in strongest.select("term").take(max_terms)], pa.string())
+    at_least, at_most = (F.sqrt(positive) - CAUTION) ** 2, (F.sqrt(holders - positive) + CAUTION) ** 2
+    emphasis = F.try_divide(at_least * (everyone - positives), at_most * positives)
+    significant = tried.rows.where((positive * everyone > positives * holders) & (strength > math.log(tried.count + 1)))
+    return significant.select("term", emphasis.alias("emphasis")).where("emphasis > 1").toArrow().sort_by("term")
 
 
-def telling_terms(candidates: pa.Array, owners: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Marks the candidates that add something to the stronger ones before them. Example `owners[n]` holds `terms[n]`.
+@dataclass(frozen=True)
+class TermSpace:
+    """A term weighs the square root of its count, which repeating a text keeps, times its IDF and its emphasis.
 
-    A term may point to positive examples that no stronger term explains. Or it is a word of its own that is decisive:
-    insults keep company, so stronger ones may explain all its examples, yet it must be known when it comes alone.
+    The `vocabulary` holds the `emphasised` terms and then all other words of some examples. A word beyond it can match
+    no example, but still lengthens its text's vector: it has the last of the `weights`, that of a word seen only once.
     """
-    by_term, starts = np.argsort(terms, kind="stable"), offsets_of(np.bincount(terms, minlength=len(candidates)))
-    is_kept, is_open = np.zeros(len(candidates), bool), np.ones(len(labels), bool)
-    base_rate = labels.sum() / max(len(labels), 1)
-    kept_spellings, kept_beginnings = set(), set()
-    for term, spelling in enumerate(pc.utf8_rtrim(candidates, "*").to_pylist()):
-        holders = owners[by_term[starts[term] : starts[term + 1]]]
-        unexplained = labels[holders[is_open[holders]]]
-        explains_more = unexplained.sum() > 1 + base_rate * len(unexplained)
-        beginnings = {spelling, *(spelling[:length] for length in STEM_LENGTHS)}
-        is_new_word = spelling not in kept_beginnings and kept_spellings.isdisjoint(beginnings)
-        if explains_more or (is_new_word and labels[holders].mean() >= DECISIVE_SHARE):
-            is_kept[term], is_open[holders[labels[holders]]] = True, False
-            kept_spellings.add(spelling)
-            kept_beginnings |= beginnings
-    return is_kept
+
+    vocabulary: pa.Array
+    emphasised: int
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, examples: pa.Array, emphasis: pa.Table, docs: DataFrame) -> Self:
+        """The IDF is `1 + ln((1 + documents) / (1 + documents with the term))`, counted over all of `docs`."""
+        words = [Words.of(only_letters(some, digits=True)).spellings.cast(pa.string()) for some in portions(examples)]
+        vocabulary = pa.concat_arrays([emphasis["term"].combine_chunks().cast(pa.string()), *words]).unique()
+        *holders, documents = _document_frequencies(docs, vocabulary)
+        weights = 1 + np.log((1 + documents) / (1 + np.array([*holders, min(documents, 1)])))
+        weights[: len(emphasis)] *= emphasis["emphasis"].to_numpy()
+        return cls(vocabulary, len(emphasis), weights)
+
+    def unit_vectors(self, texts: pa.Array) -> Entries:
+        """The components of the texts' unit vectors that lie within the vocabulary."""
+        owners, terms, counts = count_terms(texts, self.vocabulary)[1]
+        is_known = terms < len(self.vocabulary)
+        beyond = np.bincount(owners[~is_known], counts[~is_known], len(texts)) * self.weights[-1] ** 2
+        owners, terms = owners[is_known], terms[is_known]
+        values = np.sqrt(counts[is_known]) * self.weights[terms]
+        return Entries(owners, terms, values / np.sqrt(np.bincount(owners, values**2, len(texts)) + beyond)[owners])
+
+
+def _document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """How many documents hold each term, and then how many there are. Each task reports its counts once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(len(vocabulary) + 1, np.int64)
+        for texts in (some for batch in batches for some in portions(batch["text"])):
+            terms = count_terms(texts, vocabulary)[1].columns
+            holders += np.append(np.bincount(terms, minlength=len(vocabulary))[: len(vocabulary)], len(texts))
+        yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
+
+    counted = docs.select(whole_text("text").alias("text")).mapInArrow(count, "term bigint, holders bigint")
+    terms, holders = counted.groupBy("term").sum("holders").toArrow().columns
+    return np.bincount(terms.to_numpy(), holders.to_numpy(), len(vocabulary) + 1)

@@ -1,118 +1,68 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
-Texts are TF-IDF vectors, and a block-max inverted index finds the examples with the largest exact cosine. Over all
-words that cosine would measure topic and language, which drown out the few words that make a text toxic, so only the
-telling terms, which the labels single out, have a dimension of their own. One more term counts every word of the text,
-so the direction of a vector says how dense the telling terms are, and chance hits in a long text weigh little.
-
-A text with telling terms is compared with the examples that share one. Their labels thus decide whether a sparse hit
-is harmless, and an insult that no clean example holds cannot be hidden by padding. The neighbours vote by closeness,
-and a logistic curve fitted to the examples' leave-one-out votes turns a vote into a probability (Platt, 1999).
+Texts are TF-IDF vectors of all their words, and a block-max inverted index finds the examples with the largest exact
+cosine. Plain TF-IDF would measure only topic and language, so a term also weighs as much more as the labels show it to
+matter (see `terms`). No term is left out for that: a text without any telling term is placed by its other words, and
+the many words of a long text outweigh its chance hits.
+
+The neighbours vote by closeness, and a logistic curve fitted to the examples' leave-one-out votes turns a vote into a
+probability (Platt, 1999).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawline.llm.block_max import BlockMaxIndex
+from trawline.llm.block_max import BlockMaxIndex, Entries
 from trawline.llm.boosting import sigmoid
-from trawline.llm.examples import MAX_EXAMPLES, labelled_texts, with_originality
-from trawline.llm.terms import ANY_WORD, count_terms, significant_terms, telling_terms, term_counts
-from trawline.llm.texts import map_texts, owners_of
+from trawline.llm.examples import MAX_EXAMPLES, bounded_sample, labelled_texts, with_originality
+from trawline.llm.terms import TermSpace, emphases
+from trawline.llm.texts import map_texts, offsets_of, portions, ranges
 from trawline.plans.staging import staging_scope
 
 NEIGHBOURS = 15
-MAX_TERMS = 16_384
+INDEXED_PER_LABEL = 1024
 EVIDENCE = 3
 THRESHOLD = 0.3
-# A vote weighs the inverse of its cosine distance plus this, so that an identical example does not decide alone.
-DISTANCE_OFFSET = 0.05
-
-_EXAMPLE = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic_share": pa.float64()})
-_VERDICT = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string()), "evidence": pa.list_(_EXAMPLE)})
-_EVIDENCE_TYPE = "array<struct<doc_id bigint, cosine double, toxic_share double>>"
-
-# The term numbers and counts of one text. The last entry is that of `ANY_WORD`.
-Bag = tuple[tuple[int, int], ...]
-
-
-def _with_any_word(vocabulary: pa.Array) -> pa.Array:
-    return pa.concat_arrays([vocabulary, pa.array([ANY_WORD])])
+# A neighbour weighs its cosine over its cosine distance plus this, so that an identical example does not decide alone.
+DISTANCE_OFFSET = 0.25
+# The weight with which every text is presumed clean, so that a few remote examples cannot condemn it.
+PRESUMPTION = 1.0
 
-
-def _bags(owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, texts: int, any_word: int) -> Iterator[Bag]:
-    """Texts without a telling term have the same unit vector whatever their length, so they get the same bag."""
-    entries = list(zip(terms.tolist(), counts.tolist()))
-    for start, end in pairwise(np.searchsorted(owners, np.arange(texts + 1))):
-        yield tuple(entries[start:end]) if end - start > 1 else ((any_word, 1),)
-
-
-def _block_order(bag: Bag) -> tuple:
-    """Pools that lead with the same terms, about as densely, share blocks, which keeps the blocks' bounds tight."""
-    *telling, (_, words) = bag
-    leading = [term for term, _ in sorted(telling, key=lambda entry: -entry[1])]
-    return leading, sum(count for _, count in telling) / words, bag
+_EVIDENCE_TYPE = "array<struct<doc_id bigint, cosine double, toxic boolean>>"
 
 
 class Electorate:
-    """The indexed examples. Those with the same bag of terms form one pool, which the least of their ids stands for."""
-
-    def __init__(self, bags: list[Bag], labels: np.ndarray, ids: np.ndarray, idf: np.ndarray, neighbours: int):
-        self._idf, self._neighbours = np.append(idf, 1.0), neighbours
-        self.pools = sorted(set(bags), key=_block_order)
-        numbers = {bag: number for number, bag in enumerate(self.pools)}
-        members = np.array([numbers[bag] for bag in bags], np.int64)
-        self.sizes, self.toxic = np.bincount(members), np.bincount(members, labels)
-        self.ids = np.full(len(self.pools), np.iinfo(np.int64).max)
-        np.minimum.at(self.ids, members, ids)
-
-        terms, weights = zip((np.empty(0, np.int64), np.empty(0)), *map(self.vector, self.pools))
-        pools = owners_of(np.array([len(bag) for bag in self.pools], np.int64))
-        self._index = BlockMaxIndex(pools, np.concatenate(terms), np.concatenate(weights), len(self._idf))
-        trials = np.array(list(self.votes_of_others()))
-        self._slope, self._intercept = _platt_curve(*trials.T) if labels.any() else (0.0, -np.inf)
-
-    def vector(self, bag: Bag) -> tuple[np.ndarray, np.ndarray]:
-        """The terms and weights of a unit vector with square-root term frequencies, which repeating a text keeps."""
-        terms, counts = np.array(bag).T
-        weights = np.sqrt(counts) * self._idf[terms]
-        return terms, weights / np.sqrt(np.square(weights).sum())
-
-    def nearest(self, bag: Bag) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest pools and their cosines: enough to fill all seats even if one example abstains."""
-        terms, weights = self.vector(bag)
-        is_telling = terms != terms[-1]
-        return self._index.top(terms, weights, self._neighbours + 1, is_telling if is_telling.any() else None)
-
-    def vote(self, cosines: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> float:
-        """The toxic share of the nearest examples, weighted by closeness. A pool shares its seats evenly."""
-        seats = np.diff(np.minimum(np.cumsum(sizes), self._neighbours), prepend=0)
-        weights = seats / (1 - cosines + DISTANCE_OFFSET)
-        return float((weights * toxic / np.maximum(sizes, 1)).sum() / weights.sum()) if seats.any() else 0.5
-
-    def votes_of_others(self) -> Iterator[tuple[float, int, float]]:
-        """The vote on an example when it abstains itself, its label, and the number of examples in that position."""
-        for pool, bag in enumerate(self.pools):
-            pools, cosines = self.nearest(bag)
-            is_own = pools == pool
-            for label, count in enumerate((self.sizes[pool] - self.toxic[pool], self.toxic[pool])):
-                if count:
-                    vote = self.vote(cosines, self.sizes[pools] - is_own, self.toxic[pools] - label * is_own)
-                    yield vote, label, count
-
-    def decide(self, bag: Bag) -> tuple[float, list[tuple[int, float, float]]]:
-        """The calibrated chance that a text is toxic, and the id, cosine and toxic share of its nearest pools."""
-        pools, cosines = self.nearest(bag)
-        sizes, toxic = self.sizes[pools], self.toxic[pools]
-        chance = sigmoid(self._slope * self.vote(cosines, sizes, toxic) + self._intercept)
-        return float(chance), list(zip(self.ids[pools[:EVIDENCE]].tolist(), cosines.tolist(), (toxic / sizes).tolist()))
+    """The indexed examples. Those of one label that lead with the same term share blocks, which keeps bounds tight."""
+
+    def __init__(self, vectors: Entries, n_terms: int, ids: np.ndarray, labels: np.ndarray, neighbours: int):
+        leading, by_weight = np.zeros(len(ids), np.int64), np.argsort(vectors.values, kind="stable")
+        leading[vectors.rows[by_weight]] = vectors.columns[by_weight]
+        order = np.lexsort((leading, labels))
+        self.ids, self.labels = ids[order], labels[order]
+        self._numbers, self._neighbours = np.argsort(order), neighbours
+        self._index = BlockMaxIndex(vectors._replace(rows=self._numbers[vectors.rows]), n_terms, self.ids)
+
+    def nearest(self, vectors: Entries, count: int) -> Entries:
+        """The cosines of each text with its nearest examples."""
+        return self._index.top(vectors, count, self._neighbours)
+
+    def nearest_others(self, examples: Entries) -> Entries:
+        """`nearest` for the examples as they were given, each without itself."""
+        found = self._index.top(examples, len(self.ids), self._neighbours + 1)
+        others = np.flatnonzero(found.columns != self._numbers[found.rows])
+        kept = others[ranges(0, np.bincount(found.rows[others])) < self._neighbours]
+        return Entries(*(column[kept] for column in found))
+
+    def votes(self, nearest: Entries, count: int) -> np.ndarray:
+        """For each text, the logarithm of the weight of all its neighbours over that of the clean ones."""
+        weights = nearest.values / (1 - nearest.values + DISTANCE_OFFSET)
+        clean = np.bincount(nearest.rows, weights * ~self.labels[nearest.columns], count)
+        return np.log((np.bincount(nearest.rows, weights, count) + PRESUMPTION) / (clean + PRESUMPTION))
 
 
 def _platt_curve(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -128,10 +78,16 @@ def _platt_curve(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     return (curve[0], curve[1]) if curve[0] > 0 else (0.0, np.log((positives + 1) / (negatives + 1)))
 
 
+def _by_text(rows: np.ndarray, count: int, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=count)).astype(np.int32), values)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    vocabulary: pa.Array
+    space: TermSpace
     electorate: Electorate
+    slope: float
+    intercept: float
 
     @classmethod
     def fit(
@@ -140,61 +96,62 @@ class ToxicityModel:
         labels: DataFrame,
         label: str = "toxic",
         max_examples: int = MAX_EXAMPLES,
-        max_terms: int = MAX_TERMS,
+        indexed_per_label: int = INDEXED_PER_LABEL,
         neighbours: int = NEIGHBOURS,
     ) -> Self:
-        """Index at most `max_examples` labelled texts, chosen as by `labelled_texts`, under at most `max_terms` terms.
+        """Learn the emphasis of terms from at most `max_examples` labelled texts, chosen as by `labelled_texts`.
 
-        Those two numbers bound what is collected and sent to the tasks. Document frequencies cover all of `docs`.
-        Near copies of an example are indexed, but have no say in the choice of terms.
+        Of those, `indexed_per_label` toxic and as many clean ones are indexed whole. That number bounds what is sent to
+        the tasks, and the time for a text grows with it. Near copies of an example are left out of both steps.
+        Document frequencies cover all of `docs`.
         """
         with staging_scope(docs.sparkSession):
-            examples = with_originality(labelled_texts(docs, labels, label, max_examples))
-            candidates = significant_terms(examples.where("is_original"), max_terms)
-            sample = examples.withColumn("bag", term_counts("text", _with_any_word(candidates))).drop("text").toArrow()
-        is_toxic, is_original = (np.asarray(sample[name], bool) for name in ("label", "is_original"))
-        entries = sample["bag"].combine_chunks()
-        owners, terms, counts = map(np.asarray, (pc.list_parent_indices(entries), *entries.flatten().flatten()))
-        counted = is_original[owners] & (terms < len(candidates))
-        originals = (np.cumsum(is_original) - 1)[owners[counted]]
-        is_kept = telling_terms(candidates, originals, terms[counted], is_toxic[is_original])
-        vocabulary, is_indexed = candidates.filter(is_kept), np.append(is_kept, True)
-        kept, numbers = is_indexed[terms], np.cumsum(is_indexed) - 1
-        bags = list(_bags(owners[kept], numbers[terms[kept]], counts[kept], len(sample), len(vocabulary)))
-
-        idf = _inverse_document_frequencies(docs, vocabulary)
-        return cls(vocabulary, Electorate(bags, is_toxic, sample["doc_id"].to_numpy(), idf, neighbours))
+            examples = with_originality(labelled_texts(docs, labels, label, max_examples)).where("is_original")
+            counts = examples.agg(F.count_if(~F.col("label")), F.count_if("label")).first()
+            clean, toxic = (
+                bounded_sample(examples.where(F.col("label") == bool(side)), count, indexed_per_label, "text")
+                for side, count in enumerate(counts)
+            )
+            indexed, emphasis = clean.union(toxic).toArrow().sort_by("doc_id"), emphases(examples)
+        return cls.of(indexed, TermSpace.of(indexed["text"].combine_chunks(), emphasis, docs), counts, neighbours)
+
+    @classmethod
+    def of(cls, examples: pa.Table, space: TermSpace, population: tuple[int, int], neighbours: int) -> Self:
+        """Index and calibrate on examples that were drawn from a `population` of so many clean and toxic texts."""
+        labels, parts, done = np.asarray(examples["label"], bool), [], 0
+        for texts in portions(examples["text"].combine_chunks()):
+            some = space.unit_vectors(texts)
+            parts.append(some._replace(rows=some.rows + done))
+            done += len(texts)
+        vectors = Entries(*map(np.concatenate, zip(*parts)))
+        electorate = Electorate(vectors, len(space.vocabulary), examples["doc_id"].to_numpy(), labels, neighbours)
+        if not labels.any():
+            return cls(space, electorate, 0.0, -np.inf)
+        stands_for = np.array(population) / np.maximum(np.bincount(labels, minlength=2), 1)
+        votes = electorate.votes(electorate.nearest_others(vectors), len(labels))
+        return cls(space, electorate, *_platt_curve(votes, labels.astype(float), stands_for[labels.astype(int)]))
 
     def assess(self, text: Column | str = "text") -> Column:
-        """A struct of a text's `score` from 0 to 1, its telling `terms`, and its nearest examples as `evidence`.
+        """A struct of a text's `score` from 0 to 1, its emphasised `terms`, and its nearest examples as `evidence`.
 
-        Each example has its `doc_id`, its `cosine`, and the `toxic_share` among the examples with its term counts.
-        Null and empty texts score like any other without a telling term, and equal texts score the same. If no example
-        was toxic, every score is 0. Nothing is shuffled.
+        Each example has its `doc_id`, its `cosine` and whether it is `toxic`. Equally near examples count in the order
+        of their ids. A null or empty text, like any that shares no word with an example, has no evidence and the lowest
+        score, and equal texts score the same. If no example was toxic, every score is 0. Nothing is shuffled.
         """
-        vocabulary, electorate = _with_any_word(self.vocabulary), self.electorate
-
-        def verdict(bag: Bag) -> tuple:
-            score, evidence = electorate.decide(bag)
-            return score, [vocabulary[term].as_py() for term, _ in bag[:-1]], evidence
-
-        def verdicts(texts: pa.Array) -> pa.Array:
-            bags = list(_bags(*count_terms(texts, vocabulary)[1:], len(texts), len(vocabulary) - 1))
-            by_bag = {bag: verdict(bag) for bag in set(bags)}
-            return pa.array([by_bag[bag] for bag in bags], _VERDICT)
-
-        return map_texts(verdicts, f"struct<score double, terms array<string>, evidence {_EVIDENCE_TYPE}>", text)
+        return map_texts(self.verdicts, f"struct<score double, terms array<string>, evidence {_EVIDENCE_TYPE}>", text)
+
+    def verdicts(self, texts: pa.Array) -> pa.Array:
+        """`assess` for texts that a task holds."""
+        count, vectors, voters = len(texts), self.space.unit_vectors(texts), self.electorate
+        nearest = voters.nearest(vectors, count)
+        scores = sigmoid(self.slope * voters.votes(nearest, count) + self.intercept)
+        is_telling, is_shown = vectors.columns < self.space.emphasised, ranges(0, np.bincount(nearest.rows)) < EVIDENCE
+        terms = _by_text(vectors.rows[is_telling], count, self.space.vocabulary.take(vectors.columns[is_telling]))
+        rows, shown, cosines = (column[is_shown] for column in nearest)
+        cited = [voters.ids[shown], cosines, voters.labels[shown]]
+        evidence = _by_text(rows, count, pa.StructArray.from_arrays(cited, ["doc_id", "cosine", "toxic"]))
+        return pa.StructArray.from_arrays([scores, terms, evidence], ["score", "terms", "evidence"])
 
     def keep_clean(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows whose text scores below `threshold`."""
         return docs.where(self.assess()["score"] < threshold)
-
-
-def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """`1 + ln((1 + documents) / (1 + documents with the term))` for each term."""
-    everywhere = len(vocabulary)
-    held = docs.select(term_counts("text", vocabulary)["term"].alias("terms"))
-    holders = np.zeros(everywhere + 1)
-    for term, documents in held.select(F.explode(F.array_append("terms", everywhere))).groupBy("col").count().collect():
-        holders[term] = documents
-    return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
