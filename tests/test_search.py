@@ -5,14 +5,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import naive
-from tests.support.rows import assert_same_rows, at, frame
+from tests.support.meters import reading, stored_bytes
+from tests.support.rows import assert_same_rows, at, frame, tuples
 from tests.support.settings import spark_settings
+from trawline.operators import pruning
 from trawline.operators.authority import pagerank
+from trawline.operators.bm25 import best_of
 from trawline.operators.indexing import index_for_queries, text_entries
 from trawline.operators.phrases import phrase_matches
 from trawline.operators.scoring import QueryBatch
 from trawline.operators.search import search, with_snippets
-from trawline.sources.index_store import publish_index
+from trawline.sources import postings
+from trawline.sources.index_store import open_index, publish_index, stage_index
 
 
 def queries(spark, *texts):
@@ -38,8 +42,10 @@ def test_a_worked_example_of_relevance_authority_and_their_blend(spark):
     assert_same_rows(hits, worked, tolerance=1e-5)
 
 
-@pytest.mark.parametrize("k", [1, 10])
-def test_pruning_changes_neither_the_top_results_nor_their_count(spark, k):
+@pytest.mark.parametrize(("k", "run_length"), [(1, 5000), (10, 500)])
+def test_pruning_changes_neither_the_top_results_nor_their_count(spark, monkeypatch, k, run_length):
+    monkeypatch.setattr(postings, "POSTINGS_PER_RUN", run_length)
+    monkeypatch.setattr(postings, "MIN_POSTINGS_PER_BUCKET", 1000)
     rng = random.Random(k)
 
     def words(most):
@@ -57,10 +63,12 @@ def test_pruning_changes_neither_the_top_results_nor_their_count(spark, k):
     assert_same_rows(hits.select("query_text", "rank", "doc", "bm25", "total_hits"), best)
 
 
-@pytest.mark.parametrize(("asked", "term_filter"), [(100, r"Filter .*INSET"), (1000, r"BroadcastHashJoin .*LeftSemi")])
-def test_unasked_postings_never_reach_a_shuffle(spark, tmp_path, capsys, asked, term_filter):
+@pytest.mark.parametrize(("asked", "published"), [(100, False), (1000, False), (100, True), (1000, True)])
+def test_unasked_postings_never_reach_a_shuffle(spark, tmp_path, capsys, asked, published):
     docs = frame(spark, [(n, f"w{n} w{n + 1}") for n in range(2000)], "id bigint, text string")
-    index = publish_index(text_entries(docs, "id", "text"), str(tmp_path))
+    entries = text_entries(docs, "id", "text")
+    index = publish_index(entries, str(tmp_path)) if published else stage_index(entries)
+    term_filter = r"BroadcastHashJoin .*LeftSemi" if published or asked > 400 else r"Filter .*INSET"
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         scores = QueryBatch(index, queries(spark, *[f"w{n + 1}" for n in range(asked)])).scores()
         scores.explain()
@@ -69,6 +77,52 @@ def test_unasked_postings_never_reach_a_shuffle(spark, tmp_path, capsys, asked,
     assert re.search(term_filter, above_the_postings.rpartition("Exchange hashpartitioning")[2])
 
 
+@pytest.fixture(scope="module")
+def large_index(spark, tmp_path_factory):
+    """20,000 documents, each with a word of its own and up to 80 from a vocabulary of a hundred."""
+    common = "transform(sequence(0, id % 80), n -> concat('c', pmod(hash(id, n), 1 + pmod(hash(n, id), 100))))"
+    docs = spark.range(20_000).selectExpr("id", f"concat_ws(' ', concat('own', id), {common}) AS text")
+    publish_index(text_entries(docs, "id", "text"), str(folder := tmp_path_factory.mktemp("index")))
+    return open_index(spark, str(folder)), stored_bytes(next(folder.glob("*/postings")))
+
+
+@pytest.mark.parametrize(("terms", "share"), [(2000, 0.12), (2, 0.03)])
+def test_rare_terms_read_a_small_part_of_the_postings(spark, large_index, terms, share):
+    index, size = large_index
+    batch = QueryBatch(index, queries(spark, *[f"own{n}" for n in range(0, 20_000, 20_000 // terms)]))
+    with reading(spark) as meter:
+        found = tuples(batch.scores().where("bm25 > 0").select("query_text", "doc"))
+    assert sorted(found) == sorted((f"own{n}", n) for n in range(0, 20_000, 20_000 // terms))
+    assert meter.bytes < share * size
+
+
+def test_the_best_postings_of_common_terms_are_read_without_the_rest(spark, large_index):
+    (index, _), words = large_index, [f"c{n}" for n in range(10)]
+    batch = QueryBatch(index, queries(spark, *words))
+    with reading(spark) as whole:
+        scores = naive.grouped(tuples(batch.scores()), lambda row: row[0])
+    with reading(spark) as first_pages:
+        best = tuples(batch.best_postings(20).select("term", "rank", "doc", "impact", "df", "rest_bound"))
+    assert first_pages.bytes < 0.8 * whole.bytes
+    expected = []
+    for word in words:
+        score = {doc: bm25 for _, doc, bm25, _ in scores[word]}
+        order = naive.ranked(score)
+        rest = len(order), max(map(score.get, order[20:]))
+        expected += [(word, rank, doc, score[doc], *rest) for rank, doc in enumerate(order[:20], 1)]
+    assert_same_rows(best, expected)
+
+
+def test_a_search_scores_few_postings_of_its_common_words(spark, large_index, monkeypatch):
+    scored, scores_of = [], pruning.Scorer.scores_of
+    monkeypatch.setattr(pruning.Scorer, "scores_of", lambda *args: scored.append(args[2].count()) or scores_of(*args))
+    asked = queries(spark, "c0", "c1 c70", "c2 own5", "c3 c60 own7")
+    for parameters in ({}, {"k1": 0.5, "b": 0.2}):
+        batch, columns = QueryBatch(large_index[0], asked, **parameters), ("query_text", "rank", "doc", "bm25")
+        assert_same_rows(batch.best(10).select(*columns), best_of(batch.scores(), 10).select(*columns))
+    assert scored[0] < 0.05 * batch.scores().count()
+
+
 def test_phrases_overlap_and_are_broken_by_runs_too_long_to_index(spark):
     long = "x" * 40
     docs = frame(spark, [(1, "go Go, GO go"), (2, f"go {long} go go"), (3, None)], "id bigint, text string")

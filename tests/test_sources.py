@@ -8,15 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.naive import sha256
-from tests.support.rows import assert_same_rows, at, frame, tuples, write_table
+from tests.support.rows import assert_same_rows, at, frame, tuples
 from trawline.files import Files
-from trawline.jobs.crawling import pack_archive
-from trawline.operators.fetch import archive_fetcher
 from trawline.operators.indexing import text_entries
 from trawline.plans.ordering import latest
-from trawline.plans.staging import stage_counted
-from trawline.sources import buckets, folders
-from trawline.sources.buckets import BucketedFolder
+from trawline.sources import folders
 from trawline.sources.content_store import ContentStore
 from trawline.sources.folders import PartFolder, TableFolder
 from trawline.sources.http import Response, standard_client
@@ -79,47 +75,20 @@ def test_finding_the_current_parts_does_not_list_the_whole_history(spark, tmp_pa
     assert PartFolder(spark, str(tmp_path)).next_number() == 204 and len(listed) < 90
 
 
-def test_a_small_batch_reads_only_its_own_files_of_the_archive(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 4096)
-    pages = [(f"http://h/{n}", 200, None, None, f"page {n}", None) for n in range(1000)]
-    plain = write_table(tmp_path / "plain", "web_responses", pages)
-    pack_archive(spark, responses=plain, output=str(tmp_path / "packed"))
-    fetch = archive_fetcher(spark, str(tmp_path / "packed"))
-    requests = stage_counted(frame(spark, [("http://h/7",), ("http://h/8",), ("http://h/none",)], "url string"))
-    needed = {f"bucket={n}" for (n,) in tuples(requests.rows.selectExpr("pmod(xxhash64(url), 16)"))}
-    unneeded = [file for file in (tmp_path / "packed").rglob("*.parquet") if file.parent.name not in needed]
-    for file in unneeded:
-        # Corrupted on purpose for the test, so that opening the file would fail.
-        file.write_bytes(bytes(file.stat().st_size))
-    assert len(unneeded) >= 13
-    assert_same_rows(fetch(requests).select("body"), [("page 7",), ("page 8",), (None,)])
-
-
-def test_lookups_see_every_part_whatever_its_number_of_buckets(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 50)
-    monkeypatch.setattr(folders, "MERGE_FANOUT", 2)
-    table = BucketedFolder(spark, str(tmp_path), "id bigint", "id")
-    for first in range(0, 280, 40):
-        table.upsert(spark.range(first, first + 40, numPartitions=1))
-    assert table.read().count() == 280
-    assert_same_rows(table.unknown(spark.range(5, 400, 50)), [(305,), (355,)])
-    assert table.unknown(spark.range(0)).isEmpty() and table.near(stage_counted(spark.range(1))).count() < 160
-
-
 def test_a_start_list_can_be_a_csv_file(spark, tmp_path):
     (tmp_path / "seeds.csv").write_text('entry_id,url\n1,"http://a.example/x,y"\n')
     assert tuples(read_table(spark, str(tmp_path / "seeds.csv"), "start_urls")) == [(1, "http://a.example/x,y")]
 
 
-def test_an_index_reopens_whole_even_after_a_failed_publication(spark, tmp_path):
+def test_an_index_reopens_whole_even_after_a_failed_publication(spark, tmp_path, at_scale):
     docs = frame(spark, [(1, "a b a"), (2, None), *((n, "b") for n in range(3, 21))], "id bigint, text string")
-    publish_index(text_entries(docs, "id", "text", shards=3), str(tmp_path))
+    publish_index(text_entries(docs, "id", "text"), str(tmp_path), shards=6)
     with pytest.raises(PySparkException):
         publish_index(text_entries(failing(docs.repartition(2), "text"), "id", "text"), str(tmp_path))
     index = open_index(spark, str(tmp_path))
     assert (index.document_count, index.postings.count(), index.average_length) == (20, 20, 21 / 20)
     assert_same_rows(index.lengths.where("doc < 3"), [(1, 3), (2, 0)])
-    shards = index.postings.select("doc", F.input_file_name().alias("shard")).distinct()
+    shards = index.postings.where("term = 'b'").select("doc", F.input_file_name().alias("shard")).distinct()
     assert (shards.count(), shards.select("shard").distinct().count()) == (19, 3)
 
 

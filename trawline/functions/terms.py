@@ -8,6 +8,12 @@ from trawline.plans.compute import let
 # Unicode letters and numbers. The leading ASCII range only spares most characters the category lookup.
 WORD_CHARACTERS = r"a-z\p{L}\p{N}"
 MAX_TERM_BYTES = 39
+# No real term is empty, so in an index this one can stand for the document itself.
+DOCUMENT_ENTRY = ""
+
+
+def is_document_entry() -> Column:
+    return F.col("term") == DOCUMENT_ENTRY
 
 
 def word_runs(text: Column) -> Column:

@@ -16,8 +16,8 @@ from trawline.operators.robots import host_policies, keep_allowed
 from trawline.plans.ordering import top_k
 from trawline.plans.staging import stage, staging_scope
 from trawline.settings import AGENT, HOST_CAP
-from trawline.sources.buckets import BucketedFolder
 from trawline.sources.folders import TableFolder
+from trawline.sources.keyed import KeyedTable
 from trawline.sources.schemas import STATUS
 from trawline.sources.tables import read_table
 
@@ -30,10 +30,10 @@ def crawl_exhaustively(spark: SparkSession, *, start_urls: str, archive: str, st
     """Fetch, breadth first and once each, every URL that can be reached from a start list. Returns the results.
 
     `state/frontier` holds each round's URLs, which together are the seen set, and `state/results` their outcomes and
-    links. Bodies stay in the archive under each result's `url`. A round reads only its own buckets of the archive and
-    of the seen set, and parses only the pages that it fetches.
+    links. Bodies stay in the archive under each result's `url`. A round looks its URLs up in the archive and the seen
+    set, and reads and parses only the pages that it fetches.
     """
-    frontiers = BucketedFolder(spark, f"{state}/frontier", "url string, depth int", "url")
+    frontiers = KeyedTable(spark, f"{state}/frontier", "url string, depth int", "url")
     results = TableFolder(spark, f"{state}/results", f"url string, depth int, {_OUTCOME}")
     fetcher = cache(lambda: archive_fetcher(spark, archive))
     with staging_scope(spark):
@@ -65,7 +65,7 @@ def crawl_politely(
     `state/results` what came back. Running again with more `rounds` continues the crawl.
     """
     frontiers = TableFolder(spark, f"{state}/frontier", _FRONTIER)
-    seen = BucketedFolder(spark, f"{state}/seen", _PICKS, "url")
+    seen = KeyedTable(spark, f"{state}/seen", _PICKS, "url")
     results = TableFolder(spark, f"{state}/results", f"{_PICKS}, content_type string, content string, {_OUTCOME}")
     with staging_scope(spark):
         fetch = archive_fetcher(spark, archive)

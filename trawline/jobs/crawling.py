@@ -46,7 +46,7 @@ def triage_queue(spark: SparkSession, *, queue: str, quarantine: str) -> DataFra
 
 
 def pack_archive(spark: SparkSession, *, responses: str, output: str) -> None:
-    """Lay out a table of responses by URL bucket, which workers and crawl loops otherwise do each time they start."""
+    """Lay out a large table of responses for lookups, which workers and crawl loops otherwise do at each start."""
     pack(spark, responses, output)
 
 

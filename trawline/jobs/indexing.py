@@ -6,26 +6,32 @@ from pyspark.sql import functions as F
 from trawline.operators import indexing
 from trawline.plans.staging import write_counted
 from trawline.sources.folders import PartFolder
-from trawline.sources.index_store import Index, publish_index
+from trawline.sources.index_store import PublishedIndex, open_index, publish_index
 from trawline.sources.page_table import read_pages
 from trawline.sources.tables import publish, read_table
 
 
-def index_documents(spark: SparkSession, *, docs: str, index: str, shards: int | None = None) -> Index:
+def index_documents(spark: SparkSession, *, docs: str, index: str, shards: int | None = None) -> PublishedIndex:
     """Index the body texts of the document store and publish them as shards."""
-    entries = indexing.text_entries(read_table(spark, docs, "page_docs"), "doc_id", "body_text", shards)
-    return publish_index(entries, index)
+    entries = indexing.text_entries(read_table(spark, docs, "page_docs"), "doc_id", "body_text")
+    return publish_index(entries, index, shards=shards)
 
 
-def index_corpus(spark: SparkSession, *, corpus: str, index: str, shards: int | None = None) -> Index:
+def index_corpus(spark: SparkSession, *, corpus: str, index: str, shards: int | None = None) -> PublishedIndex:
     """Index any table with the columns `doc_id` and `text`."""
-    return publish_index(indexing.text_entries(read_table(spark, corpus, "documents"), "doc_id", "text", shards), index)
+    entries = indexing.text_entries(read_table(spark, corpus, "documents"), "doc_id", "text")
+    return publish_index(entries, index, shards=shards)
 
 
-def index_pages(spark: SparkSession, *, pages: str, index: str, shards: int | None = None) -> Index:
+def index_pages(spark: SparkSession, *, pages: str, index: str, shards: int | None = None) -> PublishedIndex:
     """Rebuild the index from the raw HTML of the page table's live pages, without crawling again."""
     live = read_pages(spark, pages).where(F.col("http_status_code") == 200)
-    return publish_index(indexing.html_entries(live, "source_url", "content", shards), index)
+    return publish_index(indexing.html_entries(live, "source_url", "content"), index, shards=shards)
+
+
+def lay_out_index(spark: SparkSession, *, index: str, output: str, shards: int | None = None) -> PublishedIndex:
+    """Publish a snapshot of a streamed index with its postings ordered by impact, for large batches of searches."""
+    return publish_index(open_index(spark, index).entries, output, shards=shards)
 
 
 def write_daily_segments(spark: SparkSession, *, results: str, segments: str) -> None:
@@ -34,7 +40,7 @@ def write_daily_segments(spark: SparkSession, *, results: str, segments: str) ->
     PartFolder(spark, segments).add_part(lambda path: write_counted(entries, path, "segment"), replace=True)
 
 
-def merge_daily_segments(spark: SparkSession, *, segments: str, index: str) -> Index:
+def merge_daily_segments(spark: SparkSession, *, segments: str, index: str) -> PublishedIndex:
     """Merge the written daily segments into one index with new corpus totals, and publish it."""
     folder = PartFolder(spark, segments).current().path
     entries = spark.read.schema(f"{indexing.SEGMENT_ENTRIES}, segment date").parquet(folder)

@@ -48,6 +48,18 @@ def answers_to(
     return answers.select("query_text", "rank", "doc_id", "url", "title", "bm25", "authority", "score", "snippet")
 
 
+def look_up_postings(
+    spark: SparkSession, *, index: str, queries: str, output: str, postings: int = CANDIDATES
+) -> DataFrame:
+    """Publish the best `postings` of each term of a search log, and a bound on what the term adds to other documents.
+
+    That is all that a searcher needs to hold in memory, and of a common term it takes only the first pages.
+    """
+    batch = QueryBatch(open_index(spark, index), distinct_queries(read_table(spark, queries, "search_log")))
+    columns = "term", "rank", "doc AS doc_id", "impact AS score", "df", "rest_bound"
+    return publish(batch.best_postings(postings).selectExpr(*columns), output)
+
+
 def tune_weight(spark: SparkSession, *, search_log: str, docs: str, output: str) -> DataFrame:
     """Try weights of relevance against authority on the rated results, and publish the trials with the best marked."""
     judged = judged_results(read_table(spark, search_log, "search_log"), read_table(spark, docs, "page_docs"))

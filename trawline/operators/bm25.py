@@ -4,30 +4,13 @@ Queries are given as a table of *query terms*: one row for each distinct `term`
 knows, with its `df` and `idf`, and with `n_terms`, the number of the query's terms, unknown ones included.
 """
 
-from copy import copy
-from dataclasses import replace
-from typing import Self
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawline.plans.joins import prefilter, salted_join
+from trawline.functions.relevance import Weighting, best_first
+from trawline.plans.joins import salted_join
 from trawline.plans.ordering import top_k
-from trawline.plans.staging import Counted, stage
-from trawline.session import MAX_PUSHED_VALUES
-from trawline.sources.index_store import Index
-
-# Scores are compared at this resolution, so that the order of additions cannot change a ranking.
-SCORE_STEPS_PER_UNIT = 1e6
-
-
-def score_step(score: Column) -> Column:
-    """A non-negative score rounded to six decimals, as a whole number."""
-    return F.floor(score * SCORE_STEPS_PER_UNIT + 0.5)
-
-
-def best_first(score: str) -> list[Column]:
-    return [score_step(F.col(score)).desc(), F.asc("doc")]
+from trawline.plans.staging import stage
 
 
 def best_of(scores: DataFrame, k: int) -> DataFrame:
@@ -41,34 +24,13 @@ def with_totals(hits: DataFrame, k: int) -> DataFrame:
     return best_of(hits, k).join(hits.groupBy("query_text").agg(F.count("*").alias("total_hits")), "query_text")
 
 
-def narrowed(index: Index, vocabulary: Counted) -> Index:
-    """The index with the postings and statistics of other terms than these distinct ones dropped during the scan.
-
-    A few terms go into the scan as a filter, which skips most pages of the term-sorted shards.
-    """
-    tables = index.postings, index.dictionary
-    if vocabulary.count <= MAX_PUSHED_VALUES:
-        is_asked = F.col("term").isin([row.term for row in vocabulary.rows.collect()])
-        postings, dictionary = (table.where(is_asked) for table in tables)
-    else:
-        postings, dictionary = (prefilter(table, vocabulary, "term") for table in tables)
-    return replace(index, postings=postings, dictionary=dictionary)
-
-
 class Scorer:
-    """Scores queries against an index that has been `narrowed` to their terms."""
-
-    def __init__(self, index: Index, k1: float, b: float):
-        self._document_count = index.document_count
-        self.asked_postings = index.postings
-        tf, relative_length = F.col("tf"), F.col("dl") / (index.average_length or 1.0)
-        self.impact = F.col("idf") * (k1 + 1) * tf / (tf + k1 * (1 - b + b * relative_length))
+    """Scores queries against the postings of their terms."""
 
-    def over(self, postings: DataFrame) -> Self:
-        """The same scorer, reading a stored copy of the asked postings instead of the index."""
-        scorer = copy(self)
-        scorer.asked_postings = postings.select("term", "doc", "tf", "dl")
-        return scorer
+    def __init__(self, postings: DataFrame, weighting: Weighting):
+        self._document_count = weighting.document_count
+        self.asked_postings = postings.select("term", "doc", "tf", "dl")
+        self.impact = weighting.impact(F.col("idf"))
 
     def matches(self, terms: DataFrame) -> DataFrame:
         """Each row of a stored table with `term` and `df`, joined to every posting of that term."""

@@ -87,7 +87,7 @@ def fetch_live(requests: Counted, open_client: ClientFactory, connections: int =
 
 
 def open_fetcher(spark: SparkSession, archive: str | None, live: bool, open_client: ClientFactory) -> Fetcher:
-    """Fetch `live`, or from an `archive` of which each call reads only the buckets that hold its URLs."""
+    """Fetch `live`, or from an `archive` of which each call reads little more than the bodies that it asks for."""
     if live == bool(archive):
         raise ValueError("choose either an archive or live fetching")
     if live:

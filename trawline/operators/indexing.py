@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from trawline.functions.clock import utc_date
 from trawline.functions.markup import with_page_text
 from trawline.functions.status import SUCCESS, has_kind
-from trawline.functions.terms import distinct_terms, is_term, terms, word_runs
+from trawline.functions.terms import DOCUMENT_ENTRY, distinct_terms, is_document_entry, is_term, terms, word_runs
 from trawline.functions.urls import keep_valid_urls
 from trawline.plans.compute import spread
-from trawline.plans.joins import prefilter, salted_join, with_group_totals
+from trawline.plans.joins import prefilter, with_group_totals
 from trawline.plans.ordering import latest
-from trawline.plans.staging import stage_counted, staging_folder
+from trawline.plans.staging import stage_counted
 from trawline.session import shuffle_width
-from trawline.sources.index_store import DOCUMENT_ENTRY, Index, is_document_entry, write_index
+from trawline.sources.index_store import Index, PublishedIndex, stage_index
 
 VERSION = ("written_at", "write_id")
 SEGMENT_ENTRIES = "term string, doc string, tf long, dl long, written_at timestamp, write_id long, deleted boolean"
@@ -53,33 +53,27 @@ def invert(docs: DataFrame) -> DataFrame:
     )
 
 
-def into_shards(scan: DataFrame, shards: int | None) -> DataFrame:
-    """Partition documents so that each partition becomes a shard: by key, or by default as the input is split."""
-    return scan.repartition(shards, "doc") if shards else spread(scan, at_least=2)
+def text_entries(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The entries of a corpus of plain texts."""
+    return invert(spread(docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))))
 
 
-def text_entries(docs: DataFrame, key: str, text: str, shards: int | None = None) -> DataFrame:
-    """The sharded entries of a corpus of plain texts."""
-    return invert(into_shards(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), shards))
-
-
-def html_entries(pages: DataFrame, key: str, html: str, shards: int | None = None) -> DataFrame:
-    """The sharded entries of stored raw pages."""
-    sharded = into_shards(pages.select(F.col(key).alias("doc"), html), shards)
-    return invert(with_page_text(sharded, html).selectExpr("doc", "indexable_text AS text"))
+def html_entries(pages: DataFrame, key: str, html: str) -> DataFrame:
+    """The entries of stored raw pages."""
+    read = with_page_text(spread(pages.select(F.col(key).alias("doc"), html)), html)
+    return invert(read.selectExpr("doc", "indexable_text AS text"))
 
 
 def index_for_queries(docs: DataFrame, key: str, text: str, queries: DataFrame) -> Index:
     """A staged index for one batch of queries. It has the statistics of the whole corpus but skips unasked terms."""
     asked = F.array_append(distinct_terms(F.col("query_text")), DOCUMENT_ENTRY)
     vocabulary = stage_counted(queries.select(F.explode(asked).alias("term")).distinct())
-    return write_index(prefilter(text_entries(docs, key, text), vocabulary, "term"), staging_folder(docs.sparkSession))
+    return stage_index(prefilter(text_entries(docs, key, text), vocabulary, "term"))
 
 
-def postings_with_frequency(index: Index) -> DataFrame:
+def postings_with_frequency(index: PublishedIndex) -> DataFrame:
     """The postings, each with its term's document frequency `df`."""
-    frequencies = index.dictionary.select("term", "df")
-    return salted_join(index.postings, frequencies, "term", "df", index.document_count, "doc")
+    return index.ranked.rows.where(~is_document_entry()).select(*index.entries.columns, "df")
 
 
 def page_versions(results: DataFrame, written_at: str, write_id: str) -> DataFrame:
@@ -88,6 +82,11 @@ def page_versions(results: DataFrame, written_at: str, write_id: str) -> DataFra
     return versions.withColumnsRenamed({written_at: "written_at", write_id: "write_id"}).drop("source_url", "status")
 
 
+def version_entries(versions: DataFrame, *carried: str) -> DataFrame:
+    """The entries of versions as the document store keeps them, each with its `ordinal`."""
+    return invert(versions.selectExpr("doc", "ordinal", *carried, "body_text AS text"))
+
+
 def segment_entries(versions: DataFrame, *carried: str) -> DataFrame:
     """The entries of a segment, from at most one of the `page_versions` of each document."""
     pages = with_page_text(versions.withColumn("content", F.when(~F.col("deleted"), F.col("content"))), "content")

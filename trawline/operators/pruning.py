@@ -5,80 +5,124 @@ avoid their product in two ways: work on common words is done once for all queri
 cannot reach the top are skipped.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trawline.operators.bm25 import SCORE_STEPS_PER_UNIT, Scorer, best_first, best_of, with_totals
-from trawline.plans.joins import salted_join
+from trawline.functions.relevance import SCORE_STEPS_PER_UNIT, best_first
+from trawline.operators.bm25 import Scorer, best_of, with_totals
+from trawline.plans.joins import prefilter
 from trawline.plans.ordering import earliest, top_k
-from trawline.plans.staging import stage, stage_counted
+from trawline.plans.staging import Counted, stage, stage_counted
+from trawline.sources.postings import RankedPostings
+
+# Impacts are graded in this many tiers for each unit, which turns a range of them into a few join keys.
+TIERS = 4
 
 
 def _shared_queries(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge queries that have the same terms. Returns the merged queries' terms, and each query's `shared` one."""
-    shared = F.array_join(F.sort_array(F.collect_list("term").over(Window.partitionBy("query_text"))), " ")
-    named = stage(terms.withColumn("shared", F.sha2(shared, 256)))
-    merged = named.select(F.col("shared").alias("query_text"), "term", "df", "idf", "n_terms")
-    return stage(merged.dropDuplicates(["query_text", "term"])), named.select("query_text", "shared").distinct()
+    """Merge queries that have the same terms. Returns the merged queries' terms, and each query's `shared` one.
+
+    In a merged query, `n_terms` counts the given terms only.
+    """
+    together = F.sort_array(F.collect_list("term").over(Window.partitionBy("query_text")))
+    named = terms.withColumn("together", together).withColumn("n_terms", F.size("together"))
+    named = named.withColumn("shared", F.sha2(F.array_join("together", " "), 256))
+    merged = named.select("shared", "term", "df", "idf", "n_terms").distinct()
+    sharing = named.where(F.col("term") == F.col("together")[0]).select("query_text", "shared")
+    both = stage(merged.unionByName(sharing, allowMissingColumns=True))
+    merged = both.where("term IS NOT NULL").drop("query_text").withColumnRenamed("shared", "query_text")
+    return merged, both.where("term IS NULL").select("query_text", "shared")
 
 
 def _for_each_query(shared_results: DataFrame, sharing: DataFrame) -> DataFrame:
-    return sharing.join(stage(shared_results).withColumnRenamed("query_text", "shared"), "shared").drop("shared")
+    return sharing.join(shared_results.withColumnRenamed("query_text", "shared"), "shared").drop("shared")
+
+
+def _first_places(postings: RankedPostings, terms: Counted, places: int) -> DataFrame:
+    impact = postings.weighting.impact(postings.weighting.idf()).alias("impact")
+    return postings.of(terms).where(F.col("place") <= places).select("term", "doc", "df", "bound", impact)
+
 
+def best_postings(postings: RankedPostings, terms: Counted, k: int) -> DataFrame:
+    """Each term's `k` best postings with their `impact` and `rank`, and as `rest_bound` the greatest other impact.
 
-def best_matches(scorer: Scorer, terms: DataFrame, k: int, exact: int) -> DataFrame:
+    Only the first k + 1 postings of each run are read, since the stored bound of the last covers those after it.
+    """
+    term, is_rest = Window.partitionBy("term"), F.col("rank") > k
+    return (
+        _first_places(postings, terms, k + 1)
+        .join(terms.rows, "term", "left_semi")
+        .withColumn("rank", F.row_number().over(term.orderBy(*best_first("impact"))))
+        .withColumn("rest_bound", F.max(F.when(is_rest, F.col("bound")).otherwise(0.0)).over(term))
+        .where(~is_rest)
+        .drop("bound")
+    )
+
+
+def best_matches(postings: RankedPostings, terms: DataFrame, vocabulary: int, k: int, exact: int) -> DataFrame:
     """`k` results for each query, with exact scores, of which at least the first `exact` are the true best.
 
-    A document without any of a query's rare terms is ranked by its common terms alone. The candidates are therefore
-    the few documents of the rare terms, and the best documents for the common ones. The index is read only once.
+    The `k` best postings of a term are its champions, and a rare term has no others. A document without any of a
+    query's rare terms is ranked by its common terms alone, once for all queries that share them. Further postings are
+    scored only for the documents that may still win, and not at all for a query of one term. `vocabulary` bounds the
+    number of distinct terms.
     """
-    impacts = stage(scorer.matches(terms.select("term", "df", "idf").distinct()).withColumn("impact", scorer.impact))
-    scorer, is_common = scorer.over(impacts), F.col("df") > k
+
+    def distinct(some: DataFrame) -> Counted:
+        return Counted(some.select("term", "df").distinct(), vocabulary)
+
+    is_common, shared_doc = F.col("df") > k, ["shared", "doc"]
+    champions = stage(top_k(_first_places(postings, distinct(terms), k), ["term"], best_first("impact"), k).drop("df"))
     common, sharing = _shared_queries(terms.where(is_common))
-    contenders = _contenders(impacts.where(is_common).select("term", "df", "doc", "impact"), common, k, exact)
-    leaders = best_of(scorer.scores_of(common, contenders), k).select("query_text", "doc", "bm25")
-    rare = terms.where(~is_common).join(impacts.where(~is_common), "term").select("query_text", "doc").distinct()
-    # Scoring the leaders again would ask for the same few postings once for every query with a common word. A leader
-    # with a rare term comes twice instead, and as impacts are positive, its greater score is the whole one.
-    scored = _for_each_query(leaders, sharing).unionByName(scorer.scores_of(terms, rare).drop("coverage"))
+    settled = terms.where(~is_common | (F.col("n_terms") == 1)).join(champions, "term")
+    settled = settled.groupBy("query_text", "doc", "n_terms").agg(F.sum("impact").alias("bm25"))
+    incomplete = settled.where("n_terms > 1").join(sharing, "query_text")
+
+    further = postings.of(distinct(terms.where(is_common & (F.col("n_terms") > 1))))
+    contenders = _contenders(further, champions, common, exact)
+    pairs = stage_counted(contenders.union(incomplete.select(*shared_doc)).distinct())
+    scores = stage(Scorer(prefilter(further, pairs, "doc"), postings.weighting).scores_of(common, pairs.rows))
+
+    leaders = _for_each_query(best_of(scores, k).hint("rebalance"), sharing)
+    completed = incomplete.join(scores.selectExpr("query_text AS shared", "doc", "bm25 AS more"), shared_doc)
+    # A document may come several ways. As impacts are positive, its greatest score is the whole one.
+    found = [settled, leaders, completed.withColumn("bm25", F.col("bm25") + F.col("more"))]
+    scored = reduce(DataFrame.union, [rows.select("query_text", "doc", "bm25") for rows in found])
     return best_of(scored.repartition("query_text").groupBy("query_text", "doc").agg(F.max("bm25").alias("bm25")), k)
 
 
-def _contenders(impacts: DataFrame, terms: DataFrame, k: int, exact: int) -> DataFrame:
-    """The documents that may be among each query's `exact` best, and the `k` best of each term, its champions.
+def _contenders(postings: DataFrame, champions: DataFrame, terms: DataFrame, exact: int) -> DataFrame:
+    """The champions of each query's terms, and the other documents that may be among its `exact` best.
 
     A term's n-th best impact is a floor for the n-th best score of any query with that term. Taking a query's terms
-    from strongest to weakest, a document first met under some term scores at most its impact there plus the peaks of
-    the weaker terms, and is skipped if that stays under the floor (after Turtle and Flood, 1995).
+    from strongest to weakest, a document first met under some term scores at most its stored bound there plus the
+    peaks of the weaker terms, and is skipped if that stays under the floor (after Turtle and Flood, 1995).
     """
-    bounds = stage_counted(
-        top_k(impacts, ["term"], best_first("impact"), k)
-        .groupBy("term", "df")
-        .agg(
-            F.collect_list("doc").alias("champions"),
-            F.max("impact").alias("peak"),
-            F.min("impact").alias("cutoff"),
-            F.max(F.when(F.col("rank") == exact, F.col("impact")).otherwise(0.0)).alias("floor"),
-        ),
-        commonest=F.coalesce(F.max("df"), F.lit(0)),
+    bounds = champions.groupBy("term").agg(
+        F.max("bound").alias("peak"),
+        F.min("impact").alias("cutoff"),
+        F.max(F.when(F.col("rank") == exact, F.col("impact")).otherwise(0.0)).alias("floor"),
     )
 
-    def tier(impact: str) -> Column:
-        """The magnitude of an impact's distance from the champions, which turns a range into a few join keys."""
-        return F.ceil(F.log2(F.greatest((F.col("cutoff") - F.col(impact)) * SCORE_STEPS_PER_UNIT, F.lit(1.0))))
+    def tier(impact: Column) -> Column:
+        return F.floor(TIERS * F.greatest(impact, F.lit(0.0)))
 
-    query = Window.partitionBy("query_text")
+    query, step = Window.partitionBy("query_text"), 1 / SCORE_STEPS_PER_UNIT
     weaker = query.orderBy(F.desc("peak"), "term").rowsBetween(1, Window.unboundedFollowing)
-    bounded = terms.select("query_text", "term").join(bounds.rows, "term")
+    needed, highest = F.col("needed"), F.col("cutoff") + step
     # The weakest term needs null: a document first met there has no other term, so its champions suffice.
-    wanted_tiers = (
-        bounded.withColumn("needed", F.max("floor").over(query) - F.sum("peak").over(weaker) - 2 / SCORE_STEPS_PER_UNIT)
-        .where(F.col("needed") <= F.col("cutoff") + 1 / SCORE_STEPS_PER_UNIT)
-        .select("query_text", "term", F.explode(F.sequence(F.lit(0), tier("needed"))).alias("tier"))
+    wanted = stage_counted(
+        terms.join(bounds, "term")
+        .withColumn("needed", F.max("floor").over(query) - F.sum("peak").over(weaker) - 2 * step)
+        .where(needed <= highest)
+        .select("query_text", "term", needed, F.explode(F.sequence(tier(needed), tier(highest))).alias("tier")),
+        least=F.coalesce(F.min("needed"), F.lit(float("inf"))),
     )
-    tiered = salted_join(impacts.drop("df"), bounds.rows, "term", "df", bounds.measures["commonest"], "doc")
-    deeper = wanted_tiers.join(tiered.withColumn("tier", tier("impact")), ["term", "tier"]).select("query_text", "doc")
-    return deeper.union(bounded.select("query_text", F.explode("champions"))).distinct()
+    tiered = postings.where(F.col("bound") >= wanted.measures["least"]).withColumn("tier", tier(F.col("bound")))
+    deeper = tiered.join(wanted.rows, ["term", "tier"]).where(F.col("bound") >= needed)
+    return deeper.select("query_text", "doc").union(terms.join(champions, "term").select("query_text", "doc"))
 
 
 def count_matches(scorer: Scorer, terms: DataFrame) -> DataFrame:
@@ -109,4 +153,4 @@ def best_full_matches(scorer: Scorer, terms: DataFrame, k: int) -> DataFrame:
     known = terms.withColumn("known", F.count("*").over(Window.partitionBy("query_text")))
     shared, sharing = _shared_queries(known.where(F.col("known") == F.col("n_terms")))
     candidates = scorer.matches(stage(earliest(shared, ["query_text"], ["df", "term"])))
-    return _for_each_query(with_totals(scorer.scores_of(shared, candidates).where("coverage = 1"), k), sharing)
+    return _for_each_query(stage(with_totals(scorer.scores_of(shared, candidates).where("coverage = 1"), k)), sharing)

@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trawline.functions.relevance import score_step
 from trawline.functions.terms import distinct_terms
-from trawline.operators.bm25 import score_step
 from trawline.operators.indexing import index_for_queries
 from trawline.operators.scoring import QueryBatch, distinct_queries
 from trawline.operators.search import blended, share_of, stored_authority

@@ -1,16 +1,19 @@
 """Relevance for a whole batch of queries at once."""
 
 import math
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawline.functions.terms import distinct_terms
 from trawline.operators import pruning
-from trawline.operators.bm25 import Scorer, narrowed
-from trawline.plans.staging import stage, stage_counted
+from trawline.operators.bm25 import Scorer
+from trawline.plans.staging import Counted, stage, stage_counted, staging_folder
 from trawline.settings import BM25_B, BM25_K1, RESULTS
-from trawline.sources.index_store import Index
+from trawline.sources.index_store import Index, PublishedIndex
+from trawline.sources.postings import RankedPostings
 
 
 def distinct_queries(search_log: DataFrame) -> DataFrame:
@@ -29,9 +32,25 @@ class QueryBatch:
             .withColumn("n_terms", F.size("terms"))
             .select("query_text", "n_terms", F.explode_outer("terms").alias("term"))
         )
-        index = narrowed(index, stage_counted(asked.select("term").dropna().distinct()))
-        self._terms = stage(asked.join(index.dictionary.select("term", "df", "idf"), "term"))
-        self._scorer = Scorer(index, k1, b)
+        self._index, self._weighting = index, replace(index.weighting, k1=k1, b=b)
+        vocabulary = stage_counted(asked.select("term").dropna().distinct())
+        known = index.statistics_of(vocabulary).select("term", "df", self._weighting.idf().alias("idf"))
+        self._terms = stage(asked.join(known, "term"))
+        self._vocabulary = Counted(self._terms.select("term", "df").distinct(), vocabulary.count)
+
+    @cached_property
+    def _scorer(self) -> Scorer:
+        return Scorer(self._index.postings_of(self._vocabulary), self._weighting)
+
+    @cached_property
+    def _ranked(self) -> RankedPostings:
+        """The stored order by impact. If the index has none under this weighting, the asked postings get one now."""
+        if isinstance(self._index, PublishedIndex) and self._index.weighting == self._weighting:
+            return self._index.ranked
+        terms = self._vocabulary.rows
+        asked, count = self._scorer.asked_postings.join(terms, "term", "left_semi"), terms.agg(F.sum("df")).first()[0]
+        folder = f"{staging_folder(terms.sparkSession)}/postings"
+        return RankedPostings.write(Counted(asked, count or 0), terms, self._weighting, folder)
 
     def scores(self) -> DataFrame:
         """The `bm25` of every document that shares a term with a query, and the `coverage` of the query's terms."""
@@ -49,7 +68,11 @@ class QueryBatch:
         """Like `best`, but only the first `recall` share of each query's results is certain to be the true one."""
         if not 0 < recall <= 1:
             raise ValueError("recall must lie above 0 and at most at 1")
-        return pruning.best_matches(self._scorer, self._terms, k, math.ceil(k * recall))
+        return pruning.best_matches(self._ranked, self._terms, self._vocabulary.count, k, math.ceil(k * recall))
+
+    def best_postings(self, k: int) -> DataFrame:
+        """The `k` best postings of each term of any query, with a bound on the impact of its others."""
+        return pruning.best_postings(self._ranked, self._vocabulary, k)
 
     def best_with_totals(self, k: int = RESULTS) -> DataFrame:
         """`best`, with the number of documents that match the query as `total_hits`."""

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trawline.functions.relevance import best_first
 from trawline.functions.terms import distinct_terms, first_occurrence
 from trawline.operators.authority import usable_authority
-from trawline.operators.bm25 import best_first
 from trawline.operators.scoring import QueryBatch
 from trawline.plans.compute import spread_rows
 from trawline.plans.joins import lookup

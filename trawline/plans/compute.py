@@ -13,13 +13,13 @@ MIN_TASK_BYTES, FULL_TASK_BYTES = 2**16, 2**27
 MIN_TASK_ROWS, FULL_TASK_ROWS = 500, 100_000
 
 
-def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan over few files. Inputs that split well enough are not shuffled."""
     paths, cores = scan.inputFiles(), scan.sparkSession.sparkContext.defaultParallelism
-    if not 0 < len(paths) < max(cores, at_least):
+    if not 0 < len(paths) < cores:
         return scan
     size = sum(Files(scan.sparkSession, path).size(path) for path in map(unquote, paths))
-    return scan if size >= cores * FULL_TASK_BYTES else _deal(scan, max(at_least, min(cores, size // MIN_TASK_BYTES)))
+    return scan if size >= cores * FULL_TASK_BYTES else _deal(scan, min(cores, size // MIN_TASK_BYTES))
 
 
 def spread_rows(rows: DataFrame, count: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.plans.staging import Counted, stage, stage_counted
+from trawline.session import MAX_PUSHED_VALUES
 
 MAX_BROADCAST_HASHES = 2_000_000
 ROWS_PER_SALT = 200_000
@@ -26,6 +27,18 @@ def prefilter(table: DataFrame, probes: Counted, on: str) -> DataFrame:
     return table.join(F.broadcast(hashes), F.xxhash64(on) == F.col("_probe"), "left_semi")
 
 
+def push_down(table: DataFrame, probes: Counted, on: str) -> DataFrame:
+    """`prefilter` for a table that is sorted by the key. A few keys go into the scan, which skips the other pages."""
+    if probes.count > MAX_PUSHED_VALUES:
+        return prefilter(table, probes, on)
+    return table.where(F.col(on).isin([key for (key,) in probes.rows.select(on).collect()]))
+
+
+def broadcast_if_few(integers: DataFrame, at_most: int) -> DataFrame:
+    """Mark a narrow table for broadcast if a bound on its rows allows it."""
+    return F.broadcast(integers) if at_most <= MAX_BROADCAST_HASHES else integers
+
+
 def lookup(probes: Counted, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join rows to a table that may be far larger, without shuffling all of that table when the rows are few."""
     return probes.rows.join(prefilter(table, probes, on), on, how)
@@ -34,8 +47,7 @@ def lookup(probes: Counted, table: DataFrame, on: str, how: str = "inner") -> Da
 def without(table: DataFrame, unwanted: Counted, on: str) -> DataFrame:
     """The rows of a large table whose integer key is not in `unwanted`. If those are few, the table is not shuffled."""
     keys = unwanted.rows.select(on)
-    sent = F.broadcast(keys) if unwanted.count <= MAX_BROADCAST_HASHES else keys
-    return table.join(sent, table[on] == keys[on], "left_anti")
+    return table.join(broadcast_if_few(keys, unwanted.count), table[on] == keys[on], "left_anti")
 
 
 def salted_join(

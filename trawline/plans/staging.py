@@ -64,16 +64,18 @@ def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame,
     return rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]), observation
 
 
-def write_measured(rows: DataFrame, folder: str, partition_by: str | None = None, **measures: Column) -> dict:
+def write_measured(
+    rows: DataFrame, folder: str, partition_by: str | None = None, options: dict | None = None, **measures: Column
+) -> dict:
     """Write rows to a new Parquet folder, and return aggregates that are taken in the same pass."""
     watched, observation = _observed(rows, measures)
-    watched.write.parquet(folder, partitionBy=partition_by)
+    watched.write.options(**options or {}).parquet(folder, partitionBy=partition_by)
     return observation.get
 
 
-def write_counted(rows: DataFrame, folder: str, partition_by: str | None = None) -> int:
+def write_counted(rows: DataFrame, folder: str, partition_by: str | None = None, options: dict | None = None) -> int:
     """Write rows to a new Parquet folder, and return their number."""
-    return write_measured(rows, folder, partition_by, count=F.expr("count(1)"))["count"]
+    return write_measured(rows, folder, partition_by, options, count=F.expr("count(1)"))["count"]
 
 
 def staging_folder(spark: SparkSession) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trawline.jobs.end_to_end import crawl_and_answer
 from trawline.jobs.indexing import index_documents, index_pages
-from trawline.jobs.searching import answer_queries, tune_weight
+from trawline.jobs.searching import answer_queries, look_up_postings, tune_weight
 from trawline.operators import quality, search
 from trawline.operators.indexing import index_for_queries
 from trawline.operators.phrases import phrase_matches
@@ -102,6 +102,24 @@ FROM hits QUALIFY rank <= 10
 """
 
 
+def lookup_best_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the index, and fetch from it each logged term's hundred best postings and a bound for its others."""
+    work = Workspace(spark, data_dir)
+    index, queries = _publish_index(spark, work)["index"], work.source("search_log")
+    return look_up_postings(spark, index=index, queries=queries, output=work.output("postings"))
+
+
+BEST_POSTINGS_SQL = f"""
+WITH {_HITS},
+scored AS (
+    SELECT term, doc_id, df, idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * dl / (SELECT avgdl FROM corpus))) AS score,
+           (row_number() OVER (PARTITION BY term ORDER BY round(score, 6) DESC, doc_id))::INT AS rank
+    FROM postings JOIN dictionary USING (term) WHERE term IN (SELECT term FROM asked))
+SELECT term, rank, doc_id, score, df, max(if(rank > 100, score, 0)) OVER (PARTITION BY term) AS rest_bound
+FROM scored QUALIFY rank <= 100
+"""
+
+
 def all_terms_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's ten most relevant documents among those that hold all of its terms."""
     return _ranked_hits(_logged_queries(Workspace(spark, data_dir)).best_with_all_terms(RESULTS))

@@ -7,6 +7,9 @@ DEFAULT_DELAY_S = 1.0
 # The most URLs of one host, and the percentage of the whole frontier, that one crawl round takes.
 HOST_CAP = 20
 BUDGET_PERCENT = 10
+# A robots.txt that fails is requested again after this many seconds, then after twice as many, up to so many times.
+FIRST_RETRY_WAIT_S = 60
+MAX_ROBOTS_REQUESTS = 6
 
 # PageRank: the chance of following a link instead of restarting, and the number of steps.
 DAMPING = 0.85

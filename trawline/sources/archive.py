@@ -1,34 +1,86 @@
-"""The response archive, laid out for crawls that fetch from it again and again."""
+"""The response archive, laid out for crawls that fetch from it again and again.
+
+    responses/   the rows in their given order, with the `address` of the small page that holds each
+    addresses/   a narrow keyed table from URL to address
+
+Bodies are materialised late: a batch is joined to the narrow table, and only the pages that it names are read.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trawline.plans.staging import staging_folder
-from trawline.sources.buckets import BucketedFolder
-from trawline.sources.schemas import TABLES
+from trawline.files import Files
+from trawline.plans import seeks
+from trawline.plans.staging import Counted, staging_folder, write_counted
+from trawline.sources.folders import Part, PartFolder
+from trawline.sources.keyed import PAGE_WEIGHT, KeyedTable
+from trawline.sources.schemas import RESPONSES
 from trawline.sources.tables import read_table
 
-# A row with a page body weighs about this many rows with only a URL.
-PAGE_WEIGHT = 64
+# An archive that one task can read is quicker to scan than to seek in.
+SCANNED_BYTES = 2**27
+
 
+@dataclass(frozen=True)
+class Archive:
+    responses: DataFrame
+    addresses: KeyedTable | None = None
+    pages: int = 0
 
-def _packed(spark: SparkSession, location: str) -> BucketedFolder:
-    return BucketedFolder(spark, f"{location}/by-url", TABLES["web_responses"], "url", row_weight=PAGE_WEIGHT)
+    def near(self, requests: Counted) -> DataFrame:
+        """The responses for the `url` values of a batch, among few others."""
+        if not self.addresses:
+            return self.responses
+        wanted = self.addresses.matching(requests).join(requests.rows, "url", "left_semi")
+        return seeks.read_addresses(self.responses, self.pages, wanted)
 
 
-def pack(spark: SparkSession, responses: str, location: str) -> BucketedFolder:
-    """Store a plain table of responses by URL bucket."""
-    rows, archive = read_table(spark, responses, "web_responses"), _packed(spark, location)
-    archive.append(rows, replace=True, expected_rows=rows.count())
-    return archive
+def pack(spark: SparkSession, responses: str, location: str) -> Archive:
+    """Copy a plain table of responses into small pages and list their addresses. No body is shuffled."""
+    page_rows = seeks.rows_per_page(PAGE_WEIGHT)
+    numbered = read_table(spark, responses, "web_responses").withColumn("_row", F.monotonically_increasing_id())
+    # Those numbers hold the partition above 33 bits for the row.
+    address = seeks.address(F.shiftright("_row", 33), F.floor(F.col("_row") % 2**33 / page_rows))
+    paged = seeks.with_bucket(numbered.select("*", address)).sortWithinPartitions("bucket", "address").drop("_row")
 
+    def write(path: str) -> int:
+        count = write_counted(paged, f"{path}/responses", "bucket", seeks.page_options("address", page_rows))
+        _addresses(spark, path).append(_responses(spark, path).select("url", "address"), expected_rows=count)
+        return count
 
-def open_archive(spark: SparkSession, location: str) -> BucketedFolder:
-    """The archive that was packed at a location. A plain table of responses is packed first, for this run alone."""
-    archive = _packed(spark, location)
-    return archive if archive.parts() else pack(spark, location, staging_folder(spark))
+    return _opened(spark, _versions(spark, location).add_part(write, replace=True))
+
+
+def open_archive(spark: SparkSession, location: str) -> Archive:
+    """The archive that was packed at a location. A large plain table is packed first, for this run alone."""
+    if versions := _versions(spark, location).parts():
+        return _opened(spark, versions[-1])
+    if (files := Files(spark, location)).exists(location) and files.size(location) < SCANNED_BYTES:
+        return Archive(read_table(spark, location, "web_responses"))
+    return pack(spark, location, staging_folder(spark))
 
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """All responses of a packed archive or a plain table, for jobs that pass over them only once."""
-    archive = _packed(spark, location)
-    return archive.scan() if archive.parts() else read_table(spark, location, "web_responses")
+    if versions := _versions(spark, location).parts():
+        return _responses(spark, versions[-1].path).drop("address", "bucket")
+    return read_table(spark, location, "web_responses")
+
+
+def _versions(spark: SparkSession, location: str) -> PartFolder:
+    return PartFolder(spark, f"{location}/packed")
+
+
+def _responses(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{RESPONSES}, address bigint, bucket int").parquet(f"{path}/responses")
+
+
+def _addresses(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{path}/addresses", "url string, address bigint", "url")
+
+
+def _opened(spark: SparkSession, version: Part) -> Archive:
+    pages = version.count // seeks.rows_per_page(PAGE_WEIGHT)
+    return Archive(_responses(spark, version.path), _addresses(spark, version.path), pages)

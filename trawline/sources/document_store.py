@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from trawline.functions.urls import url_host
 from trawline.plans.ordering import latest
-from trawline.sources.archive import PAGE_WEIGHT
-from trawline.sources.buckets import BucketedFolder
+from trawline.plans.staging import Counted
 from trawline.sources.folders import TableFolder
+from trawline.sources.keyed import PAGE_WEIGHT, KeyedTable
 from trawline.sources.tables import read_table
 
 _VERSIONS = (
-    "doc string, written_at timestamp, write_id bigint, deleted boolean, segment string, "
+    "doc string, written_at timestamp, write_id bigint, deleted boolean, segment int, ordinal bigint, "
     "title string, content_bytes bigint, content_sha256 string, n_links int, dl bigint, body_text string"
 )
 
 
 def last_versions(rows: DataFrame) -> DataFrame:
-    return latest(rows, ["doc"], ["written_at", "write_id"])
+    """Each document's newest version. A purge deletes a version in place, so a deletion wins a tie."""
+    return latest(rows, ["doc"], ["written_at", "write_id", "deleted"])
 
 
 class DocumentStore:
@@ -27,13 +28,13 @@ class DocumentStore:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.versions = BucketedFolder(spark, f"{location}/versions", _VERSIONS, "doc", last_versions, PAGE_WEIGHT)
+        self.versions = KeyedTable(spark, f"{location}/versions", _VERSIONS, "doc", last_versions, PAGE_WEIGHT)
         scores = "url string, in_links bigint, out_links bigint, authority double"
         self.scores = TableFolder(spark, f"{location}/scores", scores)
 
     def documents(self) -> DataFrame:
         """The pages whose latest fetch succeeded."""
-        live = self.versions.read().where("NOT deleted").drop("deleted", "write_id", "segment")
+        live = self.versions.read().where("NOT deleted").drop("deleted", "write_id", "segment", "ordinal")
         renamed = live.withColumnsRenamed({"doc": "url", "written_at": "fetched_at"})
         return renamed.withColumn("host", url_host(F.col("url")))
 
@@ -41,6 +42,19 @@ class DocumentStore:
         """`documents` with their scores, which are null for pages that arrived after the last ranking."""
         return self.documents().join(self.scores.read(), "url", "left")
 
+    def versions_of(self, urls: Counted) -> DataFrame:
+        """The last version of each of some distinct `url` values."""
+        docs = Counted(urls.rows.selectExpr("url AS doc"), urls.count)
+        return last_versions(self.versions.matching(docs)).join(docs.rows, "doc", "left_semi")
+
+    def remove(self, versions: DataFrame) -> None:
+        """Delete some versions with their scores. What is left of each only keeps its message from counting again."""
+        if self.scores.parts():
+            remaining = self.scores.read().join(versions, F.col("url") == F.col("doc"), "left_anti")
+            self.scores.append(remaining, replace=True)
+        emptied = versions.selectExpr("doc", "written_at", "write_id", "true AS deleted")
+        self.versions.upsert(self.versions.scan([]).unionByName(emptied, allowMissingColumns=True))
+
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """Documents as search needs them, from a `page_docs` table or from a store, where the `doc_id` is the URL."""

@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 MERGE_FANOUT = 8
 WRITES_PER_CHAPTER = 32
 
+_MERGED = "merged"
 _MARKER = "_COMMITTED-"
 _COMMITTED_PART = re.compile(rf"(.*/(\d+)-(\d+)_([^/]+)_[0-9a-f]+)/{_MARKER}(\d+)")
 
@@ -48,6 +49,11 @@ class Part:
         return self.last - self.first + 1
 
 
+def _precedence(part: Part) -> tuple:
+    """Newer parts come first, and a merged part before those that it was made from."""
+    return -part.last, part.first, part.label != _MERGED
+
+
 def check_label(label: str) -> str:
     """Labels become folder names, and Spark skips folders that start with a dot or an underscore."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", label):
@@ -85,7 +91,7 @@ class PartFolder:
         visible: list[Part] = []
         chapter = last_chapter = self._last_chapter()
         while chapter >= 0:
-            for part in sorted(self._listed(chapter, last_chapter), key=lambda part: (-part.last, part.first)):
+            for part in sorted(self._listed(chapter, last_chapter), key=_precedence):
                 if not visible or part.last < visible[-1].first:
                     visible.append(part)
             chapter = min(chapter - 1, (visible[-1].first - 1) // WRITES_PER_CHAPTER) if visible else chapter - 1
@@ -116,7 +122,11 @@ class PartFolder:
     def merge_parts(self, merge: Callable[[list[Part], str], int]) -> None:
         """Merge the newest parts whenever enough are of one size, so a row is rewritten only log(writes) times."""
         while len(newest := self.parts()[-MERGE_FANOUT:]) == MERGE_FANOUT and newest[0].writes <= newest[-1].writes:
-            self._commit(lambda path: merge(newest, path), newest[0].first, newest[-1].last, "merged")
+            self.rewrite(newest, merge)
+
+    def rewrite(self, parts: list[Part], merge: Callable[[list[Part], str], int]) -> None:
+        """Put one part in the place of some consecutive ones."""
+        self._commit(lambda path: merge(parts, path), parts[0].first, parts[-1].last, _MERGED)
 
     def _chapter_path(self, chapter: int) -> str:
         return f"{self.location}/chapter-{chapter:06}" if chapter else self.location
@@ -173,7 +183,7 @@ class TableFolder(PartFolder):
         paths = [part.path for part in (self.parts() if parts is None else parts) if part.count]
         if not paths:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.schema}>>)) LIMIT 0")
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -193,14 +203,13 @@ class TableFolder(PartFolder):
 
     def upsert(self, rows: DataFrame, label: str | None = None, expected_rows: int = 0) -> Counted:
         """`append`, then merge parts where that is due, so that reading stays cheap after any number of writes."""
-
-        def merge(parts: list[Part], path: str) -> int:
-            return self._write(self.combine(self.scan(parts)), path, sum(part.count for part in parts))
-
         stored = self.append(rows, label, expected_rows=expected_rows)
-        self.merge_parts(merge)
+        self.merge_parts(self._merge)
         return stored
 
+    def _merge(self, parts: list[Part], path: str) -> int:
+        return self._write(self.combine(self.scan(parts)), path, sum(part.count for part in parts))
+
     def _write(self, rows: DataFrame, path: str, expected_rows: int) -> int:
         """Fill a part. Subclasses may choose its layout by the number of rows to expect, where that is known."""
         return write_counted(rows, path)

@@ -1,32 +1,26 @@
 """The stored form of an inverted index.
 
-    entries/      one file for each shard of documents: the length of each document, then postings in term order
-    dictionary/   each term's statistics over all shards
-    totals.json   the size of the corpus, and the schema of the entries
+    postings/     every entry, partitioned by term and ordered by impact (see `postings`)
+    dictionary/   each term's statistics, as a keyed table
+    index.json    the size of the corpus and the parameters of the postings
 
-The index of a stream is only a `segments.json`, which lists immutable segments and their totals. A segment's entries
-name the batch that added them, and a `deleted` document entry cancels what such a batch added for that document.
+The index of a stream is only a `segments.json`, which lists immutable segments (see `segments`).
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trawline.files import Files
-from trawline.plans.staging import write_measured
-from trawline.sources.folders import Part, PartFolder, TableFolder
-
-# No real term is empty, so this one can stand for the document itself.
-DOCUMENT_ENTRY = ""
-
-_DICTIONARY = "term string, df bigint, total_tf bigint, max_tf bigint"
-_SEGMENT = "term string, doc string, tf bigint, dl bigint, segment string, deleted boolean"
-
-
-def is_document_entry() -> Column:
-    return F.col("term") == DOCUMENT_ENTRY
+from trawline.functions.relevance import Weighting
+from trawline.functions.terms import is_document_entry
+from trawline.plans.joins import push_down
+from trawline.plans.staging import Counted, stage_counted, staging_scope
+from trawline.sources.folders import PartFolder
+from trawline.sources.keyed import KeyedTable
+from trawline.sources.postings import RankedPostings
+from trawline.sources.segments import SegmentList, Segments
 
 
 @dataclass(frozen=True)
@@ -34,105 +28,124 @@ class Index:
     """An opened index. Postings repeat their document's length, which spares every search a join."""
 
     entries: DataFrame
-    postings: DataFrame
-    lengths: DataFrame
-    dictionary: DataFrame
-    document_count: int
-    average_length: float
+    statistics: DataFrame
+    weighting: Weighting
 
+    @property
+    def document_count(self) -> int:
+        return self.weighting.document_count
 
-def write_index(entries: DataFrame, folder: str) -> Index:
-    """Write sharded entries as an index, in one pass over the documents and one over two columns of the postings."""
-    spark = entries.sparkSession
-    totals = write_measured(
-        entries.sortWithinPartitions("term"),
-        f"{folder}/entries",
-        document_count=F.count_if(is_document_entry()),
-        average_length=F.coalesce(F.avg(F.when(is_document_entry(), F.col("dl"))), F.lit(0.0)),
-    )
-    _statistics(spark.read.schema(entries.schema).parquet(f"{folder}/entries")).write.parquet(f"{folder}/dictionary")
-    Files(spark, folder).write_json(f"{folder}/totals.json", totals | {"schema": entries.schema.jsonValue()})
-    return _read_index(spark, folder)
+    @property
+    def average_length(self) -> float:
+        return self.weighting.average_length
 
+    @property
+    def postings(self) -> DataFrame:
+        return self.entries.where(~is_document_entry())
 
-def publish_index(entries: DataFrame, location: str, label: str | None = None) -> Index:
-    """Replace the index at `location` and open the new one. Searches see the whole old index until then."""
-    spark = entries.sparkSession
-    PartFolder(spark, location).add_part(lambda path: write_index(entries, path).document_count, label, replace=True)
-    return open_index(spark, location)
+    @property
+    def lengths(self) -> DataFrame:
+        return self.entries.where(is_document_entry()).select("doc", "dl")
 
+    @property
+    def dictionary(self) -> DataFrame:
+        return self.statistics.where(~is_document_entry()).withColumn("idf", self.weighting.idf())
 
-def open_index(spark: SparkSession, location: str) -> Index:
-    """Open the index last published at `location`."""
-    return _read_index(spark, PartFolder(spark, location).current().path)
+    def statistics_of(self, terms: Counted) -> DataFrame:
+        """The statistics of some distinct terms. Those of others are dropped during the scan, unless too many ask."""
+        return push_down(self.statistics, terms, "term")
 
+    def postings_of(self, terms: Counted) -> DataFrame:
+        """The same for the postings of terms that come with their `df`."""
+        return push_down(self.entries, terms, "term")
 
-def segment_folder(spark: SparkSession, location: str) -> TableFolder:
-    """The segments of a stream. Merging some applies their deletions, and keeps those that concern older segments."""
 
-    def merged(entries: DataFrame) -> DataFrame:
-        documents = entries.where(is_document_entry() & ~F.col("deleted"))
-        unspent = _deletions(entries).join(documents, ["doc", "segment"], "left_anti")
-        return _surviving(entries).unionByName(unspent).sortWithinPartitions("term")
+@dataclass(frozen=True)
+class PublishedIndex(Index):
+    """An index that was laid out for search, so that a term costs only its own pages."""
 
-    return TableFolder(spark, location, _SEGMENT, merged)
+    ranked: RankedPostings
+    terms: KeyedTable
 
+    def statistics_of(self, terms: Counted) -> DataFrame:
+        return self.terms.matching(terms)
 
-def publish_segments(segments: TableFolder, location: str) -> Index:
-    """Make the current segments the index at `location` and open it. No segment is rewritten or counted twice."""
-    spark, files, published = segments.spark, Files(segments.spark, location), PartFolder(segments.spark, location)
-    lists = [path for part in published.parts() if files.exists(path := f"{part.path}/segments.json")]
-    before = files.read_json(lists[0]) if lists else None
+    def postings_of(self, terms: Counted) -> DataFrame:
+        return self.ranked.of(terms)
 
-    def totals(part: Part) -> dict:
-        sums = [F.coalesce(F.sum(F.when(F.col("deleted"), -n).otherwise(n)), F.lit(0)) for n in (F.lit(1), F.col("dl"))]
-        return dict(zip(("documents", "length"), segments.scan([part]).where(is_document_entry()).agg(*sums).first()))
 
-    listed = {part.path: (before or {}).get(part.path) or totals(part) for part in segments.parts() if part.count}
+def stage_index(entries: DataFrame) -> Index:
+    """An index for one job, which is not worth laying out."""
+    staged, weighting = _measured(entries)
+    return Index(staged.rows, _statistics(staged.rows), weighting)
+
+
+def publish_index(
+    entries: DataFrame, location: str, label: str | None = None, shards: int | None = None
+) -> PublishedIndex:
+    """Replace the index at `location` and open the new one. Searches see the whole old index until then.
+
+    `shards` is the number of buckets of terms, at least two. By default it follows the size of the index.
+    """
+    spark = entries.sparkSession
+
+    def write(folder: str) -> int:
+        staged, weighting = _measured(entries)
+        dictionary = _terms(spark, folder).append(_statistics(staged.rows), expected_rows=staged.measures["terms"])
+        ranked = RankedPostings.write(staged, dictionary.rows, weighting, f"{folder}/postings", shards)
+        Files(spark, folder).write_json(f"{folder}/index.json", ranked.describe())
+        return weighting.document_count
+
+    with staging_scope(spark):
+        return _read_published(spark, PartFolder(spark, location).add_part(write, label, replace=True).path)
+
+
+def publish_segments(segments: Segments, location: str) -> Index:
+    """Make the current segments the index at `location` and open it. No segment is rewritten or read."""
+    spark, files, published = segments.spark, Files(segments.spark, location), PartFolder(segments.spark, location)
+    lists = [path for part in published.parts() if files.exists(path := f"{part.path}/segments.json")]
+    listed = segments.listed().totals
 
     def write_list(path: str) -> int:
         files.write_json(f"{path}/segments.json", listed)
         return len(listed)
 
-    if listed != before:
+    if not lists or listed != files.read_json(lists[0]):
         published.add_part(write_list, replace=True)
     return open_index(spark, location)
 
 
-def _deletions(entries: DataFrame) -> DataFrame:
-    return entries.where(is_document_entry() & F.col("deleted"))
+def open_index(spark: SparkSession, location: str) -> Index:
+    """Open the index last published at `location`."""
+    folder, files = PartFolder(spark, location).current().path, Files(spark, location)
+    if not files.exists(f"{folder}/segments.json"):
+        return _read_published(spark, folder)
+    segments = SegmentList(spark, files.read_json(f"{folder}/segments.json"))
+    entries, documents = segments.live(segments.read("entries")), segments.total("documents")
+    weighting = Weighting(documents, segments.total("length") / max(documents, 1))
+    return Index(entries.drop("segment", "ordinal"), segments.statistics(), weighting)
 
 
-def _surviving(entries: DataFrame) -> DataFrame:
-    return entries.where(~F.col("deleted")).join(_deletions(entries), ["doc", "segment"], "left_anti")
+def _read_published(spark: SparkSession, folder: str) -> PublishedIndex:
+    ranked = RankedPostings.open(spark, f"{folder}/postings", Files(spark, folder).read_json(f"{folder}/index.json"))
+    terms = _terms(spark, folder)
+    return PublishedIndex(ranked.unranked(), terms.scan(), ranked.weighting, ranked, terms)
 
 
-def _statistics(entries: DataFrame) -> DataFrame:
-    statistics = F.count("*").alias("df"), F.sum("tf").alias("total_tf"), F.max("tf").alias("max_tf")
-    return entries.where(~is_document_entry()).groupBy("term").agg(*statistics)
+def _terms(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/dictionary", "term string, df bigint, total_tf bigint, max_tf bigint", "term")
 
 
-def _read_index(spark: SparkSession, folder: str) -> Index:
-    files = Files(spark, folder)
-    if not files.exists(f"{folder}/segments.json"):
-        totals = files.read_json(f"{folder}/totals.json")
-        entries = spark.read.schema(StructType.fromJson(totals["schema"])).parquet(f"{folder}/entries")
-        dictionary = spark.read.schema(_DICTIONARY).parquet(f"{folder}/dictionary")
-        return _opened(entries, dictionary, totals["document_count"], totals["average_length"])
-    listed = files.read_json(f"{folder}/segments.json")
-    stored = spark.read.schema(_SEGMENT).parquet(*listed) if listed else spark.createDataFrame([], _SEGMENT)
-    entries = _surviving(stored).select("term", "doc", "dl", "tf")
-    documents, length = (sum(totals[name] for totals in listed.values()) for name in ("documents", "length"))
-    return _opened(entries, _statistics(entries), documents, length / max(documents, 1))
-
-
-def _opened(entries: DataFrame, statistics: DataFrame, document_count: int, average_length: float) -> Index:
-    idf = F.log(1 + (document_count - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    return Index(
-        entries=entries,
-        postings=entries.where(~is_document_entry()),
-        lengths=entries.where(is_document_entry()).select("doc", "dl"),
-        dictionary=statistics.withColumn("idf", idf),
-        document_count=document_count,
-        average_length=average_length,
+def _measured(entries: DataFrame) -> tuple[Counted, Weighting]:
+    staged = stage_counted(
+        entries,
+        documents=F.count_if(is_document_entry()),
+        average_length=F.coalesce(F.avg(F.when(is_document_entry(), F.col("dl"))), F.lit(0.0)),
+        terms=F.approx_count_distinct("term", 0.2),
     )
+    return staged, Weighting(staged.measures["documents"], staged.measures["average_length"])
+
+
+def _statistics(entries: DataFrame) -> DataFrame:
+    statistics = F.count("*").alias("df"), F.sum("tf").alias("total_tf"), F.max("tf").alias("max_tf")
+    return entries.groupBy("term").agg(*statistics)

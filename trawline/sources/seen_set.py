@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from trawline.plans.ordering import earliest
 from trawline.plans.staging import Counted, stage_counted, staging_scope
-from trawline.sources.buckets import BucketedFolder
 from trawline.sources.folders import TableFolder
+from trawline.sources.keyed import KeyedTable
 from trawline.sources.queues import send, url_messages
 
 # The columns after `dispatched_at` hold the URL's place in its host's schedule, if it was given one.
@@ -21,7 +21,7 @@ def _busy_hosts(rows: DataFrame) -> DataFrame:
     return busy.groupBy("host").agg(F.max("host_free_at").alias("host_free_at"))
 
 
-class SeenSet(BucketedFolder):
+class SeenSet(KeyedTable):
     """One row for each URL, from its first dispatch. URLs enter when they are sent, so failures are not retried."""
 
     def __init__(self, spark: SparkSession, location: str):

@@ -12,12 +12,13 @@ from trawline.operators.fetch import open_fetcher
 from trawline.operators.frontier import dispatched_sightings, with_fetch_times
 from trawline.plans.ordering import OrderedGroups, position
 from trawline.plans.staging import Counted, stage_counted, staging_scope
-from trawline.settings import AGENT
+from trawline.settings import AGENT, FIRST_RETRY_WAIT_S, MAX_ROBOTS_REQUESTS
 from trawline.sources import queues
 from trawline.sources.http import ClientFactory, standard_client
 from trawline.sources.seen_set import SeenSet
 from trawline.sources.tables import read_table
 from trawline.streaming.permissions import PublishedRules, RobotsGate
+from trawline.streaming.retries import BackOff, Retries, WallClock
 from trawline.streaming.runtime import Pace, first_sightings, start
 
 
@@ -25,7 +26,7 @@ class Coordinator:
     """Dispatches each offered web URL once, if the `rules` allow it: to an `output` queue, a `schedule`, or both.
 
     Unless `paced` is off, each URL is recorded with a `not_before` time that keeps its host's crawl delay. A batch
-    reads only its own buckets of the seen set, and one row for each host that is still busy.
+    looks its URLs up in the seen set, and reads one row for each host that is still busy.
     """
 
     def __init__(
@@ -42,9 +43,13 @@ class Coordinator:
             queues.create_queue(self._spark, location)
 
     def offer(self, offers: Counted, label: str) -> None:
-        """Dispatch the new ones among rows whose `url` is canonical or null."""
+        """Dispatch the new ones among rows whose `url` is canonical or null, and what their `alarms` release."""
         url = F.col("url")
-        fresh = self._seen.unknown(offers.rows.where(is_web_url(url)).select("url").distinct())
+        urls = offers.rows.where(is_web_url(url)).select("url")
+        if alarms := offers.measures.get("alarms"):
+            woken = Counted(offers.rows.select("robots_url", "due").dropna(), alarms)
+            urls = urls.union(self._rules.retry(woken, label))
+        fresh = self._seen.unknown(urls.distinct())
         allowed = self._rules.keep_allowed(fresh.withColumn("host", url_host(url)), label)
         recorded = self._seen.dispatch(self._timed(allowed) if self._paced else allowed, self._output, label)
         if self._schedule and recorded.count:
@@ -57,14 +62,18 @@ class Coordinator:
             self.offer(stage_counted(with_parsed_url(urls, "url")), label)
 
     def follow(self, queue: str, quarantine: str, progress: str, pace: Pace) -> StreamingQuery:
-        """Offer the links of every valid message of a result queue."""
+        """Offer the links of every valid message of a result queue, and retry held origins as they fall due."""
         # The workers that will fill the queue have nothing to do before this coordinator has run.
         queues.create_queue(self._spark, queue)
         results = decode_result_messages(queues.stream_queue(self._spark, queue, pace.batch_limit))
         links = queues.without_decoded_bytes(results).select(
             *queues.ENVELOPE, "reason", F.explode_outer("discovered_urls").alias("link")
         )
-        return start(with_parsed_url(links, "link").drop("link", "url_error"), self.offer, progress, pace, quarantine)
+        offers = with_parsed_url(links, "link").drop("link", "url_error")
+        if not self._rules.retries:
+            return start(offers, self.offer, progress, pace, quarantine)
+        both = offers.unionByName(self._rules.retries.alarms(), allowMissingColumns=True)
+        return start(both, self.offer, progress, pace, quarantine, alarms=F.count("due"))
 
     def _timed(self, urls: DataFrame) -> DataFrame:
         slots = OrderedGroups.of(urls, ["host"], ["url"]).scan(slot=position()).rows
@@ -84,6 +93,8 @@ def start_coordinator(
     start_urls: str | None = None,
     crawl_state: str | None = None,
     live: bool = False,
+    first_wait_s: int = FIRST_RETRY_WAIT_S,
+    max_requests: int = MAX_ROBOTS_REQUESTS,
     agent: str = AGENT,
     open_client: ClientFactory = standard_client,
     pace: Pace = Pace(),
@@ -92,12 +103,15 @@ def start_coordinator(
 
     URLs go to the `output` queue at once, or to a `schedule` from which `start_releaser` sends them when they are due.
     `robots` is a table of robots files, whose newly published versions are picked up. With `live` it is instead the
-    folder in which the coordinator caches the files that it fetches itself, before it lets any URL of their site pass;
-    URLs that it had to withhold are offered again at each start. On the first start, `start_urls` are offered, and the
-    dispatched URLs of an earlier `crawl_state` enter the seen set.
+    folder in which the coordinator caches the files that it fetches itself, before it lets any URL of their site pass.
+    A file that fails is requested up to `max_requests` times, with waits that double from `first_wait_s`, and its held
+    URLs leave as soon as it answers. Whatever is still withheld is offered again at each start. On the first start,
+    `start_urls` are offered, and the dispatched URLs of an earlier `crawl_state` enter the seen set.
     """
-    seen_set = SeenSet(spark, seen)
-    gate = RobotsGate(spark, robots, open_fetcher(spark, None, live, open_client), live, agent) if live else None
+    seen_set, gate = SeenSet(spark, seen), None
+    if live:
+        retries = Retries(spark, f"{robots}/timers", BackOff(first_wait_s, max_requests), WallClock(spark))
+        gate = RobotsGate(spark, robots, open_fetcher(spark, None, live, open_client), live, agent, retries)
     coordinator = Coordinator(gate or PublishedRules(spark, robots, agent), seen_set, output, schedule)
     if crawl_state:
         seen_set.merge(dispatched_sightings(read_table(spark, crawl_state, "crawl_state")), "crawl-state")

@@ -1,6 +1,6 @@
 """The indexer: result queue in, published index and document store out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trawline.functions.terms import terms
@@ -8,13 +8,16 @@ from trawline.functions.wire import decode_result_messages, with_pointers
 from trawline.operators import indexing
 from trawline.operators.pages import analyse_content
 from trawline.plans.compute import spread_rows
-from trawline.plans.staging import Counted, stage, stage_counted
+from trawline.plans.staging import Counted, stage_counted
 from trawline.sources.content_store import ContentStore
 from trawline.sources.document_store import DocumentStore, last_versions
-from trawline.sources.index_store import DOCUMENT_ENTRY, Index, publish_segments, segment_folder
+from trawline.sources.index_store import Index, publish_segments
 from trawline.sources.queues import stream_queue
+from trawline.sources.segments import Segments
 from trawline.streaming.runtime import Pace, start
 
+DOCUMENTS_PER_LANE = 2**16
+
 
 def run_indexer(
     spark: SparkSession,
@@ -34,17 +37,20 @@ def run_indexer(
     that they replace. Every batch publishes the list of segments, and only segments of similar size are merged, so no
     batch rewrites the index. With a `content_store`, bodies are loaded through the results' pointers.
     """
-    written, documents = segment_folder(spark, segments), DocumentStore(spark, metadata).versions
+    written, documents = Segments(spark, segments), DocumentStore(spark, metadata).versions
     bodies = ContentStore(spark, content_store) if content_store else None
 
     def index_batch(batch: Counted, label: str) -> None:
         arrived = stage_counted(last_versions(indexing.page_versions(batch.rows, "sent_at", "msg_id")))
-        newer = _newer_versions(arrived.rows, last_versions(documents.matching(arrived).drop("body_text")))
+        newer = _newer_versions(_with_ordinals(arrived), last_versions(documents.matching(arrived)))
         pages = spread_rows(bodies.load(stage_counted(newer)) if bodies else newer, arrived.count)
-        changes = stage(_analysed(pages).withColumn("segment", F.lit(label)))
+        changes = stage_counted(_analysed(pages), replaced=F.expr("count_if(NOT replaces.deleted)"))
+        replaced = changes.rows.where("NOT replaces.deleted").select("doc", "replaces.*")
+        removed = indexing.version_entries(replaced, "segment") if changes.measures["replaced"] else None
         # The segment goes first: once the store knows a version, a replay no longer takes it for a new one.
-        written.upsert(_segment_of(changes).sortWithinPartitions("term"), label)
-        documents.upsert(changes.select(*documents.scan([]).columns), label, arrived.count)
+        segment = written.add(indexing.version_entries(changes.rows.where("NOT deleted")), removed, label)
+        versions = changes.rows.withColumn("segment", F.lit(segment))
+        documents.upsert(versions.select(*documents.scan([]).columns), label, changes.count)
         publish_segments(written, index)
 
     documents.create()
@@ -53,9 +59,16 @@ def run_indexer(
     return publish_segments(written, index)
 
 
+def _with_ordinals(versions: Counted) -> DataFrame:
+    """Number distinct documents consecutively within lanes of bounded size. A replay numbers them in the same way."""
+    lane = F.pmod(F.xxhash64("doc"), F.lit(versions.count // DOCUMENTS_PER_LANE + 1))
+    ordinal = F.shiftleft(lane, 32) + F.row_number().over(Window.partitionBy(lane).orderBy("doc"))
+    return versions.rows.join(versions.rows.select("doc", ordinal.alias("ordinal")), "doc")
+
+
 def _newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The versions that supersede what is stored, each with what it `replaces`."""
-    replaces = F.struct(F.struct(*indexing.VERSION).alias("version"), "deleted", "segment", "dl")
+    replaces = F.struct(F.struct(*indexing.VERSION).alias("version"), "deleted", "segment", "ordinal", "body_text")
     joined = arrived.join(stored.select("doc", replaces.alias("replaces")), "doc", "left")
     return joined.where(F.col("replaces").isNull() | (F.struct(*indexing.VERSION) > F.col("replaces.version")))
 
@@ -64,10 +77,3 @@ def _analysed(pages: DataFrame) -> DataFrame:
     live = pages.withColumn("content", F.when(~F.col("deleted"), F.col("content")))
     summaries = analyse_content(live).withColumnRenamed("text", "body_text")
     return summaries.withColumn("dl", F.size(terms(F.col("body_text"))).cast("bigint"))
-
-
-def _segment_of(changes: DataFrame) -> DataFrame:
-    added = indexing.invert(changes.where("NOT deleted").selectExpr("doc", "segment", "deleted", "body_text AS text"))
-    replaced = changes.where("NOT replaces.deleted").select("doc", "replaces.segment", "replaces.dl")
-    deletions = replaced.withColumns({"term": F.lit(DOCUMENT_ENTRY), "deleted": F.lit(True)})
-    return added.unionByName(deletions, allowMissingColumns=True)

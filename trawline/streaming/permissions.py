@@ -1,22 +1,31 @@
 """Where a coordinator gets its robots rules: from files that another job publishes, or by fetching them itself."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.functions.clock import micros_between
+from trawline.functions.clock import SECOND, add_micros, micros_between
 from trawline.operators import robots
 from trawline.operators.fetch import Fetcher
+from trawline.plans.joins import push_down
 from trawline.plans.ordering import latest
-from trawline.plans.staging import stage_beyond_scope, stage_counted
+from trawline.plans.staging import Counted, stage, stage_beyond_scope, stage_counted
 from trawline.settings import AGENT
-from trawline.sources.buckets import BucketedFolder
-from trawline.sources.folders import PartFolder, TableFolder, distinct
+from trawline.sources.folders import PartFolder, TableFolder
+from trawline.sources.keyed import KeyedTable
 from trawline.sources.tables import read_table
+from trawline.streaming.retries import BackOff, Retries, WallClock
+
+_FILES = (
+    "robots_url string, fetched_at timestamp, outcome string, body string, "
+    "attempts int, backoff_s bigint, due_at timestamp"
+)
 
 
 class PublishedRules:
     """The rules of a `robots_files` table, compiled again whenever a new version of it has been published."""
 
+    retries = None
+
     def __init__(self, spark: SparkSession, location: str, agent: str = AGENT):
         self._table, self._agent = PartFolder(spark, location), agent
         self._version = self._policies = None
@@ -32,40 +41,94 @@ class PublishedRules:
 class RobotsGate:
     """Lets no URL pass before the robots.txt of its origin is known. Each is fetched when the origin is first met.
 
-    Files are cached under `location`, beside the URLs that were withheld. In a `live` crawl a file is fetched again
-    when its origin is met after a day, and a throttled request counts as unanswered.
+    Files are cached under `location`, beside the URLs that were withheld. With `retries`, an origin that gave no answer
+    is asked again whenever its timer runs out. In a `live` crawl a file is also fetched again when its origin is met
+    after a day, and a throttled request counts as unanswered.
     """
 
-    def __init__(self, spark: SparkSession, location: str, fetch: Fetcher, live: bool = False, agent: str = AGENT):
-        schema = "robots_url string, fetched_at timestamp, outcome string, body string"
-        self._files = BucketedFolder(spark, f"{location}/files", schema, "robots_url", _newest_files)
-        self._withheld = TableFolder(spark, f"{location}/withheld", "url string, robots_url string", distinct)
-        self._fetch, self._live, self._agent = fetch, live, agent
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        fetch: Fetcher,
+        live: bool = False,
+        agent: str = AGENT,
+        retries: Retries | None = None,
+    ):
+        self._files = KeyedTable(spark, f"{location}/files", _FILES, "robots_url", _newest_files)
+        self._withheld = TableFolder(spark, f"{location}/withheld", "url string, robots_url string", _by_origin)
+        self._fetch, self._live, self._agent, self.retries = fetch, live, agent, retries
+        self._clock = retries.clock if retries else WallClock(spark)
+        self._back_off = retries.back_off if retries else BackOff(max_requests=1)
 
     def keep_allowed(self, urls: DataFrame, label: str) -> DataFrame:
         """The rows whose `url` may be fetched, with their `delay_s`. An origin that gave no answer allows nothing."""
         asked = stage_counted(urls.withColumn("robots_url", robots.robots_url_of(F.col("url"))))
-        cached, now = self._files.matching(asked), F.current_timestamp()
-        if self._live:
-            cached = cached.where(micros_between(F.col("fetched_at"), now) <= robots.CACHE_LIFETIME)
-        origins = asked.rows.selectExpr("robots_url", "robots_url AS url").distinct()
-        missing = stage_counted(origins.join(cached, "robots_url", "left_anti"))
-        if missing.count:
-            answers = robots.with_robots_outcome(self._fetch(missing), self._live)
-            self._files.upsert(answers.select("robots_url", now.alias("fetched_at"), "outcome", "body"), label)
-
-        policies = robots.host_policies(_newest_files(self._files.matching(asked)), self._agent, "robots_url")
-        verdicts = robots.with_verdict(asked.rows, policies, site="robots_url")
+        origins = asked.rows.select("robots_url").distinct().join(self._cached(asked), "robots_url", "left")
+        is_old = micros_between(F.col("fetched_at"), self._clock.now()) > robots.CACHE_LIFETIME
+        has_expired = F.lit(self._live) & is_old & F.col("due_at").isNull()
+        self._request(origins.where(F.col("outcome").isNull() | has_expired), label)
+
+        policies = robots.host_policies(self._cached(asked), self._agent, "robots_url")
+        verdicts = robots.with_verdict(asked.rows, stage(policies), site="robots_url")
         judged = stage_counted(verdicts, withheld=F.count_if(~F.col("allowed")))
         if judged.measures["withheld"]:
-            self._withheld.upsert(judged.rows.where("NOT allowed").select("url", "robots_url"), label)
+            self._withheld.upsert(_by_origin(judged.rows.where("NOT allowed").select("url", "robots_url")), label)
         return judged.rows.where("allowed").select("url", "host", "delay_s")
 
+    def retry(self, alarms: Counted, label: str) -> DataFrame:
+        """Ask the origins whose timers ran out. Returns the withheld `url` values of those that have answered."""
+        woken = self._cached(alarms).join(alarms.rows, "robots_url")
+        self._request(woken.where(F.unix_micros("due_at") == F.col("due")), f"{label}-retry")
+        answering = self._cached(alarms).where(~_is_closed()).join(alarms.rows, "robots_url", "left_semi")
+        recovered = stage_counted(answering.select("robots_url"))
+        withheld = push_down(self._withheld.scan(), recovered, "robots_url")
+        return withheld.join(recovered.rows, "robots_url", "left_semi").select("url")
+
+    def origins(self) -> DataFrame:
+        """The last answer for each `robots_url`, with the `attempts` and `backoff_s` it took and the next `due_at`."""
+        return self._files.read()
+
     def withheld(self) -> DataFrame:
         """Each `url` that did not pass when it was offered. Its `state` is `held` if its origin gave no answer."""
-        state = F.when(F.col("outcome") == robots.UNREACHABLE, "held").otherwise("denied")
-        return self._withheld.read().join(self._files.read(), "robots_url").select("url", state.alias("state"))
+        state = F.when(_is_closed(), "held").otherwise("denied")
+        return self._withheld.read().join(self.origins(), "robots_url").select("url", state.alias("state"))
+
+    def _cached(self, origins: Counted) -> DataFrame:
+        return _newest_files(self._files.matching(origins))
+
+    def _request(self, origins: DataFrame, label: str) -> None:
+        """Fetch the files of origins that come with their cached row, if any, and set the timers of those that fail."""
+        if not (answered := self._files.written(label)):
+            so_far = [F.when(_is_closed(), F.col(name)).otherwise(0).alias(name) for name in ("attempts", "backoff_s")]
+            counted = origins.select("robots_url", *so_far).withColumn("attempts", F.col("attempts") + 1)
+            requests = stage_counted(counted.withColumn("url", F.col("robots_url")))
+            if not requests.count:
+                return
+            answered = self._files.upsert(self._answers(requests), label, requests.count)
+        if self.retries:
+            # An origin that answers after it was given up needs a timer too, so that its URLs are released.
+            is_back = ~_is_closed() & (F.col("attempts") > self._back_off.max_requests)
+            self.retries.set_timers(answered.rows, F.coalesce("due_at", F.when(is_back, F.col("fetched_at"))), label)
+
+    def _answers(self, requests: Counted) -> DataFrame:
+        now, wait_s = self._clock.now(), F.when(_is_closed(), self._back_off.wait_s(F.col("attempts")))
+        times = {
+            "fetched_at": now,
+            "due_at": add_micros(now, wait_s * SECOND),
+            "backoff_s": F.col("backoff_s") + F.coalesce(wait_s, F.lit(0)),
+        }
+        answers = robots.with_robots_outcome(self._fetch(requests), self._live)
+        return answers.withColumns(times).select(*self._files.scan([]).columns)
+
+
+def _is_closed() -> Column:
+    return F.col("outcome") == robots.UNREACHABLE
 
 
 def _newest_files(files: DataFrame) -> DataFrame:
-    return latest(files, ["robots_url"], ["fetched_at"])
+    return latest(files, ["robots_url"], ["fetched_at", "attempts"])
+
+
+def _by_origin(urls: DataFrame) -> DataFrame:
+    return urls.distinct().sortWithinPartitions("robots_url")
