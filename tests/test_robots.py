@@ -1,8 +1,12 @@
 import random
 from types import SimpleNamespace
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support.naive import Robots
 from tests.support.rows import assert_same_rows, at, frame, tuples
+from trawline.operators import robots
 from trawline.operators.frontier import judge_urls
 from trawline.operators.robots import host_policies
 
@@ -37,14 +41,19 @@ def policies(spark, bodies, **options):
     return host_policies(frame(spark, [(host, at(), body) for host, body in bodies.items()], "robots_files"), **options)
 
 
-def test_the_longest_matching_pattern_decides(spark):
+@pytest.fixture(params=[0, 1, robots.MAX_SCANNED_RULES], ids=["looked up", "mixed", "scanned"])
+def either_plan(request, monkeypatch):
+    monkeypatch.setattr(robots, "MAX_SCANNED_RULES", request.param)
+
+
+def test_the_longest_matching_pattern_decides(spark, either_plan):
     bodies = {str(n): f"User-agent: *\n{case[0]}" for n, case in enumerate(VERDICTS)}
     urls = frame(spark, [(str(n), f"http://h{case[1]}") for n, case in enumerate(VERDICTS)], "host string, url string")
     verdicts = judge_urls(urls, policies(spark, bodies)).select("host", "allowed", "pattern")
     assert_same_rows(verdicts, [(str(n), *case[2:]) for n, case in enumerate(VERDICTS)])
 
 
-def test_random_files_are_read_as_a_line_by_line_parser_reads_them(spark):
+def test_random_files_are_read_as_a_line_by_line_parser_reads_them(spark, either_plan):
     rng = random.Random(1)
     bodies = {str(n): rng.choice(["\n", "\r", "\r\n"]).join(rng.choices(LINES, k=n % 14)) for n in range(3000)}
     asked = [(host, url) for host in [*bodies, "other"] for url in ("http://h/a/b", "http://h/a:b", "http://h/", "/a")]
@@ -56,6 +65,20 @@ def test_random_files_are_read_as_a_line_by_line_parser_reads_them(spark):
     )
 
 
+def test_a_url_tries_only_those_rules_of_a_long_file_that_it_begins_with(spark, monkeypatch):
+    def only_if_begun(rule, matches=robots._matches):
+        return F.when(F.col("_target").startswith(rule["prefix"]), matches(rule)).otherwise(F.raise_error("scanned"))
+
+    monkeypatch.setattr(robots, "_matches", lambda rule: only_if_begun(rule))
+    lines = [f"Disallow: /{n}/" if n % 3 else f"Allow: /{n + 1}/*.html$" for n in range(5000)]
+    body = "\n".join(["User-agent: *", *lines])
+    urls = [f"http://h/{n}/a.{'html' * (n % 2)}" for n in range(0, 6000, 37)]
+    asked = frame(spark, [("h", url) for url in urls * 2], "host string, url string")
+    judged = judge_urls(asked, policies(spark, {"h": body}))
+    model = Robots([SimpleNamespace(host="h", body=body)])
+    assert_same_rows(judged.select("url", "allowed", "pattern"), [(url, *model.verdict("h", url)) for url in urls * 2])
+
+
 def test_the_agent_can_be_chosen(spark):
     bodies = {"h": "User-agent: my.bot\nCrawl-delay: 3\nAllow: /\nUser-agent: my-bot\nCrawl-delay: 9"}
     assert tuples(policies(spark, bodies, agent="My.Bot").select("matched", "delay_s")) == [("named", 3.0)]

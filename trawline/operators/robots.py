@@ -9,6 +9,7 @@ from trawline.functions.clock import DAY, instant, micros_between
 from trawline.functions.status import TOO_MANY_REQUESTS
 from trawline.functions.urls import is_web_url, request_target, url_host
 from trawline.plans.compute import evaluate_once
+from trawline.plans.staging import stage
 from trawline.settings import AGENT, DEFAULT_DELAY_S
 
 # Patterns over a file whose comments are gone and whose every line ends in a line feed.
@@ -22,6 +23,9 @@ CACHE_LIFETIME = DAY
 DENY_EVERYTHING = "User-agent: *\nDisallow: /\n"
 UNREACHABLE = "unreachable"
 
+# Up to this many rules, trying them all is quicker than looking them up.
+MAX_SCANNED_RULES = 100
+
 # Stands for the end of a URL in patterns and in request targets, neither of which can contain it.
 _END = "\n"
 
@@ -89,27 +93,45 @@ def with_delay(rows: DataFrame, policies: DataFrame) -> DataFrame:
 def with_verdict(rows: DataFrame, policies: DataFrame, url: str = "url", site: str = "host") -> DataFrame:
     """Add whether the canonical `url` is `allowed` by its `site`, the deciding `pattern`, and the site's `delay_s`.
 
-    A host's rules travel as one array, so the join adds no rows. A null URL, one that did not parse, is not allowed.
+    A few rules travel with their site as one array, which each URL scans. Those of a longer file are looked up by
+    their literal prefix instead. A null URL, one that did not parse, is not allowed.
     """
+    is_long = F.size("rules") > MAX_SCANNED_RULES
+    lengths = F.when(is_long, F.array_distinct(F.transform("rules.prefix", F.length))).alias("_lengths")
+    sites = policies.select(site, "delay_s", F.when(~is_long, F.col("rules")).alias("_rules"), lengths)
+    target = F.concat(request_target(F.col(url)), F.lit(_END))
+    targeted = evaluate_once(rows.join(sites, site, "left"), "_target", target)
+    ruled = evaluate_once(targeted, "_rule", F.get(F.filter("_rules", _matches), 0)).drop("_rules")
+    if not policies.where(is_long).isEmpty():
+        ruled = _with_looked_up_rule(stage(ruled), policies.where(is_long), site)
+    allowed = F.col("_target").isNotNull() & ~F.col("_rule.deny").eqNullSafe(True)
+    return (
+        ruled.withColumns({"allowed": allowed, "pattern": F.col("_rule.pattern")})
+        .drop("_lengths", "_target", "_rule")
+        .fillna({"delay_s": DEFAULT_DELAY_S})
+    )
+
+
+def _matches(rule: Column) -> Column:
+    """Taking the leftmost place of each piece in `_target` is always right for `*`, so nothing ever backtracks."""
     target = F.col("_target")
 
     def find_next(start: Column, piece: Column) -> Column:
         return F.nullif(F.position(piece, target, start), F.lit(0)) + F.length(piece)
 
-    def matches(rule: Column) -> Column:
-        # Taking the leftmost place of each piece is always right for `*`, so no pattern can cause backtracking.
-        end = F.aggregate(rule["pieces"], F.length(rule["prefix"]) + 1, find_next)
-        return target.startswith(rule["prefix"]) & end.isNotNull()
+    end = F.aggregate(rule["pieces"], F.length(rule["prefix"]) + 1, find_next)
+    return target.startswith(rule["prefix"]) & end.isNotNull()
 
-    joined = rows.join(policies.select(site, "delay_s", "rules"), site, "left")
-    targeted = evaluate_once(joined, "_target", F.concat(request_target(F.col(url)), F.lit(_END)))
-    allowed = target.isNotNull() & ~F.col("_rule.deny").eqNullSafe(True)
-    return (
-        evaluate_once(targeted, "_rule", F.get(F.filter("rules", matches), 0))
-        .withColumns({"allowed": allowed, "pattern": F.col("_rule.pattern")})
-        .drop("rules", "_target", "_rule")
-        .fillna({"delay_s": DEFAULT_DELAY_S})
-    )
+
+def _with_looked_up_rule(rows: DataFrame, policies: DataFrame, site: str) -> DataFrame:
+    """Fill in the `_rule` of stored rows with `_lengths`, by a join on each beginning of the target that is so long."""
+    asking = rows.where("_lengths IS NOT NULL").drop("_rule")
+    length = F.explode(F.filter("_lengths", lambda length: length <= F.length("_target"))).alias("_length")
+    beginnings = asking.select(site, "_target", "_lengths").distinct().select(site, "_target", length)
+    rules = policies.select(site, F.explode("rules").alias("_rule")).withColumn("_prefix", F.col("_rule.prefix"))
+    matching = beginnings.withColumn("_prefix", F.left("_target", "_length")).join(rules, [site, "_prefix"])
+    best = matching.where(_matches(F.col("_rule"))).groupBy(site, "_target").agg(F.min("_rule").alias("_rule"))
+    return rows.where("_lengths IS NULL").unionByName(asking.join(best.hint("rebalance"), [site, "_target"], "left"))
 
 
 def keep_allowed(rows: DataFrame, policies: DataFrame) -> DataFrame:
