@@ -11,6 +11,7 @@ from trawline.jobs.crawl_loops import crawl_exhaustively
 from trawline.jobs.indexing import index_pages
 from trawline.operators.authority import pagerank
 from trawline.operators.fetch import classify
+from trawline.operators.graph import numbered_graph
 from trawline.operators.pages import summarize_content
 from trawline.operators.scoring import QueryBatch, distinct_queries
 from trawline.operators.search import search
@@ -59,7 +60,7 @@ def _links_between(live: DataFrame) -> DataFrame:
 
 
 def _ranked_metadata(live: DataFrame, pages: DataFrame, links: DataFrame) -> DataFrame:
-    ranks = pagerank(live.select(F.col("url").alias("id")), links).ranks.select(F.col("id").alias("url"), "authority")
+    ranks = pagerank(*numbered_graph(live.select("url"), links)).ranks.select("url", "authority")
     contents = pages.select(F.col("source_url").alias("url"), "content")
     summaries = summarize_content(live.select("url", "depth", "discovered_urls").join(contents, "url"))
     return summaries.join(ranks, "url").withColumn("host", url_host(F.col("url")))

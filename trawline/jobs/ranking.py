@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.operators.authority import Ranking, converged_pagerank, pagerank, usable_authority
-from trawline.operators.graph import document_edges
-from trawline.plans.components import with_ends
-from trawline.plans.staging import stage, staging_scope
+from trawline.operators.graph import document_edges, numbered_graph
+from trawline.plans.staging import staging_scope
 from trawline.settings import DAMPING, RANK_STEPS
 from trawline.sources.document_store import DocumentStore
 from trawline.sources.link_store import read_links
@@ -52,10 +51,9 @@ def rank_crawl(
     """
     store = DocumentStore(spark, metadata)
     with staging_scope(spark):
-        vertices = stage(store.documents().select(F.col("url").alias("id")))
-        edges = stage(with_ends(read_links(spark, graph), vertices, "left_semi").select("src", "dst"))
+        vertices, edges = numbered_graph(store.documents().select("url"), read_links(spark, graph))
         ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_source", "id")).groupBy("id")
         degrees = ends.agg(F.expr("sum(1 - is_source) AS in_links"), F.expr("sum(is_source) AS out_links"))
         ranks = pagerank(vertices, edges, steps, damping).ranks.join(degrees, "id", "left").fillna(0)
-        store.scores.append(ranks.selectExpr("id AS url", "in_links", "out_links", "authority"), replace=True)
+        store.scores.append(ranks.select("url", "in_links", "out_links", "authority"), replace=True)
     return store.read()

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from trawline.functions.status import SUCCESS, has_kind
 from trawline.functions.urls import keep_valid_urls, with_canonical_links
 from trawline.operators.pages import FETCH_ORDER
+from trawline.plans.components import with_ends
 from trawline.plans.joins import with_group_totals
-from trawline.plans.ordering import latest
+from trawline.plans.ordering import OrderedGroups, latest, position
 from trawline.plans.staging import stage
 
 
@@ -116,3 +117,13 @@ def host_links(docs: DataFrame, links: DataFrame) -> DataFrame:
     return with_group_totals(pairs, "src_host", "dst_host", all_edges=F.sum("edges")).select(
         "src_host", "dst_host", "edges", "src_pages", "dst_pages", share, "mutual"
     )
+
+
+def numbered_graph(urls: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct `url` values with a dense `id` each, and the `links` between two of them as pairs of those ids.
+
+    URLs are joined to the links once here, so that the steps of a graph algorithm send integers only.
+    """
+    vertices = stage(OrderedGroups.of(urls, [], ["url"]).scan(id=position()).rows)
+    ends = with_ends(links.select("src", "dst"), vertices.selectExpr("url AS id", "id AS number"))
+    return vertices, stage(ends.selectExpr("src_number AS src", "dst_number AS dst"))
