@@ -12,8 +12,8 @@ from trawline.plans.staging import Counted
 from trawline.sources.folders import TableFolder
 from trawline.sources.queues import stream_files
 from trawline.sources.schemas import TABLES
-from trawline.streaming.runtime import Pace, first_sightings, start
-
+from trawline.streaming.ledger import EventLedger
+from trawline.streaming.runtime import Pace, start
 
 _SECONDS = "topic string, tick timestamp, produced bigint, consumed bigint, backlog bigint, revision int"
 
@@ -23,25 +23,27 @@ def _current_seconds(rows: DataFrame) -> DataFrame:
 
 
 def start_queue_monitor(
-    spark: SparkSession, *, events: str, report: str, progress: str, pace: Pace = Pace()
+    spark: SparkSession, *, events: str, report: str, progress: str, memory: str = "30 minutes", pace: Pace = Pace()
 ) -> StreamingQuery:
     """Report each topic's writes, reads and backlog for every second.
 
     A batch reads back the seconds from its earliest event on, and the last second of each topic, which is kept apart.
-    It writes only the seconds that it changes.
+    It writes only the seconds that it changes. The stream's state holds the events of the last `memory`, and later
+    ones are checked against a stored table.
     """
     seconds = TableFolder(spark, report, _SECONDS, _current_seconds)
     ends = TableFolder(spark, f"{report}/ends", _SECONDS)
 
     def update(batch: Counted, label: str) -> None:
-        since = instant(batch.measures["since"])
+        since, new = instant(batch.measures["since"]), ledger.admit(batch, label).rows
         known = _current_seconds(seconds.scan().where(F.col("tick") >= since).union(ends.scan())).drop("revision")
-        changed = continued_timeline(known, batch.rows, since).join(known, known.columns, "left_anti")
+        changed = continued_timeline(known, new, since).join(known, known.columns, "left_anti")
         written = seconds.upsert(changed.withColumn("revision", F.lit(seconds.next_number())), label).rows
         ends.append(latest(written.union(ends.scan()), ["topic"], ["tick", "revision"]), label, replace=True)
 
     counted = counted_events(stream_files(spark, events, TABLES["queue_events"], pace.batch_limit))
-    return start(first_sightings(counted), update, progress, pace, since=F.min(F.unix_micros("tick")))
+    ledger = EventLedger(counted, f"{report}/events", "event_id", "tick", memory)
+    return start(ledger.stream, update, progress, pace, since=F.min(F.unix_micros("tick")))
 
 
 def read_queue_report(spark: SparkSession, report: str) -> DataFrame:
@@ -54,16 +56,17 @@ def _error_report(spark: SparkSession, location: str) -> TableFolder:
 
 
 def start_error_monitor(
-    spark: SparkSession, *, results: str, report: str, progress: str, pace: Pace = Pace()
+    spark: SparkSession, *, results: str, report: str, progress: str, memory: str = "1 day", pace: Pace = Pace()
 ) -> StreamingQuery:
     """Report each host's failure rate over days that start every six hours, so that the crawler can back off."""
     windows = _error_report(spark, report)
 
     def update(batch: Counted, label: str) -> None:
-        windows.upsert(windowed_errors(batch.rows), label)
+        windows.upsert(windowed_errors(ledger.admit(batch, label).rows), label)
 
     outcomes = fetch_outcomes(stream_files(spark, results, TABLES["crawl_results"], pace.batch_limit))
-    return start(first_sightings(outcomes), update, progress, pace)
+    ledger = EventLedger(outcomes, f"{report}/events", "result_id", "fetched_at", memory)
+    return start(ledger.stream, update, progress, pace)
 
 
 def read_error_report(spark: SparkSession, report: str) -> DataFrame:

@@ -77,7 +77,7 @@ def first_sightings(stream: DataFrame, keys: list[str] | None = None, **carried:
 
     `dropDuplicates` would shuffle every copy of a hot key to one task. An aggregation combines copies before the
     shuffle, and a key is new exactly if its earliest and latest sightings belong to the same batch. Keys are kept
-    for good, on disk, so that no row is too late.
+    for good, on disk, so that no row is too late, unless one of them has a watermark.
     """
     aggregates = [value.alias(name) for name, value in carried.items()]
     return (
