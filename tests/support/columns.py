@@ -77,6 +77,11 @@ COLUMNS = {
     ),
     "link_distance": "doc_id bigint, distance int, nearest_start_id bigint",
     "link_strong_components": "doc_id bigint, component_id bigint, n_docs bigint, is_trap boolean",
+    "lookup_best_postings": "term string, rank int, doc_id bigint, score double, df bigint, rest_bound double",
+    "lookup_url_status": (
+        "entry_id bigint, url string, state string, first_found_at timestamp, first_dispatched_at timestamp, "
+        "last_fetched_at timestamp, kind string, doc_id bigint"
+    ),
     "merge_index_segments": "term string, url string, tf bigint, df bigint, segment_date date",
     "normalize_urls": "entry_id bigint, valid boolean, url_norm string, scheme string, host string, url_error string",
     "page_change_model": "result_id bigint, changed boolean, p_changed double",
@@ -104,6 +109,9 @@ COLUMNS = {
     "purge_denied_documents": (
         "doc_id bigint, removed boolean, pattern string, n_terms bigint, out_links bigint, in_links bigint"
     ),
+    "purge_streamed_stores": (
+        "url string, removed boolean, pattern string, n_terms bigint, authority double, hits bigint"
+    ),
     "queue_key_skew": (
         "host string, messages bigint, share double, wrong_keys bigint, n_partitions int, main_partition int, "
         "main_partition_share double"
@@ -136,6 +144,7 @@ COLUMNS = {
     "release_due_urls": "schedule_id bigint, host string, url string, state string, released_at timestamp",
     "resolve_links": "url string, href string, target string, scheme string",
     "result_snippets": "query_text string, doc_id bigint, title string, match_at int, snippet string",
+    "retry_held_urls": "url string, robots_url string, state string, attempts int, backoff_s bigint",
     "robots_crawl_delays": "host string, matched string, declared boolean, delay_s double",
     "robots_gated_crawl": "url string, robots_url string, state string, kind string, http_code int",
     "robots_refresh_list": "host string, robots_url string, pending_urls bigint, cached_at timestamp",

@@ -415,9 +415,9 @@ def queue_key_skew(t):
         yield host, len(rows), len(rows) / len(used), wrong, len(spread), main, spread[main] / loads[main]
 
 
-def streamed_ranks(t):
-    pages = deciding_successes(t)
-    edges = {(src, dst): 1 for src, dst, _ in stream_link_graph_upsert(t) if dst in pages}
+def streamed_ranks(t, removed=()):
+    pages = {url: pair for url, pair in deciding_successes(t).items() if url not in removed}
+    edges = {(src, dst): 1 for src, dst, _ in stream_link_graph_upsert(t) if src in pages and dst in pages}
     return pages, edges, naive.pagerank(naive.uniform(pages), edges, 10)
 
 
@@ -533,3 +533,40 @@ def purge_denied_documents(t):
     for number, doc in documents(t).items():
         n_terms = 0 if number in gone else len(set(naive.terms(doc.body_text)))
         yield number, number in gone, gone.get(number), n_terms, outgoing[number], incoming[number]
+
+
+def denied_pages(t):
+    robots = Robots(t.robots_files)
+    verdicts = {url: robots.verdict(host_of(url), url) for url in filter(web_url, deciding_successes(t))}
+    return {url: pattern for url, (allowed, pattern) in verdicts.items() if not allowed}
+
+
+def purge_streamed_stores(t):
+    gone = denied_pages(t)
+    pages, _, ranks = streamed_ranks(t, gone)
+    corpus = Corpus({url: Page(result.content).text for url, (_, result) in pages.items()})
+    hits = Counter(hit[1] for query in logged_queries(t) for hit in corpus.search(query, ranks))
+    yield from ((url, True, pattern, 0, 0.0, 0) for url, pattern in gone.items())
+    yield from ((url, False, None, len(corpus.counts[url]), ranks[url], hits[url]) for url in pages)
+
+
+def retry_held_urls(t, max_requests=6):
+    responses, files = {r.url: r for r in t.robots_responses}, {file.host: file.body for file in t.robots_files}
+    for url in {web_url(link) for _, result in sent_results(t) for link in result.links} - {None}:
+        host, (outcome, body) = host_of(url), robots_answer(responses.get(robots_url_of(url)))
+        attempts = 1 if outcome != "unreachable" else 3 if host in files else max_requests
+        is_allowed = rules_of(host, body if attempts == 1 else files.get(host)).allows(url)
+        state = "held" if attempts > 1 and host not in files else "dispatched" if is_allowed else "denied"
+        yield url, robots_url_of(url), state, attempts, sum(60 * 2**failure for failure in range(attempts - 1))
+
+
+def lookup_url_status(t):
+    sightings, fetched = grouped(t.crawl_state, lambda row: row.url), last_fetches(t)
+    docs = grouped(t.page_docs, lambda doc: doc.url)
+    for entry in t.start_urls:
+        url = web_url(entry.url)
+        found = min((row.found_at for row in sightings[url]), default=None)
+        sent = min((row.dispatched_at for row in sightings[url] if row.dispatched_at), default=None)
+        state = "invalid" if not url else "seen" if sent else "pending" if found else "unknown"
+        last = (fetched[url].fetched_at, fetched[url].status["kind"]) if url in fetched else (None, None)
+        yield entry.entry_id, url, state, found, sent, *last, min((doc.doc_id for doc in docs[url]), default=None)

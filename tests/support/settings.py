@@ -2,8 +2,9 @@ from contextlib import contextmanager
 
 import pytest
 
-from trawline.operators import bm25, queue_stats
-from trawline.plans import iteration, joins
+from trawline.operators import queue_stats, robots
+from trawline.plans import iteration, joins, seeks
+from trawline.sources import archive, keyed, postings
 
 
 @contextmanager
@@ -38,6 +39,13 @@ def large_scale_plans(spark):
         patch.setattr(joins, "ROWS_PER_SALT", 4)
         patch.setattr(iteration, "MIN_ROWS_PER_TASK", 100)
         patch.setattr(iteration, "MIN_TARGETS_PER_LIST", 3)
-        patch.setattr(bm25, "MAX_PUSHED_VALUES", 2)
+        patch.setattr(joins, "MAX_PUSHED_VALUES", 2)
+        patch.setattr(seeks, "ROWS_PER_PAGE", 2)
+        patch.setattr(keyed, "ROWS_PER_BUCKET", 1024)
+        patch.setattr(archive, "SCANNED_BYTES", 0)
+        patch.setattr(postings, "RARE_DF", 3)
+        patch.setattr(postings, "POSTINGS_PER_RUN", 8)
+        patch.setattr(postings, "MIN_POSTINGS_PER_BUCKET", 20)
+        patch.setattr(robots, "MAX_SCANNED_RULES", 1)
         patch.setattr(queue_stats, "IDLE_SECONDS_PER_ARRAY", 7)
         yield

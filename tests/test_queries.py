@@ -40,6 +40,7 @@ SQL = {
     searching.bm25_scores: searching.BM25_SCORES_SQL,
     searching.scatter_gather_top_k: searching.MOST_RELEVANT_SQL,
     searching.all_terms_search: searching.MOST_RELEVANT_WITH_ALL_TERMS_SQL,
+    searching.lookup_best_postings: searching.BEST_POSTINGS_SQL,
     searching.phrase_search: searching.PHRASE_MATCHES_SQL,
     searching.blend_scores: searching.BLENDED_CANDIDATES_SQL,
     searching.stream_search_requests: searching.REQUEST_ANSWERS_SQL,

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from trawline.functions.clock import instant, micros_at
 from trawline.functions.status import SUCCESS, content_hash, has_kind, stored_code
-from trawline.functions.urls import url_host
+from trawline.functions.urls import is_web_url, url_host
 from trawline.functions.wire import decode_result_messages, decode_url_messages, unencodable_reason
 from trawline.operators.fetch import as_requests, open_fetcher, to_results
 from trawline.operators.frontier import judge_urls
 from trawline.operators.history import due_pages, recrawl_plan
+from trawline.operators.indexing import version_entries
 from trawline.operators.recovery import url_states
 from trawline.operators.robots import host_policies, with_verdict
 from trawline.plans.compute import spread
@@ -20,11 +21,14 @@ from trawline.plans.ordering import OrderedGroups, position
 from trawline.plans.staging import Counted, stage, stage_counted, staging_scope
 from trawline.settings import AGENT
 from trawline.sources import queues
+from trawline.sources.document_store import DocumentStore
 from trawline.sources.folders import TableFolder, distinct
 from trawline.sources.http import ClientFactory, standard_client
-from trawline.sources.index_store import open_index, publish_index
+from trawline.sources.index_store import open_index, publish_index, publish_segments
+from trawline.sources.link_store import remove_pages
 from trawline.sources.schemas import TABLES
 from trawline.sources.seen_set import SeenSet
+from trawline.sources.segments import Segments
 from trawline.sources.tables import publish, read_table
 
 
@@ -112,6 +116,8 @@ def purge_denied(
     Each store is replaced as a whole, the documents last, so an interrupted purge is finished by running it again, and
     a purge that finds nothing writes nothing. Returns the log in `removed`, with the `pattern` that denied each page.
     """
+    if DocumentStore(spark, docs).versions.exists():
+        raise ValueError(f"{docs} is kept by a streaming indexer; use purge_streamed")
     log = TableFolder(spark, removed, "doc_id bigint, url string, pattern string, reason string", distinct)
     documents = read_table(spark, docs, "page_docs")
     policies = host_policies(read_table(spark, robots, "robots_files"), agent)
@@ -130,3 +136,38 @@ def purge_denied(
             publish(without(outgoing_kept, denied_as("dst_id"), "dst_id"), links)
             publish(without(documents, denied, "doc_id"), docs)
     return log.read()
+
+
+def purge_streamed(
+    spark: SparkSession,
+    *,
+    robots: str,
+    segments: str,
+    index: str,
+    metadata: str,
+    graph: str,
+    removed: str,
+    agent: str = AGENT,
+) -> DataFrame:
+    """Delete the pages that current robots rules deny from the stores of the indexer and the link writer.
+
+    Those streams must pause meanwhile and can then go on. Nothing is rebuilt: the index gets a segment of deletions,
+    and the other stores rows that outrank the deleted ones. Only a newer fetch brings a page back. The documents go
+    last, so an interrupted purge is finished by running it again. Returns the log in `removed`.
+    """
+    log = TableFolder(spark, removed, "url string, pattern string, reason string", distinct)
+    store, written = DocumentStore(spark, metadata), Segments(spark, segments)
+    if not store.versions.exists():
+        raise FileNotFoundError(f"no indexer keeps its documents at {metadata}")
+    policies = host_policies(read_table(spark, robots, "robots_files"), agent)
+    with staging_scope(spark):
+        judged = with_verdict(store.documents().select("url", "host").where(is_web_url(F.col("url"))), policies)
+        denied = stage_counted(judged.where("NOT allowed").selectExpr("url", "pattern", "'denied_by_robots' AS reason"))
+        if denied.count:
+            log.upsert(denied.rows)
+            versions = stage(store.versions_of(denied))
+            written.add(version_entries(versions.limit(0)), version_entries(versions, "segment"))
+            publish_segments(written, index)
+            remove_pages(graph, denied.rows)
+            store.remove(versions)
+    return log.read()

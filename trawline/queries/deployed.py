@@ -9,16 +9,21 @@ from trawline.functions.terms import terms
 from trawline.functions.wire import POINTER_FIELDS
 from trawline.jobs.ranking import rank_crawl
 from trawline.jobs.searching import answer_queries
+from trawline.jobs.upkeep import purge_streamed
 from trawline.operators.robots import robots_url_of
 from trawline.plans.staging import stage
 from trawline.queries.workspace import Workspace
 from trawline.sources.content_store import ContentStore
-from trawline.sources.queues import RESULT_TOPIC
+from trawline.sources.index_store import open_index
+from trawline.sources.queues import RESULT_TOPIC, URL_TOPIC
 from trawline.streaming.crawl_loop import crawl_unknown_sites
 from trawline.streaming.indexer import run_indexer
+from trawline.streaming.replay import replay_coordinator
 from trawline.streaming.stores import start_link_writer
 from trawline.streaming.worker import read_results, start_worker
 
+REPLAY_START = "2025-03-29T00:00:00Z"
+
 
 def _stream_state(work: Workspace, stream: str) -> dict[str, str]:
     return {name: work.output(f"{stream}-{name}") for name in ("quarantine", "progress")}
@@ -28,7 +33,7 @@ def _indexer_places(work: Workspace) -> dict[str, str]:
     return work.outputs("segments", "index", "metadata") | _stream_state(work, "indexer")
 
 
-def _index_and_rank(spark: SparkSession, work: Workspace) -> DataFrame:
+def _fill_stores(spark: SparkSession, work: Workspace) -> None:
     queue = work.source("result_messages")
     link_writer = start_link_writer(spark, queue=queue, graph=work.output("graph"), **_stream_state(work, "links"))
     try:
@@ -36,9 +41,18 @@ def _index_and_rank(spark: SparkSession, work: Workspace) -> DataFrame:
         link_writer.awaitTermination()
     finally:
         link_writer.stop()
+
+
+def _index_and_rank(spark: SparkSession, work: Workspace) -> DataFrame:
+    _fill_stores(spark, work)
     return rank_crawl(spark, **work.outputs("graph", "metadata"))
 
 
+def _answer_from_stores(spark: SparkSession, work: Workspace) -> DataFrame:
+    stores = {"index": work.output("index"), "docs": work.output("metadata"), "output": work.output("answers")}
+    return answer_queries(spark, **stores, queries=work.source("search_log")).drop("doc_id")
+
+
 def rank_streamed_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the result queue into the link graph and the document store, and write PageRank back to that store."""
     documents = _index_and_rank(spark, Workspace(spark, data_dir))
@@ -49,8 +63,24 @@ def search_streamed_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the result queue into index, graph and store, rank the pages, and answer the logged queries from them."""
     work = Workspace(spark, data_dir)
     _index_and_rank(spark, work)
-    stores = {"index": work.output("index"), "docs": work.output("metadata"), "output": work.output("answers")}
-    return answer_queries(spark, **stores, queries=work.source("search_log")).drop("doc_id")
+    return _answer_from_stores(spark, work)
+
+
+def purge_streamed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge denied pages from the streamed stores, rank and search again, and return what each page has left."""
+    work = Workspace(spark, data_dir)
+    _fill_stores(spark, work)
+    stores = work.outputs("segments", "index", "metadata", "graph", "removed")
+    removed = purge_streamed(spark, robots=work.source("robots_files"), **stores)
+    remaining = rank_crawl(spark, **work.outputs("graph", "metadata")).select("url", "authority")
+    postings = open_index(spark, stores["index"]).postings.groupBy(F.col("doc").alias("url"))
+    return (
+        remaining.unionByName(removed.selectExpr("url", "true AS removed", "pattern"), allowMissingColumns=True)
+        .join(postings.agg(F.count("*").alias("n_terms")), "url", "left")
+        .join(_answer_from_stores(spark, work).groupBy("url").agg(F.count("*").alias("hits")), "url", "left")
+        .fillna({"removed": False, "n_terms": 0, "authority": 0.0, "hits": 0})
+        .select("url", "removed", "pattern", "n_terms", "authority", "hits")
+    )
 
 
 def pointer_results_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +116,17 @@ def robots_gated_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     robots_url = robots_url_of(F.col("url")).alias("robots_url")
     return urls.select("url", robots_url, "state", "status.kind", "status.http_code")
+
+
+def retry_held_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinate the result queue while robots.txt files fail and recover, and return where each link ended up."""
+    work = Workspace(spark, data_dir)
+    return replay_coordinator(
+        spark,
+        queue=work.source("result_messages"),
+        robots_archive=work.source("robots_responses"),
+        recovered_robots=work.source("robots_files"),
+        output=work.output(URL_TOPIC.name),
+        clock=REPLAY_START,
+        **work.outputs("state", "progress"),
+    )

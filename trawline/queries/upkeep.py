@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.jobs import upkeep
+from trawline.jobs import lookups, upkeep
 from trawline.jobs.indexing import index_documents
 from trawline.queries.workspace import Workspace
 from trawline.sources.index_store import open_index
@@ -64,3 +64,12 @@ def purge_denied_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(counted(links, "dst_id", "in_links"), "doc_id", "left")
         .fillna({"removed": False, "n_terms": 0, "out_links": 0, "in_links": 0})
     )
+
+
+def lookup_url_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key the crawl's stores by URL, and look up how far each entry of the start list has come."""
+    work = Workspace(spark, data_dir)
+    stores = work.outputs("seen", "stores")
+    sources = {"crawl_state": "crawl_state", "results": "crawl_results", "docs": "page_docs"}
+    lookups.store_url_facts(spark, **{name: work.source(table) for name, table in sources.items()}, **stores)
+    return lookups.look_up_urls(spark, start_urls=work.source("start_urls"), output=work.output("answers"), **stores)

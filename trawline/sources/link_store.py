@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawline.plans.ordering import latest
+from trawline.plans.ordering import earliest
 from trawline.sources.folders import TableFolder
 
 
 def last_link_sets(rows: DataFrame) -> DataFrame:
-    return latest(rows, ["src"], ["updated_at", "msg_id"])
+    """Each page's newest set. A purge thins a set out in place, so the smaller one wins a tie."""
+    return earliest(rows, ["src"], [F.desc("updated_at"), F.desc("msg_id"), F.size("targets")])
 
 
 def link_sets(spark: SparkSession, graph: str) -> TableFolder:
@@ -20,3 +21,13 @@ def link_sets(spark: SparkSession, graph: str) -> TableFolder:
 def read_links(spark: SparkSession, graph: str) -> DataFrame:
     """The current edges."""
     return link_sets(spark, graph).read().select("src", F.explode("targets").alias("dst"), "updated_at")
+
+
+def remove_pages(graph: str, urls: DataFrame) -> None:
+    """Delete every edge from or to some distinct `url` values. Only the sets that lose an edge are written."""
+    sets = link_sets(urls.sparkSession, graph)
+    incoming = read_links(urls.sparkSession, graph).join(urls.selectExpr("url AS dst"), "dst", "left_semi")
+    lost = incoming.groupBy("src").agg(F.collect_list("dst").alias("lost"))
+    losses = lost.join(urls.selectExpr("url AS src", "true AS is_removed"), "src", "full")
+    kept = F.array_except("targets", F.when(F.col("is_removed"), F.col("targets")).otherwise(F.col("lost")))
+    sets.upsert(sets.read().join(losses, "src").withColumn("targets", kept).drop("lost", "is_removed"))

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from trawline.functions.status import SUCCESS, has_kind
 from trawline.functions.urls import is_web_url, keep_valid_urls, with_canonical_links
 from trawline.functions.wire import decode_result_messages
+from trawline.plans.ordering import latest
 from trawline.plans.staging import Counted
-from trawline.sources.link_store import last_link_sets, link_sets
+from trawline.sources.link_store import link_sets
 from trawline.sources.page_table import DEFAULT_NAME, PageTable
 from trawline.sources.queues import stream_queue
 from trawline.sources.tables import read_table
@@ -48,7 +49,7 @@ def start_link_writer(
 
     def upsert(batch: Counted, label: str) -> None:
         pages = keep_valid_urls(batch.rows, "source_url", "src").withColumnRenamed("sent_at", "updated_at")
-        deciding = with_canonical_links(last_link_sets(pages), "discovered_urls")
+        deciding = with_canonical_links(latest(pages, ["src"], ["updated_at", "msg_id"]), "discovered_urls")
         targets = F.filter("discovered_urls", lambda dst: has_kind(SUCCESS) & is_web_url(dst) & (dst != F.col("src")))
         stored.upsert(deciding.select("src", "updated_at", "msg_id", targets.alias("targets")), label)
 
