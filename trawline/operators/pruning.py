@@ -5,6 +5,7 @@ avoid their product in two ways: work on common words is done once for all queri
 cannot reach the top are skipped.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,26 +62,23 @@ def best_postings(postings: RankedPostings, terms: Counted, k: int) -> DataFrame
     )
 
 
-def best_matches(postings: RankedPostings, terms: DataFrame, vocabulary: int, k: int, exact: int) -> DataFrame:
+def best_matches(postings: RankedPostings, terms: DataFrame, vocabulary: Counted, k: int, exact: int) -> DataFrame:
     """`k` results for each query, with exact scores, of which at least the first `exact` are the true best.
 
     The `k` best postings of a term are its champions, and a rare term has no others. A document without any of a
     query's rare terms is ranked by its common terms alone, once for all queries that share them. Further postings are
-    scored only for the documents that may still win, and not at all for a query of one term. `vocabulary` bounds the
-    number of distinct terms.
+    scored only for the documents that may still win, and not at all for a query of one term.
     """
-
-    def distinct(some: DataFrame) -> Counted:
-        return Counted(some.select("term", "df").distinct(), vocabulary)
-
     is_common, shared_doc = F.col("df") > k, ["shared", "doc"]
-    champions = stage(top_k(_first_places(postings, distinct(terms), k), ["term"], best_first("impact"), k).drop("df"))
+    leading = _first_places(postings, vocabulary, k)
+    champions = stage(top_k(leading, ["term"], best_first("impact"), k).drop("df"))
     common, sharing = _shared_queries(terms.where(is_common))
     settled = terms.where(~is_common | (F.col("n_terms") == 1)).join(champions, "term")
     settled = settled.groupBy("query_text", "doc", "n_terms").agg(F.sum("impact").alias("bm25"))
     incomplete = settled.where("n_terms > 1").join(sharing, "query_text")
 
-    further = postings.of(distinct(terms.where(is_common & (F.col("n_terms") > 1))))
+    probed = terms.where(is_common & (F.col("n_terms") > 1)).select("term", "df").distinct()
+    further = postings.of(replace(vocabulary, rows=probed))
     contenders = _contenders(further, champions, common, exact)
     pairs = stage_counted(contenders.union(incomplete.select(*shared_doc)).distinct())
     scores = stage(Scorer(prefilter(further, pairs, "doc"), postings.weighting).scores_of(common, pairs.rows))

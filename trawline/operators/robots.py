@@ -23,8 +23,8 @@ CACHE_LIFETIME = DAY
 DENY_EVERYTHING = "User-agent: *\nDisallow: /\n"
 UNREACHABLE = "unreachable"
 
-# Up to this many rules, trying them all is quicker than looking them up.
-MAX_SCANNED_RULES = 100
+# Up to this many rules, trying them all is quicker than the staging and the shuffles of a lookup.
+MAX_SCANNED_RULES = 1000
 
 # Stands for the end of a URL in patterns and in request targets, neither of which can contain it.
 _END = "\n"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trawline.functions.terms import distinct_terms
 from trawline.operators import pruning
 from trawline.operators.bm25 import Scorer
-from trawline.plans.staging import Counted, stage, stage_counted, staging_folder
+from trawline.plans.staging import Counted, stage_counted, staging_folder
 from trawline.settings import BM25_B, BM25_K1, RESULTS
 from trawline.sources.index_store import Index, PublishedIndex
 from trawline.sources.postings import RankedPostings
@@ -35,8 +35,9 @@ class QueryBatch:
         self._index, self._weighting = index, replace(index.weighting, k1=k1, b=b)
         vocabulary = stage_counted(asked.select("term").dropna().distinct())
         known = index.statistics_of(vocabulary).select("term", "df", self._weighting.idf().alias("idf"))
-        self._terms = stage(asked.join(known, "term"))
-        self._vocabulary = Counted(self._terms.select("term", "df").distinct(), vocabulary.count)
+        terms = stage_counted(asked.join(known, "term"), highest_df=F.coalesce(F.max("df"), F.lit(0)))
+        self._terms = terms.rows
+        self._vocabulary = Counted(terms.rows.select("term", "df").distinct(), vocabulary.count, terms.measures)
 
     @cached_property
     def _scorer(self) -> Scorer:
@@ -68,7 +69,7 @@ class QueryBatch:
         """Like `best`, but only the first `recall` share of each query's results is certain to be the true one."""
         if not 0 < recall <= 1:
             raise ValueError("recall must lie above 0 and at most at 1")
-        return pruning.best_matches(self._ranked, self._terms, self._vocabulary.count, k, math.ceil(k * recall))
+        return pruning.best_matches(self._ranked, self._terms, self._vocabulary, k, math.ceil(k * recall))
 
     def best_postings(self, k: int) -> DataFrame:
         """The `k` best postings of each term of any query, with a bound on the impact of its others."""

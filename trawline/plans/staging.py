@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from trawline.files import Files
 from trawline.session import is_local
 
+# Whoever reads these tables knows by other means that they are complete.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -69,7 +72,7 @@ def write_measured(
 ) -> dict:
     """Write rows to a new Parquet folder, and return aggregates that are taken in the same pass."""
     watched, observation = _observed(rows, measures)
-    watched.write.options(**options or {}).parquet(folder, partitionBy=partition_by)
+    watched.write.options(**_NO_SUCCESS_FILE, **options or {}).parquet(folder, partitionBy=partition_by)
     return observation.get
 
 

@@ -26,6 +26,8 @@ APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch compiles more than the default hundred classes, so every batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression dominates planning time in the iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

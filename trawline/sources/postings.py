@@ -83,7 +83,7 @@ class RankedPostings:
         place = F.col("_length") - F.row_number().over(weakest_first) + 1
         ranked = (
             dealt.repartitionById(buckets.count, "bucket")
-            .withColumn("_length", F.count("*").over(run))
+            .withColumn("_length", F.count("*").over(Window.partitionBy("address", "bucket", "term")))
             .withColumn("df", F.coalesce("df", "_length"))
             .withColumn("_impact", weighting.impact(weighting.idf()))
             .withColumn("_step", score_step(F.col("_impact")))
@@ -109,6 +109,12 @@ class RankedPostings:
 
     def of(self, terms: Counted) -> DataFrame:
         """The postings of at most so many distinct terms, which come with their `df`."""
+        if terms.measures.get("highest_df", 0) > self.buckets.rare_df and self._is_everywhere(terms.count):
+            return prefilter(self.rows, terms, "term")
         runs = terms.rows.withColumn("_run", F.explode(F.sequence(F.lit(0), self.buckets.runs() - 1)))
         addresses = runs.select(self.buckets.address(F.col("_run")))
         return prefilter(seeks.read_addresses(self.rows, self.pages, addresses, terms.count), terms, "term")
+
+    def _is_everywhere(self, terms: int) -> bool:
+        """Whether so many terms are bound to ask for most pages and for all buckets."""
+        return terms > max(self.pages, 16 * self.buckets.count)
