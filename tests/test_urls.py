@@ -1,3 +1,4 @@
+import os
 import random
 import unicodedata
 
@@ -10,6 +11,8 @@ from tests.support import naive
 from tests.support.rows import assert_same_rows, frame, tuples
 from trawline.functions import domains, urls
 from trawline.functions.url_standard import try_parse
+from trawline.functions.web_urls import settled_url
+from trawline.operators.fetch import page_hrefs
 
 BASE = "https://a.example/d/p?q=1"
 
@@ -182,6 +185,25 @@ def test_the_shortcut_in_sql_agrees_with_the_parser(spark):
     assert_same_rows(actual, [(text, url := canonical(text), None if url else True) for text in texts])
 
 
+def test_ordinary_references_are_resolved_in_sql_as_the_standard_resolves_them(spark):
+    rng, pieces = random.Random(2), [*PIECES, "../", "./", "%2E", "^", "'", "\N{KELVIN SIGN}", ":21", ":65536", "🌱"]
+    starts = ["", "", "", "/", "//b.example", "HTTP://B.example", "https://a.example", "ftp://a", "mailto:", " ", "?"]
+    bases = [BASE, "http://a.example:8080/", "https://a.example/d//e/?x=/y"]
+    cases = {(rng.choice(starts) + "".join(rng.choices(pieces, k=n % 7)), rng.choice(bases)) for n in range(40_000)}
+    labels = ("".join(rng.choices("ab-_", k=n % 30)) + "-" + "".join(rng.choices("abcdz049", k=3)) for n in range(9000))
+    cases |= {(f"//xn--{label}.example", BASE) for label in labels}
+    rows = frame(spark, cases, "text string, base string").withColumn("url", settled_url(F.col("text"), F.col("base")))
+    settled = tuples(rows.dropna())
+    assert [row for row in settled if row[2] != naive.canonical(*row[:2])] == []
+    assert len(settled) > len(cases) / 3 and sum("xn--a" in url for *_, url in settled) > 20
+
+
+def test_few_real_links_need_python(spark):
+    responses = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "web_responses.parquet"))
+    links = page_hrefs(responses).select(settled_url(F.col("href"), F.col("url")).alias("target"))
+    assert links.agg(F.avg(F.col("target").isNull().cast("int"))).first()[0] < 0.02
+
+
 def test_parts_of_canonical_urls(spark):
     parts = [
         ("https://guest@a.example:8080/p@q?x=/y", "https", "a.example", "/p@q?x=/y", True),

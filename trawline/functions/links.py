@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from trawline.functions.entities import decode_attribute
 from trawline.functions.markup import raw_hrefs
 from trawline.functions.url_standard import try_parse
-from trawline.functions.urls import SETTLED_URL, url_scheme, without_fragment
+from trawline.functions.urls import settled_column
+from trawline.functions.web_urls import settled_url
 from trawline.plans.compute import evaluate_once
 
 
@@ -46,19 +47,13 @@ def with_hrefs(pages: DataFrame, html: str) -> DataFrame:
 
 @cache
 def _guesses(html: str) -> Column:
-    """Each `raw` href with its `link`, if that is settled without Python. Every batch of a crawl reuses this."""
+    """Each `raw` href with its `link`, whose target is null if it needs Python. Every batch of a crawl reuses this."""
 
     def guess(raw: Column) -> Column:
         href = _decode_ampersands(raw)
-        prefix = (
-            F.when(raw.startswith("//"), F.concat(url_scheme(F.col("_origin")), F.lit(":")))
-            .when(raw.startswith("/"), F.col("_origin"))
-            .otherwise("")
-        )
-        target = F.concat(prefix, without_fragment(href))
-        settled = F.col("_origin").isNotNull() & target.rlike(SETTLED_URL) & ~_needs_decoder(raw)
-        link = F.struct(href.alias("href"), target.alias("target"))
-        return F.struct(raw.alias("raw"), F.when(settled, link).alias("link"))
+        is_ordinary = F.col("_base").startswith("http") & ~_needs_decoder(raw)
+        target = F.when(is_ordinary, settled_url(href, F.col("_base")))
+        return F.struct(raw.alias("raw"), F.struct(href.alias("href"), target.alias("target")).alias("link"))
 
     return F.transform(raw_hrefs(html), guess)
 
@@ -66,15 +61,13 @@ def _guesses(html: str) -> Column:
 def with_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     """Add `links`, an array of the distinct (href, target) pairs that resolve against each page's `url`.
 
-    Absolute and root-relative hrefs whose plain concatenation is already canonical are settled in the JVM. `<base>`
-    elements are ignored, and a page whose own URL is invalid has no links.
+    `<base>` elements are ignored, and a page whose own URL is invalid has no links.
     """
-    base = without_fragment(F.col(url))
-    origins = pages.withColumn("_origin", F.when(base.rlike(SETTLED_URL), F.substring_index(base, "/", 3)))
-    guessed = evaluate_once(origins, "_guesses", _guesses(html))
-    unsettled = F.filter("_guesses", lambda entry: entry["link"].isNull())["raw"]
-    links = F.concat(F.array_compact("_guesses.link"), _resolve_hrefs(F.col(url), unsettled))
-    return evaluate_once(guessed, "links", links).drop("_origin", "_guesses")
+    guessed = evaluate_once(evaluate_once(pages, "_base", settled_column(url)), "_guesses", _guesses(html))
+    settled = F.filter("_guesses.link", lambda link: link["target"].isNotNull())
+    unsettled = F.filter("_guesses", lambda entry: entry["link"]["target"].isNull())["raw"]
+    links = F.concat(settled, _resolve_hrefs(F.col(url), unsettled))
+    return evaluate_once(guessed, "links", links).drop("_base", "_guesses")
 
 
 def with_discovered_urls(pages: DataFrame, url: str, html: str) -> DataFrame:

@@ -1,26 +1,19 @@
 """Canonical URLs: the serialisation of the WHATWG URL Standard, without the fragment.
 
-Most URLs in a crawl are canonical already. One regular expression recognises those in the JVM, and only the others
-are handed to Python.
+Ordinary spellings are settled in the JVM (see `web_urls`), and only the others are handed to Python.
 """
 
+from functools import cache
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from trawline.functions.url_standard import parse, try_parse
+from trawline.functions.web_urls import settled_url
 from trawline.plans.compute import evaluate_once
 
-# Web URLs that parsing would leave as they are: a plain lower-case domain, no default port, no dot segment and no
-# character that needs encoding.
-SETTLED_URL = (
-    r"\Ahttps?://(?:(?!xn--)[a-z0-9_-]++\.)*+(?!xn--)[a-z][a-z0-9_-]*+"
-    r"(?::[1-9][0-9]{3})?"
-    r"(?:/(?!\.|%2[eE])[a-z0-9A-Z_.%~!$&'()*+,;=:@-]*+)++"
-    r"(?:\?[a-z0-9A-Z=&_.%~!$()*+,;:@/?-]*+)?\z"
-)
-
 
 @F.arrow_udf(StructType().add("url", StringType()).add("error", StringType()))
 def _respell(texts: pa.Array) -> pa.Array:
@@ -40,20 +33,20 @@ def _respell_lists(lists: pa.Array) -> pa.Array:
     return pa.array(respelled, pa.list_(pa.string()))
 
 
-def without_fragment(url: Column) -> Column:
-    return F.substring_index(url, "#", 1)
+@cache
+def settled_column(name: str) -> Column:
+    """`settled_url` of a column. The expression is large, and every batch of a stream needs it again."""
+    return settled_url(F.col(name))
 
 
 def with_parsed_url(rows: DataFrame, source: str, name: str = "url") -> DataFrame:
     """Add the canonical form of column `source` as `name`, or null and the reason in `url_error`."""
-    text = F.col(source)
-    plain = without_fragment(text)
+    text, settled = F.col(source), evaluate_once(rows, "_settled", settled_column(source))
     error = F.when(text.isNull(), "no URL").otherwise(F.col("_respelled.error"))
     return (
-        evaluate_once(rows, "_respelled", _respell(F.when(~plain.rlike(SETTLED_URL), text)))
-        .withColumn("url_error", error)
-        .withColumn(name, F.when(F.col("url_error").isNull(), F.coalesce("_respelled.url", plain)))
-        .drop("_respelled")
+        evaluate_once(settled, "_respelled", _respell(F.when(F.col("_settled").isNull(), text)))
+        .withColumns({"url_error": error, name: F.coalesce("_settled", "_respelled.url")})
+        .drop("_settled", "_respelled")
     )
 
 
@@ -70,8 +63,9 @@ def keep_web_urls(rows: DataFrame, source: str) -> DataFrame:
 
 def with_canonical_links(rows: DataFrame, column: str) -> DataFrame:
     """Replace an array of URLs by the distinct canonical forms of its valid elements."""
-    settled = evaluate_once(rows, "_settled", F.filter(column, lambda url: url.rlike(SETTLED_URL)))
-    links = F.array_union("_settled", _respell_lists(F.array_except(column, "_settled")))
+    settled = evaluate_once(rows, "_settled", F.transform(column, lambda url: settled_url(url)))
+    unsettled = F.filter(column, lambda url, place: F.get("_settled", place).isNull())
+    links = F.array_union(F.array_compact("_settled"), _respell_lists(unsettled))
     return evaluate_once(settled, column, links).drop("_settled")
 
 

@@ -1,0 +1,91 @@
+"""The URL Standard for ordinary spellings, in Spark's own functions.
+
+That covers padding, relative references, case, backslashes, default ports, dot segments and percent-encoding. What is
+left to the parser in Python are logins, IP addresses, most international hosts, rare schemes and invalid URLs.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from trawline.plans.compute import let
+
+# Web URLs that parsing would leave as they are: a plain lower-case domain, no default port, no dot segment and no
+# character that needs encoding.
+_CANONICAL = (
+    r"\Ahttps?://(?:(?!xn--)[a-z0-9_-]++\.)*+(?!xn--)[a-z][a-z0-9_-]*+"
+    r"(?::[1-9][0-9]{3})?"
+    r"(?:/(?!\.|%2[eE])[a-z0-9A-Z_.%~!$&'()*+,;=:@-]*+)++"
+    r"(?:\?[a-z0-9A-Z=&_.%~!$()*+,;:@/?-]*+)?\z"
+)
+_CANONICAL_OPAQUE = r"""\A(?:mailto|tel|javascript):(?!/)[!-~&&[^"<>]]*+\z"""
+_IGNORED = r"(?s)\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z|[\t\n\r]|#.*+"
+_PARTS = r"(?s)\A([^:]++:..[^/\\?]*+)([^?]*+)(.*+)"
+_PLAIN_ORIGIN = r"\A[a-z]++://(?:[a-z0-9_-]++\.)*+[a-z][a-z0-9_-]*+(?::(?:[1-5][0-9]{4}|[1-9][0-9]{0,3}))?\z"
+_DEFAULT_PORT = r"\A(?=http:.*:80\z|https:.*:443\z|ftp:.*:21\z)([^:]++:[^:]++):[0-9]++\z"
+_DOT = "(?:\\.|%2[eE])"
+# What stays as it is in a path and in a query.
+_PATH_CHARACTERS = r"""[!-~&&[^"<>^`{}]]"""
+_QUERY_CHARACTERS = r"""[!-~&&[^"<>']]"""
+_PUNYCODE_DIGITS = "abcdefghijklmnopqrstuvwxyz0123456789"
+
+
+def settled_url(text: Column, base: Column | None = None) -> Column:
+    """The canonical form of an ordinary URL, or of a reference from a canonical web URL `base`; otherwise null."""
+    plain = F.substring_index(text, "#", 1)
+    respelled = let(F.regexp_replace(text, _IGNORED, ""), lambda trimmed: let(_absolute(trimmed, base), _canonical))
+    return F.when(plain.rlike(f"{_CANONICAL}|{_CANONICAL_OPAQUE}"), plain).otherwise(respelled)
+
+
+def _absolute(text: Column, base: Column | None) -> Column:
+    """Put in front of a reference as much of its base as it lacks."""
+    absolute = F.when(text.rlike(r"(?i)\A(?:https?|ftp):[/\\]{2}"), text)
+    if base is None:
+        return absolute
+    kept = (
+        F.when(text.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*+:"), None)
+        .when(text.rlike(r"\A[/\\]{2}"), F.substring_index(base, "/", 1))
+        .when(text.rlike(r"\A[/\\]"), F.substring_index(base, "/", 3))
+        .when(text.startswith("?"), F.substring_index(base, "?", 1))
+        .when(text == "", base)
+        .otherwise(F.regexp_extract(base, r"\A[^?]*/", 0))
+    )
+    return absolute.otherwise(F.concat(kept, text))
+
+
+def _canonical(url: Column) -> Column:
+    origin, path, query = (F.regexp_extract(url, _PARTS, part) for part in (1, 2, 3))
+    origin = F.regexp_replace(F.lower(F.translate(origin, "\\", "/")), _DEFAULT_PORT, "$1")
+    path = let(F.regexp_replace(path, r"\\|\A\z", "/"), _without_dot_segments)
+    return F.concat(let(origin, _if_plain), _encoded(path, _PATH_CHARACTERS), _encoded(query, _QUERY_CHARACTERS))
+
+
+def _if_plain(origin: Column) -> Column:
+    encoded_labels = F.regexp_extract_all(origin, F.lit(r"(?<=[./])xn--([^.:]*+)"), 1)
+    return F.when(origin.rlike(_PLAIN_ORIGIN) & F.forall(encoded_labels, _adds_one_latin_letter), origin)
+
+
+def _adds_one_latin_letter(label: Column) -> Column:
+    """Whether Punycode (RFC 3492) inserts just one of the letters from ß to ÿ, which makes its label valid.
+
+    The number after the last hyphen counts the places that the decoder passes, for each code point from 128 on.
+    """
+    digits = [F.position(F.substr(label, F.lit(at), F.lit(1)), F.lit(_PUNYCODE_DIGITS)) - 1 for at in (-3, -2, -1)]
+    code = 128 + F.floor((digits[0] + 35 * digits[1] + 35 * 35 * digits[2]) / (F.length(label) - 3))
+    is_one_number = label.rlike(r"\A(?!xn--).+-[b-z0-9]{2}[a-z]\z")
+    return F.when(is_one_number, (code >= ord("ß")) & (code <= ord("ÿ")) & (code != ord("÷"))).otherwise(False)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.when(segment.rlike(rf"\A/{_DOT}{_DOT}\z"), F.regexp_replace(so_far, r"/[^/]*+\z", ""))
+        return parent.when(segment.rlike(rf"\A/{_DOT}\z"), so_far).otherwise(F.concat(so_far, segment))
+
+    segments = F.regexp_extract_all(F.regexp_replace(path, rf"/{_DOT}{{1,2}}\z", "$0/"), F.lit("/[^/]*+"), 0)
+    return F.when(path.rlike(f"/{_DOT}"), F.aggregate(segments, F.lit(""), follow)).otherwise(path)
+
+
+def _encoded(text: Column, kept: str) -> Column:
+    def escaped(run: Column) -> Column:
+        return F.when(run.rlike(rf"\A{kept}"), run).otherwise(F.regexp_replace(F.hex(run), "..", "%$0"))
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(f"(?s){kept}++|."), 0), escaped), "")
