@@ -8,6 +8,7 @@ Nothing is shuffled: the tables of the vocabulary travel with the tasks.
 """
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from typing import Self
@@ -16,15 +17,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.llm.merges import Merges
 from trawline.llm.spelling import Speller, byte_alphabet, steps_of
 from trawline.llm.texts import offsets_of, portions, utf8, whole_text
 
-# Repeats are found within this much text.
-SHARED_BYTES = 2**23
+# Repeats are found within this much text, and this many ids are decoded at a time.
+SHARED_BYTES = 2**22
+DECODED_IDS = 2**18
 # Stands for the byte of a symbol that is none, such as a special token.
 NO_BYTE = 256
 
@@ -40,6 +42,19 @@ def _expand(runs: Runs, chosen: np.ndarray, bounds: np.ndarray) -> Runs:
     return lists.take(chosen).flatten().to_numpy(), np.diff(offsets_of(taken)[bounds])
 
 
+def _bounds(lists: pa.Array) -> np.ndarray:
+    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
+def _few_ids(lists: pa.Array) -> list[slice]:
+    cuts = np.flatnonzero(np.diff(_bounds(lists)[:-1] // DECODED_IDS)) + 1
+    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(lists)])]
+
+
+def _as_text(decoded: Column) -> Column:
+    return F.make_valid_utf8(decoded.cast("string"))
+
+
 @dataclass(frozen=True)
 class Codec:
     """Encodes as `tokenizers` does without added special tokens, truncation or padding, and decodes as it does.
@@ -105,16 +120,28 @@ class Codec:
 
         Null and unknown ids are skipped, a null array gives an empty text, and bytes that are not UTF-8 give U+FFFD.
         """
-        spellings, gap = self.spellings, pa.scalar(self.gap, pa.large_binary())
 
         def decode_batch(lists: pa.Array) -> pa.Array:
-            numbers = lists.flatten().fill_null(-1).to_numpy()
-            tokens = spellings.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings))))
-            bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-            bounds -= np.searchsorted(np.flatnonzero(tokens.is_null()), bounds)
-            return pc.binary_join(pa.LargeListArray.from_arrays(bounds, tokens.drop_null()), gap).cast(pa.binary())
+            return pa.concat_arrays([self._decode_lists(lists[some]) for some in _few_ids(lists)])
+
+        return _as_text(F.arrow_udf(decode_batch, "binary")(ids))
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Each `doc_id` with the `ids` of its `text` and their `decoded` form. One Python worker does both steps."""
 
-        return F.make_valid_utf8(F.arrow_udf(decode_batch, "binary")(ids).cast("string"))
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch["doc_id"]
+                for texts in portions(batch["text"], SHARED_BYTES):
+                    ids = self.encode_texts(texts)
+                    for some in _few_ids(ids):
+                        columns = [keys[some], ids[some], self._decode_lists(ids[some])]
+                        yield pa.record_batch(columns, names=["doc_id", "ids", "decoded"])
+                    keys = keys[len(texts) :]
+
+        texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
+        both = texts.mapInArrow(there_and_back, "doc_id bigint, ids array<int>, decoded binary")
+        return both.withColumn("decoded", _as_text(F.col("decoded")))
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """`encode` for texts that a task holds."""
@@ -138,3 +165,10 @@ class Codec:
         distinct, offsets = utf8(fragments.dictionary)
         merged = self.merges.apply(distinct.view(symbols.dtype), np.diff(offsets) // symbols.itemsize)
         return _expand(merged, fragments.indices.to_numpy(), np.searchsorted(cuts, offsets_of(lengths)))
+
+    def _decode_lists(self, lists: pa.Array) -> pa.Array:
+        numbers, bounds = lists.flatten().fill_null(-1).to_numpy(), _bounds(lists)
+        tokens = self.spellings.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self.spellings))))
+        bounds -= np.searchsorted(np.flatnonzero(tokens.is_null()), bounds)
+        known = pa.LargeListArray.from_arrays(bounds, tokens.drop_null())
+        return pc.binary_join(known, pa.scalar(self.gap, pa.large_binary())).cast(pa.binary())

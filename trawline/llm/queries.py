@@ -187,9 +187,9 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens under the word vocabulary, with digests of its ids and of their decoding."""
     codec = Codec.of(read_vocabulary(name=WORD_VOCABULARY))
-    return evaluate_once(_documents(spark, data_dir), "ids", codec.encode("text")).select(
+    return codec.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
