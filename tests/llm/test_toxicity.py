@@ -128,7 +128,7 @@ def test_the_query_equals_a_dense_search_over_all_terms(spark):
     for row, cosines in zip(rows, np.array([vector(row.doc_id) for row in rows]) @ matrix.T):
         nearest = [n for n in np.lexsort((ids, -cosines))[:15] if cosines[n] > 0]
         weights = cosines[nearest] / (1.25 - cosines[nearest])
-        vote = math.log((1 + weights.sum()) / (1 + weights @ ~is_toxic[nearest]))
+        vote = -math.log(1 - 0.9 * (weights @ is_toxic[nearest]) / (weights.sum() + 0.25))
         assert [one.doc_id for one in row.evidence] == ids[nearest[:3]].tolist()
         assert [one.cosine for one in row.evidence] == pytest.approx(cosines[nearest[:3]])
         assert row.score == pytest.approx(1 / (1 + math.exp(-model.slope * vote - model.intercept)))
@@ -157,7 +157,8 @@ def test_scores_are_calibrated_when_labels_are_noisy(spark):
     labels = [(n, int(rng.random() < (0.6 if n % 3 == 0 else 0.1))) for n in range(3000)]
     model = ToxicityModel.fit(docs_of(spark, texts), frame(spark, labels, LABELS))
     scores = [it.score for it in verdicts(spark, model, [prose(rng, 10) + " grx" * (n % 2) for n in range(1000)])]
-    assert [np.mean(scores[1::2]), np.mean(scores[::2])] == pytest.approx([0.6, 0.1], abs=0.04)
+    rates = [np.mean([label for n, label in labels if (n % 3 == 0) == holds]) for holds in (True, False)]
+    assert [np.mean(scores[1::2]), np.mean(scores[::2])] == pytest.approx(rates, abs=0.04)
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.0), ([(0, 0), (1, None)], 0.0), ([(0, 1), (1, 1)], 0.75)])

@@ -57,8 +57,8 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.Array,
 def emphases(examples: DataFrame) -> pa.Table:
     """The `emphasis` of each `term` that goes with a true `label` more than chance explains. That of any other is 1.
 
-    It is a cautious estimate of how many times likelier a positive example is to hold the term. Chance is judged by
-    the log-likelihood ratio (Dunning, 1993), with a bar that rises with the number of terms that are tried.
+    It is a cautious estimate of the odds ratio of the label and the term. Chance is judged by the
+    log-likelihood ratio (Dunning, 1993), with a bar that rises with the number of terms that are tried.
     """
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,7 @@ def emphases(examples: DataFrame) -> pa.Table:
     holders, positive = F.col("holders"), F.col("positive")
     strength = fit(positive, holders) + fit(positives - positive, everyone - holders) - fit(positives, everyone)
     at_least, at_most = (F.sqrt(positive) - CAUTION) ** 2, (F.sqrt(holders - positive) + CAUTION) ** 2
-    emphasis = F.try_divide(at_least * (everyone - positives), at_most * positives)
+    emphasis = F.try_divide(at_least * (everyone - positives - at_most), at_most * (positives - at_least))
     significant = tried.rows.where((positive * everyone > positives * holders) & (strength > math.log(tried.count + 1)))
     return significant.select("term", emphasis.alias("emphasis")).where("emphasis > 1").toArrow().sort_by("term")
 

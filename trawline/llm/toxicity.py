@@ -10,6 +10,7 @@ probability (Platt, 1999).
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -31,7 +32,9 @@ THRESHOLD = 0.3
 # A neighbour weighs its cosine over its cosine distance plus this, so that an identical example does not decide alone.
 DISTANCE_OFFSET = 0.25
 # The weight with which every text is presumed clean, so that a few remote examples cannot condemn it.
-PRESUMPTION = 1.0
+PRESUMPTION = 0.25
+# How far a unanimous vote is believed. Nearer to 1, the first clean neighbour counts for ever more.
+CERTAINTY = 0.9
 
 _EVIDENCE_TYPE = "array<struct<doc_id bigint, cosine double, toxic boolean>>"
 
@@ -59,10 +62,10 @@ class Electorate:
         return Entries(*(column[kept] for column in found))
 
     def votes(self, nearest: Entries, count: int) -> np.ndarray:
-        """For each text, the logarithm of the weight of all its neighbours over that of the clean ones."""
+        """The toxic share of each text's neighbours, weighted by closeness, on a scale that widens towards 1."""
         weights = nearest.values / (1 - nearest.values + DISTANCE_OFFSET)
-        clean = np.bincount(nearest.rows, weights * ~self.labels[nearest.columns], count)
-        return np.log((np.bincount(nearest.rows, weights, count) + PRESUMPTION) / (clean + PRESUMPTION))
+        toxic = np.bincount(nearest.rows, weights * self.labels[nearest.columns], count)
+        return -np.log1p(-CERTAINTY * toxic / (np.bincount(nearest.rows, weights, count) + PRESUMPTION))
 
 
 def _platt_curve(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -82,6 +85,18 @@ def _by_text(rows: np.ndarray, count: int, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=count)).astype(np.int32), values)
 
 
+def _verdicts(space: TermSpace, voters: Electorate, slope: float, intercept: float, texts: pa.Array) -> pa.Array:
+    count, vectors = len(texts), space.unit_vectors(texts)
+    nearest = voters.nearest(vectors, count)
+    scores = sigmoid(slope * voters.votes(nearest, count) + intercept)
+    is_telling, is_shown = vectors.columns < space.emphasised, ranges(0, np.bincount(nearest.rows)) < EVIDENCE
+    terms = _by_text(vectors.rows[is_telling], count, space.vocabulary.take(vectors.columns[is_telling]))
+    rows, shown, cosines = (column[is_shown] for column in nearest)
+    cited = [voters.ids[shown], cosines, voters.labels[shown]]
+    evidence = _by_text(rows, count, pa.StructArray.from_arrays(cited, ["doc_id", "cosine", "toxic"]))
+    return pa.StructArray.from_arrays([scores, terms, evidence], ["score", "terms", "evidence"])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     space: TermSpace
@@ -138,19 +153,8 @@ class ToxicityModel:
         of their ids. A null or empty text, like any that shares no word with an example, has no evidence and the lowest
         score, and equal texts score the same. If no example was toxic, every score is 0. Nothing is shuffled.
         """
-        return map_texts(self.verdicts, f"struct<score double, terms array<string>, evidence {_EVIDENCE_TYPE}>", text)
-
-    def verdicts(self, texts: pa.Array) -> pa.Array:
-        """`assess` for texts that a task holds."""
-        count, vectors, voters = len(texts), self.space.unit_vectors(texts), self.electorate
-        nearest = voters.nearest(vectors, count)
-        scores = sigmoid(self.slope * voters.votes(nearest, count) + self.intercept)
-        is_telling, is_shown = vectors.columns < self.space.emphasised, ranges(0, np.bincount(nearest.rows)) < EVIDENCE
-        terms = _by_text(vectors.rows[is_telling], count, self.space.vocabulary.take(vectors.columns[is_telling]))
-        rows, shown, cosines = (column[is_shown] for column in nearest)
-        cited = [voters.ids[shown], cosines, voters.labels[shown]]
-        evidence = _by_text(rows, count, pa.StructArray.from_arrays(cited, ["doc_id", "cosine", "toxic"]))
-        return pa.StructArray.from_arrays([scores, terms, evidence], ["score", "terms", "evidence"])
+        verdicts = partial(_verdicts, self.space, self.electorate, self.slope, self.intercept)
+        return map_texts(verdicts, f"struct<score double, terms array<string>, evidence {_EVIDENCE_TYPE}>", text)
 
     def keep_clean(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows whose text scores below `threshold`."""
