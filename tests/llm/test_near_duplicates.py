@@ -76,6 +76,7 @@ def test_components_equal_those_of_all_pairs(spark, rule):
 def test_crowds_that_fill_many_tiles_lose_no_link(spark, at_scale, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 17 * near_duplicates.TEXT_WEIGHT)
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BUCKET", 2000)
+    monkeypatch.setattr(near_duplicates, "BLOCKS_PER_GROUP", 3)
     rng, rule = random.Random(3), Similarity(4, 0.85)
     template, passage = prose(rng, 110), prose(rng, 80)
     texts = [edited(rng, template, rng.randrange(1, 6)) for _ in range(300)] + ["a hot copy of one text"] * 200
@@ -91,6 +92,22 @@ def test_crowds_that_fill_many_tiles_lose_no_link(spark, at_scale, monkeypatch):
     assert_same_rows(links, [link for link in between if link[2] < 1])
 
 
+def test_pages_of_one_template_meet_as_sketches_and_not_as_texts(spark, monkeypatch):
+    rng, rule, shipped, tiles = random.Random(5), Similarity(4, 0.85), [], near_duplicates._Candidates.tiles
+
+    def counted(found, seats, report):
+        shipped.append(seats.count())
+        return tiles(found, seats, report)
+
+    monkeypatch.setattr(near_duplicates._Candidates, "tiles", counted)
+    changes = [set(rng.sample(range(200), 4)) for _ in range(1500)]
+    pages = [" ".join(f"p{page}w{n}" if n in own else f"t{n}" for n in range(200)) for page, own in enumerate(changes)]
+    texts = [*pages, f"{pages[0]} again"]
+    found = near_duplicates.duplicate_components(docs_of(spark, texts), rule)
+    assert_same_rows(found.drop("class_id"), brute_force_components(texts, rule))
+    assert 0 < sum(shipped) < len(texts) / 4
+
+
 def test_link_counts_equal_those_of_all_pairs(spark, at_scale):
     texts, rule = [*families(random.Random(4), 40), *["a hot copy of one text"] * 100, None, ""], Similarity()
     partners = Counter(end for link in brute_force_links(texts, rule) for end in link)

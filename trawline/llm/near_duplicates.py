@@ -5,8 +5,9 @@
    link with nothing, and leave here.
 3. The others give up their commonest parts, such as those of boilerplate. Each part that remains puts its text into the
    neighbourhood of the first sketch that has this part, so two texts that link share a neighbourhood.
-4. Neighbourhoods are cut into tiles of bounded size, which fetch their texts, drop pairs by Hamming distance and verify
-   the rest. Candidate pairs never become rows.
+4. Neighbourhoods are cut into blocks of bounded size, whose folded sketches are compared by Hamming distance.
+5. Only a text with a partner that passes this test travels, to the tile of their two blocks, and is verified there.
+   So pages of one template that stay below the threshold meet as sketches alone. Candidate pairs never become rows.
 
 Rows that repeat an id are one document, which links through any of its texts. Rows without an id or without a word link
 with nothing.
@@ -15,13 +16,14 @@ with nothing.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trawline.llm.parity import ShingleSets, Similarity, Sketches, verified_links
+from trawline.llm.parity import ShingleSets, Similarity, Sketches, fold_alike, may_link, verified_links
 from trawline.llm.texts import changes, map_texts, portions, utf8, whole_text
 from trawline.plans.components import followed_by, least_connected_ids
 from trawline.plans.joins import join_summaries, lookup, salted_join, with_group_totals, without
@@ -34,8 +36,11 @@ SHINGLES_PER_BUCKET = 2**19
 # A tile is two blocks. A text weighs its shingles plus a constant, which bounds both the bytes and the pairs of a tile.
 BLOCK_WEIGHT = 2**19
 TEXT_WEIGHT = 2048
+# Sketches are far smaller than texts, so those of this many blocks are screened together.
+BLOCKS_PER_GROUP = 16
 
 _PAIRS = pa.schema({"src": pa.int64(), "dst": pa.int64(), "jaccard": pa.float64()})
+_SEATS = "neighbourhood", "tile", "doc_id", "label"
 
 
 def _summaries(texts: pa.Array, rule: Similarity) -> pa.Array:
@@ -43,8 +48,8 @@ def _summaries(texts: pa.Array, rule: Similarity) -> pa.Array:
     sketches = Sketches.of(sets, rule)
     offsets = np.searchsorted(sketches.texts, np.arange(len(texts) + 1)).astype(np.int32)
     listed = pa.StructArray.from_arrays([sketches.ids, sketches.spare], ["sketch", "spare"])
-    columns = [sets.sizes, *sets.digests.T, pa.ListArray.from_arrays(offsets, listed)]
-    return pa.StructArray.from_arrays(columns, ["n_shingles", "high", "low", "sketches"])
+    columns = [sets.sizes, *sets.digests.T, pa.ListArray.from_arrays(offsets, listed), sets.sketches().cast("binary")]
+    return pa.StructArray.from_arrays(columns, ["n_shingles", "high", "low", "sketches", "folded"])
 
 
 def _mark_shared(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,18 +97,61 @@ def _shared_keys(texts: DataFrame, rule: Similarity, shingles: int) -> DataFrame
     return dealt.groupBy("task", "bucket").applyInArrow(gather, "sketch bigint, key bigint")
 
 
+def _passing_seats(members: pa.Table, rule: Similarity) -> pa.Table:
+    """Screen the `first` group of blocks against the `second`, which may be the same."""
+    members = members.sort_by("block")
+    blocks, groups, sizes, labels = (members[name].to_numpy() for name in ("block", "group", "n_shingles", "label"))
+    folded, starts = fold_alike(members["folded"].combine_chunks()), np.flatnonzero(changes(blocks))
+    second = np.searchsorted(groups, members["second"][0].as_py())
+    seats = [np.empty((0, 2), np.int64)]
+    for start, end in pairwise([*starts, len(members)]):
+        if groups[start] == members["first"][0].as_py() and (rest := max(start, second)) < len(members):
+            is_near = may_link(folded[start:end], sizes[start:end], folded[rest:], sizes[rest:], rule)
+            is_near &= labels[start:end, None] != labels[rest:]
+            later, others = starts[starts >= rest], rest + np.flatnonzero(is_near.any(axis=0))
+            own, met = np.nonzero(np.logical_or.reduceat(is_near, later - rest, axis=1))
+            tiles = blocks[start] << 32 | blocks[np.concatenate((later[met], others))]
+            seats.append(np.column_stack((tiles, np.concatenate((start + own, others)))))
+    tiles, seated = np.unique(np.concatenate(seats), axis=0).T
+    return members.drop_columns("folded").take(seated).append_column("tile", [tiles]).select(_SEATS)
+
+
 @dataclass(frozen=True)
 class _Candidates:
     """All that is known before any pair is verified.
 
-    `classes` has each row's `doc_id`, `n_shingles` and `class_id`. `members` has the `doc_id` and `weight` of the class
-    representatives in each `neighbourhood`, and the number of `blocks` that it fills.
+    `classes` has each row's `doc_id`, `n_shingles` and `class_id`. `members` has the `doc_id`, `sketch` and `weight` of
+    the class representatives in each `neighbourhood`, and the number of `blocks` that it fills. `sketches` has the
+    `n_shingles` and the `folded` bits of each `sketch`.
     """
 
     texts: DataFrame
     rule: Similarity
     classes: DataFrame
     members: Counted
+    sketches: DataFrame
+
+    def screen(self, blocked: DataFrame) -> DataFrame:
+        """The seats of those members that may link with one of another `label`, judging by their sketches.
+
+        Each member lies in one `block` of so many `blocks`, and only pairs that touch the `leading` ones are wanted.
+        """
+
+        def groups(blocks: Column) -> Column:
+            return F.ceil(blocks / BLOCKS_PER_GROUP)
+
+        def in_group_pair(members: pa.Table) -> pa.Table:
+            return _passing_seats(members, rule)
+
+        rule, block, leading, own = self.rule, F.col("block"), F.col("leading"), F.col("group")
+        group = F.when(block < leading, groups(block + 1)).otherwise(groups(leading) + groups(block - leading + 1)) - 1
+        partners = groups(leading) + F.when(block < leading, groups(F.col("blocks") - leading)).otherwise(0)
+        met = lookup(Counted(blocked, self.members.count), self.sketches, "sketch").withColumn("group", group)
+        met = met.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        paired = met.withColumns({"first": F.least(own, "other"), "second": F.greatest(own, "other")})
+        keys = "neighbourhood", "first", "second"
+        dealt = paired.repartition(shuffle_width(blocked.sparkSession), *keys).groupBy(*keys)
+        return stage(dealt.applyInArrow(in_group_pair, ", ".join(f"{name} bigint" for name in _SEATS)))
 
     def tiles(self, seats: DataFrame, report: Callable[[ShingleSets, Similarity, np.ndarray], pa.Table]) -> DataFrame:
         """Report on the texts of each `tile` of each `neighbourhood`, which it knows by their `label`."""
@@ -126,13 +174,13 @@ class _Candidates:
 def _candidates(docs: DataFrame, rule: Similarity) -> _Candidates:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     fields = "n_shingles bigint, high bigint, low bigint, sketches array<struct<sketch bigint, spare bigint>>"
-    summary = map_texts(partial(_summaries, rule=rule), f"struct<{fields}>", "text").alias("summary")
+    summary = map_texts(partial(_summaries, rule=rule), f"struct<{fields}, folded binary>", "text").alias("summary")
     summarised = texts.select("doc_id", summary).select("doc_id", "summary.*")
-    digested = summarised.select("doc_id", "n_shingles", F.struct("high", "low").alias("digest"), "sketches")
+    digested = summarised.select("doc_id", "n_shingles", F.struct("high", "low").alias("digest"), "sketches", "folded")
     rows = stage_counted(digested, shingles=F.sum("n_shingles"))
 
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    grouped = rows.rows.where(takes_part).groupBy("digest", "n_shingles", "sketches")
+    grouped = rows.rows.where(takes_part).groupBy("digest", "n_shingles", "sketches", "folded")
     totals = F.min("doc_id").alias("class_id"), F.count("*").alias("copies")
     distinct = stage_counted(grouped.agg(*totals), most=F.max("copies"))
     class_ids, most = distinct.rows.select("digest", "class_id", "copies"), distinct.measures["most"] or 0
@@ -143,7 +191,8 @@ def _candidates(docs: DataFrame, rule: Similarity) -> _Candidates:
     weight = (F.col("n_shingles") + TEXT_WEIGHT).alias("weight")
     sketches = distinct.rows.select(F.col("class_id").alias("doc_id"), weight, F.inline("sketches"))
     shared = _shared_keys(texts, rule, rows.measures["shingles"] or 0)
-    return _Candidates(texts, rule, stage(classes), _neighbourhoods(sketches, shared))
+    folded = distinct.rows.select(F.explode("sketches.sketch").alias("sketch"), "n_shingles", "folded")
+    return _Candidates(texts, rule, stage(classes), _neighbourhoods(sketches, shared), folded)
 
 
 def _neighbourhoods(sketches: DataFrame, shared: DataFrame) -> Counted:
@@ -156,17 +205,15 @@ def _neighbourhoods(sketches: DataFrame, shared: DataFrame) -> Counted:
     members = kept.select("neighbourhood", "doc_id", "sketch", "weight").distinct()
     totals = {"members": F.count("*"), "blocks": F.ceil(F.sum("weight") / BLOCK_WEIGHT)}
     sized = with_group_totals(members, "neighbourhood", "doc_id", **totals).where("members > 1")
-    return stage_counted(sized.select("neighbourhood", "doc_id", "weight", "blocks"), most_blocks=F.max("blocks"))
+    return stage_counted(sized.drop("members"), most_blocks=F.max("blocks"))
 
 
 def _block(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
-def _paired_with(own: Column, partners: Column, blocks: Column) -> Column:
-    """One row for each tile that pairs the block `own` with another of the first `partners` blocks."""
-    others = F.filter(F.sequence(F.lit(0), partners - 1), lambda other: (other != own) | (blocks == 1))
-    return F.explode(F.transform(others, lambda other: F.least(own, other) * blocks + F.greatest(own, other)))
+def _in_blocks(found: _Candidates, leading: Column) -> DataFrame:
+    return found.members.rows.withColumns({"block": _block("blocks"), "leading": leading, "label": F.col("doc_id")})
 
 
 def _spanning_links(sets: ShingleSets, rule: Similarity, labels: np.ndarray) -> pa.Table:
@@ -184,10 +231,8 @@ def _all_links(sets: ShingleSets, rule: Similarity, labels: np.ndarray) -> pa.Ta
 
 
 def _links_to_first_block(found: _Candidates) -> DataFrame:
-    """Pair each block with the first of its neighbourhood. That is every pair unless there are over two blocks."""
-    own, blocks = _block("blocks"), F.col("blocks")
-    tile = _paired_with(own, F.when(own == 0, blocks).otherwise(1), blocks)
-    return found.tiles(found.members.rows.select("*", tile.alias("tile"), F.expr("doc_id AS label")), _spanning_links)
+    """Compare all pairs in neighbourhoods of one or two blocks, and in larger ones each block with the first."""
+    return found.tiles(found.screen(_in_blocks(found, F.expr("if(blocks > 2, 1, blocks)"))), _spanning_links)
 
 
 def _links_of_outsiders(found: _Candidates, labels: DataFrame) -> DataFrame:
@@ -207,8 +252,8 @@ def _links_of_outsiders(found: _Candidates, labels: DataFrame) -> DataFrame:
     inner, outer, is_inside = F.col("inner"), F.col("outer"), F.col("label") == F.col("main")
     divided = join_summaries(crowded, camps.where(outer > 0), "neighbourhood", "members", "doc_id")
     own = F.when(is_inside, outer + _block(inner)).otherwise(_block(outer))
-    tile = _paired_with(own, F.when(is_inside, outer).otherwise(outer + inner), outer + inner)
-    return found.tiles(divided.withColumn("tile", tile), _spanning_links)
+    blocked = stage(divided.withColumns({"block": own, "leading": outer, "blocks": outer + inner}))
+    return found.tiles(found.screen(blocked), _spanning_links)
 
 
 def _components(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -237,8 +282,7 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
     Exact copies are not expanded, but n different texts that all link do make n * (n - 1) / 2 rows.
     """
     found = _candidates(docs, rule)
-    tile = _paired_with(_block("blocks"), F.col("blocks"), F.col("blocks"))
-    seats = found.members.rows.select("*", tile.alias("tile"), F.expr("doc_id AS label"))
+    seats = found.screen(_in_blocks(found, F.col("blocks")))
     return found.tiles(seats, _all_links).distinct(), found.classes.drop("n_shingles")
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from trawline.llm.texts import GOLDEN, Words, changes, offsets_of, owners_of, ranges
+from trawline.llm.texts import GOLDEN, Words, changes, offsets_of, owners_of, ranges, utf8
 
 # Each size band reaches at least this many times as far as the one before.
 BAND_GROWTH = Fraction(3, 2)
@@ -27,6 +27,7 @@ BAND_GROWTH = Fraction(3, 2)
 PARTS_PER_DIFFERENCE = 1.5
 EXTRA_PARTS = 12
 FOLDED_BITS_PER_SHINGLE = 4
+WORDS_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -89,13 +90,38 @@ class ShingleSets:
         """Two 64-bit numbers for each set that equal sets share."""
         return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, self.members)), np.int64).reshape(-1, 2)
 
+    def sketches(self) -> pa.Array:
+        """Each set's sketch as bytes, folded to a width that suits its size. Widths are powers of two."""
+        words = 1 << np.frexp(FOLDED_BITS_PER_SHINGLE * self.sizes // 64)[1].astype(np.int64)
+        firsts = offsets_of(words)
+        bits = self.hashes.view(np.int64) & np.repeat(64 * words - 1, self.sizes)
+        bits += np.repeat(64 * firsts[:-1], self.sizes)
+        packed = np.zeros(firsts[-1], np.int64)
+        np.bitwise_xor.at(packed, bits >> 6, 1 << (bits & 63))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, *map(pa.py_buffer, (8 * firsts, packed))])
+
     def folded(self) -> np.ndarray:
-        """The sketches, folded to one width that suits the mean size, as rows of 64-bit words."""
-        width = 64 * (1 + FOLDED_BITS_PER_SHINGLE * len(self.hashes) // (64 * len(self.sizes)))
-        bits = owners_of(self.sizes) * width + (self.hashes % np.uint64(width)).astype(np.int64)
-        words = np.zeros(len(self.sizes) * width // 64, np.uint64)
-        np.bitwise_xor.at(words, bits >> 6, np.uint64(1) << (bits & 63).astype(np.uint64))
-        return words.reshape(len(self.sizes), -1)
+        return fold_alike(self.sketches())
+
+
+def fold_alike(sketches: pa.Array) -> np.ndarray:
+    """Sketches folded further to the width of the narrowest, as rows of 64-bit words."""
+    data, offsets = utf8(sketches)
+    width = np.diff(offsets).min()
+    return np.bitwise_xor.reduceat(data.view(np.uint64).reshape(-1, width // 8), offsets[:-1] // width)
+
+
+def may_link(
+    some: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray, rule: Similarity
+) -> np.ndarray:
+    """A matrix of the pairs that neither their sizes nor the Hamming distance of their folded sketches rule out."""
+    distances = np.zeros((len(some), len(others)), np.int32)
+    step = WORDS_AT_ONCE // distances.size + 1
+    for start in range(0, some.shape[1], step):
+        differing = some.T[start : start + step, :, None] ^ others.T[start : start + step, None].copy()
+        distances += np.bitwise_count(differing).sum(axis=0, dtype=np.int32)
+    sizes = sizes[:, None]
+    return np.maximum(distances, np.abs(sizes - other_sizes)) <= rule.allowed_difference(sizes + other_sizes)
 
 
 @dataclass(frozen=True)
