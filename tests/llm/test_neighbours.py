@@ -1,13 +1,16 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 from tests.llm.corpus import data_dir, stored_rows, with_clashing_columns
+from tests.support.meters import shuffling
 from tests.support.rows import assert_same_rows, frame, tuples
-from trawline.llm import neighbours, queries
-from trawline.llm.multi_index import MultiIndex, learn_rotation
+from trawline.llm import multi_index, neighbours, queries, recall
+from trawline.llm.multi_index import MultiIndex, learn_rotation, pack_codes
+from trawline.plans.staging import Counted
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -20,17 +23,35 @@ def brute_force(matrix, query_ids, k):
 
 
 @pytest.mark.parametrize(("count", "bits"), [(1, 8), (300, 21), (5000, 64), (2000, 128)])
-def test_probing_retrieves_exactly_the_codes_within_a_radius(count, bits):
-    codes = np.random.default_rng(1).random((count, bits)) < 0.3
-    index = MultiIndex(codes)
-    for radius in range(0, bits + 2, 3):
-        query = codes[radius % count] ^ (np.arange(bits) == radius % 5)
-        assert index.within(query, radius).tolist() == np.flatnonzero((codes != query).sum(axis=1) <= radius).tolist()
-
-
-def test_a_small_radius_probes_few_codes():
-    codes = np.random.default_rng(1).random((16_000, 128)) < 0.5
-    assert len(MultiIndex(codes).probe(codes[0], -1, 20)) < len(codes) / 10
+def test_probing_retrieves_exactly_the_codes_within_a_radius(spark, monkeypatch, count, bits):
+    for name, value in {"SHARD_BITS": 8, "MAX_CELL_CODES": 200, "PAIRS_AT_ONCE": 3000}.items():
+        monkeypatch.setattr(multi_index, name, value)
+    codes, radii = np.random.default_rng(1).random((count, bits)) < 0.3, np.arange(0, bits + 2, 3)
+    asked = codes[radii % count] ^ (np.arange(bits) == radii[:, None] % 5)
+    stored = spark.createDataFrame(pa.table({"row": np.arange(count), "code": pack_codes(codes)}))
+    searches = spark.createDataFrame(pa.table({"query": radii, "code": pack_codes(asked), "radius": radii}))
+    found = MultiIndex.build(Counted(stored, count), bits).search(searches)
+    query, row = np.nonzero((codes != asked[:, None]).sum(axis=2) <= radii[:, None])
+    assert {(radius, row) for radius, rows in tuples(found) for row in rows} == set(zip(radii[query], row))
+
+
+def test_a_small_radius_probes_few_shards_of_a_large_index():
+    substrings = multi_index.Substrings.suiting(256, 100_000_000)
+    query = pa.record_batch({"code": pack_codes(np.ones((1, 256), bool)), "radius": [17]})
+    shards = substrings.tables * 2 ** (substrings.width - substrings.local)
+    assert sum(map(len, substrings.probes(query))) < shards / 100
+
+
+def test_on_clustered_vectors_the_shuffle_grows_with_the_rows(spark):
+    rng, shuffled = np.random.default_rng(2), []
+    for count in (5000, 20_000):
+        matrix = rng.standard_normal((count, 32)) + 4 * rng.standard_normal((count // 25, 32)).repeat(25, axis=0)
+        vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
+        with shuffling(spark) as meter:
+            found = tuples(neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 5))
+        assert len(found) == count // 4 and all(query // 25 == other // 25 for query, _, other, _ in found)
+        shuffled.append(meter.bytes)
+    assert 3 < shuffled[1] / shuffled[0] < 4.5
 
 
 def test_the_learned_rotation_keeps_angles_and_loses_less_than_a_random_one():
@@ -44,22 +65,24 @@ def test_the_learned_rotation_keeps_angles_and_loses_less_than_a_random_one():
 @pytest.mark.parametrize("cluster_pull", [0.0, 3.0])
 def test_recall_over_several_blocks(spark, monkeypatch, cluster_pull):
     monkeypatch.setattr(neighbours, "BLOCK_VALUES", 2**16)
-    monkeypatch.setattr(neighbours, "MIN_QUERY_BLOCK_VALUES", 2**12)
+    monkeypatch.setattr(recall, "BLOCK_VALUES", 2**16)
+    monkeypatch.setattr(recall, "MIN_QUERY_BLOCK_VALUES", 2**12)
+    monkeypatch.setattr(multi_index, "SHARD_BITS", 11)
     rng = np.random.default_rng(1)
     matrix = rng.standard_normal((6000, 32)) + cluster_pull * rng.standard_normal((20, 32))[np.arange(6000) % 19]
     vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
     asked = vectors.where("vec_id % 20 = 0")
     found = neighbours.nearest_neighbours(vectors, asked, 5)
     _, truth = brute_force(matrix, range(0, 6000, 20), 5)
-    recall = len(truth & set(tuples(found.select("query_id", "vec_id")))) / len(truth)
-    assert recall >= 0.95 and neighbours.measure_recall(found, vectors, asked, 5) == recall
+    share = len(truth & set(tuples(found.select("query_id", "vec_id")))) / len(truth)
+    assert share >= 0.95 and recall.measure_recall(found, vectors, asked, 5) == share
 
 
 def test_query_blocks_are_full_unless_cores_would_idle():
     full = neighbours.BLOCK_VALUES
-    assert neighbours.block_counts(5000 * full - 1, 100 * full - 1, cores=4000) == (5000, 100)
-    assert neighbours.block_counts(4 * full - 1, full - 1, cores=8) == (4, 8)
-    assert neighbours.block_counts(0, 0, cores=8) == (1, 1)
+    assert recall.block_counts(5000 * full - 1, 100 * full - 1, cores=4000) == (5000, 100)
+    assert recall.block_counts(4 * full - 1, full - 1, cores=8) == (4, 8)
+    assert recall.block_counts(0, 0, cores=8) == (1, 1)
 
 
 def test_every_task_gets_equally_many_pairs_of_blocks(spark, monkeypatch):
@@ -69,10 +92,9 @@ def test_every_task_gets_equally_many_pairs_of_blocks(spark, monkeypatch):
         yield np.array([0]), np.array([float(TaskContext.get().partitionId())])
         yield from [(np.empty(0, np.int64), np.empty(0))] * (len(query_units) - 1)
 
-    monkeypatch.setattr(neighbours, "block_counts", lambda *_: (6, 4))
-    monkeypatch.setattr(neighbours, "_probe", name_the_task)
-    vectors = frame(spark, [(n, [1.0, float(n)]) for n in range(200)], VECTORS)
-    found = neighbours.nearest_neighbours(vectors, vectors, 6)
+    monkeypatch.setattr(recall, "block_counts", lambda *_: (6, 4))
+    vectors = Counted(frame(spark, [(n, [1.0, float(n)]) for n in range(200)], VECTORS), 200)
+    found = recall._search_blocks(vectors, vectors, 2, 6, name_the_task)
     assert dict(tuples(found.groupBy("score").count())) == dict.fromkeys(range(8), 3)
 
 
@@ -87,6 +109,13 @@ def test_ties_unusable_vectors_and_too_few_candidates(spark):
     assert neighbours.nearest_neighbours(vectors, nothing, 5).collect() == []
 
 
+def test_one_very_long_vector_is_compared_whole(spark):
+    rows = [(n, [1.0, n / 50]) for n in range(1, 40)] + [(0, [1.0, *[0.0] * 2998, 0.01])]
+    vectors = frame(spark, rows, VECTORS)
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 0"), 1, code_bits=64)
+    assert_same_rows(found, [(0, 1, 1, 1 / math.hypot(1, 0.01) / math.hypot(1, 0.02))])
+
+
 def test_copies_of_one_vector_are_found_by_least_id(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_VALUES", 1000)
     vectors = frame(spark, [(n, [0.1, 0.7, 0.3]) for n in range(2000)], VECTORS)

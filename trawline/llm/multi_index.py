@@ -1,13 +1,32 @@
-"""Binary codes for vectors, and exact Hamming range search over them by multi-index hashing."""
+"""Binary codes for vectors, and exact Hamming range search over them by multi-index hashing.
 
-import math
+There is one hash table for each of m substrings of the codes (Norouzi, Punjani and Fleet, 2012). If two codes differ in
+at most r = a * m + b bits, then by the pigeonhole principle one of the first b + 1 substrings differs in at most a
+bits, or one of the others in at most a - 1. So a search probes only the buckets that lie so near to its substrings.
+
+The tables are spread over the cluster. A *shard* holds the buckets of one table whose keys begin alike, and a query
+goes only to the shards that begin within its reach. An overfull shard is divided into several cells.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trawline.llm.texts import offsets_of, ranges
+from trawline.llm.cells import Responder, meet_in_cells, shares
+from trawline.llm.texts import changes, offsets_of, owners_of, ranges, utf8
+from trawline.plans.staging import Counted, stage
 
 ROTATION_STEPS = 30
-MAX_SUBSTRING_BITS = 16
+# The logarithms of the codes in a bucket and in a shard, if they are evenly spread, and how overfull a cell may be.
+BUCKET_BITS, SHARD_BITS = 1, 16
+MAX_CELL_CODES = 2**18
+MIN_SUBSTRING_BITS, MAX_SUBSTRING_BITS = 8, 40
+PAIRS_AT_ONCE = 2**17
 
 
 def learn_rotation(units: np.ndarray, bits: int) -> np.ndarray:
@@ -24,54 +43,137 @@ def learn_rotation(units: np.ndarray, bits: int) -> np.ndarray:
     return rotation
 
 
-def _packed(bits: np.ndarray) -> np.ndarray:
-    filler = np.zeros((len(bits), -bits.shape[1] % 64), bool)
-    return np.packbits(np.hstack((bits, filler)), axis=1).view(np.uint64)
-
-
+def pack_codes(bits: np.ndarray) -> pa.Array:
+    """The rows of a boolean matrix as bytes, padded to whole 64-bit words."""
+    packed = np.packbits(np.hstack((bits, np.zeros((len(bits), -bits.shape[1] % 64), bool))), axis=1)
+    return pa.Array.from_buffers(pa.binary(packed.shape[1]), len(packed), [None, pa.py_buffer(packed)]).cast("binary")
+
+
+def _first_cell() -> Column:
+    return F.shiftleft("shard", 24)
+
+
+def _flips(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """All masks of so many bits, those that set the fewest first, and how many set at most each number."""
+    weights = np.bitwise_count(np.arange(2**bits))
+    return np.argsort(weights, kind="stable"), np.cumsum(np.bincount(weights))
+
+
+@dataclass(frozen=True)
+class Substrings:
+    """Codes of `bits` are cut into keys of `width` bits. The last `local` of those choose a bucket within a shard."""
+
+    bits: int
+    width: int
+    local: int
+
+    @classmethod
+    def suiting(cls, bits: int, codes: int) -> Self:
+        width = min(max(codes.bit_length() - BUCKET_BITS, MIN_SUBSTRING_BITS), MAX_SUBSTRING_BITS, bits)
+        return cls(bits, width, min(width, SHARD_BITS - BUCKET_BITS))
+
+    @property
+    def tables(self) -> int:
+        return self.bits // self.width
+
+    def words(self, codes: pa.Array) -> np.ndarray:
+        return utf8(codes)[0].view(np.uint64).reshape(len(codes), -(-self.bits // 64))
+
+    def keys(self, codes: pa.Array) -> np.ndarray:
+        """The key of each code in each table, led by the number of the table."""
+        bits = np.unpackbits(self.words(codes).view(np.uint8), axis=1)[:, : self.tables * self.width]
+        keys = bits.reshape(len(codes), self.tables, self.width) @ (1 << np.arange(self.width))
+        return np.arange(self.tables) << self.width | keys
+
+    def probes(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Each query for each `shard` within its reach, with its `bucket` there and how many `flips` it has left."""
+        keys, (masks, within) = self.keys(queries["code"]).ravel(), _flips(self.width - self.local)
+        budgets = ((queries["radius"].to_numpy()[:, None] - np.arange(self.tables)) // self.tables).ravel()
+        counts = np.where(budgets < 0, 0, within[np.clip(budgets, 0, len(within) - 1)])
+        for some in shares(counts, PAIRS_AT_ONCE):
+            asking, mask = some.start + owners_of(counts[some]), masks[ranges(0, counts[some])]
+            shards, buckets = np.divmod(keys[asking], 2**self.local)
+            placed = {"shard": shards ^ mask, "bucket": buckets, "flips": budgets[asking] - np.bitwise_count(mask)}
+            repeated = queries.take(asking // self.tables)
+            yield pa.record_batch(dict(zip(repeated.column_names, repeated.columns)) | placed)
+
+
+class _Cell:
+    """The buckets of one shard, or a share of their codes."""
+
+    def __init__(self, entries: pa.Table, substrings: Substrings):
+        buckets = entries["bucket"].to_numpy()
+        order = np.lexsort((entries["row"].to_numpy(), buckets))
+        self._rows, self._substrings = entries["row"].to_numpy()[order], substrings
+        self._words = substrings.words(entries["code"].combine_chunks())[order].T.copy()
+        self._sizes = np.bincount(buckets, minlength=2**substrings.local)
+        self._starts, (self._masks, self._within) = offsets_of(self._sizes), _flips(substrings.local)
+
+    def search(self, probes: pa.RecordBatch, nearest: int | None) -> Iterator[pa.RecordBatch]:
+        """The `rows` that each `query` finds within its radius, or only the `nearest` of all that it probes."""
+        queries, radii, own = (probes[name].to_numpy() for name in ("query", "radius", "bucket"))
+        words = self._substrings.words(probes["code"]).T.copy()
+        counts = self._within[np.minimum(probes["flips"].to_numpy(), self._substrings.local)]
+        for some in shares(counts, PAIRS_AT_ONCE):
+            visitors = some.start + owners_of(counts[some])
+            buckets = own[visitors] ^ self._masks[ranges(0, counts[some])]
+            sizes = self._sizes[buckets]
+            for part in shares(sizes, PAIRS_AT_ONCE):
+                asking, found = np.repeat(visitors[part], sizes[part]), ranges(self._starts[buckets[part]], sizes[part])
+                distances = np.zeros(len(found), np.int32)
+                for stored, asked in zip(self._words, words):
+                    distances += np.bitwise_count(stored[found] ^ asked[asking])
+                if nearest is None:
+                    kept = distances <= radii[asking]
+                else:
+                    kept = np.lexsort((distances, asking))[ranges(0, np.bincount(asking)) < nearest]
+                firsts = np.flatnonzero(changes(asking[kept]))
+                bounds = np.append(firsts, len(asking[kept])).astype(np.int32)
+                rows = pa.ListArray.from_arrays(bounds, self._rows[found[kept]])
+                yield pa.record_batch({"query": queries[asking[kept][firsts]], "rows": rows})
+
+
+@dataclass(frozen=True)
 class MultiIndex:
-    """One hash table for each of m substrings of the codes (Norouzi, Punjani and Fleet, 2012).
-
-    If two codes differ in at most r = a * m + b bits, then by the pigeonhole principle one of the first b + 1
-    substrings differs in at most a bits, or one of the others in at most a - 1. So raising the radius to r takes only
-    the buckets of table b that lie exactly a bits from the query's substring.
-    """
-
-    def __init__(self, codes: np.ndarray):
-        """Index the rows of a boolean matrix. Substrings are so long that a bucket holds a few codes."""
-        count, self.bits = codes.shape
-        self.tables = math.ceil(self.bits / min(max(count.bit_length() - 3, 4), MAX_SUBSTRING_BITS))
-        widths = np.array([len(part) for part in np.array_split(np.arange(self.bits), self.tables)])
-        self._first_bits, self._place_values = offsets_of(widths)[:-1], (1 << ranges(0, widths)).astype(np.uint16)
-        self._first_buckets = offsets_of(1 << widths)
-        self._words = _packed(codes).T.copy()
-
-        buckets = (self._substrings(codes) + self._first_buckets[:-1]).ravel()
-        self._rows = np.argsort(buckets, kind="stable") // self.tables
-        self._sizes = np.bincount(buckets, minlength=self._first_buckets[-1])
-        self._starts = offsets_of(self._sizes)
-
-        tables, flips = np.repeat(np.arange(self.tables), 1 << widths), ranges(0, 1 << widths)
-        radii = np.bitwise_count(flips).astype(np.int64) * self.tables + tables
-        order = np.argsort(radii, kind="stable")
-        self._probe_tables, self._probe_flips = tables[order], flips[order]
-        self._first_probes = np.searchsorted(radii[order], np.arange(self.bits + 2))
-
-    def _substrings(self, codes: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(codes * self._place_values, self._first_bits, axis=-1, dtype=np.int64)
-
-    def probe(self, code: np.ndarray, beyond: int, radius: int) -> np.ndarray:
-        """The rows, with repeats, of the buckets that a search within `radius` adds to one within `beyond`."""
-        probes = slice(self._first_probes[beyond + 1], self._first_probes[radius + 1])
-        tables = self._probe_tables[probes]
-        buckets = self._first_buckets[tables] + (self._substrings(code)[tables] ^ self._probe_flips[probes])
-        return self._rows[ranges(self._starts[buckets], self._sizes[buckets])]
-
-    def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        differences = (column[rows] ^ word for column, word in zip(self._words, _packed(code[None])[0]))
-        return sum(map(np.bitwise_count, differences), np.zeros(len(rows), np.int32))
-
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """All rows whose code differs from `code` in at most `radius` bits, in ascending order."""
-        rows = np.unique(self.probe(code, -1, min(radius, self.bits)))
-        return rows[self.distances(code, rows) <= radius]
+    """The stored `entries` of all tables, and the number of `cells` of each `shard` that has any."""
+
+    entries: DataFrame
+    shards: DataFrame
+    substrings: Substrings
+
+    @classmethod
+    def build(cls, codes: Counted, bits: int) -> Self:
+        """Index a stored table of each `row` and its `code` from `pack_codes`."""
+        substrings = Substrings.suiting(bits, codes.count)
+
+        def keys(packed: pa.Array) -> pa.Array:
+            bounds = np.arange(len(packed) + 1, dtype=np.int32) * substrings.tables
+            return pa.ListArray.from_arrays(bounds, substrings.keys(packed).ravel())
+
+        keyed = stage(codes.rows.select("row", "code", F.arrow_udf(keys, "array<bigint>")("code").alias("keys")))
+        place = {"shard": F.shiftright("key", substrings.local), "bucket": F.col("key") % 2**substrings.local}
+        entries = keyed.select("row", "code", F.explode("keys").alias("key")).withColumns(place).drop("key")
+        shards = stage(entries.groupBy("shard").agg(F.ceil(F.count("*") / MAX_CELL_CODES).alias("cells")))
+        cell = (_first_cell() + F.pmod(F.xxhash64("row"), "cells")).alias("cell")
+        return cls(entries.join(shards, "shard").select("row", "code", "bucket", cell), shards, substrings)
+
+    def search(self, queries: DataFrame, nearest: int | None = None) -> DataFrame:
+        """Lists of `rows` for each `query`, which together hold every code within `radius` of its `code` and no other.
+
+        With `nearest` they hold instead the nearest few codes of each cell that such a search probes, however far.
+        A row may be listed once for each table.
+        """
+        substrings = self.substrings
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (probes for batch in batches for probes in substrings.probes(batch))
+
+        def prepare(entries: pa.Table) -> Responder:
+            held = _Cell(entries, substrings)
+            return lambda probes: held.search(probes, nearest)
+
+        fields = "query bigint, code binary, radius int, shard bigint, bucket bigint, flips bigint"
+        probes = queries.select("query", "code", F.col("radius").cast("int")).mapInArrow(probe, fields)
+        cell = F.explode(F.sequence(_first_cell(), _first_cell() + F.col("cells") - 1))
+        sent = probes.join(self.shards, "shard").withColumn("cell", cell)
+        return meet_in_cells(self.entries, sent.drop("shard", "cells"), prepare, "query bigint, rows array<bigint>")

@@ -1,138 +1,79 @@
-"""Approximate nearest neighbours by cosine: binary codes, multi-index hashing, and exact reranking.
+"""Approximate nearest neighbours by cosine: binary codes, one distributed multi-index, and exact reranking.
 
-Vectors and queries are each dealt into blocks of bounded size by a hash of their id, so copies of one vector spread
-evenly. A task indexes one block of vectors and searches it for one block of queries; only each query's best rows in
-that block leave the task.
+Every vector is encoded once. Only codes go into the index, and floats meet only for the pairs that it returns.
 
-No fixed radius suits all data. Codes at an angle t differ in each bit with a chance of about t / pi, so a query widens
-its Hamming radius until it would probably hold anything nearer than the k-th best found. That is quick where
-neighbours are close; where all vectors are nearly orthogonal it keeps its recall by probing most of the block.
+No fixed radius suits all data. Codes at an angle t differ in each bit with a chance of about t / pi. So a query first
+scouts its own buckets for any k neighbours, further out if it must, and then retrieves every code within the radius
+that would probably hold anything nearer than the k-th of them. That is quick where neighbours are close. Where all
+vectors are nearly orthogonal it keeps its recall by probing most buckets, though it still reranks few vectors.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trawline.llm.cells import Responder, meet_in_cells, shares
 from trawline.llm.examples import bounded_sample
-from trawline.llm.multi_index import MultiIndex, learn_rotation
+from trawline.llm.multi_index import MultiIndex, learn_rotation, pack_codes
+from trawline.llm.texts import ranges
+from trawline.llm.vectors import BLOCK_VALUES, cosines_of, unit_vectors, usable_vectors
+from trawline.plans.compute import spread_rows
 from trawline.plans.ordering import top_k
-from trawline.plans.staging import Counted
-from trawline.session import shuffle_width
+from trawline.plans.staging import Counted, stage, stage_counted
 
-CODE_BITS = 128
+CODE_BITS = 256
 # The standard deviations by which the radius exceeds the expected distance of the k-th best; 2 misses about 2% of them.
 CAUTION = 2.0
 TRAINING_VECTORS = 8192
-# The components of a full block, and the fewest for which a block of queries is worth building an index.
-BLOCK_VALUES = 2**20
-MIN_QUERY_BLOCK_VALUES = 2**16
-TASKS_PER_CORE = 4
-
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-# From unit vectors, unit queries and marks on the rows that each query skips: the best rows and cosines of each query.
-Search = Callable[[np.ndarray, np.ndarray, Iterator[np.ndarray]], Iterator[tuple[np.ndarray, np.ndarray]]]
-
-
-def _usable(vectors: DataFrame) -> Counted:
-    """The vectors that take part, counted, with the greatest number of `dimensions`."""
-    is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
-    rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(is_usable)
-    count, dimensions = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    return Counted(rows, count, {"dimensions": dimensions or 1})
-
-
-def _units(embeddings: pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """A matrix of the vectors, padded with zeros and scaled to length 1, in double precision."""
-    lengths = pc.list_value_length(embeddings).to_numpy()
-    matrix = np.zeros((len(lengths), dimensions))
-    matrix[np.arange(dimensions) < lengths[:, None]] = pc.list_flatten(embeddings).to_numpy()
-    # Scaling by a power of two is exact, and keeps the squares of huge and tiny components in range.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.sqrt(np.square(matrix).sum(axis=1, keepdims=True))
-
-
-def _best(units: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    # Unlike a matrix product, this sum gives equal vectors equal cosines wherever they lie.
-    cosines = (units[rows] * query).sum(axis=1)
-    order = np.lexsort((rows, -cosines))[:k]
-    return rows[order], cosines[order]
-
-
-def _scan(k: int, units: np.ndarray, queries: np.ndarray, skipped: Iterator[np.ndarray]) -> Iterator[tuple]:
-    return (_best(units, np.flatnonzero(~is_own), query, k) for query, is_own in zip(queries, skipped))
-
-
-def _probe(
-    k: int, rotation: np.ndarray, caution: float, units: np.ndarray, queries: np.ndarray, skipped: Iterator[np.ndarray]
-) -> Iterator[tuple]:
-    index = MultiIndex(units @ rotation > 0)
-
-    def radius_for(cosines: np.ndarray) -> int:
-        if len(cosines) < k:
-            return index.bits
-        flip = math.acos(min(max(cosines[-1], -1.0), 1.0)) / math.pi
-        return min(math.ceil(index.bits * flip + caution * math.sqrt(index.bits * flip * (1 - flip))), index.bits)
-
-    for query, code, is_met in zip(queries, queries @ rotation > 0, skipped):
-        best, cosines, searched = np.empty(0, np.int64), np.empty(0), -1
-        while searched < (radius := radius_for(cosines)):
-            wider = min(radius, searched + index.tables)
-            is_found = np.zeros(len(units), bool)
-            is_found[index.probe(code, searched, wider)] = True
-            rows = np.flatnonzero(is_found & ~is_met)
-            is_met, searched = is_met | is_found, wider
-            near = rows[index.distances(code, rows) <= radius]
-            best, cosines = _best(units, np.concatenate((best, near)), query, k)
-        yield best, cosines
-
-
-def block_counts(vector_values: int, query_values: int, cores: int) -> tuple[int, int]:
-    """Into how many blocks vectors and queries with so many components in all are dealt.
-
-    Each block of queries costs another shuffle and index of all vectors, so those blocks are full unless cores idle.
-    """
-    vector_blocks = 1 + vector_values // BLOCK_VALUES
-    to_fill_cores = min(math.ceil(TASKS_PER_CORE * cores / vector_blocks), 1 + query_values // MIN_QUERY_BLOCK_VALUES)
-    return vector_blocks, max(1 + query_values // BLOCK_VALUES, to_fill_cores)
-
-
-def _search_blocks(vectors: Counted, queries: Counted, dimensions: int, k: int, search: Search) -> DataFrame:
-    def in_block(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        if not len(asked) or not len(stored):
-            return _HITS.empty_table()
-        stored = stored.sort_by("vec_id")
-        ids, query_ids = stored["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-        units, query_units = _units(stored["embedding"], dimensions), _units(asked["embedding"], dimensions)
-        rows, cosines = zip(*search(units, query_units, (ids == query_id for query_id in query_ids)))
-        askers = np.repeat(query_ids, [len(some) for some in rows])
-        return pa.table([askers, ids[np.concatenate(rows)], np.concatenate(cosines)], schema=_HITS)
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
-
-    cores = vectors.rows.sparkSession.sparkContext.defaultParallelism
-    vector_blocks, query_blocks = block_counts(vectors.count * dimensions, queries.count * dimensions, cores)
-    stored = vectors.rows.select("*", own(vector_blocks).alias("block"), every(query_blocks).alias("query_block"))
-    asked = queries.rows.select("*", every(vector_blocks).alias("block"), own(query_blocks).alias("query_block"))
-    # A pair of blocks is small but slow, so pairs are dealt out in turn: a hash would give some tasks several times
-    # their share, and adaptive execution would merge partitions by size.
-    tasks = min(vector_blocks * query_blocks, shuffle_width(stored.sparkSession))
-    task = ((F.col("block") * query_blocks + F.col("query_block")) % tasks).cast("int")
-    dealt = (side.withColumn("task", task).repartitionById(tasks, "task") for side in (asked, stored))
-    asked, stored = (side.groupBy("task", "block", "query_block") for side in dealt)
-    hits = asked.cogroup(stored).applyInArrow(in_block, "query_id bigint, vec_id bigint, score double")
-    return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+# A query scouts this many times as far until its radius is within as many times what it has scouted.
+WIDENING = 3
+
+
+@dataclass(frozen=True)
+class _Reranker:
+    """Exact cosines between stored `queries` and `vectors`. Vectors stay in their blocks, and queries visit them."""
+
+    vectors: Counted
+    queries: DataFrame
+    dimensions: int
+    k: int
+
+    def best(self, candidates: DataFrame) -> DataFrame:
+        """From lists of `rows` for each `query`, at least its `k` best, with `vec_id`, `query_id` and `score`."""
+        dimensions, k = self.dimensions, self.k
+
+        def prepare(block: pa.Table) -> Responder:
+            block = block.sort_by("row")
+            rows, ids = block["row"].to_numpy(), block["vec_id"].to_numpy()
+            units = unit_vectors(block["embedding"], dimensions)
+
+            def respond(visits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+                for some in shares(pc.list_value_length(visits["rows"]).to_numpy(), BLOCK_VALUES // dimensions + 1):
+                    lists, query_ids = visits["rows"][some], visits["vec_id"][some].to_numpy()
+                    firsts, ends = (np.searchsorted(rows, lists.flatten(), side) for side in ("left", "right"))
+                    asking = np.repeat(pc.list_parent_indices(lists).to_numpy(), ends - firsts)
+                    found = ranges(firsts, ends - firsts)
+                    is_other = ids[found] != query_ids[asking]
+                    asking, found = asking[is_other], found[is_other]
+                    scores = cosines_of(units[found], unit_vectors(visits["embedding"][some], dimensions)[asking])
+                    kept = np.lexsort((ids[found], -scores, asking))[ranges(0, np.bincount(asking)) < k]
+                    askers = {"query": visits["query"][some].take(asking[kept]), "query_id": query_ids[asking[kept]]}
+                    yield pa.record_batch(askers | {"vec_id": ids[found[kept]], "score": scores[kept]})
+
+            return respond
+
+        block = F.pmod("row", F.lit(1 + self.vectors.count * dimensions // BLOCK_VALUES)).alias("cell")
+        pairs = candidates.select("query", F.explode("rows").alias("row"))
+        visits = pairs.groupBy("query", block).agg(F.collect_set("row").alias("rows")).join(self.queries, "query")
+        stored = self.vectors.rows.select("row", "vec_id", "embedding", block)
+        schema = "query bigint, query_id bigint, vec_id bigint, score double"
+        return meet_in_cells(stored, visits.drop("code"), prepare, schema)
 
 
 def nearest_neighbours(
@@ -147,23 +88,53 @@ def nearest_neighbours(
 
     Both tables have a `vec_id` and an `embedding`. A query never finds its own id, gets all vectors if there are fewer
     than `k`, and has ties go to the smaller id. Rows with a null id, or whose vector is null, zero, or has a null or
-    non-finite component, take no part. Shorter vectors are padded with zeros. Vectors that repeat an id are found
-    separately, and queries that repeat one share a list.
+    non-finite component, take no part. Vectors that repeat an id are found separately, and queries that repeat one
+    share a list. Shorter vectors count as padded with zeros, so one very long vector makes all blocks smaller and the
+    search slower, though no task holds more.
 
-    The rotation is learned from at most `training_vectors` vectors; every vector is indexed.
+    The rotation is learned from at most `training_vectors` vectors, and from fewer if they are very long. Every vector
+    is indexed, the copies of one under their k + 1 least ids, since no other can win a tie.
     """
-    stored, asked = _usable(vectors), _usable(queries)
+    stored, asked = usable_vectors(vectors), usable_vectors(queries)
     dimensions = max(stored.measures["dimensions"], asked.measures["dimensions"])
-    sample = bounded_sample(stored.rows, stored.count, training_vectors, "vec_id").toArrow()
-    rotation = learn_rotation(_units(sample["embedding"], dimensions), code_bits)
-    return _search_blocks(stored, asked, dimensions, k, partial(_probe, k, rotation, caution))
+    sample = bounded_sample(stored.rows, stored.count, min(training_vectors, 8 * BLOCK_VALUES // dimensions), "vec_id")
+    rotation = learn_rotation(unit_vectors(sample.toArrow()["embedding"], dimensions), code_bits)
+
+    def encode(embeddings: pa.Array) -> pa.Array:
+        blocks = (embeddings[some] for some in shares(np.full(len(embeddings), dimensions), BLOCK_VALUES))
+        return pa.concat_arrays([pack_codes(unit_vectors(block, dimensions) @ rotation > 0) for block in blocks])
+
+    code = F.arrow_udf(encode, "binary")("embedding")
+    copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    contenders = spread_rows(stored.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1), stored.count)
+    # Should two rows have the same hash, a query that finds one merely scores both.
+    coded = stage_counted(contenders.drop("copy").withColumns({"code": code, "row": F.xxhash64("vec_id", "embedding")}))
+    askers = stage(asked.rows.distinct().withColumns({"code": code, "query": F.monotonically_increasing_id()}))
+
+    index, reranker = MultiIndex.build(coded, code_bits), _Reranker(coded, askers, dimensions, k)
+    hits = reranker.best(index.search(_with_radius(askers.select("query", "code"), index, reranker, caution)))
+    return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
-def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int) -> float:
-    """The share of the true `k` nearest neighbours of `queries`, by a scan of all vectors, that `found` holds."""
-    stored, asked = _usable(vectors), _usable(queries)
-    dimensions = max(stored.measures["dimensions"], asked.measures["dimensions"])
-    pair = ["query_id", "vec_id"]
-    truth = _search_blocks(stored, asked, dimensions, k, partial(_scan, k)).select(*pair)
-    wanted, met = truth.join(found.select(*pair, "rank"), pair, "left").agg(F.count("*"), F.count("rank")).first()
-    return met / wanted if wanted else 1.0
+def _with_radius(queries: DataFrame, index: MultiIndex, reranker: _Reranker, caution: float) -> DataFrame:
+    """Add the `radius` that follows from the k-th best neighbour that each query can scout; all bits without one."""
+    bits, reach = index.substrings.bits, index.substrings.tables
+    scouting = queries.withColumn("radius", F.lit(bits))
+    settled = scouting.limit(0)
+    while True:
+        met = reranker.best(index.search(scouting.withColumn("radius", F.lit(reach - 1)), reranker.k + 1))
+        kth = top_k(met, ["query"], [F.desc("score")], reranker.k).where(F.col("rank") == reranker.k)
+        radius = F.least("radius", _radius_for(F.col("score"), bits, caution)).alias("radius")
+        reach *= WIDENING
+        is_far = F.col("radius") >= reach
+        scouted = scouting.join(kth, "query", "left").select("query", "code", radius)
+        sized = stage_counted(scouted, far=F.count_if(is_far))
+        # Another round moves every table, which costs more than searching widely for a handful of queries.
+        if sized.measures["far"] <= index.substrings.tables or 2 * reach >= bits:
+            return settled.union(sized.rows)
+        settled, scouting = settled.union(sized.rows.where(~is_far)), sized.rows.where(is_far)
+
+
+def _radius_for(cosine: Column, bits: int, caution: float) -> Column:
+    flip = F.acos(F.when(cosine > 1, 1.0).when(cosine < -1, -1.0).otherwise(cosine)) / math.pi
+    return F.ceil(bits * flip + caution * F.sqrt(bits * flip * (1 - flip))).cast("int")
