@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 from collections import Counter
@@ -78,3 +79,20 @@ def test_tables_without_words_or_with_one_very_long_text(spark, rows):
 def test_the_query_mixes_the_whole_table(spark):
     rows = [(doc["doc_id"], doc["text"], doc["source"]) for doc in stored_rows("documents")]
     assert_fair(queries.source_mixture(spark, data_dir()), rows)
+
+
+def test_the_query_takes_what_a_plain_fair_queue_serves(spark):
+    docs = grouped(stored_rows("documents"), lambda doc: doc["source"])
+    passes = spark.read.parquet(f"{data_dir()}/documents.parquet").selectExpr("doc_id", "explode(array(0, 1, 2)) AS n")
+    draws = {(doc_id, n): draw for doc_id, n, draw in tuples(passes.selectExpr("*", "xxhash64(0, n, doc_id)"))}
+    turns = []
+    for number, source in enumerate(sorted(docs)):
+        sizes = {doc["doc_id"]: size_of(doc["text"]) for doc in docs[source]}
+        queue = sorted((n, draws[doc_id, n], doc_id, size) for doc_id, size in sizes.items() for n in range(3))
+        ends = itertools.accumulate(size for *_, size in queue)
+        turns += [(end / (number % 3 + 1), source, *turn) for end, turn in zip(ends, queue)]
+    taken, left = Counter(), sum(size for *_, size in turns) / 3
+    for *_, doc_id, size in sorted(turns):
+        taken[doc_id] += size * (size / 2 <= left)
+        left -= size
+    assert dict(tuples(queries.source_mixture(spark, data_dir()).select("doc_id", "taken"))) == taken

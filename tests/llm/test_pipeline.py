@@ -71,3 +71,13 @@ def test_toxicity_is_learned_from_the_labels_of_every_fold(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [], [])).collect() == []
+
+
+def test_very_long_texts_are_read_to_their_end_by_every_stage(spark, tmp_path, planted):
+    long = prose(random.Random(3), 100_000)
+    ends = {400: "grx", 401: "write to a@b.example", 402: "and a near copy"}
+    rows = [(*row[:3], None, None) for row in planted[0]] + [(n, f"{long} {ends[n]}", None, None, None) for n in ends]
+    sequences = corpus_pipeline.run(spark, write_folder(tmp_path, rows, planted[1])).collect()
+    pieces = [(p.doc_id, p.start, s.token_ids[p.offset :][: p.length]) for s in sequences for p in s.pieces]
+    *ids, _ = [n for *_, some in sorted(piece for piece in pieces if piece[0] in ends) for n in some]
+    assert Tokenizer.from_str(read_vocabulary()).decode(ids) == f"{long} write to <EMAIL>"

@@ -1,6 +1,7 @@
 """The junk texts here are made up for the tests."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from tests.llm.corpus import data_dir, docs_of, prose, stored_rows
 from tests.support.rows import frame, tuples
 from trawline.llm import queries
-from trawline.llm.boosting import Forest, sigmoid
+from trawline.llm.boosting import Forest, _bin_tops, sigmoid
 from trawline.llm.quality import QualityModel, text_statistics
 
 LABELS = "doc_id bigint, quality int"
@@ -69,3 +70,58 @@ def test_held_out_accuracy_of_the_query(spark):
     rows = queries.quality_scores(spark, data_dir("sf0.1")).collect()
     hits = [row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
     assert len(rows) == len(stored_rows("documents", "sf0.1")) and sum(hits) >= 0.98 * len(hits)
+
+
+def plain_boosting(rows, labels, asked, trees, depth):
+    """Boosting that tries every split of every node on the rows themselves."""
+    edges = [(feature, edge) for feature, values in enumerate(rows.T) for edge in _bin_tops(values) if edge < np.inf]
+    goes_left, asked_left = (np.array([some[:, feature] <= edge for feature, edge in edges]) for some in (rows, asked))
+    prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
+    fitted, predicted = np.full(len(rows), prior), np.full(len(asked), prior)
+
+    def grow(inside, asked_inside, levels):
+        sides = [side & inside for side in (goes_left, ~goes_left)]
+        gains = sum((side @ gradient) ** 2 / (side @ curvature + 1) for side in sides)
+        gains[np.minimum(*(side @ curvature for side in sides)) < 0.25] = 0
+        leaf, best = (gradient @ inside) / (curvature @ inside + 1), np.argmax(gains.round(9))
+        if levels and gains[best] > leaf * (gradient @ inside):
+            grow(sides[0][best], asked_inside & asked_left[best], levels - 1)
+            grow(sides[1][best], asked_inside & ~asked_left[best], levels - 1)
+        else:
+            fitted[inside] -= 0.2 * leaf
+            predicted[asked_inside] -= 0.2 * leaf
+
+    for _ in range(trees):
+        gradient, curvature = sigmoid(fitted) - labels, sigmoid(fitted) * (1 - sigmoid(fitted))
+        grow(np.ones(len(rows), bool), np.ones(len(asked), bool), depth)
+    return sigmoid(predicted)
+
+
+def test_histograms_find_the_splits_of_an_exhaustive_search_and_ties_go_to_the_earlier_feature():
+    rng = np.random.default_rng(2)
+    rows, asked = rng.random((400, 3))[:, [0, 1, 2, 0]], rng.random((200, 4))
+    labels = (rng.random(400) < rows[:, 0] * rows[:, 1]).astype(float)
+    forest = Forest.fit(rows, labels, trees=6, depth=2)
+    assert forest.predict(asked) == pytest.approx(plain_boosting(rows, labels, asked, 6, 2))
+    assert 0 in forest.features and 3 not in forest.features
+
+
+def test_the_query_scores_as_a_forest_fitted_in_one_place(spark):
+    texts = {doc["doc_id"]: doc["text"] or "" for doc in stored_rows("documents")}
+    known = {}
+    for label in sorted(stored_rows("labels"), key=lambda label: label["doc_id"]):
+        if zlib.crc32(str(label["doc_id"]).encode()) % 5:
+            known[texts[label["doc_id"]]] = max(label["quality"], known.get(texts[label["doc_id"]], 0))
+
+    def measured(some):
+        return np.array([[value[0] for value in text_statistics(pa.array([text])).values()] for text in some], float)
+
+    chances = Forest.fit(measured(known), np.array(list(known.values()), float)).predict(measured(texts.values()))
+    found = dict(tuples(queries.quality_scores(spark, data_dir()).select("doc_id", "score")))
+    assert found == pytest.approx(dict(zip(texts, chances)))
+
+
+def test_repeated_rows_score_alike(spark):
+    texts = ["a plain sentence of words.", "@@@ ### $$$"]
+    model = QualityModel.fit(docs_of(spark, texts * 2), frame(spark, [(0, 1), (1, 0), (0, 1)], LABELS))
+    assert scores(spark, model, texts * 3) == scores(spark, model, texts) * 3

@@ -63,3 +63,15 @@ def test_the_query_balances_the_whole_table_without_python(spark, capsys):
     expected = [(doc["doc_id"], size_of(doc["text"]), zlib.crc32(doc["text"].encode()), "bytes") for doc in docs]
     assert sorted(row[:4] for row in rows) == sorted(expected)
     assert_balanced([(row.shard, row.slot, row.size) for row in rows], 24)
+
+
+def test_the_query_cuts_the_sorted_records_near_their_exact_quantiles(spark):
+    keyed = spark.read.parquet(f"{data_dir()}/documents.parquet").selectExpr("xxhash64(text)", "xxhash64(doc_id)", "*")
+    records = [(doc_id, size_of(text)) for _, _, doc_id, text, *_ in sorted(tuples(keyed))]
+    placed = sorted(tuples(queries.balanced_shards(spark, data_dir()).select("shard", "slot", "doc_id")))
+    assert [doc_id for *_, doc_id in placed] == [doc_id for doc_id, _ in records]
+    sizes = [size for _, size in records]
+    share = sum(sizes) / queries.SHARDS
+    cuts = [sum(sizes[:place]) for place, (_, slot, _) in enumerate(placed) if slot == 0]
+    slack = max(sizes) / 2 + share / sharding.RANGES_PER_SHARD
+    assert cuts == pytest.approx([shard * share for shard in range(queries.SHARDS)], abs=slack)

@@ -53,7 +53,10 @@ class Forest:
 
     @classmethod
     def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int = TREES, depth: int = DEPTH) -> Self:
-        """Minimise the logistic loss on finite features. Without rows every prediction is one half."""
+        """Minimise the logistic loss on finite features. Without rows every prediction is one half.
+
+        Of equally good splits, that on the earlier feature wins, and then the lower one.
+        """
         count, inner = len(rows), 2**depth - 1
         tops = np.array([_bin_tops(values) for values in rows.T])
         binned = np.array([np.searchsorted(edges, values) for edges, values in zip(tops, rows.T)])

@@ -129,6 +129,9 @@ class QualityModel:
         return cls(Forest.fit(rows, sample["label"].to_numpy().astype(np.float64)))
 
     def score(self, text: Column | str = "text") -> Column:
-        """The chance that a text is good. An empty text is scored like any other; without examples all get 0.5."""
+        """The chance that a text is good. An empty text is scored like any other; without examples all get 0.5.
+
+        Only the text counts, so equal texts and repeated rows score the same.
+        """
         forest = self.forest
         return map_texts(lambda texts: pa.array(forest.predict(_matrix(texts))), "double", text)
