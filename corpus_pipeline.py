@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <output>
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that the stage before it
-kept. All but the last return the columns of `docs`, extra ones included. An empty table passes through every stage.
+kept. All but the last return the columns of `docs`, extra ones included. An empty table passes through every stage,
+and every stage reads a text of any length to its end.
 """
 
 import argparse
@@ -31,8 +32,8 @@ def _ready(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled examples are toxic. No labels are held out.
 
-    Null and empty texts count as texts without a toxic word, and repeated rows stay or go together. Without a toxic
-    example in the folder's `labels`, everything stays.
+    Null and empty texts have no neighbours and get the lowest score, a very long text is one vector like any other, and
+    repeated rows stay or go together. Without a toxic example in the folder's `labels`, everything stays.
     """
     docs = _ready(spark, docs)
     return ToxicityModel.fit(docs, all_labels(spark, sf_dir)).keep_clean(docs)
@@ -42,12 +43,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the least id of each group of texts that a Jaccard index of 0.8 on five-word shingles links.
 
     Texts without a word and rows without an id link with nothing and stay. Rows that repeat an id stay or go together.
+    Very long texts are compared by all their shingles.
     """
     return near_duplicates.drop_near_duplicates(_ready(spark, docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and count `n_chars` anew. Every row stays, and a null text stays null."""
+    """Replace personal data by its kind and count `n_chars` anew. Every row stays, and a null text stays null.
+
+    The patterns take linear time, so very long texts are searched whole.
+    """
     redacted = _ready(spark, docs).withColumn("text", pii.redact("text"))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
@@ -55,13 +60,17 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the number of words, but let the sources weigh 1, 2, 3 in turn: each row comes zero to three times.
 
-    The null source is the last source. Rows that agree in id and source come equally often.
+    The null source is the last source. Rows that agree in id and source come equally often. A very long text is taken
+    whole or not at all.
     """
     return mixing.plan_mixture(_ready(spark, docs), mixing.repeating_weights(SOURCE_WEIGHTS)).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeated ones too, into sequences of 2048 tokens. A null or empty text is only its end id."""
+    """Pack every row, repeated ones too, into sequences of 2048 tokens. A null or empty text is only its end id.
+
+    A very long text fills whole sequences first, and its rest is packed like any other text.
+    """
     return packing.pack(_ready(spark, docs), read_vocabulary(), END_OF_DOCUMENT_ID)
 
 

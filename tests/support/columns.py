@@ -142,6 +142,9 @@ COLUMNS = {
         "denied_after bigint"
     ),
     "release_due_urls": "schedule_id bigint, host string, url string, state string, released_at timestamp",
+    "replay_index_versions": (
+        "request_id bigint, rank int, version_date date, url string, result_id bigint, bm25 double"
+    ),
     "resolve_links": "url string, href string, target string, scheme string",
     "result_snippets": "query_text string, doc_id bigint, title string, match_at int, snippet string",
     "retry_held_urls": "url string, robots_url string, state string, attempts int, backoff_s bigint",

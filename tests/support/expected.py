@@ -2,17 +2,17 @@
 
 import json
 import math
+import re
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from functools import cache
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 from tests.support import naive
 from tests.support.html_model import Page
 from tests.support.naive import Corpus, Robots, canonical, grouped, host_of, sha256, utf8, web_url
-from tests.support.rows import run_sql, tuples
-from trawline.queries.scheduling import ROBOTS_TO_REFRESH_SQL
 
 
 def archive(t):
@@ -466,17 +466,25 @@ def robots_gated_crawl(t):
 
 def refresh_robots_cache(t):
     responses, cached = {r.url: r for r in t.robots_responses}, {file.host: file for file in t.robots_files}
-    listed = {host: url for host, url, *_ in tuples(run_sql(ROBOTS_TO_REFRESH_SQL, t.folder))}
-    known = seen(t)
+    known, now = seen(t), max((row.found_at for row in t.crawl_state), default=None)
     pending = naive.neighbours((row.host, row.url) for row in t.crawl_state if row.url not in known)
 
+    def file_url(host):
+        on_host = re.compile(rf"https?://([^/?@]*@)?+{re.escape(host)}([:/?]|$)")
+        own = map(robots_url_of, filter(on_host.match, pending[host]))
+        by_preference = sorted(own, key=lambda url: (urlsplit(url).netloc != host, url.startswith("http:"), url))
+        return next(iter(by_preference), f"https://{host}/robots.txt")
+
+    fresh = {host for host, file in cached.items() if now and now - file.fetched_at <= timedelta(days=1)}
+    listed = {host: file_url(host) for host in pending.keys() - fresh}
+
     def denied(host, body):
         return sum(not rules_of(host, body).verdict(host, url)[0] for url in pending[host])
 
     for host in cached.keys() | listed.keys():
         old = (cached[host].fetched_at, cached[host].body) if host in cached else (None, None)
         outcome, body = robots_answer(responses.get(canonical(listed[host]))) if host in listed else ("kept", None)
-        time, body = old if outcome in ("kept", "unreachable") else (max(row.found_at for row in t.crawl_state), body)
+        time, body = old if outcome in ("kept", "unreachable") else (now, body)
         after = denied(host, body) if time else len(pending[host])
         yield host, outcome, time, body, naive.robots_policy(body)[1], denied(host, old[1]), after
 
@@ -570,3 +578,20 @@ def lookup_url_status(t):
         state = "invalid" if not url else "seen" if sent else "pending" if found else "unknown"
         last = (fetched[url].fetched_at, fetched[url].status["kind"]) if url in fetched else (None, None)
         yield entry.entry_id, url, state, found, sent, *last, min((doc.doc_id for doc in docs[url]), default=None)
+
+
+def replay_index_versions(t):
+    history = [(url, result) for result in fetches(t) if (url := canonical(result.source_url))]
+    days, text = {result.fetched_at.date() for _, result in history}, cache(lambda html: Page(html).text)
+
+    @cache
+    def version(day):
+        last = {url: result for url, result in history if result.fetched_at.date() <= day}
+        return last, Corpus({url: text(result.content) for url, result in last.items() if succeeded(result)})
+
+    for request in {request.request_id: request for request in t.search_log}.values():
+        if day := max((day for day in days if day < request.searched_at.date()), default=None):
+            last, corpus = version(day)
+            scores = corpus.scores(request.query_text)
+            for rank, url in enumerate(naive.ranked(scores)[:10], 1):
+                yield request.request_id, rank, day, url, last[url].result_id, scores[url]

@@ -15,6 +15,7 @@ from trawline.files import Files
 from trawline.functions.wire import decode_result_messages
 from trawline.jobs import crawl_loops, crawling, end_to_end, learning, ranking, scheduling, searching, storage, upkeep
 from trawline.jobs.indexing import index_documents
+from trawline.jobs.versions import publish_versions, replay_requests
 from trawline.operators.frontier import pending_urls
 from trawline.operators.robots import DENY_EVERYTHING, hosts_to_refresh
 from trawline.sources import seen_set
@@ -344,3 +345,18 @@ def test_a_change_prediction_sees_neither_its_own_outcome_nor_recent_ones_of_oth
     assert watched[-1].result_id in original
     for content in (watched[-2].content, "something new"):
         assert predictions(hidden_contents(content)) == pytest.approx(original)
+
+
+def test_daily_versions_are_added_without_touching_earlier_ones(spark, awkward, places, tmp_path):
+    where, log = places("results", "index"), f"{awkward.folder}/search_log.parquet"
+    days = sorted({result.fetched_at.date() for result in awkward.crawl_results})
+    early = tuples(publish_versions(spark, **where, through=days[len(days) // 2].isoformat()).versions())
+    with crash_before_committing("/index/"):
+        publish_versions(spark, **where)
+    for _ in range(2):
+        answers = replay_requests(spark, **where, requests=log, output=str(tmp_path / "answers"))
+    assert not answers.isEmpty()
+    assert_same_rows(answers, expected.replay_index_versions(awkward))
+    at_once = tuples(publish_versions(spark, results=where["results"], index=str(tmp_path / "whole")).versions())
+    assert_same_rows(publish_versions(spark, **where).versions(), at_once)
+    assert set() < set(early) < set(at_once) and len(PartFolder(spark, where["index"]).parts()) == 2

@@ -20,6 +20,11 @@ def best_first(score: str) -> list[Column]:
     return [score_step(F.col(score)).desc(), F.asc("doc")]
 
 
+def inverse_frequency(documents: Column | int) -> Column:
+    """The weight of a term that `df` of so many documents hold."""
+    return F.log(1 + (documents - F.col("df") + 0.5) / (F.col("df") + 0.5))
+
+
 @dataclass(frozen=True)
 class Weighting:
     """All that a posting's score depends on besides its own counts."""
@@ -30,8 +35,7 @@ class Weighting:
     b: float = BM25_B
 
     def idf(self) -> Column:
-        """The weight of a term that `df` documents hold."""
-        return F.log(1 + (self.document_count - F.col("df") + 0.5) / (F.col("df") + 0.5))
+        return inverse_frequency(self.document_count)
 
     def impact(self, idf: Column) -> Column:
         """What a posting with a `tf` and a `dl` adds to the score of its document."""

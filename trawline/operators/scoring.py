@@ -35,7 +35,7 @@ class QueryBatch:
         self._index, self._weighting = index, replace(index.weighting, k1=k1, b=b)
         vocabulary = stage_counted(asked.select("term").dropna().distinct())
         known = index.statistics_of(vocabulary).select("term", "df", self._weighting.idf().alias("idf"))
-        terms = stage_counted(asked.join(known, "term"), highest_df=F.coalesce(F.max("df"), F.lit(0)))
+        terms = stage_counted(asked.join(known, "term"), highest_df=F.max("df"))
         self._terms = terms.rows
         self._vocabulary = Counted(terms.rows.select("term", "df").distinct(), vocabulary.count, terms.measures)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trawline.jobs.end_to_end import crawl_and_answer
 from trawline.jobs.indexing import index_documents, index_pages
 from trawline.jobs.searching import answer_queries, look_up_postings, tune_weight
+from trawline.jobs.versions import replay_requests
 from trawline.operators import quality, search
 from trawline.operators.indexing import index_for_queries
 from trawline.operators.phrases import phrase_matches
@@ -112,11 +113,12 @@ def lookup_best_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 BEST_POSTINGS_SQL = f"""
 WITH {_HITS},
 scored AS (
-    SELECT term, doc_id, df, idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * dl / (SELECT avgdl FROM corpus))) AS score,
-           (row_number() OVER (PARTITION BY term ORDER BY round(score, 6) DESC, doc_id))::INT AS rank
-    FROM postings JOIN dictionary USING (term) WHERE term IN (SELECT term FROM asked))
+    SELECT term, doc_id, df, idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * dl / (SELECT avgdl FROM corpus))) AS score
+    FROM postings JOIN dictionary USING (term) WHERE term IN (SELECT term FROM asked)),
+ranked AS (
+    SELECT *, (row_number() OVER (PARTITION BY term ORDER BY round(score, 6) DESC, doc_id))::INT AS rank FROM scored)
 SELECT term, rank, doc_id, score, df, max(if(rank > 100, score, 0)) OVER (PARTITION BY term) AS rest_bound
-FROM scored QUALIFY rank <= 100
+FROM ranked QUALIFY rank <= 100
 """
 
 
@@ -208,6 +210,13 @@ WHERE final_rank <= 10
 """
 
 
+def replay_index_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish an index version for each day of the crawl, and answer every logged request from that of its time."""
+    work = Workspace(spark, data_dir)
+    sources = {"results": work.source("crawl_results"), "requests": work.source("search_log")}
+    return replay_requests(spark, **sources, **work.outputs("index", "output"))
+
+
 def search_page_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the index from the raw HTML of the page table, and find each query's ten most relevant pages."""
     work = Workspace(spark, data_dir)

@@ -108,8 +108,8 @@ class RankedPostings:
         return self.rows.drop("df", "address", "bucket", "place", "bound")
 
     def of(self, terms: Counted) -> DataFrame:
-        """The postings of at most so many distinct terms, which come with their `df`."""
-        if terms.measures.get("highest_df", 0) > self.buckets.rare_df and self._is_everywhere(terms.count):
+        """The postings of at most so many distinct terms, which come with their `df` and perhaps its `highest_df`."""
+        if (terms.measures.get("highest_df") or 0) > self.buckets.rare_df and self._is_everywhere(terms.count):
             return prefilter(self.rows, terms, "term")
         runs = terms.rows.withColumn("_run", F.explode(F.sequence(F.lit(0), self.buckets.runs() - 1)))
         addresses = runs.select(self.buckets.address(F.col("_run")))
