@@ -55,20 +55,20 @@ class BlockMaxIndex:
         firsts = self._first_segment[queries.columns]
         per_term = self._first_segment[queries.columns + 1] - firsts
         segments, factors = ranges(firsts, per_term), np.repeat(queries.values, per_term)
-        visits = np.repeat(queries.rows * self._n_blocks, per_term) + self._blocks[segments]
-        bounds = np.bincount(visits, factors * self._maxima[segments], count * self._n_blocks).reshape(count, -1)
+        visits = np.repeat(queries.rows * self._n_blocks, per_term) + self._blocks.take(segments)
+        bounds = np.bincount(visits, factors * self._maxima.take(segments), count * self._n_blocks).reshape(count, -1)
         turns = np.argsort(np.argsort(-bounds))
 
         scores = np.zeros((count, self._n_blocks * self._block_size))
         to_beat, kth, visited = np.finfo(float).tiny, max(scores.shape[1] - k, 0), 0
         # Blocks are scored in waves of growing size, which keeps the number of NumPy calls logarithmic.
         while (is_due := (turns >= visited) & (turns < 8 * visited + 4) & (bounds >= to_beat)).any():
-            due = np.flatnonzero(is_due.ravel()[visits])
-            starts = self._starts[segments[due]]
-            lengths = self._starts[segments[due] + 1] - starts
+            due = np.flatnonzero(is_due.take(visits))
+            starts = self._starts.take(chosen := segments.take(due))
+            lengths = self._starts[1:].take(chosen) - starts
             postings = ranges(starts, lengths)
-            cells = np.repeat(visits[due] * self._block_size, lengths) + self._seats[postings]
-            products = np.repeat(factors[due], lengths) * self._weights[postings]
+            cells = np.repeat(visits[due] * self._block_size, lengths) + self._seats.take(postings)
+            products = np.repeat(factors[due], lengths) * self._weights.take(postings)
             scores += np.bincount(cells, products, scores.size).reshape(scores.shape)
             to_beat, visited = np.maximum(np.partition(scores, kth)[:, [kth]], to_beat), 8 * visited + 4
 

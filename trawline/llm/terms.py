@@ -26,32 +26,47 @@ MIN_EXAMPLES_PER_TERM = 3
 CAUTION = 1.5
 
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.Array, Entries]:
-    """The vocabulary, by default all words and stems that occur, and how often each text holds each term.
+def _stems(spellings: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All stems of some words, and the number of the word that each comes from."""
+    lengths = pc.utf8_length(spellings).to_numpy()
+    sources = [np.flatnonzero(lengths >= length) for length in STEM_LENGTHS]
+    cut = [pc.utf8_slice_codeunits(spellings.take(some), 0, length) for some, length in zip(sources, STEM_LENGTHS)]
+    return pc.binary_join_element_wise(pa.concat_arrays(cut), "*", ""), np.concatenate(sources)
 
-    Words that a given vocabulary lacks get numbers beyond its end.
-    """
+
+def _words(texts: pa.Array) -> tuple[Words, pa.Array]:
     words = Words.of(only_letters(texts, digits=True))
-    spellings = words.spellings.cast(pa.string())
-    lengths = pc.utf8_length(spellings).to_numpy()
-    forms, sources = [spellings], [np.arange(len(spellings))]
-    for length in STEM_LENGTHS:
-        sources.append(np.flatnonzero(lengths >= length))
-        stems = pc.utf8_slice_codeunits(spellings.take(sources[-1]), 0, length)
-        forms.append(pc.binary_join_element_wise(stems, "*", ""))
-
-    if vocabulary is None:
-        encoded = pa.concat_arrays(forms).dictionary_encode()
-        vocabulary, terms = encoded.dictionary, encoded.indices.to_numpy()
-    else:
-        terms = pc.index_in(pa.concat_arrays(forms), vocabulary).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(terms[: len(spellings)] < 0)
-        terms[unknown] = len(vocabulary) + unknown
-    spelled, terms, _ = count_pairs(np.concatenate(sources)[terms >= 0], terms[terms >= 0])
-    per_spelling = np.bincount(spelled, minlength=len(spellings))
+    return words, words.spellings.cast(pa.string())
+
+
+def _occurrences(words: Words, spellings: np.ndarray, terms: np.ndarray) -> Entries:
+    """How often each text holds each term, where every word of `spellings[n]` is an occurrence of `terms[n]`."""
+    spelled, terms, _ = count_pairs(spellings, terms)
+    per_spelling = np.bincount(spelled, minlength=len(words.spellings))
     per_word = per_spelling[words.ids]
-    occurrences = terms[ranges(offsets_of(per_spelling)[words.ids], per_word)]
-    return vocabulary, Entries(*count_pairs(np.repeat(words.owners, per_word), occurrences))
+    occurring = terms[ranges(offsets_of(per_spelling)[words.ids], per_word)]
+    return Entries(*count_pairs(np.repeat(words.owners, per_word), occurring))
+
+
+def count_all_terms(texts: pa.Array) -> tuple[pa.Array, Entries]:
+    """All words and stems that occur, and how often each text holds each."""
+    words, spellings = _words(texts)
+    stems, sources = _stems(spellings)
+    encoded = pa.concat_arrays([spellings, stems]).dictionary_encode()
+    spelled = np.concatenate((np.arange(len(spellings)), sources))
+    return encoded.dictionary, _occurrences(words, spelled, encoded.indices.to_numpy())
+
+
+def count_terms(texts: pa.Array, vocabulary: pa.Array, emphasised: int) -> Entries:
+    """The same for a vocabulary whose stems are among its first terms. Words that it lacks are numbered beyond it."""
+    (words, spellings), leading = _words(texts), vocabulary[:emphasised]
+    numbers, own = pc.index_in(spellings, vocabulary).fill_null(-1).to_numpy(), np.arange(len(spellings))
+    beginnings = (pc.utf8_slice_codeunits(terms, 0, min(STEM_LENGTHS)) for terms in (spellings, leading))
+    promising = np.flatnonzero(pc.is_in(*beginnings))
+    stems, sources = _stems(spellings.take(promising))
+    known = pc.index_in(stems, leading).fill_null(-1).to_numpy()
+    terms = np.concatenate((np.where(numbers < 0, len(vocabulary) + own, numbers), known[known >= 0]))
+    return _occurrences(words, np.concatenate((own, promising[sources[known >= 0]])), terms)
 
 
 def emphases(examples: DataFrame) -> pa.Table:
@@ -65,7 +80,7 @@ def emphases(examples: DataFrame) -> pa.Table:
         for batch in batches:
             labels, done = np.asarray(batch["label"]), 0
             for texts in portions(batch["text"]):
-                vocabulary, (owners, terms, _) = count_terms(texts, None)
+                vocabulary, (owners, terms, _) = count_all_terms(texts)
                 holders = np.bincount(terms, minlength=len(vocabulary))
                 positive = np.bincount(terms[labels[done + owners]], minlength=len(vocabulary))
                 yield pa.record_batch([vocabulary, holders, positive], names=["term", "holders", "positive"])
@@ -103,16 +118,16 @@ class TermSpace:
     @classmethod
     def of(cls, examples: pa.Array, emphasis: pa.Table, docs: DataFrame) -> Self:
         """The IDF is `1 + ln((1 + documents) / (1 + documents with the term))`, counted over all of `docs`."""
-        words = [Words.of(only_letters(some, digits=True)).spellings.cast(pa.string()) for some in portions(examples)]
+        words = [_words(some)[1] for some in portions(examples)]
         vocabulary = pa.concat_arrays([emphasis["term"].combine_chunks().cast(pa.string()), *words]).unique()
-        *holders, documents = _document_frequencies(docs, vocabulary)
+        *holders, documents = _document_frequencies(docs, vocabulary, len(emphasis))
         weights = 1 + np.log((1 + documents) / (1 + np.array([*holders, min(documents, 1)])))
         weights[: len(emphasis)] *= emphasis["emphasis"].to_numpy()
         return cls(vocabulary, len(emphasis), weights)
 
     def unit_vectors(self, texts: pa.Array) -> Entries:
         """The components of the texts' unit vectors that lie within the vocabulary."""
-        owners, terms, counts = count_terms(texts, self.vocabulary)[1]
+        owners, terms, counts = count_terms(texts, self.vocabulary, self.emphasised)
         is_known = terms < len(self.vocabulary)
         beyond = np.bincount(owners[~is_known], counts[~is_known], len(texts)) * self.weights[-1] ** 2
         owners, terms = owners[is_known], terms[is_known]
@@ -120,13 +135,13 @@ class TermSpace:
         return Entries(owners, terms, values / np.sqrt(np.bincount(owners, values**2, len(texts)) + beyond)[owners])
 
 
-def _document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+def _document_frequencies(docs: DataFrame, vocabulary: pa.Array, emphasised: int) -> np.ndarray:
     """How many documents hold each term, and then how many there are. Each task reports its counts once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(len(vocabulary) + 1, np.int64)
         for texts in (some for batch in batches for some in portions(batch["text"])):
-            terms = count_terms(texts, vocabulary)[1].columns
+            terms = count_terms(texts, vocabulary, emphasised).columns
             holders += np.append(np.bincount(terms, minlength=len(vocabulary))[: len(vocabulary)], len(texts))
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 

@@ -40,10 +40,11 @@ _EVIDENCE_TYPE = "array<struct<doc_id bigint, cosine double, toxic boolean>>"
 
 
 class Electorate:
-    """The indexed examples. Those of one label that lead with the same term share blocks, which keeps bounds tight."""
+    """The indexed examples. Those of one label that lead with the same common term share blocks, for tight bounds."""
 
     def __init__(self, vectors: Entries, n_terms: int, ids: np.ndarray, labels: np.ndarray, neighbours: int):
-        leading, by_weight = np.zeros(len(ids), np.int64), np.argsort(vectors.values, kind="stable")
+        pull = vectors.values * np.bincount(vectors.columns, vectors.values)[vectors.columns]
+        leading, by_weight = np.zeros(len(ids), np.int64), np.argsort(pull, kind="stable")
         leading[vectors.rows[by_weight]] = vectors.columns[by_weight]
         order = np.lexsort((leading, labels))
         self.ids, self.labels = ids[order], labels[order]
