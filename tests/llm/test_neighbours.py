@@ -32,7 +32,7 @@ def test_probing_retrieves_exactly_the_codes_within_a_radius(spark, monkeypatch,
     searches = spark.createDataFrame(pa.table({"query": radii, "code": pack_codes(asked), "radius": radii}))
     found = MultiIndex.build(Counted(stored, count), bits).search(searches)
     query, row = np.nonzero((codes != asked[:, None]).sum(axis=2) <= radii[:, None])
-    assert {(radius, row) for radius, rows in tuples(found) for row in rows} == set(zip(radii[query], row))
+    assert sorted((radius, row) for radius, rows in tuples(found) for row in rows) == list(zip(radii[query], row))
 
 
 def test_a_small_radius_probes_few_shards_of_a_large_index():

@@ -28,6 +28,9 @@ MAX_CELL_CODES = 2**18
 MIN_SUBSTRING_BITS, MAX_SUBSTRING_BITS = 8, 40
 PAIRS_AT_ONCE = 2**17
 
+# A cell is numbered by its shard and then by this many bits.
+_CELL_BITS = 24
+
 
 def learn_rotation(units: np.ndarray, bits: int) -> np.ndarray:
     """A matrix that turns unit vectors as near to the corners of a hypercube as it can, so their signs lose little.
@@ -50,7 +53,7 @@ def pack_codes(bits: np.ndarray) -> pa.Array:
 
 
 def _first_cell() -> Column:
-    return F.shiftleft("shard", 24)
+    return F.shiftleft("shard", _CELL_BITS)
 
 
 def _flips(bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,10 +88,23 @@ class Substrings:
         keys = bits.reshape(len(codes), self.tables, self.width) @ (1 << np.arange(self.width))
         return np.arange(self.tables) << self.width | keys
 
+    def budgets(self, radii: np.ndarray, table: np.ndarray | int) -> np.ndarray:
+        """By how many bits a table's key may differ in searches of these radii; negative if the table is not needed."""
+        return (radii - table) // self.tables
+
+    def missed_before(self, table: int, differences: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """Which pairs of codes, given as the XOR of their words, no table before this one finds."""
+        masks = self.words(pack_codes(np.arange(self.bits) // self.width == np.arange(self.tables)[:, None]))
+        missed = np.arange(len(radii))
+        for earlier, mask in enumerate(masks[:table]):
+            flips = sum(np.bitwise_count(differences[word, missed] & mask[word]) for word in np.flatnonzero(mask))
+            missed = missed[flips > self.budgets(radii[missed], earlier)]
+        return missed
+
     def probes(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each query for each `shard` within its reach, with its `bucket` there and how many `flips` it has left."""
         keys, (masks, within) = self.keys(queries["code"]).ravel(), _flips(self.width - self.local)
-        budgets = ((queries["radius"].to_numpy()[:, None] - np.arange(self.tables)) // self.tables).ravel()
+        budgets = self.budgets(queries["radius"].to_numpy()[:, None], np.arange(self.tables)).ravel()
         counts = np.where(budgets < 0, 0, within[np.clip(budgets, 0, len(within) - 1)])
         for some in shares(counts, PAIRS_AT_ONCE):
             asking, mask = some.start + owners_of(counts[some]), masks[ranges(0, counts[some])]
@@ -106,6 +122,7 @@ class _Cell:
         order = np.lexsort((entries["row"].to_numpy(), buckets))
         self._rows, self._substrings = entries["row"].to_numpy()[order], substrings
         self._words = substrings.words(entries["code"].combine_chunks())[order].T.copy()
+        self._table = entries["cell"][0].as_py() >> _CELL_BITS + substrings.width - substrings.local
         self._sizes = np.bincount(buckets, minlength=2**substrings.local)
         self._starts, (self._masks, self._within) = offsets_of(self._sizes), _flips(substrings.local)
 
@@ -122,9 +139,11 @@ class _Cell:
                 asking, found = np.repeat(visitors[part], sizes[part]), ranges(self._starts[buckets[part]], sizes[part])
                 distances = np.zeros(len(found), np.int32)
                 for stored, asked in zip(self._words, words):
-                    distances += np.bitwise_count(stored[found] ^ asked[asking])
+                    distances += np.bitwise_count(stored.take(found) ^ asked.take(asking))
                 if nearest is None:
-                    kept = distances <= radii[asking]
+                    near = np.flatnonzero(distances <= radii[asking])
+                    differences = self._words[:, found[near]] ^ words[:, asking[near]]
+                    kept = near[self._substrings.missed_before(self._table, differences, radii[asking[near]])]
                 else:
                     kept = np.lexsort((distances, asking))[ranges(0, np.bincount(asking)) < nearest]
                 firsts = np.flatnonzero(changes(asking[kept]))
@@ -158,10 +177,10 @@ class MultiIndex:
         return cls(entries.join(shards, "shard").select("row", "code", "bucket", cell), shards, substrings)
 
     def search(self, queries: DataFrame, nearest: int | None = None) -> DataFrame:
-        """Lists of `rows` for each `query`, which together hold every code within `radius` of its `code` and no other.
+        """Lists of `rows` for each `query`, which hold each code within `radius` of its `code` once, and no other.
 
-        With `nearest` they hold instead the nearest few codes of each cell that such a search probes, however far.
-        A row may be listed once for each table.
+        With `nearest` they hold instead the nearest few codes of each cell that such a search probes, however far,
+        and a row may be listed once for each table.
         """
         substrings = self.substrings
 
