@@ -13,7 +13,7 @@ from tests.support.rows import frame, tuples
 from trawline.llm import block_max, queries
 from trawline.llm.block_max import BlockMaxIndex, Entries
 from trawline.llm.terms import emphases
-from trawline.llm.toxicity import ToxicityModel
+from trawline.llm.toxicity import ToxicityModel, calibrated
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ["grx", "zzq", "fwp"]
@@ -128,10 +128,10 @@ def test_the_query_equals_a_dense_search_over_all_terms(spark):
     for row, cosines in zip(rows, np.array([vector(row.doc_id) for row in rows]) @ matrix.T):
         nearest = [n for n in np.lexsort((ids, -cosines))[:15] if cosines[n] > 0]
         weights = cosines[nearest] / (1.25 - cosines[nearest])
-        vote = -math.log(1 - 0.9 * (weights @ is_toxic[nearest]) / (weights.sum() + 0.25))
+        vote = (weights @ is_toxic[nearest]) / (weights.sum() + 0.25)
         assert [one.doc_id for one in row.evidence] == ids[nearest[:3]].tolist()
         assert [one.cosine for one in row.evidence] == pytest.approx(cosines[nearest[:3]])
-        assert row.score == pytest.approx(1 / (1 + math.exp(-model.slope * vote - model.intercept)))
+        assert row.score == pytest.approx(calibrated(vote, model.curve))
 
 
 def test_long_clean_english_texts_stay_when_labels_are_few(spark):

@@ -1,7 +1,7 @@
 """The space in which texts are compared with labelled examples: TF-IDF over all words, emphasised by the labels.
 
-A term is a lower-case word of letters and digits. A stem that the labels single out is a term as well, written with a
-star, which lets the inflected forms of a word share their evidence.
+A term is a lower-case word of letters and digits. A stem that the labels single out in several words is a term as
+well, written with a star, which lets the inflected forms of a word share their evidence.
 """
 
 import math
@@ -100,7 +100,17 @@ def emphases(examples: DataFrame) -> pa.Table:
     at_least, at_most = (F.sqrt(positive) - CAUTION) ** 2, (F.sqrt(holders - positive) + CAUTION) ** 2
     emphasis = F.try_divide(at_least * (everyone - positives - at_most), at_most * (positives - at_least))
     significant = tried.rows.where((positive * everyone > positives * holders) & (strength > math.log(tried.count + 1)))
-    return significant.select("term", emphasis.alias("emphasis")).where("emphasis > 1").toArrow().sort_by("term")
+    telling = significant.join(_redundant_stems(significant, F.try_divide(positives, everyone)), "term", "left_anti")
+    return telling.select("term", emphasis.alias("emphasis")).where("emphasis > 1").toArrow().sort_by("term")
+
+
+def _redundant_stems(terms: DataFrame, base_rate: Column) -> DataFrame:
+    """The stems whose evidence is all that of one narrower term. They would only spread its blame to other words."""
+    letters = F.rtrim("term", F.lit("*"))
+    wider = F.explode(F.array(*[F.concat(F.left(letters, F.lit(length)), F.lit("*")) for length in STEM_LENGTHS]))
+    pairs = terms.select(wider.alias("term"), F.struct("*").alias("narrower")).join(terms, "term")
+    holders, positive = (F.col(name) - F.col("narrower")[name] for name in ("holders", "positive"))
+    return pairs.where("term != narrower.term").where(F.sqrt(positive) < F.sqrt(base_rate * holders) + CAUTION)
 
 
 @dataclass(frozen=True)

@@ -5,8 +5,8 @@ cosine. Plain TF-IDF would measure only topic and language, so a term also weigh
 matter (see `terms`). No term is left out for that: a text without any telling term is placed by its other words, and
 the many words of a long text outweigh its chance hits.
 
-The neighbours vote by closeness, and a logistic curve fitted to the examples' leave-one-out votes turns a vote into a
-probability (Platt, 1999).
+The neighbours vote by closeness, and a rising curve fitted to the examples' leave-one-out votes turns a vote into a
+probability (Zadrozny and Elkan, 2002).
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.llm.block_max import BlockMaxIndex, Entries
-from trawline.llm.boosting import sigmoid
 from trawline.llm.examples import MAX_EXAMPLES, bounded_sample, labelled_texts, with_originality
 from trawline.llm.terms import TermSpace, emphases
 from trawline.llm.texts import map_texts, offsets_of, portions, ranges
@@ -33,11 +32,12 @@ THRESHOLD = 0.3
 DISTANCE_OFFSET = 0.25
 # The weight with which every text is presumed clean, so that a few remote examples cannot condemn it.
 PRESUMPTION = 0.25
-# How far a unanimous vote is believed. Nearer to 1, the first clean neighbour counts for ever more.
-CERTAINTY = 0.9
 
 _EVIDENCE_TYPE = "array<struct<doc_id bigint, cosine double, toxic boolean>>"
 
+# Some votes in ascending order, and the chance that each stands for.
+Curve = tuple[np.ndarray, np.ndarray]
+
 
 class Electorate:
     """The indexed examples. Those of one label that lead with the same common term share blocks, for tight bounds."""
@@ -63,33 +63,42 @@ class Electorate:
         return Entries(*(column[kept] for column in found))
 
     def votes(self, nearest: Entries, count: int) -> np.ndarray:
-        """The toxic share of each text's neighbours, weighted by closeness, on a scale that widens towards 1."""
+        """The toxic share of each text's neighbours, weighted by closeness."""
         weights = nearest.values / (1 - nearest.values + DISTANCE_OFFSET)
         toxic = np.bincount(nearest.rows, weights * self.labels[nearest.columns], count)
-        return -np.log1p(-CERTAINTY * toxic / (np.bincount(nearest.rows, weights, count) + PRESUMPTION))
+        return toxic / (np.bincount(nearest.rows, weights, count) + PRESUMPTION)
 
 
-def _platt_curve(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of the log-odds of the label in the vote. The slope is never negative."""
-    positives, negatives = weights @ labels, weights @ (1 - labels)
+def _isotonic_curve(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Curve:
+    """The rising curve nearest to the labels, by pooling adjacent violators. No sample makes it reach 0 or 1."""
+    positives, negatives = weights @ labels, weights @ ~labels
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs, curve, ridge = np.column_stack((votes, np.ones(len(votes)))), np.zeros(2), 1e-3
-    for _ in range(50):
-        chances = sigmoid(inputs @ curve)
-        curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (chances - targets)) + ridge * curve)
-        curve -= step / max(1.0, np.abs(step).max())
-    return (curve[0], curve[1]) if curve[0] > 0 else (0.0, np.log((positives + 1) / (negatives + 1)))
+    distinct, tied = np.unique(votes, return_inverse=True)
+    pools = []
+    for highest, weight, total in zip(distinct, np.bincount(tied, weights), np.bincount(tied, weights * targets)):
+        lowest = highest
+        while pools and pools[-1][2] >= total / weight:
+            lowest, _, chance, pooled = pools.pop()
+            weight, total = weight + pooled, total + chance * pooled
+        pools.append((lowest, highest, total / weight, weight))
+    return np.array(pools)[:, :2].ravel(), np.array(pools)[:, 2].repeat(2)
+
+
+def calibrated(votes: np.ndarray, curve: Curve) -> np.ndarray:
+    """The chance that each vote stands for. One in the gap between two steps of the curve leans to the nearer."""
+    places = np.arange(len(curve[0]))
+    step, rest = np.divmod(np.interp(votes, curve[0], places), 1)
+    return np.interp(step + rest**2 * (3 - 2 * rest), places, curve[1])
 
 
 def _by_text(rows: np.ndarray, count: int, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=count)).astype(np.int32), values)
 
 
-def _verdicts(space: TermSpace, voters: Electorate, slope: float, intercept: float, texts: pa.Array) -> pa.Array:
+def _verdicts(space: TermSpace, voters: Electorate, curve: Curve, texts: pa.Array) -> pa.Array:
     count, vectors = len(texts), space.unit_vectors(texts)
     nearest = voters.nearest(vectors, count)
-    scores = sigmoid(slope * voters.votes(nearest, count) + intercept)
+    scores = calibrated(voters.votes(nearest, count), curve)
     is_telling, is_shown = vectors.columns < space.emphasised, ranges(0, np.bincount(nearest.rows)) < EVIDENCE
     terms = _by_text(vectors.rows[is_telling], count, space.vocabulary.take(vectors.columns[is_telling]))
     rows, shown, cosines = (column[is_shown] for column in nearest)
@@ -102,8 +111,7 @@ def _verdicts(space: TermSpace, voters: Electorate, slope: float, intercept: flo
 class ToxicityModel:
     space: TermSpace
     electorate: Electorate
-    slope: float
-    intercept: float
+    curve: Curve
 
     @classmethod
     def fit(
@@ -142,10 +150,10 @@ class ToxicityModel:
         vectors = Entries(*map(np.concatenate, zip(*parts)))
         electorate = Electorate(vectors, len(space.vocabulary), examples["doc_id"].to_numpy(), labels, neighbours)
         if not labels.any():
-            return cls(space, electorate, 0.0, -np.inf)
+            return cls(space, electorate, (np.zeros(1), np.zeros(1)))
         stands_for = np.array(population) / np.maximum(np.bincount(labels, minlength=2), 1)
         votes = electorate.votes(electorate.nearest_others(vectors), len(labels))
-        return cls(space, electorate, *_platt_curve(votes, labels.astype(float), stands_for[labels.astype(int)]))
+        return cls(space, electorate, _isotonic_curve(votes, labels, stands_for[labels.astype(int)]))
 
     def assess(self, text: Column | str = "text") -> Column:
         """A struct of a text's `score` from 0 to 1, its emphasised `terms`, and its nearest examples as `evidence`.
@@ -154,7 +162,7 @@ class ToxicityModel:
         of their ids. A null or empty text, like any that shares no word with an example, has no evidence and the lowest
         score, and equal texts score the same. If no example was toxic, every score is 0. Nothing is shuffled.
         """
-        verdicts = partial(_verdicts, self.space, self.electorate, self.slope, self.intercept)
+        verdicts = partial(_verdicts, self.space, self.electorate, self.curve)
         return map_texts(verdicts, f"struct<score double, terms array<string>, evidence {_EVIDENCE_TYPE}>", text)
 
     def keep_clean(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
