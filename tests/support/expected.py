@@ -2,7 +2,6 @@
 
 import json
 import math
-import re
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -470,10 +469,8 @@ def refresh_robots_cache(t):
     pending = naive.neighbours((row.host, row.url) for row in t.crawl_state if row.url not in known)
 
     def file_url(host):
-        on_host = re.compile(rf"https?://([^/?@]*@)?+{re.escape(host)}([:/?]|$)")
-        own = map(robots_url_of, filter(on_host.match, pending[host]))
-        by_preference = sorted(own, key=lambda url: (urlsplit(url).netloc != host, url.startswith("http:"), url))
-        return next(iter(by_preference), f"https://{host}/robots.txt")
+        own = [robots_url_of(url) for url in map(web_url, pending[host]) if url and host_of(url) == host]
+        return min(own, key=lambda url: (urlsplit(url).netloc != host, url.startswith("http:"), url), default=None)
 
     fresh = {host for host, file in cached.items() if now and now - file.fetched_at <= timedelta(days=1)}
     listed = {host: file_url(host) for host in pending.keys() - fresh}
@@ -483,7 +480,7 @@ def refresh_robots_cache(t):
 
     for host in cached.keys() | listed.keys():
         old = (cached[host].fetched_at, cached[host].body) if host in cached else (None, None)
-        outcome, body = robots_answer(responses.get(canonical(listed[host]))) if host in listed else ("kept", None)
+        outcome, body = robots_answer(responses.get(listed[host])) if host in listed else ("kept", None)
         time, body = old if outcome in ("kept", "unreachable") else (now, body)
         after = denied(host, body) if time else len(pending[host])
         yield host, outcome, time, body, naive.robots_policy(body)[1], denied(host, old[1]), after

@@ -147,8 +147,8 @@ def test_a_stray_login_or_port_does_not_choose_the_robots_file_of_a_host(spark):
     urls |= {"i": ["http://i/", "https://me@i/"], "j": ["http://j:81/", "https://j:82/?a@b"], "k": ["https://other/"]}
     pending = frame(spark, [(host, url) for host, own in urls.items() for url in own], "host string, url string")
     due = hosts_to_refresh(pending, frame(spark, [], "robots_files"), F.current_timestamp()).select("robots_url")
-    origins = ["https://g", "http://h", "https://i", "https://j:82", "https://k"]
-    assert_same_rows(due, [(f"{origin}/robots.txt",) for origin in origins])
+    origins = ["https://g", "http://h", "https://i", "https://j:82"]
+    assert_same_rows(due, [*((f"{origin}/robots.txt",) for origin in origins), (None,)])
 
 
 def test_an_interrupted_recovery_queues_each_lost_url_once(spark, awkward, places):

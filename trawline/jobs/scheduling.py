@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from trawline.files import Files
 from trawline.functions.clock import instant, micros_at
+from trawline.functions.urls import with_parsed_url
 from trawline.functions.wire import web_messages
 from trawline.operators import sketches
-from trawline.operators.fetch import as_requests, open_fetcher
+from trawline.operators.fetch import open_fetcher
 from trawline.operators.frontier import choose_round, dispatched_sightings, pending_urls, seen_urls, with_fetch_times
 from trawline.operators.robots import host_policies, hosts_to_refresh, refreshed_files, rule_rows, with_robots_outcome
 from trawline.plans.staging import stage_counted, staging_scope, write_counted
@@ -47,9 +48,9 @@ def refresh_robots(
     the present. The result is a robots table with the `outcome` for each host, which a running coordinator picks up.
     """
     cached, time = read_table(spark, robots, "robots_files"), instant(micros_at(now))
-    due = hosts_to_refresh(pending_urls(read_table(spark, crawl_state, "crawl_state")), cached, time)
+    pending = with_parsed_url(pending_urls(read_table(spark, crawl_state, "crawl_state")), "url")
     with staging_scope(spark):
-        requests = stage_counted(as_requests(due.select("host", F.col("robots_url").alias("source_url"))))
+        requests = stage_counted(hosts_to_refresh(pending, cached, time).selectExpr("host", "robots_url AS url"))
         responses = open_fetcher(spark, archive, not archive, open_client)(requests)
         return publish(refreshed_files(cached, with_robots_outcome(responses, live=not archive), time), output)
 

@@ -12,7 +12,7 @@ from trawline.functions.relevance import Weighting, inverse_frequency
 from trawline.functions.terms import distinct_terms, is_document_entry
 from trawline.operators.pruning import best_matches
 from trawline.plans.joins import prefilter
-from trawline.plans.staging import Counted, stage, stage_counted, staging_folder
+from trawline.plans.staging import stage, stage_counted, staging_folder
 from trawline.sources.index_versions import IndexVersions, is_in_version
 from trawline.sources.postings import RankedPostings
 

@@ -148,13 +148,13 @@ def hosts_to_refresh(pending: DataFrame, robots_files: DataFrame, now: Column) -
     """The hosts with `pending` URLs whose file is missing or too old to rely on, with the `robots_url` to fetch.
 
     That file will govern the whole host, so among the origins of its URLs the default port comes first, then HTTPS.
+    It is null if none of them is a web URL of that host.
     """
     url, host = F.col("url"), F.col("host")
     offered = robots_url_of(url)
     has_port = ~offered.endswith(F.concat(F.lit("//"), host, F.lit("/robots.txt")))
     candidate = F.struct(has_port.alias("has_port"), url.startswith("http:").alias("is_plain"), offered.alias("url"))
-    best = F.min(F.when(is_web_url(url) & (url_host(url) == host), candidate))["url"]
-    robots_url = F.coalesce(best, F.format_string("https://%s/robots.txt", host))
+    robots_url = F.min(F.when(is_web_url(url) & (url_host(url) == host), candidate))["url"]
     return (
         pending.groupBy("host")
         .agg(robots_url.alias("robots_url"), F.count("*").alias("pending_urls"))

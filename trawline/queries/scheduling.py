@@ -101,8 +101,8 @@ origins AS (
     SELECT host,
            regexp_extract(url, '^(https?)://(?:[^/?@]*@)?(\[[^\]]*\]|[^/?:]+)([^/?]*)', ['scheme', 'name', 'port']) AS o
     FROM pending)
-SELECT host, coalesce(first(o.scheme || '://' || host || o.port || '/' ORDER BY o.port != '', o.scheme DESC, o.port)
-                      FILTER (o.name = host AND host != ''), 'https://' || host || '/') || 'robots.txt' AS robots_url,
+SELECT host, first(o.scheme || '://' || host || o.port ORDER BY o.port != '', o.scheme DESC, o.port)
+             FILTER (o.name = host AND host != '') || '/robots.txt' AS robots_url,
        count(*) AS pending_urls, fetched_at AS cached_at
 FROM origins LEFT JOIN robots_files USING (host)
 WHERE fetched_at IS NULL OR epoch_us(fetched_at) < (SELECT max(epoch_us(found_at)) FROM crawl_state) - 86400e6
