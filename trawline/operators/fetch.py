@@ -1,5 +1,6 @@
 """Fetching: from requested URLs to crawl results, against an archive of responses or against live servers."""
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -36,8 +37,8 @@ RESPONSE_COLUMNS = pa.schema(
         "error": pa.string(),
     }
 )
-# A task holds this many responses for each of its connections before it passes them on.
-RESPONSES_PER_CONNECTION = 4
+# A task passes its responses on as soon as their bodies are this long together.
+HELD_CHARACTERS = 2**22
 NOT_ARCHIVED = "not in the archive"
 
 # Adds the columns of a response to stored requests for a canonical `url`.
@@ -71,15 +72,25 @@ def fetch_live(requests: Counted, open_client: ClientFactory, connections: int =
         except Exception as failure:
             return Response(error=f"{type(failure).__name__}: {failure}")._asdict()
 
+    def replies(urls: list[str | None], client: Client, pool: ThreadPoolExecutor) -> Iterator[dict]:
+        in_flight = deque()
+        for url in urls:
+            in_flight.append(pool.submit(get, client, url))
+            if len(in_flight) == connections:
+                yield in_flight.popleft().result()
+        yield from (request.result() for request in in_flight)
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = open_client()
+        client, held, size = open_client(), [], 0
         with ThreadPoolExecutor(connections) as pool:
             for batch in batches:
-                for start in range(0, batch.num_rows, connections * RESPONSES_PER_CONNECTION):
-                    asked = batch.slice(start, connections * RESPONSES_PER_CONNECTION)
-                    replies = list(pool.map(lambda url: get(client, url), asked["url"].to_pylist()))
-                    got = pa.RecordBatch.from_pylist(replies, RESPONSE_COLUMNS)
-                    yield pa.record_batch(asked.columns + got.columns, asked.schema.names + got.schema.names)
+                for end, reply in enumerate(replies(batch["url"].to_pylist(), client, pool), 1):
+                    held.append(reply)
+                    size += len(reply["body"] or "")
+                    if size >= HELD_CHARACTERS or end == batch.num_rows:
+                        asked, got = batch[end - len(held) : end], pa.RecordBatch.from_pylist(held, RESPONSE_COLUMNS)
+                        held, size = [], 0
+                        yield pa.record_batch(asked.columns + got.columns, asked.schema.names + got.schema.names)
 
     schema = StructType(requests.rows.schema.fields + from_arrow_schema(RESPONSE_COLUMNS).fields)
     tasks = min(shuffle_width(requests.rows.sparkSession), requests.count // connections + 1)
