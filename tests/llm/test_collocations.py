@@ -4,11 +4,12 @@ import string
 from collections import Counter
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import data_dir, with_clashing_columns
 from tests.support.rows import assert_same_rows, frame, run_sql
-from trawline.llm import collocations, frequent_phrases
+from trawline.llm import collocations, frequent_phrases, phrase_parcels
 from trawline.llm.queries import TOP_COLLOCATIONS_SQL, top_collocations
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -72,20 +73,31 @@ def test_the_query_equals_its_sql(spark):
 @pytest.mark.parametrize(("min_count", "max_words", "k"), [(10, 3, 2000), (3, 4, 25), (2, 2, 25)])
 def test_collocations_equal_brute_force_on_odd_rows(spark, at_scale, min_count, max_words, k):
     rows = odd_rows(max_words)
-    best = collocations.best_collocations(collocations.mine_collocations(documents(spark, rows), min_count, max_words), k)
+    mined = collocations.mine_collocations(documents(spark, rows), min_count, max_words)
+    best = collocations.best_collocations(mined, k)
     assert_same_rows(best.select(*COLUMNS), plain_collocations(rows, min_count, max_words, k))
 
 
 @pytest.mark.parametrize("shards", [1, 3, 11])
 def test_counts_depend_neither_on_shards_nor_on_buckets_and_portions(spark, monkeypatch, shards):
-    for name, value in {"BUCKET_BYTES": 20_000, "PORTION_BYTES": 900, "PORTION_WORDS": 101}.items():
-        monkeypatch.setattr(frequent_phrases, name, value)
+    monkeypatch.setattr(frequent_phrases, "BUCKET_BYTES", 5000)
+    for name, value in {"PORTION_BYTES": 900, "PORTION_WORDS": 101, "TALLY_LINES": 0}.items():
+        monkeypatch.setattr(phrase_parcels, name, value)
     rows = odd_rows(shards)
     counts = plain_counts(rows, 3).items()
     frequent = [(lang, " ".join(words), len(words), count) for (lang, words), count in counts if count >= 10]
     assert_same_rows(frequent_phrases.frequent_phrases(documents(spark, rows), 10, 3, shards), frequent)
 
 
+def test_the_phrases_of_a_hot_word_pair_spread_over_all_buckets():
+    docs = pa.record_batch({"lang": ["AA"] * 9000, "text": [f"of the {n}" for n in range(9000)]})
+    lines = Counter()
+    for parcels in phrase_parcels.parcels_of(docs, 3, 10):
+        for row, bucket in enumerate(parcels["bucket"].to_pylist()):
+            lines[bucket] += len(phrase_parcels.unpack_lines(parcels["lines"][row : row + 1]))
+    assert lines.total() == 3 * 9000 + 4 and max(lines.values()) < 0.11 * lines.total()
+
+
 def test_a_phrase_below_every_local_support_is_not_frequent():
     rng = random.Random(1)
     for _ in range(500):

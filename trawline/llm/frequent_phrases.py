@@ -6,40 +6,30 @@ second counts the union of what they found exactly, in all shards.
 
 The support is a fixed count. With more shards than that, every local support would be 1 and the first pass would
 rule nothing out. So the shards stay few however large the corpus is, and many tasks mine each: a shard is divided into
-buckets by the first two words of a phrase. What travels to a bucket is one *window* for each place in a text, the
-longest phrase that starts there, whose beginnings are the shorter ones. Equal windows are merged before they travel,
-so a very common word or passage weighs no more than any other.
-
-Inside the tasks a phrase is its words joined by spaces, led by its language in hexadecimal.
+buckets of bounded size by a hash of the phrase. Equal phrases are combined before they travel and again as they arrive,
+so a very common word or passage takes no more room than any other.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawline.llm.texts import GOLDEN, changes, portions, utf8, whole_text
+from trawline.llm.phrase_parcels import Tally, pack_lines, parcels_of, unpack_lines
+from trawline.llm.texts import whole_text
 from trawline.plans.staging import stage
+from trawline.session import shuffle_width
 
 UNKNOWN_LANGUAGE = "und"
-# No phrase reaches across the first characters, and the second part its words.
-PIECE_ENDS = b".,;:!?\n\v\f\r"
-WORD_GAPS = b" \t"
 SHARDS = 3
-# The text whose windows one task mines at once, and the text and words from which windows are made at once.
+# The text whose phrases fill one bucket of a shard.
 BUCKET_BYTES = 2**22
-PORTION_BYTES = 2**21
-PORTION_WORDS = 2**19
 
-_PARCELS = "shard int, bucket int, windows binary, counts array<int>"
-_SPACE, _END = b" \n"
+_CELL = "shard", "bucket"
+_PARCELS = "bucket bigint, lines binary, counts binary, shard int"
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, shards: int = SHARDS) -> DataFrame:
@@ -57,36 +47,40 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, shards: in
         whole_text("text").alias("text"),
     )
     sizes = dict(texts.groupBy("shard").agg(F.sum(F.octet_length("text") + 1)).collect())
-    supports = local_supports(sizes, min_count)
+    supports, tasks = local_supports(sizes, min_count), shuffle_width(docs.sparkSession)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(max(sizes.values(), default=1) / BUCKET_BYTES), cores // shards)
+    buckets = max(math.ceil(max(sizes.values(), default=1) / BUCKET_BYTES), cores)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in pc.unique(batch["shard"]).to_pylist():
-                for windows, hashes in _windows(batch.filter(pc.field("shard") == shard), max_words):
-                    yield _parcels(shard, windows, (hashes % buckets).astype(np.int32))
-
-    def mine(parcels: pa.Table) -> pa.Table:
-        phrases, counts = _count_phrases(parcels, max_words)
-        found = phrases.filter(counts >= supports[parcels["shard"][0].as_py()])
-        return pa.table({"bucket": pa.repeat(parcels["bucket"][0], len(found)), "phrase": found.cast(pa.binary())})
-
-    def recount(parcels: pa.Table, candidates: pa.Table) -> pa.Table:
-        phrases, counts = _count_phrases(parcels, max_words, candidates["phrase"].combine_chunks())
-        return pa.table({"phrase": phrases.cast(pa.binary()), "count": counts}).filter(counts > 0)
-
-    def by_cell(rows: DataFrame) -> GroupedData:
-        cells = rows.withColumn("cell", F.col("bucket") * shards + F.col("shard"))
-        return cells.repartitionById(buckets * shards, "cell").groupBy("cell")
-
-    # Both passes lie in one plan, so that they read the same shuffle of the windows.
-    parcels = texts.mapInArrow(pack, _PARCELS)
-    candidates = by_cell(parcels).applyInArrow(mine, "bucket int, phrase binary").distinct()
-    everywhere = candidates.withColumn("shard", F.explode(F.lit(list(range(shards)))))
-    counted = by_cell(parcels).cogroup(by_cell(everywhere)).applyInArrow(recount, "phrase binary, count bigint")
-    totals = counted.groupBy("phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
-    parts = F.split(F.col("phrase").cast("string"), " ")
+            for shard in pc.unique(batch["shard"]):
+                for some in parcels_of(batch.filter(pc.field("shard") == shard), max_words, buckets):
+                    yield some.append_column("shard", pa.repeat(shard, len(some)))
+
+    def mine(cell: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (shard, bucket), tally = (key.as_py() for key in cell), Tally()
+        for batch in batches:
+            tally.add(batch)
+        lines, counts = tally.totals()
+        yield pa.record_batch({"bucket": [bucket], "lines": [pack_lines(lines.filter(counts >= supports[shard]))]})
+
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally, candidates = Tally(), []
+        for batch in batches:
+            tally.add(batch.filter(batch["counts"].is_valid()))
+            candidates.append(unpack_lines(batch["lines"].filter(batch["counts"].is_null())))
+        lines, counts = tally.totals()
+        counted = pa.record_batch({"line": lines.cast(pa.binary()), "count": counts})
+        yield counted.filter(pc.is_in(lines, pa.concat_arrays(candidates)))
+
+    # Both passes lie in one plan and are partitioned alike, so that they read the same shuffle of the parcels.
+    parcels = texts.mapInArrow(pack, _PARCELS).repartition(tasks, *_CELL)
+    found = parcels.groupBy(*_CELL).applyInArrow(mine, "bucket bigint, lines binary")
+    everywhere = found.withColumn("shard", F.explode_outer(F.lit(list(range(shards))))).repartition(tasks, *_CELL)
+    both = parcels.unionByName(everywhere, allowMissingColumns=True)
+    counted = both.groupBy(*_CELL).applyInArrow(recount, "line binary, count bigint")
+    totals = counted.groupBy("line").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    parts = F.split(F.replace(F.col("line").cast("string"), F.lit("\n")), " ")
     return stage(
         totals.select(
             F.unhex(parts[0]).cast("string").alias("lang"),
@@ -100,106 +94,3 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, shards: in
 def local_supports(sizes: dict[int, int], min_count: int) -> dict[int, int]:
     """Each shard's share of the support, rounded up. Counts that all stay below these add up to less than the whole."""
     return {shard: -(-min_count * size // sum(sizes.values())) for shard, size in sizes.items()}
-
-
-def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The bytes of ranges that ascend and do not overlap."""
-    bounds = np.append(np.column_stack((starts, ends)), len(data)).astype(np.int64)
-    with_gaps = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, data))])
-    return with_gaps.take(np.arange(0, len(with_gaps), 2))
-
-
-def _joined(*parts: pa.Array | pa.Scalar, gap: bytes = b" ") -> pa.Array:
-    return pc.binary_join_element_wise(*parts, pa.scalar(gap, pa.large_binary()), null_handling="skip")
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The lower-case words of some texts, and for each the number of its piece and of its text."""
-    ended = _joined(pc.ascii_lower(texts).cast(pa.large_binary()), pa.scalar(b"", pa.large_binary()), gap=b"\n")
-    data, offsets = utf8(ended)
-    kinds = np.zeros(256, np.uint8)
-    kinds[list(WORD_GAPS)], kinds[list(PIECE_ENDS)] = 1, 2
-    kind = kinds[data]
-    starts, ends = np.flatnonzero(np.diff(kind == 0, prepend=False)).reshape(-1, 2).T
-    pieces = np.searchsorted(np.flatnonzero(kind == 2), starts)
-    return _slices(data, starts, ends), pieces, np.searchsorted(offsets, starts, "right") - 1
-
-
-def _windows(docs: pa.RecordBatch, max_words: int) -> Iterator[tuple[pa.DictionaryArray, np.ndarray]]:
-    """For a bounded number of words at a time: all their windows, and a hash of how each distinct one begins.
-
-    The word itself and the empty phrase belong to other buckets than longer phrases, and so are windows of their own.
-    """
-    done = 0
-    for texts in portions(docs["text"], PORTION_BYTES):
-        words, pieces, owners = _words(texts)
-        languages = docs["lang"].slice(done, len(texts)).cast(pa.large_binary()).dictionary_encode()
-        done += len(texts)
-        for start in range(0, len(words), PORTION_WORDS):
-            size, reach = min(PORTION_WORDS, len(words) - start), slice(start, start + PORTION_WORDS + max_words - 1)
-            leads, piece = languages.take(owners[reach]), np.append(pieces[reach], [-1] * max_words)
-            singles = _joined(leads.dictionary_decode(), words[reach]).dictionary_encode()
-            word_hashes = _hashes(singles.dictionary)
-            yield leads[:size], _hashes(leads.dictionary)
-            yield singles[:size], word_hashes
-
-            places = np.flatnonzero(piece[:size] == piece[1 : size + 1])
-            if max_words > 1 and len(places):
-                ahead = [pa.array(places + n, mask=piece[places + n] != piece[places]) for n in range(1, max_words)]
-                following = map(words[reach].take, ahead)
-                longer = _joined(singles.take(places).dictionary_decode(), *following).dictionary_encode()
-                by_place = word_hashes[singles.indices.to_numpy()]
-                beginnings = np.empty(len(longer.dictionary), np.uint64)
-                beginnings[longer.indices.to_numpy()] = (by_place[places] * GOLDEN + by_place[places + 1]) >> 16
-                yield longer, beginnings
-
-
-def _hashes(values: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
-
-
-def _parcels(shard: int, windows: pa.DictionaryArray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket: its distinct windows as compressed lines, and how often each occurs."""
-    counts = np.bincount(windows.indices.to_numpy(), minlength=len(buckets)).astype(np.int32)
-    order = np.argsort(buckets, kind="stable")
-    lines = _joined(windows.dictionary.take(order), pa.scalar(b"", pa.large_binary()), gap=b"\n")
-    firsts = np.flatnonzero(changes(buckets[order]))
-    bounds, (data, offsets) = np.append(firsts, len(order)).astype(np.int32), utf8(lines)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.record_batch(
-        {
-            "shard": np.full(len(firsts), shard, np.int32),
-            "bucket": buckets[order[firsts]],
-            "windows": pa.array([compress(data[start:end]) for start, end in pairwise(offsets[bounds])], pa.binary()),
-            "counts": pa.ListArray.from_arrays(bounds, counts[order]),
-        }
-    )
-
-
-def _count_phrases(parcels: pa.Table, max_words: int, only: pa.Array | None = None) -> tuple[pa.Array, np.ndarray]:
-    """The distinct phrases of the windows in some parcels, or `only` the given ones, and how often each occurs."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    data = np.frombuffer(b"".join(map(decompress, parcels["windows"].to_pylist())), np.uint8)
-    counts = parcels["counts"].combine_chunks().flatten().to_numpy()
-    word_ends = np.flatnonzero((data == _SPACE) | (data == _END))
-    lines = np.append(0, np.flatnonzero(data[word_ends] == _END) + 1)
-    lengths, starts = np.diff(lines) - 1, np.append(0, word_ends + 1)[lines[:-1]]
-
-    found, totals = [], []
-    for words in range(max_words + 1):
-        holders = np.flatnonzero(lengths == words if words < 2 else lengths >= words)
-        phrases, weights = _slices(data, starts[holders], word_ends[lines[holders] + words]), counts[holders]
-        if only is None:
-            encoded = phrases.dictionary_encode()
-            found.append(encoded.dictionary)
-            totals.append(_sums(encoded.indices.to_numpy(), weights, len(encoded.dictionary)))
-        else:
-            numbers = pc.index_in(phrases, only.cast(pa.large_binary())).fill_null(len(only)).to_numpy()
-            totals.append(_sums(numbers, weights, len(only) + 1)[:-1])
-    return (pa.concat_arrays(found), np.concatenate(totals)) if only is None else (only, sum(totals))
-
-
-def _sums(numbers: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    totals = np.zeros(size, np.int64)
-    np.add.at(totals, numbers, weights.astype(np.int64))
-    return totals
