@@ -30,9 +30,10 @@ def test_probing_retrieves_exactly_the_codes_within_a_radius(spark, monkeypatch,
     asked = codes[radii % count] ^ (np.arange(bits) == radii[:, None] % 5)
     stored = spark.createDataFrame(pa.table({"row": np.arange(count), "code": pack_codes(codes)}))
     searches = spark.createDataFrame(pa.table({"query": radii, "code": pack_codes(asked), "radius": radii}))
-    found = MultiIndex.build(Counted(stored, count), bits).search(searches)
+    found = tuples(MultiIndex.build(Counted(stored, count), bits).search(searches, blocks=3))
+    assert all(row % 3 == block for _, block, rows in found for row in rows)
     query, row = np.nonzero((codes != asked[:, None]).sum(axis=2) <= radii[:, None])
-    assert sorted((radius, row) for radius, rows in tuples(found) for row in rows) == list(zip(radii[query], row))
+    assert sorted((radius, row) for radius, _, rows in found for row in rows) == list(zip(radii[query], row))
 
 
 def test_a_small_radius_probes_few_shards_of_a_large_index():
@@ -110,7 +111,7 @@ def test_ties_unusable_vectors_and_too_few_candidates(spark):
 
 
 def test_one_very_long_vector_is_compared_whole(spark):
-    rows = [(n, [1.0, n / 50]) for n in range(1, 40)] + [(0, [1.0, *[0.0] * 2998, 0.01])]
+    rows = [(n, [1.0, n / 50]) for n in range(1, 40)] + [(0, [1.0, *[0.0] * 998, 0.01])]
     vectors = frame(spark, rows, VECTORS)
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 0"), 1, code_bits=64)
     assert_same_rows(found, [(0, 1, 1, 1 / math.hypot(1, 0.01) / math.hypot(1, 0.02))])

@@ -126,7 +126,7 @@ class _Cell:
         self._sizes = np.bincount(buckets, minlength=2**substrings.local)
         self._starts, (self._masks, self._within) = offsets_of(self._sizes), _flips(substrings.local)
 
-    def search(self, probes: pa.RecordBatch, nearest: int | None) -> Iterator[pa.RecordBatch]:
+    def search(self, probes: pa.RecordBatch, blocks: int, nearest: int | None) -> Iterator[pa.RecordBatch]:
         """The `rows` that each `query` finds within its radius, or only the `nearest` of all that it probes."""
         queries, radii, own = (probes[name].to_numpy() for name in ("query", "radius", "bucket"))
         words = self._substrings.words(probes["code"]).T.copy()
@@ -146,10 +146,15 @@ class _Cell:
                     kept = near[self._substrings.missed_before(self._table, differences, radii[asking[near]])]
                 else:
                     kept = np.lexsort((distances, asking))[ranges(0, np.bincount(asking)) < nearest]
-                firsts = np.flatnonzero(changes(asking[kept]))
-                bounds = np.append(firsts, len(asking[kept])).astype(np.int32)
-                rows = pa.ListArray.from_arrays(bounds, self._rows[found[kept]])
-                yield pa.record_batch({"query": queries[asking[kept][firsts]], "rows": rows})
+                yield _listed(queries[asking[kept]], self._rows[found[kept]], blocks)
+
+
+def _listed(queries: np.ndarray, rows: np.ndarray, blocks: int) -> pa.RecordBatch:
+    order = np.lexsort((rows % blocks, queries))
+    queries, rows = queries[order], rows[order]
+    firsts = np.flatnonzero(changes(queries, rows % blocks))
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(rows)).astype(np.int32), rows)
+    return pa.record_batch({"query": queries[firsts], "block": rows[firsts] % blocks, "rows": lists})
 
 
 @dataclass(frozen=True)
@@ -176,11 +181,11 @@ class MultiIndex:
         cell = (_first_cell() + F.pmod(F.xxhash64("row"), "cells")).alias("cell")
         return cls(entries.join(shards, "shard").select("row", "code", "bucket", cell), shards, substrings)
 
-    def search(self, queries: DataFrame, nearest: int | None = None) -> DataFrame:
+    def search(self, queries: DataFrame, blocks: int = 1, nearest: int | None = None) -> DataFrame:
         """Lists of `rows` for each `query`, which hold each code within `radius` of its `code` once, and no other.
 
-        With `nearest` they hold instead the nearest few codes of each cell that such a search probes, however far,
-        and a row may be listed once for each table.
+        The rows of a list have one `block`, their remainder by `blocks`. With `nearest` the lists hold instead the
+        nearest few codes of each cell that such a search probes, however far, and may repeat a row for each table.
         """
         substrings = self.substrings
 
@@ -189,10 +194,10 @@ class MultiIndex:
 
         def prepare(entries: pa.Table) -> Responder:
             held = _Cell(entries, substrings)
-            return lambda probes: held.search(probes, nearest)
+            return lambda probes: held.search(probes, blocks, nearest)
 
         fields = "query bigint, code binary, radius int, shard bigint, bucket bigint, flips bigint"
         probes = queries.select("query", "code", F.col("radius").cast("int")).mapInArrow(probe, fields)
         cell = F.explode(F.sequence(_first_cell(), _first_cell() + F.col("cells") - 1))
-        sent = probes.join(self.shards, "shard").withColumn("cell", cell)
-        return meet_in_cells(self.entries, sent.drop("shard", "cells"), prepare, "query bigint, rows array<bigint>")
+        sent = probes.join(self.shards, "shard").withColumn("cell", cell).drop("shard", "cells")
+        return meet_in_cells(self.entries, sent, prepare, "query bigint, block bigint, rows array<bigint>")

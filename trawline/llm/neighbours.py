@@ -5,7 +5,7 @@ Every vector is encoded once. Only codes go into the index, and floats meet only
 No fixed radius suits all data. Codes at an angle t differ in each bit with a chance of about t / pi. So a query first
 scouts its own buckets for any k neighbours, further out if it must, and then retrieves every code within the radius
 that would probably hold anything nearer than the k-th of them. That is quick where neighbours are close. Where all
-vectors are nearly orthogonal it keeps its recall by probing most buckets, though it still reranks few vectors.
+vectors are nearly orthogonal it keeps its recall by probing most buckets, and reranks several percent of all vectors.
 """
 
 import math
@@ -44,8 +44,12 @@ class _Reranker:
     dimensions: int
     k: int
 
+    @property
+    def blocks(self) -> int:
+        return 1 + self.vectors.count * self.dimensions // BLOCK_VALUES
+
     def best(self, candidates: DataFrame) -> DataFrame:
-        """From lists of `rows` for each `query`, at least its `k` best, with `vec_id`, `query_id` and `score`."""
+        """From lists of `rows` by `query` and `block`, at least its `k` best, with `vec_id`, `query_id` and `score`."""
         dimensions, k = self.dimensions, self.k
 
         def prepare(block: pa.Table) -> Responder:
@@ -68,10 +72,9 @@ class _Reranker:
 
             return respond
 
-        block = F.pmod("row", F.lit(1 + self.vectors.count * dimensions // BLOCK_VALUES)).alias("cell")
-        pairs = candidates.select("query", F.explode("rows").alias("row"))
-        visits = pairs.groupBy("query", block).agg(F.collect_set("row").alias("rows")).join(self.queries, "query")
-        stored = self.vectors.rows.select("row", "vec_id", "embedding", block)
+        rows = F.array_distinct(F.flatten(F.collect_list("rows"))).alias("rows")
+        visits = candidates.groupBy("query", F.col("block").alias("cell")).agg(rows).join(self.queries, "query")
+        stored = self.vectors.rows.drop("code").withColumn("cell", F.pmod("row", F.lit(self.blocks)))
         schema = "query bigint, query_id bigint, vec_id bigint, score double"
         return meet_in_cells(stored, visits.drop("code"), prepare, schema)
 
@@ -112,7 +115,8 @@ def nearest_neighbours(
     askers = stage(asked.rows.distinct().withColumns({"code": code, "query": F.monotonically_increasing_id()}))
 
     index, reranker = MultiIndex.build(coded, code_bits), _Reranker(coded, askers, dimensions, k)
-    hits = reranker.best(index.search(_with_radius(askers.select("query", "code"), index, reranker, caution)))
+    sized = _with_radius(askers.select("query", "code"), index, reranker, caution)
+    hits = reranker.best(index.search(sized, reranker.blocks))
     return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -122,7 +126,8 @@ def _with_radius(queries: DataFrame, index: MultiIndex, reranker: _Reranker, cau
     scouting = queries.withColumn("radius", F.lit(bits))
     settled = scouting.limit(0)
     while True:
-        met = reranker.best(index.search(scouting.withColumn("radius", F.lit(reach - 1)), reranker.k + 1))
+        nearby = scouting.withColumn("radius", F.lit(reach - 1))
+        met = reranker.best(index.search(nearby, reranker.blocks, nearest=reranker.k + 1))
         kth = top_k(met, ["query"], [F.desc("score")], reranker.k).where(F.col("rank") == reranker.k)
         radius = F.least("radius", _radius_for(F.col("score"), bits, caution)).alias("radius")
         reach *= WIDENING
