@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import expected, naive
 from tests.support.rows import assert_same_rows, frame, tuples
 from trawline.operators import authority, connectivity
+from trawline.operators.graph import numbered_graph
 from trawline.plans.staging import stage_counted
 
 
@@ -93,3 +94,11 @@ def test_harmonic_centrality_once_sketches_stop_being_exact(spark):
     sources = naive.neighbours((dst, src) for src, dst in edges)
     exact = [(n, float(sum(1 / d for d in naive.hops([n], sources).values() if d))) for n in range(10)]
     assert_same_rows(estimates, exact, tolerance=0.1)
+
+
+def test_urls_get_dense_ids_and_links_to_others_are_left_out(spark, at_scale):
+    links = frame(spark, ["ab", "ca", "cx", "xa", "dc"], "src string, dst string")
+    vertices, edges = numbered_graph(frame(spark, "dbeca", "url string"), links)
+    assert_same_rows(vertices, zip("abcde", range(1, 6)))
+    assert_same_rows(edges, [(1, 2), (3, 1), (4, 3)])
+    assert edges.dtypes == [("src", "bigint"), ("dst", "bigint")]
