@@ -31,7 +31,8 @@ def _resolve_hrefs(bases: pa.Array, pages: pa.Array) -> pa.Array:
 
 
 def _needs_decoder(raw: Column) -> Column:
-    return raw.rlike(r"[\x00\r&](?<!&(?=amp;))")
+    """In an attribute, a name that is followed by `=` is never an entity."""
+    return raw.rlike(r"[\x00\r]|&(?!amp;|[A-Za-z0-9]*+=)")
 
 
 def _decode_ampersands(raw: Column) -> Column:
