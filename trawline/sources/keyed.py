@@ -3,10 +3,10 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache, partial
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.plans import seeks
@@ -20,7 +20,9 @@ MAX_KEYS_PER_TASK = 2**23
 # A row with a page body weighs about this many rows with only a URL.
 PAGE_WEIGHT = 64
 
-_HASH = "key_hash"
+# Every bucket spans all hashes. Rows are sorted by an address that starts with the bucket, so that a sought key
+# selects a page in its own file only.
+_HASH, _ADDRESS = "key_hash", "key_address"
 
 
 class _Bucketed(NamedTuple):
@@ -28,6 +30,15 @@ class _Bucketed(NamedTuple):
     buckets: int
     rows: DataFrame
 
+    def seek(self, hashes: list[tuple[int, int]]) -> DataFrame:
+        """The rows with some key hashes, each given with the hash by which Spark deals it into a bucket."""
+        addresses = {value: dealt % self.buckets << 32 | value % 2**32 for value, dealt in hashes}
+
+        def holds(some: list[int]) -> Column:
+            return seeks.is_among(_HASH, some) & seeks.is_among(_ADDRESS, map(addresses.get, some))
+
+        return seeks.seek(self.rows, sorted(addresses, key=addresses.get), holds)
+
 
 class KeyedTable(TableFolder):
     """A table whose large parts are Spark tables that are bucketed and sorted by a hash of `key`.
@@ -54,7 +65,7 @@ class KeyedTable(TableFolder):
         found, unread = self._seek(probes)
         for _, buckets, rows in unread:
             hashes = self._hashes(probes).repartition(buckets, _HASH).hint("shuffle_hash")
-            found = found.unionByName(rows.join(hashes, _HASH, "left_semi").drop(_HASH))
+            found = found.unionByName(rows.join(hashes, _HASH, "left_semi").drop(_HASH, _ADDRESS))
         return found
 
     def unknown(self, rows: DataFrame) -> DataFrame:
@@ -90,9 +101,8 @@ class KeyedTable(TableFolder):
         for opened in bucketed:
             if probes.count > seeks.most_seeks(opened.part.count // seeks.rows_per_page(self._row_weight)):
                 unread.append(opened)
-                continue
-            by_bucket = [value for _, value in sorted((dealt % opened.buckets, value) for value, dealt in sought())]
-            found = found.unionByName(seeks.seek(opened.rows, by_bucket, partial(seeks.is_among, _HASH)).drop(_HASH))
+            else:
+                found = found.unionByName(opened.seek(sought()).drop(_HASH, _ADDRESS))
         return found, unread
 
     def _buckets_for(self, rows: int) -> int:
@@ -101,10 +111,12 @@ class KeyedTable(TableFolder):
     def _write(self, rows: DataFrame, path: str, expected_rows: int) -> int:
         if (buckets := self._buckets_for(expected_rows)) == 1:
             return write_counted(rows, path)
-        dealt = rows.withColumn(_HASH, F.xxhash64(self._key)).repartition(buckets, _HASH)
-        options, folder = seeks.page_options(_HASH, seeks.rows_per_page(self._row_weight)), f"{path}/buckets-{buckets}"
+        address = seeks.address(F.pmod(F.hash(_HASH), F.lit(buckets)), F.pmod(_HASH, F.lit(2**32)))
+        dealt = rows.withColumn(_HASH, F.xxhash64(self._key)).repartition(buckets, _HASH).withColumn(_ADDRESS, address)
+        page_rows, folder = seeks.rows_per_page(self._row_weight), f"{path}/buckets-{buckets}"
+        options = seeks.page_options(_HASH, page_rows) | seeks.page_options(_ADDRESS, page_rows)
         with self._catalog_entry() as name:
-            dealt.write.bucketBy(buckets, _HASH).sortBy(_HASH).saveAsTable(name, "parquet", path=folder, **options)
+            dealt.write.bucketBy(buckets, _HASH).sortBy(_ADDRESS).saveAsTable(name, "parquet", path=folder, **options)
         return self.spark.read.schema(self.schema).parquet(folder).count()
 
     def _bucketed(self, parts: list[Part]) -> list[_Bucketed]:
@@ -117,9 +129,10 @@ class KeyedTable(TableFolder):
         if not (folder := self._files.find_last(part.path, "buckets-*")):
             return None
         buckets = int(folder.rpartition("-")[2])
-        layout = f"USING parquet CLUSTERED BY ({_HASH}) SORTED BY ({_HASH}) INTO {buckets} BUCKETS LOCATION {{folder}}"
+        columns = f"{self.schema}, {_HASH} bigint, {_ADDRESS} bigint"
+        layout = f"CLUSTERED BY ({_HASH}) SORTED BY ({_ADDRESS}) INTO {buckets} BUCKETS LOCATION {{folder}}"
         with self._catalog_entry() as name:
-            self.spark.sql(f"CREATE TABLE {name} ({self.schema}, {_HASH} bigint) {layout}", folder=folder)
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}", folder=folder)
             return _Bucketed(part, buckets, self.spark.table(name))
 
     @contextmanager
