@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import naive
 from tests.support.rows import assert_same_rows, frame, tuples
 from trawline.functions import domains, urls
-from trawline.functions.url_standard import try_parse
-from trawline.functions.web_urls import settled_url
+from trawline.functions.links import with_targets
+from trawline.functions.url_standard import draft_url, is_unfinished
 from trawline.operators.fetch import page_hrefs
 
 BASE = "https://a.example/d/p?q=1"
@@ -96,35 +96,61 @@ ON_A_DRIVE = {
 }
 
 
-def canonical(text, base=None):
-    url = try_parse(text, try_parse(base))
-    return str(url) if url else None
+def canonical(spark, texts, base=None):
+    """Each text with its canonical form, or None."""
+    rows = frame(spark, [(text, base) for text in texts], "text string, base string")
+    if base is None:
+        return dict(tuples(urls.with_parsed_url(rows, "text").select("text", "url")))
+    linked = with_targets(rows.withColumn("hrefs", F.array("text")), "base", "hrefs")
+    return dict(tuples(linked.select("text", F.get("links.target", 0))))
 
 
-@pytest.mark.parametrize("text", ABSOLUTE)
-def test_absolute_urls(text):
-    assert canonical(text) == ABSOLUTE[text]
+def drawn(strategy, count):
+    """Examples of a strategy, gathered so that one job can parse them all."""
+    found = set()
 
+    @settings(max_examples=count, deadline=None, database=None)
+    @given(strategy)
+    def gather(example):
+        found.add("".join(example))
 
-@pytest.mark.parametrize("text", INVALID)
-def test_invalid_urls(text):
-    assert canonical(text) is None
+    gather()
+    return found
 
 
-@pytest.mark.parametrize("href", RELATIVE)
-def test_relative_urls(href):
-    assert canonical(href, BASE) == RELATIVE[href]
+def test_absolute_urls(spark):
+    assert canonical(spark, ABSOLUTE) == ABSOLUTE
 
 
-@pytest.mark.parametrize("href", ON_A_DRIVE)
-def test_paths_stay_on_the_drive_of_their_base(href):
-    assert canonical(href, "file:///C:/a/b") == ON_A_DRIVE[href]
+def test_invalid_urls(spark):
+    assert canonical(spark, INVALID) == dict.fromkeys(INVALID)
 
 
-def test_labels_of_any_length_are_encoded():
-    assert canonical(f"http://{'a' * 1001}.é.example") == f"http://{'a' * 1001}.xn--9ca.example/"
+def test_relative_urls(spark):
+    assert canonical(spark, RELATIVE, BASE) == RELATIVE
+
+
+def test_paths_stay_on_the_drive_of_their_base(spark):
+    assert canonical(spark, ON_A_DRIVE, "file:///C:/a/b") == ON_A_DRIVE
+
+
+@pytest.mark.parametrize("base", ["nothing", "http://a b.example/"])
+def test_nothing_resolves_against_an_invalid_base(spark, base):
+    hrefs = [BASE, "/x", "http://é.example"]
+    assert canonical(spark, hrefs, base) == dict.fromkeys(hrefs)
+
+
+def test_labels_of_any_length_are_encoded(spark):
     huge = "".join(random.Random(1).sample([chr(code) for code in range(0x4E00, 0x9FA0)], 20_000))
-    assert canonical(f"http://{huge}").removeprefix("http://xn--").removesuffix("/").encode().decode("punycode") == huge
+    texts = f"http://{'a' * 1001}.é.example", f"http://{huge}"
+    long, longer = map(canonical(spark, texts).get, texts)
+    assert long == f"http://{'a' * 1001}.xn--9ca.example/"
+    assert longer.removeprefix("http://xn--").removesuffix("/").encode().decode("punycode") == huge
+
+
+def test_very_long_references_are_resolved_whole(spark):
+    hrefs = ["a\\" * 50_000, "é" * 100_000, "a/../" * 20_000, "?" + "' " * 50_000, " " * 100_000 + "x"]
+    assert canonical(spark, hrefs, BASE) == {href: naive.canonical(href, BASE) for href in hrefs}
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -148,41 +174,41 @@ def test_every_character_is_mapped_as_the_published_table_maps_it():
             assert outcome(domains.map_character, character) == published, hex(ord(character))
 
 
-def test_random_urls_parse_as_the_state_machine_of_the_standard_parses_them():
-    rng, pieces = random.Random(1), [*PIECES, "c|", "C:", "localhost", "[::1]"]
-    starts = ["", "", "http:", "https:", "https://a.example", "file:", "file://", "app:", "app://"]
+def test_random_urls_parse_as_the_state_machine_of_the_standard_parses_them(spark):
+    rng, pieces = random.Random(1), [*PIECES, "c|", "C:", "localhost", "[::1]", "$1", "\N{LINE SEPARATOR}"]
+    starts = ["", "", "http:", "https:", "https://a.example", "file:", "file://", "app:", "app://", "FILE:", "WSS:"]
     bases = [None, BASE, "file:///C:/a/b", "file://host/C:", "file:///a", "app://h/a/b", "app:/a", "mailto:a"]
-    for _ in range(60_000):
-        text, base = rng.choice(starts) + "".join(rng.choices(pieces, k=rng.randrange(6))), rng.choice(bases)
-        assert canonical(text, base) == naive.canonical(text, base), (text, base)
+    for base in [*bases, "app://h?q", "app:/.//a", "wss://guest@É.example:443/a/b"]:
+        texts = {rng.choice(starts) + "".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(7500)}
+        parsed = canonical(spark, texts, base)
+        assert [(text, parsed[text]) for text in texts if parsed[text] != naive.canonical(text, base)] == [], base
 
 
-def test_only_a_fragment_resolves_against_an_opaque_url():
-    assert [canonical(href, "mailto:a?b") for href in ("#x", "x", "")] == ["mailto:a?b", None, None]
+def test_only_a_fragment_resolves_against_an_opaque_url(spark):
+    assert canonical(spark, ["#x", "x", ""], "mailto:a?b") == {"#x": "mailto:a?b", "x": None, "": None}
 
 
-@settings(max_examples=2000, deadline=None, database=None)
-@given(st.sampled_from(["http://", "https://a.example", "app:", "app://"]), st.lists(st.sampled_from(PIECES)))
-def test_canonical_urls_are_fixed_points(start, pieces):
-    if url := canonical(start + "".join(pieces)):
-        assert canonical(url) == url
+def test_canonical_urls_are_fixed_points(spark):
+    starts = st.sampled_from(["http://", "https://a.example", "app:", "app://"])
+    texts = drawn(st.tuples(starts, st.lists(st.sampled_from(PIECES)).map("".join)), 2000)
+    found = set(canonical(spark, texts).values()) - {None}
+    assert canonical(spark, found) == {url: url for url in found}
 
 
-@settings(max_examples=3000, deadline=None, database=None)
-@given(st.sampled_from(["", "http://", "http://xn--", "http://[", "file:"]), st.text() | st.text("az09-.:]"))
-def test_no_text_makes_the_parser_fail_in_any_other_way(start, rest):
-    url = canonical(start + rest, BASE)
-    assert url is None or url.isascii()
+def test_no_text_makes_the_parser_fail_in_any_other_way(spark):
+    starts = st.sampled_from(["", "http://", "http://xn--", "http://[", "file:"])
+    texts = drawn(st.tuples(starts, st.text() | st.text("az09-.:]")), 3000)
+    assert all(url is None or url.isascii() for url in canonical(spark, texts, BASE).values())
 
 
-def test_the_shortcut_in_sql_agrees_with_the_parser(spark):
+def test_exactly_the_invalid_urls_have_an_error(spark):
     rng = random.Random(1)
     starts = ["http://", "https://a.", "https://a.example", "https://a.example/"]
     texts = {rng.choice(starts) + "".join(rng.choices(PIECES, k=rng.randrange(5))) for _ in range(20_000)}
-    texts = [None, *texts, *ABSOLUTE, *INVALID]
-    parsed = urls.with_parsed_url(frame(spark, [(text,) for text in texts], "text string"), "text")
+    wanted = {text: naive.canonical(text) for text in texts} | ABSOLUTE | dict.fromkeys([None, *INVALID])
+    parsed = urls.with_parsed_url(frame(spark, [(text,) for text in wanted], "text string"), "text")
     actual = parsed.select("text", "url", F.length("url_error") > 0)
-    assert_same_rows(actual, [(text, url := canonical(text), None if url else True) for text in texts])
+    assert_same_rows(actual, [(text, url, None if url else True) for text, url in wanted.items()])
 
 
 def test_ordinary_references_are_resolved_in_sql_as_the_standard_resolves_them(spark):
@@ -192,16 +218,16 @@ def test_ordinary_references_are_resolved_in_sql_as_the_standard_resolves_them(s
     cases = {(rng.choice(starts) + "".join(rng.choices(pieces, k=n % 7)), rng.choice(bases)) for n in range(40_000)}
     labels = ("".join(rng.choices("ab-_", k=n % 30)) + "-" + "".join(rng.choices("abcdz049", k=3)) for n in range(9000))
     cases |= {(f"//xn--{label}.example", BASE) for label in labels}
-    rows = frame(spark, cases, "text string, base string").withColumn("url", settled_url(F.col("text"), F.col("base")))
-    settled = tuples(rows.dropna())
+    rows = frame(spark, cases, "text string, base string").withColumn("url", draft_url(F.col("text"), F.col("base")))
+    settled = tuples(rows.where(~is_unfinished(F.col("url"))))
     assert [row for row in settled if row[2] != naive.canonical(*row[:2])] == []
     assert len(settled) > len(cases) / 3 and sum("xn--a" in url for *_, url in settled) > 20
 
 
 def test_few_real_links_need_python(spark):
     responses = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "web_responses.parquet"))
-    links = page_hrefs(responses).select(settled_url(F.col("href"), F.col("url")).alias("target"))
-    assert links.agg(F.avg(F.col("target").isNull().cast("int"))).first()[0] < 0.02
+    links = page_hrefs(responses).select(draft_url(F.col("href"), F.col("url")).alias("target"))
+    assert links.agg(F.avg(is_unfinished(F.col("target")).cast("int"))).first()[0] < 0.02
 
 
 def test_parts_of_canonical_urls(spark):

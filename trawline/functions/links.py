@@ -5,14 +5,13 @@ from functools import cache
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType
 
 from trawline.functions.entities import decode_attribute
 from trawline.functions.markup import raw_hrefs
-from trawline.functions.url_standard import try_parse
-from trawline.functions.urls import settled_column
-from trawline.functions.web_urls import settled_url
-from trawline.plans.compute import evaluate_once
+from trawline.functions.url_standard import AUTHORITY_MARK, draft_url, is_unfinished
+from trawline.functions.urls import draft_column, finished, finished_list
+from trawline.plans.compute import evaluate_once, let
 
 
 @F.arrow_udf(ArrayType(StringType()))
@@ -20,16 +19,6 @@ def _decode_hrefs(pages: pa.Array) -> pa.Array:
     return pa.array([list(map(decode_attribute, hrefs)) for hrefs in pages.to_pylist()], pa.list_(pa.string()))
 
 
-@F.arrow_udf(ArrayType(StructType().add("href", StringType()).add("target", StringType())))
-def _resolve_hrefs(bases: pa.Array, pages: pa.Array) -> pa.Array:
-    resolved = []
-    for page_url, hrefs in zip(bases.to_pylist(), pages.to_pylist()):
-        base = try_parse(page_url) if hrefs else None
-        decoded = map(decode_attribute, hrefs if base else [])
-        resolved.append([(href, str(target)) for href in decoded if (target := try_parse(href, base))])
-    return pa.array(resolved, pa.list_(pa.struct({"href": pa.string(), "target": pa.string()})))
-
-
 def _needs_decoder(raw: Column) -> Column:
     """In an attribute, a name that is followed by `=` is never an entity."""
     return raw.rlike(r"[\x00\r]|&(?!amp;|[A-Za-z0-9]*+=)")
@@ -39,24 +28,32 @@ def _decode_ampersands(raw: Column) -> Column:
     return F.replace(raw, F.lit("&amp;"), F.lit("&"))
 
 
-def with_hrefs(pages: DataFrame, html: str) -> DataFrame:
-    """Add `hrefs`, the distinct decoded `href` values of each page's anchors, neither trimmed nor resolved."""
+def with_hrefs(pages: DataFrame, html: str, name: str = "hrefs") -> DataFrame:
+    """Add as `name` the distinct decoded `href` values of each page's anchors, neither trimmed nor resolved."""
     simple = F.transform(F.filter("_raw", lambda raw: ~_needs_decoder(raw)), _decode_ampersands)
     hrefs = F.array_union(simple, _decode_hrefs(F.filter("_raw", _needs_decoder)))
-    return evaluate_once(evaluate_once(pages, "_raw", raw_hrefs(html)), "hrefs", hrefs).drop("_raw")
+    return evaluate_once(evaluate_once(pages, "_raw", raw_hrefs(html)), name, hrefs).drop("_raw")
 
 
 @cache
-def _guesses(html: str) -> Column:
-    """Each `raw` href with its `link`, whose target is null if it needs Python. Every batch of a crawl reuses this."""
+def _drafted_links(hrefs: str) -> Column:
+    """Each `href` with the draft of its `target`. Every batch of a crawl reuses this expression."""
+
+    def from_base(base: Column) -> Column:
+        return F.transform(hrefs, lambda href: F.struct(href.alias("href"), draft_url(href, base).alias("target")))
+
+    return let(F.replace("_base", F.lit(AUTHORITY_MARK)), from_base)
 
-    def guess(raw: Column) -> Column:
-        href = _decode_ampersands(raw)
-        is_ordinary = F.col("_base").startswith("http") & ~_needs_decoder(raw)
-        target = F.when(is_ordinary, settled_url(href, F.col("_base")))
-        return F.struct(raw.alias("raw"), F.struct(href.alias("href"), target.alias("target")).alias("link"))
 
-    return F.transform(raw_hrefs(html), guess)
+def with_targets(pages: DataFrame, url: str, hrefs: str) -> DataFrame:
+    """Add `links`, the (href, target) pairs of those `hrefs` that resolve against a valid `url`."""
+    drafted = evaluate_once(evaluate_once(pages, "_base", draft_column(url)), "_drafts", _drafted_links(hrefs))
+    plain = F.filter("_drafts", lambda link: ~is_unfinished(link["target"]))
+    unusual = F.filter("_drafts", lambda link: is_unfinished(link["target"]))
+    others = F.arrays_zip(unusual["href"].alias("href"), finished_list(unusual["target"]).alias("target"))
+    has_base = F.col("_base").isNotNull() & finished(F.col("_base"))["error"].isNull()
+    links = F.when(has_base, F.concat(plain, F.filter(others, lambda link: link["target"].isNotNull())))
+    return evaluate_once(drafted, "links", links.otherwise(F.array())).drop("_base", "_drafts")
 
 
 def with_links(pages: DataFrame, url: str, html: str) -> DataFrame:
@@ -64,11 +61,7 @@ def with_links(pages: DataFrame, url: str, html: str) -> DataFrame:
 
     `<base>` elements are ignored, and a page whose own URL is invalid has no links.
     """
-    guessed = evaluate_once(evaluate_once(pages, "_base", settled_column(url)), "_guesses", _guesses(html))
-    settled = F.filter("_guesses.link", lambda link: link["target"].isNotNull())
-    unsettled = F.filter("_guesses", lambda entry: entry["link"]["target"].isNull())["raw"]
-    links = F.concat(settled, _resolve_hrefs(F.col(url), unsettled))
-    return evaluate_once(guessed, "links", links).drop("_base", "_guesses")
+    return with_targets(with_hrefs(pages, html, "_hrefs"), url, "_hrefs").drop("_hrefs")
 
 
 def with_discovered_urls(pages: DataFrame, url: str, html: str) -> DataFrame:

@@ -1,153 +1,150 @@
-"""The WHATWG URL Standard for a single URL, used on the spellings that SQL expressions cannot settle.
+"""The WHATWG URL Standard in Spark's own functions, for all schemes. Fragments are never kept.
 
-Fragments are never kept.
+Parsing gives a *draft*. That is the canonical URL, unless its authority is anything but a plain domain and port. Such
+an authority stays as it was written, between two marks, until `urls` has it checked and respelled.
 """
 
-import ipaddress
-import re
-from typing import NamedTuple
-from urllib.parse import unquote
+from functools import reduce
 
-from trawline.functions.domains import ascii_domain
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# The special schemes and their default ports.
-SPECIAL_SCHEMES = {"ftp": 21, "file": None, "http": 80, "https": 443, "ws": 80, "wss": 443}
+from trawline.plans.compute import let
 
-# What is percent-encoded in each component: everything outside printable ASCII, and the listed characters.
-OPAQUE_UNSAFE = re.compile(r"[^ -~]+")
-QUERY_UNSAFE = re.compile(r"""[^!-~]+|["<>]""")
-SPECIAL_QUERY_UNSAFE = re.compile(r"""[^!-~]+|["<>']""")
-PATH_UNSAFE = re.compile(r"""[^!-~]+|["<>^`{}]""")
-USERINFO_UNSAFE = re.compile(r"""[^!-~]+|["<>^`{}/:;=@\[\\\]|]""")
-
-FORBIDDEN_IN_HOST = re.compile(r"[\x00 #/:<>?@\[\\\]^|]")
-FORBIDDEN_IN_DOMAIN = re.compile(r"[\x00- #%/:<>?@\[\\\]^|\x7f]")
-PADDING = "".join(map(chr, range(0x21)))
-SCHEME = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):")
-HOST_AND_PORT = re.compile(r"(\[[^\]]*\]|[^:]*)(?::(?:0*([0-9]{1,5}))?)?")
-NUMBER = re.compile(r"[0-9]+|0x[0-9a-f]*")
+# Parsing removes all tabs and line ends first, so they are free to mark things.
+AUTHORITY_MARK, _UNSAFE_MARK = "\n", "\t"
+
+# Web URLs that parsing would leave as they are: a plain lower-case domain, no default port, no dot segment and no
+# character that needs encoding.
+_CANONICAL = (
+    r"\Ahttps?://(?:(?!xn--)[a-z0-9_-]++\.)*+(?!xn--)[a-z][a-z0-9_-]*+"
+    r"(?::[1-9][0-9]{3})?"
+    r"(?:/(?!\.|%2[eE])[a-z0-9A-Z_.%~!$&'()*+,;=:@-]*+)++"
+    r"(?:\?[a-z0-9A-Z=&_.%~!$()*+,;:@/?-]*+)?\z"
+)
+_CANONICAL_OPAQUE = r"""\A(?:mailto|tel|javascript):(?!/)[!-~&&[^"<>]]*+\z"""
+_IGNORED = r"(?s)\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z|[\t\n\r]|#.*+"
+
+_SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*+:"
+_SPECIAL = r"\A(?i:https?|wss?|ftp|file):"
+_OPAQUE = f"{_SCHEME}(?!/)"
 # A Windows drive letter, which is the root of the path of a `file:` URL.
-DRIVE = re.compile(r"[A-Za-z][:|](?=/|$)")
-
-
-class Url(NamedTuple):
-    scheme: str
-    authority: str | None
-    path: str
-    query: str
-
-    def __str__(self) -> str:
-        if self.authority is not None:
-            return f"{self.scheme}://{self.authority}{self.path}{self.query}"
-        return f"{self.scheme}:{'/.' if self.path.startswith('//') else ''}{self.path}{self.query}"
-
-
-def parse(text: str, base: Url | None = None) -> Url:
-    """Parse `text`, relative to `base` if there is one. Raises ValueError with the reason if it is no URL."""
-    text = text.strip(PADDING).replace("\t", "").replace("\n", "").replace("\r", "")
-    text, fragment_mark, _ = text.partition("#")
-    rest, query_mark, query = text.partition("?")
-    if named := SCHEME.match(rest):
-        scheme, rest = named[1].lower(), rest[named.end() :]
-        base = base if base and base.scheme == scheme and scheme in SPECIAL_SCHEMES else None
-    elif base and (base.authority is not None or base.path.startswith("/") or (fragment_mark and not text)):
-        scheme = base.scheme
-    else:
-        raise ValueError("not an absolute URL")
-    special = scheme in SPECIAL_SCHEMES
-    rest = rest.replace("\\", "/") if special else rest
-    query = query_mark + _encode(query, SPECIAL_QUERY_UNSAFE if special else QUERY_UNSAFE)
-
-    if base and not rest:
-        return base._replace(query=query or base.query)
-    if scheme == "file":
-        return _file_url(rest, query, base or Url(scheme, "", "/", ""))
-    if rest.startswith("//") or (special and not base):
-        authority, slash, path = (rest.lstrip("/") if special else rest[2:]).partition("/")
-        return Url(scheme, _authority(authority, scheme), _path(f"/{path}" if slash or special else ""), query)
-    if base:
-        folder = "" if rest.startswith("/") else base.path.rpartition("/")[0] + "/"
-        return Url(scheme, base.authority, _path(folder + rest), query)
-    if rest.startswith("/"):
-        return Url(scheme, None, _path(rest), query)
-    return Url(scheme, None, re.sub(" $", "%20", _encode(rest, OPAQUE_UNSAFE)), query)
-
-
-def try_parse(text: str | None, base: Url | None = None) -> Url | None:
-    try:
-        return None if text is None else parse(text, base)
-    except ValueError:
-        return None
-
-
-def _encode(text: str, unsafe: re.Pattern) -> str:
-    return unsafe.sub(lambda found: "%" + found[0].encode().hex("%").upper(), text)
-
-
-def _file_url(rest: str, query: str, base: Url) -> Url:
-    """A path that names no drive of its own stays on that of its base."""
-    host, drive = base.authority, base.path[:3] if DRIVE.match(base.path, 1) else ""
-    if rest.startswith("//"):
-        named, _, path = ("", "", rest[2:]) if DRIVE.match(rest, 2) else rest[2:].partition("/")
-        host, path = named and _host(named, special=True), f"/{path}"
-    elif DRIVE.match(rest.removeprefix("/")):
-        path = f"/{rest.removeprefix('/')}"
-    else:
-        path = drive + rest if rest.startswith("/") else f"{base.path.rpartition('/')[0] or drive}/{rest}"
-    return Url("file", "" if host == "localhost" else host, _path(path, has_drives=True), query)
-
-
-def _path(path: str, has_drives: bool = False) -> str:
-    """Encode a path that is empty or starts with a slash, and resolve its dot segments."""
-    path = _encode(path, PATH_UNSAFE)
-    if "/." not in path and "/%2" not in path and not has_drives:
-        return path
-    root, kept, dots = [], [], ""
-    for segment in path.split("/")[1:]:
-        dots = segment.lower().replace("%2e", ".")
-        if dots == "..":
-            del kept[-1:]
-        elif has_drives and not root and not kept and DRIVE.fullmatch(segment):
-            root.append(f"{segment[0]}:")
-        elif dots != ".":
-            kept.append(segment)
-    return "/" + "/".join([*root, *kept, ""] if dots in (".", "..") else root + kept)
-
-
-def _authority(text: str, scheme: str) -> str:
-    userinfo, _, address = text.rpartition("@")
-    parts = HOST_AND_PORT.fullmatch(address)
-    if not parts or int(parts[2] or 0) > 65535:
-        raise ValueError("bad port")
-    if not parts[1] and (text or scheme in SPECIAL_SCHEMES):
-        raise ValueError("no host")
-    host = _host(parts[1], scheme in SPECIAL_SCHEMES)
-    if parts[2] and int(parts[2]) != SPECIAL_SCHEMES.get(scheme):
-        host = f"{host}:{parts[2]}"
-    login = userinfo and ":".join(_encode(part, USERINFO_UNSAFE) for part in userinfo.split(":", 1)).removesuffix(":")
-    return f"{login}@{host}" if login else host
-
-
-def _host(text: str, special: bool) -> str:
-    if re.fullmatch(r"\[[0-9A-Fa-f:.]+\]", text):
-        address = ipaddress.IPv6Address(text[1:-1])
-        high, low = divmod(int(address) % 2**32, 2**16)
-        return f"[::ffff:{high:x}:{low:x}]" if address.ipv4_mapped else f"[{address.compressed}]"
-    if not special:
-        if FORBIDDEN_IN_HOST.search(text):
-            raise ValueError("bad character in host")
-        return _encode(text, OPAQUE_UNSAFE)
-    domain = ascii_domain(unquote(text))
-    if not domain or FORBIDDEN_IN_DOMAIN.search(domain):
-        raise ValueError("bad character in host")
-    labels = domain.removesuffix(".").split(".")
-    return _ipv4(labels) if NUMBER.fullmatch(labels[-1]) else domain
-
-
-def _ipv4(labels: list[str]) -> str:
-    if len(labels) > 4 or not all(map(NUMBER.fullmatch, labels)):
-        raise ValueError("bad IPv4 address")
-    *octets, last = (int(n[2:] or "0", 16) if n[:2] == "0x" else int(n, 8 if n[0] == "0" else 10) for n in labels)
-    if max(octets, default=0) > 255 or last >= 256 ** (4 - len(octets)):
-        raise ValueError("bad IPv4 address")
-    return ".".join(map(str, [*octets, *last.to_bytes(4 - len(octets))]))
+_DRIVE = "[A-Za-z][:|](?![^/?])"
+_ROOT = rf"(?:\Afile://[^/]*+/{_DRIVE}|{_SCHEME}(?://[^/?]*+)?+)"
+_PARTS = f"(?s)({_SCHEME})(//[^/?]*+|)([^?]*+)(.*+)"
+
+# Patterns with their replacements. Special schemes take backslashes for slashes, and supply the slashes that they lack.
+_FORWARD_SLASHES = rf"({_SPECIAL}|\G(?!\A))([^?\\]*+)\\", "$1$2/"
+_SLASH_BEFORE_DRIVE = rf"\Afile:(?={_DRIVE})", "$0/"
+_SLASHES_BEFORE_HOST = r"(?i)\A(https?|wss?|ftp):/*+", "$1://"
+_EMPTY_FILE_HOST = rf"\A(?i:file):(?://(?={_DRIVE})|(?!//)/?)", "file:///"
+_SLASH_AFTER_HOST = f"{_SPECIAL}//[^/?]*+(?!/)", "$0/"
+
+_PLAIN_ORIGIN = r"\A(?:https?|ftp)://(?:[a-z0-9_-]++\.)*+[a-z][a-z0-9_-]*+(?::(?:[1-5][0-9]{4}|[1-9][0-9]{0,3}))?\z"
+_DEFAULT_PORT = r"\A(?=http:.*:80\z|https:.*:443\z|ftp:.*:21\z)([^:]++:[^:]++):[0-9]++\z"
+_DOT = "(?:\\.|%2[eE])"
+# What is percent-encoded in each component: everything outside printable ASCII, and the listed characters.
+_PATH_UNSAFE = r"""[^!-~]++|["<>^`{}]"""
+_OPAQUE_PATH_UNSAFE = r"[^ -~]++| \z"
+_QUERY_UNSAFE = r"""[^!-~]++|["<>]"""
+_PUNYCODE_DIGITS = "abcdefghijklmnopqrstuvwxyz0123456789"
+
+
+def draft_url(text: Column, base: Column | None = None) -> Column:
+    """The draft of a URL, or of a reference from `base`, a draft without its marks. Null if there is no scheme."""
+    plain, trimmed = F.substring_index(text, "#", 1), F.regexp_replace(text, _IGNORED, "")
+    is_fragment = text.rlike(r"\A[\x00-\x20]*+#")
+    absolute = trimmed if base is None else let(trimmed, lambda reference: _resolved(reference, base, is_fragment))
+    return F.when(plain.rlike(f"{_CANONICAL}|{_CANONICAL_OPAQUE}"), plain).otherwise(let(absolute, _respelled))
+
+
+def is_unfinished(draft: Column) -> Column:
+    return draft.contains(AUTHORITY_MARK)
+
+
+def _rewritten(text: Column, *rules: tuple[str, str]) -> Column:
+    return reduce(lambda so_far, rule: F.regexp_replace(so_far, *rule), rules, text)
+
+
+def _resolved(reference: Column, base: Column, is_fragment: Column) -> Column:
+    """Put in front of a reference as much of its base as it lacks. It may repeat the base's special scheme."""
+
+    def after_base(named: Column) -> Column:
+        kept = (
+            F.when(named.rlike(rf"{_SCHEME}\z"), base)
+            .when(named.rlike(rf"{_SCHEME}\?"), F.substring_index(base, "?", 1))
+            .when(named.rlike(f"{_SCHEME}//"), scheme)
+            .when(named.rlike(rf"\Afile:/{_DRIVE}"), F.substring_index(base, "/", 3))
+            .when(named.rlike(f"{_SCHEME}/"), F.regexp_extract(base, _ROOT, 0))
+            .otherwise(F.concat(F.regexp_extract(base, f"{_ROOT}(?:[^?]*(?=/))?", 0), F.lit("/")))
+        )
+        return F.concat(kept, F.regexp_replace(named, _SCHEME, ""))
+
+    scheme, repeated = F.regexp_extract(base, _SCHEME, 0), rf"({_SPECIAL})(?i:\1)"
+    prefixed = F.concat(scheme, reference)
+    return (
+        F.when(reference.rlike(_SCHEME) & ~prefixed.rlike(repeated), reference)
+        .when(base.rlike(_OPAQUE), F.when(is_fragment, base))
+        .otherwise(let(_rewritten(prefixed, (repeated, "$1"), _FORWARD_SLASHES, _SLASH_BEFORE_DRIVE), after_base))
+    )
+
+
+def _respelled(url: Column) -> Column:
+    slashed = _rewritten(url, _FORWARD_SLASHES, _SLASHES_BEFORE_HOST, _EMPTY_FILE_HOST, _SLASH_AFTER_HOST)
+    return F.when(url.rlike(_CANONICAL), url).when(url.rlike(_SCHEME), let(slashed, _serialised))
+
+
+def _serialised(url: Column) -> Column:
+    scheme, authority, path, query = (F.regexp_extract(url, _PARTS, part) for part in (1, 2, 3, 4))
+    plain = let(F.regexp_replace(F.lower(F.concat(scheme, authority)), _DEFAULT_PORT, "$1"), _if_plain)
+    marked = F.regexp_replace(authority, "(?s)//(.*)", f"//{AUTHORITY_MARK}$1{AUTHORITY_MARK}")
+
+    is_file = url.rlike(r"(?i)\Afile:")
+    direct = let(path, lambda segments: _without_dot_segments(segments, is_file))
+    direct = F.regexp_replace(direct, r"\A(/[A-Za-z])\|(?![^/])", F.when(is_file, "$1:").otherwise("$0"))
+    # Without this dot, the start of the path would read as an authority.
+    direct = F.regexp_replace(direct, r"\A//", F.when(authority == "", "/.//").otherwise("//"))
+    path = F.when(url.rlike(_OPAQUE), _marked(path, _OPAQUE_PATH_UNSAFE)).otherwise(_marked(direct, _PATH_UNSAFE))
+
+    query = _marked(F.replace(query, F.lit("'"), F.when(url.rlike(_SPECIAL), "%27").otherwise("'")), _QUERY_UNSAFE)
+    return F.concat(F.coalesce(plain, F.concat(F.lower(scheme), marked)), _percent_encoded(F.concat(path, query)))
+
+
+def _if_plain(origin: Column) -> Column:
+    encoded_labels = F.regexp_extract_all(origin, F.lit(r"(?<=[./])xn--([^.:]*+)"), 1)
+    return F.when(origin.rlike(_PLAIN_ORIGIN) & F.forall(encoded_labels, _adds_one_latin_letter), origin)
+
+
+def _adds_one_latin_letter(label: Column) -> Column:
+    """Whether Punycode (RFC 3492) inserts just one of the letters from ß to ÿ, which makes its label valid.
+
+    The number after the last hyphen counts the places that the decoder passes, for each code point from 128 on.
+    """
+    digits = [F.position(F.substr(label, F.lit(at), F.lit(1)), F.lit(_PUNYCODE_DIGITS)) - 1 for at in (-3, -2, -1)]
+    code = 128 + F.floor((digits[0] + 35 * digits[1] + 35 * 35 * digits[2]) / (F.length(label) - 3))
+    is_one_number = label.rlike(r"\A(?!xn--).+-[b-z0-9]{2}[a-z]\z")
+    return F.when(is_one_number, (code >= ord("ß")) & (code <= ord("ÿ")) & (code != ord("÷"))).otherwise(False)
+
+
+def _without_dot_segments(path: Column, has_drives: Column) -> Column:
+    def follow(so_far: Column, segment: Column) -> Column:
+        climbs = segment.rlike(rf"\A/{_DOT}{_DOT}\z") & ~(so_far.rlike(rf"\A/{_DRIVE}\z") & has_drives)
+        return (
+            F.when(~segment.rlike(rf"\A/{_DOT}{{1,2}}\z"), F.concat(so_far, segment))
+            .when(climbs, F.regexp_replace(so_far, r"/[^/]*+\z", ""))
+            .otherwise(so_far)
+        )
+
+    segments = F.regexp_extract_all(F.regexp_replace(path, rf"/{_DOT}{{1,2}}\z", "$0/"), F.lit("/[^/]*+"), 0)
+    return F.when(path.rlike(f"/{_DOT}"), F.aggregate(segments, F.lit(""), follow)).otherwise(path)
+
+
+def _marked(text: Column, unsafe: str) -> Column:
+    return F.regexp_replace(text, unsafe, f"{_UNSAFE_MARK}$0{_UNSAFE_MARK}")
+
+
+def _percent_encoded(marked: Column) -> Column:
+    def escaped(run: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, run).otherwise(F.regexp_replace(F.hex(run), "..", "%$0"))
+
+    return F.array_join(F.transform(F.split(marked, _UNSAFE_MARK), escaped), "")

@@ -1,6 +1,6 @@
 """Canonical URLs: the serialisation of the WHATWG URL Standard, without the fragment.
 
-Ordinary spellings are settled in the JVM (see `web_urls`), and only the others are handed to Python.
+Every URL is parsed in the JVM (see `url_standard`). Python only finishes the few that have an unusual authority.
 """
 
 from functools import cache
@@ -10,43 +10,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from trawline.functions.url_standard import parse, try_parse
-from trawline.functions.web_urls import settled_url
+from trawline.functions.authorities import canonical_authority
+from trawline.functions.url_standard import AUTHORITY_MARK, draft_url, is_unfinished
 from trawline.plans.compute import evaluate_once
 
 
-@F.arrow_udf(StructType().add("url", StringType()).add("error", StringType()))
-def _respell(texts: pa.Array) -> pa.Array:
-    distinct = texts.dictionary_encode()
+def _finish(drafts: pa.Array) -> pa.Array:
+    distinct = drafts.dictionary_encode()
     outcomes = []
-    for text in distinct.dictionary.to_pylist():
+    for draft in distinct.dictionary.to_pylist():
+        start, authority, rest = draft.split(AUTHORITY_MARK)
         try:
-            outcomes.append((str(parse(text)), None))
+            outcomes.append((start + canonical_authority(authority, start.removesuffix("://")) + rest, None))
         except ValueError as error:
             outcomes.append((None, str(error)))
     return pa.array(outcomes, pa.struct({"url": pa.string(), "error": pa.string()})).take(distinct.indices)
 
 
+_finished = F.arrow_udf(_finish, StructType().add("url", StringType()).add("error", StringType()))
+
+
+def finished(draft: Column) -> Column:
+    """The `url` or the `error` that an unfinished draft comes to. Both are null for any other draft."""
+    return _finished(F.when(is_unfinished(draft), draft))
+
+
 @F.arrow_udf(ArrayType(StringType()))
-def _respell_lists(lists: pa.Array) -> pa.Array:
-    respelled = [[str(url) for url in map(try_parse, texts or []) if url] for texts in lists.to_pylist()]
-    return pa.array(respelled, pa.list_(pa.string()))
+def finished_list(drafts: pa.Array) -> pa.Array:
+    """The URLs that an array of unfinished drafts come to, with nulls for the invalid ones."""
+    return pa.ListArray.from_arrays(drafts.offsets, _finish(drafts.values).field("url"))
 
 
 @cache
-def settled_column(name: str) -> Column:
-    """`settled_url` of a column. The expression is large, and every batch of a stream needs it again."""
-    return settled_url(F.col(name))
+def draft_column(name: str) -> Column:
+    """`draft_url` of a column. The expression is large, and every batch of a stream needs it again."""
+    return draft_url(F.col(name))
 
 
 def with_parsed_url(rows: DataFrame, source: str, name: str = "url") -> DataFrame:
     """Add the canonical form of column `source` as `name`, or null and the reason in `url_error`."""
-    text, settled = F.col(source), evaluate_once(rows, "_settled", settled_column(source))
-    error = F.when(text.isNull(), "no URL").otherwise(F.col("_respelled.error"))
+    draft = F.col("_draft")
+    error = F.when(F.col(source).isNull(), "no URL").when(draft.isNull(), "not an absolute URL")
+    url = F.when(is_unfinished(draft), F.col("_finished.url")).otherwise(draft)
     return (
-        evaluate_once(settled, "_respelled", _respell(F.when(F.col("_settled").isNull(), text)))
-        .withColumns({"url_error": error, name: F.coalesce("_settled", "_respelled.url")})
-        .drop("_settled", "_respelled")
+        evaluate_once(evaluate_once(rows, "_draft", draft_column(source)), "_finished", finished(draft))
+        .withColumns({"url_error": error.otherwise(F.col("_finished.error")), name: url})
+        .drop("_draft", "_finished")
     )
 
 
@@ -63,10 +72,10 @@ def keep_web_urls(rows: DataFrame, source: str) -> DataFrame:
 
 def with_canonical_links(rows: DataFrame, column: str) -> DataFrame:
     """Replace an array of URLs by the distinct canonical forms of its valid elements."""
-    settled = evaluate_once(rows, "_settled", F.transform(column, lambda url: settled_url(url)))
-    unsettled = F.filter(column, lambda url, place: F.get("_settled", place).isNull())
-    links = F.array_union(F.array_compact("_settled"), _respell_lists(unsettled))
-    return evaluate_once(settled, column, links).drop("_settled")
+    drafted = evaluate_once(rows, "_drafts", F.transform(column, lambda url: draft_url(url)))
+    plain = F.filter("_drafts", lambda draft: ~is_unfinished(draft))
+    links = F.array_compact(F.array_union(plain, finished_list(F.filter("_drafts", is_unfinished))))
+    return evaluate_once(drafted, column, links).drop("_drafts")
 
 
 def is_web_url(canonical: Column) -> Column:
