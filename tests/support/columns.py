@@ -20,6 +20,10 @@ COLUMNS = {
     "build_index_segment": "term string, doc_id bigint, tf bigint, dl bigint, df bigint",
     "build_link_graph": "src string, dst string, closed boolean",
     "classify_fetches": "url string, kind string, http_code int, message string, content string, stored_code int",
+    "sweep_content_store": (
+        "source_url string, content_key string, content_bytes bigint, state string, unused_since timestamp, "
+        "content_sha256 string"
+    ),
     "content_store_offload": (
         "source_url string, result_id bigint, content_type string, content_key string, content_bytes bigint, "
         "content_sha256 string, location string"

@@ -592,3 +592,15 @@ def replay_index_versions(t):
             scores = corpus.scores(request.query_text)
             for rank, url in enumerate(naive.ranked(scores)[:10], 1):
                 yield request.request_id, rank, day, url, last[url].result_id, scores[url]
+
+
+def sweep_content_store(t):
+    history = fetches(t)
+    pages = grouped(history, lambda r: canonical(r.source_url) or r.source_url)
+    for url, body in {r.source_url: r for r in history if succeeded(r) and r.content is not None}.items():
+        visits = pages[canonical(url) or url]
+        unused_since = next((r.fetched_at for r in visits[visits.index(body) + 1 :]), None)
+        is_due = unused_since and history[-1].fetched_at - unused_since >= timedelta(weeks=1)
+        state = "deleted" if is_due else "retained" if unused_since else "live"
+        read_back = None if is_due else sha256(body.content)
+        yield url, sha256(url), len(body.content.encode()), state, unused_since, read_back

@@ -1,14 +1,32 @@
 """Jobs that turn crawl results into the stores that indexing and ranking read."""
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trawline.functions.clock import instant, micros_at
 from trawline.operators.graph import url_graph
 from trawline.operators.pages import current_metadata, with_upsert_action
+from trawline.operators.retention import DELETED, body_state, with_unused_since
 from trawline.plans.compute import spread
+from trawline.plans.staging import stage_counted, staging_scope
+from trawline.settings import BODY_GRACE_S
 from trawline.sources.content_store import ContentStore
 from trawline.sources.page_table import DEFAULT_NAME, PageTable
 from trawline.sources.tables import publish, read_table
 
+log = logging.getLogger(__name__)
+
+
+class Sweep(NamedTuple):
+    """The verdict on each body that the store held, and how much left it."""
+
+    report: DataFrame
+    deleted_bodies: int
+    deleted_bytes: int
+
 
 def upsert_pages(
     spark: SparkSession, *, results: str, table: str, name: str = DEFAULT_NAME, initial_pages: str | None = None
@@ -28,6 +46,38 @@ def offload_content(spark: SparkSession, *, results: str, store: str, pointers:
     return publish(content.pointers(), pointers)
 
 
+def sweep_content(
+    spark: SparkSession,
+    *,
+    results: str,
+    store: str,
+    pointers: str,
+    report: str,
+    now: str | None = None,
+    grace_s: int = BODY_GRACE_S,
+) -> Sweep:
+    """Take the bodies that no document has used for `grace_s` seconds out of the content store and its pointers.
+
+    `now` is a time in ISO 8601, by default the present. Keys are hashes, so unused bodies lie in nearly all files, and
+    the others are copied to new ones. No file is removed: the old ones join those that `superseded` lists, and their
+    space is free once a retention policy expires them. If no body is due, only the report is written. The store takes
+    one writer at a time, so pause the workers first.
+    """
+    content, is_deleted = ContentStore(spark, store), F.col("state") == DELETED
+    with staging_scope(spark):
+        held = content.bodies().withColumn("content_bytes", F.octet_length("content").cast("bigint")).drop("content")
+        dated = with_unused_since(held, read_table(spark, results, "crawl_results"))
+        judged = stage_counted(
+            dated.withColumn("state", body_state(instant(micros_at(now)), grace_s)),
+            deleted_bodies=F.count_if(is_deleted),
+            deleted_bytes=F.coalesce(F.sum(F.when(is_deleted, F.col("content_bytes"))), F.lit(0)),
+        )
+        if judged.measures["deleted_bodies"]:
+            content.keep_only(judged.rows.where(~is_deleted), lambda moved: publish(moved, pointers))
+        log.info("swept %(deleted_bodies)d bodies of %(deleted_bytes)d bytes", judged.measures)
+        return Sweep(publish(judged.rows.drop("location"), report), **judged.measures)
+
+
 def write_metadata(spark: SparkSession, *, results: str, output: str) -> DataFrame:
     """Publish the metadata of every page whose latest fetch succeeded."""
     return publish(current_metadata(spread(read_table(spark, results, "crawl_results"))), output)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.functions.clock import iso_time
 from trawline.functions.status import content_hash
 from trawline.jobs import storage
 from trawline.operators.history import version_history
@@ -10,6 +11,7 @@ from trawline.queries.workspace import Workspace
 from trawline.sources.content_store import ContentStore
 from trawline.sources.link_store import read_links
 from trawline.sources.page_table import read_pages
+from trawline.sources.tables import read_table
 from trawline.streaming.stores import start_link_writer, start_page_writer
 
 
@@ -59,6 +61,24 @@ def content_store_offload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sweep_content_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the content store and sweep it at the time of the last fetch.
+
+    Returns the verdict on each body, with the hash of what its pointer leads to afterwards, if it still has one.
+    """
+    work = Workspace(spark, data_dir)
+    places = {"results": work.source("crawl_results")} | work.outputs("store", "pointers")
+    storage.offload_content(spark, **places)
+    now = work.read("crawl_results").agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+    report = storage.sweep_content(spark, **places, report=work.output("report"), now=iso_time(now or 0)).report
+    address = ["content_key", "location"]
+    hashes = ContentStore(spark, places["store"]).bodies().select(*address, content_hash().alias("content_sha256"))
+    read_back = hashes.join(read_table(spark, places["pointers"]), address, "left_semi")
+    return report.join(read_back, "content_key", "left").select(
+        "source_url", "content_key", "content_bytes", "state", "unused_since", "content_sha256"
+    )
+
+
 def document_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, title, type, size, hash, link count and crawl time of every page whose latest fetch succeeded."""
     work = Workspace(spark, data_dir)

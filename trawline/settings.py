@@ -10,6 +10,8 @@ BUDGET_PERCENT = 10
 # A robots.txt that fails is requested again after this many seconds, then after twice as many, up to so many times.
 FIRST_RETRY_WAIT_S = 60
 MAX_ROBOTS_REQUESTS = 6
+# A body stays in the content store for this many seconds after a later fetch of its page, for readers that lag behind.
+BODY_GRACE_S = 7 * 24 * 3600
 
 # PageRank: the chance of following a link instead of restarting, and the number of steps.
 DAMPING = 0.85

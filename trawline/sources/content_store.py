@@ -1,14 +1,15 @@
 """The content store: raw page bodies as bytes, keyed by the SHA-256 of their URL."""
 
+from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trawline.functions.status import has_body
 from trawline.plans.joins import prefilter
 from trawline.plans.ordering import latest
-from trawline.plans.staging import Counted
+from trawline.plans.staging import Counted, stage, write_counted
 from trawline.sources.folders import TableFolder
 
 SCHEMA = (
@@ -27,6 +28,10 @@ def _located(stored: DataFrame, has_files: bool) -> DataFrame:
     return stored.withColumn("location", F.col("_metadata.file_path") if has_files else F.lit(None).cast("string"))
 
 
+def _pointers_to(bodies: DataFrame) -> DataFrame:
+    return latest(bodies.drop("content"), ["content_key"], _VERSION)
+
+
 class ContentStore:
     """Bodies packed into Parquet files that are sorted by key, because billions of small objects are unmanageable.
 
@@ -71,9 +76,28 @@ class ContentStore:
         joined = results.rows.join(prefilter(bodies, results, "content_key"), ["location", "content_key"], "left")
         return joined.withColumn("content", F.coalesce("_body", "content")).drop("_body")
 
+    def keep_only(self, kept: DataFrame, repoint: Callable[[DataFrame], object]) -> None:
+        """Copy the `kept` rows of `bodies`, which need no content, to new files that supersede all others.
+
+        `repoint` gets the new pointers once their files are complete, and before the old ones are superseded. Wherever
+        a run fails, published pointers therefore lead to files that exist and that no retention policy expires.
+        """
+        # A location and a key must name one body, so the versions of a key, at most one for each write, lie apart.
+        age = F.row_number().over(Window.partitionBy("content_key").orderBy(*map(F.desc, _VERSION)))
+        places = stage(kept.select("location", "content_key", age.alias("age")))
+        copied = self.bodies().join(places, ["location", "content_key"]).drop("location")
+
+        def write(path: str) -> int:
+            count = write_counted(copied.sortWithinPartitions("age", "content_key"), path, partition_by="age")
+            written = self._spark.read.schema(SCHEMA).parquet(path, recursiveFileLookup=True)
+            repoint(_pointers_to(_located(written, count > 0)))
+            return count
+
+        self._folder.add_part(write, replace=True)
+
     def pointers(self) -> DataFrame:
         """One row for each key: the fetch that its body came from, with a `location` in place of the body."""
-        return latest(self.bodies().drop("content"), ["content_key"], _VERSION)
+        return _pointers_to(self.bodies())
 
     def bodies(self) -> DataFrame:
         """Every stored body with its `location`, to be joined to pointers on that and `content_key`."""
