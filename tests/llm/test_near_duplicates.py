@@ -14,6 +14,7 @@ from tests.support import naive
 from tests.support.rows import assert_same_rows, frame, tuples
 from trawline.llm import near_duplicates, queries
 from trawline.llm.parity import ShingleSets, Similarity, Sketches
+from trawline.plans.staging import stage_counted
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 RULES = [Similarity(), Similarity(4, 0.85), Similarity(1, 0.5), Similarity(2, 1.0)]
@@ -118,6 +119,32 @@ def test_link_counts_equal_those_of_all_pairs(spark, at_scale):
     assert near_duplicates.link_counts(docs.where("doc_id < 0")).collect() == []
 
 
+def test_links_of_a_crowd_are_counted_once_without_becoming_rows(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 60 * near_duplicates.TEXT_WEIGHT)
+    monkeypatch.setattr(near_duplicates, "BLOCKS_PER_GROUP", 2)
+    rng, rule, reported, partial_reach = random.Random(6), Similarity(), [], near_duplicates._partial_reach
+
+    def counted(found, sizes):
+        reported.append(stage_counted(partial_reach(found, sizes)))
+        return reported[0].rows
+
+    monkeypatch.setattr(near_duplicates, "_partial_reach", counted)
+    template = prose(rng, 180)
+    texts = [edited(rng, template, rng.randrange(1, 5)) for _ in range(400)]
+    partners = Counter(end for link in brute_force_links(texts, rule) for end in link)
+    found = near_duplicates.link_counts(docs_of(spark, texts), rule).select("doc_id", "n_links")
+    assert_same_rows(found, [(n, partners[n]) for n in range(len(texts))])
+    assert reported[0].count < len(brute_force_links(list(set(texts)), rule)) / 5
+
+
+def test_ids_with_several_texts_count_as_one_link(spark):
+    rng = random.Random(7)
+    first, second, third = (prose(rng, 100) for _ in range(3))
+    rows = [(1, first), (1, second), (1, third), (2, f"{first} more"), (2, f"{second} more"), (3, f"{third} more")]
+    found = near_duplicates.link_counts(frame(spark, rows, DOCS)).select("doc_id", "n_links")
+    assert Counter(tuples(found)) == {(1, 2): 3, (2, 1): 2, (3, 1): 1}
+
+
 def test_the_threshold_is_met_exactly_at_its_value(spark):
     words = [f"w{n}" for n in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:])]

@@ -13,14 +13,15 @@ Rows that repeat an id are one document, which links through any of its texts. R
 with nothing.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from trawline.llm.parity import ShingleSets, Similarity, Sketches, fold_alike, may_link, verified_links
@@ -163,12 +164,16 @@ class _Candidates:
             sets = ShingleSets.of(pa.array(texts, pa.large_string()), rule)
             yield from report(sets, rule, np.array(labels)).to_batches()
 
+        tiled = self.with_texts(seats.select(*_SEATS))
+        return tiled.applyInArrow(in_tile, "src bigint, dst bigint, jaccard double")
+
+    def with_texts(self, seats: DataFrame) -> GroupedData:
+        """The seats of each tile, with their `text`."""
         # Tiles differ much in size, so they are dealt out in ranges of equally many seats, before they get their texts.
         tile, tasks = ("neighbourhood", "tile"), shuffle_width(seats.sparkSession)
-        ranged = seats.select(*tile, "doc_id", "label").repartitionByRange(tasks, *tile)
+        ranged = seats.repartitionByRange(tasks, *tile)
         seated = lookup(stage_counted(ranged.withColumn("task", F.spark_partition_id())), self.texts, "doc_id")
-        dealt = seated.withColumn("text", whole_text("text")).repartitionById(tasks, "task")
-        return dealt.groupBy("task", *tile).applyInArrow(in_tile, "src bigint, dst bigint, jaccard double")
+        return seated.withColumn("text", whole_text("text")).repartitionById(tasks, "task").groupBy("task", *tile)
 
 
 def _candidates(docs: DataFrame, rule: Similarity) -> _Candidates:
@@ -286,16 +291,50 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
     return found.tiles(seats, _all_links).distinct(), found.classes.drop("n_shingles")
 
 
+def _owned_reach(tile: pa.Table, rule: Similarity) -> pa.Table:
+    """For each label, the `members` of the classes that it links with, over the pairs that this tile owns.
+
+    A pair may meet in many tiles. Its owner is that of its two blocks in the least of the `homes` that both have.
+    """
+    rows = tile.to_pylist()
+    seats, (labels, texts) = {row["label"]: row for row in rows}, zip(*{(row["label"], row["text"]) for row in rows})
+    here, blocks = rows[0]["neighbourhood"], set(divmod(rows[0]["tile"], 2**32))
+    lesser_homes = {label: {home for home in seat["homes"] if home < here} for label, seat in seats.items()}
+    links = verified_links(ShingleSets.of(pa.array(texts, pa.large_string()), rule), rule, np.array(labels))
+    reach = Counter()
+    for one, other in {frozenset((labels[one], labels[other])) for one, other, _ in links}:
+        if {seats[one]["block"], seats[other]["block"]} == blocks and lesser_homes[one].isdisjoint(lesser_homes[other]):
+            reach[one] += seats[other]["members"]
+            reach[other] += seats[one]["members"]
+    return pa.table({"class_id": pa.array(reach.keys(), pa.int64()), "reach": pa.array(reach.values(), pa.int64())})
+
+
+def _partial_reach(found: _Candidates, sizes: DataFrame) -> DataFrame:
+    """Rows of `class_id` and `reach`, at most one for each seat, that add up to the members of all linked classes."""
+    rule, members = found.rule, found.members.rows
+    # An id with several texts brings them all to each of its neighbourhoods, so that no owner of a pair misses it.
+    texts = members.join(found.sketches, "sketch").groupBy("doc_id", "n_shingles", "folded")
+    sketches = texts.agg(F.min("sketch").alias("sketch")).select("doc_id", "sketch")
+    places = members.select("neighbourhood", "doc_id", "blocks").distinct()
+    found = replace(found, members=stage_counted(places.join(sketches, "doc_id")))
+    blocked = _in_blocks(found, F.col("blocks"))
+    homes = F.collect_set("neighbourhood").over(Window.partitionBy("doc_id"))
+    described = blocked.select("neighbourhood", "doc_id", "block").distinct().withColumn("homes", homes)
+    described = described.join(sizes.withColumnRenamed("class_id", "doc_id"), "doc_id")
+    tiled = found.with_texts(found.screen(blocked).join(described, ["neighbourhood", "doc_id"]))
+    return tiled.applyInArrow(lambda tile: _owned_reach(tile, rule), "class_id bigint, reach bigint")
+
+
 def link_counts(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """For each row: `doc_id`, `class_id`, and `n_links`, the number of other documents in its class or a linked one.
 
-    Copies are counted from the sizes of their classes, so this costs what `similar_pairs` does. A row without an id
-    has no class and no link.
+    Copies are counted from the sizes of their classes, and links inside the tiles that verify them, so no pair ever
+    becomes a row. A row without an id has no class and no link.
     """
-    links, classes = similar_pairs(docs, rule)
+    found = _candidates(docs, rule)
+    classes = found.classes.drop("n_shingles")
     sizes = stage(classes.dropna().distinct().groupBy("class_id").agg(F.count("*").alias("members")))
-    both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (own, class_id)")
-    beyond = stage(both_ways).join(sizes, "class_id").selectExpr("own AS class_id", "0L AS members", "members AS reach")
+    beyond = _partial_reach(found, sizes).withColumn("members", F.lit(0))
     reached = sizes.withColumn("reach", F.col("members") - 1).unionByName(beyond).groupBy("class_id")
     totals = reached.agg(F.sum("members").alias("members"), F.sum("reach").alias("n_links"))
     counted = join_summaries(classes, totals, "class_id", "members", "doc_id").select("doc_id", "class_id", "n_links")
