@@ -105,12 +105,13 @@ def decode_result_messages(messages: DataFrame) -> DataFrame:
         & F.get("_json.items", 1)["source_url"].try_cast("string").eqNullSafe(seal)
     )
     typed = evaluate_once(parsed, "_result", _typed_result(body))
+    has_content = body["content"].isNotNull() & ~F.is_variant_null(body["content"])
     reason = (
         _unreadable()
         .when(~is_one_object, "not_one_json_object")
         .when(F.col("_result.source_url").isNull(), "bad_source_url")
         .when(F.col("_result.status").isNull(), "bad_status")
-        .when(~F.schema_of_variant(body["content"]).isin("STRING", "VOID"), "bad_content")
+        .when(has_content & F.col("_result.content").isNull(), "bad_content")
         .when(F.col("_result.discovered_urls").isNull(), "bad_discovered_urls")
         .when(F.exists("_result.discovered_urls", F.isnull), "bad_discovered_urls")
         .when(_has_repeated_field(text), "repeated_field")
@@ -145,22 +146,25 @@ def _has_lone_surrogate(text: Column) -> Column:
 
 
 def _typed_result(body: Column) -> Column:
-    """The variant fields of a message as a crawl result. Apart from `content`, a field of the wrong type is null."""
+    """The variant fields of a message as a crawl result. A field or an element of the wrong type is null.
 
-    def exactly(value: Column, json_types: list[str], spark_type: str) -> Column:
-        return F.when(F.schema_of_variant(value).isin(json_types), value.try_cast(spark_type))
+    Of all JSON values only strings can be cast to bytes. Unlike asking for a value's schema or its text, that cast
+    never descends into it, so a deeply nested one cannot overflow an executor's stack.
+    """
+
+    def strings(value: Column, shape: str = "{}") -> Column:
+        return value.try_cast(shape.format("binary")).cast(shape.format("string"))
 
     status = body["status"]
-    shape = F.schema_of_variant(status)
-    code = F.try_variant_get(status, f"$.{HTTP_ERROR}", "int")
-    error = F.try_variant_get(status, f"$.{FETCH_ERROR}", "string")
-    is_http_error = (shape == f"OBJECT<{HTTP_ERROR}: BIGINT>") & code.between(0, MAX_HTTP_CODE)
+    members, code = strings(status, "map<string, {}>"), F.try_variant_get(status, f"$.{HTTP_ERROR}", "int")
+    has_one_member, error = F.size(members) == 1, members[FETCH_ERROR]
+    flat_shape = F.when(has_one_member & code.between(0, MAX_HTTP_CODE), F.schema_of_variant(status))
     return F.struct(
-        exactly(body["source_url"], ["STRING"], "string").alias("source_url"),
-        F.when(exactly(status, ["STRING"], "string") == SUCCESS, make_status(SUCCESS))
-        .when(is_http_error, make_status(HTTP_ERROR, http_code=code))
-        .when(shape == f"OBJECT<{FETCH_ERROR}: STRING>", make_status(FETCH_ERROR, error=error))
+        strings(body["source_url"]).alias("source_url"),
+        F.when(strings(status) == SUCCESS, make_status(SUCCESS))
+        .when(flat_shape == f"OBJECT<{HTTP_ERROR}: BIGINT>", make_status(HTTP_ERROR, http_code=code))
+        .when(has_one_member & error.isNotNull(), make_status(FETCH_ERROR, error=error))
         .alias("status"),
-        body["content"].try_cast("string").alias("content"),
-        exactly(body["discovered_urls"], ["ARRAY<STRING>", "ARRAY<VOID>"], "array<string>").alias("discovered_urls"),
+        strings(body["content"]).alias("content"),
+        strings(body["discovered_urls"], "array<{}>").alias("discovered_urls"),
     )
