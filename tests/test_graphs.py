@@ -77,6 +77,20 @@ def test_a_dense_core_with_long_tails(spark, tail):
     assert_same_rows(distances, expected.link_distance(tables))
 
 
+@pytest.mark.parametrize(("cores", "hub_links_back"), [(1, True), (1, False), (2, True)])
+def test_cores_are_merged_before_the_colouring_whatever_the_best_connected_page(
+    spark, monkeypatch, cores, hub_links_back
+):
+    rng, hub, dead_end, left = random.Random(1), 2000, 2001, []
+    edges = {(src, dst) for src in range(hub) for dst in rng.sample(range(src % cores, hub, cores), 4) if dst != src}
+    edges |= {(src, hub) for src in range(0, hub, cores)} | {(hub, 0 if hub_links_back else dead_end)}
+    trim = connectivity._without_loose_ends
+    monkeypatch.setattr(connectivity, "_without_loose_ends", lambda rows: left.append(trim(rows)) or left[-1])
+    components = connectivity.rank_traps(*graph(spark, dead_end + 1, edges))
+    assert_same_rows(components, expected.link_strong_components(as_tables(dead_end + 1, edges)))
+    assert left[0].count < 0.05 * len(edges)
+
+
 def test_a_chain_with_links_both_ways_takes_logarithmically_many_steps(spark, monkeypatch):
     size, tables = 3000, []
     monkeypatch.setattr(connectivity, "stage_counted", lambda *a, **b: tables.append(a) or stage_counted(*a, **b))

@@ -23,6 +23,8 @@ TAIL_SHARE = 0.05
 SHORTCUTS_PER_VERTEX = 2
 # Each further random order of the vertices cuts a graph finer in the same steps, and so saves whole passes.
 ORDERS_PER_PASS = 8
+# A graph may have several cores, and hubs outside them. This many pivots share one sweep, as the bits of a bigint.
+PIVOTS = 32
 
 
 def _only_tails_are_left(loop: GraphLoop, frontier: int, frontier_before: int) -> bool:
@@ -32,10 +34,11 @@ def _only_tails_are_left(loop: GraphLoop, frontier: int, frontier_before: int) -
 def _with_ever_longer_shortcuts(edges: Counted) -> Iterator[DataFrame]:
     """The edges with their `length`, again and again, each time with shortcuts twice as long as the longest before.
 
-    This is pointer jumping. A shortcut stands for a real path, so it can only make a search end sooner.
+    This is pointer jumping. A shortcut stands for a real path, so it can only make a search end sooner. A path is
+    `untried` the first time that it comes.
     """
     paths = edges.rows.select("src", "dst", F.lit(1).alias("length"))
-    yield paths
+    yield paths.withColumn("untried", F.lit(True))
     longest = edges.rows.join(edges.rows.selectExpr("src AS dst").distinct(), "dst", "left_semi")
     for doublings in range(min(edges.count.bit_length(), 30)):
         chosen = top_k(longest, ["src"], [F.xxhash64("dst")], SHORTCUTS_PER_VERTEX)
@@ -45,24 +48,27 @@ def _with_ever_longer_shortcuts(edges: Counted) -> Iterator[DataFrame]:
             break
         longest = shortcuts.rows
         paths = paths.union(longest.withColumn("length", F.lit(2 << doublings)))
-        yield paths
-    yield from itertools.repeat(paths)
+        yield paths.withColumn("untried", F.col("length") == 2 << doublings)
+    yield from itertools.repeat(paths.withColumn("untried", F.lit(False)))
 
 
 def _settle(state: DataFrame, edges: Counted, offers: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Lower each value of each vertex to the least that `offers(state, paths)` has for it, until none changes."""
+    """Lower each value of each vertex to the least that `offers(state, paths)` has for it, until none changes.
+
+    A vertex is `new` if the last step lowered it. The others have nothing more to offer, except on `untried` paths.
+    """
     values = state.drop("id").columns
     is_lowered = " OR ".join(f"NOT (min({name}) <=> min(if(is_own, {name}, NULL)))" for name in values)
     least = *[F.min(name).alias(name) for name in values], F.expr(f"{is_lowered} AS new")
 
     def settled() -> DataFrame:
-        current = state
+        current = state.withColumn("new", F.lit(True))
         for paths in _with_ever_longer_shortcuts(edges):
-            both = current.withColumn("is_own", F.lit(True)).unionByName(offers(current, paths), True)
+            both = current.drop("new").withColumn("is_own", F.lit(True)).unionByName(offers(current, paths), True)
             step = stage_counted(both.groupBy("id").agg(*least), lowered=F.count_if("new"))
-            current = step.rows.drop("new")
+            current = step.rows
             if not step.measures["lowered"]:
-                return current
+                return current.drop("new")
 
     return stage_outcome(state.sparkSession, settled).rows
 
@@ -141,27 +147,37 @@ def _without_loose_ends(edges: DataFrame) -> Counted:
 
 
 def _merge_core(loop: GraphLoop) -> DataFrame:
-    """Give the best-connected vertex as `label` to those that a sweep shows to reach it and to be reached from it.
+    """Give a pivot as `label` to the vertices that a sweep shows to reach it and to be reached from it.
 
-    That vertex nearly always lies in the giant component (Slota, Rajamanickam and Madduri, 2014).
+    The pivots are the best-connected vertices, which nearly always lie in the large components (Slota, Rajamanickam and
+    Madduri, 2014). `down` has a bit for each pivot that reaches a vertex, and `up` for each that the vertex reaches.
     """
     forward, backward = loop.forward(), loop.backward()
     degrees = forward.out_weights.join(backward.out_weights.withColumnRenamed("out_weight", "in_weight"), "id")
-    pivot = degrees.selectExpr("coalesce(max_by(id, double(in_weight) * out_weight), 0)").first()[0]
-    start = f"if(id = {pivot}L, 0, NULL)"
-    known = loop.vertices.rows.repartition("id").selectExpr("id", f"{start} AS down", f"{start} AS up")
-    frontier_before = 0
-    for step in itertools.count():
-        state = loop.step(known, frontier=F.expr(f"count_if({step} IN (down, up))"))
-        if _only_tails_are_left(loop, state.measures["frontier"], frontier_before):
-            label = f"if(down IS NULL OR up IS NULL, id, {pivot}L) AS label"
+    best = degrees.orderBy(F.expr("double(in_weight) * out_weight").desc(), "id").take(PIVOTS)
+    pivots = f"CAST(array({', '.join(f'{row.id}L' for row in best)}) AS array<bigint>)"
+    own_bit = F.expr(f"shiftright(shiftleft(1L, int(array_position({pivots}, id))), 1)")
+    at_first = dict.fromkeys(["down", "up", "new_down", "new_up"], own_bit)
+    known, widest = loop.vertices.rows.repartition("id").withColumns(at_first), {"new_down": 0, "new_up": 0}
+    while True:
+        state = loop.step(known, **{side: F.count_if(F.col(side) != 0) for side in widest})
+        # A home page has many links in and few out, so one sweep can be over before the other has begun to spread.
+        if all(_only_tails_are_left(loop, state.measures[side], widest[side]) for side in widest):
+            lowest_bit = "bit_count((down & up) ^ ((down & up) - 1))"
+            label = f"if((down & up) = 0, id, element_at({pivots}, {lowest_bit})) AS label"
             return loop.finish(state.rows.selectExpr("id", label, "0 AS colour"))
-        frontier_before = state.measures["frontier"]
-        below = forward.send(state.rows.where(f"down = {step}").selectExpr("id", "down + 1 AS below"))
-        above = backward.send(state.rows.where(f"up = {step}").selectExpr("id", "up + 1 AS above"))
-        least = F.expr("min(below) AS below"), F.expr("min(above) AS above")
-        reached = state.rows.join(below.unionByName(above, True).groupBy("id").agg(*least), "id", "left")
-        known = reached.selectExpr("id", "coalesce(down, below) AS down", "coalesce(up, above) AS up")
+        widest = {side: max(widest[side], state.measures[side]) for side in widest}
+        below = forward.send(state.rows.where("new_down != 0").selectExpr("id", "new_down AS below"))
+        above = backward.send(state.rows.where("new_up != 0").selectExpr("id", "new_up AS above"))
+        together = F.bit_or("below").alias("below"), F.bit_or("above").alias("above")
+        offers = below.unionByName(above, True).groupBy("id").agg(*together)
+        known = state.rows.join(offers, "id", "left").selectExpr(
+            "id",
+            "down | coalesce(below, 0) AS down",
+            "up | coalesce(above, 0) AS up",
+            "~down & coalesce(below, 0) AS new_down",
+            "~up & coalesce(above, 0) AS new_up",
+        )
 
 
 def _merge_and_colour(edges: Counted, seed: int) -> DataFrame:
@@ -175,9 +191,8 @@ def _merge_and_colour(edges: Counted, seed: int) -> DataFrame:
     ancestors, descendants = [f"ancestor_{n}" for n in orders], [f"descendant_{n}" for n in orders]
 
     def offers(state: DataFrame, paths: DataFrame) -> DataFrame:
-        down = paths.join(state.withColumnRenamed("id", "src"), "src").selectExpr("dst AS id", *ancestors)
-        up = paths.join(state.withColumnRenamed("id", "dst"), "dst").selectExpr("src AS id", *descendants)
-        return down.unionByName(up, allowMissingColumns=True)
+        down, up = (paths.join(state.withColumnRenamed("id", at), at).where("new OR untried") for at in ("src", "dst"))
+        return down.selectExpr("dst AS id", *ancestors).unionByName(up.selectExpr("src AS id", *descendants), True)
 
     ends = edges.rows.selectExpr("explode(array(src, dst)) AS id").distinct()
     hashes = _settle(ends.selectExpr("id", *own, *own).toDF("id", *ancestors, *descendants), edges, offers)
