@@ -42,7 +42,7 @@ def stored_bytes(folder):
     return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
 
 
-def exchanged_scans(rows):
+def exchanged_scans(rows, exchange="Exchange"):
     """The locations of the scans whose rows reach a shuffle or a broadcast before they meet a join."""
 
     def walk(node, is_exchanged):
@@ -50,6 +50,6 @@ def exchanged_scans(rows):
         if name.startswith("Scan parquet") and is_exchanged:
             yield node.relation().location().rootPaths().mkString(",")
         for number in range(node.children().size()):
-            yield from walk(node.children().apply(number), "Exchange" in name or (is_exchanged and "Join" not in name))
+            yield from walk(node.children().apply(number), exchange in name or (is_exchanged and "Join" not in name))
 
     return list(walk(rows._jdf.queryExecution().executedPlan().initialPlan(), False))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.meters import exchanged_scans, reading, stored_bytes
-from tests.support.rows import assert_same_rows, frame, write_table
+from tests.support.rows import assert_same_rows, at, frame, write_table
 from tests.support.settings import spark_settings
 from trawline.jobs.crawling import pack_archive
 from trawline.operators.fetch import archive_fetcher
@@ -16,6 +16,7 @@ from trawline.sources import folders, keyed
 from trawline.sources.archive import read_archive
 from trawline.sources.keyed import KeyedTable
 from trawline.sources.seen_set import SeenSet
+from trawline.streaming.permissions import PublishedRules
 
 PAGES = 40_000
 
@@ -101,3 +102,30 @@ def test_lookups_see_every_part_whatever_its_layout(spark, tmp_path, monkeypatch
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
     assert_same_rows(table.unknown(spark.range(279, 281).union(spark.range(279, 281))), [(280,), (280,)])
     assert table.unknown(spark.range(0)).isEmpty()
+
+
+def test_fetched_bodies_do_not_pass_through_the_driver(spark, tmp_path, capsys):
+    pages = [(f"http://h/{n}", 200, None, None, f"page {n}", None) for n in range(3)]
+    fetch = archive_fetcher(spark, write_table(tmp_path / "responses.parquet", "web_responses", pages))
+    fetched = fetch(stage_counted(frame(spark, [("http://h/1",), ("http://h/9",)], "url string")))
+    fetched.explain()
+    (join,) = [line for line in capsys.readouterr().out.splitlines() if "LeftOuter" in line]
+    assert "Broadcast" not in join
+    assert_same_rows(fetched.select("url", "body"), [("http://h/1", "page 1"), ("http://h/9", None)])
+
+
+def test_no_batch_broadcasts_the_seen_set(spark, tmp_path, seen):
+    SeenSet(spark, str(tmp_path)).dispatch(urls(spark, 1_199_000, 1_200_000), None, "small")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        for folder in (tmp_path, seen):
+            fresh = SeenSet(spark, str(folder)).unknown(urls(spark, 1_199_000, 1_204_000))
+            assert not any(folder.name in location for location in exchanged_scans(fresh, "BroadcastExchange"))
+            assert_same_rows(fresh, urls(spark, 1_200_000, 1_204_000))
+
+
+def test_no_batch_broadcasts_the_rules_of_all_hosts(spark, tmp_path):
+    files = write_table(tmp_path / "robots.parquet", "robots_files", [("h", at(), "User-agent: *\nDisallow: /x")])
+    offers = frame(spark, [("h", "http://h/x"), ("h", "http://h/y"), ("i", "http://i/x")], "host string, url string")
+    allowed = PublishedRules(spark, files).keep_allowed(offers, "first")
+    assert not exchanged_scans(allowed, "BroadcastExchange")
+    assert_same_rows(allowed.select("url"), [("http://h/y",), ("http://i/x",)])

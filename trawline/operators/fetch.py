@@ -22,7 +22,7 @@ from trawline.functions.status import (
 )
 from trawline.functions.urls import url_scheme, with_parsed_url
 from trawline.plans.compute import spread, spread_rows
-from trawline.plans.joins import lookup
+from trawline.plans.joins import never_broadcast, prefilter
 from trawline.plans.staging import Counted, stage_counted
 from trawline.session import shuffle_width
 from trawline.sources.archive import open_archive
@@ -54,7 +54,7 @@ def fetch_archived(requests: Counted, archive: DataFrame) -> DataFrame:
     """Add the archived response to each request. A URL that the archive lacks fails like an unreachable server."""
     stored = archive.select("url", *RESPONSE_COLUMNS.names, F.lit(True).alias("_archived"))
     error = F.when(F.col("_archived"), F.col("error")).otherwise(NOT_ARCHIVED)
-    responses = lookup(requests, stored, "url", "left")
+    responses = requests.rows.join(never_broadcast(prefilter(stored, requests, "url")), "url", "left")
     return spread_rows(responses.withColumn("error", error).drop("_archived"), requests.count)
 
 

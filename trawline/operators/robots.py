@@ -9,6 +9,7 @@ from trawline.functions.clock import DAY, instant, micros_between
 from trawline.functions.status import TOO_MANY_REQUESTS
 from trawline.functions.urls import is_web_url, request_target, url_host
 from trawline.plans.compute import evaluate_once
+from trawline.plans.joins import never_broadcast
 from trawline.plans.staging import stage
 from trawline.settings import AGENT, DEFAULT_DELAY_S
 
@@ -90,17 +91,20 @@ def with_delay(rows: DataFrame, policies: DataFrame) -> DataFrame:
     return rows.join(policies.select("host", "delay_s"), "host", "left").fillna({"delay_s": DEFAULT_DELAY_S})
 
 
-def with_verdict(rows: DataFrame, policies: DataFrame, url: str = "url", site: str = "host") -> DataFrame:
+def with_verdict(
+    rows: DataFrame, policies: DataFrame, url: str = "url", site: str = "host", repeated: bool = False
+) -> DataFrame:
     """Add whether the canonical `url` is `allowed` by its `site`, the deciding `pattern`, and the site's `delay_s`.
 
     A few rules travel with their site as one array, which each URL scans. Those of a longer file are looked up by
-    their literal prefix instead. A null URL, one that did not parse, is not allowed.
+    their literal prefix instead. A null URL, one that did not parse, is not allowed. If the call is `repeated` for batch
+    after batch, the policies are not broadcast.
     """
     is_long = F.size("rules") > MAX_SCANNED_RULES
     lengths = F.when(is_long, F.array_distinct(F.transform("rules.prefix", F.length))).alias("_lengths")
     sites = policies.select(site, "delay_s", F.when(~is_long, F.col("rules")).alias("_rules"), lengths)
     target = F.concat(request_target(F.col(url)), F.lit(_END))
-    targeted = evaluate_once(rows.join(sites, site, "left"), "_target", target)
+    targeted = evaluate_once(rows.join(never_broadcast(sites) if repeated else sites, site, "left"), "_target", target)
     ruled = evaluate_once(targeted, "_rule", F.get(F.filter("_rules", _matches), 0)).drop("_rules")
     if not policies.where(is_long).isEmpty():
         ruled = _with_looked_up_rule(stage(ruled), policies.where(is_long), site)
@@ -134,9 +138,9 @@ def _with_looked_up_rule(rows: DataFrame, policies: DataFrame, site: str) -> Dat
     return rows.where("_lengths IS NULL").unionByName(asking.join(best.hint("rebalance"), [site, "_target"], "left"))
 
 
-def keep_allowed(rows: DataFrame, policies: DataFrame) -> DataFrame:
+def keep_allowed(rows: DataFrame, policies: DataFrame, repeated: bool = False) -> DataFrame:
     """The rows whose canonical `url` may be fetched, with their host's `delay_s`."""
-    return with_verdict(rows, policies).where("allowed").drop("allowed", "pattern")
+    return with_verdict(rows, policies, repeated=repeated).where("allowed").drop("allowed", "pattern")
 
 
 def robots_url_of(url: Column) -> Column:

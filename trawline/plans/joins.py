@@ -39,6 +39,15 @@ def broadcast_if_few(integers: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(integers) if at_most <= MAX_BROADCAST_HASHES else integers
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Keep a side of a join off the driver.
+
+    Spark's size limit holds for each broadcast by itself. A join that is repeated for every batch of a stream would
+    pass any amount of data through the driver, a little at a time.
+    """
+    return table.hint("merge")
+
+
 def lookup(probes: Counted, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join rows to a table that may be far larger, without shuffling all of that table when the rows are few."""
     return probes.rows.join(prefilter(table, probes, on), on, how)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.plans import seeks
-from trawline.plans.joins import prefilter
+from trawline.plans.joins import never_broadcast, prefilter
 from trawline.plans.staging import Counted, stage_counted, write_counted
 from trawline.sources.folders import Part, TableFolder
 
@@ -71,14 +71,15 @@ class KeyedTable(TableFolder):
     def unknown(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the table lacks."""
         if not self._bucketed(self.parts()):
-            return rows.join(self.scan().select(self._key), self._key, "left_anti")
+            return rows.join(never_broadcast(self.scan().select(self._key)), self._key, "left_anti")
         probes, key, held = stage_counted(rows), F.col(self._key), F.col("_held")
         found, unread = self._seek(probes)
-        rest = probes.rows.join(found.select(self._key), self._key, "left_anti")
+        rest = probes.rows.join(never_broadcast(found.select(self._key)), self._key, "left_anti")
         # An equality of the keys would become a second join key, by which the buckets are not partitioned.
         is_held = (F.xxhash64(key) == F.col("_held_hash")) & key.between(held, held)
         for _, _, stored in unread:
-            rest = rest.join(stored.select(key.alias("_held"), F.col(_HASH).alias("_held_hash")), is_held, "left_anti")
+            keys = stored.select(key.alias("_held"), F.col(_HASH).alias("_held_hash"))
+            rest = rest.join(never_broadcast(keys), is_held, "left_anti")
         return rest
 
     def upsert(self, rows: DataFrame, label: str | None = None, expected_rows: int = 0) -> Counted:

@@ -35,7 +35,7 @@ class PublishedRules:
         if (version := self._table.parts()) != self._version:
             files = read_table(self._table.spark, self._table.location, "robots_files")
             self._version, self._policies = version, stage_beyond_scope(robots.host_policies(files, self._agent))
-        return robots.keep_allowed(urls, self._policies)
+        return robots.keep_allowed(urls, self._policies, repeated=True)
 
 
 class RobotsGate:
