@@ -3,10 +3,11 @@
 import math
 from collections import deque
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawline.plans.staging import Counted, checkpoint_counted, remove_checkpoint, stage, stage_counted
+from trawline.session import child_session
 
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 4_000_000
@@ -73,7 +74,7 @@ class GraphLoop:
 
     def __init__(self, vertices: DataFrame, edges: DataFrame, settings: dict | None = None, **vertex_measures: Column):
         self._home = vertices.sparkSession
-        session = _child_session(self._home, _LOOP_SETTINGS | (settings or {}))
+        session = child_session(self._home, _LOOP_SETTINGS | (settings or {}))
         self.vertices = stage_counted(vertices, **vertex_measures).in_session(session)
         staged_edges = stage_counted(edges)
         self.stored_edges = staged_edges.rows
@@ -113,13 +114,3 @@ class GraphLoop:
     def _keep_last(self, steps: int) -> None:
         while len(self._states) > steps:
             remove_checkpoint(self._states.popleft())
-
-
-def _child_session(parent: SparkSession, settings: dict[str, str]) -> SparkSession:
-    child = parent.newSession()
-    inherited = child.conf.getAll
-    for key, value in (parent.conf.getAll | settings).items():
-        # Keys outside Spark's own namespace are options for file systems; application settings cannot be set again.
-        if inherited.get(key) != value and (child.conf.isModifiable(key) or not key.startswith("spark.")):
-            child.conf.set(key, value)
-    return child

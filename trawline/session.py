@@ -55,6 +55,17 @@ def build_session(name: str = "trawline", settings: dict[str, str] | None = None
     return configure(builder.getOrCreate())
 
 
+def child_session(parent: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A new session with the settings of `parent`, except for the given ones."""
+    child = parent.newSession()
+    inherited = child.conf.getAll
+    for key, value in (parent.conf.getAll | settings).items():
+        # Keys outside Spark's own namespace are options for file systems; application settings cannot be set again.
+        if inherited.get(key) != value and (child.conf.isModifiable(key) or not key.startswith("spark.")):
+            child.conf.set(key, value)
+    return child
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -113,9 +113,11 @@ def stream_queue(spark: SparkSession, location: str, batch_limit: int | None = N
     return from_kafka_records(reader.options(maxOffsetsPerTrigger=limit, **kafka_options(location, "subscribe")).load())
 
 
-def stream_files(spark: SparkSession, location: str, schema: str, batch_limit: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, location: str, schema: str, batch_limit: int | None = None, partition_bytes: int | None = None
+) -> DataFrame:
     """A Parquet file, or a folder to which files are only ever added, as a stream."""
-    by_size = {"maxBytesPerTrigger": BATCH_BYTES_PER_PARTITION * shuffle_width(spark)}
+    by_size = {"maxBytesPerTrigger": (partition_bytes or BATCH_BYTES_PER_PARTITION) * shuffle_width(spark)}
     limit = {"maxFilesPerTrigger": batch_limit} if batch_limit else by_size
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(location)
 

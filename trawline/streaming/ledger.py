@@ -1,12 +1,44 @@
 """Counting each event of an endless stream once, however late it comes, with state of bounded size."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.files import Files
 from trawline.plans.staging import Counted
+from trawline.session import child_session, configure, shuffle_width
 from trawline.sources.keyed import KeyedTable
+from trawline.sources.queues import stream_files
 from trawline.streaming.runtime import first_sightings
 
+# The share of a log that one task takes. An event of ten stored bytes takes some hundreds in the task's hash tables.
+LOG_BYTES_PER_TASK = 3 * 2**20
+# A backlog that would need more partitions than this is worked off in several batches.
+MAX_STATE_PARTITIONS = 256
+# Each partition of the state keeps a write buffer outside the heap, even while no task runs on it.
+STATE_BUFFER_MB = 8
+
+
+def stream_log(spark: SparkSession, location: str, schema: str, progress: str, batch_limit: int | None) -> DataFrame:
+    """The files of a log as a stream whose tasks each get a bounded share of it, however large the backlog is.
+
+    The stream belongs to a session of its own. Its state gets enough partitions for the backlog of the first start.
+    Spark keeps that number for good, so a later batch takes only as many files as those partitions have room for.
+    """
+    files = Files(configure(spark), location)
+    partitions = len(Files(spark, progress).find(f"{progress}/state/0", "[0-9]*"))
+    if not partitions:
+        backlog = files.size(location) if files.exists(location) else 0
+        partitions = max(shuffle_width(spark), min(math.ceil(backlog / LOG_BYTES_PER_TASK), MAX_STATE_PARTITIONS))
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(LOG_BYTES_PER_TASK),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(LOG_BYTES_PER_TASK),
+        "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": str(STATE_BUFFER_MB),
+    }
+    return stream_files(child_session(spark, settings), location, schema, batch_limit, LOG_BYTES_PER_TASK)
+
 
 class EventLedger:
     """The distinct events of a stream whose rows are copies if they agree in `key`.

@@ -10,9 +10,8 @@ from trawline.operators.queue_stats import continued_timeline, counted_events, w
 from trawline.plans.ordering import latest
 from trawline.plans.staging import Counted
 from trawline.sources.folders import TableFolder
-from trawline.sources.queues import stream_files
 from trawline.sources.schemas import TABLES
-from trawline.streaming.ledger import EventLedger
+from trawline.streaming.ledger import EventLedger, stream_log
 from trawline.streaming.runtime import Pace, start
 
 _SECONDS = "topic string, tick timestamp, produced bigint, consumed bigint, backlog bigint, revision int"
@@ -31,8 +30,9 @@ def start_queue_monitor(
     It writes only the seconds that it changes. The stream's state holds the events of the last `memory`, and later
     ones are checked against a stored table.
     """
-    seconds = TableFolder(spark, report, _SECONDS, _current_seconds)
-    ends = TableFolder(spark, f"{report}/ends", _SECONDS)
+    log = stream_log(spark, events, TABLES["queue_events"], progress, pace.batch_limit)
+    seconds = TableFolder(log.sparkSession, report, _SECONDS, _current_seconds)
+    ends = TableFolder(log.sparkSession, f"{report}/ends", _SECONDS)
 
     def update(batch: Counted, label: str) -> None:
         since, new = instant(batch.measures["since"]), ledger.admit(batch, label).rows
@@ -41,8 +41,7 @@ def start_queue_monitor(
         written = seconds.upsert(changed.withColumn("revision", F.lit(seconds.next_number())), label).rows
         ends.append(latest(written.union(ends.scan()), ["topic"], ["tick", "revision"]), label, replace=True)
 
-    counted = counted_events(stream_files(spark, events, TABLES["queue_events"], pace.batch_limit))
-    ledger = EventLedger(counted, f"{report}/events", "event_id", "tick", memory)
+    ledger = EventLedger(counted_events(log), f"{report}/events", "event_id", "tick", memory)
     return start(ledger.stream, update, progress, pace, since=F.min(F.unix_micros("tick")))
 
 
@@ -59,13 +58,13 @@ def start_error_monitor(
     spark: SparkSession, *, results: str, report: str, progress: str, memory: str = "1 day", pace: Pace = Pace()
 ) -> StreamingQuery:
     """Report each host's failure rate over days that start every six hours, so that the crawler can back off."""
-    windows = _error_report(spark, report)
+    log = stream_log(spark, results, TABLES["crawl_results"], progress, pace.batch_limit)
+    windows = _error_report(log.sparkSession, report)
 
     def update(batch: Counted, label: str) -> None:
         windows.upsert(windowed_errors(ledger.admit(batch, label).rows), label)
 
-    outcomes = fetch_outcomes(stream_files(spark, results, TABLES["crawl_results"], pace.batch_limit))
-    ledger = EventLedger(outcomes, f"{report}/events", "result_id", "fetched_at", memory)
+    ledger = EventLedger(fetch_outcomes(log), f"{report}/events", "result_id", "fetched_at", memory)
     return start(ledger.stream, update, progress, pace)
 
 
