@@ -15,6 +15,7 @@ from trawline.operators.indexing import index_for_queries, text_entries
 from trawline.operators.phrases import phrase_matches
 from trawline.operators.scoring import QueryBatch
 from trawline.operators.search import search, with_snippets
+from trawline.plans import seeks
 from trawline.sources import postings
 from trawline.sources.index_store import open_index, publish_index, stage_index
 
@@ -123,6 +124,17 @@ def test_a_search_scores_few_postings_of_its_common_words(spark, large_index, mo
     assert scored[0] < 0.05 * batch.scores().count()
 
 
+@pytest.mark.parametrize("documents", [10**6, 10**7, 10**8])
+def test_the_postings_that_one_task_lays_out_do_not_grow_with_the_corpus(spark, documents):
+    frequencies = [documents // rank for rank in range(1, 5001)]
+    dictionary = frame(spark, [(f"w{n}", df) for n, df in enumerate(frequencies)], "term string, df bigint")
+    buckets = postings.TermBuckets.for_postings(sum(frequencies), cores=4)
+    runs = dictionary.withColumn("run", F.explode(F.sequence(F.lit(0), buckets.runs() - 1)))
+    dealt = seeks.with_bucket(runs.select("df", buckets.address(F.col("run"))))
+    loads = tuples(dealt.groupBy("bucket").agg(F.sum(F.col("df") / buckets.runs())))
+    assert max(load for _, load in loads) < 2_000_000
+
+
 def test_phrases_overlap_and_are_broken_by_runs_too_long_to_index(spark):
     long = "x" * 40
     docs = frame(spark, [(1, "go Go, GO go"), (2, f"go {long} go go"), (3, None)], "id bigint, text string")

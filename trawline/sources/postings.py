@@ -21,8 +21,10 @@ from trawline.plans import seeks
 from trawline.plans.joins import prefilter
 from trawline.plans.staging import Counted
 
-POSTINGS_PER_BUCKET = 2**23
-POSTINGS_PER_RUN = 2**20
+# One task lays out a bucket and holds it in two sorts at once, at some 300 bytes of memory for each posting.
+POSTINGS_PER_BUCKET = 2**20
+# Runs are dealt by hash, so buckets come out even only if each takes many of them.
+POSTINGS_PER_RUN = POSTINGS_PER_BUCKET // 16
 # A small index still gets a bucket for each core, down to this size.
 MIN_POSTINGS_PER_BUCKET = 50_000
 # A term is frequent above this many documents. The limit rises until at most so many terms are, as they are broadcast.
