@@ -135,6 +135,26 @@ def test_the_postings_that_one_task_lays_out_do_not_grow_with_the_corpus(spark,
     assert max(load for _, load in loads) < 2_000_000
 
 
+@pytest.mark.parametrize("published", [True, False])
+def test_one_task_deals_a_bounded_share_of_the_postings_into_buckets(spark, tmp_path, monkeypatch, published):
+    loads, with_bucket = [], seeks.with_bucket
+
+    def counting(rows):
+        if "doc" in rows.columns:
+            loads.extend(load for _, load in tuples(rows.groupBy(F.spark_partition_id()).count()))
+        return with_bucket(rows)
+
+    monkeypatch.setattr(seeks, "with_bucket", counting)
+    monkeypatch.setattr(postings, "POSTINGS_PER_BUCKET", 500)
+    entries = text_entries(spark.range(0, 1000, 1, 1).selectExpr("id", "'a b c' AS text"), "id", "text")
+    with spark_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        index = publish_index(entries, str(tmp_path)) if published else stage_index(entries)
+        best = QueryBatch(index, queries(spark, "a b c")).best_postings(1000).select("term", "rank", "doc", "df")
+    assert_same_rows(best, [(term, doc + 1, doc, 1000) for term in "abc" for doc in range(1000)])
+    assert sum(loads) == (4000 if published else 3000)
+    assert max(loads) <= 1000
+
+
 def test_phrases_overlap_and_are_broken_by_runs_too_long_to_index(spark):
     long = "x" * 40
     docs = frame(spark, [(1, "go Go, GO go"), (2, f"go {long} go go"), (3, None)], "id bigint, text string")

@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trawline.files import Files
-from trawline.session import is_local
+from trawline.session import child_session, is_local
 
 # Whoever reads these tables knows by other means that they are complete.
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# A file that costs a whole partition to open shares its task with no other.
+_ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "1g"}
 
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -39,6 +41,7 @@ class Staged(Counted):
     """Counted rows in a staged table."""
 
     folder: str
+    rows_per_file: int | None = None
 
     def in_session(self, spark: SparkSession) -> Self:
         """The same table, for work that is to run under the settings of another session."""
@@ -107,10 +110,11 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             Files(spark, folder).remove_staged(folder, at_exit=False)
 
 
-def _stage_in(parent: str, rows: DataFrame, measures: dict[str, Column]) -> Staged:
-    folder = f"{parent}/rows"
-    taken = write_measured(rows, folder, count=F.expr("count(1)"), **measures)
-    return Staged(rows.sparkSession.read.schema(rows.schema).parquet(folder), taken.pop("count"), taken, folder=folder)
+def _stage_in(parent: str, rows: DataFrame, measures: dict[str, Column], rows_per_file: int | None = None) -> Staged:
+    folder, options = f"{parent}/rows", {"maxRecordsPerFile": rows_per_file} if rows_per_file else None
+    taken = write_measured(rows, folder, options=options, count=F.expr("count(1)"), **measures)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Staged(stored, taken.pop("count"), taken, folder=folder, rows_per_file=rows_per_file)
 
 
 def stage_counted(rows: DataFrame, **measures: Column) -> Staged:
@@ -118,6 +122,23 @@ def stage_counted(rows: DataFrame, **measures: Column) -> Staged:
     return _stage_in(staging_folder(rows.sparkSession), rows, measures)
 
 
+def stage_portions(rows: DataFrame, rows_per_task: int, **measures: Column) -> Staged:
+    """`stage_counted` for a table that is to be read `in_portions`."""
+    return _stage_in(staging_folder(rows.sparkSession), rows, measures, rows_per_task)
+
+
+def in_portions(table: Counted, rows_per_task: int) -> DataFrame:
+    """All rows of a table, with at most so many in a task. They are staged first unless their files are small enough.
+
+    Spark splits a scan by compressed bytes, which can put tens of millions of narrow rows into one task.
+    """
+    if table.count <= rows_per_task:
+        return table.rows
+    if not isinstance(table, Staged) or (table.rows_per_file or table.count) > rows_per_task:
+        table = stage_portions(table.rows, rows_per_task)
+    return table.in_session(child_session(table.rows.sparkSession, _ONE_FILE_PER_TASK)).rows
+
+
 def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Staged:
     """Stage what `compute` returns, and remove the tables that it staged on the way there."""
     parent = staging_folder(spark)

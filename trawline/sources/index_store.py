@@ -16,10 +16,10 @@ from trawline.files import Files
 from trawline.functions.relevance import Weighting
 from trawline.functions.terms import is_document_entry
 from trawline.plans.joins import push_down
-from trawline.plans.staging import Counted, stage_counted, staging_scope
+from trawline.plans.staging import Counted, stage_portions, staging_scope
 from trawline.sources.folders import PartFolder
 from trawline.sources.keyed import KeyedTable
-from trawline.sources.postings import RankedPostings
+from trawline.sources.postings import RankedPostings, postings_per_scan
 from trawline.sources.segments import SegmentList, Segments
 
 
@@ -137,8 +137,9 @@ def _terms(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def _measured(entries: DataFrame) -> tuple[Counted, Weighting]:
-    staged = stage_counted(
+    staged = stage_portions(
         entries,
+        postings_per_scan(),
         documents=F.count_if(is_document_entry()),
         average_length=F.coalesce(F.avg(F.when(is_document_entry(), F.col("dl"))), F.lit(0.0)),
         terms=F.approx_count_distinct("term", 0.2),

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from trawline.functions.relevance import Weighting, score_step
 from trawline.plans import seeks
 from trawline.plans.joins import prefilter
-from trawline.plans.staging import Counted
+from trawline.plans.staging import Counted, in_portions
 
 # One task lays out a bucket and holds it in two sorts at once, at some 300 bytes of memory for each posting.
 POSTINGS_PER_BUCKET = 2**20
@@ -32,6 +32,11 @@ RARE_DF = 100
 MAX_FREQUENT_TERMS = 500_000
 
 
+def postings_per_scan() -> int:
+    """The most postings that one task deals into buckets. A shuffle to many buckets holds them all in memory."""
+    return 2 * POSTINGS_PER_BUCKET
+
+
 @dataclass(frozen=True)
 class TermBuckets:
     """Which buckets hold which terms. Those of the rare terms come first."""
@@ -78,7 +83,8 @@ class RankedPostings:
         buckets = TermBuckets.for_postings(postings.count, spark.sparkContext.defaultParallelism, shards)
         frequent = F.broadcast(dictionary.where(buckets.is_frequent()).select("term", "df"))
         address = buckets.address(F.pmod(F.xxhash64("doc"), buckets.runs()))
-        dealt = seeks.with_bucket(postings.rows.join(frequent, "term", "left").select("*", address))
+        scanned = in_portions(postings, postings_per_scan())
+        dealt = seeks.with_bucket(scanned.join(frequent, "term", "left").select("*", address))
 
         run = Window.partitionBy("bucket", "address", "term")
         weakest_first = run.orderBy("_step", F.desc("doc")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
