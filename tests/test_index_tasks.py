@@ -13,6 +13,7 @@ from trawline.sources import postings
 
 PUBLISHING = [
     "stream_search_requests",
+    "publish_sharded_index",
 ]
 
 
