@@ -14,6 +14,7 @@ from trawline.sources import postings
 PUBLISHING = [
     "stream_search_requests",
     "publish_sharded_index",
+    "scatter_gather_top_k",
 ]
 
 
