@@ -16,6 +16,7 @@ PUBLISHING = [
     "publish_sharded_index",
     "scatter_gather_top_k",
     "search_top_results",
+    "purge_denied_documents",
 ]
 
 
