@@ -17,6 +17,7 @@ PUBLISHING = [
     "scatter_gather_top_k",
     "search_top_results",
     "purge_denied_documents",
+    "crawl_to_search",
 ]
 
 
