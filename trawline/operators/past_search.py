@@ -12,6 +12,7 @@ from trawline.functions.relevance import Weighting, inverse_frequency
 from trawline.functions.terms import distinct_terms, is_document_entry
 from trawline.operators.pruning import best_matches
 from trawline.plans.joins import prefilter
+from trawline.plans.sizing import session_for_rows
 from trawline.plans.staging import stage, stage_counted, staging_folder
 from trawline.sources.index_versions import IndexVersions, is_in_version
 from trawline.sources.postings import RankedPostings
@@ -50,7 +51,9 @@ def best_in_versions(queries: DataFrame, index: IndexVersions, k: int) -> DataFr
     weighting, folder = _CarriedWeighting(postings.count, 1.0), f"{staging_folder(queries.sparkSession)}/postings"
     frequencies = postings.rows.groupBy("term", "documents").agg(F.count("*").alias("df"))
     vocabulary = stage_counted(frequencies.select("term", "df", weighting.idf().alias("idf")), highest_df=F.max("df"))
-    terms = stage(asked.select(dated("query_text"), "n_terms", dated("term")).join(vocabulary.rows, "term"))
+    known = stage_counted(asked.select(dated("query_text"), "n_terms", dated("term")).join(vocabulary.rows, "term"))
+    session = session_for_rows(queries.sparkSession, postings.count + known.count * k)
+    terms, vocabulary = known.in_session(session).rows, vocabulary.in_session(session)
     hits = best_matches(RankedPostings.write(postings, vocabulary.rows, weighting, folder), terms, vocabulary, k, k)
 
     number, text = (F.split("query_text", " ", 2)[part] for part in (0, 1))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from trawline.functions.terms import distinct_terms
 from trawline.operators import pruning
 from trawline.operators.bm25 import Scorer
+from trawline.plans.sizing import session_for_rows
 from trawline.plans.staging import Counted, stage_counted, staging_folder
-from trawline.settings import BM25_B, BM25_K1, RESULTS
+from trawline.settings import BM25_B, BM25_K1, CANDIDATES, RESULTS
 from trawline.sources.index_store import Index, PublishedIndex
 from trawline.sources.postings import RankedPostings
 
@@ -23,7 +24,8 @@ def distinct_queries(search_log: DataFrame) -> DataFrame:
 class QueryBatch:
     """Distinct `query_text` values looked up in an index. A query is a set of terms, without operators.
 
-    The top results always come from the plans of `pruning`, which are exact without visiting every match.
+    The top results always come from the plans of `pruning`, which are exact without visiting every match. A large
+    batch runs in a session of its own, whose shuffles suit its queries and their postings (see `sizing`).
     """
 
     def __init__(self, index: Index, queries: DataFrame, k1: float = BM25_K1, b: float = BM25_B):
@@ -35,7 +37,10 @@ class QueryBatch:
         self._index, self._weighting = index, replace(index.weighting, k1=k1, b=b)
         vocabulary = stage_counted(asked.select("term").dropna().distinct())
         known = index.statistics_of(vocabulary).select("term", "df", self._weighting.idf().alias("idf"))
-        terms = stage_counted(asked.join(known, "term"), highest_df=F.max("df"))
+        terms = stage_counted(asked.join(known, "term"), highest_df=F.max("df"), matches=F.sum("df"))
+        # A pruned search shuffles postings, of which there are no more than words, and each query term's candidates.
+        shuffled = index.document_count * index.average_length + terms.count * CANDIDATES
+        terms = terms.in_session(session_for_rows(queries.sparkSession, min(shuffled, terms.measures["matches"] or 0)))
         self._terms = terms.rows
         self._vocabulary = Counted(terms.rows.select("term", "df").distinct(), vocabulary.count, terms.measures)
 
@@ -47,7 +52,7 @@ class QueryBatch:
     def _ranked(self) -> RankedPostings:
         """The stored order by impact. If the index has none under this weighting, the asked postings get one now."""
         if isinstance(self._index, PublishedIndex) and self._index.weighting == self._weighting:
-            return self._index.ranked
+            return self._index.ranked.in_session(self._terms.sparkSession)
         terms = self._vocabulary.rows
         asked, count = self._scorer.asked_postings.join(terms, "term", "left_semi"), terms.agg(F.sum("df")).first()[0]
         folder = f"{staging_folder(terms.sparkSession)}/postings"

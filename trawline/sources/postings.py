@@ -9,7 +9,7 @@ after it. A term's best postings and its bounds are therefore read without touch
 """
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -73,6 +73,7 @@ class RankedPostings:
     weighting: Weighting
     buckets: TermBuckets
     pages: int
+    folder: str
 
     @classmethod
     def write(
@@ -99,12 +100,20 @@ class RankedPostings:
             .drop("_length", "_impact", "_step")
         )
         ranked.write.options(**seeks.page_options("address", page_rows)).parquet(folder, partitionBy="bucket")
-        return cls(spark.read.schema(ranked.schema).parquet(folder), weighting, buckets, postings.count // page_rows)
+        stored = spark.read.schema(ranked.schema).parquet(folder)
+        return cls(stored, weighting, buckets, postings.count // page_rows, folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, described: dict) -> Self:
         rows = spark.read.schema(StructType.fromJson(described["schema"])).parquet(folder)
-        return cls(rows, Weighting(**described["weighting"]), TermBuckets(**described["buckets"]), described["pages"])
+        weighting, buckets = Weighting(**described["weighting"]), TermBuckets(**described["buckets"])
+        return cls(rows, weighting, buckets, described["pages"], folder)
+
+    def in_session(self, spark: SparkSession) -> Self:
+        """The same postings, for work that is to run under the settings of another session."""
+        if spark is self.rows.sparkSession:
+            return self
+        return replace(self, rows=spark.read.schema(self.rows.schema).parquet(self.folder))
 
     def describe(self) -> dict:
         """What `open` needs to know."""
