@@ -64,3 +64,11 @@ def test_a_large_batch_is_ranked_in_many_tasks(narrow, tmp_path):
     ]
     assert_same_rows(hits, best)
     assert max(task_loads(hits)) < len(best) / 3
+
+
+@pytest.mark.parametrize("terms", [1500, 6000])
+def test_the_terms_that_one_task_counts_do_not_grow_with_the_vocabulary(narrow, tmp_path, terms):
+    docs = narrow.range(terms).selectExpr("id", "concat('w', id, ' w', id) AS text")
+    dictionary = publish_index(text_entries(docs, "id", "text"), str(tmp_path)).dictionary
+    assert_same_rows(dictionary.drop("idf"), [(f"w{n}", 1, 2, 2) for n in range(terms)])
+    assert max(load for _, load in tuples(dictionary.groupBy(F.input_file_name()).count())) < 1000

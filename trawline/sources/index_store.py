@@ -16,7 +16,8 @@ from trawline.files import Files
 from trawline.functions.relevance import Weighting
 from trawline.functions.terms import is_document_entry
 from trawline.plans.joins import push_down
-from trawline.plans.staging import Counted, stage_portions, staging_scope
+from trawline.plans.sizing import session_for_rows
+from trawline.plans.staging import Counted, Staged, stage_portions, staging_scope
 from trawline.sources.folders import PartFolder
 from trawline.sources.keyed import KeyedTable
 from trawline.sources.postings import RankedPostings, postings_per_scan
@@ -91,7 +92,8 @@ def publish_index(
 
     def write(folder: str) -> int:
         staged, weighting = _measured(entries)
-        dictionary = _terms(spark, folder).append(_statistics(staged.rows), expected_rows=staged.measures["terms"])
+        session = session_for_rows(spark, terms := staged.measures["terms"])
+        dictionary = _terms(session, folder).append(_statistics(staged.in_session(session).rows), expected_rows=terms)
         ranked = RankedPostings.write(staged, dictionary.rows, weighting, f"{folder}/postings", shards)
         Files(spark, folder).write_json(f"{folder}/index.json", ranked.describe())
         return weighting.document_count
@@ -136,7 +138,7 @@ def _terms(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/dictionary", "term string, df bigint, total_tf bigint, max_tf bigint", "term")
 
 
-def _measured(entries: DataFrame) -> tuple[Counted, Weighting]:
+def _measured(entries: DataFrame) -> tuple[Staged, Weighting]:
     staged = stage_portions(
         entries,
         postings_per_scan(),
