@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import naive
 from tests.support.rows import assert_same_rows, frame, tuples
 from tests.support.settings import spark_settings
+from trawline.operators import pruning
 from trawline.operators.indexing import text_entries
 from trawline.operators.scoring import QueryBatch
 from trawline.plans import sizing
@@ -72,3 +73,18 @@ def test_the_terms_that_one_task_counts_do_not_grow_with_the_vocabulary(narrow,
     dictionary = publish_index(text_entries(docs, "id", "text"), str(tmp_path)).dictionary
     assert_same_rows(dictionary.drop("idf"), [(f"w{n}", 1, 2, 2) for n in range(terms)])
     assert max(load for _, load in tuples(dictionary.groupBy(F.input_file_name()).count())) < 1000
+
+
+def test_the_matches_of_a_large_batch_are_counted_in_many_tasks(narrow, tmp_path, monkeypatch):
+    loads, stage = [], pruning.stage
+
+    def counting(rows):
+        if "repeats" in rows.columns:
+            loads.extend(task_loads(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(pruning, "stage", counting)
+    hits = QueryBatch(published(narrow, tmp_path), asked(narrow)).best_with_totals(1)
+    corpus = naive.Corpus(TEXTS)
+    assert_same_rows(hits.select("query_text", "total_hits"), [(query, len(corpus.scores(query))) for query in ASKED])
+    assert max(loads) < sum(loads) / 3

@@ -34,13 +34,14 @@ class QueryBatch:
             .withColumn("n_terms", F.size("terms"))
             .select("query_text", "n_terms", F.explode_outer("terms").alias("term"))
         )
-        self._index, self._weighting = index, replace(index.weighting, k1=k1, b=b)
+        self._weighting = replace(index.weighting, k1=k1, b=b)
         vocabulary = stage_counted(asked.select("term").dropna().distinct())
         known = index.statistics_of(vocabulary).select("term", "df", self._weighting.idf().alias("idf"))
         terms = stage_counted(asked.join(known, "term"), highest_df=F.max("df"), matches=F.sum("df"))
         # A pruned search shuffles postings, of which there are no more than words, and each query term's candidates.
         shuffled = index.document_count * index.average_length + terms.count * CANDIDATES
         terms = terms.in_session(session_for_rows(queries.sparkSession, min(shuffled, terms.measures["matches"] or 0)))
+        self._index = index.in_session(terms.rows.sparkSession) if isinstance(index, PublishedIndex) else index
         self._terms = terms.rows
         self._vocabulary = Counted(terms.rows.select("term", "df").distinct(), vocabulary.count, terms.measures)
 
@@ -52,7 +53,7 @@ class QueryBatch:
     def _ranked(self) -> RankedPostings:
         """The stored order by impact. If the index has none under this weighting, the asked postings get one now."""
         if isinstance(self._index, PublishedIndex) and self._index.weighting == self._weighting:
-            return self._index.ranked.in_session(self._terms.sparkSession)
+            return self._index.ranked
         terms = self._vocabulary.rows
         asked, count = self._scorer.asked_postings.join(terms, "term", "left_semi"), terms.agg(F.sum("df")).first()[0]
         folder = f"{staging_folder(terms.sparkSession)}/postings"

@@ -7,7 +7,8 @@
 The index of a stream is only a `segments.json`, which lists immutable segments (see `segments`).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,11 @@ class PublishedIndex(Index):
     def postings_of(self, terms: Counted) -> DataFrame:
         return self.ranked.of(terms)
 
+    def in_session(self, spark: SparkSession) -> Self:
+        """The same index, with postings that are read and joined under the settings of another session."""
+        ranked = self.ranked.in_session(spark)
+        return replace(self, entries=ranked.unranked(), ranked=ranked)
+
 
 def stage_index(entries: DataFrame) -> Index:
     """An index for one job, which is not worth laying out."""
