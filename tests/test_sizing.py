@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import naive
-from tests.support.rows import assert_same_rows, frame, tuples
+from tests.support.meters import stored_bytes
+from tests.support.rows import assert_same_rows, at, frame, tuples
 from tests.support.settings import spark_settings
+from trawline.jobs.searching import answers_to
 from trawline.operators import pruning
 from trawline.operators.indexing import text_entries
 from trawline.operators.scoring import QueryBatch
@@ -88,3 +90,21 @@ def test_the_matches_of_a_large_batch_are_counted_in_many_tasks(narrow, tmp_path
     corpus = naive.Corpus(TEXTS)
     assert_same_rows(hits.select("query_text", "total_hits"), [(query, len(corpus.scores(query))) for query in ASKED])
     assert max(loads) < sum(loads) / 3
+
+
+def test_a_large_document_store_is_joined_to_its_hits_in_many_tasks(narrow, tmp_path, monkeypatch):
+    docs, index = tmp_path / "docs", tmp_path / "index"
+    pages = [(n, f"u{n}", "h", None, text, at(), None) for n, text in TEXTS.items()]
+    frame(narrow, pages, "page_docs").write.parquet(str(docs))
+    published(narrow, index)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10**6)
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", stored_bytes(docs) // 8)
+    answers = answers_to(asked(narrow), str(index), str(docs)).select("query_text", "rank", "url", "snippet")
+    corpus = naive.Corpus(TEXTS)
+    best = [
+        (query, rank, f"u{doc}", TEXTS[doc])
+        for query in ASKED
+        for rank, doc in enumerate(naive.ranked(corpus.scores(query))[:10], 1)
+    ]
+    assert_same_rows(answers, best)
+    assert max(task_loads(answers)) < len(best) / 3

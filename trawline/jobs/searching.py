@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trawline.operators.quality import judged_results, weight_trials
 from trawline.operators.scoring import QueryBatch, distinct_queries
 from trawline.operators.search import search, stored_authority, with_snippets
+from trawline.plans.sizing import session_for_tables
 from trawline.settings import CANDIDATES, RELEVANCE_WEIGHT, RESULTS
 from trawline.sources.document_store import read_documents
 from trawline.sources.index_store import open_index
@@ -41,7 +42,7 @@ def answers_to(
 ) -> DataFrame:
     """What `answer_queries` publishes, for any DataFrame of distinct `query_text` values."""
     spark = queries.sparkSession
-    documents = read_documents(spark, docs)
+    documents = read_documents(session_for_tables(spark, docs), docs)
     batch = QueryBatch(open_index(spark, index), queries)
     hits = search(batch, stored_authority(documents), results, candidates, relevance_weight(spark, tuning))
     answers = with_snippets(hits, documents).withColumnRenamed("doc", "doc_id")

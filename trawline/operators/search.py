@@ -9,6 +9,7 @@ from trawline.operators.authority import usable_authority
 from trawline.operators.scoring import QueryBatch
 from trawline.plans.compute import spread_rows
 from trawline.plans.joins import lookup
+from trawline.plans.sizing import session_for_rows
 from trawline.plans.staging import stage_counted
 from trawline.settings import CANDIDATES, RELEVANCE_WEIGHT, RESULTS
 
@@ -66,6 +67,8 @@ def with_snippets(hits: DataFrame, docs: DataFrame) -> DataFrame:
     """Add each hit's `url` and `title`, and a `snippet` around `match_at`, the first whole word of the query in it."""
     stored = docs.select(F.col("doc_id").alias("doc"), "url", "title", "body_text")
     wanted = stage_counted(hits)
+    # Many hits shuffle every body, so the join needs at least the tasks that the documents' session would give it.
+    wanted = wanted.in_session(session_for_rows(docs.sparkSession, wanted.count))
     start = F.greatest(F.col("match_at") - SNIPPET_LEAD, F.lit(0)) + 1
     return (
         spread_rows(lookup(wanted, stored, "doc"), wanted.count)

@@ -9,9 +9,11 @@ import math
 
 from pyspark.sql import SparkSession
 
+from trawline.files import Files
 from trawline.session import child_session, shuffle_width
 
 ROWS_PER_TASK = 2**20
+STORED_BYTES_PER_TASK = 2**23
 # Beyond this width, keeping track of a shuffle's blocks costs more memory than smaller tasks save.
 MAX_SHUFFLE_WIDTH = 2**15
 
@@ -24,6 +26,12 @@ def session_for_rows(spark: SparkSession, rows: float) -> SparkSession:
     return _with_tasks(spark, math.ceil(rows / ROWS_PER_TASK))
 
 
+def session_for_tables(spark: SparkSession, *locations: str) -> SparkSession:
+    """The same for shuffles of whole stored tables. A location that is missing is left for its reader to report."""
+    size = sum(files.size(location) for location in locations if (files := Files(spark, location)).exists(location))
+    return _with_tasks(spark, math.ceil(size / STORED_BYTES_PER_TASK))
+
+
 def _with_tasks(spark: SparkSession, tasks: int) -> SparkSession:
     """Shuffles never get narrower than the session has them, and sizes that it sets itself are left alone."""
     width = shuffle_width(spark)
