@@ -1,9 +1,11 @@
 """Work that outgrows the session's shuffles is shared among more tasks, with the same results."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import naive
+from tests.support import expected, naive
 from tests.support.meters import stored_bytes
 from tests.support.rows import assert_same_rows, at, frame, tuples
 from tests.support.settings import spark_settings
@@ -12,7 +14,9 @@ from trawline.operators import pruning
 from trawline.operators.indexing import text_entries
 from trawline.operators.scoring import QueryBatch
 from trawline.plans import sizing
+from trawline.queries.upkeep import purge_denied_documents
 from trawline.session import shuffle_width
+from trawline.sources import tables
 from trawline.sources.index_store import publish_index
 
 TEXTS = {n: f"all a{n % 20} b{n % 23} own{n}" + " all" * (n % 5) for n in range(600)}
@@ -32,6 +36,21 @@ def narrow(spark, monkeypatch):
         yield spark
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The columns of each table that is published, and the rows that each task wrote to it."""
+    found, write_counted = [], tables.write_counted
+
+    def counting(rows, folder):
+        count = write_counted(rows, folder)
+        by_file = rows.sparkSession.read.parquet(folder).groupBy(F.input_file_name()).count()
+        found.append((rows.columns, [load for _, load in tuples(by_file)]))
+        return count
+
+    monkeypatch.setattr(tables, "write_counted", counting)
+    return found
+
+
 def task_loads(rows):
     return [load for _, load in tuples(rows.groupBy(F.spark_partition_id()).count())]
 
@@ -108,3 +127,11 @@ def test_a_large_document_store_is_joined_to_its_hits_in_many_tasks(narrow, tmp_
     ]
     assert_same_rows(answers, best)
     assert max(task_loads(answers)) < len(best) / 3
+
+
+def test_a_large_link_graph_is_stored_and_counted_in_many_tasks(narrow, awkward, written, monkeypatch):
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", Path(awkward.folder, "page_docs.parquet").stat().st_size // 3)
+    report = purge_denied_documents(narrow, awkward.folder)
+    assert_same_rows(report, expected.purge_denied_documents(awkward))
+    for loads in task_loads(report), next(loads for columns, loads in written if "src_id" in columns):
+        assert max(loads) < sum(loads) / 2

@@ -18,6 +18,7 @@ from trawline.operators.robots import host_policies, with_verdict
 from trawline.plans.compute import spread
 from trawline.plans.joins import without
 from trawline.plans.ordering import OrderedGroups, position
+from trawline.plans.sizing import session_for_tables
 from trawline.plans.staging import Counted, stage, stage_counted, staging_scope
 from trawline.settings import AGENT
 from trawline.sources import queues
@@ -119,6 +120,7 @@ def purge_denied(
     if DocumentStore(spark, docs).versions.exists():
         raise ValueError(f"{docs} is kept by a streaming indexer; use purge_streamed")
     log = TableFolder(spark, removed, "doc_id bigint, url string, pattern string, reason string", distinct)
+    spark = session_for_tables(spark, docs, links, index)
     documents = read_table(spark, docs, "page_docs")
     policies = host_policies(read_table(spark, robots, "robots_files"), agent)
     reason = F.when(F.col("pattern").isNull(), "invalid_url").otherwise("denied_by_robots").alias("reason")

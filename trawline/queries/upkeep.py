@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trawline.jobs import lookups, upkeep
 from trawline.jobs.indexing import index_documents
+from trawline.plans.sizing import session_for_tables
 from trawline.queries.workspace import Workspace
 from trawline.sources.index_store import open_index
 from trawline.sources.queues import RESULT_TOPIC, URL_TOPIC
@@ -44,6 +45,7 @@ def recrawl_due_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_denied_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge denied pages from copies of the search stores, and return what each document has left in them."""
+    spark = session_for_tables(spark, *map(Workspace(spark, data_dir).source, ("page_docs", "page_links")))
     work = Workspace(spark, data_dir)
     stores = work.outputs("docs", "links", "index")
     publish(work.read("page_docs"), stores["docs"])
