@@ -14,6 +14,7 @@ from trawline.operators import pruning
 from trawline.operators.indexing import text_entries
 from trawline.operators.scoring import QueryBatch
 from trawline.plans import sizing
+from trawline.queries.searching import crawl_to_search
 from trawline.queries.upkeep import purge_denied_documents
 from trawline.session import shuffle_width
 from trawline.sources import tables
@@ -135,3 +136,11 @@ def test_a_large_link_graph_is_stored_and_counted_in_many_tasks(narrow, awkward,
     assert_same_rows(report, expected.purge_denied_documents(awkward))
     for loads in task_loads(report), next(loads for columns, loads in written if "src_id" in columns):
         assert max(loads) < sum(loads) / 2
+
+
+def test_the_bodies_of_a_large_archive_are_joined_to_the_crawl_in_many_tasks(narrow, awkward, written, monkeypatch):
+    archive = Path(awkward.folder, "web_responses.parquet")
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", archive.stat().st_size // 4)
+    assert_same_rows(crawl_to_search(narrow, awkward.folder), expected.crawl_to_search(awkward))
+    loads = next(loads for columns, loads in written if "content" in columns)
+    assert max(loads) < sum(loads) / 2

@@ -15,6 +15,7 @@ from trawline.operators.graph import numbered_graph
 from trawline.operators.pages import summarize_content
 from trawline.operators.scoring import QueryBatch, distinct_queries
 from trawline.operators.search import search
+from trawline.plans.sizing import session_for_tables
 from trawline.plans.staging import staging_scope
 from trawline.sources.archive import read_archive
 from trawline.sources.folders import PartFolder
@@ -28,6 +29,7 @@ def crawl_and_answer(spark: SparkSession, *, start_urls: str, archive: str, quer
     Each stage publishes under `state` (crawl, pages, links, metadata, index, answers). A second run skips the stages
     that finished and answers the queries afresh.
     """
+    spark = session_for_tables(spark, start_urls, archive, queries)
 
     def finished(stage: str) -> bool:
         return bool(PartFolder(spark, f"{state}/{stage}").parts())
