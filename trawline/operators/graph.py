@@ -33,13 +33,13 @@ def url_graph(results: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, edges.select("src", "dst", closed.alias("closed"))
 
 
-def _distinct_pairs(links: DataFrame) -> DataFrame:
-    pairs = links.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+def _distinct_pairs(links: DataFrame, *carried: str) -> DataFrame:
+    pairs = links.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), *carried)
     return pairs.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _end(docs: DataFrame, end: str) -> DataFrame:
-    return docs.select(F.col("doc_id").alias(end), F.col("host").alias(f"{end}_host"))
+def _end(docs: DataFrame, end: str, *carried: str) -> DataFrame:
+    return docs.select(F.col("doc_id").alias(end), F.col("host").alias(f"{end}_host"), *carried)
 
 
 def _edges_with_hosts(docs: DataFrame, links: DataFrame) -> DataFrame:
@@ -58,24 +58,61 @@ def with_start_flag(docs: DataFrame, start_urls: DataFrame) -> DataFrame:
 
 
 def degrees(docs: DataFrame, links: DataFrame) -> DataFrame:
-    """Each document's links in and out, the other hosts that refer to it, and its links to pages not yet stored."""
-    pairs = _distinct_pairs(links).join(_end(docs, "src"), "src").join(_end(docs, "dst"), "dst", "left")
-    crawled, outgoing = F.col("dst_host").isNotNull(), F.col("end") == 0
-    referrer = F.when(~outgoing & (F.col("src_host") != F.col("dst_host")), F.col("src_host"))
+    """Each document's links in and out, the other hosts that refer to it, and its links to pages not yet stored.
+
+    Links are shuffled as integers, once to their source and once to their target, and are counted where they arrive.
+    Each task holds its share of the document ids in a hash table, so the session's shuffles should be sized for `docs`.
+    """
+    pages = stage(_numbered_pages(docs))
+    sourced = links.join(_end(pages, "src", "copy").hint("shuffle_hash"), F.col("src_id") == F.col("src"))
+    # That join has brought the repeats of each link together, so dropping them takes no further shuffle.
+    pairs = stage(_distinct_pairs(sourced, "src_host", "copy").drop("copy"))
+    uncrawled = F.coalesce(F.sum("uncrawled"), F.lit(0))
     counts = (
-        pairs.select("src_host", "dst_host", F.posexplode(F.array("src", "dst")).alias("end", "doc_id"))
-        .where(outgoing | crawled)
+        pairs.select(F.col("src").alias("doc_id"), F.lit(1).alias("targets"))
+        .unionByName(_counts_at_targets(pages, pairs), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
-            F.count_if(~outgoing).alias("in_degree"),
-            F.count_if(outgoing & crawled).alias("out_degree"),
-            F.count_distinct(referrer).alias("referring_hosts"),
-            F.count_if(~crawled).alias("uncrawled_targets"),
+            F.sum("incoming").alias("in_degree"),
+            (F.sum("targets") - uncrawled).alias("out_degree"),
+            F.count("referrer").alias("referring_hosts"),
+            uncrawled.alias("uncrawled_targets"),
         )
     )
     return docs.select("doc_id").join(counts, "doc_id", "left").fillna(0)
 
 
+def _numbered_pages(docs: DataFrame) -> DataFrame:
+    """Each `doc_id` with a number in place of its `host`. `copy` counts the rows of one id from 1."""
+    # The numbers are arbitrary, so they are written down before anything relies on them.
+    hosts = stage(docs.select("host").distinct().withColumn("number", F.monotonically_increasing_id()))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
+    return docs.join(hosts, "host", "left").select("doc_id", F.col("number").alias("host"), copy.alias("copy"))
+
+
+def _counts_at_targets(pages: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Partial counts for each `doc_id`: its `incoming` links by `referrer`, and its links to `uncrawled` pages.
+
+    A repeated id is a target once for each of its rows, so the later ones add to the `targets` of its sources.
+    """
+    crawled, is_repeat = F.col("dst_host").isNotNull(), F.col("copy") > 1
+    ends = F.array(F.when(crawled, F.col("dst")), F.when(~crawled | is_repeat, F.col("src")))
+    incoming = F.col("doc_id") == F.col("dst")
+    referrer = F.when(incoming & (F.col("src_host") != F.col("dst_host")), F.col("src_host"))
+    return (
+        pairs.join(_end(pages, "dst", "copy").hint("shuffle_hash"), "dst", "left")
+        .withColumn("doc_id", F.explode(ends))
+        .where(F.col("doc_id").isNotNull())
+        .groupBy("dst", "doc_id", referrer.alias("referrer"))
+        .agg(
+            F.count_if(incoming).alias("incoming"),
+            F.count_if(~crawled).alias("uncrawled"),
+            F.count_if(~incoming & is_repeat).alias("targets"),
+        )
+        .drop("dst")
+    )
+
+
 def rank_beyond_the_crawl(ranks: DataFrame, links: DataFrame) -> DataFrame:
     """For each unranked link target, its ranked `referrers` and its `inflow` if each shares its rank among its links.
 

@@ -32,6 +32,15 @@ def session_for_tables(spark: SparkSession, *locations: str) -> SparkSession:
     return _with_tasks(spark, math.ceil(size / STORED_BYTES_PER_TASK))
 
 
+def session_for_ids(spark: SparkSession, *locations: str) -> SparkSession:
+    """The same for shuffles of nothing but their ids. A byte then holds twice the rows, so tasks get half the bytes."""
+    sized, key = session_for_tables(spark, *locations), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if sized is not spark:
+        task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(sized.conf.get(key))
+        sized.conf.set(key, str(math.ceil(task_bytes / 2)))
+    return sized
+
+
 def _with_tasks(spark: SparkSession, tasks: int) -> SparkSession:
     """Shuffles never get narrower than the session has them, and sizes that it sets itself are left alone."""
     width = shuffle_width(spark)

@@ -7,6 +7,7 @@ from trawline.files import Files
 from trawline.jobs.ranking import rank_documents
 from trawline.operators import authority, connectivity, graph
 from trawline.operators.sketches import popular_targets
+from trawline.plans.sizing import session_for_ids
 from trawline.queries.workspace import Workspace
 from trawline.sources.tables import read_table
 
@@ -102,6 +103,7 @@ def link_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's links in and out, its referring hosts, and its links to pages that are not stored."""
+    spark = session_for_ids(spark, *map(Workspace(spark, data_dir).source, ("page_docs", "page_links")))
     return graph.degrees(*_docs_and_links(Workspace(spark, data_dir)))
 
 
