@@ -11,7 +11,8 @@ from trawline.functions.wire import decode_result_messages, web_messages
 from trawline.operators.fetch import open_fetcher
 from trawline.operators.frontier import dispatched_sightings, with_fetch_times
 from trawline.plans.ordering import OrderedGroups, position
-from trawline.plans.staging import Counted, stage_counted, staging_scope
+from trawline.plans.staging import Counted, Staged, stage_counted, staging_scope
+from trawline.session import child_session, configure
 from trawline.settings import AGENT, FIRST_RETRY_WAIT_S, MAX_ROBOTS_REQUESTS
 from trawline.sources import queues
 from trawline.sources.http import ClientFactory, standard_client
@@ -61,11 +62,19 @@ class Coordinator:
         with staging_scope(self._spark):
             self.offer(stage_counted(with_parsed_url(urls, "url")), label)
 
-    def follow(self, queue: str, quarantine: str, progress: str, pace: Pace) -> StreamingQuery:
-        """Offer the links of every valid message of a result queue, and retry held origins as they fall due."""
+    def follow(
+        self, queue: str, quarantine: str, progress: str, pace: Pace, timer_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Offer the links of every valid message of a result queue, and retry held origins as they fall due.
+
+        The first start fixes the number of `timer_partitions`, by default at that of the session's shuffles.
+        """
         # The workers that will fill the queue have nothing to do before this coordinator has run.
         queues.create_queue(self._spark, queue)
-        results = decode_result_messages(queues.stream_queue(self._spark, queue, pace.batch_limit))
+        session = self._spark
+        if timer_partitions:
+            session = child_session(configure(session), {"spark.sql.shuffle.partitions": str(timer_partitions)})
+        results = decode_result_messages(queues.stream_queue(session, queue, pace.batch_limit))
         links = queues.without_decoded_bytes(results).select(
             *queues.ENVELOPE, "reason", F.explode_outer("discovered_urls").alias("link")
         )
@@ -73,7 +82,11 @@ class Coordinator:
         if not self._rules.retries:
             return start(offers, self.offer, progress, pace, quarantine)
         both = offers.unionByName(self._rules.retries.alarms(), allowMissingColumns=True)
-        return start(both, self.offer, progress, pace, quarantine, alarms=F.count("due"))
+        return start(both, self._offer_at_full_width, progress, pace, quarantine, alarms=F.count("due"))
+
+    def _offer_at_full_width(self, batch: Staged, label: str) -> None:
+        """URLs keep the coordinator's own session. Rejected messages are in the staged table too, but have no `url`."""
+        self.offer(batch.in_session(self._spark), label)
 
     def _timed(self, urls: DataFrame) -> DataFrame:
         slots = OrderedGroups.of(urls, ["host"], ["url"]).scan(slot=position()).rows

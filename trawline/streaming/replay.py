@@ -1,14 +1,19 @@
 """A live coordinator run against recorded answers and a replayed clock, to see what its retries would achieve."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawline.files import Files
 from trawline.functions.clock import micros_at
 from trawline.functions.urls import url_host
 from trawline.operators.fetch import Fetcher, archive_fetcher
 from trawline.operators.robots import robots_url_of
 from trawline.plans.staging import Counted, stage, staging_scope
+from trawline.session import shuffle_width
 from trawline.settings import FIRST_RETRY_WAIT_S, MAX_ROBOTS_REQUESTS
+from trawline.sources.queues import KAFKA
 from trawline.sources.seen_set import SeenSet
 from trawline.sources.tables import read_table
 from trawline.streaming.coordinator import Coordinator
@@ -16,6 +21,9 @@ from trawline.streaming.permissions import RobotsGate
 from trawline.streaming.retries import BackOff, ReplayedClock, Retries
 from trawline.streaming.runtime import Pace
 
+# Only a failing origin has a timer, and only one however often it is linked to, so timers are far fewer than links.
+QUEUE_BYTES_PER_TIMER_PARTITION = 2**25
+
 
 def replay_coordinator(
     spark: SparkSession,
@@ -46,7 +54,8 @@ def replay_coordinator(
         fetch = _recovering_fetcher(spark, robots_archive, recovered_robots, archived_requests)
         gate = RobotsGate(spark, f"{state}/robots", fetch, retries=retries)
         coordinator = Coordinator(gate, seen, output, paced=False)
-        stream = coordinator.follow(queue, f"{state}/quarantine", progress, Pace("50 milliseconds", batch_limit))
+        pace = Pace("50 milliseconds", batch_limit)
+        stream = coordinator.follow(queue, f"{state}/quarantine", progress, pace, _timer_partitions(spark, queue))
         try:
             while True:
                 # The first wait may end with a look at the queues that began before the last tick was sent.
@@ -63,6 +72,16 @@ def replay_coordinator(
     return offered.select("url", "robots_url", "state", "attempts", "backoff_s")
 
 
+def _timer_partitions(spark: SparkSession, queue: str) -> int | None:
+    """As many partitions as the timers of a recorded queue need; None if its size is unknown.
+
+    Each costs a Python task and a commit of its state store in every micro-batch, even while it holds no timer.
+    """
+    if queue.startswith(KAFKA) or not (files := Files(spark, queue)).exists(queue):
+        return None
+    return min(math.ceil(files.size(queue) / QUEUE_BYTES_PER_TIMER_PARTITION) or 1, shuffle_width(spark))
+
+
 def _recovering_fetcher(spark: SparkSession, archive: str, recovered: str, archived_requests: int) -> Fetcher:
     from_archive = archive_fetcher(spark, archive)
     files = read_table(spark, recovered, "robots_files").selectExpr("host", "200 AS http_status", "body")
